@@ -1,0 +1,104 @@
+"""Graph algorithms over entities and their links. Loops run on numeric ids, by joins, to a fixed point."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripleshard.execution.concurrency import concurrently
+from tripleshard.execution.joins import HotKeys, lookup, sized, union_all
+from tripleshard.execution.numbering import with_unique_ids
+from tripleshard.execution.scratch import Measured, Table, materialize
+from tripleshard.functions.scores import rounded
+from tripleshard.operators.centrality import path_shares
+from tripleshard.operators.components import label_components
+from tripleshard.operators.instance_graph import InstanceGraph
+from tripleshard.operators.paths import relax
+from tripleshard.operators.traversal import Arcs, breadth_first
+
+
+def find_islands(graph: InstanceGraph) -> DataFrame:
+    """(uri, component, n_entities) for every entity. A component is named by its smallest uri."""
+    entities = with_unique_ids(graph.entities)
+    labels = label_components(_encoded_links(graph, entities).select("src", "dst"))
+    labelled = entities.df.join(sized(labels.select("label", id="vertex")), "id", "left")
+    labelled = materialize(labelled.selectExpr("uri", "coalesce(label, id) AS label")).df
+    components = labelled.groupBy("label").agg(F.min("uri").alias("component"), F.count("*").alias("n_entities"))
+    return lookup(labelled, components, "label").drop("label")
+
+
+def estimate_betweenness(graph: InstanceGraph, n_sources: int) -> DataFrame:
+    """(uri, betweenness) for each linked entity, extrapolated from the paths of a sample of sources.
+
+    The sources are the entities with the smallest MD5 digests, so every run takes the same ones.
+    """
+    entities = with_unique_ids(graph.linked.select("uri"))
+    arcs, sources = concurrently(
+        graph.spark,
+        lambda: Arcs.undirected(_encoded_links(graph, entities)),
+        lambda: materialize(entities.df.withColumn("digest", F.md5("uri")).orderBy("digest", "uri").limit(n_sources)),
+    )
+    n = entities.rows
+    scale = n / (sources.rows * (n - 1) * (n - 2)) if n >= 3 else 0.0
+    shares = path_shares(arcs, sources.df).withColumnRenamed("vertex", "id")
+    scored = entities.df.join(sized(shares), "id", "left")
+    return scored.select("uri", (F.coalesce("share", F.lit(0.0)) * scale).alias("betweenness"))
+
+
+def routes_to_landmarks(graph: InstanceGraph, costs: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """(landmark, uri, cost, hops, next_p, next_uri): each entity's cheapest way along links to a landmark.
+
+    ``costs`` (p, weight) prices links by the least finite, non-negative weight of their predicate; others
+    are not followed. The search runs backwards from all landmarks (uri) at once, on ids that sort like
+    their terms, so that ties fall to the smallest next predicate and entity.
+    """
+    usable = costs.where("p IS NOT NULL AND weight >= 0 AND weight < double('inf')")
+    prices = with_unique_ids(usable.groupBy("p").agg(F.min("weight").alias("weight")).orderBy("p"))
+    priced = InstanceGraph(lookup(graph.links, prices.select("p"), "p", "semi"))
+    entities = with_unique_ids(priced.linked.select("uri").orderBy("uri"))
+
+    links = lookup(_encoded_links(priced, entities), prices, "p", hot=HotKeys(priced.links.select("p")))
+    arcs = Arcs(links.selectExpr("dst AS src", "src AS dst", "id AS p", "weight"))
+    seeds = entities.df.join(sized(landmarks.select("uri").distinct()), "uri", "semi")
+    routes = relax(
+        arcs,
+        seeds.selectExpr("id AS source", "named_struct('p', -1L, 'src', id) AS trail"),
+        F.struct("p", "src"),
+        coarse_weights=prices.df.where(rounded("weight") != F.col("weight")).isEmpty(),
+    )
+
+    routes = routes.where("hops > 0").select("source", "vertex", "cost", "hops", "trail.*")
+    names = {
+        "p": prices.select(p="id", next_p="p"),
+        "vertex": entities.select("uri", vertex="id"),
+        "src": entities.select(src="id", next_uri="uri"),
+        "source": materialize(seeds).select(source="id", landmark="uri"),
+    }
+    named = routes
+    for key in ("vertex", "src", "p", "source"):
+        named = lookup(named, names[key], key, hot=HotKeys(routes.select(key)))
+    return named.select("landmark", "uri", "cost", "hops", "next_p", "next_uri")
+
+
+def nearest_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
+    """(uri, hops, partition_id) for linked entities without a home: the lowest among the nearest homes.
+
+    Both are null where no home can be reached. After one pass over all links, the search goes on only
+    through links between two homeless entities.
+    """
+    placed = lookup(graph.types.selectExpr("s AS uri", "o AS cls"), class_index, "cls")
+    links = graph.attach_ends(placed.groupBy("uri").agg(F.min("partition_id").alias("home")), "left")
+    open_links = materialize(links.where("s_home IS NULL OR o_home IS NULL").drop("p")).df
+    ends = open_links.selectExpr("stack(2, s, s_home, o_home, o, o_home, s_home) AS (vertex, own, home)")
+    homeless, arcs = concurrently(
+        graph.spark,
+        lambda: materialize(ends.where("own IS NULL").groupBy("vertex").agg(F.min("home").alias("home"))),
+        lambda: Arcs.undirected(open_links.where("s_home IS NULL AND o_home IS NULL").selectExpr("s AS src", "o AS dst")),
+    )
+    levels = breadth_first(arcs, homeless.df.where("home IS NOT NULL"), home=F.min("home"))
+    found = [level.df.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1)]
+    everyone = homeless.df.selectExpr("*", "int(NULL) AS hops")
+    merged = union_all(everyone, *found).groupBy(F.col("vertex").alias("uri"))
+    return merged.agg(F.min("hops").alias("hops"), F.min("home").alias("partition_id"))
+
+
+def _encoded_links(graph: InstanceGraph, entities: Measured) -> DataFrame:
+    return graph.attach_ends(entities).selectExpr("s_id AS src", "p", "o_id AS dst")

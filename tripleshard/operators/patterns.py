@@ -1,0 +1,104 @@
+"""Reads that are answered from a partitioned store, touching only the folders that they need.
+
+Patterns are rows (pattern_id, cls, predicates), and all of them are answered together. One with no
+class, no predicates or a null among them is skipped. Type triples select subjects and match no predicate.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripleshard.execution.concurrency import concurrently
+from tripleshard.execution.joins import lookup, sized
+from tripleshard.execution.scratch import Measured, materialize, spill
+from tripleshard.functions.terms import RDF_TYPE, TRIPLE, folder_key, is_type
+from tripleshard.operators.walks import count_walks
+from tripleshard.sources.store import PartitionStore
+
+_SUBJECT = ["partition_id", "s"]
+
+
+def scan(store: PartitionStore, patterns: DataFrame) -> DataFrame:
+    """(pattern_id, s, p, o): the triples of the class's entities that have a listed predicate."""
+    wanted, subjects, triples = _inside_one_partition(store, patterns)
+    return lookup(lookup(triples, subjects, _SUBJECT), wanted, ["cls", "p"]).select("pattern_id", *TRIPLE)
+
+
+def match_stars(store: PartitionStore, patterns: DataFrame) -> DataFrame:
+    """(pattern_id, s, n_matches): the class's entities that have all listed predicates.
+
+    ``n_matches`` is the size of the star join, found by multiplying counts instead of joining objects.
+    """
+    wanted, subjects, triples = _inside_one_partition(store, patterns)
+    arms = triples.groupBy(*_SUBJECT, "p").agg(F.count("*").alias("n")).join(sized(subjects), _SUBJECT)
+    stars = lookup(arms, wanted, ["cls", "p"]).groupBy(F.xxhash64("s"), "s", "pattern_id", "n_predicates")
+    complete = stars.agg(F.collect_list("n").alias("arms")).where("size(arms) = n_predicates")
+    return complete.selectExpr("pattern_id", "s", "aggregate(arms, 1L, (product, n) -> product * n) AS n_matches")
+
+
+def follow_chains(store: PartitionStore, patterns: DataFrame) -> DataFrame:
+    """(pattern_id, s, n_walks, n_ends): walks from the class's entities along the predicates in order."""
+    anchored = _anchor(store, patterns)
+    steps = anchored.df.selectExpr("pattern_id", "cls", "size(predicates) AS length", "posexplode(predicates) AS (step, p)")
+    steps = materialize(steps.selectExpr("pattern_id", "cls", "step", "p", "step = length - 1 AS last"), last=F.max("step"))
+
+    def stored_once() -> Measured:
+        stored = store.partitions.read(steps.df.select(folder_key(F.col("p")).alias("p_key")))
+        return spill(stored.where(~is_type()).select(TRIPLE).distinct())
+
+    subjects, triples = concurrently(store.spark, lambda: _subjects(store, anchored), stored_once)
+
+    def edges(step: int) -> DataFrame:
+        this_step = steps.view(steps.df.where(F.col("step") == step))
+        if step:
+            return lookup(triples.df, this_step, "p")
+        return lookup(lookup(triples.df, subjects.select("s", "cls"), "s"), this_step, ["cls", "p"])
+
+    return count_walks([edges(step) for step in range((steps.observed["last"] or 0) + 1)])
+
+
+def describe(store: PartitionStore, lookups: DataFrame) -> DataFrame:
+    """(s, p, o, n_lookups): all that is stored about each requested ``uri`` in the node index.
+
+    Any one home has all links and literals of an entity, and the node index has its type triples, so
+    no copy is read twice.
+    """
+    requested = lookups.groupBy("uri").agg(F.count("*").alias("n_lookups"))
+    classes = store.read_table("node_index").join(sized(requested), "uri")
+    classes = materialize(lookup(classes, _lowest_partitions(store), "cls").withColumnRenamed("uri", "s")).df
+    homes = materialize(classes.groupBy("s", "n_lookups").agg(F.min("partition_id").alias("partition_id")))
+    stored = store.partitions.read(homes.df.select("partition_id")).where(~is_type())
+    types = classes.select("s", F.lit(RDF_TYPE), "cls", "n_lookups")
+    return lookup(stored, homes, _SUBJECT).select(*TRIPLE, "n_lookups").union(types)
+
+
+def _lowest_partitions(store: PartitionStore) -> DataFrame:
+    return store.read_table("class_index").groupBy("cls").agg(F.min("partition_id").alias("partition_id"))
+
+
+def _anchor(store: PartitionStore, patterns: DataFrame) -> Measured:
+    """The answerable patterns, each with one partition of its class."""
+    usable = patterns.where("size(predicates) > 0 AND forall(predicates, p -> p IS NOT NULL)")
+    return materialize(lookup(usable.select("pattern_id", "cls", "predicates"), _lowest_partitions(store), "cls"))
+
+
+def _subjects(store: PartitionStore, anchored: Measured) -> Measured:
+    """(partition_id, cls, s) for the entities of the patterns' classes."""
+    folders = anchored.df.select("partition_id", folder_key(F.lit(RDF_TYPE)).alias("p_key"))
+    types = store.partitions.read(folders).where(is_type()).selectExpr("partition_id", "o AS cls", "s")
+    return materialize(lookup(types, anchored.select("partition_id", "cls"), ["partition_id", "cls"], "semi"))
+
+
+def _inside_one_partition(store: PartitionStore, patterns: DataFrame) -> tuple[Measured, Measured, DataFrame]:
+    """What each pattern asks of its class, the subjects, and the triples of the folders concerned."""
+    anchored = _anchor(store, patterns)
+    distinct = anchored.df.withColumn("predicates", F.array_distinct("predicates"))
+    asked = distinct.selectExpr(
+        "pattern_id", "cls", "partition_id", "size(predicates) AS n_predicates", "explode(predicates) AS p"
+    )
+    wanted, subjects, stored = concurrently(
+        store.spark,
+        lambda: materialize(asked.drop("partition_id")),
+        lambda: _subjects(store, anchored),
+        lambda: store.partitions.read(asked.select("partition_id", folder_key(F.col("p")).alias("p_key"))),
+    )
+    return wanted, subjects, stored.where(~is_type()).select("partition_id", *TRIPLE)
