@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
 from tripleshard.functions.terms import TRIPLE_SCHEMA
+from tripleshard.sources.tables import SCHEMAS
 
 # Settings under which small data takes the ways meant for large data.
 NO_BROADCAST = {BROADCAST_BYTES.key: -1, HOT_KEY_ROWS.key: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -73,3 +75,11 @@ def executed_plan(df):
     """The physical plan as text, after the query has run and been adapted."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def sql_rows(data_dir, sql):
+    """The result of DuckDB SQL over the tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return pa.table(connection.sql(sql).arrow())

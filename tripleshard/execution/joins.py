@@ -2,13 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripleshard.execution.concurrency import computed_once
 from tripleshard.execution.scratch import Measured, Table, materialize
-from tripleshard.execution.settings import HOT_KEY_ROWS, TASK_BYTES, shuffle_partitions
+from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES, shuffle_partitions
 
 _SALT = "_salt"
 
+_BYTES_PER_HASH = 24
+
 # How often a key that is just hot is expected to turn up in the sample.
 _SAMPLE_HITS = 100
 
@@ -29,12 +32,23 @@ class HotKeys:
     def hashes(self) -> list[int]:
         hot_rows = HOT_KEY_ROWS.of(self._keys.sparkSession)
         share = min(1.0, _SAMPLE_HITS / hot_rows)
-        counts = self._keys.sample(share, seed=0).groupBy(F.xxhash64("*").alias("hash")).count()
+        sample = self._keys.sample(fraction=share, seed=1)
+        counts = sample.groupBy(F.expr(f"{_hash_sql(sample)} AS hash")).count()
         hot = counts.where(F.col("count") >= hot_rows * share).orderBy(F.desc("count"))
         return [row.hash for row in hot.take(_MOST_HOT_KEYS)]
 
-    def contain(self, columns: list[str]) -> Column:
-        return F.expr(f"xxhash64({', '.join(columns)}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+    def include(self, keys: DataFrame) -> Column:
+        """Whether the key, in columns named as in ``keys``, is hot."""
+        return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+
+
+def _hash_sql(keys: DataFrame) -> str:
+    """Whole numbers of different widths can be equal in a join, so they have to hash alike."""
+    columns = (
+        f"bigint(`{field.name}`)" if isinstance(field.dataType, IntegralType) else f"`{field.name}`"
+        for field in keys.schema
+    )
+    return f"xxhash64({', '.join(columns)})"
 
 
 def sized(table: Table) -> DataFrame:
@@ -74,7 +88,7 @@ def lookup(
 
     hot = hot or HotKeys(facts.select(keys))
     if hot.hashes:
-        is_hot, salts = hot.contain(keys), 4 * shuffle_partitions(table.spark)
+        is_hot, salts = hot.include(facts.select(keys)), 4 * shuffle_partitions(table.spark)
         if distinct:
             # Copies of one row get the same salt, so they have to shrink before the shuffle.
             facts = facts.where(~is_hot).unionByName(facts.where(is_hot).distinct())
@@ -87,11 +101,40 @@ def lookup(
     return facts.join(sized(table), keys, how).drop(_SALT)
 
 
+def matching(rows: DataFrame, keys: Table, hot: HotKeys | None = None) -> DataFrame:
+    """The rows of a large table that have one of comparatively few keys, given by the columns of ``keys``.
+
+    Where the keys are too large to broadcast but their hashes are not, the hashes sift the rows first
+    and only those left are shuffled. Pass ``hot`` unless the table has few rows per key.
+    """
+    keys = materialize(keys)
+    if _hashes_help(keys):
+        rows = _sift(rows, keys, "semi")
+    columns = keys.df.columns
+    return lookup(rows, keys, columns, "semi", hot=hot) if hot else rows.join(sized(keys), columns, "semi")
+
+
+def without(rows: DataFrame, keys: Table) -> DataFrame:
+    """The rows that ``matching`` leaves out, for a table with few rows per key."""
+    keys = materialize(keys)
+    if not _hashes_help(keys):
+        return rows.join(sized(keys), keys.df.columns, "anti")
+    suspects = _sift(rows, keys, "semi").join(sized(keys), keys.df.columns, "anti")
+    return suspects.unionByName(_sift(rows, keys, "anti"))
+
+
 def narrowed(table: Measured, keys: DataFrame) -> Measured:
-    """Enough of a table to look up a few keys. A large one is scanned for them, and never shuffled for it."""
-    if table.broadcastable:
-        return table
-    return materialize(table.df.join(sized(keys.distinct()), keys.columns, "semi"))
+    """Enough of a table to look up a few keys, so that a large one is scanned for them and not shuffled."""
+    return table if table.broadcastable else materialize(matching(table.df, keys.distinct()))
+
+
+def _hashes_help(keys: Measured) -> bool:
+    return not keys.broadcastable and keys.rows * _BYTES_PER_HASH <= BROADCAST_BYTES.of(keys.spark)
+
+
+def _sift(rows: DataFrame, keys: Measured, how: str) -> DataFrame:
+    hashes = F.broadcast(keys.df.selectExpr(f"{_hash_sql(keys.df)} AS _hash"))
+    return rows.join(hashes, F.expr(f"{_hash_sql(keys.df)} = _hash"), how)
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

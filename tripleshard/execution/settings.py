@@ -19,7 +19,7 @@ class Setting:
 
 
 # A table is broadcast only if its measured size is at most this; a larger one is shuffled.
-BROADCAST_BYTES = Setting("spark.tripleshard.broadcastBytes", 32 * MIB)
+BROADCAST_BYTES = Setting("spark.tripleshard.broadcastBytes", 64 * MIB)
 
 # The most that one task keeps in memory: a class-level graph, or its share of a hash join.
 TASK_BYTES = Setting("spark.tripleshard.taskBytes", 64 * MIB)
@@ -29,4 +29,6 @@ HOT_KEY_ROWS = Setting("spark.tripleshard.hotKeyRows", 100_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

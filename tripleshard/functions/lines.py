@@ -13,29 +13,38 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(_TRIMMED))
+    """Text with nothing to trim, the usual case, is told from its first and last byte alone."""
+    is_clean = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
+    return F.when(is_clean, text).otherwise(F.btrim(text, F.lit(_TRIMMED)))
 
 
 def is_comment(line: Column) -> Column:
     return line.startswith("#")
 
 
-def split_fields(trimmed: Column) -> Column:
-    """Up to three fields of a trimmed line, without its final dot. The third takes all that is left."""
-    undotted = F.when(trimmed.endswith("."), F.left(trimmed, F.length(trimmed) - 1)).otherwise(trimmed)
-    return F.split(trim(undotted), r"\s+", 3)
+def without_dot(trimmed: Column) -> Column:
+    """A trimmed line less one final dot. Cutting bytes spares counting characters."""
 
+    def shortened(n_bytes: int) -> Column:
+        return F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - n_bytes).cast("string")
 
-def line_fault(trimmed: Column, fields: Column) -> Column:
-    """The first reason why lenient parsing drops or misreads a line; null for a sound line."""
-    third = trim(fields[2])
-    quotes = F.octet_length(third) - F.octet_length(F.replace(third, F.lit('"')))
+    return F.when(trimmed.endswith(" ."), shortened(2)).when(trimmed.endswith("."), shortened(1)).otherwise(trimmed)
+
+
+def split_fields(body: Column) -> Column:
+    """Up to three fields of a line ``without_dot``. The third takes all that is left."""
+    return F.split(trim(body), r"\s+", 3)
+
+
+def line_fault(trimmed: Column, s: Column, p: Column, o: Column) -> Column:
+    """The first reason why lenient parsing drops or misreads a line with these fields; null if none."""
+    opening = F.locate('"', o)
     return (
         F.when(is_comment(trimmed), "indented_comment")
-        .when(F.size(fields) < 3, "too_few_fields")
-        .when(is_quoted(fields[0]) | is_quoted(fields[1]), "misplaced_literal")
-        .when(quotes == 1, "open_literal")
-        .when(~is_quoted(third) & third.rlike(r"\s"), "space_in_iri")
+        .when(o.isNull(), "too_few_fields")
+        .when(is_quoted(s) | is_quoted(p), "misplaced_literal")
+        .when(is_quoted(o), F.when(F.position(F.lit('"'), o, opening + 1) == 0, "open_literal"))
+        .when(o.rlike(r"\s"), "space_in_iri")
     )
 
 

@@ -19,9 +19,9 @@ def is_quoted(term: Column) -> Column:
 
 def normalize_term(term: Column) -> Column:
     """Give anything but a literal whichever of its angle brackets it lacks."""
-    opening = F.when(term.startswith("<"), "").otherwise("<")
-    closing = F.when(term.endswith(">"), "").otherwise(">")
-    return F.when(is_quoted(term), term).otherwise(F.concat(opening, term, closing))
+    opens, closes = term.startswith("<"), term.endswith(">")
+    bracketed = F.concat(F.when(opens, "").otherwise("<"), term, F.when(closes, "").otherwise(">"))
+    return F.when((opens & closes) | is_quoted(term), term).otherwise(bracketed)
 
 
 def is_type() -> Column:

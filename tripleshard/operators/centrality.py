@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripleshard.execution.joins import lookup, union_all
-from tripleshard.execution.numbering import with_unique_ids
+from tripleshard.execution.numbering import with_dense_ids, with_unique_ids
 from tripleshard.execution.scratch import materialize, total_bytes
 from tripleshard.execution.settings import TASK_BYTES
 from tripleshard.execution.tasks import cores, ship_with_tasks
@@ -28,7 +28,11 @@ _EDGES_PER_BATCH = 512
 
 # Sources times graph size that are searched at once, within a task and per core by joins.
 _TASK_CELLS = 1 << 19
-_JOIN_CELLS = 1 << 22
+_JOIN_CELLS = 1 << 26
+
+# By joins, so many sources form a bundle and share one row per vertex.
+_LANES = 16
+_CELL = ["vertex", "bundle"]
 
 
 def betweenness_scores(edges: DataFrame) -> DataFrame:
@@ -58,22 +62,24 @@ def path_shares(arcs: Arcs, sources: DataFrame) -> DataFrame:
 
     Vertices on no such path have no row.
     """
-    seeds = sources.selectExpr("id AS source", "id AS vertex", "1D AS n_paths")
-    levels = list(breadth_first(arcs, seeds, n_paths=F.sum("n_paths")))
-    shares = [seeds.selectExpr("vertex", "0D AS share")]
-    below = None
-    for level in reversed(levels[1:]):
+    lanes = [f"paths_{lane}" for lane in range(_LANES)]
+    starts = [f"if(id % {_LANES} = {number}, 1D, NULL) AS {lane}" for number, lane in enumerate(lanes)]
+    numbered = with_dense_ids(sources.selectExpr("id AS vertex")).df
+    seeds = numbered.selectExpr(f"id DIV {_LANES} AS bundle", "vertex", *starts)
+    levels = list(breadth_first(arcs, seeds, lanes, "sum"))[1:]
+
+    # On the way back a lane holds (1 + share) / paths, which is 1 / paths plus what the level below passes up.
+    shares, below = [seeds.selectExpr("vertex", "0D AS share")], None
+    gathered = [F.expr(f"sum({lane}) AS passed_{lane}") for lane in lanes]
+    offers = [f"1 / {lane} + coalesce(passed_{lane}, 0) AS {lane}" for lane in lanes]
+    share = " + ".join(f"coalesce({lane} * passed_{lane}, 0)" for lane in lanes)
+    for level in reversed(levels):
         if below is None:
-            below = level.view(level.df.withColumn("share", F.lit(0.0)))
+            below = level.view(level.df.selectExpr(*_CELL, *(f"1 / {lane} AS {lane}" for lane in lanes)))
             continue
-        offers = below.view(below.df.selectExpr("source", "vertex", "(1 + share) / n_paths AS per_path"))
-        passed = arcs.leaving(offers).selectExpr("source", "dst AS vertex", "per_path")
-        below = materialize(
-            union_all(level.df, passed)
-            .groupBy("source", "vertex")
-            .agg(F.expr("max(n_paths) AS n_paths"), F.expr("max(n_paths) * coalesce(sum(per_path), 0) AS share"))
-            .where("n_paths IS NOT NULL")
-        )
+        passed = arcs.leaving(below.select(*_CELL, *lanes)).groupBy("bundle", F.expr("dst AS vertex")).agg(*gathered)
+        scored = level.df.join(passed.hint("merge"), _CELL, "left")
+        below = materialize(scored.selectExpr(*_CELL, *offers, f"{share} AS share"))
         shares.append(below.df.select("vertex", "share"))
     return union_all(*shares).where("share > 0").groupBy("vertex").agg(F.sum("share").alias("share"))
 

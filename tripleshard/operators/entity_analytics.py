@@ -93,7 +93,7 @@ def nearest_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
         lambda: materialize(ends.where("own IS NULL").groupBy("vertex").agg(F.min("home").alias("home"))),
         lambda: Arcs.undirected(open_links.where("s_home IS NULL AND o_home IS NULL").selectExpr("s AS src", "o AS dst")),
     )
-    levels = breadth_first(arcs, homeless.df.where("home IS NOT NULL"), home=F.min("home"))
+    levels = breadth_first(arcs, homeless.df.where("home IS NOT NULL"), ["home"], "min")
     found = [level.df.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1)]
     everyone = homeless.df.selectExpr("*", "int(NULL) AS hops")
     merged = union_all(everyone, *found).groupBy(F.col("vertex").alias("uri"))

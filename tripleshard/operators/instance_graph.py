@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import computed_once
-from tripleshard.execution.joins import HotKeys, lookup
+from tripleshard.execution.joins import HotKeys, lookup, matching
 from tripleshard.execution.numbering import with_dense_ids
 from tripleshard.execution.scratch import Measured, Table, materialize, scratch_path
 from tripleshard.functions.terms import (
@@ -47,6 +47,7 @@ class InstanceGraph:
         self.types = self.triples.where(is_type())
         self.literals = self.triples.where(is_literal())
         self.links = self.triples.where(is_link())
+        self.attributes = self.triples.where(~is_link())
 
     @classmethod
     def staged(cls, triples: DataFrame) -> "InstanceGraph":
@@ -56,8 +57,9 @@ class InstanceGraph:
         labelled.write.partitionBy("kind").parquet(path)
         stored = spark.read.schema(labelled.schema).parquet(path)
         graph = cls(stored)
-        graph.types, graph.literals, graph.links = (
-            stored.where(F.col("kind") == kind).select(TRIPLE) for kind in ("type", "literal", "link")
+        graph.types, graph.literals, graph.links, graph.attributes = (
+            stored.where(F.col("kind").isin(kinds)).select(TRIPLE)
+            for kinds in (["type"], ["literal"], ["link"], ["type", "literal"])
         )
         return graph
 
@@ -106,10 +108,10 @@ class InstanceGraph:
         return joined
 
     def mentioning(self, entities: Table) -> DataFrame:
-        """The triples about any of the distinct entities (uri), and the links to them."""
+        """The triples about any of the entities (uri) and the links to them; some may come twice."""
         entities = materialize(entities)
-        about = self.attach(self.triples, entities.select(s="uri"), "s", "semi")
-        return about.unionByName(self.attach(self.links, entities.select(o="uri"), "o", "semi"))
+        about = matching(self.triples, entities.select(s="uri"), self._hubs["s"])
+        return about.unionByName(matching(self.links, entities.select(o="uri"), self._hubs["o"]))
 
 
 def entity_attributes(graph: InstanceGraph) -> DataFrame:
@@ -117,7 +119,7 @@ def entity_attributes(graph: InstanceGraph) -> DataFrame:
 
     One row holds all values of an entity, so profiling and routing never go through this form.
     """
-    values = graph.triples.where(~is_link()).withColumnRenamed("s", "uri")
+    values = graph.attributes.withColumnRenamed("s", "uri")
     return by_entity(values).agg(
         F.sort_array(F.collect_list(F.when(is_type(), F.col("o")))).alias("types"),
         F.sort_array(F.collect_list(F.when(~is_type(), F.struct("p", "o")))).alias("literals"),
@@ -155,7 +157,7 @@ def attribute_triples(graph: InstanceGraph) -> DataFrame:
     """The distinct type and literal triples of entities that have both a class and a link."""
     typed = graph.types.selectExpr("xxhash64(s) AS uri_hash", "s AS uri").distinct()
     subjects = typed.join(graph.linked, ENTITY_KEY, "semi").selectExpr("uri AS s")
-    return graph.attach(graph.triples.where(~is_link()), subjects, "s", "semi", distinct=True)
+    return graph.attach(graph.attributes, subjects, "s", "semi", distinct=True)
 
 
 def flatten_property_graph(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup
+from tripleshard.execution.joins import lookup, matching, union_all
 from tripleshard.execution.scratch import Measured, Table, materialize, spill, total_bytes
 from tripleshard.execution.tasks import cores, ship_with_tasks
 from tripleshard.functions.scores import DECIMALS, rounded
@@ -29,7 +29,11 @@ _NEAR = 2 * 10.0**-DECIMALS
 # Sources times edges that are worth a task of their own.
 _STEPS_PER_BATCH = 50_000
 
-_PAIR = ["source", "vertex"]
+# A frontier this many times smaller than the known paths is kept as a layer beside them, up to so many.
+_TRICKLE = 8
+_MOST_LAYERS = 16
+
+_PAIR = ["vertex", "source"]
 
 
 def least_cost_paths(edges: Table, sources: Table) -> DataFrame:
@@ -42,7 +46,7 @@ def least_cost_paths(edges: Table, sources: Table) -> DataFrame:
     edges, sources = materialize(edges), materialize(sources)
     if not edges.fits_one_task:
         seeds = sources.df.selectExpr("source", f"CAST(array() AS {PATH_TYPE}) AS trail").distinct()
-        routes = relax(Arcs(edges), seeds, F.array_append("trail", F.struct(*EDGE)))
+        routes = relax(Arcs(edges.df), seeds, F.array_append("trail", F.struct(*EDGE)))
         return routes.selectExpr("source", "vertex AS target", "cost", "hops", "trail AS path")
 
     n_batches = max(1, min(sources.rows, sources.rows * edges.rows // _STEPS_PER_BATCH))
@@ -66,19 +70,31 @@ def relax(arcs: Arcs, seeds: DataFrame, extended_trail: Column, *, coarse_weight
     no weight has more than nine decimals, and one path per vertex is enough.
     """
     prune = _best_path if coarse_weights else _near_best_paths
-    paths = spill(seeds.selectExpr("source", "source AS vertex", "0D AS cost", "0 AS hops", "trail"))
-    frontier, hops = paths, 0
+    frontier = materialize(seeds.selectExpr("source AS vertex", "source", "0D AS cost", "0 AS hops", "trail"))
+    known, hops = [frontier], 0
     while frontier.rows:
         hops += 1
+        is_new = F.col("hops") == hops
+        paths = union_all(*(layer.df for layer in known))
         extended = arcs.leaving(frontier).select(
-            "source", "dst", F.expr("cost + weight"), F.expr("hops + 1"), extended_trail
-        )
-        earlier, is_new = paths, F.col("hops") == hops
-        merged = prune(paths.df.union(extended))
-        paths = spill(merged, new_rows=F.count_if(is_new), new_bytes=total_bytes(merged, is_new))
-        frontier = Measured(paths.df.where(is_new), paths.observed["new_rows"], paths.observed["new_bytes"], {})
-        earlier.release()
-    return paths.df if coarse_weights else _best_path(paths.df, rounded("cost"))
+            "dst", "source", F.expr("cost + weight"), F.expr("hops + 1"), extended_trail
+        ).toDF(*paths.columns)
+        if known[0].broadcastable or len(known) > _MOST_LAYERS or frontier.rows * _TRICKLE > known[0].rows:
+            merged, store = prune(paths.union(extended)), materialize if known[0].broadcastable else spill
+            table = store(merged, n_new=F.count_if(is_new), new_bytes=total_bytes(merged, is_new))
+            frontier = Measured(table.df.where(is_new), table.observed["n_new"], table.observed["new_bytes"], {})
+            for layer in known:
+                layer.release()
+            known = [table]
+        else:
+            # Few paths still improve, so the known ones are only scanned for rivals, and not rewritten.
+            offers = materialize(prune(extended))
+            frontier = materialize(prune(matching(paths, offers.select(*_PAIR)).union(offers.df)).where(is_new))
+            known.append(frontier)
+    paths = union_all(*(layer.df for layer in known))
+    if coarse_weights:
+        return paths if len(known) == 1 else materialize(_best_path(paths)).df
+    return _best_path(paths, rounded("cost"))
 
 
 def _best_path(paths: DataFrame, rounded_cost: Column | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ never multiplies a shuffle, and the copies need no second pass to be distinct.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup, union_all
+from tripleshard.execution.joins import HotKeys, lookup
 from tripleshard.execution.scratch import Measured, Table, materialize
-from tripleshard.functions.terms import TRIPLE, is_link, is_type
+from tripleshard.functions.terms import TRIPLE, is_type
 from tripleshard.operators.instance_graph import ENTITY_KEY, InstanceGraph, by_entity
 
 # Where triples go that no partition takes, if they are kept.
@@ -59,20 +59,21 @@ class Router:
     def links(self) -> DataFrame:
         return self.link_ends().selectExpr(*TRIPLE, "array_union(s_homes, o_homes) AS partitions")
 
-    def literals(self) -> DataFrame:
-        owned = self._with_subject_homes(self.graph.literals)
-        return owned.selectExpr(*TRIPLE, "coalesce(homes, array()) AS partitions")
-
     def types(self) -> DataFrame:
-        per_class = class_homes(self.class_index).select(o="cls", class_homes="homes")
-        routed = lookup(self._with_subject_homes(self.graph.types), per_class, "o", "left")
-        return routed.selectExpr(*TRIPLE, "coalesce(nvl2(homes, class_homes, NULL), array()) AS partitions")
+        return self._attributes(self.graph.types)
+
+    def literals(self) -> DataFrame:
+        return self._attributes(self.graph.literals)
 
     def triples(self) -> DataFrame:
-        return union_all(self.links(), self.types(), self.literals())
+        return self.links().union(self._attributes(self.graph.attributes))
 
-    def _with_subject_homes(self, triples: DataFrame) -> DataFrame:
-        return self.graph.attach(triples, self.homes.select("homes", s="uri"), "s", "left", distinct=True)
+    def _attributes(self, triples: DataFrame) -> DataFrame:
+        owned = self.graph.attach(triples, self.homes.select("homes", s="uri"), "s", "left", distinct=True)
+        per_class = class_homes(self.class_index).select(o="cls", class_homes="homes")
+        routed = lookup(owned, per_class, "o", "left", hot=HotKeys(triples.select("o")))
+        partitions = F.when(is_type() & F.col("homes").isNotNull(), F.col("class_homes")).otherwise(F.col("homes"))
+        return routed.select(*TRIPLE, F.coalesce(partitions, F.array()).alias("partitions"))
 
 
 def copies(routed: DataFrame, *, keep_unplaced: bool = False) -> DataFrame:
@@ -114,8 +115,7 @@ def find_unplaced(graph: InstanceGraph, class_index: DataFrame) -> DataFrame:
     links = graph.attach_ends(homeless).selectExpr(
         *TRIPLE, "if(s_standing = 'untyped', o_standing, s_standing) AS reason"
     )
-    values = graph.triples.where(~is_link())
-    values = graph.attach(values, entities.select("standing", s="uri"), "s", "left", distinct=True)
+    values = graph.attach(graph.attributes, entities.select("standing", s="uri"), "s", "left", distinct=True)
     reason = (
         F.when(F.expr("standing IS NULL"), "unlinked")
         .when(F.expr("standing != 'homed'"), F.col("standing"))

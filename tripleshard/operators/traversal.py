@@ -2,18 +2,23 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import HotKeys, lookup, union_all
-from tripleshard.execution.scratch import Measured, Table, materialize
+from tripleshard.execution.scratch import Measured, materialize
+from tripleshard.execution.settings import shuffle_partitions
 
 
 class Arcs:
-    """Directed arcs (src, dst, ...), stored once and searched once for hubs."""
+    """Directed arcs (src, dst, ...), stored once and searched once for hubs.
 
-    def __init__(self, arcs: Table):
-        self.table = materialize(arcs)
+    They are kept in ranges of their heads: what flows to a vertex can then be merged before a shuffle,
+    and the arcs into a hub still span as many tasks as they need.
+    """
+
+    def __init__(self, arcs: DataFrame):
+        self.table = materialize(arcs.repartitionByRange(shuffle_partitions(arcs.sparkSession), "dst", "src"))
         self._hubs = HotKeys(self.table.df.select("src"))
 
     @classmethod
@@ -33,22 +38,26 @@ def simple_edges(edges: DataFrame, *keys: str) -> DataFrame:
     return edges.selectExpr(*keys, "least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def breadth_first(arcs: Arcs, seeds: DataFrame, **carried: Column) -> Iterator[Measured]:
-    """The levels of a search through undirected arcs, starting with the seeds.
+def breadth_first(arcs: Arcs, seeds: DataFrame, lanes: list[str], aggregate: str) -> Iterator[Measured]:
+    """The levels of searches through undirected arcs, starting with the seeds.
+
+    A row has a ``vertex`` and a column for each of up to 63 ``lanes``. Each lane is a search of its own,
+    null unless that search arrives at the vertex on this level, so one row along an arc serves them all.
+    A vertex gets its value by the SQL ``aggregate`` over its neighbours one level up. Any further columns
+    name independent groups of searches.
 
-    Seeds have a ``vertex`` and the ``carried`` columns; any further columns name independent searches
-    that advance together. A vertex gets each carried value by aggregating over its neighbours one
-    level up. Without direction, an arc can only lead back to the last two levels, so older ones are
-    never read again.
+    An undirected arc can only lead back to the last two levels, so older ones are never read again.
     """
-    searches = [name for name in seeds.columns if name != "vertex" and name not in carried]
-    values = [aggregate.alias(name) for name, aggregate in carried.items()]
+    groups = [name for name in seeds.columns if name != "vertex" and name not in lanes]
+    visited = " + ".join(f"nvl2({lane}, {1 << bit}L, 0L)" for bit, lane in enumerate(lanes))
+    arrivals = [
+        F.expr(f"if(getbit(bit_or(visited), {bit}) = 1, NULL, {aggregate}({lane})) AS {lane}")
+        for bit, lane in enumerate(lanes)
+    ]
     level, recent = materialize(seeds), []
     while level.rows:
         yield level
-        recent = [*recent[-1:], level.df.selectExpr(*searches, "vertex", "true AS visited")]
-        reached = arcs.leaving(level).selectExpr(*searches, "dst AS vertex", *carried)
-        merged = union_all(reached, *recent).groupBy(*searches, "vertex")
-        level = materialize(
-            merged.agg(F.expr("max(visited) AS visited"), *values).where("visited IS NULL").drop("visited")
-        )
+        recent = [*recent[-1:], level.df.selectExpr(*groups, "vertex", f"{visited} AS visited")]
+        reached = arcs.leaving(level).selectExpr(*groups, "dst AS vertex", *lanes)
+        merged = union_all(reached, *recent).groupBy(*groups, "vertex").agg(*arrivals)
+        level = materialize(merged.where(f"coalesce({', '.join(lanes)}) IS NOT NULL"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution import files
-from tripleshard.execution.joins import sized
+from tripleshard.execution.joins import sized, without
 from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.execution.tasks import cores
 from tripleshard.functions.terms import TRIPLE, TRIPLE_SCHEMA, folder_key, is_too_long
@@ -74,7 +74,7 @@ class Layout:
         if not touched.rows:
             return
         stored = self.read(touched.df).join(sized(touched), self.levels, "semi")
-        kept = stored.join(sized(moves.select(*PLACED)), PLACED, "anti")
+        kept = without(stored, moves.select(*PLACED))
         rows = kept.unionByName(moves.df.where("action = 'copy'").drop("action"))
         written = Observation()
         self._save(rows.observe(written, F.collect_set(self._folder_name()).alias("folders")), "dynamic")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import sized
 from tripleshard.execution.scratch import spill
-from tripleshard.functions.lines import format_line, is_comment, line_fault, split_fields, trim
+from tripleshard.functions.lines import format_line, is_comment, line_fault, split_fields, trim, without_dot
 from tripleshard.functions.terms import TRIPLE, normalize_term
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
@@ -18,7 +18,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Comments and lines with fewer than three fields are dropped, and missing dots and angle brackets
     are forgiven. Nothing is unescaped or checked; ``validate_lines`` finds what this would misread.
     """
-    return _with_fields(lines).where(F.size("fields") == 3).select(_terms())
+    return _with_fields(lines).where("size(fields) = 3").select(_terms())
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
@@ -56,8 +56,8 @@ def validate_lines(lines: DataFrame, triples_path: str, quarantine_path: str) ->
     ``lines`` has file_name, line_no and line. Returns the quarantine.
     """
     spark = lines.sparkSession
-    trimmed = trim(F.col("line"))
-    checked = _with_fields(lines.where(trimmed != "")).withColumn("reason", line_fault(trimmed, F.col("fields")))
+    reason = line_fault(*map(F.col, ["trimmed", *TRIPLE]))
+    checked = _computed_once(_with_fields(lines), "reason", reason).where("trimmed != ''")
     sound = checked.where("reason IS NULL").select(_terms())
     faulty = checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
     concurrently(
@@ -69,10 +69,17 @@ def validate_lines(lines: DataFrame, triples_path: str, quarantine_path: str) ->
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    # A generator keeps Spark from copying the split into each filter on its result.
-    return lines.where(~is_comment(line)).withColumn("fields", F.explode(F.array(split_fields(trim(line)))))
+    """The lines that are no comments, each ``trimmed`` and split into ``fields``, also as s, p and o."""
+    lines = lines.where(~is_comment(F.col("line"))).withColumn("trimmed", trim(F.col("line")))
+    lines = lines.withColumn("body", without_dot(F.col("trimmed")))
+    lines = _computed_once(lines, "fields", split_fields(F.col("body")))
+    return lines.withColumns({name: trim(F.get("fields", index)) for index, name in enumerate(TRIPLE)})
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column by way of a generator, which keeps Spark from copying its expression into filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _terms() -> list[Column]:
-    return [normalize_term(trim(F.col("fields")[index])).alias(name) for index, name in enumerate(TRIPLE)]
+    return [normalize_term(F.col(name)).alias(name) for name in TRIPLE]

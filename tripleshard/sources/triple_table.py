@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleshard.execution.joins import sized
+from tripleshard.execution.joins import without
 from tripleshard.execution.scratch import Measured, materialize
 from tripleshard.functions.terms import TRIPLE, TRIPLE_SCHEMA, none_null
 from tripleshard.operators.changes import DECISION_SCHEMA, deciding_changes, is_valid_change, latest
@@ -44,5 +44,4 @@ class TripleTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The triples that are present now, or were before a given batch."""
         edited = materialize(self.decisions.read(before).select(*TRIPLE, "present"))
-        untouched = self.base().join(sized(edited.select(*TRIPLE)), TRIPLE, "anti")
-        return untouched.union(edited.df.where("present").select(TRIPLE))
+        return without(self.base(), edited.select(*TRIPLE)).union(edited.df.where("present").select(TRIPLE))

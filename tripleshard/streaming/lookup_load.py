@@ -37,7 +37,7 @@ class LookupLoad(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         requests = rows.where("uri IS NOT NULL").selectExpr(_DAY, "uri").groupBy("day", "uri")
         asked = materialize(requests.agg(F.count("*").alias("n_lookups"), F.expr("0L AS n_entities"))).df
-        first_seen = self._seen.add(batch, asked.select("day", "uri")).df.selectExpr("day", "uri", "0L", "1L")
+        first_seen = self._seen.add(batch, asked.select("day", "uri")).selectExpr("day", "uri", "0L", "1L")
         touches = asked.union(first_seen).join(sized(narrowed(self._homes, asked.select("uri"))), "uri")
         touches = touches.selectExpr("day", "explode(homes) AS partition_id", "n_lookups", "n_entities")
         self._load.upsert(batch, self._load.fold(touches))
