@@ -44,6 +44,9 @@ class Measured:
         """A filter or projection of this table, for which its sizes remain upper bounds."""
         return Measured(df, self.rows, self.bytes, self.observed)
 
+    def where(self, condition: Column | str) -> "Measured":
+        return self.view(self.df.where(condition))
+
     def select(self, *columns: str, **renamed: str) -> "Measured":
         """Some of the columns; ``new="old"`` renames one."""
         aliases = (f"`{old}` AS `{new}`" for new, old in renamed.items())

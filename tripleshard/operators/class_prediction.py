@@ -46,7 +46,7 @@ def suggest_classes(graph: InstanceGraph) -> tuple[DataFrame, Grades]:
         lambda: graph.memberships.select("uri", "cls"),
         lambda: spill(outgoing.union(graph.links.selectExpr("o", "p", "true")).distinct()).df,
     )
-    training, held_out = stated.view(stated.df.where(~is_held_out)), stated.df.where(is_held_out)
+    training, held_out = stated.where(~is_held_out), stated.df.where(is_held_out)
 
     labelled = spill(lookup(features, training, "uri", "left")).df
     rules, commonest = concurrently(

@@ -84,7 +84,7 @@ def nearest_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
     Both are null where no home can be reached. After one pass over all links, the search goes on only
     through links between two homeless entities.
     """
-    placed = lookup(graph.types.selectExpr("s AS uri", "o AS cls"), class_index, "cls")
+    placed = lookup(graph.stated_classes, class_index, "cls")
     links = graph.attach_ends(placed.groupBy("uri").agg(F.min("partition_id").alias("home")), "left")
     open_links = materialize(links.where("s_home IS NULL OR o_home IS NULL").drop("p")).df
     ends = open_links.selectExpr("stack(2, s, s_home, o_home, o, o_home, s_home) AS (vertex, own, home)")

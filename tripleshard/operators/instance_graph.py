@@ -63,6 +63,11 @@ class InstanceGraph:
         )
         return graph
 
+    @property
+    def stated_classes(self) -> DataFrame:
+        """(uri, cls) for each type triple."""
+        return self.types.selectExpr("s AS uri", "o AS cls")
+
     @computed_once
     def linked(self) -> DataFrame:
         """The ``ENTITY_KEY`` of each entity at either end of a link."""
@@ -78,8 +83,7 @@ class InstanceGraph:
     @computed_once
     def memberships(self) -> Measured:
         """(uri, cls, n_stated): how often each entity is said to be of each class."""
-        stated = self.types.selectExpr("s AS uri", "o AS cls")
-        return materialize(stated.groupBy("uri", "cls").agg(F.count("*").alias("n_stated")))
+        return materialize(self.stated_classes.groupBy("uri", "cls").agg(F.count("*").alias("n_stated")))
 
     @computed_once
     def _hubs(self) -> dict[str, HotKeys]:

@@ -48,7 +48,7 @@ def follow_chains(store: PartitionStore, patterns: DataFrame) -> DataFrame:
     subjects, triples = concurrently(store.spark, lambda: _subjects(store, anchored), stored_once)
 
     def edges(step: int) -> DataFrame:
-        this_step = steps.view(steps.df.where(F.col("step") == step))
+        this_step = steps.where(F.col("step") == step)
         if step:
             return lookup(triples.df, this_step, "p")
         return lookup(lookup(triples.df, subjects.select("s", "cls"), "s"), this_step, ["cls", "p"])

@@ -149,7 +149,7 @@ class PlanComparison:
         tally = materialize(
             sides.groupBy("uri", slots).agg(F.expr("count_if(incoming) AS n_in"), F.expr("count_if(NOT incoming) AS n_out"))
         )
-        leaving = tally.view(tally.df.where("n_out > 0")).select("uri", "n_out", onward="slots")
+        leaving = tally.where("n_out > 0").select("uri", "n_out", onward="slots")
         walks = lookup(tally.df.where("n_in > 0").drop("n_out"), leaving, "uri")
         walks = walks.groupBy(F.array_intersect("slots", "onward").alias("shared")).agg(F.expr("sum(n_in * n_out) AS n"))
         walks = materialize(walks, n_walks=F.expr("coalesce(sum(n), 0)"))
@@ -174,19 +174,3 @@ def strongest_hubs(router: Router, top: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("partition_id").orderBy(F.desc("n_pulled"), "uri"))
     ranked = counts.agg(F.count("*").alias("n_pulled")).select("partition_id", rank.alias("rank"), "uri", "n_pulled")
     return ranked.where(F.col("rank") <= top)
-
-
-def moves_between(graph: InstanceGraph, old_index: DataFrame, new_index: DataFrame) -> DataFrame:
-    """The moves (action, partition_id, s, p, o) that turn one placement into another.
-
-    Partition n has the slots 2n under the old index and 2n + 1 under the new, so a triple moves
-    wherever it has a slot without its twin. Copies that stay put are never formed.
-    """
-    both = materialize(old_index.withColumn("side", F.lit(0)).unionByName(new_index.withColumn("side", F.lit(1))))
-    numbers = with_dense_ids(both.df.select("partition_id").distinct())
-    slot_index = lookup(both.df, numbers, "partition_id").selectExpr("cls", "2 * id + side AS partition_id")
-    slots = Router(graph, slot_index).triples().selectExpr("*", "explode(partitions) AS slot")
-    moved = slots.where("NOT array_contains(partitions, slot ^ 1)").selectExpr(
-        "if(slot % 2 = 1, 'copy', 'remove') AS action", "slot DIV 2 AS id", *TRIPLE
-    )
-    return lookup(moved, numbers, "id").select("action", "partition_id", *TRIPLE)

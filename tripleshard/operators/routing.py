@@ -29,15 +29,18 @@ def class_homes(class_index: Measured) -> Measured:
 
 
 def homes_of(memberships: DataFrame, class_index: Table) -> DataFrame:
-    """``ENTITY_KEY`` and sorted ``homes`` for each entity among (uri, cls) that has an indexed class."""
-    placed = lookup(memberships, class_index, "cls")
-    return by_entity(placed).agg(F.expr(_HOMES))
+    """(uri, homes) for each entity among the rows (uri, cls) that has an indexed class."""
+    return _keyed_homes(memberships, class_index).select("uri", "homes")
 
 
 def linked_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
     """(uri, homes) for the entities that have both a home and a link."""
-    homes = homes_of(graph.types.selectExpr("s AS uri", "o AS cls"), class_index)
-    return homes.join(graph.linked.hint("merge"), ENTITY_KEY, "semi").drop("uri_hash")
+    homes = _keyed_homes(graph.stated_classes, class_index)
+    return homes.join(graph.linked.hint("merge"), ENTITY_KEY, "semi").select("uri", "homes")
+
+
+def _keyed_homes(memberships: DataFrame, class_index: Table) -> DataFrame:
+    return by_entity(lookup(memberships, class_index, "cls")).agg(F.expr(_HOMES))
 
 
 class Router:
@@ -111,7 +114,7 @@ def find_unplaced(graph: InstanceGraph, class_index: DataFrame) -> DataFrame:
     entities = graph.linked.join(typed.hint("merge"), ENTITY_KEY, "left")
     entities = materialize(entities.select("uri", standing.alias("standing")))
 
-    homeless = entities.view(entities.df.where("standing != 'homed'"))
+    homeless = entities.where("standing != 'homed'")
     links = graph.attach_ends(homeless).selectExpr(
         *TRIPLE, "if(s_standing = 'untyped', o_standing, s_standing) AS reason"
     )

@@ -7,6 +7,7 @@ from tripleshard.execution.joins import lookup
 from tripleshard.execution.scratch import Table, materialize
 from tripleshard.functions.terms import TRIPLE, is_too_long, predicate_key
 from tripleshard.operators.instance_graph import InstanceGraph
+from tripleshard.operators.schema_graph import vertices_of
 
 LINK_KIND = ["src_class", "p", "dst_class"]
 LINK_STATISTICS_SCHEMA = "src_class string, p string, dst_class string, n_links bigint, n_objects bigint"
@@ -67,12 +68,14 @@ def schema_of(link_kinds: DataFrame) -> DataFrame:
 
 def check_conformance(graph: InstanceGraph, schema_edges: Table) -> DataFrame:
     """Per predicate, its distinct links split into untyped, declared by the schema, and undeclared."""
-    classes = graph.memberships.select("uri", "cls")
-    declared = materialize(schema_edges).select("p", s_cls="src", o_cls="dst")
-    declared = declared.view(declared.df.withColumn("declared", F.lit(True)))
-    pairings = lookup(graph.attach_ends(classes, "left"), declared, ["s_cls", "p", "o_cls"], "left")
+    edges = materialize(schema_edges)
+    # All classes outside the schema count as one, so an entity has at most a row per schema vertex.
+    known = vertices_of(edges.df).selectExpr("uri AS cls", "uri AS known")
+    classes = lookup(graph.stated_classes, known, "cls", "left").selectExpr("uri", "known AS cls", "true AS typed")
+    declared = edges.view(edges.df.selectExpr("src AS s_cls", "p", "dst AS o_cls", "true AS declared"))
+    pairings = lookup(graph.attach_ends(classes.distinct(), "left"), declared, ["s_cls", "p", "o_cls"], "left")
     links = pairings.groupBy(TRIPLE).agg(
-        F.expr("bool_or(s_cls IS NULL OR o_cls IS NULL) AS untyped"),
+        F.expr("bool_or(s_typed IS NULL OR o_typed IS NULL) AS untyped"),
         F.expr("bool_or(declared IS NOT NULL) AS declared"),
     )
     return links.groupBy("p").agg(

@@ -56,7 +56,7 @@ def _resolve_tokens(reach: DataFrame, set_aside: dict[int, DataFrame]) -> DataFr
 
     behind = materialize(named.where(is_token).select(*token_set, *_ITEM).distinct())
     for level, items in sorted(set_aside.items()):
-        due = behind.view(behind.df.where(F.col("level") == level)).select(*token_set, s="item")
+        due = behind.where(F.col("level") == level).select(*token_set, s="item")
         expanded = lookup(items, due, _START).select(*token_set, *_ITEM)
         behind = materialize(behind.df.where(F.col("level") != level).union(expanded).distinct())
 

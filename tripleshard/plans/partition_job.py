@@ -6,7 +6,7 @@ from dataclasses import KW_ONLY, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleshard.execution.concurrency import computed_once, concurrently
+from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import union_all
 from tripleshard.execution.scratch import materialize
 from tripleshard.operators.fragments import index_classes, single_homes
@@ -61,30 +61,29 @@ class PartitionJob:
     def output(self) -> str:
         return f"{self.base}/{self.dataset}/{self.mode}/{self.k}"
 
-    @computed_once
-    def _graph(self) -> InstanceGraph:
-        return InstanceGraph.staged(read_ntriples(self.spark, self.instance_path))
-
-    def profile(self) -> Profile:
+    def profile(self) -> tuple[InstanceGraph, Profile]:
         """The first half of the job. A stored profile of the same files is loaded, and not computed again."""
-        path = f"{self.output}/profile"
-        inputs, graph = concurrently(self.spark, self._fingerprint, lambda: self._graph)
-        profile = Profile.load(self.spark, path, inputs)
+        spark, path = self.spark, f"{self.output}/profile"
+        inputs, graph = concurrently(
+            spark, self._fingerprint, lambda: InstanceGraph.staged(read_ntriples(spark, self.instance_path))
+        )
+        profile = Profile.load(spark, path, inputs)
         if profile is None:
-            schema = None if self.derive_schema else read_ntriples(self.spark, self.schema_path)
+            schema = None if self.derive_schema else read_ntriples(spark, self.schema_path)
             profile = Profile.compute(graph, schema, with_link_count=self.mode == Mode.BALANCED)
             profile.save(path, inputs)
-        return profile
+        return graph, profile
 
     def run(self) -> PartitionStore:
         """Run the job, or finish one that was stopped."""
-        design = Design(self.profile(), self.k, centroid_contains=self.centroid_contains)
+        graph, profile = self.profile()
+        design = Design(profile, self.k, centroid_contains=self.centroid_contains)
         fragments = materialize(design.fragments(self.mode, self.capacity, self.exclude)).df
         class_index = index_classes(fragments)
         if self.single_home:
             class_index = single_homes(class_index, design.centroids)
         store = PartitionStore(self.spark, self.output, lossless=self.lossless)
-        store.write(Router(self._graph, class_index), centroids=design.centroids.df, fragments=fragments)
+        store.write(Router(graph, class_index), centroids=design.centroids.df, fragments=fragments)
         return store
 
     def _fingerprint(self) -> str:
@@ -103,7 +102,7 @@ class PartitionJob:
 def summarize_store(store: PartitionStore) -> DataFrame:
     """Per centroid: the triples placed, the rows stored and their number of predicate folders."""
     stored = store.partitions.read().groupBy("partition_id", "p_key").agg(F.count("*").alias("n_stored"))
-    rows = union_all(store.read_table("centroids"), store.read_sizes(), stored).groupBy("partition_id")
+    rows = union_all(store.read_table("centroids"), store.read_table("partition_sizes"), stored).groupBy("partition_id")
     return rows.agg(
         F.expr("max(centroid) AS centroid"),
         F.expr("coalesce(sum(n_triples), 0) AS n_placed"),

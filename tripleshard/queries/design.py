@@ -59,7 +59,7 @@ def weighted_shortest_paths(spark: SparkSession, data_dir: str, k: int = DEFAULT
 def all_pairs_schema_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-cost paths from every schema vertex, which serve any later choice of centroids."""
     profile = _profile(spark, data_dir)
-    vertices = profile.class_metrics.view(profile.class_metrics.df.where("importance IS NOT NULL"))
+    vertices = profile.class_metrics.where("importance IS NOT NULL")
     return least_cost_paths(weighted_graph(profile), vertices.select(source="cls"))
 
 

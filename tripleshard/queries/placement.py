@@ -97,8 +97,8 @@ NODE_INDEX_SQL = f"{with_graph()} SELECT DISTINCT s AS uri, o AS cls FROM placed
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the number of triples in each partition as text, and return it as reloaded."""
     store = PartitionStore(spark, scratch_path(spark, "store"))
-    store.write_sizes(partition_sizes(place_triples(spark, data_dir)))
-    return store.read_sizes()
+    store.write_table("partition_sizes", partition_sizes(place_triples(spark, data_dir)))
+    return store.read_table("partition_sizes")
 
 
 PARTITION_SIZES_SQL = f"{with_graph()} SELECT partition_id, count(*) AS n_triples FROM placed GROUP BY ALL"

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution import files
@@ -37,6 +37,10 @@ class Layout:
     def levels(self) -> list[str]:
         return ["partition_id", "p_key"] if self.by_predicate else ["partition_id"]
 
+    def takes(self) -> Column:
+        """Whether the row's predicate is one that this layout stores."""
+        return ~is_too_long(F.col("p")) if self.by_predicate and not self.keep_long_predicates else F.lit(True)
+
     def write(self, placed: Table) -> None:
         """Replace everything by the rows (partition_id, s, p, o)."""
         small = isinstance(placed, Measured) and placed.fits_one_task
@@ -57,8 +61,6 @@ class Layout:
         key = "p_key string, " if self.by_predicate else ""
         schema = f"partition_id bigint, {key}{TRIPLE_SCHEMA}"
         paths = [self.path] if folders is None else self._paths(folders)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*self.levels, *TRIPLE).fillna("", self.levels)
 
@@ -66,7 +68,7 @@ class Layout:
         """Carry out distinct moves (action, partition_id, s, p, o), where action is copy or remove.
 
         Only the folders concerned are rewritten, and each is swapped in when all are ready. Doing it
-        again changes nothing, so a stopped run is finished by repeating it.
+        again changes nothing.
         """
         moves = materialize(moves)
         moves = moves.view(self._storable(moves.df))
@@ -85,17 +87,13 @@ class Layout:
                 moves.df.select(TRIPLE).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def _storable(self, rows: DataFrame) -> DataFrame:
-        if not self.by_predicate:
-            return rows
-        if not self.keep_long_predicates:
-            rows = rows.where(~is_too_long(F.col("p")))
-        return rows.withColumn("p_key", folder_key(F.col("p")))
+        return rows.where(self.takes()).withColumn("p_key", folder_key(F.col("p"))) if self.by_predicate else rows
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode).partitionBy(self.levels)
         writer.parquet(self.path, mode="overwrite")
 
-    def _folder_name(self):
+    def _folder_name(self) -> Column:
         key = f" || '/p_key=' || if(p_key = '', '{_EMPTY_KEY}', p_key)" if self.by_predicate else ""
         return F.expr(f"'partition_id=' || partition_id{key}")
 

@@ -12,12 +12,16 @@ from tripleshard.execution import files
 _FILE = "manifest.json"
 
 
+def write_manifest(spark: SparkSession, folder: str, *, complete: bool = True, **properties: Any) -> None:
+    files.write_text(spark, f"{folder}/{_FILE}", json.dumps({"complete": complete, **properties}))
+
+
 @contextmanager
 def writing(spark: SparkSession, folder: str, **properties: Any) -> Iterator[None]:
     """Mark a folder as incomplete, and as complete with these properties if the block succeeds."""
-    files.write_text(spark, f"{folder}/{_FILE}", json.dumps({"complete": False, **properties}))
+    write_manifest(spark, folder, complete=False, **properties)
     yield
-    files.write_text(spark, f"{folder}/{_FILE}", json.dumps({"complete": True, **properties}))
+    write_manifest(spark, folder, **properties)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:

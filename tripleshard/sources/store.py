@@ -2,31 +2,37 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripleshard.execution.concurrency import concurrently
-from tripleshard.execution.scratch import spill
+from tripleshard.execution.scratch import Measured, Table, spill
+from tripleshard.functions.terms import TRIPLE_SCHEMA
 from tripleshard.operators.routing import Router, copies, index_nodes, partition_sizes
 from tripleshard.sources.layout import Layout
-from tripleshard.sources.manifest import read_manifest, writing
+from tripleshard.sources.manifest import read_manifest, write_manifest, writing
 from tripleshard.sources.text_tables import read_pairs, write_pairs
 
-# The Parquet tables that can stand beside the partitions.
+# The tables that can stand beside the partitions. The sizes are text, and all others Parquet.
 _TABLES = {
     "class_index": "cls string, partition_id bigint",
     "node_index": "uri string, cls string",
+    "partition_sizes": "partition_id bigint, n_triples bigint",
     "centroids": "partition_id bigint, centroid string, importance double",
     "fragments": "partition_id bigint, src string, p string, dst string",
+    "moves": f"action string, partition_id bigint, {TRIPLE_SCHEMA}",
 }
 
 
 @dataclass(frozen=True)
 class PartitionStore:
-    """The folder ``path``, with ``partitions``, ``partition_sizes``, the index tables and a manifest.
+    """The folder ``path``, with ``partitions``, the tables that describe them, and a manifest.
 
-    A ``lossless`` store keeps predicates of any length, and unplaced triples in an overflow partition.
+    ``partition_sizes`` counts also the triples whose predicate is too long to store. A ``lossless``
+    store keeps predicates of any length, and unplaced triples in an overflow partition.
     """
 
     spark: SparkSession
@@ -36,49 +42,79 @@ class PartitionStore:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PartitionStore":
-        """An existing store. One whose writer stopped early is refused."""
-        properties = read_manifest(spark, path)
-        if properties is None:
-            raise FileNotFoundError(f"no complete store at {path}")
-        return cls(spark, path, **properties)
+        """An existing store. One that was never written to the end is refused."""
+        manifest = cls(spark, path)._manifest()
+        return cls(spark, path, manifest["by_predicate"], manifest["lossless"])
 
     @property
     def partitions(self) -> Layout:
         return Layout(self.spark, f"{self.path}/partitions", self.by_predicate, self.lossless)
 
+    @property
+    def source_batches(self) -> int:
+        """How many batches of edits to its source the store is known to reflect."""
+        return self._manifest()["source_batches"]
+
     def write(self, router: Router, **tables: DataFrame) -> None:
         """Replace the store by what the router places, with any further tables. Routing runs once."""
         routed = spill(router.triples())
         placed = copies(routed.df, keep_unplaced=self.lossless)
-        tables.update(class_index=router.class_index.df, node_index=index_nodes(routed.df))
-        with writing(self.spark, self.path, by_predicate=self.by_predicate, lossless=self.lossless):
-            concurrently(
-                self.spark,
-                partial(self.partitions.write, routed.view(placed)),
-                partial(self.write_sizes, partition_sizes(placed)),
-                *(partial(self.write_table, name, table) for name, table in tables.items()),
-            )
+        tables["class_index"], tables["node_index"] = router.class_index.df, index_nodes(routed.df)
+        tables["partition_sizes"] = partition_sizes(placed)
+        layout = {"by_predicate": self.by_predicate, "lossless": self.lossless}
+        with writing(self.spark, self.path, **layout, source_batches=0, pending=[]):
+            concurrently(self.spark, partial(self.partitions.write, routed.view(placed)), *self._writers(tables))
             if self.lossless:
                 self._check_holds(router.graph.triples)
         routed.release()
 
-    def _check_holds(self, triples: DataFrame) -> None:
-        """Fail unless the files hold exactly these triples. Only 128-bit digests are shuffled."""
-        digest = ["xxhash64(s, p, o) AS low", "xxhash64(1, o, p, s) AS high"]
-        sides = triples.selectExpr(*digest, "1 AS side").union(self.partitions.read().selectExpr(*digest, "2"))
-        unmatched = sides.groupBy("low", "high").agg(F.bit_or("side").alias("sides")).where("sides != 3").count()
-        if unmatched:
-            raise OSError(f"{self.path} differs from its input in {unmatched} triples")
+    def update(self, moves: Measured, tables: dict[str, DataFrame], **properties: Any) -> None:
+        """Apply moves to the partitions and replace some of the tables.
+
+        All of it goes to a journal first. If the run stops after that, ``finish_update`` does the rest.
+        """
+        concurrently(self.spark, *self._journal._writers({"moves": moves.df, **tables}))
+        write_manifest(self.spark, self.path, **self._manifest() | properties | {"pending": list(tables)})
+        self.finish_update(moves)
+
+    def finish_update(self, moves: Table | None = None) -> None:
+        """Carry out the journalled update, if there is one."""
+        manifest = self._manifest()
+        if manifest["pending"]:
+            moves = self._journal.read_table("moves") if moves is None else moves
+            tables = {name: self._journal.read_table(name) for name in manifest["pending"]}
+            concurrently(self.spark, partial(self.partitions.apply, moves), *self._writers(tables))
+            write_manifest(self.spark, self.path, **manifest | {"pending": []})
 
     def write_table(self, name: str, table: DataFrame) -> None:
-        table.write.parquet(f"{self.path}/{name}", mode="overwrite")
+        table = table.to(StructType.fromDDL(_TABLES[name]))
+        if name == "partition_sizes":
+            write_pairs(table, f"{self.path}/{name}")
+        else:
+            table.write.parquet(f"{self.path}/{name}", mode="overwrite")
 
     def read_table(self, name: str) -> DataFrame:
+        if name == "partition_sizes":
+            return read_pairs(self.spark, f"{self.path}/{name}", _TABLES[name])
         return self.spark.read.schema(_TABLES[name]).parquet(f"{self.path}/{name}")
 
-    def write_sizes(self, sizes: DataFrame) -> None:
-        write_pairs(sizes, f"{self.path}/partition_sizes")
+    @property
+    def _journal(self) -> "PartitionStore":
+        return PartitionStore(self.spark, f"{self.path}/journal")
+
+    def _manifest(self) -> dict[str, Any]:
+        manifest = read_manifest(self.spark, self.path)
+        if manifest is None:
+            raise FileNotFoundError(f"no complete store at {self.path}")
+        return manifest
+
+    def _writers(self, tables: dict[str, DataFrame]) -> list[partial]:
+        return [partial(self.write_table, name, table) for name, table in tables.items()]
 
-    def read_sizes(self) -> DataFrame:
-        """(partition_id, n_triples), counting also the triples whose predicate is too long to store."""
-        return read_pairs(self.spark, f"{self.path}/partition_sizes", "partition_id bigint, n_triples bigint")
+    def _check_holds(self, triples: DataFrame) -> None:
+        """Fail unless the files hold exactly these triples. Only 128-bit digests are shuffled."""
+        digest = ["xxhash64(s, p, o) AS low", "xxhash64(1, o, p, s) AS high"]
+        sides = triples.selectExpr(*digest, "1 AS side").union(self.partitions.read().selectExpr(*digest, "2"))
+        unmatched = sides.groupBy("low", "high").agg(F.bit_or("side").alias("sides")).where("sides != 3").count()
+        if unmatched:
+            raise OSError(f"{self.path} differs from its input in {unmatched} triples")

@@ -13,7 +13,8 @@ _DIALECT = {
 
 
 def write_pairs(pairs: DataFrame, path: str) -> None:
-    pairs.write.options(**_DIALECT).csv(path, mode="overwrite")
+    # A record that starts with the comment sign is quoted. That keeps a reader from dropping a leading U+FEFF.
+    pairs.write.options(**_DIALECT, comment=chr(0xFEFF)).csv(path, mode="overwrite")
 
 
 def read_pairs(spark: SparkSession, path: str, schema: str) -> DataFrame:

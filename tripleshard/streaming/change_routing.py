@@ -31,7 +31,7 @@ class ChangeRouter(StreamJob):
         super().__init__(graph.spark, path)
         class_index = materialize(class_index)
         self._class_homes = class_homes(class_index).select(o="cls", class_homes="homes")
-        self._homes = materialize(homes_of(graph.types.selectExpr("s AS uri", "o AS cls"), class_index))
+        self._homes = materialize(homes_of(graph.stated_classes, class_index))
         self.logs = GrowingTable(self.spark, f"{path}/logs", _LOG_SCHEMA, "partition_id", ["change_id"])
         self.quarantine = GrowingTable(
             self.spark, f"{path}/quarantine", f"reason string, {CHANGE_SCHEMA}", "reason", ["change_id"]
