@@ -307,5 +307,9 @@ class Split:
         cores = index_of([*self.path_edges(self.winners), *((n, c, None, c) for n, c in enumerate(self.centroids))])
         return {(partition, s, p, o) for s, p, o in self.edges for partition in cores[s] | cores[o]}
 
+    def single_homes(self):
+        lowest = {cls: {min(found)} for cls, found in index_of(self.fragments("locality")).items()}
+        return lowest | {centroid: {partition} for partition, centroid in enumerate(self.centroids)}
+
     def place(self, mode):
         return self.graph.place(index_of(self.fragments(mode)))

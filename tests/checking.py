@@ -7,8 +7,8 @@ from tests.helpers import assert_same_rows, plain_rows
 
 
 def check_result(name, result, expected):
-    if name in _SPECIAL_CHECKS:
-        _SPECIAL_CHECKS[name](result, expected, name)
+    if name in _OWN_RULES:
+        _OWN_RULES[name](result, expected, name)
     else:
         assert_same_rows(result, getattr(expected, name)())
 
@@ -58,7 +58,7 @@ def _check_suggestions(result, expected, _):
         assert hits - guesses >= 0.15 * len(held_out)
 
 
-_SPECIAL_CHECKS = {
+_OWN_RULES = {
     "schema_vertices": _check_vertices,
     "instance_vertices": _check_vertices,
     "schema_edges": _check_edges,

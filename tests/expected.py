@@ -75,10 +75,7 @@ class Expected:
         return [(n, c, placed[n], len(keys[n]), len(set(keys[n]))) for n, c in enumerate(self.text_split.centroids)]
 
     def partition_single_home(self):
-        split = self.text_split
-        index = {cls: {min(found)} for cls, found in index_of(split.fragments("locality")).items()}
-        index.update({centroid: {partition} for partition, centroid in enumerate(split.centroids)})
-        return brute.by_predicate(split.graph.place(index))
+        return brute.by_predicate(self.text_split.graph.place(self.text_split.single_homes()))
 
     def partition_lossless(self):
         placed = self.text_split.place("locality")
@@ -262,6 +259,9 @@ class Expected:
     def node_index(self):
         return {(s, o) for _, s, _, o in self.route_types()}
 
+    def node_index_io(self):
+        return {(s, partition) for partition, s, _, _ in self.route_types()}
+
     def partition_stats(self):
         return Counter(row[0] for row in self.placed).items()
 
@@ -272,8 +272,24 @@ class Expected:
             yield s, p, o, "unlinked" if s not in graph.linked else "unindexed" if typed else "untyped"
 
     def plan_quality(self):
-        graph = self.graph
+        return self._quality(self.plans)
+
+    def design_quality(self):
+        plans = {mode: index_of(self.split.fragments(mode)) for mode in ("locality", "balanced")}
+        return self._quality(plans | {"single_home": self.split.single_homes()})
+
+    def pattern_read_cost(self):
         for name, index in self.plans.items():
+            folders = Counter(row[:2] for row in brute.by_predicate(self.graph.place(index)))
+            for pattern, shape, cls, predicates in self.table("saved_patterns"):
+                if shape in ("scan", "star") and cls in index and predicates and None not in predicates:
+                    keys = {brute.predicate_key(p[:149]) for p in (*predicates, TYPE)}
+                    n_rows, partition = min((sum(folders[n, key] for key in keys), n) for n in index[cls])
+                    yield name, pattern, partition, n_rows
+
+    def _quality(self, plans):
+        graph = self.graph
+        for name, index in plans.items():
             copies = graph.place(index)
             n_placed, sizes = len({row[1:] for row in copies}), Counter(row[0] for row in copies)
             ratios = (None, None)

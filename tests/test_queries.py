@@ -36,6 +36,7 @@ SQL = {
     placement.place_triples: placement.PLACED_TRIPLES_SQL,
     placement.unplaced_triples: placement.UNPLACED_TRIPLES_SQL,
     placement.node_index: placement.NODE_INDEX_SQL,
+    placement.node_index_io: placement.ENTITY_PARTITIONS_SQL,
     placement.partition_stats: placement.PARTITION_SIZES_SQL,
     placement.write_partitions: placement.PROPOSED_PLACEMENT_SQL,
     placement.write_predicate_partitions: placement.PREDICATE_LAYOUT_SQL,

@@ -39,7 +39,7 @@ def test_nested_tokens_give_the_same_counts_as_listing_the_walks(spark, monkeypa
     monkeypatch.setattr(walks, "_MOST_INLINE_ITEMS", 2)
     rng, lengths = random.Random(5), {1: 3, 2: 2, 3: 1}
     steps = [
-        {(n, str(rng.randrange(12)), str(rng.randrange(12)), step == lengths[n] - 1) for n in [1, 2, 3][: 3 - step] * 28}
+        {(n, *rng.choices("abcdefghijkl", k=2), step == lengths[n] - 1) for n in [1, 2, 3][: 3 - step] * 28}
         for step in range(3)
     ]
     ends = grouped(((n, s), o) for n, s, o, _ in steps[0])

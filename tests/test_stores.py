@@ -5,14 +5,13 @@ import pytest
 from tests.brute_force import by_predicate
 from tests.helpers import assert_same_rows, configured, table
 from tests.made_up_data import ODD_CLASSES, ODD_PREDICATES, iri
-from tripleshard.functions.terms import TRIPLE_SCHEMA
 from tripleshard.sources.batches import GrowingTable, MergedTable, summed_by
-from tripleshard.sources.layout import PLACED, Layout
+from tripleshard.sources.layout import PLACED, PLACED_SCHEMA, Layout
 from tripleshard.sources.manifest import read_manifest, writing
 from tripleshard.sources.text_tables import read_class_index, read_pairs, write_class_index, write_pairs
 
-PLACED_SCHEMA = f"partition_id bigint, {TRIPLE_SCHEMA}"
-AWKWARD_TERMS = [*ODD_CLASSES, '"', '""', 'a\\"b\\', "#x", "two\nlines", "a\r\nb", "cr\r", "\t", "\ufeffx", "a\x00b", "null"]
+AWKWARD_TERMS = [*ODD_CLASSES, '"', '""', 'a\\"b\\', "#x", "null"]
+AWKWARD_TERMS += ["two\nlines", "a\r\nb", "cr\r", "\t", "\ufeffx", "a\x00b"]
 
 
 def test_text_pairs_survive_any_term(spark, tmp_path):

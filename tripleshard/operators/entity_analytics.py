@@ -88,10 +88,11 @@ def nearest_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
     links = graph.attach_ends(placed.groupBy("uri").agg(F.min("partition_id").alias("home")), "left")
     open_links = materialize(links.where("s_home IS NULL OR o_home IS NULL").drop("p")).df
     ends = open_links.selectExpr("stack(2, s, s_home, o_home, o, o_home, s_home) AS (vertex, own, home)")
+    between_homeless = open_links.where("s_home IS NULL AND o_home IS NULL").selectExpr("s AS src", "o AS dst")
     homeless, arcs = concurrently(
         graph.spark,
         lambda: materialize(ends.where("own IS NULL").groupBy("vertex").agg(F.min("home").alias("home"))),
-        lambda: Arcs.undirected(open_links.where("s_home IS NULL AND o_home IS NULL").selectExpr("s AS src", "o AS dst")),
+        lambda: Arcs.undirected(between_homeless),
     )
     levels = breadth_first(arcs, homeless.df.where("home IS NOT NULL"), ["home"], "min")
     found = [level.df.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1)]

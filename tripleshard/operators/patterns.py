@@ -1,14 +1,14 @@
 """Reads that are answered from a partitioned store, touching only the folders that they need.
 
-Patterns are rows (pattern_id, cls, predicates), and all of them are answered together. One with no
-class, no predicates or a null among them is skipped. Type triples select subjects and match no predicate.
+Patterns are rows (pattern_id, cls, predicates), and all of them are answered together. Type triples
+select the subjects and match no predicate.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import concurrently
-from tripleshard.execution.joins import lookup, sized
+from tripleshard.execution.joins import HotKeys, lookup, sized
 from tripleshard.execution.scratch import Measured, materialize, spill
 from tripleshard.functions.terms import RDF_TYPE, TRIPLE, folder_key, is_type
 from tripleshard.operators.walks import count_walks
@@ -17,10 +17,16 @@ from tripleshard.sources.store import PartitionStore
 _SUBJECT = ["partition_id", "s"]
 
 
+def well_formed(patterns: DataFrame) -> DataFrame:
+    """The patterns with a class and at least one predicate, none of them null. All others are skipped."""
+    return patterns.where("cls IS NOT NULL AND size(predicates) > 0 AND forall(predicates, p -> p IS NOT NULL)")
+
+
 def scan(store: PartitionStore, patterns: DataFrame) -> DataFrame:
     """(pattern_id, s, p, o): the triples of the class's entities that have a listed predicate."""
     wanted, subjects, triples = _inside_one_partition(store, patterns)
-    return lookup(lookup(triples, subjects, _SUBJECT), wanted, ["cls", "p"]).select("pattern_id", *TRIPLE)
+    asked = lookup(subjects.df, wanted, "cls").select(*_SUBJECT, "p", "pattern_id")
+    return lookup(triples, asked, [*_SUBJECT, "p"]).select("pattern_id", *TRIPLE)
 
 
 def match_stars(store: PartitionStore, patterns: DataFrame) -> DataFrame:
@@ -38,22 +44,21 @@ def match_stars(store: PartitionStore, patterns: DataFrame) -> DataFrame:
 def follow_chains(store: PartitionStore, patterns: DataFrame) -> DataFrame:
     """(pattern_id, s, n_walks, n_ends): walks from the class's entities along the predicates in order."""
     anchored = _anchor(store, patterns)
-    steps = anchored.df.selectExpr("pattern_id", "cls", "size(predicates) AS length", "posexplode(predicates) AS (step, p)")
-    steps = materialize(steps.selectExpr("pattern_id", "cls", "step", "p", "step = length - 1 AS last"), last=F.max("step"))
+    steps = anchored.df.selectExpr("*", "posexplode(predicates) AS (step, p)")
+    steps = materialize(
+        steps.selectExpr("pattern_id", "cls", "step", "p", "step = size(predicates) - 1 AS last"),
+        longest=F.expr("coalesce(max(step), 0) + 1"),
+    )
 
-    def stored_once() -> Measured:
+    def stored_once() -> DataFrame:
         stored = store.partitions.read(steps.df.select(folder_key(F.col("p")).alias("p_key")))
-        return spill(stored.where(~is_type()).select(TRIPLE).distinct())
+        return spill(stored.where(~is_type()).select(TRIPLE).distinct()).df
 
     subjects, triples = concurrently(store.spark, lambda: _subjects(store, anchored), stored_once)
-
-    def edges(step: int) -> DataFrame:
-        this_step = steps.where(F.col("step") == step)
-        if step:
-            return lookup(triples.df, this_step, "p")
-        return lookup(lookup(triples.df, subjects.select("s", "cls"), "s"), this_step, ["cls", "p"])
-
-    return count_walks([edges(step) for step in range((steps.observed["last"] or 0) + 1)])
+    first = lookup(lookup(triples, subjects.select("s", "cls"), "s"), steps.where("step = 0"), ["cls", "p"])
+    common = HotKeys(triples.select("p"))
+    later = [lookup(triples, steps.where(f"step = {n}"), "p", hot=common) for n in range(1, steps.observed["longest"])]
+    return count_walks([first, *later])
 
 
 def describe(store: PartitionStore, lookups: DataFrame) -> DataFrame:
@@ -77,15 +82,16 @@ def _lowest_partitions(store: PartitionStore) -> DataFrame:
 
 def _anchor(store: PartitionStore, patterns: DataFrame) -> Measured:
     """The answerable patterns, each with one partition of its class."""
-    usable = patterns.where("size(predicates) > 0 AND forall(predicates, p -> p IS NOT NULL)")
-    return materialize(lookup(usable.select("pattern_id", "cls", "predicates"), _lowest_partitions(store), "cls"))
+    usable = well_formed(patterns).select("pattern_id", "cls", "predicates")
+    return materialize(lookup(usable, _lowest_partitions(store), "cls"))
 
 
 def _subjects(store: PartitionStore, anchored: Measured) -> Measured:
     """(partition_id, cls, s) for the entities of the patterns' classes."""
     folders = anchored.df.select("partition_id", folder_key(F.lit(RDF_TYPE)).alias("p_key"))
     types = store.partitions.read(folders).where(is_type()).selectExpr("partition_id", "o AS cls", "s")
-    return materialize(lookup(types, anchored.select("partition_id", "cls"), ["partition_id", "cls"], "semi"))
+    classes = anchored.view(anchored.df.select("partition_id", "cls").distinct())
+    return materialize(lookup(types, classes, ["partition_id", "cls"], "semi"))
 
 
 def _inside_one_partition(store: PartitionStore, patterns: DataFrame) -> tuple[Measured, Measured, DataFrame]:

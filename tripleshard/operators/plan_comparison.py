@@ -1,13 +1,13 @@
 """Measuring several partition plans against a graph, all in one routing pass."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import computed_once
 from tripleshard.execution.joins import HotKeys, lookup, sized, union_all
 from tripleshard.execution.numbering import with_dense_ids
 from tripleshard.execution.scratch import Measured, Table, materialize
-from tripleshard.functions.terms import TRIPLE, is_link, is_type
+from tripleshard.functions.terms import RDF_TYPE, TRIPLE, folder_key, is_link, is_too_long, is_type
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.routing import Router
 
@@ -17,10 +17,15 @@ _SLOT_BITS = 32
 # Sketches of 2^15 registers have a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+_PARTITION = ["plan_name", "partition_id"]
+
+
+def _plan_of(slot: str) -> str:
+    return f"({slot} >> {_SLOT_BITS})"
+
 
 def _plans_in(slots: str) -> str:
-    """SQL for the distinct plans among an array of slots."""
-    return f"array_distinct(transform({slots}, slot -> slot >> {_SLOT_BITS}))"
+    return f"array_distinct(transform({slots}, slot -> {_plan_of('slot')}))"
 
 
 class PlanComparison:
@@ -33,38 +38,11 @@ class PlanComparison:
 
     def __init__(self, graph: InstanceGraph, class_index: Table):
         self.graph = graph
-        partition = ["plan_name", "partition_id"]
-        index = materialize(class_index)
-        numbered = with_dense_ids(index.df.select(partition).distinct())
+        index = materialize(class_index).df
+        numbered = with_dense_ids(index.select(_PARTITION).distinct())
         slots = numbered.df.withColumn("plan", F.min("id").over(Window.partitionBy("plan_name")))
-        self._slots = numbered.view(slots.selectExpr(*partition, "plan", f"(plan << {_SLOT_BITS}) + id AS slot"))
-        self._slot_index = materialize(
-            lookup(index.df, self._slots, partition).selectExpr("cls", "slot AS partition_id")
-        )
-
-    @computed_once
-    def _router(self) -> Router:
-        return Router(self.graph, self._slot_index)
-
-    @computed_once
-    def _tally(self) -> Measured:
-        """(slots, s_homes, o_homes, n): the triples per set of slots and, for links, homes of their ends."""
-        router = self._router
-        values = router.types().union(router.literals()).selectExpr("partitions", "array()")
-        counts = router.link_ends().select("s_homes", "o_homes").union(values).groupBy("s_homes", "o_homes")
-        tally = counts.agg(F.count("*").alias("n")).withColumn("slots", F.array_union("s_homes", "o_homes"))
-        return materialize(tally, n_triples=F.expr("coalesce(sum(n), 0)"))
-
-    def _slot_sizes(self) -> DataFrame:
-        per_slot = self._tally.df.selectExpr("explode(slots) AS slot", "n").groupBy("slot")
-        return per_slot.agg(F.sum("n").alias("n_triples"))
-
-    def _per_partition(self, slot_sizes: DataFrame) -> DataFrame:
-        sizes = self._slots.df.join(sized(slot_sizes), "slot", "left")
-        return sizes.selectExpr("plan_name", "partition_id", "coalesce(n_triples, 0) AS n_triples")
-
-    def _per_plan(self, *measures: DataFrame):
-        return union_all(self._slots.df.select("plan", "plan_name"), *measures).groupBy("plan")
+        self._slots = numbered.view(slots.selectExpr(*_PARTITION, "plan", f"(plan << {_SLOT_BITS}) + id AS slot"))
+        self._slot_index = materialize(lookup(index, self._slots, _PARTITION).selectExpr("cls", "slot AS partition_id"))
 
     def sizes(self) -> DataFrame:
         """(plan_name, partition_id, n_triples), also for partitions that get nothing."""
@@ -74,28 +52,28 @@ class PlanComparison:
         """``sizes`` from HyperLogLog sketches.
 
         A sketch ignores repeats, so nothing has to be made distinct and each end of a link can add it
-        on its own. One join on hashed entities is left, and no term passes through a shuffle.
+        on its own. Entities and triples are hashed at the scan, and no term passes through a shuffle.
         """
-        graph, index = self.graph, self._slot_index
-        typed = lookup(graph.types.selectExpr("xxhash64(s) AS entity", "xxhash64(*) AS triple", "o AS cls"), index, "cls")
-        linked = materialize(graph.links.selectExpr("explode(array(xxhash64(s), xxhash64(o))) AS entity").distinct())
-        types = lookup(typed, linked, "entity", "semi", hot=HotKeys(graph.types.selectExpr("xxhash64(s)")))
-        homes = types.groupBy("entity").agg(F.collect_set("partition_id").alias("homes"))
-        ends = F.when(is_link(), F.array(F.xxhash64("s"), F.xxhash64("o"))).otherwise(F.array(F.xxhash64("s")))
-        mentions = graph.triples.where(~is_type()).select(
-            F.explode(ends).alias("entity"), F.xxhash64(*TRIPLE).alias("triple")
-        )
+        graph, triple = self.graph, F.xxhash64(*TRIPLE).alias("triple")
+        subject, ends = F.xxhash64("s"), F.array(F.xxhash64("s"), F.xxhash64("o"))
+        linked = graph.links.select(F.explode(ends).alias("entity")).distinct()
+        types = lookup(graph.types.select(subject.alias("entity"), triple, "o"), linked, "entity", "semi")
+        slots = self._slot_index.select(o="cls", slot="partition_id")
+        types = materialize(lookup(types, slots, "o", hot=HotKeys(graph.types.select("o"))).drop("o")).df
+
+        homes = types.groupBy("entity").agg(F.collect_set("slot").alias("homes"))
+        mentioned = F.explode(F.when(is_link(), ends).otherwise(F.array(subject)))
+        mentions = graph.triples.where(~is_type()).select(mentioned.alias("entity"), triple)
         others = lookup(mentions, homes, "entity").selectExpr("explode(homes) AS slot", "triple")
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg("triple", _SKETCH_BITS))
-        placed = others.union(types.select("partition_id", "triple"))
-        return self._per_partition(placed.groupBy("slot").agg(estimate.alias("n_triples")))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg("triple", _SKETCH_BITS)).alias("n_triples")
+        return self._per_partition(others.union(types.select("slot", "triple")).groupBy("slot").agg(estimate))
 
     def quality(self) -> DataFrame:
         """Per plan: coverage, replication, balance, and the links whose ends have homes but share none."""
         both_homed = f"array_intersect({_plans_in('s_homes')}, {_plans_in('o_homes')})"
         cutting = f"array_except({both_homed}, {_plans_in('array_intersect(s_homes, o_homes)')})"
         placed = self._tally.df.selectExpr(f"explode({_plans_in('slots')}) AS plan", "n", f"{cutting} AS cutting")
-        sizes = self._slot_sizes().selectExpr(f"slot >> {_SLOT_BITS} AS plan", "n_triples")
+        sizes = self._slot_sizes().selectExpr(f"{_plan_of('slot')} AS plan", "n_triples")
         totals = self._per_plan(placed, sizes).agg(
             F.expr("max(plan_name) AS plan_name"),
             F.expr("coalesce(sum(n), 0) AS n_placed"),
@@ -116,20 +94,21 @@ class PlanComparison:
         )
 
     def overlap(self) -> DataFrame:
-        """The triples shared by two partitions of a plan, as a count and as a share of their union."""
+        """The triples shared by two partitions of a plan, as a count and as a share of their union.
+
+        Partitions are paired within each distinct set of slots, never per triple.
+        """
         sets = self._tally.df.groupBy(F.sort_array("slots").alias("slots")).agg(F.sum("n").alias("n"))
-        later_in_plan = f"filter(slots, b -> b > slot_a AND b >> {_SLOT_BITS} = slot_a >> {_SLOT_BITS})"
-        pairs = sets.selectExpr("*", "explode(slots) AS slot_a").selectExpr(
-            "slot_a", f"explode({later_in_plan}) AS slot_b", "n"
-        )
-        shared = pairs.groupBy("slot_a", "slot_b").agg(F.sum("n").alias("n_shared"))
+        later_in_plan = f"filter(slots, slot -> slot > a AND {_plan_of('slot')} = {_plan_of('a')})"
+        pairs = sets.selectExpr("*", "explode(slots) AS a").selectExpr("a", f"explode({later_in_plan}) AS b", "n")
+        shared = pairs.groupBy("a", "b").agg(F.sum("n").alias("n_shared"))
         sizes = materialize(self._slot_sizes().join(sized(self._slots), "slot"))
-        shared = shared.join(sized(sizes.select("plan_name", slot_a="slot", a="partition_id", n_a="n_triples")), "slot_a")
-        shared = shared.join(sized(sizes.select(slot_b="slot", b="partition_id", n_b="n_triples")), "slot_b")
+        shared = shared.join(sized(sizes.select("plan_name", a="slot", id_a="partition_id", n_a="n_triples")), "a")
+        shared = shared.join(sized(sizes.select(b="slot", id_b="partition_id", n_b="n_triples")), "b")
         return shared.selectExpr(
             "plan_name",
-            "least(a, b) AS partition_a",
-            "greatest(a, b) AS partition_b",
+            "least(id_a, id_b) AS partition_a",
+            "greatest(id_a, id_b) AS partition_b",
             "n_shared",
             "n_shared / (n_a + n_b - n_shared) AS jaccard",
         )
@@ -144,23 +123,63 @@ class PlanComparison:
         sides = self._router.link_ends().selectExpr(
             "stack(2, o, o_homes, s_homes, true, s, s_homes, o_homes, false) AS (uri, own, far, incoming)"
         )
-        homeless_in = f"NOT exists(own, home -> home >> {_SLOT_BITS} = slot >> {_SLOT_BITS})"
-        slots = F.expr(f"concat(own, filter(array_except(far, own), slot -> {homeless_in})) AS slots")
-        tally = materialize(
-            sides.groupBy("uri", slots).agg(F.expr("count_if(incoming) AS n_in"), F.expr("count_if(NOT incoming) AS n_out"))
-        )
-        leaving = tally.where("n_out > 0").select("uri", "n_out", onward="slots")
-        walks = lookup(tally.df.where("n_in > 0").drop("n_out"), leaving, "uri")
-        walks = walks.groupBy(F.array_intersect("slots", "onward").alias("shared")).agg(F.expr("sum(n_in * n_out) AS n"))
+        homeless_there = f"NOT exists(own, home -> {_plan_of('home')} = {_plan_of('slot')})"
+        slots = F.expr(f"concat(own, filter(array_except(far, own), slot -> {homeless_there})) AS slots")
+        counts = F.expr("count_if(incoming) AS n_in"), F.expr("count_if(NOT incoming) AS n_out")
+        tally = materialize(sides.groupBy("uri", slots).agg(*counts))
+
+        arriving = tally.df.where("n_in > 0").drop("n_out")
+        walks = lookup(arriving, tally.where("n_out > 0").select("uri", "n_out", onward="slots"), "uri")
+        walks = walks.groupBy(F.expr("array_intersect(slots, onward) AS shared")).agg(F.expr("sum(n_in * n_out) AS n"))
         walks = materialize(walks, n_walks=F.expr("coalesce(sum(n), 0)"))
-        local = walks.df.selectExpr(f"explode({_plans_in('shared')}) AS plan", "n")
-        totals = self._per_plan(local).agg(
+        totals = self._per_plan(walks.df.selectExpr(f"explode({_plans_in('shared')}) AS plan", "n")).agg(
             F.expr("max(plan_name) AS plan_name"),
             F.expr(f"{walks.observed['n_walks']}L AS n_walks"),
             F.expr("coalesce(sum(n), 0) AS n_local"),
         )
         return totals.drop("plan").withColumn("local_share", F.try_divide("n_local", "n_walks"))
 
+    def read_costs(self, patterns: DataFrame) -> DataFrame:
+        """(plan_name, pattern_id, partition_id, n_rows) for reads (pattern_id, cls, predicates) of one class.
+
+        That is the partition of the class with the fewest rows in the folders that the read opens: those
+        of its predicates and of type triples. A plan that lacks the class gives no row.
+        """
+        stored = self._router.triples().where(~is_too_long(F.col("p")))
+        per_predicate = stored.selectExpr("explode(partitions) AS slot", "p").groupBy("slot", "p").count()
+        folders = per_predicate.select("slot", folder_key(F.col("p")).alias("p_key"), "count")
+
+        keys = F.array_distinct(F.transform(F.array_append("predicates", RDF_TYPE), folder_key))
+        wanted = patterns.select("pattern_id", "cls", F.explode(keys).alias("p_key"))
+        options = lookup(wanted, self._slot_index.select("cls", slot="partition_id"), "cls")
+        costs = lookup(options, folders, ["slot", "p_key"], "left").groupBy("pattern_id", "slot")
+        costs = lookup(costs.agg(F.expr("coalesce(sum(count), 0) AS n_rows")), self._slots, "slot")
+        cheapest = costs.groupBy("plan_name", "pattern_id").agg(F.expr("min(struct(n_rows, partition_id)) AS best"))
+        return cheapest.select("plan_name", "pattern_id", "best.partition_id", "best.n_rows")
+
+    @computed_once
+    def _router(self) -> Router:
+        return Router(self.graph, self._slot_index)
+
+    @computed_once
+    def _tally(self) -> Measured:
+        """(s_homes, o_homes, slots, n): links per homes of their ends. Other triples count as having one end."""
+        attributes = self._router.attributes().selectExpr("partitions", "array()")
+        counts = self._router.link_ends().select("s_homes", "o_homes").union(attributes).groupBy("s_homes", "o_homes")
+        tally = counts.agg(F.count("*").alias("n")).withColumn("slots", F.array_union("s_homes", "o_homes"))
+        return materialize(tally, n_triples=F.expr("coalesce(sum(n), 0)"))
+
+    def _slot_sizes(self) -> DataFrame:
+        per_slot = self._tally.df.selectExpr("explode(slots) AS slot", "n").groupBy("slot")
+        return per_slot.agg(F.sum("n").alias("n_triples"))
+
+    def _per_partition(self, slot_sizes: DataFrame) -> DataFrame:
+        sizes = self._slots.df.join(sized(slot_sizes), "slot", "left")
+        return sizes.selectExpr(*_PARTITION, "coalesce(n_triples, 0) AS n_triples")
+
+    def _per_plan(self, *measures: DataFrame) -> GroupedData:
+        return union_all(self._slots.df.select("plan", "plan_name"), *measures).groupBy("plan")
+
 
 def strongest_hubs(router: Router, top: int) -> DataFrame:
     """Per partition, the entities at home there with the most links to entities that are not.

@@ -63,15 +63,19 @@ class Router:
         return self.link_ends().selectExpr(*TRIPLE, "array_union(s_homes, o_homes) AS partitions")
 
     def types(self) -> DataFrame:
-        return self._attributes(self.graph.types)
+        return self._by_subject(self.graph.types)
 
     def literals(self) -> DataFrame:
-        return self._attributes(self.graph.literals)
+        return self._by_subject(self.graph.literals)
+
+    def attributes(self) -> DataFrame:
+        """Type and literal triples in one pass."""
+        return self._by_subject(self.graph.attributes)
 
     def triples(self) -> DataFrame:
-        return self.links().union(self._attributes(self.graph.attributes))
+        return self.links().union(self.attributes())
 
-    def _attributes(self, triples: DataFrame) -> DataFrame:
+    def _by_subject(self, triples: DataFrame) -> DataFrame:
         owned = self.graph.attach(triples, self.homes.select("homes", s="uri"), "s", "left", distinct=True)
         per_class = class_homes(self.class_index).select(o="cls", class_homes="homes")
         routed = lookup(owned, per_class, "o", "left", hot=HotKeys(triples.select("o")))

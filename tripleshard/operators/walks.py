@@ -8,7 +8,7 @@ token. Subjects that end up with the same tokens share a single expansion of the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup, sized, union_all
+from tripleshard.execution.joins import lookup, union_all
 from tripleshard.execution.scratch import materialize
 
 # A term that leads to more items than this is handed on as a token.
@@ -62,4 +62,5 @@ def _resolve_tokens(reach: DataFrame, set_aside: dict[int, DataFrame]) -> DataFr
 
     own = lookup(named.where(~is_token), behind, [*token_set, *_ITEM], "anti").selectExpr(*_START, "1L AS n_ends")
     shared = lookup(subjects.df, behind.df.groupBy(token_set).agg(F.count("*").alias("n_ends")), token_set, "left")
-    return union_all(shared, own).groupBy(_START).agg(F.sum("n_walks").alias("n_walks"), F.sum("n_ends").alias("n_ends"))
+    totals = union_all(shared, own).groupBy(_START)
+    return totals.agg(F.sum("n_walks").alias("n_walks"), F.sum("n_ends").alias("n_ends"))

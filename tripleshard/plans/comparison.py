@@ -10,7 +10,7 @@ from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import sized, union_all
 from tripleshard.execution.scratch import materialize
 from tripleshard.operators.centrality import betweenness_scores
-from tripleshard.operators.fragments import index_classes
+from tripleshard.operators.fragments import index_classes, single_homes
 from tripleshard.operators.importance import choose_centroids, score_classes
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.plan_comparison import PlanComparison
@@ -46,6 +46,17 @@ def sweep_designs(graph: InstanceGraph, profile: Profile, ks: Sequence[int]) ->
     return totals.select("mode", "k", "partition_id", "centroid", "n_classes", "n_triples")
 
 
+def design_variants(design: Design) -> DataFrame:
+    """The class index (plan_name, cls, partition_id) of a design as locality, single_home and balanced."""
+    locality, balanced = concurrently(
+        design.centroids.spark,
+        lambda: materialize(index_classes(design.fragments(Mode.LOCALITY))).df,
+        lambda: index_classes(design.fragments(Mode.BALANCED)),
+    )
+    variants = {"locality": locality, "single_home": single_homes(locality, design.centroids), "balanced": balanced}
+    return union_all(*(index.withColumn("plan_name", F.lit(name)) for name, index in variants.items()))
+
+
 def balanced_loads(graph: InstanceGraph, design: Design, capacity: int) -> DataFrame:
     """(partition_id, centroid, n_assigned, load, n_triples): what balanced mode makes of a capacity."""
     assignment = materialize(design.balanced_assignment(capacity))

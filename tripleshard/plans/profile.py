@@ -39,20 +39,9 @@ class Profile:
         cls, graph: InstanceGraph, schema_triples: DataFrame | None = None, *, with_link_count: bool = False
     ) -> "Profile":
         """Profile a graph. Without schema triples, the schema is the one that the links imply."""
-
-        def link_side() -> Measured:
-            return materialize(count_link_kinds(graph))
-
-        def tables() -> list[Measured]:
-            if schema_triples is None:
-                links = link_side()
-                edges = links.select(src="src_class", p="p", dst="dst_class")
-                return [edges, measure_classes(graph, edges.df), links]
-            edges = edges_of(schema_triples)
-            return concurrently(graph.spark, partial(materialize, edges), partial(measure_classes, graph, edges), link_side)
-
+        tables = _with_derived_schema if schema_triples is None else partial(_with_schema, edges_of(schema_triples))
         (edges, metrics, links), n_links = concurrently(
-            graph.spark, tables, lambda: count_links(graph) if with_link_count else None
+            graph.spark, lambda: tables(graph), lambda: count_links(graph) if with_link_count else None
         )
         return cls(edges, metrics, links, metrics.observed["n_vertices"], n_links)
 
@@ -88,6 +77,21 @@ def measure_classes(graph: InstanceGraph, schema_edges: DataFrame) -> Measured:
     return score_classes(betweenness.df, sizes.df)
 
 
+def _with_schema(edges: DataFrame, graph: InstanceGraph) -> list[Measured]:
+    return concurrently(
+        graph.spark,
+        lambda: materialize(edges),
+        lambda: measure_classes(graph, edges),
+        lambda: materialize(count_link_kinds(graph)),
+    )
+
+
+def _with_derived_schema(graph: InstanceGraph) -> list[Measured]:
+    links = materialize(count_link_kinds(graph))
+    edges = links.select(src="src_class", p="p", dst="dst_class")
+    return [edges, measure_classes(graph, edges.df), links]
+
+
 def read_profile_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(_TABLES[name]).parquet(f"{path}/{name}")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripleshard.execution.scratch import scratch_path
 from tripleshard.functions.terms import PREDICATE_LIMIT, TRIPLE_SCHEMA
-from tripleshard.operators.routing import copies, find_unplaced, index_nodes, partition_sizes
+from tripleshard.operators.routing import copies, find_unplaced, homes_of, index_nodes, partition_sizes
 from tripleshard.queries.inputs import (
     PREDICATE_KEY_SQL,
     PROPOSED_PLAN,
@@ -94,6 +94,18 @@ def node_index(spark: SparkSession, data_dir: str) -> DataFrame:
 NODE_INDEX_SQL = f"{with_graph()} SELECT DISTINCT s AS uri, o AS cls FROM placed WHERE kind = 'type'"
 
 
+def node_index_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the node and class indexes, reload both, and resolve every placed entity to its partitions."""
+    router, store = plan_router(spark, data_dir), PartitionStore(spark, scratch_path(spark, "store"))
+    store.write_table("node_index", index_nodes(router.types()))
+    store.write_table("class_index", router.class_index.df)
+    homes = homes_of(store.read_table("node_index"), store.read_table("class_index"))
+    return homes.selectExpr("uri", "explode(homes) AS partition_id")
+
+
+ENTITY_PARTITIONS_SQL = f"{with_graph()} SELECT DISTINCT s AS uri, partition_id FROM placed WHERE kind = 'type'"
+
+
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the number of triples in each partition as text, and return it as reloaded."""
     store = PartitionStore(spark, scratch_path(spark, "store"))

@@ -2,8 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleshard.operators.patterns import well_formed
 from tripleshard.operators.plan_comparison import PlanComparison, strongest_hubs
-from tripleshard.queries.inputs import CURRENT_PLAN, all_plan_indexes, instance_graph, plan_router, with_graph
+from tripleshard.plans.comparison import design_variants
+from tripleshard.plans.design import Design
+from tripleshard.plans.profile import Profile
+from tripleshard.queries.inputs import (
+    CURRENT_PLAN,
+    DEFAULT_K,
+    all_plan_indexes,
+    instance_graph,
+    plan_router,
+    with_graph,
+)
+from tripleshard.sources.tables import read_table
 
 TOP_HUBS = 20
 
@@ -35,6 +47,19 @@ FROM (SELECT DISTINCT plan_name FROM indexed) LEFT JOIN totals USING (plan_name)
 """
 
 
+def design_quality(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``plan_quality`` for the designs that this library would choose, to set beside that of given plans."""
+    graph = instance_graph(spark, data_dir)
+    profile = Profile.compute(graph, read_table(spark, data_dir, "schema_triples"), with_link_count=True)
+    return PlanComparison(graph, design_variants(Design(profile, k))).quality()
+
+
+def pattern_read_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each saved scan or star would have to read under each plan, in its cheapest partition."""
+    patterns = read_table(spark, data_dir, "saved_patterns").where("shape IN ('scan', 'star')")
+    return _comparison(spark, data_dir).read_costs(well_formed(patterns))
+
+
 def partition_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of partitions that hold copies of the same triples, and so might be merged."""
     return _comparison(spark, data_dir).overlap()

@@ -12,6 +12,7 @@ from tripleshard.execution.tasks import cores
 from tripleshard.functions.terms import TRIPLE, TRIPLE_SCHEMA, folder_key, is_too_long
 
 PLACED = ["partition_id", *TRIPLE]
+PLACED_SCHEMA = f"partition_id bigint, {TRIPLE_SCHEMA}"
 
 # The folder name that Spark gives an empty value.
 _EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
@@ -58,8 +59,7 @@ class Layout:
 
         Other folders are then neither listed nor read, as long as not too many are named.
         """
-        key = "p_key string, " if self.by_predicate else ""
-        schema = f"partition_id bigint, {key}{TRIPLE_SCHEMA}"
+        schema = f"{PLACED_SCHEMA}, p_key string" if self.by_predicate else PLACED_SCHEMA
         paths = [self.path] if folders is None else self._paths(folders)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*self.levels, *TRIPLE).fillna("", self.levels)

@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.scratch import Measured, Table, spill
-from tripleshard.functions.terms import TRIPLE_SCHEMA
 from tripleshard.operators.routing import Router, copies, index_nodes, partition_sizes
-from tripleshard.sources.layout import Layout
+from tripleshard.sources.layout import PLACED_SCHEMA, Layout
 from tripleshard.sources.manifest import read_manifest, write_manifest, writing
 from tripleshard.sources.text_tables import read_pairs, write_pairs
 
@@ -23,7 +22,7 @@ _TABLES = {
     "partition_sizes": "partition_id bigint, n_triples bigint",
     "centroids": "partition_id bigint, centroid string, importance double",
     "fragments": "partition_id bigint, src string, p string, dst string",
-    "moves": f"action string, partition_id bigint, {TRIPLE_SCHEMA}",
+    "moves": f"action string, {PLACED_SCHEMA}",
 }
 
 
