@@ -90,9 +90,11 @@ def lookup(
     if hot.hashes:
         is_hot, salts = hot.include(facts.select(keys)), 4 * shuffle_partitions(table.spark)
         if distinct:
-            # Copies of one row get the same salt, so they have to shrink before the shuffle.
-            facts = facts.where(~is_hot).unionByName(facts.where(is_hot).distinct())
-        facts = facts.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash("*"), F.lit(salts))).otherwise(0))
+            # Copies of one row have to meet, so they shrink before the shuffle and get the same salt.
+            facts, spread = facts.where(~is_hot).unionByName(facts.where(is_hot).distinct()), F.hash("*")
+        else:
+            spread = F.hash("*", F.spark_partition_id())
+        facts = facts.withColumn(_SALT, F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0))
         copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
         table = table.view(table.df.withColumn(_SALT, copies))
         keys.append(_SALT)

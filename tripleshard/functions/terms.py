@@ -48,6 +48,11 @@ def none_null(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def digest(*columns: str) -> list[Column]:
+    """A 128-bit hash of the columns, as its ``low`` and ``high`` halves."""
+    return [F.xxhash64(F.lit(seed), *columns).alias(half) for seed, half in enumerate(("low", "high"))]
+
+
 def predicate_key(predicate: Column) -> Column:
     """The predicate in lower case, with an underscore for all but ASCII letters and digits."""
     keep = F.lit(None).cast("string")

@@ -76,7 +76,7 @@ class Router:
         return self.links().union(self.attributes())
 
     def _by_subject(self, triples: DataFrame) -> DataFrame:
-        owned = self.graph.attach(triples, self.homes.select("homes", s="uri"), "s", "left", distinct=True)
+        owned = self.graph.attach(triples, self.homes.select(s="uri", homes="homes"), "s", "left", distinct=True)
         per_class = class_homes(self.class_index).select(o="cls", class_homes="homes")
         routed = lookup(owned, per_class, "o", "left", hot=HotKeys(triples.select("o")))
         partitions = F.when(is_type() & F.col("homes").isNotNull(), F.col("class_homes")).otherwise(F.col("homes"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import lookup
 from tripleshard.execution.scratch import Table, materialize
-from tripleshard.functions.terms import TRIPLE, is_too_long, predicate_key
+from tripleshard.functions.terms import TRIPLE, digest, is_too_long, predicate_key
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.schema_graph import vertices_of
 
@@ -53,12 +53,14 @@ def estimate_link_kinds(graph: InstanceGraph) -> DataFrame:
     """``count_link_kinds`` with one shuffle less: ``n_objects`` comes from a HyperLogLog sketch."""
     n_links = F.expr("sum(n_src * n_dst)")
     n_objects = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("o"), _SKETCH_BITS))
-    return (
-        _by_object_class(graph, _by_subject_class(graph))
-        .groupBy(F.xxhash64(*LINK_KIND), *LINK_KIND)
-        .agg(n_links.alias("n_links"), F.least(n_objects, n_links).alias("n_objects"))
-        .select(*LINK_KIND, "n_links", "n_objects")
+    # Spark sorts the rows of a sketch by their group, which is far quicker on 128 bits than on three terms.
+    kinds = _by_object_class(graph, _by_subject_class(graph)).groupBy(digest(*LINK_KIND))
+    estimates = kinds.agg(
+        F.first(F.struct(LINK_KIND)).alias("kind"),
+        n_links.alias("n_links"),
+        F.least(n_objects, n_links).alias("n_objects"),
     )
+    return estimates.select("kind.*", "n_links", "n_objects")
 
 
 def schema_of(link_kinds: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import lookup, union_all
 from tripleshard.execution.scratch import materialize
+from tripleshard.functions.terms import digest
 
 # A term that leads to more items than this is handed on as a token.
 _MOST_INLINE_ITEMS = 64
@@ -46,11 +47,10 @@ def count_walks(steps: list[DataFrame]) -> DataFrame:
 def _resolve_tokens(reach: DataFrame, set_aside: dict[int, DataFrame]) -> DataFrame:
     """A subject's ends are those behind its set of tokens, and its own that are not among them."""
     is_token = F.col("level") != _FINAL
-    # Two 64-bit halves name a set of tokens without collecting it; the empty set is named by zeros.
-    halves = [F.bit_xor(F.when(is_token, F.xxhash64(F.lit(seed), *_ITEM)).otherwise(0)) for seed in (0, 1)]
-    subjects = materialize(
-        reach.groupBy(_START).agg(F.sum("n").alias("n_walks"), halves[0].alias("low"), halves[1].alias("high"))
-    )
+    # A set of tokens is named by the XOR of their digests, so it never has to be collected.
+    low, high = (F.bit_xor(F.when(is_token, half).otherwise(0)) for half in digest(*_ITEM))
+    subjects = reach.groupBy(_START).agg(F.sum("n").alias("n_walks"), low.alias("low"), high.alias("high"))
+    subjects = materialize(subjects)
     token_set = ["pattern_id", "low", "high"]
     named = lookup(reach, subjects.select("s", *token_set), _START)
 

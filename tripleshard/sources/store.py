@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.scratch import Measured, Table, spill
+from tripleshard.functions.terms import TRIPLE, digest
 from tripleshard.operators.routing import Router, copies, index_nodes, partition_sizes
 from tripleshard.sources.layout import PLACED_SCHEMA, Layout
 from tripleshard.sources.manifest import read_manifest, write_manifest, writing
@@ -112,8 +113,8 @@ class PartitionStore:
 
     def _check_holds(self, triples: DataFrame) -> None:
         """Fail unless the files hold exactly these triples. Only 128-bit digests are shuffled."""
-        digest = ["xxhash64(s, p, o) AS low", "xxhash64(1, o, p, s) AS high"]
-        sides = triples.selectExpr(*digest, "1 AS side").union(self.partitions.read().selectExpr(*digest, "2"))
+        given, stored = (rows.select(digest(*TRIPLE)) for rows in (triples, self.partitions.read()))
+        sides = given.withColumn("side", F.lit(1)).union(stored.withColumn("side", F.lit(2)))
         unmatched = sides.groupBy("low", "high").agg(F.bit_or("side").alias("sides")).where("sides != 3").count()
         if unmatched:
             raise OSError(f"{self.path} differs from its input in {unmatched} triples")
