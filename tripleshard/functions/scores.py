@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Scores and costs that agree to this many decimals are tied.
 DECIMALS = 9
 
+# Values further apart than this never round to the same.
+NEAR = 2 * 10.0**-DECIMALS
+
 # A range this narrow, relative to its ends, comes from the order of additions alone.
 _NOISE = 1e-13
 

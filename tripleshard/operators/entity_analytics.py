@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import concurrently
-from tripleshard.execution.joins import HotKeys, lookup, sized, union_all
+from tripleshard.execution.joins import HotKeys, lookup, matching, sized, union_all
 from tripleshard.execution.numbering import with_unique_ids
 from tripleshard.execution.scratch import Measured, Table, materialize
-from tripleshard.functions.scores import rounded
+from tripleshard.functions.scores import DECIMALS, rounded
 from tripleshard.operators.centrality import path_shares
 from tripleshard.operators.components import label_components
 from tripleshard.operators.instance_graph import InstanceGraph
-from tripleshard.operators.paths import relax
+from tripleshard.operators.relaxation import cheapest, near_cheapest, relax
 from tripleshard.operators.traversal import Arcs, breadth_first
 
+# In billionths, thousands of weights up to this still add up exactly in a double.
+_MOST_EXACT_WEIGHT = 1000
+
 
 def find_islands(graph: InstanceGraph) -> DataFrame:
     """(uri, component, n_entities) for every entity. A component is named by its smallest uri."""
@@ -47,35 +50,36 @@ def routes_to_landmarks(graph: InstanceGraph, costs: DataFrame, landmarks: DataF
     """(landmark, uri, cost, hops, next_p, next_uri): each entity's cheapest way along links to a landmark.
 
     ``costs`` (p, weight) prices links by the least finite, non-negative weight of their predicate; others
-    are not followed. The search runs backwards from all landmarks (uri) at once, on ids that sort like
-    their terms, so that ties fall to the smallest next predicate and entity.
+    are not followed. Costs spread backwards from all landmarks (uri) at once. One last pass over the
+    links then picks each entity's first link, ties going to the smallest predicate and object.
     """
     usable = costs.where("p IS NOT NULL AND weight >= 0 AND weight < double('inf')")
-    prices = with_unique_ids(usable.groupBy("p").agg(F.min("weight").alias("weight")).orderBy("p"))
-    priced = InstanceGraph(lookup(graph.links, prices.select("p"), "p", "semi"))
-    entities = with_unique_ids(priced.linked.select("uri").orderBy("uri"))
-
-    links = lookup(_encoded_links(priced, entities), prices, "p", hot=HotKeys(priced.links.select("p")))
-    arcs = Arcs(links.selectExpr("dst AS src", "src AS dst", "id AS p", "weight"))
-    seeds = entities.df.join(sized(landmarks.select("uri").distinct()), "uri", "semi")
-    routes = relax(
-        arcs,
-        seeds.selectExpr("id AS source", "named_struct('p', -1L, 'src', id) AS trail"),
-        F.struct("p", "src"),
-        coarse_weights=prices.df.where(rounded("weight") != F.col("weight")).isEmpty(),
+    prices = materialize(
+        usable.groupBy("p").agg(F.min("weight").alias("weight")),
+        exact=F.bool_and((rounded("weight") == F.col("weight")) & (F.col("weight") <= _MOST_EXACT_WEIGHT)),
+    )
+    entities = with_unique_ids(graph.linked.select("uri"))
+    common = HotKeys(graph.links.select("p"))
+    arcs = lookup(_encoded_links(graph, entities), prices, "p", hot=common)
+    # Weights with at most nine decimals are counted in whole billionths, which leaves nothing to round.
+    unit, prune = (10**DECIMALS, cheapest) if prices.observed["exact"] else (1, near_cheapest)
+    weight = f"rint(weight * {unit}) AS weight" if prices.observed["exact"] else "weight"
+    arcs, goals = concurrently(
+        graph.spark,
+        lambda: Arcs(arcs.selectExpr("dst AS src", "src AS dst", weight)),
+        lambda: materialize(matching(entities.df, landmarks.select("uri").distinct())),
+    )
+    routes = relax(arcs, goals.df.selectExpr("id AS source"), prune)
+
+    routes = routes.join(sized(entities.select(vertex="id", o="uri")), "vertex").drop("vertex")
+    links = graph.attach(lookup(graph.links, prices, "p", hot=common), routes, "o")
+    cost = F.expr(f"weight + cost / {unit}")
+    best = F.min(F.struct(rounded(cost), "hops", "p", "o", cost.alias("cost"))).alias("best")
+    chosen = links.groupBy(F.xxhash64("s", "source"), "s", "source").agg(best)
+    chosen = lookup(chosen, goals.select(source="id", landmark="uri"), "source").where("s != landmark")
+    return chosen.selectExpr(
+        "landmark", "s AS uri", "best.cost", "best.hops + 1 AS hops", "best.p AS next_p", "best.o AS next_uri"
     )
-
-    routes = routes.where("hops > 0").select("source", "vertex", "cost", "hops", "trail.*")
-    names = {
-        "p": prices.select(p="id", next_p="p"),
-        "vertex": entities.select("uri", vertex="id"),
-        "src": entities.select(src="id", next_uri="uri"),
-        "source": materialize(seeds).select(source="id", landmark="uri"),
-    }
-    named = routes
-    for key in ("vertex", "src", "p", "source"):
-        named = lookup(named, names[key], key, hot=HotKeys(routes.select(key)))
-    return named.select("landmark", "uri", "cost", "hops", "next_p", "next_uri")
 
 
 def nearest_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:

@@ -1,20 +1,19 @@
-"""Least-cost paths over non-negative weights.
+"""Least-cost paths with their labelled edges, over non-negative weights.
 
 The best path has the least cost when rounded to nine decimals, then the fewest edges, then the smallest
-edge list. Two costs that round apart can round together after one more edge, and vice versa, so
-a vertex keeps every near-cheapest path that could still win a tie further on.
+edge list.
 """
 
 import heapq
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup, matching, union_all
-from tripleshard.execution.scratch import Measured, Table, materialize, spill, total_bytes
+from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.execution.tasks import cores, ship_with_tasks
-from tripleshard.functions.scores import DECIMALS, rounded
+from tripleshard.functions.scores import DECIMALS, NEAR, rounded
+from tripleshard.operators.relaxation import near_cheapest, relax
 from tripleshard.operators.schema_graph import EDGE
 from tripleshard.operators.traversal import Arcs
 
@@ -23,18 +22,9 @@ ship_with_tasks(__name__)
 PATH_TYPE = "array<struct<src:string,p:string,dst:string>>"
 PATH_SCHEMA = f"source string, target string, cost double, hops int, path {PATH_TYPE}"
 
-# Costs further apart than this never round to the same value.
-_NEAR = 2 * 10.0**-DECIMALS
-
-# Sources times edges that are worth a task of their own.
+# Sources times edges that are worth a batch of their own.
 _STEPS_PER_BATCH = 50_000
 
-# A frontier this many times smaller than the known paths is kept as a layer beside them, up to so many.
-_TRICKLE = 8
-_MOST_LAYERS = 16
-
-_PAIR = ["vertex", "source"]
-
 
 def least_cost_paths(edges: Table, sources: Table) -> DataFrame:
     """The best path along edges (src, p, dst, weight) from each ``source`` to every vertex it reaches.
@@ -44,15 +34,22 @@ def least_cost_paths(edges: Table, sources: Table) -> DataFrame:
     algorithm. Larger graphs are relaxed by joins.
     """
     edges, sources = materialize(edges), materialize(sources)
-    if not edges.fits_one_task:
-        seeds = sources.df.selectExpr("source", f"CAST(array() AS {PATH_TYPE}) AS trail").distinct()
-        routes = relax(Arcs(edges.df), seeds, F.array_append("trail", F.struct(*EDGE)))
-        return routes.selectExpr("source", "vertex AS target", "cost", "hops", "trail AS path")
+    return _paths_in_tasks(edges, sources) if edges.fits_one_task else _paths_by_joins(edges.df, sources.df)
+
+
+def _paths_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    seeds = sources.selectExpr("source", f"CAST(array() AS {PATH_TYPE}) AS path")
+    routes = relax(Arcs(edges), seeds, near_cheapest, path=F.array_append("path", F.struct(EDGE)))
+    best = F.min(F.struct(rounded("cost"), "hops", "path", "cost")).alias("best")
+    chosen = routes.groupBy("source", F.expr("vertex AS target")).agg(best)
+    return chosen.select("source", "target", "best.cost", "best.hops", "best.path")
 
+
+def _paths_in_tasks(edges: Measured, sources: Measured) -> DataFrame:
     n_batches = max(1, min(sources.rows, sources.rows * edges.rows // _STEPS_PER_BATCH))
     n_tasks = min(n_batches, 4 * cores(edges.spark))
 
-    def grouped(rows: DataFrame, batch: str):
+    def grouped(rows: DataFrame, batch: str) -> GroupedData:
         numbered = rows.withColumn("batch", F.expr(batch)).withColumn("task", F.col("batch") % n_tasks)
         return numbered.repartitionById(n_tasks, "task").groupBy("task", "batch")
 
@@ -61,59 +58,6 @@ def least_cost_paths(edges: Table, sources: Table) -> DataFrame:
     return copies.cogroup(batches).applyInArrow(_search_batch, PATH_SCHEMA)
 
 
-def relax(arcs: Arcs, seeds: DataFrame, extended_trail: Column, *, coarse_weights: bool = False) -> DataFrame:
-    """Bellman-Ford by joins: (source, vertex, cost, hops, trail) for all that the seeds reach.
-
-    Seeds are (source, trail). The trail is what a path remembers, and breaks the last ties;
-    ``extended_trail`` computes it from the old ``trail`` and the columns of the next arc. Each pass
-    extends only the paths that the pass before found. With ``coarse_weights`` the caller vouches that
-    no weight has more than nine decimals, and one path per vertex is enough.
-    """
-    prune = _best_path if coarse_weights else _near_best_paths
-    frontier = materialize(seeds.selectExpr("source AS vertex", "source", "0D AS cost", "0 AS hops", "trail"))
-    known, hops = [frontier], 0
-    while frontier.rows:
-        hops += 1
-        is_new = F.col("hops") == hops
-        paths = union_all(*(layer.df for layer in known))
-        extended = arcs.leaving(frontier).select(
-            "dst", "source", F.expr("cost + weight"), F.expr("hops + 1"), extended_trail
-        ).toDF(*paths.columns)
-        if known[0].broadcastable or len(known) > _MOST_LAYERS or frontier.rows * _TRICKLE > known[0].rows:
-            merged, store = prune(paths.union(extended)), materialize if known[0].broadcastable else spill
-            table = store(merged, n_new=F.count_if(is_new), new_bytes=total_bytes(merged, is_new))
-            frontier = Measured(table.df.where(is_new), table.observed["n_new"], table.observed["new_bytes"], {})
-            for layer in known:
-                layer.release()
-            known = [table]
-        else:
-            # Few paths still improve, so the known ones are only scanned for rivals, and not rewritten.
-            offers = materialize(prune(extended))
-            frontier = materialize(prune(matching(paths, offers.select(*_PAIR)).union(offers.df)).where(is_new))
-            known.append(frontier)
-    paths = union_all(*(layer.df for layer in known))
-    if coarse_weights:
-        return paths if len(known) == 1 else materialize(_best_path(paths)).df
-    return _best_path(paths, rounded("cost"))
-
-
-def _best_path(paths: DataFrame, rounded_cost: Column | None = None) -> DataFrame:
-    if rounded_cost is None:
-        rounded_cost = F.expr(f"rint(cost * 1e{DECIMALS})")
-    best = F.min(F.struct(rounded_cost, "hops", "trail", "cost")).alias("best")
-    return paths.groupBy(_PAIR).agg(best).select(*_PAIR, "best.cost", "best.hops", "best.trail")
-
-
-def _near_best_paths(paths: DataFrame) -> DataFrame:
-    """The near-cheapest paths to each vertex that beat all cheaper ones on hops and trail."""
-    per_cost = paths.groupBy(*_PAIR, "cost").agg(F.min(F.struct("hops", "trail")).alias("route"))
-    least = paths.groupBy(_PAIR).agg(F.min("cost").alias("least"))
-    near = lookup(per_cost, least, _PAIR).where(F.col("cost") <= F.col("least") + _NEAR)
-    best_so_far = F.min("route").over(Window.partitionBy(_PAIR).orderBy("cost"))
-    kept = near.withColumn("best", best_so_far).where("route = best")
-    return kept.select(*_PAIR, "cost", "route.hops", "route.trail")
-
-
 def _search_batch(edges: pa.Table, sources: pa.Table) -> pa.Table:
     """The paths from one batch of sources. Edges are numbered in order, so paths compare as numbers."""
     edges = edges.sort_by([(name, "ascending") for name in EDGE])
@@ -136,16 +80,17 @@ def _search_batch(edges: pa.Table, sources: pa.Table) -> pa.Table:
 
 
 def _search(source: str, leaving: dict[str, list]) -> list[tuple]:
+    """Dijkstra's algorithm, keeping per vertex the same paths as ``near_cheapest`` does."""
     kept: dict[str, list] = {}
     queue = [(0.0, 0, (), source)]
     while queue:
         cost, hops, path, vertex = heapq.heappop(queue)
         cheaper = kept.setdefault(vertex, [])
-        if cheaper and (cost > cheaper[0][0] + _NEAR or (hops, path) >= cheaper[-1][1:]):
+        if cheaper and (cost > cheaper[0][0] + NEAR or (hops, path) >= cheaper[-1][1:]):
             continue
         cheaper.append((cost, hops, path))
         for number, head, weight in leaving.get(vertex, ()):
-            if head not in kept or cost + weight <= kept[head][0][0] + _NEAR:
+            if head not in kept or cost + weight <= kept[head][0][0] + NEAR:
                 heapq.heappush(queue, (cost + weight, hops + 1, (*path, number), head))
     return [
         (source, vertex, *min(paths, key=lambda path: (round(path[0], DECIMALS), *path[1:])))
