@@ -1,6 +1,6 @@
 """Joins whose method follows from a measured size, and that stay even when one key dominates."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -8,15 +8,15 @@ from tripleshard.execution.concurrency import computed_once
 from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES, shuffle_partitions
 
-_SALT = "_salt"
-
+# The size in memory of a row that holds one hash.
 _BYTES_PER_HASH = 24
 
-# How often a key that is just hot is expected to turn up in the sample.
+# A key that is just hot is expected so often in the sample, and is split into so many parts.
 _SAMPLE_HITS = 100
+_LEAST_SALTS = 8
 
-# Any key beyond the most frequent ones holds under 0.01% of the rows, and is joined without salt.
-_MOST_HOT_KEYS = 10_000
+# Bounds the broadcast of hot keys to 24 MB. Any key beyond these holds under a millionth of the rows.
+_MOST_HOT_KEYS = 1_000_000
 
 
 class HotKeys:
@@ -28,27 +28,24 @@ class HotKeys:
     def __init__(self, keys: DataFrame):
         self._keys = keys
 
-    @computed_once
-    def hashes(self) -> list[int]:
-        hot_rows = HOT_KEY_ROWS.of(self._keys.sparkSession)
-        share = min(1.0, _SAMPLE_HITS / hot_rows)
-        sample = self._keys.sample(fraction=share, seed=1)
-        counts = sample.groupBy(F.expr(f"{_hash_sql(sample)} AS hash")).count()
-        hot = counts.where(F.col("count") >= hot_rows * share).orderBy(F.desc("count"))
-        return [row.hash for row in hot.take(_MOST_HOT_KEYS)]
+    @property
+    def found(self) -> bool:
+        return self._salts.rows > 0
 
-    def include(self, keys: DataFrame) -> Column:
-        """Whether the key, in columns named as in ``keys``, is hot."""
-        return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+    def mark(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """Add ``_n_salts``: the number of parts that the row's key is split into, or null if it is not hot."""
+        same_key = F.expr(f"{_hash_sql(rows.select(columns))} = _hash")
+        return rows.join(F.broadcast(self._salts.df), same_key, "left").drop("_hash")
 
-
-def _hash_sql(keys: DataFrame) -> str:
-    """Whole numbers of different widths can be equal in a join, so they have to hash alike."""
-    columns = (
-        f"bigint(`{field.name}`)" if isinstance(field.dataType, IntegralType) else f"`{field.name}`"
-        for field in keys.schema
-    )
-    return f"xxhash64({', '.join(columns)})"
+    @computed_once
+    def _salts(self) -> Measured:
+        spark = self._keys.sparkSession
+        hot_rows = HOT_KEY_ROWS.of(spark)
+        share = min(1.0, _SAMPLE_HITS / hot_rows)
+        sample = self._keys.sample(fraction=share, seed=1).groupBy(F.expr(f"{_hash_sql(self._keys)} AS _hash"))
+        hot = sample.agg((F.count("*") / (share * hot_rows)).alias("heat")).where("heat >= 1")
+        n_salts = f"int(least(heat * {_LEAST_SALTS}, {_LEAST_SALTS * shuffle_partitions(spark)})) AS _n_salts"
+        return materialize(hot.orderBy(F.desc("heat")).limit(_MOST_HOT_KEYS).selectExpr("_hash", n_salts))
 
 
 def sized(table: Table) -> DataFrame:
@@ -76,8 +73,8 @@ def lookup(
     """Join ``facts``, where one key may hold most rows, to a table that has few rows per key.
 
     ``how`` is inner, left, semi or anti. A small table is broadcast. Otherwise the facts of each hot
-    key are dealt out over all tasks and the table's rows for that key are copied to each of them.
-    Pass ``hot`` where the keys can be read more cheaply than ``facts`` itself.
+    key are split into parts, as many as its size calls for, and the table's rows for that key are
+    copied to each part. Pass ``hot`` where the keys can be read more cheaply than ``facts`` itself.
 
     ``distinct`` drops repeated facts first, within the join's own shuffle.
     """
@@ -86,21 +83,16 @@ def lookup(
     if table.broadcastable:
         return (facts.distinct() if distinct else facts).join(sized(table), keys, how)
 
-    hot = hot or HotKeys(facts.select(keys))
-    if hot.hashes:
-        is_hot, salts = hot.include(facts.select(keys)), 4 * shuffle_partitions(table.spark)
-        if distinct:
-            # Copies of one row have to meet, so they shrink before the shuffle and get the same salt.
-            facts, spread = facts.where(~is_hot).unionByName(facts.where(is_hot).distinct()), F.hash("*")
-        else:
-            spread = F.hash("*", F.spark_partition_id())
-        facts = facts.withColumn(_SALT, F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0))
-        copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        table = table.view(table.df.withColumn(_SALT, copies))
-        keys.append(_SALT)
+    if hot is None:
+        hot = HotKeys(facts.select(keys))
+    if hot.found:
+        facts = _salted(hot.mark(facts, keys), copies_must_meet=distinct)
+        every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+        table = table.view(hot.mark(table.df, keys).withColumn("_salt", every_salt).drop("_n_salts"))
+        keys.append("_salt")
     if distinct:
         facts = facts.repartition(*keys).distinct()
-    return facts.join(sized(table), keys, how).drop(_SALT)
+    return facts.join(sized(table), keys, how).drop("_salt")
 
 
 def matching(rows: DataFrame, keys: Table, hot: HotKeys | None = None) -> DataFrame:
@@ -112,8 +104,9 @@ def matching(rows: DataFrame, keys: Table, hot: HotKeys | None = None) -> DataFr
     keys = materialize(keys)
     if _hashes_help(keys):
         rows = _sift(rows, keys, "semi")
-    columns = keys.df.columns
-    return lookup(rows, keys, columns, "semi", hot=hot) if hot else rows.join(sized(keys), columns, "semi")
+    if hot is None:
+        return rows.join(sized(keys), keys.df.columns, "semi")
+    return lookup(rows, keys, keys.df.columns, "semi", hot=hot)
 
 
 def without(rows: DataFrame, keys: Table) -> DataFrame:
@@ -130,6 +123,23 @@ def narrowed(table: Measured, keys: DataFrame) -> Measured:
     return table if table.broadcastable else materialize(matching(table.df, keys.distinct()))
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by name, with nulls for the columns that one of them lacks."""
+    if len(tables) == 1:
+        return tables[0]
+    half = len(tables) // 2
+    return union_all(*tables[:half]).unionByName(union_all(*tables[half:]), allowMissingColumns=True)
+
+
+def _salted(marked: DataFrame, *, copies_must_meet: bool) -> DataFrame:
+    """Give each marked row a ``_salt`` that a retried task would give it again."""
+    if copies_must_meet:
+        # Copies of a row then share a salt, so those of hot keys have to shrink before the shuffle.
+        marked = marked.where("_n_salts IS NULL").union(marked.where("_n_salts IS NOT NULL").distinct())
+    spread = "hash(*)" if copies_must_meet else "hash(*, spark_partition_id())"
+    return marked.withColumn("_salt", F.expr(f"coalesce(pmod({spread}, _n_salts), 0)")).drop("_n_salts")
+
+
 def _hashes_help(keys: Measured) -> bool:
     return not keys.broadcastable and keys.rows * _BYTES_PER_HASH <= BROADCAST_BYTES.of(keys.spark)
 
@@ -139,9 +149,10 @@ def _sift(rows: DataFrame, keys: Measured, how: str) -> DataFrame:
     return rows.join(hashes, F.expr(f"{_hash_sql(keys.df)} = _hash"), how)
 
 
-def union_all(*tables: DataFrame) -> DataFrame:
-    """All rows of the tables, matched by name, with nulls for the columns that one of them lacks."""
-    if len(tables) == 1:
-        return tables[0]
-    half = len(tables) // 2
-    return union_all(*tables[:half]).unionByName(union_all(*tables[half:]), allowMissingColumns=True)
+def _hash_sql(keys: DataFrame) -> str:
+    """Whole numbers of different widths can be equal in a join, so they have to hash alike."""
+    columns = (
+        f"bigint(`{field.name}`)" if isinstance(field.dataType, IntegralType) else f"`{field.name}`"
+        for field in keys.schema
+    )
+    return f"xxhash64({', '.join(columns)})"

@@ -25,7 +25,7 @@ def with_dense_ids(df: DataFrame) -> Measured:
     task = F.shiftright("id", _POSITION_BITS).cast("int")
     rows_of_task = dict(table.df.groupBy(task).count().collect())
     starts = accumulate((rows_of_task.get(number, 0) for number in range(max(rows_of_task))), initial=0)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[task]
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[task]
     position = F.col("id").bitwiseAND((1 << _POSITION_BITS) - 1)
     return table.view(table.df.withColumn("id", start + position))
 

@@ -72,7 +72,7 @@ def routes_to_landmarks(graph: InstanceGraph, costs: DataFrame, landmarks: DataF
     routes = relax(arcs, goals.df.selectExpr("id AS source"), prune)
 
     routes = routes.join(sized(entities.select(vertex="id", o="uri")), "vertex").drop("vertex")
-    links = graph.attach(lookup(graph.links, prices, "p", hot=common), routes, "o")
+    links = lookup(lookup(graph.links, prices, "p", hot=common), routes, "o", hot=graph.hubs)
     cost = F.expr(f"weight + cost / {unit}")
     best = F.min(F.struct(rounded(cost), "hops", "p", "o", cost.alias("cost"))).alias("best")
     chosen = links.groupBy(F.xxhash64("s", "source"), "s", "source").agg(best)
@@ -89,7 +89,7 @@ def nearest_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
     through links between two homeless entities.
     """
     placed = lookup(graph.stated_classes, class_index, "cls")
-    links = graph.attach_ends(placed.groupBy("uri").agg(F.min("partition_id").alias("home")), "left")
+    links = graph.with_ends(placed.groupBy("uri").agg(F.min("partition_id").alias("home")), "left")
     open_links = materialize(links.where("s_home IS NULL OR o_home IS NULL").drop("p")).df
     ends = open_links.selectExpr("stack(2, s, s_home, o_home, o, o_home, s_home) AS (vertex, own, home)")
     between_homeless = open_links.where("s_home IS NULL AND o_home IS NULL").selectExpr("s AS src", "o AS dst")
@@ -106,4 +106,4 @@ def nearest_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
 
 
 def _encoded_links(graph: InstanceGraph, entities: Measured) -> DataFrame:
-    return graph.attach_ends(entities).selectExpr("s_id AS src", "p", "o_id AS dst")
+    return graph.with_ends(entities).selectExpr("s_id AS src", "p", "o_id AS dst")

@@ -86,36 +86,33 @@ class InstanceGraph:
         return materialize(self.stated_classes.groupBy("uri", "cls").agg(F.count("*").alias("n_stated")))
 
     @computed_once
-    def _hubs(self) -> dict[str, HotKeys]:
-        return {"s": HotKeys(self.triples.select("s")), "o": HotKeys(self.links.select("o"))}
+    def hubs(self) -> HotKeys:
+        """The entities with very many links."""
+        return HotKeys(self.links.selectExpr("explode(array(s, o)) AS uri"))
 
-    def attach(
-        self, facts: DataFrame, table: Table, end: str, how: str = "inner", *, distinct: bool = False
-    ) -> DataFrame:
-        """Join rows drawn from this graph to a per-entity table on ``end``, which is s or o.
-
-        The graph's hubs are found once and spread in every such join.
-        """
-        return lookup(facts, table, end, how, hot=self._hubs[end], distinct=distinct)
+    @computed_once
+    def busy_subjects(self) -> HotKeys:
+        """The entities with very many type and literal triples."""
+        return HotKeys(self.attributes.select("s"))
 
-    def attach_ends(self, table: Table, how: str = "inner", links: DataFrame | None = None) -> DataFrame:
-        """Each distinct link with the row of ``table``, keyed by ``uri``, for both of its ends.
+    def with_ends(self, table: Table, how: str = "inner") -> DataFrame:
+        """Each distinct link with the rows of ``table``, keyed by ``uri``, for both of its ends.
 
         A column ``x`` of the table comes back as ``s_x`` and ``o_x``.
         """
-        table = materialize(table)
+        table, links = materialize(table), self.links
         values = [name for name in table.df.columns if name != "uri"]
-        joined = self.links if links is None else links
         for end in ("s", "o"):
             side = table.select(**{end: "uri"}, **{f"{end}_{name}": name for name in values})
-            joined = self.attach(joined, side, end, how, distinct=end == "s")
-        return joined
+            links = lookup(links, side, end, how, hot=self.hubs, distinct=end == "s")
+        return links
 
     def mentioning(self, entities: Table) -> DataFrame:
         """The triples about any of the entities (uri) and the links to them; some may come twice."""
         entities = materialize(entities)
-        about = matching(self.triples, entities.select(s="uri"), self._hubs["s"])
-        return about.unionByName(matching(self.links, entities.select(o="uri"), self._hubs["o"]))
+        ends = self.links.withColumn("uri", F.explode(F.array("s", "o")))
+        attributes = matching(self.attributes, entities.select(s="uri"), self.busy_subjects)
+        return attributes.unionByName(matching(ends, entities, self.hubs).drop("uri"))
 
 
 def entity_attributes(graph: InstanceGraph) -> DataFrame:
@@ -141,7 +138,7 @@ def property_vertices(graph: InstanceGraph) -> Measured:
 def property_edges(graph: InstanceGraph, vertices: Table | None = None) -> DataFrame:
     """The distinct links as (src, p, dst, src_id, dst_id), by the ids of ``vertices`` or by new ones."""
     vertices = with_dense_ids(graph.entities) if vertices is None else materialize(vertices)
-    return graph.attach_ends(vertices.select("uri", "id")).selectExpr(
+    return graph.with_ends(vertices.select("uri", "id")).selectExpr(
         "s AS src", "p", "o AS dst", "s_id AS src_id", "o_id AS dst_id"
     )
 
@@ -154,14 +151,14 @@ def links_with_attributes(graph: InstanceGraph) -> DataFrame:
         for end, side in (("s", "src"), ("o", "dst"))
     ]
     attributes = entity_attributes(graph).drop("uri_hash")
-    return graph.attach_ends(attributes, "left").selectExpr("s AS src", "p", "o AS dst", *lists)
+    return graph.with_ends(attributes, "left").selectExpr("s AS src", "p", "o AS dst", *lists)
 
 
 def attribute_triples(graph: InstanceGraph) -> DataFrame:
     """The distinct type and literal triples of entities that have both a class and a link."""
     typed = graph.types.selectExpr("xxhash64(s) AS uri_hash", "s AS uri").distinct()
     subjects = typed.join(graph.linked, ENTITY_KEY, "semi").selectExpr("uri AS s")
-    return graph.attach(graph.attributes, subjects, "s", "semi", distinct=True)
+    return lookup(graph.attributes, subjects, "s", "semi", hot=graph.busy_subjects, distinct=True)
 
 
 def flatten_property_graph(vertices: DataFrame, edges: DataFrame) -> DataFrame:

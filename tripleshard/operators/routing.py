@@ -57,7 +57,7 @@ class Router:
     def link_ends(self) -> DataFrame:
         """(s, p, o, s_homes, o_homes) for each distinct link."""
         homes = [f"coalesce({end}_homes, array()) AS {end}_homes" for end in ("s", "o")]
-        return self.graph.attach_ends(self.homes, "left").selectExpr(*TRIPLE, *homes)
+        return self.graph.with_ends(self.homes, "left").selectExpr(*TRIPLE, *homes)
 
     def links(self) -> DataFrame:
         return self.link_ends().selectExpr(*TRIPLE, "array_union(s_homes, o_homes) AS partitions")
@@ -76,7 +76,8 @@ class Router:
         return self.links().union(self.attributes())
 
     def _by_subject(self, triples: DataFrame) -> DataFrame:
-        owned = self.graph.attach(triples, self.homes.select(s="uri", homes="homes"), "s", "left", distinct=True)
+        homes = self.homes.select(s="uri", homes="homes")
+        owned = lookup(triples, homes, "s", "left", hot=self.graph.busy_subjects, distinct=True)
         per_class = class_homes(self.class_index).select(o="cls", class_homes="homes")
         routed = lookup(owned, per_class, "o", "left", hot=HotKeys(triples.select("o")))
         partitions = F.when(is_type() & F.col("homes").isNotNull(), F.col("class_homes")).otherwise(F.col("homes"))
@@ -119,10 +120,11 @@ def find_unplaced(graph: InstanceGraph, class_index: DataFrame) -> DataFrame:
     entities = materialize(entities.select("uri", standing.alias("standing")))
 
     homeless = entities.where("standing != 'homed'")
-    links = graph.attach_ends(homeless).selectExpr(
+    links = graph.with_ends(homeless).selectExpr(
         *TRIPLE, "if(s_standing = 'untyped', o_standing, s_standing) AS reason"
     )
-    values = graph.attach(graph.attributes, entities.select("standing", s="uri"), "s", "left", distinct=True)
+    subjects = entities.select("standing", s="uri")
+    values = lookup(graph.attributes, subjects, "s", "left", hot=graph.busy_subjects, distinct=True)
     reason = (
         F.when(F.expr("standing IS NULL"), "unlinked")
         .when(F.expr("standing != 'homed'"), F.col("standing"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import lookup
 from tripleshard.execution.scratch import Table, materialize
 from tripleshard.functions.terms import TRIPLE, digest, is_too_long, predicate_key
@@ -23,8 +24,9 @@ def count_classes(graph: InstanceGraph) -> DataFrame:
 
 def class_sizes(graph: InstanceGraph) -> DataFrame:
     """``count_classes`` with ``frequency``, the part of the count that comes from linked entities."""
-    linked = graph.linked.selectExpr("uri AS s", "true AS linked")
-    stated = graph.attach(graph.memberships.df.withColumnRenamed("uri", "s"), linked, "s", "left")
+    linked = graph.linked.selectExpr("uri", "true AS linked")
+    memberships, linked = concurrently(graph.spark, lambda: graph.memberships.df, lambda: materialize(linked))
+    stated = lookup(memberships, linked, "uri", "left")
     return stated.groupBy("cls").agg(
         F.expr("sum(n_stated) AS n_instances"), F.expr("sum(if(linked, n_stated, 0)) AS frequency")
     )
@@ -75,7 +77,7 @@ def check_conformance(graph: InstanceGraph, schema_edges: Table) -> DataFrame:
     known = vertices_of(edges.df).selectExpr("uri AS cls", "uri AS known")
     classes = lookup(graph.stated_classes, known, "cls", "left").selectExpr("uri", "known AS cls", "true AS typed")
     declared = edges.view(edges.df.selectExpr("src AS s_cls", "p", "dst AS o_cls", "true AS declared"))
-    pairings = lookup(graph.attach_ends(classes.distinct(), "left"), declared, ["s_cls", "p", "o_cls"], "left")
+    pairings = lookup(graph.with_ends(classes.distinct(), "left"), declared, ["s_cls", "p", "o_cls"], "left")
     links = pairings.groupBy(TRIPLE).agg(
         F.expr("bool_or(s_typed IS NULL OR o_typed IS NULL) AS untyped"),
         F.expr("bool_or(declared IS NOT NULL) AS declared"),
@@ -104,8 +106,9 @@ def profile_predicates(graph: InstanceGraph) -> DataFrame:
 
 def _by_subject_class(graph: InstanceGraph) -> DataFrame:
     classes = graph.memberships.select(s="uri", src_class="cls", n_src="n_stated")
-    return graph.attach(graph.links, classes, "s", distinct=True)
+    return lookup(graph.links, classes, "s", hot=graph.hubs, distinct=True)
 
 
 def _by_object_class(graph: InstanceGraph, links: DataFrame) -> DataFrame:
-    return graph.attach(links, graph.memberships.select(o="uri", dst_class="cls", n_dst="n_stated"), "o")
+    classes = graph.memberships.select(o="uri", dst_class="cls", n_dst="n_stated")
+    return lookup(links, classes, "o", hot=graph.hubs)
