@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force as brute
 from tests.helpers import NO_BROADCAST, assert_same_rows, configured, plain_rows, table
 from tests.made_up_data import iri, link, typed
-from tripleshard.operators import balancing, centrality, entity_analytics, paths
+from tripleshard.operators import balancing, centrality, components, nearest, paths
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.schema_graph import EDGE_SCHEMA
 
@@ -78,7 +78,7 @@ def test_partitions_fill_as_if_candidate_by_candidate(spark, seed, threshold, ei
 def test_components_of_a_long_chain_and_islands(spark, either_method):
     triples = [link(n, n + 1) for n in range(60)] + [link("hub", f"leaf{n}") for n in range(30)]
     triples += [link("loop", "loop"), typed("alone", "C"), typed("hub", "C")]
-    found = entity_analytics.find_islands(InstanceGraph(table(spark, triples)))
+    found = components.find_islands(InstanceGraph(table(spark, triples)))
     assert_same_rows(found, brute.Graph(triples).components())
 
 
@@ -89,7 +89,7 @@ def test_a_longer_but_cheaper_route_to_a_landmark_takes_over(spark, cheap):
     triples += [link("n3", "z", "free"), link("z", "n3", "free"), link("far", "goal", "unpriced")]
     costs = [(iri("dear"), 5.0), (iri("cheap"), cheap), (iri("free"), 0.0)]
     with configured(spark, NO_BROADCAST):
-        routes = entity_analytics.routes_to_landmarks(
+        routes = nearest.routes_to_landmarks(
             InstanceGraph(table(spark, triples)),
             table(spark, costs, "p string, weight double"),
             table(spark, [(iri("goal"),)], "uri string"),
@@ -99,5 +99,5 @@ def test_a_longer_but_cheaper_route_to_a_landmark_takes_over(spark, cheap):
 
 def test_sampling_every_source_gives_exact_betweenness(spark, either_join):
     triples = random_edges(6, 20, 60)
-    scores = entity_analytics.estimate_betweenness(InstanceGraph(table(spark, triples)), 99)
+    scores = centrality.estimate_betweenness(InstanceGraph(table(spark, triples)), 99)
     assert_same_rows(scores, brute.betweenness(triples).items())

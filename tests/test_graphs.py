@@ -4,9 +4,9 @@ import pytest
 
 from tests.brute_force import TYPE
 from tests.helpers import assert_same_rows, plain_rows, table
-from tripleshard.operators import instance_graph, schema_graph, statistics
+from tripleshard.operators import property_graph, schema_graph, statistics
 from tripleshard.operators.importance import choose_centroids, score_classes
-from tripleshard.operators.instance_graph import InstanceGraph
+from tripleshard.operators.instance_graph import InstanceGraph, StagedGraph
 from tripleshard.sources.graph_tables import INSTANCE_GRAPH, SCHEMA_GRAPH
 
 TYPES = [("<Ada>", TYPE, "<Person>"), ("<Ada>", TYPE, "<Glass Blower>")]
@@ -24,26 +24,26 @@ def test_as_a_schema_every_term_is_a_vertex_and_every_triple_an_edge(spark, peop
     assert sorted(row.id for row in vertices.df.collect()) == [0, 1, 2, 3, 4]
     for _ in range(2):
         SCHEMA_GRAPH.write(vertices.df, schema_graph.encoded_edges(edges, vertices), str(tmp_path))
-    reloaded = instance_graph.decode_edges(*SCHEMA_GRAPH.read(spark, str(tmp_path)))
+    reloaded = property_graph.decode_edges(*SCHEMA_GRAPH.read(spark, str(tmp_path)))
     assert_same_rows(reloaded.select("src", "p", "dst", "weight"), [(*triple, 0.0) for triple in TYPES + LINKS])
 
 
-@pytest.mark.parametrize("build", [InstanceGraph, InstanceGraph.staged])
+@pytest.mark.parametrize("build", [InstanceGraph, StagedGraph])
 def test_as_instances_classes_are_attributes_and_not_vertices(people, build):
     graph = build(people)
     expected = [("<Ada>", ["<Glass Blower>", "<Person>"], []), ("<Bo>", [], []), ("<Cy>", [], [])]
-    assert_same_rows(instance_graph.property_vertices(graph).df.drop("id"), expected)
-    assert_same_rows(instance_graph.property_edges(graph).select("src", "p", "dst"), LINKS)
+    assert_same_rows(property_graph.property_vertices(graph).df.drop("id"), expected)
+    assert_same_rows(property_graph.property_edges(graph).select("src", "p", "dst"), LINKS)
     assert_same_rows(statistics.class_sizes(graph), [("<Person>", 1, 1), ("<Glass Blower>", 1, 1)])
 
 
 def test_a_saved_instance_graph_keeps_repeated_attributes_but_not_repeated_links(spark, tmp_path, either_join):
     attributes = [*TYPES, ("<Cy>", "<age>", '"7"'), ("<Di>", "<age>", '"7"')] * 2
     graph = InstanceGraph(table(spark, attributes + LINKS * 9))
-    vertices = instance_graph.property_vertices(graph)
-    INSTANCE_GRAPH.write(vertices.df, instance_graph.property_edges(graph, vertices), str(tmp_path))
+    vertices = property_graph.property_vertices(graph)
+    INSTANCE_GRAPH.write(vertices.df, property_graph.property_edges(graph, vertices), str(tmp_path))
     reloaded = INSTANCE_GRAPH.read(spark, str(tmp_path))
-    assert_same_rows(instance_graph.flatten_property_graph(*reloaded), attributes + LINKS)
+    assert_same_rows(property_graph.flatten_property_graph(*reloaded), attributes + LINKS)
 
 
 def test_repeated_types_multiply_link_counts_but_not_objects(spark, either_join):

@@ -9,7 +9,8 @@ from tests.helpers import assert_same_rows
 from tests.made_up_data import CHAIN, CHAIN_SCHEMA, as_lines, iri, link, typed
 from tripleshard.cli import main
 from tripleshard.plans.partition_job import PartitionJob, summarize_store
-from tripleshard.plans.profile import Profile, profile_files
+from tripleshard.plans.profile import Profile, profile_dump
+from tripleshard.sources.dump import Dump
 from tripleshard.sources.layout import Layout
 from tripleshard.sources.store import PartitionStore
 
@@ -44,11 +45,14 @@ def test_each_variant_matches_brute_force_on_odd_lines(spark, odd_job, odd, name
     assert_same_rows(store.partitions.read(), getattr(odd, name)())
 
 
-def test_profiling_alone(spark, odd_job, odd, tmp_path):
-    metrics = profile_files(spark, odd_job.instance_path, odd_job.schema_path, f"{tmp_path}/profile")
-    assert_same_rows(metrics, odd.graph_profile())
+def test_a_profile_made_on_its_own_serves_a_later_run(spark, odd_job, odd, tmp_path, monkeypatch):
+    path = f"{tmp_path}/profile"
+    assert_same_rows(profile_dump(Dump(spark, odd_job.instance_path, odd_job.schema_path), path), odd.graph_profile())
     expected = [(*key, *counts) for key, counts in odd.text_split.graph.link_kinds.items()]
-    assert_same_rows(Profile.load(spark, f"{tmp_path}/profile").link_statistics.df, expected)
+    assert_same_rows(Profile.load(spark, path).link_statistics.df, expected)
+
+    monkeypatch.delattr(Profile, "compute")
+    assert_same_rows(summarize_store(replace(odd_job, profile_path=path).run()), odd.partition_resume())
 
 
 def test_a_stopped_run_is_finished_from_its_stored_profile(spark, job, monkeypatch):

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from tripleshard.plans.design import Mode
 from tripleshard.plans.partition_job import PartitionJob, summarize_store
-from tripleshard.plans.profile import profile_files
+from tripleshard.plans.profile import profile_dump
 from tripleshard.session import submitted_session
+from tripleshard.sources.dump import Dump
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -14,7 +15,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     spark = submitted_session()
     if options.pop("command") == "profile":
-        profile_files(spark, **options).orderBy("importance", ascending=False).show(truncate=False)
+        output = options.pop("output")
+        profile_dump(Dump(spark, **options), output).orderBy("importance", ascending=False).show(truncate=False)
         return
     try:
         job = PartitionJob(spark, **options)
@@ -38,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     add("-k", type=int, required=True, help="number of partitions")
     add("--dataset", required=True, help="name of the data set")
     add("--base", required=True, help="folder that holds all data sets")
+    add("--profile", dest="profile_path", help="folder of a profile to share between runs")
     add("--derive-schema", action="store_true", help="take the schema from the data")
     add("--single-home", action="store_true", help="keep each class in one partition")
     add("--lossless", action="store_true", help="keep every triple, if need be in partition -1")

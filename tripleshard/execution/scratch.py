@@ -97,7 +97,7 @@ def materialize(table: Table, **aggregates: Column) -> Measured:
     return Measured(*_measurements(watched.checkpoint(), observation))
 
 
-def spill(df: DataFrame, **aggregates: Column) -> Measured:
+def spill(df: DataFrame, *, folders_by: str | None = None, **aggregates: Column) -> Measured:
     """Like ``materialize``, but as a Parquet table in a new folder.
 
     That suits large tables and the state of loops: it is compact, later scans prune columns, size
@@ -106,7 +106,7 @@ def spill(df: DataFrame, **aggregates: Column) -> Measured:
     spark = df.sparkSession
     path = scratch_path(spark, "table")
     watched, observation = _observe(df, aggregates)
-    watched.write.parquet(path)
+    watched.write.parquet(path, partitionBy=folders_by)
     return _Spilled(*_measurements(spark.read.schema(df.schema).parquet(path), observation), path)
 
 

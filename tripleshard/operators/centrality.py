@@ -3,8 +3,8 @@
 Both methods follow U. Brandes, "A Faster Algorithm for Betweenness Centrality" (2001): count shortest
 paths outwards from each source, then pass each vertex's share of them back towards the source.
 
-A graph whose measured size fits a task is copied to several tasks that each take some of its sources.
-Any larger graph is searched by joins, so that no task ever sees all of it.
+A schema whose measured size fits a task is copied to several tasks that each take some of its sources.
+A larger one, and any instance graph, is searched by joins, so that no task ever sees all of it.
 """
 
 import numpy as np
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripleshard.execution.joins import lookup, union_all
+from tripleshard.execution.concurrency import concurrently
+from tripleshard.execution.joins import lookup, sized, union_all
 from tripleshard.execution.numbering import with_dense_ids, with_unique_ids
 from tripleshard.execution.scratch import materialize, total_bytes
 from tripleshard.execution.settings import TASK_BYTES
 from tripleshard.execution.tasks import cores, ship_with_tasks
+from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.traversal import Arcs, breadth_first, simple_edges
 
 ship_with_tasks(__name__)
@@ -57,7 +59,25 @@ def betweenness_per_graph(edges: DataFrame, key: str) -> DataFrame:
     return scores.withColumnRenamed("graph", key)
 
 
-def path_shares(arcs: Arcs, sources: DataFrame) -> DataFrame:
+def estimate_betweenness(graph: InstanceGraph, n_sources: int) -> DataFrame:
+    """(uri, betweenness) for each linked entity, extrapolated from the paths of a sample of sources.
+
+    The sources are the entities with the smallest MD5 digests, so every run takes the same ones.
+    """
+    entities = with_unique_ids(graph.linked.select("uri"))
+    by_digest = entities.df.withColumn("digest", F.md5("uri")).orderBy("digest", "uri")
+    arcs, sources = concurrently(
+        graph.spark,
+        lambda: Arcs.undirected(graph.encoded_links(entities)),
+        lambda: materialize(by_digest.limit(n_sources)),
+    )
+    n = entities.rows
+    scale = n / (sources.rows * (n - 1) * (n - 2)) if n >= 3 else 0.0
+    scored = entities.df.join(sized(_path_shares(arcs, sources.df).withColumnRenamed("vertex", "id")), "id", "left")
+    return scored.select("uri", (F.coalesce("share", F.lit(0.0)) * scale).alias("betweenness"))
+
+
+def _path_shares(arcs: Arcs, sources: DataFrame) -> DataFrame:
     """(vertex, share): the shares of shortest paths from the sources (id) that pass through a vertex.
 
     Vertices on no such path have no row.
@@ -97,7 +117,7 @@ def _shares_by_joins(pairs: DataFrame) -> DataFrame:
     wave_of_source = F.pmod(F.xxhash64("id"), F.lit(n_waves))
     totals = vertices.df.selectExpr("id AS vertex", "0D AS share")
     for wave in range(n_waves):
-        shares = path_shares(arcs, vertices.df.where(wave_of_source == wave))
+        shares = _path_shares(arcs, vertices.df.where(wave_of_source == wave))
         totals = materialize(totals.union(shares).groupBy("vertex").agg(F.sum("share").alias("share"))).df
 
     named = lookup(totals, vertices.select("graph", "cls", vertex="id"), "vertex")

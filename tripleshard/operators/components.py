@@ -10,32 +10,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import HotKeys, lookup
+from tripleshard.execution.joins import HotKeys, lookup, sized
+from tripleshard.execution.numbering import with_unique_ids
 from tripleshard.execution.scratch import Measured, materialize, spill
 from tripleshard.execution.tasks import ship_with_tasks
+from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.traversal import simple_edges
 
 ship_with_tasks(__name__)
 
+# Once contraction has left so few edges, a task finishes them sooner than more passes would.
+_LAST_EDGES = 50_000
+
+
+def find_islands(graph: InstanceGraph) -> DataFrame:
+    """(uri, component, n_entities) for every entity. A component is named by its smallest uri."""
+    entities = with_unique_ids(graph.entities)
+    labels = label_components(graph.encoded_links(entities).select("src", "dst"))
+    labelled = entities.df.join(sized(labels.select("label", id="vertex")), "id", "left")
+    labelled = materialize(labelled.selectExpr("uri", "coalesce(label, id) AS label")).df
+    labels.release()
+    components = labelled.groupBy("label").agg(F.min("uri").alias("component"), F.count("*").alias("n_entities"))
+    return lookup(labelled, components, "label").drop("label")
 
-def label_components(edges: DataFrame) -> Measured:
-    """(vertex, label) for the ends of edges (src, dst) between ids. Equal labels mean connected.
 
-    A label is the id of some vertex of the component. Once the contracted remainder is measured to
-    fit a task, it is finished there.
-    """
+def label_components(edges: DataFrame) -> Measured:
+    """(vertex, label) for the ends of edges (src, dst) between ids. A label is some id from the same component."""
     graph, groupings = spill(edges), []
-    while not groupings or not graph.fits_one_task:
+    while not groupings or graph.rows > _LAST_EDGES or not graph.fits_one_task:
         neighbours = graph.df.selectExpr("stack(4, src, src, src, dst, dst, dst, dst, src) AS (vertex, label)")
         first = F.min_by("label", F.xxhash64(F.lit(len(groupings)), "label"))
-        groups = spill(neighbours.groupBy("vertex").agg(first.alias("label")))
-        groupings.append(groups)
-        contracted = graph.df
-        for end in ("src", "dst"):
-            side = groups.select("label", **{end: "vertex"})
-            contracted = lookup(contracted, side, end, hot=HotKeys(graph.df.select(end)))
-            contracted = contracted.drop(end).withColumnRenamed("label", end)
-        larger, graph = graph, spill(simple_edges(contracted.where("src != dst")))
+        groupings.append(spill(neighbours.groupBy("vertex").agg(first.alias("label"))))
+        larger, graph = graph, spill(_between_groups(graph.df, groupings[-1]))
         larger.release()
 
     labels = materialize(graph.df.groupBy().applyInArrow(_label_remainder, "vertex bigint, label bigint"))
@@ -48,6 +54,14 @@ def label_components(edges: DataFrame) -> Measured:
     return labels
 
 
+def _between_groups(edges: DataFrame, groups: Measured) -> DataFrame:
+    """The edges that join different groups, as edges between the groups' labels."""
+    hubs = HotKeys(edges.selectExpr("explode(array(src, dst))"))
+    edges = lookup(edges, groups.select(src="vertex", src_label="label"), "src", hot=hubs)
+    edges = lookup(edges, groups.select(dst="vertex", dst_label="label"), "dst", hot=hubs)
+    return simple_edges(edges.selectExpr("src_label AS src", "dst_label AS dst").where("src != dst"))
+
+
 def _label_remainder(edges: pa.Table) -> pa.Table:
     """Hook the larger of two joined roots under the smaller and flatten, until no edge joins two roots."""
     vertices, ends = np.unique(np.stack([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)

@@ -1,22 +1,14 @@
 """The instance graph: entities with their classes and literal values, and the links between them."""
 
-from pyspark.sql import DataFrame, GroupedData
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import computed_once
 from tripleshard.execution.joins import HotKeys, lookup, matching
-from tripleshard.execution.numbering import with_dense_ids
-from tripleshard.execution.scratch import Measured, Table, materialize, scratch_path
-from tripleshard.functions.terms import (
-    RDF_TYPE,
-    TRIPLE,
-    is_link,
-    is_literal,
-    is_type,
-    none_null,
-    normalize_term,
-    triple_kind,
-)
+from tripleshard.execution.scratch import Measured, Table, materialize, spill
+from tripleshard.functions.terms import TRIPLE, is_link, is_literal, is_type, none_null, normalize_term, triple_kind
 
 # IRIs share long prefixes, which makes them slow to sort. Putting their hash first settles nearly
 # every comparison on one machine word.
@@ -39,42 +31,35 @@ def by_entity(rows: DataFrame) -> GroupedData:
 
 
 class InstanceGraph:
-    """A table of triples (s, p, o) seen as a graph. Rows with a null are ignored; repeats are kept."""
+    """A table of triples (s, p, o) seen as a graph. Rows with a null are ignored; repeats are kept.
+
+    ``types``, ``literals`` and ``links`` are the triples of each kind, and ``attributes`` the first two.
+    """
 
     def __init__(self, triples: DataFrame):
         self.spark = triples.sparkSession
-        self.triples = triples.where(none_null(*TRIPLE)).select(TRIPLE)
-        self.types = self.triples.where(is_type())
-        self.literals = self.triples.where(is_literal())
-        self.links = self.triples.where(is_link())
-        self.attributes = self.triples.where(~is_link())
-
-    @classmethod
-    def staged(cls, triples: DataFrame) -> "InstanceGraph":
-        """Store triples that are costly to compute, by kind, so that each later scan reads one kind."""
-        spark, labelled = triples.sparkSession, label_kinds(triples)
-        path = scratch_path(spark, "graph")
-        labelled.write.partitionBy("kind").parquet(path)
-        stored = spark.read.schema(labelled.schema).parquet(path)
-        graph = cls(stored)
-        graph.types, graph.literals, graph.links, graph.attributes = (
-            stored.where(F.col("kind").isin(kinds)).select(TRIPLE)
-            for kinds in (["type"], ["literal"], ["link"], ["type", "literal"])
-        )
-        return graph
+        complete = triples.where(none_null(*TRIPLE))
+        of_type, of_literal, of_link = self._kind_conditions()
+        self.triples = complete.select(TRIPLE)
+        self.types = complete.where(of_type).select(TRIPLE)
+        self.literals = complete.where(of_literal).select(TRIPLE)
+        self.links = complete.where(of_link).select(TRIPLE)
+        self.attributes = complete.where(~of_link).select(TRIPLE)
+
+    def _kind_conditions(self) -> list[Column]:
+        return [is_type(), is_literal(), is_link()]
 
     @property
     def stated_classes(self) -> DataFrame:
         """(uri, cls) for each type triple."""
         return self.types.selectExpr("s AS uri", "o AS cls")
 
-    @computed_once
+    @property
     def linked(self) -> DataFrame:
         """The ``ENTITY_KEY`` of each entity at either end of a link."""
-        ends = self.links.selectExpr("explode(array(s, o)) AS uri")
-        return ends.selectExpr("xxhash64(uri) AS uri_hash", "uri").distinct()
+        return self._link_ends.selectExpr("xxhash64(uri) AS uri_hash", "uri").distinct()
 
-    @computed_once
+    @property
     def entities(self) -> DataFrame:
         """The ``uri`` of every subject and of every object of a link."""
         mentioned = F.when(is_link(), F.array("s", "o")).otherwise(F.array("s"))
@@ -88,11 +73,11 @@ class InstanceGraph:
     @computed_once
     def hubs(self) -> HotKeys:
         """The entities with very many links."""
-        return HotKeys(self.links.selectExpr("explode(array(s, o)) AS uri"))
+        return HotKeys(self._link_ends.select("uri"))
 
     @computed_once
     def busy_subjects(self) -> HotKeys:
-        """The entities with very many type and literal triples."""
+        """The entities with very many attributes."""
         return HotKeys(self.attributes.select("s"))
 
     def with_ends(self, table: Table, how: str = "inner") -> DataFrame:
@@ -107,71 +92,36 @@ class InstanceGraph:
             links = lookup(links, side, end, how, hot=self.hubs, distinct=end == "s")
         return links
 
+    def encoded_links(self, ids: Table) -> DataFrame:
+        """The distinct links as (src, p, dst), with each end replaced by its id from (id, uri)."""
+        return self.with_ends(ids).selectExpr("s_id AS src", "p", "o_id AS dst")
+
     def mentioning(self, entities: Table) -> DataFrame:
         """The triples about any of the entities (uri) and the links to them; some may come twice."""
         entities = materialize(entities)
-        ends = self.links.withColumn("uri", F.explode(F.array("s", "o")))
         attributes = matching(self.attributes, entities.select(s="uri"), self.busy_subjects)
-        return attributes.unionByName(matching(ends, entities, self.hubs).drop("uri"))
+        return attributes.unionByName(matching(self._link_ends, entities, self.hubs).drop("uri"))
+
+    @property
+    def _link_ends(self) -> DataFrame:
+        return self.links.selectExpr("*", "explode(array(s, o)) AS uri")
 
 
-def entity_attributes(graph: InstanceGraph) -> DataFrame:
-    """The sorted ``types`` and ``literals`` of each entity that has any, repeats kept.
+class StagedGraph(InstanceGraph):
+    """A graph whose triples are costly to compute, stored once by kind so that a scan reads only what it needs.
 
-    One row holds all values of an entity, so profiling and routing never go through this form.
+    Leaving a ``with`` block frees that copy.
     """
-    values = graph.attributes.withColumnRenamed("s", "uri")
-    return by_entity(values).agg(
-        F.sort_array(F.collect_list(F.when(is_type(), F.col("o")))).alias("types"),
-        F.sort_array(F.collect_list(F.when(~is_type(), F.struct("p", "o")))).alias("literals"),
-    )
-
-
-def property_vertices(graph: InstanceGraph) -> Measured:
-    """(id, uri, types, literals) for every entity, with ids from 0 to n - 1."""
-    entities = entity_attributes(graph).join(graph.linked, ENTITY_KEY, "full")
-    return with_dense_ids(
-        entities.selectExpr("uri", "coalesce(types, array()) AS types", "coalesce(literals, array()) AS literals")
-    )
-
-
-def property_edges(graph: InstanceGraph, vertices: Table | None = None) -> DataFrame:
-    """The distinct links as (src, p, dst, src_id, dst_id), by the ids of ``vertices`` or by new ones."""
-    vertices = with_dense_ids(graph.entities) if vertices is None else materialize(vertices)
-    return graph.with_ends(vertices.select("uri", "id")).selectExpr(
-        "s AS src", "p", "o AS dst", "s_id AS src_id", "o_id AS dst_id"
-    )
-
-
-def links_with_attributes(graph: InstanceGraph) -> DataFrame:
-    """Each distinct link with the classes and literals of both ends, empty where there are none."""
-    lists = [
-        f"coalesce({end}_{name}, array()) AS {side}_{name}"
-        for name in ("types", "literals")
-        for end, side in (("s", "src"), ("o", "dst"))
-    ]
-    attributes = entity_attributes(graph).drop("uri_hash")
-    return graph.with_ends(attributes, "left").selectExpr("s AS src", "p", "o AS dst", *lists)
-
-
-def attribute_triples(graph: InstanceGraph) -> DataFrame:
-    """The distinct type and literal triples of entities that have both a class and a link."""
-    typed = graph.types.selectExpr("xxhash64(s) AS uri_hash", "s AS uri").distinct()
-    subjects = typed.join(graph.linked, ENTITY_KEY, "semi").selectExpr("uri AS s")
-    return lookup(graph.attributes, subjects, "s", "semi", hot=graph.busy_subjects, distinct=True)
-
-
-def flatten_property_graph(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The triples held by ``property_vertices`` and by edges (src_id, p, dst_id)."""
-    types = vertices.select("uri", F.lit(RDF_TYPE), F.explode("types"))
-    literals = vertices.select("uri", F.inline("literals"))
-    return decode_edges(vertices, edges).select("src", "p", "dst").union(types).union(literals).toDF(*TRIPLE)
-
-
-def decode_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``src`` and ``dst``, the terms that vertices (id, uri) give for src_id and dst_id."""
-    terms, decoded = materialize(vertices.select("id", "uri")), edges
-    for end in ("src", "dst"):
-        key = f"{end}_id"
-        decoded = lookup(decoded, terms.select(**{key: "id", end: "uri"}), key, hot=HotKeys(edges.select(key)))
-    return decoded
+
+    def __init__(self, triples: DataFrame):
+        self._copy = spill(label_kinds(triples), folders_by="kind")
+        super().__init__(self._copy.df)
+
+    def _kind_conditions(self) -> list[Column]:
+        return [F.col("kind") == kind for kind in ("type", "literal", "link")]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._copy.release()

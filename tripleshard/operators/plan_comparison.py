@@ -9,7 +9,7 @@ from tripleshard.execution.numbering import with_dense_ids
 from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.functions.terms import RDF_TYPE, TRIPLE, folder_key, is_link, is_too_long, is_type
 from tripleshard.operators.instance_graph import InstanceGraph
-from tripleshard.operators.routing import Router
+from tripleshard.operators.routing import Router, class_homes
 
 # A slot has its plan's number above this many low bits.
 _SLOT_BITS = 32
@@ -58,8 +58,9 @@ class PlanComparison:
         subject, ends = F.xxhash64("s"), F.array(F.xxhash64("s"), F.xxhash64("o"))
         linked = graph.links.select(F.explode(ends).alias("entity")).distinct()
         types = lookup(graph.types.select(subject.alias("entity"), triple, "o"), linked, "entity", "semi")
-        slots = self._slot_index.select(o="cls", slot="partition_id")
-        types = materialize(lookup(types, slots, "o", hot=HotKeys(graph.types.select("o"))).drop("o")).df
+        per_class = class_homes(self._slot_index).select("homes", o="cls")
+        types = materialize(lookup(types, per_class, "o", hot=HotKeys(graph.types.select("o"))).drop("o")).df
+        types = types.withColumn("slot", F.explode("homes"))
 
         homes = types.groupBy("entity").agg(F.collect_set("slot").alias("homes"))
         mentioned = F.explode(F.when(is_link(), ends).otherwise(F.array(subject)))

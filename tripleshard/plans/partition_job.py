@@ -1,6 +1,7 @@
 """The whole job: RDF text files in, an indexed store laid out by partition and predicate out."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.routing import Router
 from tripleshard.plans.design import Design, Mode
 from tripleshard.plans.profile import Profile
-from tripleshard.sources.ntriples import read_ntriples
+from tripleshard.sources.dump import Dump
 from tripleshard.sources.store import PartitionStore
 
 
@@ -28,6 +29,7 @@ class PartitionJob:
     lossless: keep long predicates, and put what no partition takes into partition -1.
     capacity, exclude: in balanced mode, the bound in class instances and the classes never assigned.
     centroid_contains: text that a class must contain to become a centroid.
+    profile_path: where to keep the profile, so that runs with another mode or k can share it.
     """
 
     spark: SparkSession
@@ -44,6 +46,7 @@ class PartitionJob:
     capacity: int | None = None
     exclude: Collection[str] = ()
     centroid_contains: str = "http"
+    profile_path: str | None = None
 
     def __post_init__(self) -> None:
         check_k(self.k)
@@ -61,42 +64,35 @@ class PartitionJob:
     def output(self) -> str:
         return f"{self.base}/{self.dataset}/{self.mode}/{self.k}"
 
-    def profile(self) -> tuple[InstanceGraph, Profile]:
-        """The first half of the job. A stored profile of the same files is loaded, and not computed again."""
-        spark, path = self.spark, f"{self.output}/profile"
-        inputs, graph = concurrently(
-            spark, self._fingerprint, lambda: InstanceGraph.staged(read_ntriples(spark, self.instance_path))
-        )
-        profile = Profile.load(spark, path, inputs)
-        if profile is None:
-            schema = None if self.derive_schema else read_ntriples(spark, self.schema_path)
-            profile = Profile.compute(graph, schema, with_link_count=self.mode == Mode.BALANCED)
-            profile.save(path, inputs)
-        return graph, profile
+    def profile(self) -> Profile:
+        """Run only the first half of the job, which leaves the profile stored."""
+        with self._profiled() as (_, profile):
+            return profile
 
     def run(self) -> PartitionStore:
         """Run the job, or finish one that was stopped."""
-        graph, profile = self.profile()
-        design = Design(profile, self.k, centroid_contains=self.centroid_contains)
-        fragments = materialize(design.fragments(self.mode, self.capacity, self.exclude)).df
-        class_index = index_classes(fragments)
-        if self.single_home:
-            class_index = single_homes(class_index, design.centroids)
         store = PartitionStore(self.spark, self.output, lossless=self.lossless)
-        store.write(Router(graph, class_index), centroids=design.centroids.df, fragments=fragments)
+        with self._profiled() as (graph, profile):
+            design = Design(profile, self.k, centroid_contains=self.centroid_contains)
+            fragments = materialize(design.fragments(self.mode, self.capacity, self.exclude)).df
+            class_index = index_classes(fragments)
+            if self.single_home:
+                class_index = single_homes(class_index, design.centroids)
+            store.write(Router(graph, class_index), centroids=design.centroids.df, fragments=fragments)
         return store
 
-    def _fingerprint(self) -> str:
-        """A digest of the names, sizes and times of the input files. No content is read."""
-        paths = [path for path in (self.instance_path, self.schema_path) if path]
-        listings = [
-            self.spark.read.format("binaryFile").load(path).selectExpr(
-                f"xxhash64({role}, path, length, modificationTime) AS digest"
-            )
-            for role, path in enumerate(paths)
-        ]
-        n_files, digest = union_all(*listings).agg(F.count("*"), F.bit_xor("digest")).first()
-        return f"{len(paths)}:{n_files}:{digest}"
+    @contextmanager
+    def _profiled(self) -> Iterator[tuple[InstanceGraph, Profile]]:
+        """The parsed graph and its profile. A stored profile of the same files is loaded, and not computed again."""
+        dump = Dump(self.spark, self.instance_path, self.schema_path)
+        path, needs_link_count = self.profile_path or f"{self.output}/profile", self.mode == Mode.BALANCED
+        fingerprint, graph = concurrently(self.spark, dump.fingerprint, dump.graph)
+        with graph:
+            profile = Profile.load(self.spark, path, fingerprint)
+            if profile is None or (needs_link_count and profile.n_links is None):
+                profile = Profile.compute(graph, dump.schema(), with_link_count=needs_link_count)
+                profile.save(path, fingerprint)
+            yield graph, profile
 
 
 def summarize_store(store: PartitionStore) -> DataFrame:

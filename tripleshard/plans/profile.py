@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from tripleshard.operators.importance import score_classes
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.schema_graph import EDGE_SCHEMA, edges_of
 from tripleshard.operators.statistics import LINK_STATISTICS_SCHEMA, class_sizes, count_link_kinds, count_links
+from tripleshard.sources.dump import Dump
 from tripleshard.sources.manifest import read_manifest, writing
-from tripleshard.sources.ntriples import read_ntriples
 
 # The stored tables of a profile, by the name of their field and folder.
 _TABLES = {
@@ -35,31 +36,33 @@ class Profile:
     n_links: int | None
 
     @classmethod
-    def compute(
-        cls, graph: InstanceGraph, schema_triples: DataFrame | None = None, *, with_link_count: bool = False
-    ) -> "Profile":
-        """Profile a graph. Without schema triples, the schema is the one that the links imply."""
-        tables = _with_derived_schema if schema_triples is None else partial(_with_schema, edges_of(schema_triples))
+    def compute(cls, graph: InstanceGraph, schema: DataFrame | None = None, *, with_link_count: bool = False) -> Self:
+        """Profile a graph by the triples of its schema or, without them, by the schema that its links imply.
+
+        Only balanced mode needs the link count, which takes a shuffle of its own.
+        """
         (edges, metrics, links), n_links = concurrently(
-            graph.spark, lambda: tables(graph), lambda: count_links(graph) if with_link_count else None
+            graph.spark,
+            lambda: _by_derived_schema(graph) if schema is None else _by_schema(graph, edges_of(schema)),
+            lambda: count_links(graph) if with_link_count else None,
         )
         return cls(edges, metrics, links, metrics.observed["n_vertices"], n_links)
 
-    def save(self, path: str, inputs: str | None = None) -> None:
-        """Replace the profile at ``path``. ``inputs`` identifies the data that this one describes."""
-        spark = self.class_metrics.spark
-        with writing(spark, path, n_vertices=self.n_vertices, n_links=self.n_links, inputs=inputs):
-            writers = {name: getattr(self, name).df.write.mode("overwrite") for name in _TABLES}
-            concurrently(spark, *(partial(writer.parquet, f"{path}/{name}") for name, writer in writers.items()))
-
     @classmethod
-    def load(cls, spark: SparkSession, path: str, inputs: str | None = None) -> "Profile | None":
-        """The profile at ``path``; None unless it is complete and, if ``inputs`` is given, describes them."""
-        properties = read_manifest(spark, path)
-        if properties is None or inputs not in (None, properties["inputs"]):
+    def load(cls, spark: SparkSession, path: str, fingerprint: str | None = None) -> Self | None:
+        """The profile at ``path``; None if it is incomplete, or was saved with another fingerprint than given."""
+        manifest = read_manifest(spark, path)
+        if manifest is None or fingerprint not in (None, manifest["fingerprint"]):
             return None
-        tables = concurrently(spark, *(partial(materialize, read_profile_table(spark, path, name)) for name in _TABLES))
-        return cls(*tables, properties["n_vertices"], properties["n_links"])
+        tables = concurrently(spark, *(partial(materialize, _read(spark, path, name)) for name in _TABLES))
+        return cls(*tables, manifest["n_vertices"], manifest["n_links"])
+
+    def save(self, path: str, fingerprint: str | None = None) -> None:
+        """Replace the profile at ``path``. The fingerprint identifies the data that this one describes."""
+        spark = self.class_metrics.spark
+        writers = [partial(getattr(self, name).df.write.parquet, f"{path}/{name}", "overwrite") for name in _TABLES]
+        with writing(spark, path, n_vertices=self.n_vertices, n_links=self.n_links, fingerprint=fingerprint):
+            concurrently(spark, *writers)
 
     def schema_instances(self) -> int:
         """The type triples of all classes in the schema."""
@@ -67,6 +70,14 @@ class Profile:
         return in_schema.agg(F.expr("coalesce(sum(n_instances), 0)")).first()[0]
 
 
+def profile_dump(dump: Dump, output: str) -> DataFrame:
+    """Profile RDF text files, store the profile at ``output`` for later runs, and return its class metrics."""
+    fingerprint = dump.fingerprint()
+    with dump.graph() as graph:
+        Profile.compute(graph, dump.schema(), with_link_count=True).save(output, fingerprint)
+    return _read(dump.spark, output, "class_metrics")
+
+
 def measure_classes(graph: InstanceGraph, schema_edges: DataFrame) -> Measured:
     """The class metrics alone, which need no link statistics."""
     betweenness, sizes = concurrently(
@@ -77,7 +88,7 @@ def measure_classes(graph: InstanceGraph, schema_edges: DataFrame) -> Measured:
     return score_classes(betweenness.df, sizes.df)
 
 
-def _with_schema(edges: DataFrame, graph: InstanceGraph) -> list[Measured]:
+def _by_schema(graph: InstanceGraph, edges: DataFrame) -> list[Measured]:
     return concurrently(
         graph.spark,
         lambda: materialize(edges),
@@ -86,19 +97,11 @@ def _with_schema(edges: DataFrame, graph: InstanceGraph) -> list[Measured]:
     )
 
 
-def _with_derived_schema(graph: InstanceGraph) -> list[Measured]:
+def _by_derived_schema(graph: InstanceGraph) -> list[Measured]:
     links = materialize(count_link_kinds(graph))
     edges = links.select(src="src_class", p="p", dst="dst_class")
     return [edges, measure_classes(graph, edges.df), links]
 
 
-def read_profile_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(_TABLES[name]).parquet(f"{path}/{name}")
-
-
-def profile_files(spark: SparkSession, instance_path: str, schema_path: str | None, output: str) -> DataFrame:
-    """Profile RDF text files, store the profile at ``output``, and return its class metrics."""
-    graph = InstanceGraph.staged(read_ntriples(spark, instance_path))
-    schema = None if schema_path is None else read_ntriples(spark, schema_path)
-    Profile.compute(graph, schema, with_link_count=True).save(output)
-    return read_profile_table(spark, output, "class_metrics")

@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleshard.execution.scratch import scratch_path
-from tripleshard.operators import entity_analytics
+from tripleshard.operators.centrality import estimate_betweenness
 from tripleshard.operators.class_prediction import suggest_classes
+from tripleshard.operators.components import find_islands
+from tripleshard.operators.nearest import nearest_homes, routes_to_landmarks
 from tripleshard.queries.inputs import instance_graph, plan_index
 from tripleshard.sources.manifest import writing
 from tripleshard.sources.tables import read_table
@@ -19,22 +21,22 @@ SAMPLED_SOURCES = 16
 def landmark_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost, length and first link of the cheapest route from every entity to each landmark."""
     costs, landmarks = (read_table(spark, data_dir, name) for name in ("predicate_costs", "landmarks"))
-    return entity_analytics.routes_to_landmarks(instance_graph(spark, data_dir), costs, landmarks)
+    return routes_to_landmarks(instance_graph(spark, data_dir), costs, landmarks)
 
 
 def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands of the instance graph, which can be stored apart without cutting a link."""
-    return entity_analytics.find_islands(instance_graph(spark, data_dir))
+    return find_islands(instance_graph(spark, data_dir))
 
 
 def nearest_home_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """A partition for each linked entity that the current plan gives none, from its nearest neighbours."""
-    return entity_analytics.nearest_homes(instance_graph(spark, data_dir), plan_index(spark, data_dir))
+    return nearest_homes(instance_graph(spark, data_dir), plan_index(spark, data_dir))
 
 
 def sampled_entity_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The betweenness of every linked entity, estimated from a repeatable sample of sources."""
-    return entity_analytics.estimate_betweenness(instance_graph(spark, data_dir), SAMPLED_SOURCES)
+    return estimate_betweenness(instance_graph(spark, data_dir), SAMPLED_SOURCES)
 
 
 def predict_entity_classes(spark: SparkSession, data_dir: str) -> DataFrame:

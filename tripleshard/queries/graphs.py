@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripleshard.execution.scratch import scratch_path
 from tripleshard.functions.terms import RDF_TYPE
-from tripleshard.operators.instance_graph import (
+from tripleshard.operators.instance_graph import label_kinds, normalize_triples
+from tripleshard.operators.property_graph import (
     attribute_triples,
     flatten_property_graph,
-    label_kinds,
     links_with_attributes,
-    normalize_triples,
     property_edges,
     property_vertices,
 )

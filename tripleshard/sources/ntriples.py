@@ -18,7 +18,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Comments and lines with fewer than three fields are dropped, and missing dots and angle brackets
     are forgiven. Nothing is unescaped or checked; ``validate_lines`` finds what this would misread.
     """
-    return _with_fields(lines).where("size(fields) = 3").select(_terms())
+    return _triples(_with_fields(lines))
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
@@ -57,8 +57,8 @@ def validate_lines(lines: DataFrame, triples_path: str, quarantine_path: str) ->
     """
     spark = lines.sparkSession
     reason = line_fault(*map(F.col, ["trimmed", *TRIPLE]))
-    checked = _computed_once(_with_fields(lines), "reason", reason).where("trimmed != ''")
-    sound = checked.where("reason IS NULL").select(_terms())
+    checked = _with_costly_column(_with_fields(lines), "reason", reason).where("trimmed != ''")
+    sound = _triples(checked.where("reason IS NULL"))
     faulty = checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
     concurrently(
         spark,
@@ -72,14 +72,15 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     """The lines that are no comments, each ``trimmed`` and split into ``fields``, also as s, p and o."""
     lines = lines.where(~is_comment(F.col("line"))).withColumn("trimmed", trim(F.col("line")))
     lines = lines.withColumn("body", without_dot(F.col("trimmed")))
-    lines = _computed_once(lines, "fields", split_fields(F.col("body")))
+    lines = _with_costly_column(lines, "fields", split_fields(F.col("body")))
     return lines.withColumns({name: trim(F.get("fields", index)) for index, name in enumerate(TRIPLE)})
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column by way of a generator, which keeps Spark from copying its expression into filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _triples(split: DataFrame) -> DataFrame:
+    terms = F.struct([normalize_term(F.col(name)).alias(name) for name in TRIPLE])
+    return _with_costly_column(split.where("size(fields) = 3"), "terms", terms).select("terms.*")
 
 
-def _terms() -> list[Column]:
-    return [normalize_term(F.col(name)).alias(name) for name in TRIPLE]
+def _with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column by way of a generator, which keeps Spark from copying its expression into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
