@@ -276,7 +276,8 @@ class Expected:
 
     def design_quality(self):
         plans = {mode: index_of(self.split.fragments(mode)) for mode in ("locality", "balanced")}
-        return self._quality(plans | {"single_home": self.split.single_homes()})
+        plans["single_home"] = self.split.single_homes()
+        return self._quality({name: index for name, index in plans.items() if index})
 
     def pattern_read_cost(self):
         for name, index in self.plans.items():

@@ -56,6 +56,12 @@ def test_a_path_that_loses_by_rounding_can_win_further_on(spark, either_method):
     assert hops == {"s": 0, "x": 1, "m": 2, "t": 2}
 
 
+def test_a_path_has_no_length_limit(spark, either_method):
+    weights = {(f"{n:02}", "p", f"{n + 1:02}"): 1 / 3 for n in range(32)}
+    expected = [("00", target, *best) for target, best in brute.cheapest_paths(weights, "00").items()]
+    assert_same_rows(find_paths(spark, weights, ["00"]), expected)
+
+
 @pytest.mark.parametrize(("seed", "threshold"), [(1, 14), (2, 0)])
 def test_partitions_fill_as_if_candidate_by_candidate(spark, seed, threshold, either_method, monkeypatch):
     monkeypatch.setattr(balancing, "_RANK_BLOCK_BITS", 2)

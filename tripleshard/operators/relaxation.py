@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup, matching, union_all
+from tripleshard.execution.joins import matching, union_all
 from tripleshard.execution.scratch import Measured, materialize, spill, total_bytes
 from tripleshard.functions.scores import NEAR
 from tripleshard.operators.traversal import Arcs
@@ -65,11 +65,13 @@ def near_cheapest(routes: DataFrame) -> DataFrame:
     each near-cheapest route that would win a tie against all cheaper ones.
     """
     ties = [name for name in routes.columns if name not in (*_PAIR, "cost")]
-    per_cost = materialize(routes.groupBy(*_PAIR, "cost").agg(F.min(F.struct(ties)).alias("route"))).df
-    least = per_cost.groupBy(_PAIR).agg(F.min("cost").alias("least"))
-    near = lookup(per_cost, least, _PAIR).where(F.col("cost") <= F.col("least") + NEAR)
-    best_so_far = F.min("route").over(Window.partitionBy(_PAIR).orderBy("cost"))
-    return near.withColumn("best", best_so_far).where("route = best").select(*_PAIR, "cost", "route.*")
+    per_cost = routes.groupBy(*_PAIR, "cost").agg(F.min(F.struct(ties)).alias("route"))
+    # Spark applies a rank limit before the shuffle too, so the many routes into a hub never meet in one task.
+    band = F.dense_rank().over(Window.partitionBy(_PAIR).orderBy(F.rint(F.col("cost") / NEAR)))
+    by_cost = Window.partitionBy(_PAIR).orderBy("cost")
+    wins = (F.col("cost") <= F.min("cost").over(by_cost) + NEAR) & (F.col("route") == F.min("route").over(by_cost))
+    lowest = per_cost.withColumn("band", band).where("band <= 2")
+    return lowest.withColumn("wins", wins).where("wins").select(*_PAIR, "cost", "route.*")
 
 
 def _store(routes: DataFrame, *, large: bool) -> tuple[Measured, Measured]:

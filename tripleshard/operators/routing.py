@@ -76,11 +76,11 @@ class Router:
         return self.links().union(self.attributes())
 
     def _by_subject(self, triples: DataFrame) -> DataFrame:
-        homes = self.homes.select(s="uri", homes="homes")
+        homes = self.homes.select(s="uri", s_homes="homes")
         owned = lookup(triples, homes, "s", "left", hot=self.graph.busy_subjects, distinct=True)
         per_class = class_homes(self.class_index).select(o="cls", class_homes="homes")
         routed = lookup(owned, per_class, "o", "left", hot=HotKeys(triples.select("o")))
-        partitions = F.when(is_type() & F.col("homes").isNotNull(), F.col("class_homes")).otherwise(F.col("homes"))
+        partitions = F.when(is_type(), F.expr("nvl2(s_homes, class_homes, NULL)")).otherwise(F.col("s_homes"))
         return routed.select(*TRIPLE, F.coalesce(partitions, F.array()).alias("partitions"))
 
 

@@ -48,7 +48,10 @@ FROM (SELECT DISTINCT plan_name FROM indexed) LEFT JOIN totals USING (plan_name)
 
 
 def design_quality(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """``plan_quality`` for the designs that this library would choose, to set beside that of given plans."""
+    """``plan_quality`` for the designs that this library would choose, to set beside that of given plans.
+
+    As with a plan, a design that has no fragment at all gives no row.
+    """
     graph = instance_graph(spark, data_dir)
     profile = Profile.compute(graph, read_table(spark, data_dir, "schema_triples"), with_link_count=True)
     return PlanComparison(graph, design_variants(Design(profile, k))).quality()
