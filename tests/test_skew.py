@@ -35,6 +35,12 @@ def test_chains_through_a_hub_share_its_ends(spark):
     assert plain_rows(counts) == [(FAN + 2, FAN + 1, FAN)]
 
 
+def test_a_hubs_ends_are_not_copied_for_each_set_of_tokens(spark, monkeypatch):
+    """As above, but each subject's own middle term is a token too, so no two subjects have the same set."""
+    monkeypatch.setattr(walks, "_MOST_INLINE_ITEMS", 1)
+    test_chains_through_a_hub_share_its_ends(spark)
+
+
 def test_nested_tokens_give_the_same_counts_as_listing_the_walks(spark, monkeypatch, either_join):
     monkeypatch.setattr(walks, "_MOST_INLINE_ITEMS", 2)
     rng, lengths = random.Random(5), {1: 3, 2: 2, 3: 1}

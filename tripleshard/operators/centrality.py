@@ -7,6 +7,8 @@ A schema whose measured size fits a task is copied to several tasks that each ta
 A larger one, and any instance graph, is searched by joins, so that no task ever sees all of it.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import lookup, sized, union_all
 from tripleshard.execution.numbering import with_dense_ids, with_unique_ids
-from tripleshard.execution.scratch import materialize, total_bytes
+from tripleshard.execution.scratch import Measured, materialize, total_bytes
 from tripleshard.execution.settings import TASK_BYTES
 from tripleshard.execution.tasks import cores, ship_with_tasks
 from tripleshard.operators.instance_graph import InstanceGraph
@@ -25,8 +27,9 @@ from tripleshard.operators.traversal import Arcs, breadth_first, simple_edges
 
 ship_with_tasks(__name__)
 
-# A graph is worth one more batch of sources for every so many of its edges.
+# So many edges are worth one more batch of a graph's sources, and one more task for a library of graphs.
 _EDGES_PER_BATCH = 512
+_EDGES_PER_TASK = 1_000_000
 
 # Sources times graph size that are searched at once, within a task and per core by joins.
 _TASK_CELLS = 1 << 19
@@ -87,24 +90,32 @@ def _path_shares(arcs: Arcs, sources: DataFrame) -> DataFrame:
     numbered = with_dense_ids(sources.selectExpr("id AS vertex")).df
     seeds = numbered.selectExpr(f"id DIV {_LANES} AS bundle", "vertex", *starts)
     levels = list(breadth_first(arcs, seeds, lanes, "sum"))[1:]
+    shares = union_all(seeds.selectExpr("vertex", "0D AS share"), *_pass_shares_back(arcs, levels, lanes))
+    return shares.where("share > 0").groupBy("vertex").agg(F.sum("share").alias("share"))
+
 
-    # On the way back a lane holds (1 + share) / paths, which is 1 / paths plus what the level below passes up.
-    shares, below = [seeds.selectExpr("vertex", "0D AS share")], None
-    gathered = [F.expr(f"sum({lane}) AS passed_{lane}") for lane in lanes]
-    offers = [f"1 / {lane} + coalesce(passed_{lane}, 0) AS {lane}" for lane in lanes]
-    share = " + ".join(f"coalesce({lane} * passed_{lane}, 0)" for lane in lanes)
-    for level in reversed(levels):
-        if below is None:
-            below = level.view(level.df.selectExpr(*_CELL, *(f"1 / {lane} AS {lane}" for lane in lanes)))
-            continue
-        passed = arcs.leaving(below.select(*_CELL, *lanes)).groupBy("bundle", F.expr("dst AS vertex")).agg(*gathered)
-        scored = level.df.join(passed.hint("merge"), _CELL, "left")
+def _pass_shares_back(arcs: Arcs, levels: list[Measured], lanes: list[str]) -> Iterator[DataFrame]:
+    """(vertex, share) for each level but the deepest, from levels whose lanes count shortest paths.
+
+    A vertex offers its neighbours one level up (1 + share) / paths, and its share is its paths times
+    what it is offered. Its own offer is therefore 1 / paths plus what it was offered.
+    """
+    if not levels:
+        return
+    gathered = [F.expr(f"sum({lane}) AS offered_{lane}") for lane in lanes]
+    offers = [f"1 / {lane} + coalesce(offered_{lane}, 0) AS {lane}" for lane in lanes]
+    share = " + ".join(f"coalesce({lane} * offered_{lane}, 0)" for lane in lanes)
+    *upper, deepest = levels
+    below = deepest.view(deepest.df.selectExpr(*_CELL, *(f"1 / {lane} AS {lane}" for lane in lanes)))
+    for level in reversed(upper):
+        offered = arcs.leaving(below.select(*_CELL, *lanes)).groupBy(F.expr("dst AS vertex"), "bundle").agg(*gathered)
+        scored = level.df.join(offered.hint("merge"), _CELL, "left")
         below = materialize(scored.selectExpr(*_CELL, *offers, f"{share} AS share"))
-        shares.append(below.df.select("vertex", "share"))
-    return union_all(*shares).where("share > 0").groupBy("vertex").agg(F.sum("share").alias("share"))
+        yield below.df.select("vertex", "share")
 
 
 def _shares_by_joins(pairs: DataFrame) -> DataFrame:
+    """Search from every vertex, in as many waves of sources as keep each wave's state within bounds."""
     pairs = materialize(pairs)
     vertices = with_unique_ids(pairs.df.selectExpr("graph", "explode(array(src, dst)) AS cls").distinct())
     encoded = pairs.df
@@ -126,11 +137,12 @@ def _shares_by_joins(pairs: DataFrame) -> DataFrame:
 
 
 def _shares_in_tasks(pairs: DataFrame, n_edges: int) -> DataFrame:
-    most_tasks = 2 * cores(pairs.sparkSession)
-    n_tasks = min(n_edges // _EDGES_PER_BATCH + 1, most_tasks)
-    batches = pairs.selectExpr(
-        "graph", "src", "dst", f"int(least(n_edges DIV {_EDGES_PER_BATCH} + 1, {most_tasks})) AS n_batches"
-    ).withColumn("batch", F.expr("explode(sequence(0, n_batches - 1))"))
+    """Give each batch of a graph's sources its own copy of the edges."""
+    most_batches = 2 * cores(pairs.sparkSession)
+    n_tasks = min(n_edges // _EDGES_PER_BATCH + 1, most_batches + n_edges // _EDGES_PER_TASK)
+    n_batches = f"int(least(n_edges DIV {_EDGES_PER_BATCH} + 1, {most_batches})) AS n_batches"
+    batches = pairs.selectExpr("graph", "src", "dst", n_batches)
+    batches = batches.withColumn("batch", F.expr("explode(sequence(0, n_batches - 1))"))
     # A graph's batches go to consecutive tasks, so that no task gets two of them.
     spread = batches.withColumn("task", F.expr(f"(pmod(hash(graph), {n_tasks}) + batch) % {n_tasks}"))
     schema = StructType([pairs.schema["graph"]]).add("cls", "string").add("share", "double")

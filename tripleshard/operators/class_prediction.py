@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import concurrently
-from tripleshard.execution.joins import lookup, sized, union_all
-from tripleshard.execution.scratch import materialize, spill
+from tripleshard.execution.joins import HotKeys, lookup, sized, union_all
+from tripleshard.execution.scratch import Measured, materialize
 from tripleshard.functions.terms import is_type
-from tripleshard.operators.instance_graph import InstanceGraph
+from tripleshard.operators.instance_graph import InstanceGraph, by_entity
 
 # One typed entity in so many, chosen by its checksum, is held out of training.
 HOLD_OUT_ONE_IN = 5
@@ -39,48 +39,53 @@ class Grades(NamedTuple):
 
 def suggest_classes(graph: InstanceGraph) -> tuple[DataFrame, Grades]:
     """(uri, held_out, predicted_cls) for untyped and held-out entities. Held-out classes only grade it."""
-    is_held_out = F.crc32(F.col("uri").cast("binary")) % HOLD_OUT_ONE_IN == 0
     outgoing = graph.triples.where(~is_type()).selectExpr("s AS uri", "p", "false AS incoming")
     stated, features = concurrently(
         graph.spark,
         lambda: graph.memberships.select("uri", "cls"),
-        lambda: spill(outgoing.union(graph.links.selectExpr("o", "p", "true")).distinct()).df,
+        lambda: materialize(outgoing.union(graph.links.selectExpr("o", "p", "true")).distinct()).df,
     )
+    is_held_out = F.crc32(F.col("uri").cast("binary")) % HOLD_OUT_ONE_IN == 0
     training, held_out = stated.where(~is_held_out), stated.df.where(is_held_out)
-
-    labelled = spill(lookup(features, training, "uri", "left")).df
+    busy = HotKeys(features.select("uri"))
     rules, commonest = concurrently(
-        graph.spark,
-        lambda: materialize(_learn_rules(labelled.where("cls IS NOT NULL"), lookup(features, training, "uri", "semi"))),
-        lambda: training.df.groupBy("cls").count().orderBy(F.desc("count"), "cls").first(),
+        graph.spark, lambda: materialize(_learn_rules(features, training, busy)), lambda: _commonest(training.df)
     )
-    commonest = commonest.cls if commonest else None
-
-    votes = lookup(labelled.where("cls IS NULL").drop("cls"), rules, _FEATURE, "left")
-    tallies = votes.groupBy("uri", "cls").agg(F.sum("evidence").alias("evidence"))
-    winner = F.min(F.when(F.col("cls").isNotNull(), F.struct(-F.col("evidence"), "cls")))["cls"]
-    suggestions = union_all(tallies, held_out.selectExpr("uri", "true AS held_out")).groupBy(F.xxhash64("uri"), "uri")
-    suggestions = suggestions.agg(
-        F.expr("bool_or(held_out IS NOT NULL) AS held_out"),
-        F.coalesce(winner, F.lit(commonest)).alias("predicted_cls"),
-    )
-    suggestions = materialize(suggestions.select("uri", "held_out", "predicted_cls"), n_held_out=F.count_if("held_out"))
-
-    graded = held_out.join(sized(suggestions), "uri")
-    hits, guesses = graded.agg(
-        F.expr("count_if(cls = predicted_cls)"), F.count_if(F.col("cls") == F.lit(commonest))
-    ).first()
-    n = suggestions.observed["n_held_out"]
-    return suggestions.df, Grades(n, hits / n if n else None, commonest, guesses / n if n else None)
+    unknown = lookup(features, training, "uri", "anti", hot=busy)
+    suggestions = materialize(_vote(unknown, rules, held_out, commonest), n_held_out=F.count_if("held_out"))
+    return suggestions.df, _grade(suggestions, held_out, commonest)
 
 
-def _learn_rules(examples: DataFrame, uses: DataFrame) -> DataFrame:
-    """(p, incoming, cls, evidence), from the training entities' features with and without their classes."""
-    hits = examples.groupBy(*_FEATURE, "cls").agg(F.count("*").alias("n_hits"))
-    totals = uses.groupBy(_FEATURE).agg(F.count("*").alias("n_uses"))
-    best = union_all(hits, totals).groupBy(_FEATURE).agg(
+def _learn_rules(features: DataFrame, training: Measured, busy: HotKeys) -> DataFrame:
+    """(p, incoming, cls, evidence) for each feature of some training entity."""
+    hits = lookup(features, training, "uri", hot=busy).groupBy(*_FEATURE, "cls").agg(F.count("*").alias("n_hits"))
+    uses = lookup(features, training, "uri", "semi", hot=busy).groupBy(_FEATURE).agg(F.count("*").alias("n_uses"))
+    per_feature = union_all(hits, uses).groupBy(_FEATURE)
+    best = per_feature.agg(
         F.expr("min(if(cls IS NULL, NULL, struct(-n_hits, cls))).cls AS cls"),
         F.expr(f"max(n_hits) / (max(n_uses) + {_PRIOR_MISSES}) AS precision"),
     )
     # Whole numbers add up the same in any order.
     return best.selectExpr(*_FEATURE, "cls", "bigint(-1e9 * log1p(-precision)) AS evidence")
+
+
+def _commonest(training: DataFrame) -> str | None:
+    top = training.groupBy("cls").count().orderBy(F.desc("count"), "cls").first()
+    return None if top is None else top.cls
+
+
+def _vote(features: DataFrame, rules: Measured, held_out: DataFrame, fallback: str | None) -> DataFrame:
+    """The class with the most evidence for each entity that has features or is held out."""
+    tallies = lookup(features, rules, _FEATURE, "left").groupBy("uri", "cls").agg(F.sum("evidence").alias("evidence"))
+    winner = F.expr("min(if(cls IS NULL, NULL, struct(-evidence, cls))).cls")
+    entities = by_entity(union_all(tallies, held_out.selectExpr("uri", "true AS held_out")))
+    return entities.agg(
+        F.expr("bool_or(held_out IS NOT NULL) AS held_out"), F.coalesce(winner, F.lit(fallback)).alias("predicted_cls")
+    ).drop("uri_hash")
+
+
+def _grade(suggestions: Measured, held_out: DataFrame, commonest: str | None) -> Grades:
+    n = suggestions.observed["n_held_out"]
+    rates = (F.try_divide(F.count_if(F.col("cls") == guess), F.lit(n)) for guess in (F.col("predicted_cls"), commonest))
+    hit_rate, commonest_hit_rate = held_out.join(sized(suggestions), "uri").agg(*rates).first()
+    return Grades(n, hit_rate, commonest, commonest_hit_rate)

@@ -2,14 +2,15 @@
 
 The steps are taken backwards, keeping the ends that each term leads to. Handing a hub's ends to each of
 its predecessors would take quadratic space, so a term with many ends is set aside and handed on as one
-token. Subjects that end up with the same tokens share a single expansion of them.
+token. Subjects with the same tokens share the work of resolving them, and the ends of the largest token
+are counted once and only ever probed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import lookup, union_all
-from tripleshard.execution.scratch import materialize
+from tripleshard.execution.scratch import Measured, materialize
 from tripleshard.functions.terms import digest
 
 # A term that leads to more items than this is handed on as a token.
@@ -17,9 +18,12 @@ _MOST_INLINE_ITEMS = 64
 
 # An item is a final object, or the token of a term as it stands before the step that is its level.
 _FINAL = -1
+_IS_TOKEN = f"level != {_FINAL}"
 
 _START = ["pattern_id", "s"]
 _ITEM = ["level", "item"]
+_TOKEN_SET = ["pattern_id", "low", "high"]
+_OWNER = ["pattern_id", "owner_level", "owner"]
 
 
 def count_walks(steps: list[DataFrame]) -> DataFrame:
@@ -27,40 +31,64 @@ def count_walks(steps: list[DataFrame]) -> DataFrame:
 
     A step has distinct rows (pattern_id, s, o, last); ``last`` marks the patterns that end with it.
     """
-    onward, set_aside = None, {}
-    for level in reversed(range(len(steps))):
-        edges = steps[level].select(*_START, "o", "last")
-        reach = edges.where("last").selectExpr(*_START, f"{_FINAL} AS level", "o AS item", "1L AS n")
-        if onward is not None:
-            further = onward.select("pattern_id", *_ITEM, "n", o="s")
-            continued = lookup(edges.where("NOT last"), further, ["pattern_id", "o"])
-            reach = reach.union(continued.groupBy(*_START, *_ITEM).agg(F.sum("n")))
-        onward = materialize(reach)
-        totals = onward.df.groupBy(_START).agg(F.sum("n").alias("n_walks"), F.count("*").alias("n_ends"))
-        if level and (hubs := materialize(totals.where(F.col("n_ends") > _MOST_INLINE_ITEMS))).rows:
-            set_aside[level] = lookup(onward.df, hubs, _START, "semi")
+    reach, set_aside = None, []
+    for level in range(len(steps) - 1, 0, -1):
+        reach = _step_back(steps[level], reach)
+        hubs = materialize(_totals(reach.df).where(F.col("n_ends") > _MOST_INLINE_ITEMS))
+        if hubs.rows:
+            items = lookup(reach.df, hubs, _START, "semi")
+            set_aside.insert(0, items.selectExpr("pattern_id", f"{level} AS owner_level", "s AS owner", *_ITEM))
             tokens = hubs.df.selectExpr(*_START, f"{level} AS level", "s AS item", "n_walks AS n")
-            onward = onward.view(lookup(onward.df, hubs, _START, "anti").unionByName(tokens))
-    return _resolve_tokens(onward.df, set_aside) if set_aside else totals
+            reach = reach.view(lookup(reach.df, hubs, _START, "anti").unionByName(tokens))
+    reach = _step_back(steps[0], reach).df
+    return _totals_with_tokens(reach, set_aside) if set_aside else _totals(reach)
 
 
-def _resolve_tokens(reach: DataFrame, set_aside: dict[int, DataFrame]) -> DataFrame:
-    """A subject's ends are those behind its set of tokens, and its own that are not among them."""
-    is_token = F.col("level") != _FINAL
+def _step_back(step: DataFrame, onward: Measured | None) -> Measured:
+    """(pattern_id, s, level, item, n): the walks from each subject of a step to each item."""
+    edges = step.select(*_START, "o", "last")
+    reach = edges.where("last").selectExpr(*_START, f"{_FINAL} AS level", "o AS item", "1L AS n")
+    if onward is None:
+        return materialize(reach)
+    continued = lookup(edges.where("NOT last"), onward.select("pattern_id", *_ITEM, "n", o="s"), ["pattern_id", "o"])
+    return materialize(reach.union(continued.groupBy(*_START, *_ITEM).agg(F.sum("n"))))
+
+
+def _totals(reach: DataFrame) -> DataFrame:
+    return reach.groupBy(_START).agg(F.sum("n").alias("n_walks"), F.count("*").alias("n_ends"))
+
+
+def _totals_with_tokens(reach: DataFrame, set_aside: list[DataFrame]) -> DataFrame:
+    """A subject's ends are those of its largest token, the others' beyond these, and its own beyond both."""
     # A set of tokens is named by the XOR of their digests, so it never has to be collected.
-    low, high = (F.bit_xor(F.when(is_token, half).otherwise(0)) for half in digest(*_ITEM))
-    subjects = reach.groupBy(_START).agg(F.sum("n").alias("n_walks"), low.alias("low"), high.alias("high"))
-    subjects = materialize(subjects)
-    token_set = ["pattern_id", "low", "high"]
-    named = lookup(reach, subjects.select("s", *token_set), _START)
-
-    behind = materialize(named.where(is_token).select(*token_set, *_ITEM).distinct())
-    for level, items in sorted(set_aside.items()):
-        due = behind.where(F.col("level") == level).select(*token_set, s="item")
-        expanded = lookup(items, due, _START).select(*token_set, *_ITEM)
-        behind = materialize(behind.df.where(F.col("level") != level).union(expanded).distinct())
-
-    own = lookup(named.where(~is_token), behind, [*token_set, *_ITEM], "anti").selectExpr(*_START, "1L AS n_ends")
-    shared = lookup(subjects.df, behind.df.groupBy(token_set).agg(F.count("*").alias("n_ends")), token_set, "left")
-    totals = union_all(shared, own).groupBy(_START)
+    low, high = (F.bit_xor(F.when(F.expr(_IS_TOKEN), half).otherwise(0)) for half in digest(*_ITEM))
+    subjects = materialize(reach.groupBy(_START).agg(F.sum("n").alias("n_walks"), low.alias("low"), high.alias("high")))
+    reach = lookup(reach, subjects.select("s", *_TOKEN_SET), _START)
+    tokens = _with_nested_tokens(reach.where(_IS_TOKEN), set_aside)
+
+    ends = materialize(union_all(*set_aside).where(f"NOT {_IS_TOKEN}").drop("level"))
+    sizes = lookup(tokens, ends.df.groupBy(_OWNER).agg(F.count("*").alias("n_ends")), _OWNER)
+    largest = sizes.groupBy(_TOKEN_SET).agg(F.expr("max(struct(n_ends, owner_level, owner)) AS largest"))
+    largest = materialize(largest.select(*_TOKEN_SET, "largest.*"))
+
+    def beyond_largest(items: DataFrame) -> DataFrame:
+        return lookup(lookup(items, largest, _TOKEN_SET, "left"), ends, [*_OWNER, "item"], "anti").select(items.columns)
+
+    smaller = lookup(tokens, largest, [*_TOKEN_SET, "owner_level", "owner"], "anti")
+    others = materialize(beyond_largest(lookup(ends.df, smaller, _OWNER).select(*_TOKEN_SET, "item").distinct()))
+    own = beyond_largest(lookup(reach.where(f"NOT {_IS_TOKEN}"), others, [*_TOKEN_SET, "item"], "anti"))
+
+    per_set = union_all(largest.df, others.df.withColumn("n_ends", F.lit(1))).groupBy(_TOKEN_SET)
+    shared = lookup(subjects.df, per_set.agg(F.sum("n_ends").alias("n_ends")), _TOKEN_SET, "left")
+    totals = union_all(shared, own.withColumn("n_ends", F.lit(1))).groupBy(_START)
     return totals.agg(F.sum("n_walks").alias("n_walks"), F.sum("n_ends").alias("n_ends"))
+
+
+def _with_nested_tokens(held: DataFrame, set_aside: list[DataFrame]) -> DataFrame:
+    """Each token set with every owner in it, or among the items of one that is. Earlier steps come first."""
+    as_owner = [*_TOKEN_SET, "level AS owner_level", "item AS owner"]
+    tokens = materialize(held.selectExpr(*as_owner).distinct())
+    for items in set_aside[:-1]:
+        nested = lookup(items.where(_IS_TOKEN), tokens, _OWNER).selectExpr(*as_owner)
+        tokens = materialize(tokens.df.union(nested).distinct())
+    return tokens.df
