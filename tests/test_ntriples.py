@@ -67,7 +67,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 def test_written_text_keeps_one_triple_per_line(spark, tmp_path):
     plain = [("<a,b>", "<p>", "<c d>"), ("<é>", "<p>", '"x. "@en')]
-    write_ntriples(table(spark, [*plain, ("<a b>", "<p>", '"two\nlines"')]), str(tmp_path))
+    write_ntriples(table(spark, [*plain, ("<a b>", "<p>", '"two\nlines"')]), str(tmp_path), "append")
     assert_same_rows(read_ntriples(spark, str(tmp_path)), [*plain, ("<a\\u0020b>", "<p>", '"two\\u000Alines"')])
 
 

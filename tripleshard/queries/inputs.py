@@ -46,6 +46,7 @@ WITH triples AS ({triples}),
 types AS (SELECT * FROM triples WHERE p = '{RDF_TYPE}'),
 literals AS (SELECT * FROM triples WHERE p <> '{RDF_TYPE}' AND contains(o, '"')),
 links AS (SELECT DISTINCT * FROM triples WHERE p <> '{RDF_TYPE}' AND NOT contains(o, '"')),
+classes AS (SELECT s, o, count(*) AS n FROM types GROUP BY ALL),
 linked AS (SELECT s AS uri FROM links UNION SELECT o FROM links),
 edges AS (SELECT DISTINCT s AS src, p, o AS dst FROM schema_triples WHERE {COMPLETE_SQL}),
 indexed AS (

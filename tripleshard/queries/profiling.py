@@ -37,8 +37,8 @@ def link_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINK_STATISTICS_SQL = f"""{with_graph()}
-SELECT a.o AS src_class, l.p, b.o AS dst_class, count(*) AS n_links, count(DISTINCT l.o) AS n_objects
-FROM links l JOIN types a ON a.s = l.s JOIN types b ON b.s = l.o GROUP BY ALL
+SELECT a.o AS src_class, l.p, b.o AS dst_class, sum(a.n * b.n)::bigint AS n_links, count(DISTINCT l.o) AS n_objects
+FROM links l JOIN classes a ON a.s = l.s JOIN classes b ON b.s = l.o GROUP BY ALL
 """
 
 
@@ -65,7 +65,7 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 SCHEMA_CONFORMANCE_SQL = f"""{with_graph()},
 checked AS (
     SELECT l.p, bool_or(a.s IS NULL OR b.s IS NULL) AS untyped, bool_or(e.p IS NOT NULL) AS declared
-    FROM links l LEFT JOIN types a ON a.s = l.s LEFT JOIN types b ON b.s = l.o
+    FROM links l LEFT JOIN classes a ON a.s = l.s LEFT JOIN classes b ON b.s = l.o
     LEFT JOIN edges e ON e.src = a.o AND e.p = l.p AND e.dst = b.o
     GROUP BY l.s, l.p, l.o)
 SELECT p, count(*) AS n_links, count(*) FILTER (untyped) AS n_untyped,

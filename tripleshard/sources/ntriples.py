@@ -26,8 +26,9 @@ def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(spark.read.text(path).selectExpr("value AS line"))
 
 
-def write_ntriples(triples: DataFrame, path: str) -> None:
-    triples.select(format_line(*map(F.col, TRIPLE))).write.mode("overwrite").text(path)
+def write_ntriples(triples: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one line per triple, in one of Spark's save modes."""
+    triples.select(format_line(*map(F.col, TRIPLE))).write.mode(mode).text(path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,10 +51,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(sized(shifts), block).selectExpr("file_name", "position + shift AS line_no", "line")
 
 
-def validate_lines(lines: DataFrame, triples_path: str, quarantine_path: str) -> DataFrame:
+def validate_lines(lines: DataFrame, triples_path: str, quarantine_path: str, mode: str = "errorifexists") -> DataFrame:
     """Store the triples of sound lines, and quarantine faulty ones with their position and reason.
 
-    ``lines`` has file_name, line_no and line. Returns the quarantine.
+    ``lines`` has file_name, line_no and line, and ``mode`` is a save mode of Spark. Returns the quarantine.
     """
     spark = lines.sparkSession
     reason = line_fault(*map(F.col, ["trimmed", *TRIPLE]))
@@ -62,8 +63,8 @@ def validate_lines(lines: DataFrame, triples_path: str, quarantine_path: str) ->
     faulty = checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
     concurrently(
         spark,
-        lambda: sound.write.parquet(triples_path, mode="overwrite"),
-        lambda: faulty.write.parquet(quarantine_path, mode="overwrite"),
+        lambda: sound.write.parquet(triples_path, mode=mode),
+        lambda: faulty.write.parquet(quarantine_path, mode=mode),
     )
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
 
