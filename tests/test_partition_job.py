@@ -58,8 +58,8 @@ def test_a_profile_made_on_its_own_serves_a_later_run(spark, odd_job, odd, tmp_p
 def test_a_stopped_run_is_finished_from_its_stored_profile(spark, job, monkeypatch):
     write = Layout.write
 
-    def stop_midway(layout, placed):
-        write(layout, placed.df.selectExpr("partition_id + 1 AS partition_id", "s", "p", "o"))
+    def stop_midway(layout, placed, triples, **counters):
+        write(layout, placed.selectExpr("partition_id + 1 AS partition_id", "s", "p", "o"))
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -86,7 +86,11 @@ def test_a_rerun_on_changed_files_profiles_them_afresh(job, tmp_path):
 
 def test_a_lossless_store_that_lacks_a_triple_is_not_completed(spark, job, monkeypatch):
     write = Layout.write
-    monkeypatch.setattr(Layout, "write", lambda layout, rows: write(layout, rows.df.where(rows.df.s != iri("e1"))))
+
+    def lose_a_triple(layout, placed, triples, **counters):
+        return write(layout, placed.where(placed.s != iri("e1")), triples, **counters)
+
+    monkeypatch.setattr(Layout, "write", lose_a_triple)
     with pytest.raises(OSError, match="in 1 triples"):
         replace(job, lossless=True).run()
     with pytest.raises(FileNotFoundError):

@@ -22,8 +22,8 @@ def test_placement_shuffles_attributes_once_and_links_twice(spark, data_root):
         plan = executed_plan(placement.place_triples(spark, f"{data_root}/sf0.01"))
     assert plan.count("FileScan") == 2
     assert plan.count("ShuffledHashJoin") == 3
-    # Three shuffles of triples, and two of homes, one of which serves two joins.
-    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 5
+    # Three shuffles of triples, and one of homes that serves all three joins.
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 4
     assert not re.search("NestedLoop|Cartesian|Python|Arrow|SinglePartition", plan)
 
 

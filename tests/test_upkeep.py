@@ -58,6 +58,16 @@ def source(spark, tmp_path):
     return source
 
 
+@pytest.mark.parametrize("n_counters", [256, 1], ids=["counted_while_written", "counted_afterwards"])
+def test_a_new_store_has_its_indexes_and_sizes(spark, tmp_path, monkeypatch, n_counters):
+    monkeypatch.setattr("tripleshard.sources.store._MOST_COUNTERS", n_counters)
+    monkeypatch.setattr("tripleshard.sources.layout._FEW_TRIPLES", 0)
+    store = PartitionStore(spark, str(tmp_path))
+    for triples in (TRIPLES, []):
+        store.write(Router(InstanceGraph(table(spark, triples)), index_table(spark, INDEX)))
+        assert_store_holds(store, triples, INDEX)
+
+
 def test_late_and_repeated_changes_never_undo_newer_ones(spark, tmp_path):
     a, b, c = link("a", "x"), link("b", "x"), link("c", "x")
     invalid = [change(8, "ADD", c, 9), change(9, "add", (None, *c[1:]), 9)]
@@ -96,7 +106,7 @@ def test_a_stopped_refresh_is_finished_by_the_next(spark, store, source, monkeyp
     assert_store_holds(store, edited(TRIPLES, FEED + later), INDEX)
 
 
-@pytest.mark.parametrize("store", [{"by_predicate": False}, {}], ids=["by_partition", "by_predicate"], indirect=True)
+@pytest.mark.parametrize("store", [{"by_predicate": False}, {}, {"lossless": True}], ids=str, indirect=True)
 def test_a_migration_ends_at_the_new_plan_and_is_repeatable(spark, store):
     index = {iri("A"): {7}, iri("B"): {1}, iri("C"): {1}, iri("D"): {2}}
     graph = InstanceGraph(table(spark, TRIPLES))

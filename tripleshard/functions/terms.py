@@ -36,7 +36,9 @@ def is_literal() -> Column:
 
 def is_link() -> Column:
     """Whether the row's triple joins two entities."""
-    return ~is_type() & ~is_quoted(F.col("o"))
+    # Spark would copy a condition on ``o`` alone to any table joined to it, and could then no longer
+    # shuffle or broadcast that table once for both ends of the links.
+    return ~is_type() & (triple_kind() == "link")
 
 
 def triple_kind() -> Column:
@@ -55,11 +57,7 @@ def digest(*columns: str) -> list[Column]:
 
 def predicate_key(predicate: Column) -> Column:
     """The predicate in lower case, with an underscore for all but ASCII letters and digits."""
-    keep = F.lit(None).cast("string")
-    # On ASCII text, mask does the same as the regular expression at a fraction of the cost.
-    masked = F.mask(predicate, keep, keep, keep, F.lit("_"))
-    replaced = F.regexp_replace(predicate, "[^A-Za-z0-9]", "_")
-    return F.lower(F.when(F.octet_length(predicate) == F.length(predicate), masked).otherwise(replaced))
+    return F.lower(F.regexp_replace(predicate, "[^A-Za-z0-9]", "_"))
 
 
 def folder_key(predicate: Column) -> Column:
@@ -68,4 +66,5 @@ def folder_key(predicate: Column) -> Column:
 
 
 def is_too_long(predicate: Column) -> Column:
-    return F.length(predicate) >= PREDICATE_LIMIT
+    """Whether a predicate cannot name a folder. Its size in bytes, which takes no counting, rules out most."""
+    return (F.octet_length(predicate) >= PREDICATE_LIMIT) & (F.length(predicate) >= PREDICATE_LIMIT)

@@ -11,6 +11,7 @@ from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import HotKeys, lookup, sized
 from tripleshard.execution.scratch import Measured, materialize, spill
 from tripleshard.functions.terms import RDF_TYPE, TRIPLE, folder_key, is_type
+from tripleshard.operators.routing import lowest_partitions
 from tripleshard.operators.walks import count_walks
 from tripleshard.sources.store import PartitionStore
 
@@ -69,29 +70,23 @@ def describe(store: PartitionStore, lookups: DataFrame) -> DataFrame:
     """
     requested = lookups.groupBy("uri").agg(F.count("*").alias("n_lookups"))
     classes = store.read_table("node_index").join(sized(requested), "uri")
-    classes = materialize(lookup(classes, _lowest_partitions(store), "cls").withColumnRenamed("uri", "s")).df
+    classes = lookup(classes, lowest_partitions(store.read_table("class_index")), "cls")
+    classes = materialize(classes.withColumnRenamed("uri", "s")).df
     homes = materialize(classes.groupBy("s", "n_lookups").agg(F.min("partition_id").alias("partition_id")))
     stored = store.partitions.read(homes.df.select("partition_id")).where(~is_type())
     types = classes.select("s", F.lit(RDF_TYPE), "cls", "n_lookups")
     return lookup(stored, homes, _SUBJECT).select(*TRIPLE, "n_lookups").union(types)
 
 
-def _lowest_partitions(store: PartitionStore) -> DataFrame:
-    return store.read_table("class_index").groupBy("cls").agg(F.min("partition_id").alias("partition_id"))
-
-
 def _anchor(store: PartitionStore, patterns: DataFrame) -> Measured:
     """The answerable patterns, each with one partition of its class."""
     usable = well_formed(patterns).select("pattern_id", "cls", "predicates")
-    return materialize(lookup(usable, _lowest_partitions(store), "cls"))
+    return materialize(lookup(usable, lowest_partitions(store.read_table("class_index")), "cls"))
 
 
 def _subjects(store: PartitionStore, anchored: Measured) -> Measured:
     """(partition_id, cls, s) for the entities of the patterns' classes."""
-    folders = anchored.df.select("partition_id", folder_key(F.lit(RDF_TYPE)).alias("p_key"))
-    types = store.partitions.read(folders).where(is_type()).selectExpr("partition_id", "o AS cls", "s")
-    classes = anchored.view(anchored.df.select("partition_id", "cls").distinct())
-    return materialize(lookup(types, classes, ["partition_id", "cls"], "semi"))
+    return materialize(store.members(anchored.view(anchored.df.select("partition_id", "cls").distinct())))
 
 
 def _inside_one_partition(store: PartitionStore, patterns: DataFrame) -> tuple[Measured, Measured, DataFrame]:

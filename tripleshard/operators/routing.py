@@ -28,6 +28,11 @@ def class_homes(class_index: Measured) -> Measured:
     return class_index.view(class_index.df.groupBy("cls").agg(F.expr(_HOMES)))
 
 
+def lowest_partitions(class_index: DataFrame) -> DataFrame:
+    """(cls, partition_id): one partition for each class. Any one of them holds all that is stored about it."""
+    return class_index.groupBy("cls").agg(F.min("partition_id").alias("partition_id"))
+
+
 def homes_of(memberships: DataFrame, class_index: Table) -> DataFrame:
     """(uri, homes) for each entity among the rows (uri, cls) that has an indexed class."""
     return _keyed_homes(memberships, class_index).select("uri", "homes")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import lookup
-from tripleshard.execution.scratch import Table, materialize
+from tripleshard.execution.scratch import materialize
 from tripleshard.functions.terms import TRIPLE, digest, is_too_long, predicate_key
-from tripleshard.operators.instance_graph import InstanceGraph
-from tripleshard.operators.schema_graph import vertices_of
+from tripleshard.operators.instance_graph import InstanceGraph, by_entity
+from tripleshard.operators.schema_graph import encoded_edges, numbered_vertices
 
 LINK_KIND = ["src_class", "p", "dst_class"]
 LINK_STATISTICS_SCHEMA = "src_class string, p string, dst_class string, n_links bigint, n_objects bigint"
@@ -70,23 +70,32 @@ def schema_of(link_kinds: DataFrame) -> DataFrame:
     return link_kinds.select(LINK_KIND).toDF(*TRIPLE)
 
 
-def check_conformance(graph: InstanceGraph, schema_edges: Table) -> DataFrame:
-    """Per predicate, its distinct links split into untyped, declared by the schema, and undeclared."""
-    edges = materialize(schema_edges)
-    # All classes outside the schema count as one, so an entity has at most a row per schema vertex.
-    known = vertices_of(edges.df).selectExpr("uri AS cls", "uri AS known")
-    classes = lookup(graph.stated_classes, known, "cls", "left").selectExpr("uri", "known AS cls", "true AS typed")
-    declared = edges.view(edges.df.selectExpr("src AS s_cls", "p", "dst AS o_cls", "true AS declared"))
-    pairings = lookup(graph.with_ends(classes.distinct(), "left"), declared, ["s_cls", "p", "o_cls"], "left")
-    links = pairings.groupBy(TRIPLE).agg(
-        F.expr("bool_or(s_typed IS NULL OR o_typed IS NULL) AS untyped"),
-        F.expr("bool_or(declared IS NOT NULL) AS declared"),
+def check_conformance(graph: InstanceGraph, schema_edges: DataFrame) -> DataFrame:
+    """Per predicate, its distinct links split into untyped, declared by the schema, and undeclared.
+
+    Links are tallied by the sets of classes at their ends, and each tally is checked once. The classes of
+    two ends are never paired.
+    """
+    vertices = numbered_vertices(schema_edges)
+    stated = lookup(graph.stated_classes, vertices.select("id", cls="uri"), "cls", "left")
+    # Both kinds of set hold ids of schema vertices only, so the schema bounds their size.
+    classes = by_entity(stated).agg(F.sort_array(F.collect_set("id")).alias("classes")).select("uri", "classes")
+    targets = encoded_edges(schema_edges, vertices).groupBy("src_id", "p").agg(F.collect_set("dst_id").alias("targets"))
+    classes, targets = concurrently(graph.spark, lambda: materialize(classes), lambda: materialize(targets))
+
+    tallies = graph.with_ends(classes, "left").groupBy("p", "s_classes", "o_classes").agg(F.count("*").alias("n"))
+    per_class = lookup(tallies.withColumn("src_id", F.explode_outer("s_classes")), targets, ["src_id", "p"], "left")
+    standing = (
+        F.when(F.expr("s_classes IS NULL OR o_classes IS NULL"), "untyped")
+        .when(F.bool_or(F.arrays_overlap("targets", "o_classes")), "declared")
+        .otherwise("undeclared")
     )
-    return links.groupBy("p").agg(
-        F.expr("count(*) AS n_links"),
-        F.expr("count_if(untyped) AS n_untyped"),
-        F.expr("count_if(declared) AS n_declared"),
-        F.expr("count_if(NOT untyped AND NOT declared) AS n_undeclared"),
+    checked = per_class.groupBy(tallies.columns).agg(standing.alias("standing"))
+    return checked.groupBy("p").agg(
+        F.expr("sum(n) AS n_links"),
+        F.expr("sum(if(standing = 'untyped', n, 0)) AS n_untyped"),
+        F.expr("sum(if(standing = 'declared', n, 0)) AS n_declared"),
+        F.expr("sum(if(standing = 'undeclared', n, 0)) AS n_undeclared"),
     )
 
 

@@ -137,7 +137,9 @@ def current_store(spark: SparkSession, data_dir: str, *, by_predicate: bool = Tr
 
 def write_predicate_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the triples in folders by partition and predicate, and return them as read back."""
-    return current_store(spark, data_dir).partitions.read()
+    router, layout = plan_router(spark, data_dir), Layout(spark, scratch_path(spark, "partitions"))
+    layout.write(copies(router.triples()), router.graph.triples)
+    return layout.read()
 
 
 PREDICATE_LAYOUT_SQL = f"""{with_graph()}

@@ -1,6 +1,7 @@
 """Placed triples as plain Parquet, in folders by partition or by partition and predicate."""
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ _EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
 # Beyond this many folders, listing the whole layout is cheaper than looking for each.
 _MOST_NAMED_FOLDERS = 4096
 
+# Up to so many triples, opening the files is most of the work of writing them.
+_FEW_TRIPLES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -42,17 +46,23 @@ class Layout:
         """Whether the row's predicate is one that this layout stores."""
         return ~is_too_long(F.col("p")) if self.by_predicate and not self.keep_long_predicates else F.lit(True)
 
-    def write(self, placed: Table) -> None:
-        """Replace everything by the rows (partition_id, s, p, o)."""
-        small = isinstance(placed, Measured) and placed.fits_one_task
-        rows = self._storable(placed.df if isinstance(placed, Measured) else placed)
-        if self.by_predicate and small:
-            # Opening files is most of the work, so the folders are shared out among all cores.
-            rows = rows.repartition(cores(self.spark), *self.levels)
-        elif self.by_predicate:
-            # Gathers each folder's rows, and splits a dominant folder over as many tasks as it needs.
-            rows = rows.hint("rebalance", *self.levels)
+    def write(self, placed: DataFrame, triples: DataFrame | None = None, **aggregates: Column) -> dict[str, Any]:
+        """Replace everything by the rows (partition_id, s, p, o), and return the aggregates over all of them.
+
+        A layout by predicate first scans for the predicates. Pass the ``triples`` that the rows are copies
+        of, so that the placement is not computed for that as well.
+        """
+        seen = Observation()
+        aggregates = [column.alias(name) for name, column in {"n_rows": F.count("*"), **aggregates}.items()]
+        if self.by_predicate:
+            keys = _folder_keys(placed if triples is None else triples)
+            # Observed after the shuffle, in the stage where Spark counts a retried task once.
+            rows = self._gathered(placed, keys.observed["n_triples"]).observe(seen, *aggregates)
+            rows = self._storable(rows, keys)
+        else:
+            rows = placed.observe(seen, *aggregates)
         self._save(rows, "static")
+        return seen.get
 
     def read(self, folders: DataFrame | None = None) -> DataFrame:
         """The stored rows. ``folders`` names the values of partition_id, p_key or both that are needed.
@@ -71,7 +81,8 @@ class Layout:
         again changes nothing.
         """
         moves = materialize(moves)
-        moves = moves.view(self._storable(moves.df))
+        if self.by_predicate:
+            moves = materialize(self._storable(moves.df, _folder_keys(moves.df)))
         touched = materialize(moves.df.select(self.levels).distinct())
         if not touched.rows:
             return
@@ -86,12 +97,22 @@ class Layout:
             if folder not in filled:
                 moves.df.select(TRIPLE).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
-    def _storable(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.takes()).withColumn("p_key", folder_key(F.col("p"))) if self.by_predicate else rows
+    def _storable(self, rows: DataFrame, keys: Measured) -> DataFrame:
+        """The rows that are stored, with their ``p_key``. Looking it up is far cheaper than deriving it per row."""
+        rows = rows.where(self.takes())
+        if keys.broadcastable:
+            return rows.join(sized(keys), "p", "left")
+        return rows.withColumn("p_key", folder_key(F.col("p")))
+
+    def _gathered(self, placed: DataFrame, n_triples: int) -> DataFrame:
+        """Bring each folder's rows together. Rebalancing splits a dominant folder over as many tasks as it needs."""
+        if n_triples <= _FEW_TRIPLES:
+            return placed.repartition(cores(self.spark), "partition_id", "p")
+        return placed.hint("rebalance", "partition_id", "p")
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode).partitionBy(self.levels)
-        writer.parquet(self.path, mode="overwrite")
+        writer = rows.select(*self.levels, *TRIPLE).write.option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(self.levels).parquet(self.path, mode="overwrite")
 
     def _folder_name(self) -> Column:
         key = f" || '/p_key=' || if(p_key = '', '{_EMPTY_KEY}', p_key)" if self.by_predicate else ""
@@ -108,3 +129,9 @@ class Layout:
             below = f"/p_key={row.p_key or _EMPTY_KEY}" if "p_key" in row and self.by_predicate else ""
             paths += [f"{self.path}/{top}{below}" for top in tops]
         return [path for path in sorted(set(paths)) if files.exists(self.spark, path)]
+
+
+def _folder_keys(triples: DataFrame) -> Measured:
+    """(p, p_key) for each predicate. ``n_triples`` is observed."""
+    keys = triples.groupBy("p").count().withColumn("p_key", folder_key(F.col("p")))
+    return materialize(keys, n_triples=F.expr("coalesce(sum(count), 0)")).select("p", "p_key")

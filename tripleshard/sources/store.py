@@ -4,14 +4,16 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripleshard.execution.concurrency import concurrently
-from tripleshard.execution.scratch import Measured, Table, spill
-from tripleshard.functions.terms import TRIPLE, digest
-from tripleshard.operators.routing import Router, copies, index_nodes, partition_sizes
+from tripleshard.execution.joins import lookup
+from tripleshard.execution.scratch import Measured, Table
+from tripleshard.functions.terms import RDF_TYPE, TRIPLE, digest, folder_key, is_type
+from tripleshard.operators.routing import OVERFLOW_PARTITION, Router, copies, lowest_partitions, partition_sizes
 from tripleshard.sources.layout import PLACED_SCHEMA, Layout
 from tripleshard.sources.manifest import read_manifest, write_manifest, writing
 from tripleshard.sources.text_tables import read_pairs, write_pairs
@@ -26,6 +28,9 @@ _TABLES = {
     "moves": f"action string, {PLACED_SCHEMA}",
 }
 
+# Up to so many partitions are counted while they are written, each by an aggregate of its own.
+_MOST_COUNTERS = 256
+
 
 @dataclass(frozen=True)
 class PartitionStore:
@@ -56,17 +61,25 @@ class PartitionStore:
         return self._manifest()["source_batches"]
 
     def write(self, router: Router, **tables: DataFrame) -> None:
-        """Replace the store by what the router places, with any further tables. Routing runs once."""
-        routed = spill(router.triples())
-        placed = copies(routed.df, keep_unplaced=self.lossless)
-        tables["class_index"], tables["node_index"] = router.class_index.df, index_nodes(routed.df)
-        tables["partition_sizes"] = partition_sizes(placed)
+        """Replace the store by what the router places, with any further tables.
+
+        The triples are routed straight into their files, and the node index is read off the type triples there.
+        """
+        index = router.class_index
         layout = {"by_predicate": self.by_predicate, "lossless": self.lossless}
         with writing(self.spark, self.path, **layout, source_batches=0, pending=[]):
-            concurrently(self.spark, partial(self.partitions.write, routed.view(placed)), *self._writers(tables))
+            writers = self._writers({"class_index": index.df, **tables})
+            sizes, *_ = concurrently(self.spark, partial(self._write_partitions, router), *writers)
+            nodes = self.members(index.view(lowest_partitions(index.df))).selectExpr("s AS uri", "cls")
+            concurrently(self.spark, *self._writers({"partition_sizes": sizes, "node_index": nodes}))
             if self.lossless:
                 self._check_holds(router.graph.triples)
-        routed.release()
+
+    def members(self, classes: Measured) -> DataFrame:
+        """(partition_id, cls, s): the entities of some classes (partition_id, cls), each read in that partition."""
+        folders = classes.df.select("partition_id", folder_key(F.lit(RDF_TYPE)).alias("p_key"))
+        types = self.partitions.read(folders).where(is_type()).selectExpr("partition_id", "o AS cls", "s")
+        return lookup(types, classes, ["partition_id", "cls"], "semi")
 
     def update(self, moves: Measured, tables: dict[str, DataFrame], **properties: Any) -> None:
         """Apply moves to the partitions and replace some of the tables.
@@ -111,6 +124,19 @@ class PartitionStore:
     def _writers(self, tables: dict[str, DataFrame]) -> list[partial]:
         return [partial(self.write_table, name, table) for name, table in tables.items()]
 
+    def _write_partitions(self, router: Router) -> DataFrame:
+        """Write the placed triples and return their sizes, which takes a second pass only for very many partitions."""
+        placed = copies(router.triples(), keep_unplaced=self.lossless)
+        named = router.class_index.df.select("partition_id").distinct().take(_MOST_COUNTERS + 1)
+        if len(named) > _MOST_COUNTERS:
+            self.partitions.write(placed, router.graph.triples)
+            return partition_sizes(placed)
+        ids = sorted({OVERFLOW_PARTITION, *(row.partition_id for row in named)})
+        counters = {str(partition): F.count_if(F.col("partition_id") == partition) for partition in ids}
+        counts = self.partitions.write(placed, router.graph.triples, **counters)
+        sizes = pa.table({"partition_id": ids, "n_triples": [counts[name] for name in counters]})
+        return self.spark.createDataFrame(sizes).where("n_triples > 0").coalesce(1)
+
     def _check_holds(self, triples: DataFrame) -> None:
         """Fail unless the files hold exactly these triples. Only 128-bit digests are shuffled."""
         given, stored = (rows.select(digest(*TRIPLE)) for rows in (triples, self.partitions.read()))
