@@ -49,6 +49,13 @@ def parse(lines):
     return [tuple(map(bracketed, found)) for found in split if len(found) == 3]
 
 
+def as_line(s, p, o):
+    def escaped(term, pattern):
+        return re.sub(pattern, lambda found: f"\\u{ord(found[0]):04X}", term)
+
+    return " ".join([escaped(s, "[ \t-\r]"), escaped(p, "[ \t-\r]"), escaped(o, "[\n\r]"), "."])
+
+
 def fault(line):
     found = fields(line)
     if line.startswith("#") or not line.strip(CONTROLS):

@@ -1,6 +1,7 @@
 """The rows that each ready-made query and whole job should give for a folder of tables."""
 
 import math
+import zlib
 from collections import Counter
 from datetime import UTC
 from functools import cache, cached_property
@@ -125,6 +126,9 @@ class Expected:
     def write_partitions(self):
         return self.graph.place(self.plans.get("proposed", {}))
 
+    def export_partitions(self):
+        return [(partition, brute.as_line(*triple)) for partition, *triple in self.placed]
+
     def write_predicate_partitions(self):
         return brute.by_predicate(self.placed)
 
@@ -192,6 +196,12 @@ class Expected:
     def all_pairs_schema_paths(self):
         return [(*pair, *best) for pair, best in self.split.paths_from(self.split.importance).items()]
 
+    def schema_summary(self):
+        split = self.split
+        used = set().union(*(split.path_edges(dict.fromkeys(split.centroids, n)) for n in range(len(split.centroids))))
+        centroids = Counter(row[1:] for row in used)
+        return [(*edge, n, self.graph.link_kinds.get(edge, [0])[0]) for edge, n in centroids.items()]
+
     def centroid_dependence(self):
         return [(*pair, *self.split.paths[pair][:2], value) for pair, value in self.split.dependence.items()]
 
@@ -279,6 +289,25 @@ class Expected:
         plans["single_home"] = self.split.single_homes()
         return self._quality({name: index for name, index in plans.items() if index})
 
+    def hash_baseline(self):
+        for k in (2, 4, 8, 16):
+            home = {entity: zlib.crc32(entity.encode()) % k for entity in self.graph.entities}
+            if sizes := Counter(home[s] for s, _, _ in set(self.graph.triples)):
+                n_cut = sum(home[s] != home[o] for s, _, o in self.graph.links)
+                yield k, sizes.total(), max(sizes.values()) * len(sizes) / sizes.total(), len(self.graph.links), n_cut
+
+    def replication_advice(self):
+        """Makes each possible copy of a class, and counts the cut links again."""
+        graph = self.graph
+        homes = {entity: graph.homes(self.index, entity) for entity in graph.linked}
+        cut = [(s, o) for s, _, o in graph.links if homes[s] and homes[o] and not homes[s] & homes[o]]
+        cut_at = grouped((cls, link) for link in cut for cls in {*graph.classes[link[0]], *graph.classes[link[1]]})
+        members = grouped((cls, uri) for uri, cls in self.node_index())
+        for cls, partition in product(self.index, set().union(*self.index.values())):
+            wider = self.index | {cls: self.index[cls] | {partition}}
+            if n_mended := sum(1 for s, o in cut_at[cls] if graph.homes(wider, s) & graph.homes(wider, o)):
+                yield cls, partition, n_mended, sum(partition not in homes[uri] for uri in members[cls])
+
     def pattern_read_cost(self):
         for name, index in self.plans.items():
             folders = Counter(row[:2] for row in brute.by_predicate(self.graph.place(index)))
@@ -367,6 +396,17 @@ class Expected:
     def apply_changes(self):
         return self.edited.triples
 
+    def store_audit(self):
+        def compared(expected, found):
+            return len(expected), len(found), len(expected - found), len(found - expected)
+
+        states = self.refresh_partitions(), self.placed
+        yield "node_index", None, *compared(*({(s, o) for _, s, p, o in rows if p == TYPE} for rows in states))
+        for partition in {row[0] for rows in states for row in rows}:
+            held = [{row for row in rows if row[0] == partition} for rows in states]
+            yield "partitions", partition, *compared(*held)
+            yield "partition_sizes", partition, *compared(*(set(range(len(rows))) for rows in held))
+
     def refresh_partitions(self):
         return self.edited.place(self.index)
 

@@ -7,7 +7,6 @@ import pytest
 from tests.brute_force import Graph, Split, by_predicate
 from tests.helpers import assert_same_rows
 from tests.made_up_data import CHAIN, CHAIN_SCHEMA, as_lines, iri, link, typed
-from tripleshard.cli import main
 from tripleshard.plans.partition_job import PartitionJob, summarize_store
 from tripleshard.plans.profile import Profile, profile_dump
 from tripleshard.sources.dump import Dump
@@ -116,13 +115,3 @@ def test_a_lossless_store_that_lacks_a_triple_is_not_completed(spark, job, monke
 def test_bad_arguments_are_refused_before_any_work(job, options):
     with pytest.raises(ValueError):
         replace(job, **options)
-
-
-def test_the_command_line(job, capsys):
-    arguments = ["partition", "--mode", "balanced", "--dataset", "chain", "--base", job.base]
-    arguments += ["--instances", job.instance_path, "--schema", job.schema_path]
-    for refused in (arguments, [*arguments, "-k", "0"]):
-        with pytest.raises(SystemExit):
-            main(refused)
-    main([*arguments, "-k", "2"])
-    assert f"|1|{iri('D')}|14|14|2|" in capsys.readouterr().out.replace(" ", "")

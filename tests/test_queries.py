@@ -1,20 +1,11 @@
 """Every ready-made query against brute force on odd rows, and against its SQL on the sample tables."""
 
-import inspect
-
 import pytest
 
 from tests.checking import check_result
 from tests.helpers import assert_same_rows, sql_rows
-from tripleshard.queries import design, entities, graphs, placement, plan_reports, profiling, reads, upkeep
-
-QUERIES = [
-    function
-    for module in (graphs, profiling, design, placement, plan_reports, reads, upkeep, entities)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and function.__annotations__["return"].__name__ == "DataFrame"
-    if not name.startswith("_")
-]
+from tripleshard.queries import design, graphs, placement, plan_reports, profiling, reads, upkeep
+from tripleshard.queries.catalog import QUERIES
 
 SQL = {
     graphs.ntriples_validate: graphs.FAULTY_LINES_SQL,
@@ -41,6 +32,7 @@ SQL = {
     placement.write_partitions: placement.PROPOSED_PLACEMENT_SQL,
     placement.write_predicate_partitions: placement.PREDICATE_LAYOUT_SQL,
     plan_reports.plan_quality: plan_reports.PLAN_QUALITY_SQL,
+    plan_reports.replication_advice: plan_reports.USEFUL_REPLICAS_SQL,
     plan_reports.partition_overlap: plan_reports.PARTITION_OVERLAP_SQL,
     plan_reports.two_hop_locality: plan_reports.WALK_LOCALITY_SQL,
     plan_reports.hub_entities: plan_reports.HUB_ENTITIES_SQL,
@@ -54,7 +46,7 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", QUERIES.values())
 def test_query_matches_brute_force_on_odd_rows(spark, odd_dir, odd, query):
     check_result(query.__name__, query(spark, odd_dir), odd)
 

@@ -1,4 +1,4 @@
-"""Edits to a triple table, and stores changed in place."""
+"""Edits to a triple table, and stores written, audited and changed in place."""
 
 from collections import Counter
 from unittest.mock import Mock
@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows, table
 from tests.made_up_data import CHAIN, change, iri, link, typed
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.routing import Router
+from tripleshard.plans.audit import audit_store
 from tripleshard.plans.upkeep import migrate_store, refresh_store
 from tripleshard.sources.layout import PLACED, Layout
 from tripleshard.sources.store import PartitionStore
@@ -68,6 +69,19 @@ def test_a_new_store_has_its_indexes_and_sizes(spark, tmp_path, monkeypatch, n_c
         assert_store_holds(store, triples, INDEX)
 
 
+@pytest.mark.parametrize("store", [{}, {"lossless": True}], ids=["by_predicate", "lossless"], indirect=True)
+def test_an_audit_finds_lost_and_doubled_files(spark, store, tmp_path):
+    def faults():
+        report = audit_store(store, InstanceGraph(table(spark, TRIPLES)))
+        return report.where("n_missing + n_extra > 0").drop("n_expected", "n_found")
+
+    assert faults().isEmpty()
+    (lost,), (doubled,) = (tmp_path.glob(f"store/partitions/partition_id={n}/*_type_/*.parquet") for n in (3, 0))
+    lost.unlink()
+    doubled.with_name("copy.parquet").write_bytes(doubled.read_bytes())
+    assert_same_rows(faults(), [("partitions", 3, 2, 0), ("partitions", 0, 0, 1)])
+
+
 def test_late_and_repeated_changes_never_undo_newer_ones(spark, tmp_path):
     a, b, c = link("a", "x"), link("b", "x"), link("c", "x")
     invalid = [change(8, "ADD", c, 9), change(9, "add", (None, *c[1:]), 9)]

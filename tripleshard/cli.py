@@ -1,41 +1,101 @@
-"""Profile or partition RDF text files."""
+"""Check, profile and partition RDF text files, and work with the stores that result."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+from typing import Any
 
+from pyspark.sql import SparkSession
+
+from tripleshard.execution.scratch import materialize
+from tripleshard.plans.audit import audit_store
 from tripleshard.plans.design import Mode
 from tripleshard.plans.partition_job import PartitionJob, summarize_store
 from tripleshard.plans.profile import profile_dump
+from tripleshard.queries.catalog import QUERIES
 from tripleshard.session import submitted_session
 from tripleshard.sources.dump import Dump
+from tripleshard.sources.ntriples import read_numbered_lines, validate_lines, write_ntriples
+from tripleshard.sources.store import PartitionStore
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = vars(parser.parse_args(arguments))
-    spark = submitted_session()
-    if options.pop("command") == "profile":
-        output = options.pop("output")
-        profile_dump(Dump(spark, **options), output).orderBy("importance", ascending=False).show(truncate=False)
-        return
+    options = vars(_parser().parse_args(arguments))
+    command = options.pop("command")
+    command(submitted_session(), **options)
+
+
+def validate(spark: SparkSession, instance_path: str, output: str) -> None:
+    """Store the triples of sound lines, and quarantine the lines that loading would drop or misread."""
+    lines = read_numbered_lines(spark, instance_path)
+    validate_lines(lines, f"{output}/triples", f"{output}/quarantine").groupBy("reason").count().show()
+
+
+def profile(spark: SparkSession, instance_path: str, schema_path: str | None, output: str) -> None:
+    """Store class metrics and link statistics, and show the most important classes."""
+    metrics = profile_dump(Dump(spark, instance_path, schema_path), output)
+    metrics.orderBy("importance", ascending=False).show(truncate=False)
+
+
+def partition(spark: SparkSession, **options: Any) -> None:
+    """Write an indexed store under BASE/DATASET/MODE/K, or finish one whose run was stopped."""
     try:
         job = PartitionJob(spark, **options)
     except ValueError as error:
-        parser.error(str(error))
+        sys.exit(f"tripleshard partition: {error}")
     summarize_store(job.run()).orderBy("partition_id").show(job.k, truncate=False)
 
 
+def audit(spark: SparkSession, store_path: str, instance_path: str) -> None:
+    """Check a store against the triples that it should hold, and fail if anything is missing or extra."""
+    store = PartitionStore.open(spark, store_path)
+    with Dump(spark, instance_path).graph() as graph:
+        report = materialize(audit_store(store, graph))
+    report.df.orderBy("part", "partition_id").show(report.rows)
+    if not report.df.where("n_missing + n_extra > 0").isEmpty():
+        sys.exit(f"tripleshard audit: {store_path} differs from {instance_path}")
+
+
+def export(spark: SparkSession, store_path: str, output: str) -> None:
+    """Write each partition of a store as a folder of RDF text."""
+    write_ntriples(PartitionStore.open(spark, store_path).partitions.read(), output, folders_by=["partition_id"])
+
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = QUERIES[name](spark, data_dir)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=80)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripleshard", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    profile = commands.add_parser("profile", help="store class metrics and link statistics")
-    partition = commands.add_parser("partition", help="write a store under BASE/DATASET/MODE/K")
-    for command in (profile, partition):
-        command.add_argument("--instances", dest="instance_path", required=True, help="file or folder of triples")
-        command.add_argument("--schema", dest="schema_path", help="file or folder of triples between classes")
-    profile.add_argument("--output", required=True, help="folder for the profile")
-
-    add = partition.add_argument
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def options_of(command: Callable[..., None], **settings: Any) -> Callable[..., argparse.Action]:
+        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__, **settings)
+        options.set_defaults(command=command)
+        return options.add_argument
+
+    instances = {"dest": "instance_path", "required": True, "help": "file or folder of triples"}
+    schema = {"dest": "schema_path", "help": "file or folder of triples between classes"}
+    store = {"dest": "store_path", "required": True, "help": "folder of a store"}
+
+    add = options_of(validate)
+    add("--instances", **instances)
+    add("--output", required=True, help="new folder for the triples and the quarantine")
+
+    add = options_of(profile)
+    add("--instances", **instances)
+    add("--schema", **schema)
+    add("--output", required=True, help="folder for the profile")
+
+    add = options_of(partition)
+    add("--instances", **instances)
+    add("--schema", **schema)
     add("--mode", required=True, choices=[mode.value for mode in Mode])
     add("-k", type=int, required=True, help="number of partitions")
     add("--dataset", required=True, help="name of the data set")
@@ -47,4 +107,18 @@ def _parser() -> argparse.ArgumentParser:
     add("--capacity", type=int, help="balanced mode: class instances per partition")
     add("--exclude", action="append", default=[], metavar="CLASS", help="balanced mode: never assign it")
     add("--centroid-contains", default="http", metavar="TEXT", help="text that a centroid must contain")
+
+    add = options_of(audit)
+    add("--store", **store)
+    add("--instances", **instances)
+
+    add = options_of(export)
+    add("--store", **store)
+    add("--output", required=True, help="new folder for the text")
+
+    listing = "\n".join(f"  {name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in QUERIES.items())
+    add = options_of(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    add("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    add("--data", dest="data_dir", required=True, help="folder of the tables")
+    add("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     return parser

@@ -1,5 +1,7 @@
 """What RDF terms and triples mean. A term is an opaque string, and terms compare exactly."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,7 +59,8 @@ def digest(*columns: str) -> list[Column]:
 
 def predicate_key(predicate: Column) -> Column:
     """The predicate in lower case, with an underscore for all but ASCII letters and digits."""
-    return F.lower(F.regexp_replace(predicate, "[^A-Za-z0-9]", "_"))
+    # Only ASCII is left to map, and the first call of ``lower`` would spend seconds on loading Unicode tables.
+    return F.translate(F.regexp_replace(predicate, "[^A-Za-z0-9]", "_"), ascii_uppercase, ascii_lowercase)
 
 
 def folder_key(predicate: Column) -> Column:

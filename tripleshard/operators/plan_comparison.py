@@ -180,17 +180,3 @@ class PlanComparison:
 
     def _per_plan(self, *measures: DataFrame) -> GroupedData:
         return union_all(self._slots.df.select("plan", "plan_name"), *measures).groupBy("plan")
-
-
-def strongest_hubs(router: Router, top: int) -> DataFrame:
-    """Per partition, the entities at home there with the most links to entities that are not.
-
-    Each task keeps only its own best rows before the ranking shuffle, so no partition is gathered whole.
-    """
-    pulled = router.link_ends().selectExpr(
-        "stack(2, s, array_except(s_homes, o_homes), o, array_except(o_homes, s_homes)) AS (uri, homes)"
-    )
-    counts = pulled.selectExpr("explode(homes) AS partition_id", "uri").groupBy("partition_id", "uri")
-    rank = F.row_number().over(Window.partitionBy("partition_id").orderBy(F.desc("n_pulled"), "uri"))
-    ranked = counts.agg(F.count("*").alias("n_pulled")).select("partition_id", rank.alias("rank"), "uri", "n_pulled")
-    return ranked.where(F.col("rank") <= top)

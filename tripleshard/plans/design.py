@@ -4,14 +4,16 @@ from collections.abc import Collection
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import computed_once, concurrently
-from tripleshard.execution.joins import sized
+from tripleshard.execution.joins import lookup, sized
 from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.operators.balancing import fill_partitions, ranked_candidates
 from tripleshard.operators.fragments import path_edges, strongest_centroid, widened_fragments
 from tripleshard.operators.importance import check_k, choose_centroids, measure_dependence, weigh_edges
 from tripleshard.operators.paths import least_cost_paths
+from tripleshard.operators.schema_graph import EDGE
 from tripleshard.plans.profile import Profile
 
 
@@ -58,6 +60,17 @@ class Design:
     def dependence(self) -> Measured:
         return measure_dependence(self.paths, self.centroids)
 
+    def summary(self) -> DataFrame:
+        """(src, p, dst, n_centroids, n_links): the schema edges on the paths between the centroids.
+
+        ``n_centroids`` of them reach another over the edge, and ``n_links`` is its count in the link statistics.
+        """
+        paths = lookup(self.paths, self.centroids.select("partition_id", source="centroid"), "source")
+        paths = lookup(paths, self.centroids.select(target="centroid"), "target", "semi")
+        edges = path_edges(paths, self.profile.schema_edges).groupBy(EDGE).agg(F.count("*").alias("n_centroids"))
+        links = self.profile.link_statistics.select("p", "n_links", src="src_class", dst="dst_class")
+        return edges.join(sized(links), EDGE, "left").fillna(0, "n_links")
+
     def locality_assignment(self) -> DataFrame:
         return strongest_centroid(self.dependence.df)
 

@@ -12,11 +12,9 @@ from tripleshard.operators.statistics import count_link_kinds
 from tripleshard.plans.comparison import balanced_loads, sweep_designs
 from tripleshard.plans.design import Design, Mode, weighted_graph
 from tripleshard.plans.profile import Profile, measure_classes
-from tripleshard.queries.inputs import DEFAULT_K, all_plan_indexes, instance_graph, schema_graph, with_graph
+from tripleshard.queries.inputs import DEFAULT_K, SWEPT_KS, all_plan_indexes, instance_graph, schema_graph, with_graph
 from tripleshard.sources.tables import read_table
 
-SWEPT_KS = (2, 4, 8, 16)
-
 
 def _profile(spark: SparkSession, data_dir: str, *, with_link_count: bool = False) -> Profile:
     schema = read_table(spark, data_dir, "schema_triples")
@@ -24,21 +22,30 @@ def _profile(spark: SparkSession, data_dir: str, *, with_link_count: bool = Fals
 
 
 def top_centroids(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """The k most important classes, which become the centres of the partitions."""
+    """The k most important classes, which become the centres of the partitions.
+
+    Returns (partition_id, centroid, importance), numbered from 0. Only terms that contain ``http`` qualify.
+    """
     check_k(k)
     metrics = measure_classes(instance_graph(spark, data_dir), schema_graph(spark, data_dir))
     return choose_centroids(metrics.df, k).df
 
 
 def unreachable_classes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """The classes with data that no centroid can reach, and that partitioning would therefore leave out."""
+    """The classes with data that no centroid can reach, and that partitioning would therefore leave out.
+
+    Returns (cls, reason, n_instances). The reason is outside_schema or disconnected.
+    """
     edges = schema_graph(spark, data_dir)
     metrics = measure_classes(instance_graph(spark, data_dir), edges).df
     return unreachable_from(choose_centroids(metrics, k), metrics, edges)
 
 
 def cardinality_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each schema edge scored by how varied the objects of its links are."""
+    """Each schema edge scored by how varied the objects of its links are.
+
+    Returns (src, p, dst, closeness): (1 + C) / C for C vertices, plus the edge's distinct objects per link.
+    """
     edges = schema_graph(spark, data_dir)
     link_kinds, n_vertices = concurrently(
         spark, lambda: count_link_kinds(instance_graph(spark, data_dir)), vertices_of(edges).count
@@ -47,42 +54,74 @@ def cardinality_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_schema_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema graph made walkable both ways, with the cost of each direction."""
+    """The schema graph made walkable both ways, with the cost of each direction.
+
+    Returns (src, p, dst, weight): the importance of the class entered, divided by the edge's closeness.
+    """
     return weighted_graph(_profile(spark, data_dir))
 
 
 def weighted_shortest_paths(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """The least-cost path, with its edges, from each centroid to every vertex that it reaches."""
+    """The least-cost path, with its edges, from each centroid to every vertex that it reaches.
+
+    Returns (source, target, cost, hops, path). Ties go to fewer hops, and then to the smaller list of edges.
+    """
     return Design(_profile(spark, data_dir), k).paths
 
 
 def all_pairs_schema_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least-cost paths from every schema vertex, which serve any later choice of centroids."""
+    """The least-cost paths from every schema vertex, which serve any later choice of centroids.
+
+    Returns the columns of ``weighted_shortest_paths`` for each ordered pair of connected vertices, so the result
+    grows with the square of the schema. ``Design`` takes it as ``known_paths``.
+    """
     profile = _profile(spark, data_dir)
     vertices = profile.class_metrics.where("importance IS NOT NULL")
     return least_cost_paths(weighted_graph(profile), vertices.select(source="cls"))
 
 
+def schema_summary(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """The few schema edges that join the k most important classes: a first picture of an unknown graph.
+
+    Returns each edge (src, p, dst) on a least-cost path between two centroids, with ``n_centroids`` that
+    set out over it and its ``n_links`` in the data.
+    """
+    return Design(_profile(spark, data_dir), k).summary()
+
+
 def centroid_dependence(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """How strongly each class depends on each centroid that reaches it."""
+    """How strongly each class depends on each centroid that reaches it.
+
+    Returns (centroid, cls, cost, hops, dependence). Dependence runs from 0 to 1, and is highest for a cheap, short
+    path from an important centroid.
+    """
     dependence = Design(_profile(spark, data_dir), k).dependence
     return dependence.df.select("centroid", "cls", "cost", "hops", "dependence")
 
 
 def assign_classes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Locality mode: each class with the centroid that it depends on most."""
+    """Locality mode: each class with the centroid that it depends on most.
+
+    Returns (cls, centroid, partition_id, dependence). Centroids and unreachable classes have no row.
+    """
     assigned = Design(_profile(spark, data_dir), k).locality_assignment()
     return assigned.select("cls", "centroid", "partition_id", "dependence")
 
 
 def cluster_edges(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Locality mode: the schema edges on the paths from each centroid to the classes that it won."""
+    """Locality mode: the schema edges on the paths from each centroid to the classes that it won.
+
+    Returns (partition_id, src, p, dst), with each edge turned to run as the schema states it.
+    """
     design = Design(_profile(spark, data_dir), k)
     return path_edges(design.locality_assignment(), design.profile.schema_edges)
 
 
 def expand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every partition of every plan widened by one hop, so that neighbouring classes are stored together."""
+    """Every partition of every plan widened by one hop, so that neighbouring classes are stored together.
+
+    Returns (plan_name, partition_id, src, p, dst) for the schema edges that touch a class of the partition.
+    """
     return incident_edges(all_plan_indexes(spark, data_dir), schema_graph(spark, data_dir))
 
 
@@ -92,33 +131,53 @@ SELECT DISTINCT plan_name, partition_id, src, p, dst FROM indexed JOIN edges ON
 
 
 def locality_fragments(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Locality mode: the final, overlapping schema fragment of each partition."""
+    """Locality mode: the final, overlapping schema fragment of each partition.
+
+    Returns (partition_id, src, p, dst) for the edges that touch the centroid or a path to one of its classes.
+    """
     return Design(_profile(spark, data_dir), k).fragments(Mode.LOCALITY)
 
 
 def rank_candidates(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Balanced mode: the order in which each centroid would take classes."""
+    """Balanced mode: the order in which each centroid would take classes.
+
+    Returns (partition_id, centroid, cls, rank, dependence), ranked from 1 by falling dependence.
+    """
     ranked = ranked_candidates(Design(_profile(spark, data_dir), k).dependence)
     return ranked.select("partition_id", "centroid", "cls", "rank", "dependence")
 
 
 def balanced_assignment(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Balanced mode: the partition that admits each class, and in which sweep."""
+    """Balanced mode: the partition that admits each class, and in which sweep.
+
+    Returns (cls, partition_id, sweep). The size bound starts a little above links / k and loosens after each sweep,
+    until every reachable class with instances has a partition.
+    """
     return Design(_profile(spark, data_dir, with_link_count=True), k).balanced_assignment(exclude=())
 
 
 def balanced_fragments(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Balanced mode: the final schema fragment of each partition."""
+    """Balanced mode: the final schema fragment of each partition.
+
+    Returns (partition_id, src, p, dst) for the edges on the paths to the admitted classes, without widening.
+    """
     return Design(_profile(spark, data_dir, with_link_count=True), k).fragments(Mode.BALANCED)
 
 
 def balanced_with_capacity(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Balanced mode bounded by an even share of the class instances: each partition's load and size."""
+    """Balanced mode bounded by an even share of the class instances: each partition's load and size.
+
+    Returns (partition_id, centroid) with its ``n_assigned`` classes, its ``load`` in class instances and the
+    ``n_triples`` placed there.
+    """
     profile = _profile(spark, data_dir)
     return balanced_loads(instance_graph(spark, data_dir), Design(profile, k), profile.schema_instances() // k)
 
 
 def partition_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partition sizes for both modes and several k from one profile, to choose a mode and k by."""
+    """Partition sizes for both modes and several k from one profile, to choose a mode and k by.
+
+    Returns (mode, k, partition_id, centroid, n_classes, n_triples). No store is written.
+    """
     profile = _profile(spark, data_dir, with_link_count=True)
     return sweep_designs(instance_graph(spark, data_dir), profile, SWEPT_KS)

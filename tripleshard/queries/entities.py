@@ -19,31 +19,46 @@ SAMPLED_SOURCES = 16
 
 
 def landmark_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost, length and first link of the cheapest route from every entity to each landmark."""
+    """The cost, length and first link of the cheapest route from every entity to each landmark.
+
+    Returns (landmark, uri, cost, hops, next_p, next_uri). Links are followed forwards, at the cost listed for their
+    predicate, and not at all without one.
+    """
     costs, landmarks = (read_table(spark, data_dir, name) for name in ("predicate_costs", "landmarks"))
     return routes_to_landmarks(instance_graph(spark, data_dir), costs, landmarks)
 
 
 def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of the instance graph, which can be stored apart without cutting a link."""
+    """The islands of the instance graph, which can be stored apart without cutting a link.
+
+    Returns (uri, component, n_entities). An island is named by its smallest uri, and links join it in either
+    direction.
+    """
     return find_islands(instance_graph(spark, data_dir))
 
 
 def nearest_home_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A partition for each linked entity that the current plan gives none, from its nearest neighbours."""
+    """A partition for each linked entity that the current plan gives none, from its nearest neighbours.
+
+    Returns (uri, hops, partition_id): the distance to the nearest entities with a home, and the lowest of their
+    homes. Both are null if there is none to reach.
+    """
     return nearest_homes(instance_graph(spark, data_dir), plan_index(spark, data_dir))
 
 
 def sampled_entity_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The betweenness of every linked entity, estimated from a repeatable sample of sources."""
+    """The betweenness of every linked entity, estimated from a repeatable sample of sources.
+
+    Returns (uri, betweenness). The whole graph is searched from each source; only the sources are sampled.
+    """
     return estimate_betweenness(instance_graph(spark, data_dir), SAMPLED_SOURCES)
 
 
 def predict_entity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested class for each untyped or held-out entity.
 
-    The suggestions are stored; their held-out hit rate, beside that of always guessing the commonest
-    class, goes into the folder's manifest and the log.
+    Returns (uri, held_out, predicted_cls). The suggestions are stored; their held-out hit rate, beside that
+    of always guessing the commonest class, goes into the folder's manifest and the log.
     """
     suggestions, grades = suggest_classes(instance_graph(spark, data_dir))
     folder = scratch_path(spark, "suggested-classes")

@@ -20,7 +20,11 @@ from tripleshard.sources.tables import read_table
 
 
 def ntriples_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that lenient loading would drop or misread, as quarantined with their reason."""
+    """The lines that lenient loading would drop or misread, as quarantined with their reason.
+
+    Returns (file_name, line_no, reason, line). The reason is indented_comment, too_few_fields, misplaced_literal,
+    open_literal or space_in_iri. The triples of all sound lines are stored beside them.
+    """
     folder = scratch_path(spark, "validated")
     return validate_lines(read_table(spark, data_dir, "instance_lines"), f"{folder}/triples", f"{folder}/quarantine")
 
@@ -52,7 +56,10 @@ FROM ({fields_sql("instance_lines")}) WHERE trimmed <> '' AND reason IS NOT NULL
 
 
 def normalize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triple table with angle brackets around every IRI."""
+    """The triple table with angle brackets around every IRI.
+
+    Returns (s, p, o) row for row. Literals and nulls stay as they are, and nothing is trimmed.
+    """
     return normalize_triples(read_table(spark, data_dir, "instance_triples"))
 
 
@@ -69,7 +76,10 @@ NORMALIZED_TRIPLES_SQL = bracketed_sql("instance_triples")
 
 
 def classify_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each triple labelled as a type statement, a literal value or a link."""
+    """Each triple labelled as a type statement, a literal value or a link.
+
+    Returns (s, p, o, kind) for every row without a null. The kind decides how a triple is routed.
+    """
     return label_kinds(read_table(spark, data_dir, "instance_triples"))
 
 
@@ -80,33 +90,52 @@ FROM triples
 
 
 def schema_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertices of the schema graph, numbered from 0."""
+    """The vertices of the schema graph, numbered from 0.
+
+    Returns (id, uri) for every subject and object of the schema, literals and blank nodes included.
+    """
     return numbered_vertices(schema_graph(spark, data_dir)).df
 
 
 def schema_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct schema triples as edges between numbered vertices."""
+    """The distinct schema triples as edges between numbered vertices.
+
+    Returns (src, p, dst, src_id, dst_id, weight), with the weight 0 that an edge has before profiling.
+    """
     edges = schema_graph(spark, data_dir)
     return encoded_edges(edges, numbered_vertices(edges))
 
 
 def instance_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity with a dense id, its classes and its literal values."""
+    """Each entity with a dense id, its classes and its literal values.
+
+    Returns (id, uri, types, literals). Both lists are sorted and keep repeats, and ids run from 0 without gaps.
+    """
     return property_vertices(instance_graph(spark, data_dir)).df
 
 
 def instance_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct links, with both ends also as dense entity ids."""
+    """The distinct links, with both ends also as dense entity ids.
+
+    Returns (src, p, dst, src_id, dst_id). Ids number all entities, so those of unlinked ones do not appear.
+    """
     return property_edges(instance_graph(spark, data_dir))
 
 
 def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct link with the classes and literal values of both its ends."""
+    """Each distinct link with the classes and literal values of both its ends.
+
+    Returns (src, p, dst) with the sorted lists src_types, dst_types, src_literals and dst_literals, which are empty
+    for an end that nothing is known about.
+    """
     return links_with_attributes(instance_graph(spark, data_dir))
 
 
 def graph_to_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and literal triples of the entities that have a class and a link."""
+    """The type and literal triples of the entities that have a class and a link.
+
+    Returns each such (s, p, o) once. These are the attributes that some partition plan could place.
+    """
     return attribute_triples(instance_graph(spark, data_dir))
 
 
@@ -117,7 +146,10 @@ WHERE s IN (SELECT s FROM types) AND s IN (SELECT uri FROM linked)
 
 
 def instance_graph_io(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the instance graph as vertex and edge tables, and return the triples that they hold."""
+    """Save the instance graph as vertex and edge tables, and return the triples that they hold.
+
+    Returns (s, p, o): each link once, and each type or literal triple as often as it was stated.
+    """
     graph, path = instance_graph(spark, data_dir), scratch_path(spark, "instance-graph")
     vertices = property_vertices(graph)
     INSTANCE_GRAPH.write(vertices.df, property_edges(graph, vertices), path)

@@ -15,12 +15,16 @@ from tripleshard.queries.inputs import (
     with_graph,
 )
 from tripleshard.sources.layout import Layout
+from tripleshard.sources.ntriples import write_ntriples
 from tripleshard.sources.store import PartitionStore
 from tripleshard.sources.text_tables import read_class_index, write_class_index
 
 
 def class_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every plan, the partitions of each class."""
+    """For every plan, the partitions of each class.
+
+    Returns (plan_name, cls, partition_id). A class belongs to each partition whose fragment touches it.
+    """
     return all_plan_indexes(spark, data_dir).select("plan_name", "cls", "partition_id")
 
 
@@ -28,14 +32,20 @@ CLASS_INDEX_SQL = f"{with_graph()} FROM indexed"
 
 
 def class_index_io(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the current plan's class index as text, and return it as reloaded."""
+    """Save the current plan's class index as text, and return it as reloaded.
+
+    Returns (cls, partition_ids), with the ids in ascending order.
+    """
     path = scratch_path(spark, "class-index")
     write_class_index(plan_index(spark, data_dir), path)
     return read_class_index(spark, path)
 
 
 def route_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each link in every partition of any class of either end."""
+    """Each link in every partition of any class of either end.
+
+    Returns (partition_id, s, p, o). One end with a home is enough, so each home has all links of its entities.
+    """
     return copies(plan_router(spark, data_dir).links())
 
 
@@ -43,7 +53,10 @@ PLACED_LINKS_SQL = f"{with_graph()} SELECT partition_id, s, p, o FROM placed WHE
 
 
 def route_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type triple of a linked entity in the partitions of the stated class."""
+    """Each type triple of a linked entity in the partitions of the stated class.
+
+    Returns (partition_id, s, p, o). The entity's other classes play no part.
+    """
     return copies(plan_router(spark, data_dir).types())
 
 
@@ -51,7 +64,10 @@ PLACED_TYPES_SQL = f"{with_graph()} SELECT partition_id, s, p, o FROM placed WHE
 
 
 def route_literals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each literal triple of a linked entity in the partitions of all its classes."""
+    """Each literal triple of a linked entity in the partitions of all its classes.
+
+    Returns (partition_id, s, p, o), so that any one home of an entity has all its values.
+    """
     return copies(plan_router(spark, data_dir).literals())
 
 
@@ -59,7 +75,10 @@ PLACED_LITERALS_SQL = f"{with_graph()} SELECT partition_id, s, p, o FROM placed
 
 
 def place_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every copy of every triple under the current plan."""
+    """Every copy of every triple under the current plan.
+
+    Returns (partition_id, s, p, o): the rows of ``route_links``, ``route_types`` and ``route_literals``.
+    """
     return copies(plan_router(spark, data_dir).triples())
 
 
@@ -67,7 +86,11 @@ PLACED_TRIPLES_SQL = f"{with_graph()} SELECT partition_id, s, p, o FROM placed"
 
 
 def unplaced_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triples that the current plan would lose, stored with the reason for each."""
+    """The triples that the current plan would lose, stored with the reason for each.
+
+    Returns (s, p, o, reason). The reason is unlinked (the subject has no link), untyped (no end has a class) or
+    unindexed (the plan lacks the classes that matter).
+    """
     path = scratch_path(spark, "unplaced")
     find_unplaced(instance_graph(spark, data_dir), plan_index(spark, data_dir)).write.parquet(path)
     return spark.read.schema(f"{TRIPLE_SCHEMA}, reason string").parquet(path)
@@ -85,7 +108,10 @@ FROM (FROM triples EXCEPT SELECT s, p, o FROM placed) lost LEFT JOIN links USING
 
 
 def node_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the index from placed entities to their classes, and return it as reloaded."""
+    """Save the index from placed entities to their classes, and return it as reloaded.
+
+    Returns (uri, cls) once for each type triple that the current plan places.
+    """
     store = PartitionStore(spark, scratch_path(spark, "store"))
     store.write_table("node_index", index_nodes(plan_router(spark, data_dir).types()))
     return store.read_table("node_index")
@@ -95,7 +121,10 @@ NODE_INDEX_SQL = f"{with_graph()} SELECT DISTINCT s AS uri, o AS cls FROM placed
 
 
 def node_index_io(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the node and class indexes, reload both, and resolve every placed entity to its partitions."""
+    """Save the node and class indexes, reload both, and resolve every placed entity to its partitions.
+
+    Returns (uri, partition_id) for each home of an entity.
+    """
     router, store = plan_router(spark, data_dir), PartitionStore(spark, scratch_path(spark, "store"))
     store.write_table("node_index", index_nodes(router.types()))
     store.write_table("class_index", router.class_index.df)
@@ -107,7 +136,10 @@ ENTITY_PARTITIONS_SQL = f"{with_graph()} SELECT DISTINCT s AS uri, partition_id
 
 
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the number of triples in each partition as text, and return it as reloaded."""
+    """Save the number of triples in each partition as text, and return it as reloaded.
+
+    Returns (partition_id, n_triples). A triple counts in every partition that has a copy of it.
+    """
     store = PartitionStore(spark, scratch_path(spark, "store"))
     store.write_table("partition_sizes", partition_sizes(place_triples(spark, data_dir)))
     return store.read_table("partition_sizes")
@@ -117,7 +149,10 @@ PARTITION_SIZES_SQL = f"{with_graph()} SELECT partition_id, count(*) AS n_triple
 
 
 def write_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the triples by the proposed plan, one folder per partition, and return them as read back."""
+    """Store the triples by the proposed plan, one folder per partition, and return them as read back.
+
+    Returns (partition_id, s, p, o). This layout takes predicates of any length.
+    """
     layout = Layout(spark, scratch_path(spark, "partitions"), by_predicate=False)
     layout.write(copies(plan_router(spark, data_dir, PROPOSED_PLAN).triples()))
     return layout.read()
@@ -128,6 +163,16 @@ SELECT partition_id, s, p, o FROM copies WHERE plan_name = '{PROPOSED_PLAN}'
 """
 
 
+def export_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each partition of the current plan as RDF text, to be loaded into a triple store of its own.
+
+    Returns (partition_id, line) as read back.
+    """
+    path = scratch_path(spark, "export")
+    write_ntriples(place_triples(spark, data_dir), path, folders_by=["partition_id"])
+    return spark.read.schema("line string, partition_id bigint").text(path).select("partition_id", "line")
+
+
 def current_store(spark: SparkSession, data_dir: str, *, by_predicate: bool = True) -> PartitionStore:
     """A new store of the triples under the current plan."""
     store = PartitionStore(spark, scratch_path(spark, "store"), by_predicate)
@@ -136,7 +181,11 @@ def current_store(spark: SparkSession, data_dir: str, *, by_predicate: bool = Tr
 
 
 def write_predicate_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the triples in folders by partition and predicate, and return them as read back."""
+    """Store the triples in folders by partition and predicate, and return them as read back.
+
+    Returns (partition_id, p_key, s, p, o), where ``p_key`` names the predicate's folder. Predicates too long for
+    such a name are left out.
+    """
     router, layout = plan_router(spark, data_dir), Layout(spark, scratch_path(spark, "partitions"))
     layout.write(copies(router.triples()), router.graph.triples)
     return layout.read()

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleshard.operators.patterns import well_formed
-from tripleshard.operators.plan_comparison import PlanComparison, strongest_hubs
+from tripleshard.operators.plan_advice import hashing_quality, strongest_hubs, useful_replicas
+from tripleshard.operators.plan_comparison import PlanComparison
 from tripleshard.plans.comparison import design_variants
 from tripleshard.plans.design import Design
 from tripleshard.plans.profile import Profile
 from tripleshard.queries.inputs import (
     CURRENT_PLAN,
     DEFAULT_K,
+    SWEPT_KS,
     all_plan_indexes,
     instance_graph,
     plan_router,
@@ -25,7 +27,12 @@ def _comparison(spark: SparkSession, data_dir: str) -> PlanComparison:
 
 
 def plan_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plan's coverage, replication, balance and cut links."""
+    """Each plan's coverage, replication, balance and cut links.
+
+    Returns, per ``plan_name``: the triples ``n_placed`` and ``n_unplaced``, their ``n_copies`` in ``n_partitions``,
+    ``replication`` as copies per placed triple, ``imbalance`` as the largest partition over the mean, and the
+    ``n_cut_links`` whose ends have homes but share none.
+    """
     return _comparison(spark, data_dir).quality()
 
 
@@ -57,14 +64,50 @@ def design_quality(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Da
     return PlanComparison(graph, design_variants(Design(profile, k))).quality()
 
 
+def hash_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain hashing of subjects would give, which a schema-aware plan has to beat to be worth its copies.
+
+    Returns, for several k, ``n_triples`` and ``n_links`` with ``imbalance`` and ``n_cut_links`` as in
+    ``plan_quality``.
+    """
+    return hashing_quality(instance_graph(spark, data_dir), SWEPT_KS)
+
+
+def replication_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which class to keep in which further partition of the current plan, so that fewer links are cut.
+
+    Returns (cls, partition_id) with the gain, ``n_mended_links``, and the price, ``n_new_entities``.
+    """
+    return useful_replicas(plan_router(spark, data_dir))
+
+
+USEFUL_REPLICAS_SQL = f"""{with_graph()},
+home_sets AS (SELECT uri, list(partition_id) AS ids FROM homes WHERE plan_name = '{CURRENT_PLAN}' GROUP BY uri),
+members AS (SELECT DISTINCT s AS uri, o AS cls FROM placed WHERE kind = 'type'),
+cut_ends AS (
+    SELECT own.uri, unnest(far.ids) AS partition_id FROM (SELECT s, o FROM links UNION ALL SELECT o, s FROM links)
+    JOIN home_sets own ON own.uri = s JOIN home_sets far ON far.uri = o WHERE NOT list_has_any(own.ids, far.ids)),
+gains AS (SELECT cls, partition_id, count(*) AS n_mended_links FROM cut_ends JOIN members USING (uri) GROUP BY ALL)
+SELECT cls, partition_id, n_mended_links, count(*) FILTER (NOT list_contains(ids, partition_id)) AS n_new_entities
+FROM gains JOIN members USING (cls) JOIN home_sets USING (uri) GROUP BY cls, partition_id, n_mended_links
+"""
+
+
 def pattern_read_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each saved scan or star would have to read under each plan, in its cheapest partition."""
+    """The rows that each saved scan or star would have to read under each plan, in its cheapest partition.
+
+    Returns (plan_name, pattern_id, partition_id, n_rows). A plan that lacks the pattern's class has no row.
+    """
     patterns = read_table(spark, data_dir, "saved_patterns").where("shape IN ('scan', 'star')")
     return _comparison(spark, data_dir).read_costs(well_formed(patterns))
 
 
 def partition_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of partitions that hold copies of the same triples, and so might be merged."""
+    """The pairs of partitions that hold copies of the same triples, and so might be merged.
+
+    Returns (plan_name, partition_a, partition_b) with the ``n_shared`` triples, and as ``jaccard`` their share of
+    the triples in either.
+    """
     return _comparison(spark, data_dir).overlap()
 
 
@@ -77,7 +120,10 @@ FROM sized a JOIN sized b USING (plan_name, s, p, o) WHERE a.partition_id < b.pa
 
 
 def two_hop_locality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each plan, the share of two-link walks that can be followed inside one partition."""
+    """For each plan, the share of two-link walks that can be followed inside one partition.
+
+    Returns (plan_name, n_walks, n_local, local_share). The higher the share, the fewer joins cross partitions.
+    """
     return _comparison(spark, data_dir).walk_locality()
 
 
@@ -94,12 +140,19 @@ FROM (SELECT DISTINCT plan_name FROM indexed) LEFT JOIN inside USING (plan_name)
 
 
 def approx_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap estimate of the size of every partition of every plan."""
+    """A cheap estimate of the size of every partition of every plan.
+
+    Returns (plan_name, partition_id, n_triples), with a standard error of 0.6%.
+    """
     return _comparison(spark, data_dir).estimated_sizes()
 
 
 def hub_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities that pull the most outside links into each partition, and so unbalance it."""
+    """The entities that pull the most outside links into each partition, and so unbalance it.
+
+    Returns the top twenty of each partition as (partition_id, rank, uri, n_pulled), where ``n_pulled`` counts the
+    entity's links with entities that are not at home there.
+    """
     return strongest_hubs(plan_router(spark, data_dir), TOP_HUBS)
 
 

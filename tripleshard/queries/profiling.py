@@ -14,7 +14,10 @@ from tripleshard.sources.tables import read_table
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type statements per class."""
+    """Type statements per class.
+
+    Returns (cls, n_instances), which is a class's weight in balanced mode. A repeated statement counts again.
+    """
     return statistics.count_classes(instance_graph(spark, data_dir))
 
 
@@ -22,7 +25,10 @@ CLASS_COUNTS_SQL = f"{with_graph()} SELECT o AS cls, count(*) AS n_instances FRO
 
 
 def class_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type statements per class, over the entities that take part in links."""
+    """Type statements per class, over the entities that take part in links.
+
+    Returns (cls, frequency) for the classes that have such an entity. It is one half of a class's importance.
+    """
     return statistics.class_sizes(instance_graph(spark, data_dir)).where("frequency > 0").drop("n_instances")
 
 
@@ -32,7 +38,11 @@ SELECT o AS cls, count(*) AS frequency FROM types WHERE s IN (SELECT uri FROM li
 
 
 def link_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links and distinct objects per subject class, predicate and object class."""
+    """Links and distinct objects per subject class, predicate and object class.
+
+    Returns (src_class, p, dst_class, n_links, n_objects), from which schema edges get their cost. A distinct link
+    counts once for every pair of type statements of its ends.
+    """
     return statistics.count_link_kinds(instance_graph(spark, data_dir))
 
 
@@ -43,12 +53,18 @@ FROM links l JOIN classes a ON a.s = l.s JOIN classes b ON b.s = l.o GROUP BY AL
 
 
 def approx_link_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link statistics with estimated distinct objects, for graphs where exact ones cost too much."""
+    """Link statistics with estimated distinct objects, for graphs where exact ones cost too much.
+
+    Returns the rows of ``link_statistics``. Only ``n_objects`` is estimated, with a standard error of 1.6%.
+    """
     return statistics.estimate_link_kinds(instance_graph(spark, data_dir))
 
 
 def derive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema that the links imply, also written as RDF text for use as a schema input."""
+    """The schema that the links imply, also written as RDF text for use as a schema input.
+
+    Returns (s, p, o) wherever a link with predicate p runs from an entity of class s to one of class o.
+    """
     schema = materialize(statistics.schema_of(link_statistics(spark, data_dir))).df
     write_ntriples(schema, scratch_path(spark, "derived-schema"))
     return schema
@@ -58,7 +74,11 @@ DERIVED_SCHEMA_SQL = f"SELECT src_class AS s, p, dst_class AS o FROM ({LINK_STAT
 
 
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per predicate, how many links the schema describes, so that one knows whether to trust it."""
+    """Per predicate, how many links the schema describes, so that one knows whether to trust it.
+
+    Returns (p, n_links) and its three parts: ``n_untyped`` links lack a class at an end, ``n_declared`` ones match
+    a schema edge in its direction, and ``n_undeclared`` ones do not.
+    """
     return statistics.check_conformance(instance_graph(spark, data_dir), schema_graph(spark, data_dir))
 
 
@@ -75,7 +95,11 @@ FROM checked GROUP BY p
 
 
 def predicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each predicate, with warnings for those that share a folder or would be dropped."""
+    """The size of each predicate, with warnings for those that share a folder or would be dropped.
+
+    Returns (p, p_key) with its distinct ``n_triples``, ``n_subjects`` and ``n_objects``, the ``n_same_key``
+    predicates that have this key, and whether it is ``too_long`` to store.
+    """
     return statistics.profile_predicates(instance_graph(spark, data_dir))
 
 
@@ -89,24 +113,37 @@ FROM (
 
 
 def betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact betweenness centrality of every schema vertex."""
+    """The exact betweenness centrality of every schema vertex.
+
+    Returns (cls, betweenness) from 0 to 1: the share of shortest paths between other vertices that pass through it,
+    whatever the direction and predicate of the edges.
+    """
     return betweenness_scores(schema_graph(spark, data_dir))
 
 
 def vocabulary_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact betweenness within every schema of a library of schemas."""
+    """Exact betweenness within every schema of a library of schemas.
+
+    Returns (vocab_id, cls, betweenness). Each schema is a graph of its own, even where terms are shared.
+    """
     triples = read_table(spark, data_dir, "vocabulary_triples").where(none_null("vocab_id", *TRIPLE))
     return betweenness_per_graph(triples.selectExpr("vocab_id", "s AS src", "o AS dst"), "vocab_id")
 
 
 def class_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each schema vertex scored by its centrality and by how much data uses it."""
+    """Each schema vertex scored by its centrality and by how much data uses it.
+
+    Returns (cls, importance) from 0 to 2: betweenness plus frequency, each scaled over the schema's vertices.
+    """
     metrics = measure_classes(instance_graph(spark, data_dir), schema_graph(spark, data_dir))
     return metrics.df.where("importance IS NOT NULL").select("cls", "importance")
 
 
 def metrics_io(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the class metrics as text and the link statistics as Parquet, and return the metrics as reloaded."""
+    """Export the class metrics as text and the link statistics as Parquet, and return the metrics as reloaded.
+
+    Returns (metric, cls, value) for the metrics count, frequency, betweenness and importance.
+    """
     profile = Profile.compute(instance_graph(spark, data_dir), read_table(spark, data_dir, "schema_triples"))
     path = scratch_path(spark, "metrics")
     write_metrics(profile.class_metrics.df, profile.link_statistics.df, path)

@@ -23,7 +23,10 @@ def _saved(spark: SparkSession, data_dir: str, shape: str) -> DataFrame:
 
 
 def read_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chosen predicates of one class per pattern, read from only the folders that hold them."""
+    """The chosen predicates of one class per pattern, read from only the folders that hold them.
+
+    Returns (pattern_id, s, p, o) for the saved patterns of the shape ``scan``.
+    """
     return patterns.scan(current_store(spark, data_dir), _saved(spark, data_dir, "scan"))
 
 
@@ -33,7 +36,11 @@ SELECT pattern_id, s, p, o FROM subjects JOIN facts USING (s) WHERE shape = 'sca
 
 
 def star_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities of a class that have all of several predicates, found inside one partition."""
+    """The entities of a class that have all of several predicates, found inside one partition.
+
+    Returns (pattern_id, s, n_matches) for the saved patterns of the shape ``star``. A match picks one object for
+    each predicate.
+    """
     return patterns.match_stars(current_store(spark, data_dir), _saved(spark, data_dir, "star"))
 
 
@@ -47,7 +54,11 @@ FROM arms GROUP BY pattern_id, n_wanted, s HAVING count(*) = n_wanted
 
 
 def chain_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The walks along chains of predicates from the entities of a class, across partitions."""
+    """The walks along chains of predicates from the entities of a class, across partitions.
+
+    Returns (pattern_id, s, n_walks, n_ends) for the saved patterns of the shape ``chain``: a subject's complete
+    walks and their distinct final objects.
+    """
     return patterns.follow_chains(current_store(spark, data_dir), _saved(spark, data_dir, "chain"))
 
 
@@ -63,7 +74,10 @@ FROM walks WHERE n_steps = len(predicates) GROUP BY ALL
 
 
 def describe_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything stored about the requested entities, found through the node and class indexes."""
+    """Everything stored about the requested entities, found through the node and class indexes.
+
+    Returns (s, p, o, n_lookups): each triple once, with the number of requests for its subject.
+    """
     return patterns.describe(current_store(spark, data_dir), read_table(spark, data_dir, "entity_lookups"))
 
 

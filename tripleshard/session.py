@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and whole jobs plan many similar small queries.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The first of the two levels hashes a term byte by byte, and is too small to pay for that.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -21,6 +23,11 @@ _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # With one large heap, every small task would otherwise clear pages of 64 MiB.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Spares a checksum file beside each of a store's many files.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 

@@ -98,7 +98,7 @@ class Layout:
                 moves.df.select(TRIPLE).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def _storable(self, rows: DataFrame, keys: Measured) -> DataFrame:
-        """The rows that are stored, with their ``p_key``. Looking it up is far cheaper than deriving it per row."""
+        """The rows that are stored, with their ``p_key``. Looking it up spares a regular expression per row."""
         rows = rows.where(self.takes())
         if keys.broadcastable:
             return rows.join(sized(keys), "p", "left")

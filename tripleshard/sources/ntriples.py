@@ -1,5 +1,7 @@
 """Line-based RDF text: lenient loading, validation and writing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(spark.read.text(path).selectExpr("value AS line"))
 
 
-def write_ntriples(triples: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one line per triple, in one of Spark's save modes."""
-    triples.select(format_line(*map(F.col, TRIPLE))).write.mode(mode).text(path)
+def write_ntriples(triples: DataFrame, path: str, mode: str = "errorifexists", folders_by: Sequence[str] = ()) -> None:
+    """Write one line per triple, in one of Spark's save modes and in folders by any further columns."""
+    lines = triples.select(*folders_by, format_line(*map(F.col, TRIPLE)).alias("line"))
+    lines.write.save(path, "text", mode, partitionBy=list(folders_by))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import lookup
-from tripleshard.execution.scratch import Measured, Table
+from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.functions.terms import RDF_TYPE, TRIPLE, digest, folder_key, is_type
 from tripleshard.operators.routing import OVERFLOW_PARTITION, Router, copies, lowest_partitions, partition_sizes
 from tripleshard.sources.layout import PLACED_SCHEMA, Layout
@@ -65,12 +65,16 @@ class PartitionStore:
 
         The triples are routed straight into their files, and the node index is read off the type triples there.
         """
-        index = router.class_index
+        index = router.class_index.df
         layout = {"by_predicate": self.by_predicate, "lossless": self.lossless}
         with writing(self.spark, self.path, **layout, source_batches=0, pending=[]):
-            writers = self._writers({"class_index": index.df, **tables})
-            sizes, *_ = concurrently(self.spark, partial(self._write_partitions, router), *writers)
-            nodes = self.members(index.view(lowest_partitions(index.df))).selectExpr("s AS uri", "cls")
+            sizes, classes, *_ = concurrently(
+                self.spark,
+                lambda: self._write_partitions(router),
+                lambda: materialize(lowest_partitions(index)),
+                *self._writers({"class_index": index, **tables}),
+            )
+            nodes = self.members(classes).selectExpr("s AS uri", "cls")
             concurrently(self.spark, *self._writers({"partition_sizes": sizes, "node_index": nodes}))
             if self.lossless:
                 self._check_holds(router.graph.triples)
