@@ -81,6 +81,15 @@ def test_repeats_are_dropped_within_the_joins_own_shuffle(spark, facts):
         assert executed_plan(lookup(facts.where("key > 0"), keys, "key", distinct=True)).count("Exchange") == 2
 
 
+def test_only_many_copies_of_one_row_cost_a_second_scan(spark, facts):
+    keys = spark.range(5000).selectExpr("int(id) AS key")
+    copied = facts.selectExpr("key", "if(key = 0, 0, fact) AS fact")
+    with configured(spark, SHUFFLED):
+        assert executed_plan(lookup(facts, keys, "key", distinct=True)).count("Range (") == 1
+        assert executed_plan(lookup(copied, keys, "key", distinct=True)).count("Range (") == 2
+        assert_same_rows(lookup(copied, keys, "key", distinct=True), copied.distinct())
+
+
 @pytest.mark.parametrize("limit", [1 << 20, 3000, -1], ids=["keys_broadcast", "hashes_broadcast", "shuffled"])
 def test_matching_and_without_split_a_table(spark, limit):
     rows = spark.range(500).selectExpr("repeat('k', 50) || id AS key", "id")

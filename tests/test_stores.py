@@ -28,7 +28,7 @@ def test_the_class_index_is_one_line_per_class(spark, tmp_path):
     assert_same_rows(read_class_index(spark, str(tmp_path)), [("<a,b>", [9, 10])])
 
 
-def test_predicates_keep_their_names_inside_shared_or_shortened_folders(spark, tmp_path):
+def test_predicates_keep_their_names_inside_shared_or_shortened_folders(spark, tmp_path, either_join):
     placed = [(0, "<s>", p, "<o>") for p in ODD_PREDICATES]
     strict, keeping = Layout(spark, f"{tmp_path}/a"), Layout(spark, f"{tmp_path}/b", keep_long_predicates=True)
     for layout in (strict, keeping):
@@ -74,6 +74,17 @@ def test_moves_rewrite_only_their_folders_and_can_be_repeated(spark, tmp_path, s
     assert set(tmp_path.glob("partition_id=0/**/*.parquet")) == untouched
 
 
+def test_copies_are_appended_without_the_leftovers_of_a_killed_append(spark, tmp_path):
+    old, new = (0, "<a>", "<p>", "<o>"), (0, "<b>", "<p>", "<o>")
+    layout = Layout(spark, str(tmp_path), by_predicate=False)
+    layout.write(table(spark, [old], PLACED_SCHEMA))
+    earlier_files = set(tmp_path.glob("partition_id=0/*.parquet"))
+    table(spark, [new[1:]]).write.parquet(f"{tmp_path}/_temporary/0/task_0/partition_id=0")
+    layout.apply(table(spark, [("copy", *old), ("copy", *new)], f"action string, {PLACED_SCHEMA}"))
+    assert_same_rows(layout.read(), [old, new])
+    assert earlier_files < set(tmp_path.glob("partition_id=0/*.parquet"))
+
+
 def test_a_folder_is_complete_only_after_its_writer_finishes(spark, tmp_path):
     with writing(spark, str(tmp_path), version=1):
         assert read_manifest(spark, str(tmp_path)) is None

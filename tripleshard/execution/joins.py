@@ -20,18 +20,24 @@ _MOST_HOT_KEYS = 1_000_000
 
 
 class HotKeys:
-    """The very frequent rows of ``keys``, looked for only once a shuffled join asks for them.
+    """The very frequent keys of a table, looked for only once a shuffled join asks for them.
 
-    They are told from a sample. A wrong guess costs time, never rows: hot or not, every key is joined.
+    A key is made of the columns ``on``, by default all. Hot keys are told from a sample. A wrong guess
+    costs time, never rows: hot or not, every key is joined.
     """
 
-    def __init__(self, keys: DataFrame):
-        self._keys = keys
+    def __init__(self, rows: DataFrame, on: list[str] | None = None):
+        self._rows, self._on = rows, on or rows.columns
 
     @property
     def found(self) -> bool:
         return self._salts.rows > 0
 
+    @property
+    def has_hot_rows(self) -> bool:
+        """Whether the copies of a single row are enough to make a key hot."""
+        return bool(self._salts.observed["has_hot_rows"])
+
     def mark(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Add ``_n_salts``: the number of parts that the row's key is split into, or null if it is not hot."""
         same_key = F.expr(f"{_hash_sql(rows.select(columns))} = _hash")
@@ -39,13 +45,17 @@ class HotKeys:
 
     @computed_once
     def _salts(self) -> Measured:
-        spark = self._keys.sparkSession
+        """A ``heat`` of 1 stands for just as many rows as make a key hot."""
+        spark = self._rows.sparkSession
         hot_rows = HOT_KEY_ROWS.of(spark)
         share = min(1.0, _SAMPLE_HITS / hot_rows)
-        sample = self._keys.sample(fraction=share, seed=1).groupBy(F.expr(f"{_hash_sql(self._keys)} AS _hash"))
-        hot = sample.agg((F.count("*") / (share * hot_rows)).alias("heat")).where("heat >= 1")
+        key, row = F.expr(_hash_sql(self._rows.select(self._on))), F.expr(_hash_sql(self._rows))
+        per_row = self._rows.sample(fraction=share, seed=1).groupBy(key.alias("_hash"), row.alias("_row")).count()
+        heat = F.col("count") / (share * hot_rows)
+        hot = per_row.groupBy("_hash").agg(F.sum(heat).alias("heat"), F.max(heat).alias("row_heat")).where("heat >= 1")
+        hot = materialize(hot.orderBy(F.desc("heat")).limit(_MOST_HOT_KEYS), has_hot_rows=F.max("row_heat") >= 1)
         n_salts = f"int(least(heat * {_LEAST_SALTS}, {_LEAST_SALTS * shuffle_partitions(spark)})) AS _n_salts"
-        return materialize(hot.orderBy(F.desc("heat")).limit(_MOST_HOT_KEYS).selectExpr("_hash", n_salts))
+        return hot.select("_hash", n_salts)
 
 
 def sized(table: Table) -> DataFrame:
@@ -84,9 +94,9 @@ def lookup(
         return (facts.distinct() if distinct else facts).join(sized(table), keys, how)
 
     if hot is None:
-        hot = HotKeys(facts.select(keys))
+        hot = HotKeys(facts if distinct else facts.select(keys), keys)
     if hot.found:
-        facts = _salted(hot.mark(facts, keys), copies_must_meet=distinct)
+        facts = _salted(facts, keys, hot, copies_must_meet=distinct)
         every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
         table = table.view(hot.mark(table.df, keys).withColumn("_salt", every_salt).drop("_n_salts"))
         keys.append("_salt")
@@ -131,10 +141,11 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return union_all(*tables[:half]).unionByName(union_all(*tables[half:]), allowMissingColumns=True)
 
 
-def _salted(marked: DataFrame, *, copies_must_meet: bool) -> DataFrame:
-    """Give each marked row a ``_salt`` that a retried task would give it again."""
-    if copies_must_meet:
-        # Copies of a row then share a salt, so those of hot keys have to shrink before the shuffle.
+def _salted(facts: DataFrame, keys: list[str], hot: HotKeys, *, copies_must_meet: bool) -> DataFrame:
+    """Give each row a ``_salt`` that a retried task would give it again."""
+    marked = hot.mark(facts, keys)
+    if copies_must_meet and hot.has_hot_rows:
+        # Copies of a row share a salt, so they have to shrink before the shuffle, at the price of a second scan.
         marked = marked.where("_n_salts IS NULL").union(marked.where("_n_salts IS NOT NULL").distinct())
     spread = "hash(*)" if copies_must_meet else "hash(*, spark_partition_id())"
     return marked.withColumn("_salt", F.expr(f"coalesce(pmod({spread}, _n_salts), 0)")).drop("_n_salts")

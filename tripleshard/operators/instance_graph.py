@@ -73,12 +73,12 @@ class InstanceGraph:
     @computed_once
     def hubs(self) -> HotKeys:
         """The entities with very many links."""
-        return HotKeys(self._link_ends.select("uri"))
+        return HotKeys(self._link_ends, ["uri"])
 
     @computed_once
     def busy_subjects(self) -> HotKeys:
         """The entities with very many attributes."""
-        return HotKeys(self.attributes.select("s"))
+        return HotKeys(self.attributes, ["s"])
 
     def with_ends(self, table: Table, how: str = "inner") -> DataFrame:
         """Each distinct link with the rows of ``table``, keyed by ``uri``, for both of its ends.

@@ -8,7 +8,7 @@ from tripleshard.execution.joins import lookup
 from tripleshard.execution.scratch import materialize
 from tripleshard.functions.terms import TRIPLE, digest, is_too_long, predicate_key
 from tripleshard.operators.instance_graph import InstanceGraph, by_entity
-from tripleshard.operators.schema_graph import encoded_edges, numbered_vertices
+from tripleshard.operators.schema_graph import both_ways, encoded_edges, numbered_vertices
 
 LINK_KIND = ["src_class", "p", "dst_class"]
 LINK_STATISTICS_SCHEMA = "src_class string, p string, dst_class string, n_links bigint, n_objects bigint"
@@ -36,14 +36,22 @@ def count_links(graph: InstanceGraph) -> int:
     return graph.links.distinct().count()
 
 
-def count_link_kinds(graph: InstanceGraph) -> DataFrame:
+def count_link_kinds(graph: InstanceGraph, for_edges: DataFrame | None = None) -> DataFrame:
     """Links and their distinct objects per (src_class, p, dst_class).
 
     A distinct link counts once for every pair of type triples of its ends. Links are summed per
     object before the object's classes are joined: a hub shrinks to a few rows, and counting those
     rows gives the distinct objects.
+
+    ``for_edges`` spares most kinds that are neither one of these schema edges nor the reverse of one.
     """
-    per_object = _by_subject_class(graph).groupBy("src_class", "p", "o").agg(F.sum("n_src").alias("n_src"))
+    if for_edges is None:
+        links = _by_subject_class(graph)
+    else:
+        starts = both_ways(for_edges).selectExpr("src AS src_class", "p").distinct()
+        links, starts = concurrently(graph.spark, lambda: _by_subject_class(graph), lambda: materialize(starts))
+        links = lookup(links, starts, ["src_class", "p"], "semi")
+    per_object = links.groupBy("src_class", "p", "o").agg(F.sum("n_src").alias("n_src"))
     return (
         _by_object_class(graph, per_object)
         .groupBy(LINK_KIND)

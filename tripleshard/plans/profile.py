@@ -36,14 +36,22 @@ class Profile:
     n_links: int | None
 
     @classmethod
-    def compute(cls, graph: InstanceGraph, schema: DataFrame | None = None, *, with_link_count: bool = False) -> Self:
+    def compute(
+        cls,
+        graph: InstanceGraph,
+        schema: DataFrame | None = None,
+        *,
+        with_link_count: bool = False,
+        design_only: bool = False,
+    ) -> Self:
         """Profile a graph by the triples of its schema or, without them, by the schema that its links imply.
 
-        Only balanced mode needs the link count, which takes a shuffle of its own.
+        Only balanced mode needs the link count, which takes a shuffle of its own. A ``design_only``
+        profile is quicker, but may lack the link statistics that belong to no schema edge.
         """
         (edges, metrics, links), n_links = concurrently(
             graph.spark,
-            lambda: _by_derived_schema(graph) if schema is None else _by_schema(graph, edges_of(schema)),
+            lambda: _by_derived_schema(graph) if schema is None else _by_schema(graph, edges_of(schema), design_only),
             lambda: count_links(graph) if with_link_count else None,
         )
         return cls(edges, metrics, links, metrics.observed["n_vertices"], n_links)
@@ -88,12 +96,12 @@ def measure_classes(graph: InstanceGraph, schema_edges: DataFrame) -> Measured:
     return score_classes(betweenness.df, sizes.df)
 
 
-def _by_schema(graph: InstanceGraph, edges: DataFrame) -> list[Measured]:
+def _by_schema(graph: InstanceGraph, edges: DataFrame, design_only: bool) -> list[Measured]:
     return concurrently(
         graph.spark,
         lambda: materialize(edges),
         lambda: measure_classes(graph, edges),
-        lambda: materialize(count_link_kinds(graph)),
+        lambda: materialize(count_link_kinds(graph, edges if design_only else None)),
     )
 
 

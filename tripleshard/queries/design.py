@@ -11,14 +11,16 @@ from tripleshard.operators.schema_graph import vertices_of
 from tripleshard.operators.statistics import count_link_kinds
 from tripleshard.plans.comparison import balanced_loads, sweep_designs
 from tripleshard.plans.design import Design, Mode, weighted_graph
-from tripleshard.plans.profile import Profile, measure_classes
-from tripleshard.queries.inputs import DEFAULT_K, SWEPT_KS, all_plan_indexes, instance_graph, schema_graph, with_graph
-from tripleshard.sources.tables import read_table
-
-
-def _profile(spark: SparkSession, data_dir: str, *, with_link_count: bool = False) -> Profile:
-    schema = read_table(spark, data_dir, "schema_triples")
-    return Profile.compute(instance_graph(spark, data_dir), schema, with_link_count=with_link_count)
+from tripleshard.plans.profile import measure_classes
+from tripleshard.queries.inputs import (
+    DEFAULT_K,
+    SWEPT_KS,
+    all_plan_indexes,
+    design_profile,
+    instance_graph,
+    schema_graph,
+    with_graph,
+)
 
 
 def top_centroids(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -48,7 +50,7 @@ def cardinality_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     edges = schema_graph(spark, data_dir)
     link_kinds, n_vertices = concurrently(
-        spark, lambda: count_link_kinds(instance_graph(spark, data_dir)), vertices_of(edges).count
+        spark, lambda: count_link_kinds(instance_graph(spark, data_dir), edges), vertices_of(edges).count
     )
     return with_closeness(edges, link_kinds, n_vertices)
 
@@ -58,7 +60,7 @@ def weighted_schema_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns (src, p, dst, weight): the importance of the class entered, divided by the edge's closeness.
     """
-    return weighted_graph(_profile(spark, data_dir))
+    return weighted_graph(design_profile(spark, data_dir))
 
 
 def weighted_shortest_paths(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -66,7 +68,7 @@ def weighted_shortest_paths(spark: SparkSession, data_dir: str, k: int = DEFAULT
 
     Returns (source, target, cost, hops, path). Ties go to fewer hops, and then to the smaller list of edges.
     """
-    return Design(_profile(spark, data_dir), k).paths
+    return Design(design_profile(spark, data_dir), k).paths
 
 
 def all_pairs_schema_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def all_pairs_schema_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the columns of ``weighted_shortest_paths`` for each ordered pair of connected vertices, so the result
     grows with the square of the schema. ``Design`` takes it as ``known_paths``.
     """
-    profile = _profile(spark, data_dir)
+    profile = design_profile(spark, data_dir)
     vertices = profile.class_metrics.where("importance IS NOT NULL")
     return least_cost_paths(weighted_graph(profile), vertices.select(source="cls"))
 
@@ -86,7 +88,7 @@ def schema_summary(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Da
     Returns each edge (src, p, dst) on a least-cost path between two centroids, with ``n_centroids`` that
     set out over it and its ``n_links`` in the data.
     """
-    return Design(_profile(spark, data_dir), k).summary()
+    return Design(design_profile(spark, data_dir), k).summary()
 
 
 def centroid_dependence(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -95,7 +97,7 @@ def centroid_dependence(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     Returns (centroid, cls, cost, hops, dependence). Dependence runs from 0 to 1, and is highest for a cheap, short
     path from an important centroid.
     """
-    dependence = Design(_profile(spark, data_dir), k).dependence
+    dependence = Design(design_profile(spark, data_dir), k).dependence
     return dependence.df.select("centroid", "cls", "cost", "hops", "dependence")
 
 
@@ -104,7 +106,7 @@ def assign_classes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Da
 
     Returns (cls, centroid, partition_id, dependence). Centroids and unreachable classes have no row.
     """
-    assigned = Design(_profile(spark, data_dir), k).locality_assignment()
+    assigned = Design(design_profile(spark, data_dir), k).locality_assignment()
     return assigned.select("cls", "centroid", "partition_id", "dependence")
 
 
@@ -113,7 +115,7 @@ def cluster_edges(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Dat
 
     Returns (partition_id, src, p, dst), with each edge turned to run as the schema states it.
     """
-    design = Design(_profile(spark, data_dir), k)
+    design = Design(design_profile(spark, data_dir), k)
     return path_edges(design.locality_assignment(), design.profile.schema_edges)
 
 
@@ -135,7 +137,7 @@ def locality_fragments(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
     Returns (partition_id, src, p, dst) for the edges that touch the centroid or a path to one of its classes.
     """
-    return Design(_profile(spark, data_dir), k).fragments(Mode.LOCALITY)
+    return Design(design_profile(spark, data_dir), k).fragments(Mode.LOCALITY)
 
 
 def rank_candidates(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -143,7 +145,7 @@ def rank_candidates(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> D
 
     Returns (partition_id, centroid, cls, rank, dependence), ranked from 1 by falling dependence.
     """
-    ranked = ranked_candidates(Design(_profile(spark, data_dir), k).dependence)
+    ranked = ranked_candidates(Design(design_profile(spark, data_dir), k).dependence)
     return ranked.select("partition_id", "centroid", "cls", "rank", "dependence")
 
 
@@ -153,7 +155,7 @@ def balanced_assignment(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     Returns (cls, partition_id, sweep). The size bound starts a little above links / k and loosens after each sweep,
     until every reachable class with instances has a partition.
     """
-    return Design(_profile(spark, data_dir, with_link_count=True), k).balanced_assignment(exclude=())
+    return Design(design_profile(spark, data_dir, with_link_count=True), k).balanced_assignment(exclude=())
 
 
 def balanced_fragments(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -161,7 +163,7 @@ def balanced_fragments(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
     Returns (partition_id, src, p, dst) for the edges on the paths to the admitted classes, without widening.
     """
-    return Design(_profile(spark, data_dir, with_link_count=True), k).fragments(Mode.BALANCED)
+    return Design(design_profile(spark, data_dir, with_link_count=True), k).fragments(Mode.BALANCED)
 
 
 def balanced_with_capacity(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -170,7 +172,7 @@ def balanced_with_capacity(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     Returns (partition_id, centroid) with its ``n_assigned`` classes, its ``load`` in class instances and the
     ``n_triples`` placed there.
     """
-    profile = _profile(spark, data_dir)
+    profile = design_profile(spark, data_dir)
     return balanced_loads(instance_graph(spark, data_dir), Design(profile, k), profile.schema_instances() // k)
 
 
@@ -179,5 +181,5 @@ def partition_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns (mode, k, partition_id, centroid, n_classes, n_triples). No store is written.
     """
-    profile = _profile(spark, data_dir, with_link_count=True)
+    profile = design_profile(spark, data_dir, with_link_count=True)
     return sweep_designs(instance_graph(spark, data_dir), profile, SWEPT_KS)

@@ -8,6 +8,7 @@ from tripleshard.operators.fragments import index_classes
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.routing import Router
 from tripleshard.operators.schema_graph import edges_of
+from tripleshard.plans.profile import Profile
 from tripleshard.sources.tables import read_table
 
 DEFAULT_K = 4
@@ -24,6 +25,11 @@ def schema_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges_of(read_table(spark, data_dir, "schema_triples"))
 
 
+def design_profile(spark: SparkSession, data_dir: str, *, with_link_count: bool = False) -> Profile:
+    schema = read_table(spark, data_dir, "schema_triples")
+    return Profile.compute(instance_graph(spark, data_dir), schema, with_link_count=with_link_count, design_only=True)
+
+
 def all_plan_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_classes(read_table(spark, data_dir, "fragment_plans"))
 

@@ -7,12 +7,12 @@ from tripleshard.operators.plan_advice import hashing_quality, strongest_hubs, u
 from tripleshard.operators.plan_comparison import PlanComparison
 from tripleshard.plans.comparison import design_variants
 from tripleshard.plans.design import Design
-from tripleshard.plans.profile import Profile
 from tripleshard.queries.inputs import (
     CURRENT_PLAN,
     DEFAULT_K,
     SWEPT_KS,
     all_plan_indexes,
+    design_profile,
     instance_graph,
     plan_router,
     with_graph,
@@ -59,9 +59,8 @@ def design_quality(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Da
 
     As with a plan, a design that has no fragment at all gives no row.
     """
-    graph = instance_graph(spark, data_dir)
-    profile = Profile.compute(graph, read_table(spark, data_dir, "schema_triples"), with_link_count=True)
-    return PlanComparison(graph, design_variants(Design(profile, k))).quality()
+    design = Design(design_profile(spark, data_dir, with_link_count=True), k)
+    return PlanComparison(instance_graph(spark, data_dir), design_variants(design)).quality()
 
 
 def hash_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

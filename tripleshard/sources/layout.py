@@ -1,13 +1,14 @@
 """Placed triples as plain Parquet, in folders by partition or by partition and predicate."""
 
+import secrets
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution import files
-from tripleshard.execution.joins import sized, without
+from tripleshard.execution.joins import lookup, matching, sized, without
 from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.execution.tasks import cores
 from tripleshard.functions.terms import TRIPLE, TRIPLE_SCHEMA, folder_key, is_too_long
@@ -61,7 +62,7 @@ class Layout:
             rows = self._storable(rows, keys)
         else:
             rows = placed.observe(seen, *aggregates)
-        self._save(rows, "static")
+        self._overwrite(rows, "static")
         return seen.get
 
     def read(self, folders: DataFrame | None = None) -> DataFrame:
@@ -77,23 +78,37 @@ class Layout:
     def apply(self, moves: Table) -> None:
         """Carry out distinct moves (action, partition_id, s, p, o), where action is copy or remove.
 
-        Only the folders concerned are rewritten, and each is swapped in when all are ready. Doing it
-        again changes nothing.
+        A folder that only gains rows gets further files, and only one that loses rows is rewritten.
+        Doing it again changes nothing.
         """
         moves = materialize(moves)
         if self.by_predicate:
             moves = materialize(self._storable(moves.df, _folder_keys(moves.df)))
-        touched = materialize(moves.df.select(self.levels).distinct())
-        if not touched.rows:
-            return
-        stored = self.read(touched.df).join(sized(touched), self.levels, "semi")
-        kept = without(stored, moves.select(*PLACED))
-        rows = kept.unionByName(moves.df.where("action = 'copy'").drop("action"))
+        touched = moves.df.groupBy(self.levels).agg(F.expr("bool_or(action = 'remove') AS loses"))
+        touched = materialize(touched, n_losing=F.count_if("loses"))
+        if touched.observed["n_losing"]:
+            self._rewrite(touched.where("loses").select(*self.levels), moves)
+        if touched.observed["n_losing"] < touched.rows:
+            self._extend(touched.where("NOT loses").select(*self.levels), moves)
+
+    def _extend(self, folders: Measured, moves: Measured) -> None:
+        """Append the copies that these folders do not have yet."""
+        copies = moves.view(lookup(moves.df, folders, self.levels, "semi"))
+        present = matching(self.read(folders.df).select(PLACED), copies.select(*PLACED))
+        writer = self._writer(without(copies.df, present))
+        # Under the same attempt number, Hadoop would also publish the files that a killed append left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path, mode="append")
+
+    def _rewrite(self, folders: Measured, moves: Measured) -> None:
+        """Write these folders anew. Each is swapped in when all are ready."""
+        kept = without(self.read(folders.df).join(sized(folders), self.levels, "semi"), moves.select(*PLACED))
+        copies = lookup(moves.df.where("action = 'copy'").drop("action"), folders, self.levels, "semi")
         written = Observation()
-        self._save(rows.observe(written, F.collect_set(self._folder_name()).alias("folders")), "dynamic")
+        rows = kept.unionByName(copies).observe(written, F.collect_set(self._folder_name()).alias("folders"))
+        self._overwrite(rows, "dynamic")
         # Spark replaces only the folders that it has rows for.
         filled = set(written.get["folders"])
-        for (folder,) in touched.df.select(self._folder_name()).toLocalIterator():
+        for (folder,) in folders.df.select(self._folder_name()).toLocalIterator():
             if folder not in filled:
                 moves.df.select(TRIPLE).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
@@ -110,9 +125,12 @@ class Layout:
             return placed.repartition(cores(self.spark), "partition_id", "p")
         return placed.hint("rebalance", "partition_id", "p")
 
-    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.select(*self.levels, *TRIPLE).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.levels).parquet(self.path, mode="overwrite")
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        """A static overwrite replaces the whole layout, and a dynamic one the folders of the rows."""
+        self._writer(rows).option("partitionOverwriteMode", scope).parquet(self.path, mode="overwrite")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.levels, *TRIPLE).write.partitionBy(self.levels)
 
     def _folder_name(self) -> Column:
         key = f" || '/p_key=' || if(p_key = '', '{_EMPTY_KEY}', p_key)" if self.by_predicate else ""

@@ -39,7 +39,7 @@ class ChangeRouter(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         homes = narrowed(self._homes, InstanceGraph(rows).entities)
-        hot = {end: HotKeys(rows.select(end)) for end in ("s", "o")}
+        hot = {end: HotKeys(rows, [end]) for end in ("s", "o")}
         joined = lookup(rows, homes.select(s="uri", s_homes="homes"), "s", "left", hot=hot["s"], distinct=True)
         joined = lookup(joined, homes.select(o="uri", o_homes="homes"), "o", "left", hot=hot["o"])
         joined = lookup(joined, self._class_homes, "o", "left", hot=hot["o"])
