@@ -1,9 +1,11 @@
-"""Every ready-made query against brute force on odd rows, and against its SQL on the sample tables."""
+"""Every ready-made query against brute force on odd and empty tables, and against its SQL on the sample tables."""
 
 import pytest
 
 from tests.checking import check_result
-from tests.helpers import assert_same_rows, sql_rows
+from tests.expected import Expected
+from tests.helpers import NO_BROADCAST, assert_same_rows, configured, sql_rows
+from tests.made_up_data import odd_tables, write_tables
 from tripleshard.queries import design, graphs, placement, plan_reports, profiling, reads, upkeep
 from tripleshard.queries.catalog import QUERIES
 
@@ -46,11 +48,39 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def no_instances_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("no_instances")
+    write_tables(folder, odd_tables(seed=1) | {"instance_triples": [], "instance_lines": [], "vocabulary_triples": []})
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def reversed_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("reversed")
+    write_tables(folder, {name: rows[::-1] for name, rows in odd_tables(seed=1).items()})
+    return str(folder)
+
+
 @pytest.mark.parametrize("query", QUERIES.values())
 def test_query_matches_brute_force_on_odd_rows(spark, odd_dir, odd, query):
     check_result(query.__name__, query(spark, odd_dir), odd)
 
 
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_query_on_a_graph_without_instances(spark, no_instances_dir, query):
+    check_result(query.__name__, query(spark, no_instances_dir), Expected(no_instances_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [profiling.schema_conformance, design.locality_fragments, plan_reports.replication_advice, upkeep.plan_migration],
+)
+def test_row_order_and_execution_settings_change_no_result(spark, reversed_dir, odd, query):
+    with configured(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": "false"}):
+        check_result(query.__name__, query(spark, reversed_dir), odd)
+
+
 @pytest.mark.parametrize("query", SQL)
 def test_query_matches_its_sql(spark, data_root, query):
     data_dir = f"{data_root}/sf0.001"

@@ -1,5 +1,7 @@
 """Text tables, folder layouts and tables that take batches."""
 
+import shutil
+
 import pytest
 
 from tests.brute_force import by_predicate
@@ -108,6 +110,17 @@ def test_a_merged_table_counts_a_repeated_batch_once_and_folds_old_folders(spark
             counts.upsert(batch, counts.read())
 
 
+@pytest.mark.parametrize("snapshot", [False, True])
+def test_a_merged_table_loses_nothing_when_superseded_folders_expire(spark, tmp_path, snapshot):
+    counts = MergedTable(spark, str(tmp_path), "key string, n bigint", summed_by("key"), snapshot)
+    for batch in [*range(8), 7, 8]:
+        counts.upsert(batch, table(spark, [("all", 1)], counts.schema))
+        for folder in counts.superseded():
+            shutil.rmtree(folder)
+    assert len(list(tmp_path.iterdir())) == 2
+    assert_same_rows(counts.read(), [("all", 9)])
+
+
 def test_a_growing_table_takes_each_key_once(spark, tmp_path):
     log = GrowingTable(spark, f"{tmp_path}/log", "shard int, key string", "shard", ["key"])
     assert log.read().isEmpty()

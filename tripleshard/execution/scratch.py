@@ -74,11 +74,13 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder; a cluster has to name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        if not named and not context.master.startswith("local"):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
+    if named and not in_use.startswith(files.qualified(spark, named)):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tripleshard-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripleshard-"))
     return context.getCheckpointDir()
 
 

@@ -51,15 +51,18 @@ def follow_chains(store: PartitionStore, patterns: DataFrame) -> DataFrame:
         longest=F.expr("coalesce(max(step), 0) + 1"),
     )
 
-    def stored_once() -> DataFrame:
+    def stored_once() -> Measured:
         stored = store.partitions.read(steps.df.select(folder_key(F.col("p")).alias("p_key")))
-        return spill(stored.where(~is_type()).select(TRIPLE).distinct()).df
+        return spill(stored.where(~is_type()).select(TRIPLE).distinct())
 
-    subjects, triples = concurrently(store.spark, lambda: _subjects(store, anchored), stored_once)
+    subjects, copy = concurrently(store.spark, lambda: _subjects(store, anchored), stored_once)
+    triples = copy.df
     first = lookup(lookup(triples, subjects.select("s", "cls"), "s"), steps.where("step = 0"), ["cls", "p"])
     common = HotKeys(triples.select("p"))
     later = [lookup(triples, steps.where(f"step = {n}"), "p", hot=common) for n in range(1, steps.observed["longest"])]
-    return count_walks([first, *later])
+    walks = count_walks([first, *later])
+    copy.release()
+    return walks
 
 
 def describe(store: PartitionStore, lookups: DataFrame) -> DataFrame:

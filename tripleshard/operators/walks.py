@@ -29,7 +29,8 @@ _OWNER = ["pattern_id", "owner_level", "owner"]
 def count_walks(steps: list[DataFrame]) -> DataFrame:
     """(pattern_id, s, n_walks, n_ends) for each subject of the first step that has a complete walk.
 
-    A step has distinct rows (pattern_id, s, o, last); ``last`` marks the patterns that end with it.
+    A step has distinct rows (pattern_id, s, o, last); ``last`` marks the patterns that end with it. All
+    steps have been read when this returns.
     """
     reach, set_aside = None, []
     for level in range(len(steps) - 1, 0, -1):

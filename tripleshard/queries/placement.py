@@ -1,6 +1,7 @@
 """Placing the triples by a given plan, and storing them with their indexes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripleshard.execution.scratch import scratch_path
 from tripleshard.functions.terms import PREDICATE_LIMIT, TRIPLE_SCHEMA
@@ -170,7 +171,9 @@ def export_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = scratch_path(spark, "export")
     write_ntriples(place_triples(spark, data_dir), path, folders_by=["partition_id"])
-    return spark.read.schema("line string, partition_id bigint").text(path).select("partition_id", "line")
+    # The id is taken from the path, since an export without any partition has no such column to discover.
+    partition = F.regexp_extract("_metadata.file_path", r"partition_id=(-?\d+)/[^/]*$", 1).cast("bigint")
+    return spark.read.text(path, recursiveFileLookup=True).select(partition, "value").toDF("partition_id", "line")
 
 
 def current_store(spark: SparkSession, data_dir: str, *, by_predicate: bool = True) -> PartitionStore:
