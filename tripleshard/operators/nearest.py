@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import HotKeys, lookup, matching, sized, union_all
 from tripleshard.execution.numbering import with_unique_ids
-from tripleshard.execution.scratch import Table, materialize
+from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.functions.scores import DECIMALS, rounded
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.relaxation import cheapest, near_cheapest, relax
@@ -20,38 +20,43 @@ def routes_to_landmarks(graph: InstanceGraph, costs: DataFrame, landmarks: DataF
     """(landmark, uri, cost, hops, next_p, next_uri): each entity's cheapest way along links to a landmark.
 
     ``costs`` (p, weight) prices links by the least finite, non-negative weight of their predicate; others
-    are not followed. Costs spread backwards from all landmarks (uri) at once, on numeric ids. One last
-    pass over the links then picks each entity's first link, ties going to the smallest predicate and object.
+    are not followed. Costs spread backwards from all landmarks (uri) at once, and one last pass over the
+    links picks each entity's first one. All of it runs on ids in the order of their terms, so that ties
+    still go to the smallest predicate and object.
     """
     usable = costs.where("p IS NOT NULL AND weight >= 0 AND weight < double('inf')")
-    prices = materialize(
-        usable.groupBy("p").agg(F.min("weight").alias("weight")),
-        short=F.bool_and((rounded("weight") == F.col("weight")) & (F.col("weight") <= _MOST_EXACT_WEIGHT)),
+    (prices, unit), entities = concurrently(
+        graph.spark, lambda: _prices(usable), lambda: with_unique_ids(graph.linked.select("uri").orderBy("uri"))
     )
-    common = HotKeys(graph.links.select("p"))
-    entities = with_unique_ids(graph.linked.select("uri"))
-    goals = materialize(matching(entities.df, landmarks.select("uri").distinct())).select(source="id", landmark="uri")
+    priced = lookup(graph.encoded_links(entities), prices, "p", hot=HotKeys(graph.links.select("p")))
+    backwards, goals = concurrently(
+        graph.spark,
+        lambda: Arcs(priced.selectExpr("dst AS src", "src AS dst", "weight", "id AS p_id")),
+        lambda: materialize(matching(entities.df, landmarks.select("uri").distinct())),
+    )
+    routes = relax(backwards, goals.select(source="id").df, near_cheapest if unit == 1 else cheapest)
 
-    priced = lookup(graph.encoded_links(entities), prices, "p", hot=common)
-    routes = _costs_from(goals.df, priced.selectExpr("dst AS src", "src AS dst", "weight"), prices.observed["short"])
-    routes = routes.join(sized(entities.select(vertex="id", o="uri")), "vertex").drop("vertex")
+    first_links = backwards.leaving(materialize(routes)).where("dst != source")
+    cost = F.expr("cost + weight")
+    best = F.min(F.struct(rounded(cost) if unit == 1 else cost, "hops", "p_id", "src", cost.alias("cost")))
+    chosen = first_links.groupBy("dst", "source").agg(best.alias("best")).select("dst", "source", "best.*")
+    named = lookup(materialize(chosen).df, entities.select(src="id", next_uri="uri"), "src")
+    named = named.join(sized(entities.select("uri", dst="id")), "dst")
+    named = lookup(named, prices.select(p_id="id", next_p="p"), "p_id")
+    named = lookup(named, goals.select(source="id", landmark="uri"), "source")
+    return named.selectExpr("landmark", "uri", f"cost / {unit} AS cost", "hops + 1 AS hops", "next_p", "next_uri")
 
-    first_links = lookup(lookup(graph.links, prices, "p", hot=common), routes, "o", hot=graph.hubs)
-    cost = F.expr("weight + cost")
-    best = F.min(F.struct(rounded(cost), "hops", "p", "o", cost.alias("cost"))).alias("best")
-    chosen = lookup(first_links.groupBy(F.xxhash64("s", "source"), "s", "source").agg(best), goals, "source")
-    return chosen.where("s != landmark").selectExpr(
-        "landmark", "s AS uri", "best.cost", "best.hops + 1 AS hops", "best.p AS next_p", "best.o AS next_uri"
-    )
 
+def _prices(costs: DataFrame) -> tuple[Measured, int]:
+    """(id, p, weight) for each predicate, and the number that a weight of 1 is counted as.
 
-def _costs_from(sources: DataFrame, arcs: DataFrame, short_weights: bool) -> DataFrame:
-    """Short weights, with at most nine decimals, are counted in whole billionths, which leaves nothing to round."""
-    if not short_weights:
-        return relax(Arcs(arcs), sources, near_cheapest)
+    If no weight has more than nine decimals, they are counted in whole billionths, which leaves nothing to round.
+    """
+    prices = with_unique_ids(costs.groupBy("p").agg(F.min("weight").alias("weight")).orderBy("p"))
+    if not prices.df.where((rounded("weight") != F.col("weight")) | (F.col("weight") > _MOST_EXACT_WEIGHT)).isEmpty():
+        return prices, 1
     unit = 10**DECIMALS
-    routes = relax(Arcs(arcs.withColumn("weight", F.rint(F.col("weight") * unit))), sources, cheapest)
-    return routes.withColumn("cost", F.col("cost") / unit)
+    return prices.view(prices.df.withColumn("weight", F.rint(F.col("weight") * unit))), unit
 
 
 def nearest_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:

@@ -13,9 +13,8 @@ from tripleshard.execution.scratch import Measured, materialize, spill, total_by
 from tripleshard.functions.scores import NEAR
 from tripleshard.operators.traversal import Arcs
 
-# Fresh routes this many times fewer than the known ones are kept as a layer beside them, up to so many.
+# Recent routes are kept beside the older ones while they are this many times fewer.
 _TRICKLE = 8
-_MOST_LAYERS = 16
 
 _PAIR = ["vertex", "source"]
 
@@ -24,28 +23,28 @@ def relax(arcs: Arcs, seeds: DataFrame, prune: Callable[[DataFrame], DataFrame],
     """Extend routes along arcs (src, dst, weight) until ``prune`` lets no fresh one through.
 
     Seeds have a ``source`` and any further columns, for which ``extended`` gives the value after one
-    more arc. The result holds all routes that survive pruning, and possibly some that were beaten later.
+    more arc. The result holds all routes that survive pruning, some perhaps twice, and may hold beaten ones.
     """
     starts = ["source AS vertex", "source", "0D AS cost", "0 AS hops", *extended, "true AS fresh"]
     onward = [F.expr(sql) for sql in ("dst AS vertex", "source", "cost + weight AS cost", "hops + 1 AS hops")]
     onward += [value.alias(name) for name, value in extended.items()]
-    frontier = materialize(seeds.selectExpr(*starts))
-    layers = [frontier]
+    older = frontier = materialize(seeds.selectExpr(*starts))
+    recent: list[Measured] = []
     while frontier.rows:
-        known = union_all(*(layer.df for layer in layers)).withColumn("fresh", F.lit(False))
         offers = arcs.leaving(frontier).select(*onward, "fresh")
-        large = not layers[0].broadcastable
-        if large and frontier.rows * _TRICKLE < layers[0].rows and len(layers) < _MOST_LAYERS:
-            # Few routes still improve, so the known ones are only scanned for rivals, and not rewritten.
+        known = [table.df.withColumn("fresh", F.lit(False)) for table in (older, *recent)]
+        large = not older.broadcastable
+        if large and max(table.rows for table in (frontier, *recent)) * _TRICKLE < older.rows:
+            # Few routes still improve, so the older ones are only scanned for rivals, and not rewritten.
             offers = materialize(prune(offers))
-            rivals = matching(known, offers.select(*_PAIR))
-            frontier = materialize(prune(rivals.unionByName(offers.df)).where("fresh"))
-            layers.append(frontier)
+            rivals = matching(known[0], offers.select(*_PAIR))
+            merged, frontier = _store(prune(union_all(rivals, *known[1:], offers.df)), large=False)
+            recent = [merged]
         else:
-            merged, frontier = _store(prune(known.unionByName(offers)), large=large)
-            layers[0].release()
-            layers = [merged]
-    return union_all(*(layer.df for layer in layers)).drop("fresh")
+            merged, frontier = _store(prune(union_all(*known, offers)), large=large)
+            older.release()
+            older, recent = merged, []
+    return union_all(*(table.df for table in (older, *recent))).drop("fresh")
 
 
 def cheapest(routes: DataFrame) -> DataFrame:
