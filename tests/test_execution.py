@@ -45,6 +45,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
     assert not files.exists(spark, spilled.path)
 
 
+def test_the_folder_that_the_session_names_wins_over_one_in_use(spark, tmp_path, monkeypatch):
+    shared_folder(spark)
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: str(tmp_path))
+    folder = shared_folder(spark)
+    assert folder.startswith(f"file:{tmp_path}/")
+    assert shared_folder(spark) == folder
+
+
 @pytest.mark.parametrize(
     ("settings", "method"),
     [

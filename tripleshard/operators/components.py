@@ -5,6 +5,8 @@ The method is that of H. Bögeholz, M. Brand and R. Todor, "In-database connecte
 between the resulting groups form the next, smaller graph.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from tripleshard.execution.tasks import ship_with_tasks
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.traversal import simple_edges
 
+logger = logging.getLogger(__name__)
+
 ship_with_tasks(__name__)
 
 # Once contraction has left so few edges, a task finishes them sooner than more passes would.
@@ -38,6 +42,7 @@ def label_components(edges: DataFrame) -> Measured:
     """(vertex, label) for the ends of edges (src, dst) between ids. A label is some id from the same component."""
     graph, groupings = spill(edges), []
     while not groupings or graph.rows > _LAST_EDGES or not graph.fits_one_task:
+        logger.info("contracting a graph of %d edges", graph.rows)
         neighbours = graph.df.selectExpr("stack(4, src, src, src, dst, dst, dst, dst, src) AS (vertex, label)")
         first = F.min_by("label", F.xxhash64(F.lit(len(groupings)), "label"))
         groupings.append(spill(neighbours.groupBy("vertex").agg(first.alias("label"))))

@@ -3,6 +3,7 @@
 A route is a row (vertex, source, cost, hops, ...), marked ``fresh`` in the pass that finds it.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ from tripleshard.execution.scratch import Measured, materialize, spill, total_by
 from tripleshard.functions.scores import NEAR
 from tripleshard.operators.traversal import Arcs
 
+logger = logging.getLogger(__name__)
+
 # Recent routes are kept beside the older ones while they are this many times fewer.
 _TRICKLE = 8
 
@@ -31,6 +34,7 @@ def relax(arcs: Arcs, seeds: DataFrame, prune: Callable[[DataFrame], DataFrame],
     older = frontier = materialize(seeds.selectExpr(*starts))
     recent: list[Measured] = []
     while frontier.rows:
+        logger.info("extending %d fresh routes", frontier.rows)
         offers = arcs.leaving(frontier).select(*onward, "fresh")
         known = [table.df.withColumn("fresh", F.lit(False)) for table in (older, *recent)]
         large = not older.broadcastable

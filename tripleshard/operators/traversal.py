@@ -1,5 +1,6 @@
 """Walking a graph of any size by joins, one durable step at a time."""
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from tripleshard.execution.joins import HotKeys, lookup, union_all
 from tripleshard.execution.scratch import Measured, materialize
 from tripleshard.execution.settings import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 
 class Arcs:
     """Directed arcs (src, dst, ...), stored once and searched once for hubs.
@@ -56,6 +59,7 @@ def breadth_first(arcs: Arcs, seeds: DataFrame, lanes: list[str], aggregate: str
     ]
     level, recent = materialize(seeds), []
     while level.rows:
+        logger.info("the search goes on from a level of %d rows", level.rows)
         yield level
         recent = [*recent[-1:], level.df.selectExpr(*groups, "vertex", f"{visited} AS visited")]
         reached = arcs.leaving(level).selectExpr(*groups, "dst AS vertex", *lanes)

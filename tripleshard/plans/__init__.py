@@ -1 +1 @@
-"""Whole jobs that chain the operators: profiling, designing, partitioning and upkeep of a store."""
+"""Whole jobs that chain the operators: profiling, designing, partitioning, and reads and upkeep of a store."""

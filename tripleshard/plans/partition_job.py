@@ -1,5 +1,6 @@
 """The whole job: RDF text files in, an indexed store laid out by partition and predicate out."""
 
+import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
@@ -18,6 +19,8 @@ from tripleshard.plans.profile import Profile
 from tripleshard.sources.dump import Dump
 from tripleshard.sources.store import PartitionStore
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PartitionJob:
@@ -89,8 +92,11 @@ class PartitionJob:
         with dump.graph() as graph:
             profile = Profile.load(self.spark, path, fingerprint)
             if profile is None or (needs_link_count and profile.n_links is None):
+                logger.info("profiling %s into %s", fingerprint, path)
                 profile = Profile.compute(graph, dump.schema(), with_link_count=needs_link_count)
                 profile.save(path, fingerprint)
+            else:
+                logger.info("reusing the profile in %s", path)
             yield graph, profile
 
 

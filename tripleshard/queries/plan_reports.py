@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleshard.operators.patterns import well_formed
 from tripleshard.operators.plan_advice import hashing_quality, strongest_hubs, useful_replicas
 from tripleshard.operators.plan_comparison import PlanComparison
 from tripleshard.plans.comparison import design_variants
 from tripleshard.plans.design import Design
+from tripleshard.plans.patterns import well_formed
 from tripleshard.queries.inputs import (
     CURRENT_PLAN,
     DEFAULT_K,

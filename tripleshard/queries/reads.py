@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.functions.terms import PREDICATE_LIMIT
-from tripleshard.operators import patterns
+from tripleshard.plans import patterns
 from tripleshard.queries.inputs import with_graph
 from tripleshard.queries.placement import current_store
 from tripleshard.sources.tables import read_table

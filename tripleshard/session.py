@@ -26,8 +26,6 @@ _LOCAL_SETTINGS = {
     # With one large heap, every small task would otherwise clear pages of 64 MiB.
     "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-    # Spares a checksum file beside each of a store's many files.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 

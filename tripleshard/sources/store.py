@@ -1,5 +1,6 @@
 """A partitioned store: the placed triples, the two indexes that find them, and the partitions' sizes."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -18,6 +19,8 @@ from tripleshard.sources.layout import PLACED_SCHEMA, Layout
 from tripleshard.sources.manifest import read_manifest, write_manifest, writing
 from tripleshard.sources.text_tables import read_pairs, write_pairs
 
+logger = logging.getLogger(__name__)
+
 # The tables that can stand beside the partitions. The sizes are text, and all others Parquet.
 _TABLES = {
     "class_index": "cls string, partition_id bigint",
@@ -67,6 +70,7 @@ class PartitionStore:
         """
         index = router.class_index.df
         layout = {"by_predicate": self.by_predicate, "lossless": self.lossless}
+        logger.info("writing %s for %d entities with a home", self.path, router.homes.rows)
         with writing(self.spark, self.path, **layout, source_batches=0, pending=[]):
             sizes, classes, *_ = concurrently(
                 self.spark,
@@ -98,6 +102,7 @@ class PartitionStore:
         """Carry out the journalled update, if there is one."""
         manifest = self._manifest()
         if manifest["pending"]:
+            logger.info("carrying out the journalled update of %s", self.path)
             moves = self._journal.read_table("moves") if moves is None else moves
             tables = {name: self._journal.read_table(name) for name in manifest["pending"]}
             concurrently(self.spark, partial(self.partitions.apply, moves), *self._writers(tables))
