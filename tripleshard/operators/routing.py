@@ -19,13 +19,10 @@ from tripleshard.operators.instance_graph import ENTITY_KEY, InstanceGraph, by_e
 # Where triples go that no partition takes, if they are kept.
 OVERFLOW_PARTITION = -1
 
-# No larger than the number of partitions, however many rows it is gathered from.
-_HOMES = "sort_array(collect_set(partition_id)) AS homes"
-
 
 def class_homes(class_index: Measured) -> Measured:
     """(cls, homes): the index with one row per class."""
-    return class_index.view(class_index.df.groupBy("cls").agg(F.expr(_HOMES)))
+    return class_index.view(class_index.df.groupBy("cls").agg(F.expr("sort_array(collect_set(partition_id)) AS homes")))
 
 
 def lowest_partitions(class_index: DataFrame) -> DataFrame:
@@ -45,7 +42,9 @@ def linked_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
 
 
 def _keyed_homes(memberships: DataFrame, class_index: Table) -> DataFrame:
-    return by_entity(lookup(memberships, class_index, "cls")).agg(F.expr(_HOMES))
+    """What is gathered for an entity is bounded by the index, however many rows the entity has."""
+    per_class = lookup(memberships, class_homes(materialize(class_index)), "cls")
+    return by_entity(per_class).agg(F.expr("sort_array(array_distinct(flatten(collect_set(homes)))) AS homes"))
 
 
 class Router:
