@@ -147,8 +147,12 @@ def _salted(facts: DataFrame, keys: list[str], hot: HotKeys, *, copies_must_meet
     if copies_must_meet and hot.has_hot_rows:
         # Copies of a row share a salt, so they have to shrink before the shuffle, at the price of a second scan.
         marked = marked.where("_n_salts IS NULL").union(marked.where("_n_salts IS NOT NULL").distinct())
-    spread = "hash(*)" if copies_must_meet else "hash(*, spark_partition_id())"
-    return marked.withColumn("_salt", F.expr(f"coalesce(pmod({spread}, _n_salts), 0)")).drop("_n_salts")
+    # Spark refuses to hash a map, but not its text.
+    spread = [f"string(`{name}`)" if "map<" in kind else f"`{name}`" for name, kind in facts.dtypes]
+    if not copies_must_meet:
+        spread.append("spark_partition_id()")
+    salt = F.expr(f"coalesce(pmod(hash({', '.join(spread)}), _n_salts), 0)")
+    return marked.withColumn("_salt", salt).drop("_n_salts")
 
 
 def _hashes_help(keys: Measured) -> bool:
