@@ -46,6 +46,8 @@ HINT_WORDS = {
 _HINT_OF_WORD = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_TAG_OPENING = re.compile("<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 _WORD_STEPS = (2, 4, 8, 16, 32, 64)
 _LINK_STEPS = (0.001, 0.3, 0.8)
@@ -53,14 +55,18 @@ _REGIONS = [*_LANDMARKS, *(f".{hint}" for hint in HINT_WORDS)]
 
 FEATURES = [
     "always",
-    *(f"in {name}" for name in dict.fromkeys([*sorted(_BREAKS - _VOID), *_REGIONS])),
+    *(f"in {name}" for name in dict.fromkeys([*sorted(_BREAKS - _VOID - {"body"}), *_REGIONS])),
     *(f"nearest {name}" for name in _REGIONS),
     *(f"words {step}" for step in range(len(_WORD_STEPS) + 1)),
     *(f"links {step}" for step in range(len(_LINK_STEPS) + 1)),
     *("sentence", "copyright", "repeats title", "fullest container", "under fullest", "around fullest", "after h1"),
+    "in furniture",
 ]
 BIT = {name: 1 << number for number, name in enumerate(FEATURES)}
 
+# One feature for all regions around the article, so that what is learned of common ones carries over to rare ones.
+_FURNITURE = sum(BIT[f"nearest {name}"] for name in _REGIONS if name not in ("article", "main", ".content"))
+
 
 class Block(NamedTuple):
     text: str
@@ -89,7 +95,7 @@ class _Open(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", _without_cut_off_tag(html)))
     reader.close()
     reader.end_block()
     if not reader.found:
@@ -114,6 +120,12 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _without_cut_off_tag(html: str) -> str:
+    """A page that breaks off inside a tag ends before that tag."""
+    opening = _TAG_OPENING.search(html, html.rfind(">") + 1)
+    return html[: opening.start()] if opening else html
+
+
 class _BlockReader(HTMLParser):
     """Follows the open elements as a browser would, in constant time per tag however deep or broken the page."""
 
@@ -151,10 +163,15 @@ class _BlockReader(HTMLParser):
         elif self._open[-1].tag == "title" and not self.found:
             self.title.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers skip ``<![...>`` like a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self):
         if self._pieces and (words := "".join(self._pieces).split()):
             text, inside = " ".join(words), self._open[-1]
             features = inside.ancestors | inside.nearest_region
+            features |= BIT["in furniture"] * bool(inside.nearest_region & _FURNITURE)
             features |= BIT["words 0"] << bisect_right(_WORD_STEPS, len(words))
             features |= BIT["links 0"] << bisect_right(_LINK_STEPS, self._link_chars / len(text))
             features |= BIT["sentence"] * (text[-1] in ".!?。") | BIT["copyright"] * ("©" in text)

@@ -67,15 +67,18 @@ class RandomLayout:
         body = parts[0]() + "".join(self._random.choice(parts)() for _ in range(self._size(1, 20) - 1))
         if self._chance(0.35):
             body = self._box("content", body)
+        ending = self._some(0.12 * (self._style != "bare"), self._sharing, self._footer, self._comments, self._menu)
         if self._style != "semantic":
-            return self._box("content", heading + body)
-        ending = self._some(0.12, self._sharing, self._footer, self._comments, self._menu)
+            return self._box("content", heading + body + ending) if self._chance(0.9) else heading + body
         return "<{0}>{1}</{0}>".format(self._random.choice(["article", "article", "main"]), heading + body + ending)
 
     def _main_block(self, tag: str, text: str) -> str:
         self._main_lines.append(text)
+        return self._element(tag, text)
+
+    def _element(self, tag: str, text: str) -> str:
         words = escape(text).split()
-        if len(words) > 3 and self._chance(0.25):
+        if tag != "a" and len(words) > 3 and self._chance(0.25):
             place = self._random.randrange(len(words))
             words[place] = f'<a href="/">{words[place]}</a>'
         return f"<{tag}>{' '.join(words)}</{tag}>"
@@ -142,6 +145,8 @@ class RandomLayout:
 
         heading = self._furniture(self._random.choice(["h2", "h3"]), 1, 3) * self._chance(0.7)
         comments = "".join(comment() for _ in range(self._size(1, 7)))
+        if self._chance(0.3):
+            comments = "<{0}>{1}</{0}>".format(self._random.choice(["ul", "ol"]), comments)
         return self._box("comments", heading + comments + self._some(0.3, self._form))
 
     def _links(self, fewest_words: int, most_words: int) -> str:
@@ -150,12 +155,14 @@ class RandomLayout:
 
     def _furniture(self, tag: str, fewest_words: int, most_words: int) -> str:
         stop = "." * (most_words > 10 and self._chance(0.8))
-        return f"<{tag}>{escape(self._phrase(fewest_words, most_words))}{stop}</{tag}>"
+        return self._element(tag, self._phrase(fewest_words, most_words) + stop)
 
     def _box(self, part: str, inner: str) -> str:
         tag = _SEMANTIC_TAGS.get(part, "div") if self._style == "semantic" else "div"
         named = self._style != "bare" and (tag in ("div", "section") or self._chance(0.3))
         name = self._random.choice(HINT_WORDS[part].split()) if named else "box"
+        if named and part in ("advert", "menu", "sharing") and inner.startswith(("<p>", "<ul>")) and self._chance(0.4):
+            return inner.replace(">", f' class="{name}">', 1)
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _some(self, chance: float, *parts) -> str:
