@@ -1,6 +1,7 @@
 """Size limits that choose between execution strategies. None of them changes a result."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -9,17 +10,28 @@ MIB = 1 << 20
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole number that can be set in the Spark configuration."""
+    """A whole number that can be set in the Spark configuration.
+
+    With ``heap_share``, the default is lowered to that share of the application's own heap if that is small.
+    """
 
     key: str
     default: int
+    heap_share: float | None = None
 
     def of(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+        default = min(self.default, int(self.heap_share * _heap_bytes(spark._jvm))) if self.heap_share else self.default
+        return int(spark.conf.get(self.key, str(default)))
+
 
+@cache
+def _heap_bytes(jvm) -> int:
+    return jvm.java.lang.Runtime.getRuntime().maxMemory()
 
-# A table is broadcast only if its measured size is at most this; a larger one is shuffled.
-BROADCAST_BYTES = Setting("spark.tripleshard.broadcastBytes", 64 * MIB)
+
+# A table is broadcast only if its measured size is at most this; a larger one is shuffled. Building a broadcast
+# takes several times its size, and several may be alive at once.
+BROADCAST_BYTES = Setting("spark.tripleshard.broadcastBytes", 64 * MIB, heap_share=1 / 64)
 
 # The most that one task keeps in memory: a class-level graph, or its share of a hash join.
 TASK_BYTES = Setting("spark.tripleshard.taskBytes", 64 * MIB)
@@ -27,6 +39,9 @@ TASK_BYTES = Setting("spark.tripleshard.taskBytes", 64 * MIB)
 # A join key with about this many rows, or more, is spread over many tasks.
 HOT_KEY_ROWS = Setting("spark.tripleshard.hotKeyRows", 100_000)
 
+# A table that is read or rewritten by entity is stored in buckets of about this many rows.
+BUCKET_ROWS = Setting("spark.tripleshard.bucketRows", 2_000_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
