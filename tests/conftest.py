@@ -7,16 +7,34 @@ from tests.helpers import NO_BROADCAST, NO_TASK_MEMORY, configured
 from tests.made_up_data import write_odd_tables
 from tripleshard.session import local_session
 
+UNNEEDED_EVENTS = [
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "SparkListenerStageSubmitted",
+    "SparkListenerJobStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(cores=4, memory="6g")
+def spark(tmp_path_factory):
+    event_log = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNNEEDED_EVENTS),
+    }
+    session = local_session(4, "6g", event_log, scratch=str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import json
 import math
+from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripleshard.execution import files
+from tripleshard.execution.scratch import shared_folder
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
 from tripleshard.functions.terms import TRIPLE_SCHEMA
 from tripleshard.sources.tables import SCHEMAS
@@ -42,6 +47,34 @@ def configured(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark):
+    """Counts ``rows_read`` from files, ``rows_shuffled`` and ``bytes_shuffled`` over all jobs of the block, from the event log."""
+
+    def flushed_log():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"))
+
+    work, start = Counter(), flushed_log().stat().st_size
+    yield work
+    with flushed_log().open() as log:
+        log.seek(start)
+        stages = [json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerStageCompleted"')]
+    for stage in stages:
+        metrics = {metric["Name"]: metric["Value"] for metric in stage["Stage Info"]["Accumulables"]}
+        work["rows_read"] += metrics.get("internal.metrics.input.recordsRead", 0)
+        work["bytes_shuffled"] += metrics.get("internal.metrics.shuffle.write.bytesWritten", 0)
+        work["rows_shuffled"] += metrics.get("internal.metrics.shuffle.write.recordsWritten", 0)
+
+
+@contextmanager
+def leaving_no_scratch(spark):
+    """Fails if the block leaves anything in the shared folder but checkpoints, which Spark clears itself."""
+    before = set(files.children(spark, shared_folder(spark)))
+    yield
+    assert not [name for name in set(files.children(spark, shared_folder(spark))) - before if not name.startswith("rdd-")]
+
+
 def plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -1,6 +1,7 @@
 """Measured tables, size-checked joins under skew, and numbering."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,21 @@ def test_the_folder_that_the_session_names_wins_over_one_in_use(spark, tmp_path,
     assert shared_folder(spark) == folder
 
 
+def test_only_a_local_session_may_leave_the_folder_unnamed(monkeypatch):
+    def session(master):
+        spark = Mock(conf={"spark.sql.warehouse.dir": "warehouse"})
+        spark.sparkContext.configure_mock(master=master, getCheckpointDir=lambda: None)
+        return spark
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))
+    monkeypatch.delenv("TRIPLESHARD_SCRATCH_DIR", raising=False)
+    for expected in ("warehouse/_scratch", "named"):
+        shared_folder(local := session("local[2]"))
+        local.sparkContext.setCheckpointDir.assert_called_once_with(expected)
+        monkeypatch.setenv("TRIPLESHARD_SCRATCH_DIR", "named")
+
+
 @pytest.mark.parametrize(
     ("settings", "method"),
     [
@@ -82,6 +98,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, facts, distinct):
     assert max(rows_per_task.values()) < 2 * 30_000 / 16
 
 
+def test_a_table_is_sized_with_its_salted_copies(spark, facts):
+    large_where_hot = spark.range(50).selectExpr("id AS key", "repeat('x', if(id = 0, 10000, 1)) AS value")
+    with configured(spark, SHUFFLED | {TASK_BYTES.key: 2000}):
+        assert "ShuffledHashJoin" in executed_plan(lookup(facts.where("key > 0"), large_where_hot, "key").select("fact"))
+        assert "SortMergeJoin" in executed_plan(lookup(facts, large_where_hot, "key").select("fact"))
+
+
 def test_repeats_are_dropped_within_the_joins_own_shuffle(spark, facts):
     keys = spark.range(5000).selectExpr("int(id) AS key")
     with configured(spark, SHUFFLED):

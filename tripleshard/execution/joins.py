@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tripleshard.execution.concurrency import computed_once
-from tripleshard.execution.scratch import Measured, Table, materialize
+from tripleshard.execution.scratch import Measured, Table, materialize, total_bytes
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES, shuffle_partitions
 
 # The size in memory of a row that holds one hash.
@@ -43,19 +43,38 @@ class HotKeys:
         same_key = F.expr(f"{_hash_sql(rows.select(columns))} = _hash")
         return rows.join(F.broadcast(self._salts.df), same_key, "left").drop("_hash")
 
+    def copied_to_salts(self, table: Measured, columns: list[str]) -> Measured:
+        """Each row of a table once for every ``_salt`` of its key, measured anew but not stored."""
+        every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+        copied = self.mark(table.df, columns).withColumn("_salt", every_salt).drop("_n_salts")
+        return Measured(copied, *copied.agg(F.count("*"), total_bytes(copied)).first(), table.observed)
+
     @computed_once
     def _salts(self) -> Measured:
-        """A ``heat`` of 1 stands for just as many rows as make a key hot."""
         spark = self._rows.sparkSession
-        hot_rows = HOT_KEY_ROWS.of(spark)
+        n_salts = F.expr(f"int(least(heat * {_LEAST_SALTS}, {_LEAST_SALTS * shuffle_partitions(spark)}))")
+        hot = self._heat(HOT_KEY_ROWS.of(spark)).where("heat >= 1").withColumn("_n_salts", n_salts)
+        hot = materialize(hot.orderBy(F.desc("heat")).limit(_MOST_HOT_KEYS), has_hot_rows=F.max("row_heat") >= 1)
+        return hot.select("_hash", "_n_salts")
+
+    def _heat(self, hot_rows: int) -> DataFrame:
+        """(_hash, heat, row_heat): the rows of each key, and the copies of its commonest row, in ``hot_rows``."""
         share = min(1.0, _SAMPLE_HITS / hot_rows)
         key, row = F.expr(_hash_sql(self._rows.select(self._on))), F.expr(_hash_sql(self._rows))
         per_row = self._rows.sample(fraction=share, seed=1).groupBy(key.alias("_hash"), row.alias("_row")).count()
         heat = F.col("count") / (share * hot_rows)
-        hot = per_row.groupBy("_hash").agg(F.sum(heat).alias("heat"), F.max(heat).alias("row_heat")).where("heat >= 1")
-        hot = materialize(hot.orderBy(F.desc("heat")).limit(_MOST_HOT_KEYS), has_hot_rows=F.max("row_heat") >= 1)
-        n_salts = f"int(least(heat * {_LEAST_SALTS}, {_LEAST_SALTS * shuffle_partitions(spark)})) AS _n_salts"
-        return hot.select("_hash", n_salts)
+        return per_row.groupBy("_hash").agg(F.sum(heat).alias("heat"), F.max(heat).alias("row_heat"))
+
+
+class CountedKeys(HotKeys):
+    """Hot keys taken from counts that exist anyway, so that the table is not read for them.
+
+    The counts have a row per key, with its ``n_rows`` and about the ``n_copies`` of its commonest row.
+    """
+
+    def _heat(self, hot_rows: int) -> DataFrame:
+        key = f"{_hash_sql(self._rows.select(self._on))} AS _hash"
+        return self._rows.selectExpr(key, f"n_rows / {hot_rows} AS heat", f"n_copies / {hot_rows} AS row_heat")
 
 
 def sized(table: Table) -> DataFrame:
@@ -97,8 +116,7 @@ def lookup(
         hot = HotKeys(facts if distinct else facts.select(keys), keys)
     if hot.found:
         facts = _salted(facts, keys, hot, copies_must_meet=distinct)
-        every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-        table = table.view(hot.mark(table.df, keys).withColumn("_salt", every_salt).drop("_n_salts"))
+        table = hot.copied_to_salts(table, keys)
         keys.append("_salt")
     if distinct:
         facts = facts.repartition(*keys).distinct()

@@ -1,11 +1,9 @@
 """Ids for the rows of a table, given out in parallel and stored so that a retry cannot change them."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup
+from tripleshard.execution.joins import lookup, sized
 from tripleshard.execution.scratch import Measured, Table, materialize
 
 # monotonically_increasing_id keeps the row's position in this many low bits, and the task above them.
@@ -22,12 +20,13 @@ def with_dense_ids(df: DataFrame) -> Measured:
     table = with_unique_ids(df)
     if table.rows == 0 or table.observed["last"] == table.rows - 1:
         return table
-    task = F.shiftright("id", _POSITION_BITS).cast("int")
-    rows_of_task = dict(table.df.groupBy(task).count().collect())
-    starts = accumulate((rows_of_task.get(number, 0) for number in range(max(rows_of_task))), initial=0)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[task]
-    position = F.col("id").bitwiseAND((1 << _POSITION_BITS) - 1)
-    return table.view(table.df.withColumn("id", start + position))
+    rows = table.df.withColumn("_task", F.shiftright("id", _POSITION_BITS))
+    # The window has one row per task.
+    start = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
+    shift = (start - F.shiftleft("_task", _POSITION_BITS)).alias("_shift")
+    shifts = sized(rows.groupBy("_task").count().select("_task", shift))
+    dense = rows.join(shifts, "_task").withColumn("id", F.col("id") + F.col("_shift"))
+    return table.view(dense.drop("_task", "_shift"))
 
 
 def with_rank(table: Table, group: str, order: list[Column]) -> DataFrame:

@@ -5,9 +5,10 @@ observed in the last stage of the writing job, where Spark counts each task once
 and cost no further pass.
 """
 
-import tempfile
+import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -71,7 +72,8 @@ Table = DataFrame | Measured
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder; a cluster has to name one.
+    A cluster has to name one. A local session that does not uses the folder in ``TRIPLESHARD_SCRATCH_DIR``, or else
+    ``_scratch`` in its warehouse.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
@@ -80,7 +82,8 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripleshard-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+        context.setCheckpointDir(os.environ.get("TRIPLESHARD_SCRATCH_DIR", in_warehouse))
     return context.getCheckpointDir()
 
 
@@ -112,6 +115,21 @@ def spill(df: DataFrame, *, folders_by: str | None = None, **aggregates: Column)
     return _Spilled(*_measurements(spark.read.schema(df.schema).parquet(path), observation), path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each query in the block when it ends, and not at some later collection.
+
+    That suits a series of large steps that each store their result: only one of them takes up local disk at a time.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def total_bytes(df: DataFrame, condition: Column | None = None) -> Column:
     """An aggregate for the size in memory of the rows of ``df``, or of those that meet a condition."""
     row = F.expr(" + ".join(["8L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)]))

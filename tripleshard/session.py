@@ -34,8 +34,12 @@ def submitted_session() -> SparkSession:
     return SparkSession.builder.appName("tripleshard").config(map=_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine."""
-    sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None, *, scratch: str | None = None
+) -> SparkSession:
+    """A session on this machine, with its intermediate tables in the folder ``scratch``."""
+    chosen = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    if scratch:
+        chosen["spark.checkpoint.dir"] = scratch
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tripleshard")
-    return builder.config(map={**_SETTINGS, **_LOCAL_SETTINGS, **sizing, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SETTINGS, **_LOCAL_SETTINGS, **chosen, **(settings or {})}).getOrCreate()
