@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests import brute_force as brute
-from tests.helpers import NO_BROADCAST, assert_same_rows, configured, plain_rows, table
+from tests.helpers import NO_BROADCAST, assert_same_rows, configured, plain_rows, table, work_done
 from tests.made_up_data import iri, link, typed
 from tripleshard.operators import balancing, centrality, components, nearest, paths
 from tripleshard.operators.instance_graph import InstanceGraph
@@ -56,6 +56,20 @@ def test_a_path_that_loses_by_rounding_can_win_further_on(spark, either_method):
     assert hops == {"s": 0, "x": 1, "m": 2, "t": 2}
 
 
+def test_a_cost_exactly_half_way_rounds_up(spark, either_method):
+    weights = {("s", "p", "t"): 0.0009765625, ("s", "p", "m"): 0.000976562, ("m", "p", "t"): 0.0}
+    assert dict(plain_rows(find_paths(spark, weights, ["s"]).select("target", "hops"))) == {"s": 0, "m": 1, "t": 2}
+
+
+def test_paths_from_many_sources_send_the_edges_once_per_task(spark):
+    weights = {(f"v{n}", f"p{label}", f"v{n ^ 1}"): 1.0 for n in range(2000) for label in range(5)}
+    with work_done(spark) as work:
+        found = find_paths(spark, weights, [f"v{n}" for n in range(2000)])
+        tasks = plain_rows(found.selectExpr("spark_partition_id()"))
+    assert len(tasks) == 4000 and 1 < len(set(tasks)) <= 16
+    assert work["rows_shuffled"] == len(set(tasks)) * len(weights) + 2000
+
+
 def test_a_path_has_no_length_limit(spark, either_method):
     weights = {(f"{n:02}", "p", f"{n + 1:02}"): 1 / 3 for n in range(32)}
     expected = [("00", target, *best) for target, best in brute.cheapest_paths(weights, "00").items()]

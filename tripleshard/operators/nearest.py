@@ -34,9 +34,9 @@ def routes_to_landmarks(graph: InstanceGraph, costs: DataFrame, landmarks: DataF
         lambda: Arcs(priced.selectExpr("dst AS src", "src AS dst", "weight", "id AS p_id")),
         lambda: materialize(matching(entities.df, landmarks.select("uri").distinct())),
     )
-    routes = relax(backwards, goals.select(source="id").df, near_cheapest if unit == 1 else cheapest)
+    with relax(backwards, goals.select(source="id").df, near_cheapest if unit == 1 else cheapest) as routes:
+        first_links = backwards.leaving(materialize(routes)).where("dst != source")
 
-    first_links = backwards.leaving(materialize(routes)).where("dst != source")
     cost = F.expr("cost + weight")
     best = F.min(F.struct(rounded(cost) if unit == 1 else cost, "hops", "p_id", "src", cost.alias("cost")))
     chosen = first_links.groupBy("dst", "source").agg(best.alias("best")).select("dst", "source", "best.*")

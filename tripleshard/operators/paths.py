@@ -5,11 +5,15 @@ edge list.
 """
 
 import heapq
+import math
+from collections.abc import Iterator
+from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleshard.execution.joins import union_all
 from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.execution.tasks import cores, ship_with_tasks
 from tripleshard.functions.scores import DECIMALS, NEAR, rounded
@@ -22,16 +26,16 @@ ship_with_tasks(__name__)
 PATH_TYPE = "array<struct<src:string,p:string,dst:string>>"
 PATH_SCHEMA = f"source string, target string, cost double, hops int, path {PATH_TYPE}"
 
-# Sources times edges that are worth a batch of their own.
-_STEPS_PER_BATCH = 50_000
+# Sources times edges that are worth a task of their own.
+_STEPS_PER_TASK = 50_000
 
 
 def least_cost_paths(edges: Table, sources: Table) -> DataFrame:
     """The best path along edges (src, p, dst, weight) from each ``source`` to every vertex it reaches.
 
     Returns (source, target, cost, hops, path); a source reaches itself by the empty path. Edges whose
-    measured size fits a task are copied to batches of sources, each searched with Dijkstra's
-    algorithm. Larger graphs are relaxed by joins.
+    measured size fits a task are sent once to each task, which searches from its sources in turn with
+    Dijkstra's algorithm. Larger graphs are relaxed by joins.
     """
     edges, sources = materialize(edges), materialize(sources)
     return _paths_in_tasks(edges, sources) if edges.fits_one_task else _paths_by_joins(edges.df, sources.df)
@@ -39,44 +43,41 @@ def least_cost_paths(edges: Table, sources: Table) -> DataFrame:
 
 def _paths_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
     seeds = sources.selectExpr("source", f"CAST(array() AS {PATH_TYPE}) AS path")
-    routes = relax(Arcs(edges), seeds, near_cheapest, path=F.array_append("path", F.struct(EDGE)))
     best = F.min(F.struct(rounded("cost"), "hops", "path", "cost")).alias("best")
-    chosen = routes.groupBy("source", F.expr("vertex AS target")).agg(best)
-    return chosen.select("source", "target", "best.cost", "best.hops", "best.path")
+    with relax(Arcs(edges), seeds, near_cheapest, path=F.array_append("path", F.struct(EDGE))) as routes:
+        chosen = routes.groupBy("source", F.expr("vertex AS target")).agg(best)
+        return materialize(chosen.select("source", "target", "best.cost", "best.hops", "best.path")).df
 
 
 def _paths_in_tasks(edges: Measured, sources: Measured) -> DataFrame:
-    n_batches = max(1, min(sources.rows, sources.rows * edges.rows // _STEPS_PER_BATCH))
-    n_tasks = min(n_batches, 4 * cores(edges.spark))
-
-    def grouped(rows: DataFrame, batch: str) -> GroupedData:
-        numbered = rows.withColumn("batch", F.expr(batch)).withColumn("task", F.col("batch") % n_tasks)
-        return numbered.repartitionById(n_tasks, "task").groupBy("task", "batch")
-
-    copies = grouped(edges.df.select(*EDGE, "weight"), f"explode(sequence(0, {n_batches - 1}))")
-    batches = grouped(sources.df.select("source"), f"pmod(hash(source), {n_batches})")
-    return copies.cogroup(batches).applyInArrow(_search_batch, PATH_SCHEMA)
-
-
-def _search_batch(edges: pa.Table, sources: pa.Table) -> pa.Table:
-    """The paths from one batch of sources. Edges are numbered in order, so paths compare as numbers."""
-    edges = edges.sort_by([(name, "ascending") for name in EDGE])
+    n_tasks = max(1, min(sources.rows, sources.rows * edges.rows // _STEPS_PER_TASK, 4 * cores(edges.spark)))
+    copies = edges.df.selectExpr(*EDGE, "weight", f"explode(sequence(0, {n_tasks - 1})) AS task")
+    shares = sources.df.selectExpr("source", f"pmod(hash(source), {n_tasks}) AS task")
+    return union_all(copies, shares).repartitionById(n_tasks, "task").mapInArrow(_search_all, PATH_SCHEMA)
+
+
+def _search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The paths from each source among a task's rows. Edges are numbered in order, so paths compare as numbers."""
+    if not (batches := list(batches)):
+        return
+    rows = pa.concat_batches(batches)
+    edges = rows.filter(rows["src"].is_valid()).sort_by([(name, "ascending") for name in EDGE])
     leaving: dict[str, list] = {}
-    for number, edge in enumerate(edges.to_pylist()):
+    for number, edge in enumerate(edges.select(["src", "dst", "weight"]).to_pylist()):
         leaving.setdefault(edge["src"], []).append((number, edge["dst"], edge["weight"]))
-    found = [row for source in sources["source"].unique().to_pylist() for row in _search(source, leaving)]
-    source, target, cost, hops, numbers = zip(*found) if found else [()] * 5
-    numbers = pa.array(numbers, pa.list_(pa.int64()))
-    steps = edges.select(EDGE).take(numbers.values).to_struct_array().combine_chunks()
-    return pa.table(
-        {
-            "source": pa.array(source, pa.string()),
-            "target": pa.array(target, pa.string()),
-            "cost": pa.array(cost, pa.float64()),
-            "hops": pa.array(hops, pa.int32()),
-            "path": pa.ListArray.from_arrays(numbers.offsets, steps),
-        }
-    )
+    steps = edges.select(EDGE).to_struct_array()
+    for start in rows["source"].drop_null().unique().to_pylist():
+        source, target, cost, hops, numbers = zip(*_search(start, leaving))
+        numbers = pa.array(numbers, pa.list_(pa.int64()))
+        yield pa.record_batch(
+            {
+                "source": pa.array(source, pa.string()),
+                "target": pa.array(target, pa.string()),
+                "cost": pa.array(cost, pa.float64()),
+                "hops": pa.array(hops, pa.int32()),
+                "path": pa.ListArray.from_arrays(numbers.offsets, steps.take(numbers.values)),
+            }
+        )
 
 
 def _search(source: str, leaving: dict[str, list]) -> list[tuple]:
@@ -92,7 +93,12 @@ def _search(source: str, leaving: dict[str, list]) -> list[tuple]:
         for number, head, weight in leaving.get(vertex, ()):
             if head not in kept or cost + weight <= kept[head][0][0] + NEAR:
                 heapq.heappush(queue, (cost + weight, hops + 1, (*path, number), head))
-    return [
-        (source, vertex, *min(paths, key=lambda path: (round(path[0], DECIMALS), *path[1:])))
-        for vertex, paths in kept.items()
-    ]
+    return [(source, vertex, *(min(paths, key=_merit) if paths[1:] else paths[0])) for vertex, paths in kept.items()]
+
+
+def _merit(route: tuple) -> tuple:
+    """Rounds the cost as ``rounded`` does: by its shortest decimal form, with halves going up."""
+    cost, *ties = route
+    if math.isfinite(cost):
+        cost = math.floor(Fraction(repr(cost)) * 10**DECIMALS + Fraction(1, 2)) / 10**DECIMALS
+    return cost, *ties

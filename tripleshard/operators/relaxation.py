@@ -4,7 +4,8 @@ A route is a row (vertex, source, cost, hops, ...), marked ``fresh`` in the pass
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +23,15 @@ _TRICKLE = 8
 _PAIR = ["vertex", "source"]
 
 
-def relax(arcs: Arcs, seeds: DataFrame, prune: Callable[[DataFrame], DataFrame], **extended: Column) -> DataFrame:
+@contextmanager
+def relax(
+    arcs: Arcs, seeds: DataFrame, prune: Callable[[DataFrame], DataFrame], **extended: Column
+) -> Iterator[DataFrame]:
     """Extend routes along arcs (src, dst, weight) until ``prune`` lets no fresh one through.
 
     Seeds have a ``source`` and any further columns, for which ``extended`` gives the value after one
     more arc. The result holds all routes that survive pruning, some perhaps twice, and may hold beaten ones.
+    Leaving the ``with`` block frees it.
     """
     starts = ["source AS vertex", "source", "0D AS cost", "0 AS hops", *extended, "true AS fresh"]
     onward = [F.expr(sql) for sql in ("dst AS vertex", "source", "cost + weight AS cost", "hops + 1 AS hops")]
@@ -48,7 +53,10 @@ def relax(arcs: Arcs, seeds: DataFrame, prune: Callable[[DataFrame], DataFrame],
             merged, frontier = _store(prune(union_all(*known, offers)), large=large)
             older.release()
             older, recent = merged, []
-    return union_all(*(table.df for table in (older, *recent))).drop("fresh")
+    try:
+        yield union_all(*(table.df for table in (older, *recent))).drop("fresh")
+    finally:
+        older.release()
 
 
 def cheapest(routes: DataFrame) -> DataFrame:
