@@ -2,11 +2,11 @@
 
 The steps are taken backwards, keeping the ends that each term leads to. Handing a hub's ends to each of
 its predecessors would take quadratic space, so a term with many ends is set aside and handed on as one
-token. Subjects with the same tokens share the work of resolving them, and the ends of the largest token
-are counted once and only ever probed.
+token. Tokens are resolved in tiers of similar size, largest first. Subjects that agree in all tokens down to a
+tier share its work, so the ends of common hubs are listed once, and after that only probed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import lookup, union_all
@@ -16,6 +16,9 @@ from tripleshard.functions.terms import digest
 # A term that leads to more items than this is handed on as a token.
 _MOST_INLINE_ITEMS = 64
 
+# The tokens of one tier differ in their number of ends by less than this factor.
+_TIER_FACTOR = 8
+
 # An item is a final object, or the token of a term as it stands before the step that is its level.
 _FINAL = -1
 _IS_TOKEN = f"level != {_FINAL}"
@@ -60,31 +63,45 @@ def _totals(reach: DataFrame) -> DataFrame:
 
 
 def _totals_with_tokens(reach: DataFrame, set_aside: list[DataFrame]) -> DataFrame:
-    """A subject's ends are those of its largest token, the others' beyond these, and its own beyond both."""
-    # A set of tokens is named by the XOR of their digests, so it never has to be collected.
-    low, high = (F.bit_xor(F.when(F.expr(_IS_TOKEN), half).otherwise(0)) for half in digest(*_ITEM))
-    subjects = materialize(reach.groupBy(_START).agg(F.sum("n").alias("n_walks"), low.alias("low"), high.alias("high")))
+    """A subject's ends are those that each tier of its tokens adds to the larger ones, and its own beyond all."""
+    subjects = materialize(reach.groupBy(_START).agg(F.sum("n").alias("n_walks"), *_set_digest(_IS_TOKEN, _ITEM)))
     reach = lookup(reach, subjects.select("s", *_TOKEN_SET), _START)
     tokens = _with_nested_tokens(reach.where(_IS_TOKEN), set_aside)
 
     ends = materialize(union_all(*set_aside).where(f"NOT {_IS_TOKEN}").drop("level"))
-    sizes = lookup(tokens, ends.df.groupBy(_OWNER).agg(F.count("*").alias("n_ends")), _OWNER)
-    largest = sizes.groupBy(_TOKEN_SET).agg(F.expr("max(struct(n_ends, owner_level, owner)) AS largest"))
-    largest = materialize(largest.select(*_TOKEN_SET, "largest.*"))
-
-    def beyond_largest(items: DataFrame) -> DataFrame:
-        return lookup(lookup(items, largest, _TOKEN_SET, "left"), ends, [*_OWNER, "item"], "anti").select(items.columns)
-
-    smaller = lookup(tokens, largest, [*_TOKEN_SET, "owner_level", "owner"], "anti")
-    others = materialize(beyond_largest(lookup(ends.df, smaller, _OWNER).select(*_TOKEN_SET, "item").distinct()))
-    own = beyond_largest(lookup(reach.where(f"NOT {_IS_TOKEN}"), others, [*_TOKEN_SET, "item"], "anti"))
-
-    per_set = union_all(largest.df, others.df.withColumn("n_ends", F.lit(1))).groupBy(_TOKEN_SET)
-    shared = lookup(subjects.df, per_set.agg(F.sum("n_ends").alias("n_ends")), _TOKEN_SET, "left")
+    tier = F.floor(F.log(float(_TIER_FACTOR), F.count("*"))).alias("tier")
+    tokens = materialize(lookup(tokens, ends.df.groupBy(_OWNER).agg(tier), _OWNER), tiers=F.collect_set("tier"))
+    tiers = {f"down_to_{tier}": tier for tier in sorted(tokens.observed["tiers"], reverse=True)}
+    prefixes = [F.struct(_set_digest(f"tier >= {tier}", _OWNER)).alias(name) for name, tier in tiers.items()]
+    sets = materialize(tokens.df.groupBy(_TOKEN_SET).agg(F.count("*"), *prefixes).select(*_TOKEN_SET, *tiers))
+    added: dict[str, Measured] = {}
+
+    def not_yet_added(items: DataFrame) -> DataFrame:
+        for prefix, known in added.items():
+            items = lookup(items, known, [prefix, "item"], "anti")
+        return items
+
+    for prefix, tier in tiers.items():
+        owners = lookup(tokens.df.where(F.col("tier") == tier), sets, _TOKEN_SET).select(*added, prefix, *_OWNER)
+        items = lookup(ends.df, owners.distinct(), _OWNER).select(*added, prefix, "item").distinct()
+        added[prefix] = materialize(not_yet_added(items).select(prefix, "item"))
+
+    per_set = sets.df.withColumn("n_ends", F.lit(0))
+    for prefix, known in added.items():
+        per_set = lookup(per_set, known.df.groupBy(prefix).count(), prefix, "left")
+        per_set = per_set.withColumn("n_ends", F.expr("n_ends + coalesce(count, 0)")).drop("count")
+    shared = lookup(subjects.df, per_set.select(*_TOKEN_SET, "n_ends"), _TOKEN_SET, "left")
+    own = not_yet_added(lookup(reach.where(f"NOT {_IS_TOKEN}"), sets, _TOKEN_SET, "left"))
     totals = union_all(shared, own.withColumn("n_ends", F.lit(1))).groupBy(_START)
     return totals.agg(F.sum("n_walks").alias("n_walks"), F.sum("n_ends").alias("n_ends"))
 
 
+def _set_digest(condition: str, columns: list[str]) -> list[Column]:
+    """Names the set of a group's rows that meet a condition by the XOR of their digests, without collecting it."""
+    halves = (F.bit_xor(F.when(F.expr(condition), half).otherwise(0)) for half in digest(*columns))
+    return [half.alias(name) for half, name in zip(halves, ("low", "high"))]
+
+
 def _with_nested_tokens(held: DataFrame, set_aside: list[DataFrame]) -> DataFrame:
     """Each token set with every owner in it, or among the items of one that is. Earlier steps come first."""
     as_owner = [*_TOKEN_SET, "level AS owner_level", "item AS owner"]
