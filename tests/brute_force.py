@@ -8,6 +8,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import cached_property
 from itertools import product
 
@@ -29,6 +30,10 @@ def grouped(pairs):
     return groups
 
 
+def rounded(score):
+    return float(Decimal(repr(float(score))).quantize(Decimal("1e-9"), context=Context(400, ROUND_HALF_UP)))
+
+
 def kind(triple):
     return "type" if triple[1] == TYPE else "literal" if '"' in triple[2] else "link"
 
@@ -49,11 +54,23 @@ def parse(lines):
     return [tuple(map(bracketed, found)) for found in split if len(found) == 3]
 
 
-def as_line(s, p, o):
-    def escaped(term, pattern):
-        return re.sub(pattern, lambda found: f"\\u{ord(found[0]):04X}", term)
+def strict_kind(term):
+    """What a term is by the N-Triples grammar, or None."""
+    text = re.sub(r"\\(u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8})|(\\.)", lambda escape: escape[2] or "é", term)
+    if text.startswith('"'):
+        content, closed, suffix = re.sub(r"""\\[tbnrf"'\\]""", " ", text[1:]).partition('"')
+        tagged = re.fullmatch("(@[A-Za-z]+(-[A-Za-z0-9]+)*)?", suffix)
+        typed = suffix.startswith("^^") and strict_kind(suffix[2:]) == "iri"
+        return "literal" if closed and not set(content) & set("\\\n\r") and (tagged or typed) else None
+    if re.fullmatch(r"<_:\w([\w.-]*[\w-])?>", text, re.ASCII):
+        return "blank"
+    clean = text.endswith(">") and not set(text[1:-1]) & set(CONTROLS + '<>"{}|^`\\')
+    return "iri" if clean and re.match("<[A-Za-z][A-Za-z0-9+.-]*:", text) else None
+
 
-    return " ".join([escaped(s, "[ \t-\r]"), escaped(p, "[ \t-\r]"), escaped(o, "[\n\r]"), "."])
+def export_fault(*triple):
+    allowed = {"subject": ("iri", "blank"), "predicate": ("iri",), "object": ("iri", "blank", "literal")}
+    return next((f"invalid_{place}" for term, place in zip(triple, allowed) if strict_kind(term) not in allowed[place]), None)
 
 
 def fault(line):
@@ -129,7 +146,7 @@ def cheapest_paths(weights, source):
         for edge in (edge for vertex in starts for edge in leaving[vertex]):
             cost, hops, path = best[edge[0]]
             new, old = (cost + weights[edge], hops + 1, (*path, edge)), best.get(edge[2])
-            if old is None or (round(new[0], 9), *new[1:]) < (round(old[0], 9), *old[1:]):
+            if old is None or (rounded(new[0]), *new[1:]) < (rounded(old[0]), *old[1:]):
                 best[edge[2]] = new
                 changed.add(edge[2])
     return best
@@ -231,7 +248,7 @@ class Graph:
                 ends, changed = changed, set()
                 for o, (s, p) in ((o, link) for o in ends for link in arriving[o]):
                     cost = best[o][4] + price[p]
-                    route = (round(cost, 9), best[o][1] + 1, p, o, cost)
+                    route = (rounded(cost), best[o][1] + 1, p, o, cost)
                     if s not in best or route[:4] < best[s][:4]:
                         best[s] = route
                         changed.add(s)
@@ -257,7 +274,7 @@ class Split:
         central, used = scaled(self.betweenness), scaled({v: graph.frequency[v] for v in self.betweenness})
         self.importance = {vertex: central[vertex] + used[vertex] for vertex in central}
         eligible = [vertex for vertex in central if "http" in vertex]
-        self.centroids = sorted(eligible, key=lambda vertex: (-round(self.importance[vertex], 9), vertex))[:k]
+        self.centroids = sorted(eligible, key=lambda vertex: (-rounded(self.importance[vertex]), vertex))[:k]
 
     def closeness(self, edge):
         n_links, n_objects = self.graph.link_kinds.get(edge) or self.graph.link_kinds.get(edge[::-1], (1, 0))
@@ -279,7 +296,7 @@ class Split:
     def dependence(self):
         pairs = [pair for pair in self.paths if pair[1] not in self.centroids]
         pull = scaled({pair: self.importance[pair[0]] - self.paths[pair][0] for pair in pairs})
-        return {pair: round(pull[pair] / self.paths[pair][1] ** 2, 9) for pair in pairs}
+        return {pair: rounded(pull[pair] / self.paths[pair][1] ** 2) for pair in pairs}
 
     @cached_property
     def winners(self):

@@ -127,7 +127,39 @@ class Expected:
         return self.graph.place(self.plans.get("proposed", {}))
 
     def export_partitions(self):
-        return [(partition, brute.as_line(*triple)) for partition, *triple in self.placed]
+        return [(*row, brute.export_fault(*row[1:])) for row in self.placed]
+
+    def partition_given_plan(self):
+        index = self.plans.get("proposed", {})
+        placed = self.graph.place(index)
+        nodes = {(s, o) for _, s, p, o in placed if p == TYPE}
+        for partition, classes in grouped((partition, cls) for cls in index for partition in index[cls]).items():
+            own = [row for row in placed if row[0] == partition]
+            keys = [row[1] for row in brute.by_predicate(own)]
+            entities = {uri for uri, cls in nodes if cls in classes}
+            yield partition, len(classes), len(entities), len(own), len(keys), len(set(keys))
+
+    def inherit_classes(self):
+        parents = grouped((s, o) for s, p, o in complete(self.table("schema_triples")) if p.endswith("#narrowerThan>"))
+        for uri, level in grouped((s, o) for s, p, o in self.graph.triples if p == TYPE).items():
+            hops = {}
+            while level := {cls for cls in level if cls not in hops}:
+                hops |= dict.fromkeys(level, max(hops.values(), default=-1) + 1)
+                level = [parent for cls in level for parent in parents[cls]]
+            yield from ((uri, *reached) for reached in hops.items())
+
+    def characteristic_sets(self):
+        subjects = {s: Counter(found) for s, found in grouped((s, p) for s, p, _ in set(self.graph.triples)).items()}
+        for shape, members in grouped((tuple(sorted(counts)), s) for s, counts in subjects.items()).items():
+            yield min(members), shape, len(members), [sum(subjects[s][p] for s in members) for p in shape]
+
+    def predicate_join_sizes(self):
+        triples = {triple for triple in self.graph.triples if triple[1] != TYPE}
+        about = grouped((triple[0], triple) for triple in triples)
+        stars = [("star", left, right) for left in triples for right in about[left[0]] if left[1] <= right[1]]
+        chains = [("chain", left, right) for left in triples if kind(left) == "link" for right in about[left[2]]]
+        for key, pairs in grouped(((how, left[1], right[1]), (left, right)) for how, left, right in stars + chains).items():
+            yield *key, len(pairs), *(len(set(side)) for side in zip(*pairs))
 
     def write_predicate_partitions(self):
         return brute.by_predicate(self.placed)
@@ -361,7 +393,7 @@ class Expected:
     def star_patterns(self):
         for pattern, predicates, s in self._subjects("star"):
             if n_matches := math.prod(len(self.objects[s, p]) for p in set(predicates)):
-                yield pattern, s, n_matches
+                yield pattern, s, n_matches if n_matches < 2**63 else None
 
     def chain_patterns(self):
         for pattern, predicates, s in self._subjects("chain"):

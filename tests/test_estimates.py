@@ -7,7 +7,8 @@ import pytest
 from tests.brute_force import TYPE, complete
 from tests.checking import check_result
 from tests.expected import Expected
-from tests.helpers import assert_same_rows, table
+from tests.helpers import assert_same_rows, configured, table, work_done
+from tripleshard.execution.settings import BROADCAST_BYTES
 from tripleshard.operators.class_prediction import suggest_classes
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.queries import entities, plan_reports, profiling
@@ -22,6 +23,17 @@ def test_accuracy_on_the_sample_tables(spark, data_root, query, either_join):
     check_result(query.__name__, query(spark, data_dir), Expected(data_dir))
 
 
+def test_estimating_link_statistics_shuffles_far_less_than_counting(spark, data_root):
+    """The limit lets the names of classes and predicates be broadcast, but nothing about entities."""
+    shuffled = []
+    for query in (profiling.link_statistics, profiling.approx_link_statistics):
+        limits = {BROADCAST_BYTES.key: 200_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+        with configured(spark, limits), work_done(spark) as work:
+            query(spark, f"{data_root}/sf0.1").collect()
+        shuffled.append(work["bytes_shuffled"])
+    assert shuffled[1] < 0.6 * shuffled[0]
+
+
 def test_held_out_classes_change_the_grade_but_no_suggestion(spark, odd):
     triples = complete(odd.table("instance_triples"))
     altered = [(s, p, "<other>" if p == TYPE and zlib.crc32(s.encode()) % 5 == 0 else o) for s, p, o in triples]

@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.helpers import assert_same_rows, configured, table
+from tests.helpers import assert_same_rows, configured, leaving_no_scratch, table
 from tripleshard.functions.terms import folder_key, predicate_key
 from tripleshard.operators.instance_graph import normalize_triples
+from tripleshard.queries.profiling import derive_schema
+from tripleshard.sources.dump import Dump
 from tripleshard.sources.ntriples import (
+    export_ntriples,
+    numbered_lines,
     parse_lines,
     read_ntriples,
-    read_numbered_lines,
+    read_schema,
     validate_lines,
-    write_ntriples,
+    write_schema,
 )
 from tripleshard.sources.tables import LINE_SCHEMA
 
@@ -59,16 +63,41 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {tmp_path / name: [f"{name} {n}" * (n % 3) for n in range(size)] for name, size in (("a", 900), ("b", 5))}
     for path, lines in files.items():
         path.write_text("\n".join(lines) + "\n")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}):
-        numbered = read_numbered_lines(spark, str(tmp_path))
     expected = [(f"file:{path}", n, line) for path, lines in files.items() for n, line in enumerate(lines, start=1)]
-    assert_same_rows(numbered, expected)
-
-
-def test_written_text_keeps_one_triple_per_line(spark, tmp_path):
-    plain = [("<a,b>", "<p>", "<c d>"), ("<é>", "<p>", '"x. "@en')]
-    write_ntriples(table(spark, [*plain, ("<a b>", "<p>", '"two\nlines"')]), str(tmp_path), "append")
-    assert_same_rows(read_ntriples(spark, str(tmp_path)), [*plain, ("<a\\u0020b>", "<p>", '"two\\u000Alines"')])
+    small_blocks = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}
+    with configured(spark, small_blocks), leaving_no_scratch(spark), numbered_lines(spark, str(tmp_path)) as numbered:
+        assert_same_rows(numbered, expected)
+
+
+def test_a_written_schema_gives_back_any_term_in_any_position(spark, tmp_path):
+    terms = ["<a>", "<a b>", "<a", "a>", "", " ", "#x", "<a>.", '"x".', '"two\nlines"', "\ufeff<a>", "<a\\u0020b>", "<a+%>"]
+    terms += ["<urn:x-encoded-term:a>", "<é\u0085>\n", '"a b"@en']
+    triples = [tuple(terms[(n + shift) % len(terms)] for shift in range(3)) for n in range(len(terms))]
+    write_schema(table(spark, triples).repartition(3), str(tmp_path), "append")
+    (tmp_path / "by_hand.nt").write_text("<urn:x-encoded-term:a+b> p <a> .\n")
+    assert_same_rows(read_schema(spark, str(tmp_path)), [*triples, ("<urn:x-encoded-term:a+b>", "<p>", "<a>")])
+    assert read_ntriples(spark, str(tmp_path)).count() == len(triples) + 1
+
+
+def test_the_derived_schema_loads_as_exactly_its_rows(spark, data_root, tmp_path):
+    edges = derive_schema(spark, f"{data_root}/sf0.01", f"{tmp_path}/schema")
+    assert not edges.where("s LIKE '% %'").isEmpty()
+    assert_same_rows(Dump(spark, "unused", f"{tmp_path}/schema").schema(), edges)
+
+
+def test_an_export_holds_valid_lines_and_quarantines_the_rest(spark, tmp_path):
+    long_text = '"' + 'a\\"' * 50_000 + '"'
+    valid = [("<x:a,b>", "<x:p>", '"x. \\u00e9"@en-GB'), ("<_:b1>", "<x:p>", "<_:b.2>"), ("<x:é>", "<x:p>", long_text)]
+    refused = [
+        ("<x:a b>", "<x:p>", "<x:o>", "invalid_subject"),
+        ('"s"', "<x:p>", "<x:o>", "invalid_subject"),
+        ("<x:s>", "<_:p>", "<x:o>", "invalid_predicate"),
+        *(("<x:s>", "<x:p>", o, "invalid_object") for o in ("<x:o> ", "x:o>", "<o>", "", '"a\nb"', '"a"b"', '"\\x"', None)),
+    ]
+    quarantine = export_ntriples(table(spark, valid + [row[:3] for row in refused]), f"{tmp_path}/text")
+    assert_same_rows(quarantine, refused)
+    assert_same_rows(read_ntriples(spark, f"{tmp_path}/text"), valid)
+    assert any("_:b1 <x:p> _:b.2 .\n" in part.read_text() for part in tmp_path.glob("text/*.txt"))
 
 
 def test_normalizing_keeps_nulls_and_is_idempotent(spark):

@@ -5,9 +5,9 @@ from dataclasses import replace
 import pytest
 
 from tests.brute_force import Graph, Split, by_predicate
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, table
 from tests.made_up_data import CHAIN, CHAIN_SCHEMA, as_lines, iri, link, typed
-from tripleshard.plans.partition_job import PartitionJob, summarize_store
+from tripleshard.plans.partition_job import PartitionJob, summarize_store, take_inventory
 from tripleshard.plans.profile import Profile, profile_dump
 from tripleshard.sources.dump import Dump
 from tripleshard.sources.layout import Layout
@@ -54,10 +54,25 @@ def test_a_profile_made_on_its_own_serves_a_later_run(spark, odd_job, odd, tmp_p
     assert_same_rows(summarize_store(replace(odd_job, profile_path=path).run()), odd.partition_resume())
 
 
+def test_given_fragments_replace_an_earlier_plan(spark, job, tmp_path):
+    def run(plan):
+        fragments = table(spark, plan, "partition_id int, src string, p string, dst string")
+        return PartitionJob.for_fragments(fragments, "chain", job.base, job.instance_path).run()
+
+    run([(3, *link("A", "B")), (5, *link("D", "E"))])
+    store = run([(7, *link("A", "A")), (7, *link("A", "A")), (9, *link("X", "Y")), (None, *link("C", "D"))])
+    assert_same_rows(store.partitions.read(), by_predicate(Graph(CHAIN).place({iri("A"): {7}})))
+    assert_same_rows(take_inventory(store), [(7, 1, 1, 6, 6, 2), (9, 2, 0, 0, 0, 0)])
+    assert [folder.name for folder in tmp_path.glob("out/chain/given/partitions/partition_id=*")] == ["partition_id=7"]
+    assert take_inventory(run([])).isEmpty()
+    with pytest.raises(ValueError, match="take the place"):
+        replace(job, fragments=store.read_table("fragments"))
+
+
 def test_a_stopped_run_is_finished_from_its_stored_profile(spark, job, monkeypatch):
     write = Layout.write
 
-    def stop_midway(layout, placed, triples, **counters):
+    def stop_midway(layout, placed, **counters):
         write(layout, placed.selectExpr("partition_id + 1 AS partition_id", "s", "p", "o"))
         raise InterruptedError
 
@@ -86,8 +101,8 @@ def test_a_rerun_on_changed_files_profiles_them_afresh(job, tmp_path):
 def test_a_lossless_store_that_lacks_a_triple_is_not_completed(spark, job, monkeypatch):
     write = Layout.write
 
-    def lose_a_triple(layout, placed, triples, **counters):
-        return write(layout, placed.where(placed.s != iri("e1")), triples, **counters)
+    def lose_a_triple(layout, placed, **counters):
+        return write(layout, placed.where(placed.s != iri("e1")), **counters)
 
     monkeypatch.setattr(Layout, "write", lose_a_triple)
     with pytest.raises(OSError, match="in 1 triples"):

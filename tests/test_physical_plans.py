@@ -2,12 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.checking import check_result
-from tests.helpers import NO_BROADCAST, configured, executed_plan
+from tests.helpers import NO_BROADCAST, configured, executed_plan, work_done
 from tripleshard.execution import scratch
-from tripleshard.execution.settings import BROADCAST_BYTES
+from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tripleshard.queries import entities, placement, plan_reports, profiling
 
 
@@ -27,6 +28,17 @@ def test_placement_shuffles_attributes_once_and_links_twice(spark, data_root):
     assert not re.search("NestedLoop|Cartesian|Python|Arrow|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("query", [placement.place_triples, placement.write_predicate_partitions])
+def test_all_jobs_of_a_salted_placement_read_the_triples_three_times(spark, data_root, query):
+    data_dir = f"{data_root}/sf0.01"
+    triples, plans = (pq.read_metadata(f"{data_dir}/{name}.parquet") for name in ("instance_triples", "fragment_plans"))
+    with configured(spark, NO_BROADCAST | {HOT_KEY_ROWS.key: 200}), work_done(spark) as work:
+        result = query(spark, data_dir)
+        if query is placement.place_triples:
+            assert "_salt" in executed_plan(result)
+    assert triples.num_rows < work["rows_read"] <= 3 * triples.num_rows + plans.num_rows
+
+
 def test_hubs_are_cut_to_the_top_before_the_ranking_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(plan_reports.hub_entities(spark, odd_dir)))
 

@@ -1,12 +1,15 @@
 """Every ready-made query against brute force on odd and empty tables, and against its SQL on the sample tables."""
 
+import inspect
+
 import pytest
 
 from tests.checking import check_result
 from tests.expected import Expected
-from tests.helpers import NO_BROADCAST, assert_same_rows, configured, sql_rows
+from tests.helpers import NO_BROADCAST, assert_same_rows, configured, leaving_no_scratch, sql_rows
 from tests.made_up_data import odd_tables, write_tables
-from tripleshard.queries import design, graphs, placement, plan_reports, profiling, reads, upkeep
+from tripleshard.execution.settings import BROADCAST_BYTES
+from tripleshard.queries import design, entities, graphs, placement, plan_reports, profiling, reads, upkeep
 from tripleshard.queries.catalog import QUERIES
 
 SQL = {
@@ -21,6 +24,10 @@ SQL = {
     profiling.derive_schema: profiling.DERIVED_SCHEMA_SQL,
     profiling.schema_conformance: profiling.SCHEMA_CONFORMANCE_SQL,
     profiling.predicate_profile: profiling.PREDICATE_PROFILE_SQL,
+    profiling.characteristic_sets: profiling.CHARACTERISTIC_SETS_SQL,
+    profiling.predicate_join_sizes: profiling.JOIN_SIZES_SQL,
+    entities.inherit_classes: entities.INHERITED_CLASSES_SQL,
+    placement.partition_given_plan: placement.PROPOSED_INVENTORY_SQL,
     design.expand_clusters: design.EXPANDED_CLUSTERS_SQL,
     placement.class_index: placement.CLASS_INDEX_SQL,
     placement.route_links: placement.PLACED_LINKS_SQL,
@@ -63,8 +70,18 @@ def reversed_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", QUERIES.values())
-def test_query_matches_brute_force_on_odd_rows(spark, odd_dir, odd, query):
-    check_result(query.__name__, query(spark, odd_dir), odd)
+def test_query_matches_brute_force_on_odd_rows(spark, odd_dir, odd, tmp_path, query):
+    """A query that writes files is given a folder for them."""
+    if "output" in inspect.signature(query).parameters:
+        check_result(query.__name__, query(spark, odd_dir, output=f"{tmp_path}/kept"), odd)
+        assert any(tmp_path.glob("kept/**/part-*"))
+    else:
+        check_result(query.__name__, query(spark, odd_dir), odd)
+
+
+def test_a_long_search_frees_its_tables(spark, odd_dir, odd):
+    with configured(spark, {BROADCAST_BYTES.key: 2000}), leaving_no_scratch(spark):
+        check_result("landmark_paths", entities.landmark_paths(spark, odd_dir), odd)
 
 
 @pytest.mark.parametrize("query", QUERIES.values())

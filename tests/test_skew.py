@@ -2,19 +2,29 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, plain_rows, table
-from tests.made_up_data import iri, typed
+from tests.made_up_data import iri, link, typed
+from tripleshard.execution.scratch import materialize
 from tripleshard.operators import walks
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.plan_comparison import PlanComparison
+from tripleshard.operators.routing import Census, Router
+from tripleshard.plans.patterns import match_stars
+from tripleshard.sources.store import PartitionStore
 
 FAN = 100_000
 STEP_SCHEMA = "pattern_id bigint, s string, o string, last boolean"
 
 
+def step(spark, pairs, last):
+    edges = spark.range(FAN).selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (s, o)")
+    return edges.withColumns({"pattern_id": F.lit(1), "last": F.lit(last)})
+
+
 def test_ten_billion_two_link_walks_are_counted(spark):
     links = spark.range(FAN).selectExpr(f"stack(2, 'in' || id, 'p', '{iri('hub')}', '{iri('hub')}', 'p', 'out' || id)")
     graph = InstanceGraph(table(spark, [typed("hub", "H")]).union(links))
@@ -22,15 +32,20 @@ def test_ten_billion_two_link_walks_are_counted(spark):
     assert_same_rows(PlanComparison(graph, index).walk_locality(), [("a", FAN**2, FAN**2, 1.0), ("b", FAN**2, 0, 0.0)])
 
 
-def test_chains_through_a_hub_share_its_ends(spark):
-    """Each subject reaches all ends of the hub, one of them a second time, and one end of its own."""
+@pytest.mark.parametrize(("subject", "copied"), [("'s' || id", False), ("'s'", True)])
+def test_the_census_finds_hot_entities_and_tells_copies_from_distinct_links(spark, subject, copied):
+    triples = spark.range(2 * FAN).selectExpr(f"stack(2, {subject}, 'p', 'hub', 'busy', 'p', '\"' || id) AS (s, p, o)")
+    census = Census(InstanceGraph(triples), materialize(table(spark, [], "cls string, partition_id long")))
+    entities = table(spark, [("hub",), ("busy",), ("s1",)], "uri string")
+    for hot, name in [(census.hubs, "hub"), (census.busy_subjects, "busy")]:
+        assert plain_rows(hot.mark(entities, ["uri"]).dropna()) == [(name, 16)]
+    assert (census.hubs.has_hot_rows, census.busy_subjects.has_hot_rows) == (copied, False)
 
-    def step(pairs, last):
-        edges = spark.range(FAN).selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (s, o)")
-        return edges.withColumns({"pattern_id": F.lit(1), "last": F.lit(last)})
 
-    first = step(["'s' || id, 'hub'", "'s' || id, 'm' || id"], False)
-    second = step(["'hub', 'e' || id", "'m' || id, 'e' || id", "'m' || id, 'own' || id"], True)
+def test_chains_through_a_hub_share_its_ends(spark):
+    """Each subject reaches all ends of the hub, one of them a second time, and one end of its own."""
+    first = step(spark, ["'s' || id, 'hub'", "'s' || id, 'm' || id"], False)
+    second = step(spark, ["'hub', 'e' || id", "'m' || id, 'e' || id", "'m' || id, 'own' || id"], True)
     counts = walks.count_walks([first, second]).groupBy("n_walks", "n_ends").count()
     assert plain_rows(counts) == [(FAN + 2, FAN + 1, FAN)]
 
@@ -41,12 +56,22 @@ def test_a_hubs_ends_are_not_copied_for_each_set_of_tokens(spark, monkeypatch):
     test_chains_through_a_hub_share_its_ends(spark)
 
 
+def test_several_shared_hubs_are_resolved_once(spark, monkeypatch):
+    """Each subject reaches two hubs that have half their ends in common, and a token of its own."""
+    monkeypatch.setattr(walks, "_MOST_INLINE_ITEMS", 1)
+    first = step(spark, ["'s' || id, 'hub'", "'s' || id, 'other hub'", "'s' || id, 'm' || id"], False)
+    hubs = ["'hub', 'e' || id", f"'other hub', 'e' || (id + {FAN // 2})"]
+    second = step(spark, [*hubs, f"'m' || id, 'e' || (id + {FAN // 2})", "'m' || id, 'own' || id"], True)
+    counts = walks.count_walks([first, second]).groupBy("n_walks", "n_ends").count()
+    assert plain_rows(counts) == [(2 * FAN + 2, FAN * 3 // 2 + 1, FAN)]
+
+
 def test_nested_tokens_give_the_same_counts_as_listing_the_walks(spark, monkeypatch, either_join):
     monkeypatch.setattr(walks, "_MOST_INLINE_ITEMS", 2)
     rng, lengths = random.Random(5), {1: 3, 2: 2, 3: 1}
     steps = [
-        {(n, *rng.choices("abcdefghijkl", k=2), step == lengths[n] - 1) for n in [1, 2, 3][: 3 - step] * 28}
-        for step in range(3)
+        {(n, *rng.choices("abcdefghijkl", k=2), level == lengths[n] - 1) for n in [1, 2, 3][: 3 - level] * 28}
+        for level in range(3)
     ]
     ends = grouped(((n, s), o) for n, s, o, _ in steps[0])
     for number in (1, 2):
@@ -55,3 +80,12 @@ def test_nested_tokens_give_the_same_counts_as_listing_the_walks(spark, monkeypa
             ends[n, s] = [o for term in terms for o in onward[n, term]] if number < lengths[n] else terms
     expected = [(*start, len(terms), len(set(terms))) for start, terms in ends.items() if terms]
     assert_same_rows(walks.count_walks([table(spark, rows, STEP_SCHEMA) for rows in steps]), expected)
+
+
+def test_a_star_beyond_the_largest_bigint_keeps_its_row(spark, tmp_path):
+    triples = [typed("hub", "H"), *(link("hub", n, f"p{arm}") for arm in range(7) for n in range(600))]
+    store = PartitionStore(spark, str(tmp_path))
+    store.write(Router(InstanceGraph(table(spark, triples)), table(spark, [(iri("H"), 0)], "cls string, partition_id long")))
+    stars = [(n, iri("H"), [iri(f"p{arm}") for arm in range(n)]) for n in (6, 7)]
+    found = match_stars(store, table(spark, stars, "pattern_id long, cls string, predicates array<string>"))
+    assert_same_rows(found, [(6, iri("hub"), 600**6), (7, iri("hub"), None)])

@@ -1,12 +1,16 @@
 """Text tables, folder layouts and tables that take batches."""
 
 import shutil
+from unittest.mock import Mock
 
 import pytest
 
 from tests.brute_force import by_predicate
 from tests.helpers import assert_same_rows, configured, table
 from tests.made_up_data import ODD_CLASSES, ODD_PREDICATES, iri
+from tripleshard.execution import files
+from tripleshard.execution.scratch import materialize
+from tripleshard.execution.settings import BUCKET_ROWS
 from tripleshard.sources.batches import GrowingTable, MergedTable, summed_by
 from tripleshard.sources.layout import PLACED, PLACED_SCHEMA, Layout
 from tripleshard.sources.manifest import read_manifest, writing
@@ -61,12 +65,23 @@ def test_a_read_opens_only_the_named_folders(spark, tmp_path):
     assert not opened([("unknown",)], "p_key string")
 
 
+def test_naming_thousands_of_folders_still_prunes_and_lists_each_partition_once(spark, tmp_path, monkeypatch):
+    layout = Layout(spark, str(tmp_path))
+    layout.write(table(spark, [(n, "<s>", p, "<o>") for n in (0, 1, 99) for p in ("<a>", "<b>")], PLACED_SCHEMA))
+    names = [(1, "_a_"), *((n % 50, f"absent_{n}") for n in range(10_000))]
+    monkeypatch.setattr(files, "resolve", Mock(wraps=files.resolve))
+    rows = layout.read(table(spark, names, "partition_id long, p_key string"))
+    assert files.resolve.call_count == 3 and len(rows.inputFiles()) == 1
+    assert_same_rows(rows, [(1, "_a_", "<s>", "<a>", "<o>")])
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
 @pytest.mark.parametrize("split", [False, True], ids=["by_partition", "by_predicate"])
-def test_moves_rewrite_only_their_folders_and_can_be_repeated(spark, tmp_path, split):
+def test_moves_rewrite_only_their_folders_and_can_be_repeated(spark, tmp_path, split, buckets):
     def row(partition, name):
         return partition, iri(name), "<p>", "<o>"
 
-    layout = Layout(spark, str(tmp_path), by_predicate=split)
+    layout = Layout(spark, str(tmp_path), by_predicate=split, buckets=buckets)
     layout.write(table(spark, [row(0, "a"), row(1, "a"), row(1, "b"), row(2, "a")], PLACED_SCHEMA))
     untouched = set(tmp_path.glob("partition_id=0/**/*.parquet"))
     moves = [("remove", *row(1, "a")), ("copy", *row(1, "c")), ("remove", *row(2, "a")), ("copy", *row(3, "a"))]
@@ -121,6 +136,18 @@ def test_a_merged_table_loses_nothing_when_superseded_folders_expire(spark, tmp_
     assert_same_rows(counts.read(), [("all", 9)])
 
 
+def test_a_bucketed_table_finds_its_keys_in_folders_of_any_size(spark, tmp_path):
+    counts = MergedTable(spark, str(tmp_path), "key string, n bigint", summed_by("key"), bucket_by="key")
+    keys = materialize(table(spark, [("3",), ("70",), ("absent",)], "key string"))
+    with configured(spark, {BUCKET_ROWS.key: 20}):
+        for batch, size in enumerate([400, 0, 10, 100, 10, 10, 10, 10, 80]):
+            counts.upsert(batch, spark.range(size).selectExpr("string(id) AS key", "1L AS n"))
+    for before, expected in [(4, [("3", 3), ("70", 2)]), (9, [("3", 8), ("70", 3)])]:
+        near = counts.history(before, near=keys)
+        assert near.count() < counts.history(before).count() / 3
+        assert_same_rows(counts.fold(near).join(keys.df, "key"), expected)
+
+
 def test_a_growing_table_takes_each_key_once(spark, tmp_path):
     log = GrowingTable(spark, f"{tmp_path}/log", "shard int, key string", "shard", ["key"])
     assert log.read().isEmpty()

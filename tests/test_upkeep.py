@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.brute_force import TYPE, Graph, edited
-from tests.helpers import assert_same_rows, table
+from tests.helpers import assert_same_rows, table, work_done
 from tests.made_up_data import CHAIN, change, iri, link, typed
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.routing import Router
@@ -21,6 +21,7 @@ INDEX = {iri("A"): {0}, iri("B"): {1}, iri("C"): {1, 2}, iri("E"): {3}}
 LONG = iri("long/" * 40)
 VALUES = [(iri(name), p, '"x"') for name in ("idle", "a1", "b1", "d1", "e2") for p in (iri("label"), LONG)]
 TRIPLES = [*CHAIN, typed("idle", "B"), *VALUES]
+BUCKETED = {"by_predicate": False, "buckets": 4}
 FEED = [
     change(1, "add", link("idle", "stranger"), 0),
     change(2, "delete", typed("a1", "A"), 0),
@@ -47,7 +48,7 @@ def assert_store_holds(store, triples, index):
 
 @pytest.fixture
 def store(spark, tmp_path, request):
-    store = PartitionStore(spark, f"{tmp_path}/store", **getattr(request, "param", {"by_predicate": False}))
+    store = PartitionStore(spark, f"{tmp_path}/store", **getattr(request, "param", BUCKETED))
     store.write(Router(InstanceGraph(table(spark, TRIPLES)), index_table(spark, INDEX)))
     return store
 
@@ -62,7 +63,6 @@ def source(spark, tmp_path):
 @pytest.mark.parametrize("n_counters", [256, 1], ids=["counted_while_written", "counted_afterwards"])
 def test_a_new_store_has_its_indexes_and_sizes(spark, tmp_path, monkeypatch, n_counters):
     monkeypatch.setattr("tripleshard.sources.store._MOST_COUNTERS", n_counters)
-    monkeypatch.setattr("tripleshard.sources.layout._FEW_TRIPLES", 0)
     store = PartitionStore(spark, str(tmp_path))
     for triples in (TRIPLES, []):
         store.write(Router(InstanceGraph(table(spark, triples)), index_table(spark, INDEX)))
@@ -109,6 +109,30 @@ def test_the_other_layouts_can_be_refreshed_too(store, source):
     assert_store_holds(store, edited(TRIPLES, FEED), INDEX)
 
 
+@pytest.mark.parametrize("by_predicate", [False, True])
+def test_one_delete_rewrites_one_bucket_and_costs_less_than_a_rebuild(spark, tmp_path, by_predicate):
+    triples = [triple for n in range(2000) for triple in (typed(n, "A"), link(n, n + 1), link(n, n + 2))]
+    triples.append((iri(7), LONG, '"x"'))
+    source = TripleTable.create(table(spark, triples), f"{tmp_path}/source")
+    store = PartitionStore(spark, f"{tmp_path}/store", by_predicate, buckets=16)
+    with work_done(spark) as rebuild:
+        store.write(Router(InstanceGraph(source.base()), index_table(spark, INDEX)))
+    earlier_files = set(tmp_path.glob("store/**/*.parquet"))
+
+    feed = [change(1, "delete", link(50, 51), 0)]
+    source.merge(table(spark, feed, CHANGE_SCHEMA))
+    with work_done(spark) as refresh:
+        moves = refresh_store(store, source)
+    assert_same_rows(moves, [("remove", 0, *link(50, 51))])
+    assert len(earlier_files) > 16 and sum(not file.exists() for file in earlier_files) == 1
+    assert refresh["rows_read"] < 0.7 * rebuild["rows_read"] and refresh["rows_shuffled"] < rebuild["rows_shuffled"] / 50
+
+    refreshed_files = set(tmp_path.glob("store/partitions/**/*.parquet"))
+    assert refresh_store(store, source).isEmpty()
+    assert set(tmp_path.glob("store/partitions/**/*.parquet")) == refreshed_files
+    assert_store_holds(store, edited(triples, feed), INDEX)
+
+
 @pytest.mark.parametrize(("owner", "step"), [(PartitionStore, "update"), (Layout, "apply")])
 def test_a_stopped_refresh_is_finished_by_the_next(spark, store, source, monkeypatch, owner, step):
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):

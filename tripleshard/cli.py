@@ -12,12 +12,12 @@ from pyspark.sql import SparkSession
 from tripleshard.execution.scratch import materialize
 from tripleshard.plans.audit import audit_store
 from tripleshard.plans.design import Mode
-from tripleshard.plans.partition_job import PartitionJob, summarize_store
+from tripleshard.plans.partition_job import PartitionJob, summarize_store, take_inventory
 from tripleshard.plans.profile import profile_dump
 from tripleshard.queries.catalog import QUERIES
 from tripleshard.session import submitted_session
-from tripleshard.sources.dump import Dump
-from tripleshard.sources.ntriples import read_numbered_lines, validate_lines, write_ntriples
+from tripleshard.sources.dump import INSTANCE_FORMATS, Dump
+from tripleshard.sources.ntriples import export_ntriples, numbered_lines, validate_lines
 from tripleshard.sources.store import PartitionStore
 
 
@@ -31,8 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def validate(spark: SparkSession, instance_path: str, output: str) -> None:
     """Store the triples of sound lines, and quarantine the lines that loading would drop or misread."""
-    lines = read_numbered_lines(spark, instance_path)
-    validate_lines(lines, f"{output}/triples", f"{output}/quarantine").groupBy("reason").count().show()
+    with numbered_lines(spark, instance_path) as lines:
+        validate_lines(lines, f"{output}/triples", f"{output}/quarantine").groupBy("reason").count().show()
 
 
 def profile(spark: SparkSession, instance_path: str, schema_path: str | None, output: str) -> None:
@@ -41,19 +41,20 @@ def profile(spark: SparkSession, instance_path: str, schema_path: str | None, ou
     metrics.orderBy("importance", ascending=False).show(truncate=False)
 
 
-def partition(spark: SparkSession, **options: Any) -> None:
+def partition(spark: SparkSession, fragments: str | None, **options: Any) -> None:
     """Write an indexed store under BASE/DATASET/MODE/K, or finish one whose run was stopped."""
     try:
-        job = PartitionJob(spark, **options)
+        job = PartitionJob(spark, **options, fragments=spark.read.parquet(fragments) if fragments else None)
     except ValueError as error:
         sys.exit(f"tripleshard partition: {error}")
-    summarize_store(job.run()).orderBy("partition_id").show(job.k, truncate=False)
+    report = materialize((take_inventory if fragments else summarize_store)(job.run()))
+    report.df.orderBy("partition_id").show(report.rows, truncate=False)
 
 
-def audit(spark: SparkSession, store_path: str, instance_path: str) -> None:
+def audit(spark: SparkSession, store_path: str, instance_path: str, instance_format: str) -> None:
     """Check a store against the triples that it should hold, and fail if anything is missing or extra."""
     store = PartitionStore.open(spark, store_path)
-    with Dump(spark, instance_path).graph() as graph:
+    with Dump(spark, instance_path, None, instance_format).graph() as graph:
         report = materialize(audit_store(store, graph))
     report.df.orderBy("part", "partition_id").show(report.rows)
     if not report.df.where("n_missing + n_extra > 0").isEmpty():
@@ -61,13 +62,16 @@ def audit(spark: SparkSession, store_path: str, instance_path: str) -> None:
 
 
 def export(spark: SparkSession, store_path: str, output: str) -> None:
-    """Write each partition of a store as a folder of RDF text."""
-    write_ntriples(PartitionStore.open(spark, store_path).partitions.read(), output, folders_by=["partition_id"])
+    """Write each partition of a store as a folder of valid N-Triples, and quarantine what cannot be written so."""
+    triples = PartitionStore.open(spark, store_path).partitions.read()
+    export_ntriples(triples, output, folders_by=["partition_id"]).groupBy("reason").count().show()
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None, keep: str | None) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = QUERIES[name](spark, data_dir)
+    if keep and "output" not in inspect.signature(QUERIES[name]).parameters:
+        sys.exit(f"tripleshard query: {name} writes nothing to keep")
+    result = QUERIES[name](spark, data_dir, output=keep) if keep else QUERIES[name](spark, data_dir)
     if output:
         result.write.parquet(output)
     else:
@@ -85,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
 
     instances = {"dest": "instance_path", "required": True, "help": "file or folder of triples"}
     schema = {"dest": "schema_path", "help": "file or folder of triples between classes"}
+    instance_format = {"dest": "instance_format", "choices": INSTANCE_FORMATS, "default": "text"}
     store = {"dest": "store_path", "required": True, "help": "folder of a store"}
 
     add = options_of(validate)
@@ -99,8 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     add = options_of(partition)
     add("--instances", **instances)
     add("--schema", **schema)
-    add("--mode", required=True, choices=[mode.value for mode in Mode])
-    add("-k", type=int, required=True, help="number of partitions")
+    add("--format", **instance_format)
+    add("--mode", choices=[mode.value for mode in Mode])
+    add("-k", type=int, help="number of partitions")
+    add("--fragments", help="Parquet table (partition_id, src, p, dst) to follow instead of --mode and -k")
     add("--dataset", required=True, help="name of the data set")
     add("--base", required=True, help="folder that holds all data sets")
     add("--profile", dest="profile_path", help="folder of a profile to share between runs")
@@ -114,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     add = options_of(audit)
     add("--store", **store)
     add("--instances", **instances)
+    add("--format", **instance_format)
 
     add = options_of(export)
     add("--store", **store)
@@ -124,4 +132,5 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     add("--data", dest="data_dir", required=True, help="folder of the tables")
     add("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+    add("--keep", metavar="FOLDER", help="folder for the store or files that the query writes, in place of scratch")
     return parser

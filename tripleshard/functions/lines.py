@@ -1,4 +1,4 @@
-"""The lenient grammar of line-based RDF text."""
+"""Line-based RDF text: the lenient grammar for reading it, and two faithful ways to write it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,8 +8,14 @@ from tripleshard.functions.terms import is_quoted
 # The space and all control characters below it.
 _TRIMMED = "".join(map(chr, range(0x21)))
 
-# The characters that separate fields.
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
+_STAND_IN = "<urn:x-encoded-term:"
+
+# The terms of the W3C's N-Triples grammar.
+_UNICODE_ESCAPE = r"\\u\p{XDigit}{4}|\\U\p{XDigit}{8}"
+_IRI = r'<[A-Za-z][A-Za-z0-9+.-]*+:(?:[^\x00-\x20<>"{}|^`\\]++|' + _UNICODE_ESCAPE + ")*+>"
+_BLANK_NODE = r"<_:\w[\w.-]*+(?<!\.)>"
+_STRING = r""""(?:[^"\\\n\r]++|\\[tbnrf"'\\]|""" + _UNICODE_ESCAPE + ')*+"'
+_LITERAL = rf"{_STRING}(?:@[A-Za-z]++(?:-[A-Za-z0-9]++)*+|\^\^{_IRI})?"
 
 
 def trim(text: Column) -> Column:
@@ -49,11 +55,34 @@ def line_fault(trimmed: Column, s: Column, p: Column, o: Column) -> Column:
 
 
 def format_line(s: Column, p: Column, o: Column) -> Column:
-    r"""A triple as one line. White space that would end a field or the line becomes a ``\u`` escape."""
-    return F.concat_ws(" ", _escape(s, _WHITE_SPACE), _escape(p, _WHITE_SPACE), _escape(o, "\n\r"), F.lit("."))
+    """A triple as one line, with its terms as they are."""
+    return F.concat_ws(" ", s, p, o, F.lit("."))
+
+
+def encode_term(term: Column) -> Column:
+    """The term itself if lenient parsing keeps it in every position, and otherwise a stand-in IRI."""
+    is_plain = term.rlike(r'\A(?:<[^\x00-\x20]*>|"[^\x00-\x20]*+)\z') & ~term.startswith(_STAND_IN)
+    return F.when(is_plain, term).otherwise(F.concat(F.lit(_STAND_IN), F.url_encode(term), F.lit(">")))
+
+
+def decode_term(term: Column) -> Column:
+    encoded = F.substring(term, len(_STAND_IN) + 1, F.length(term) - len(_STAND_IN) - 1)
+    return F.when(term.startswith(_STAND_IN), F.url_decode(encoded)).otherwise(term)
+
 
+def strict_form(term: Column) -> Column:
+    """The term as N-Triples writes it: a blank node without the brackets that parsing gave it."""
+    return F.when(term.startswith("<_:"), F.substring(term, 2, F.length(term) - 2)).otherwise(term)
 
-def _escape(term: Column, characters: str) -> Column:
-    for character in characters:
-        term = F.replace(term, F.lit(character), F.lit(f"\\u{ord(character):04X}"))
-    return term
+
+def strict_fault(s: Column, p: Column, o: Column) -> Column:
+    """Which term, if any, keeps a triple from being written as valid N-Triples."""
+
+    def fits(term: Column, *forms: str) -> Column:
+        return F.coalesce(term.rlike(rf"\A(?:{'|'.join(forms)})\z"), F.lit(False))
+
+    return (
+        F.when(~fits(s, _IRI, _BLANK_NODE), "invalid_subject")
+        .when(~fits(p, _IRI), "invalid_predicate")
+        .when(~fits(o, _IRI, _BLANK_NODE, _LITERAL), "invalid_object")
+    )

@@ -57,6 +57,11 @@ def digest(*columns: str) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *columns).alias(half) for seed, half in enumerate(("low", "high"))]
 
 
+def bucket_of(term: str, n_buckets: int) -> Column:
+    """The bucket of a term. If one number of buckets divides another, its bucket is the remainder of the other's."""
+    return F.pmod(F.xxhash64(term), F.lit(n_buckets)).cast("int")
+
+
 def predicate_key(predicate: Column) -> Column:
     """The predicate in lower case, with an underscore for all but ASCII letters and digits."""
     # Only ASCII is left to map, and the first call of ``lower`` would spend seconds on loading Unicode tables.

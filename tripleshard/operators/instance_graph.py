@@ -1,5 +1,6 @@
 """The instance graph: entities with their classes and literal values, and the links between them."""
 
+from copy import copy
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -46,6 +47,12 @@ class InstanceGraph:
         self.links = complete.where(of_link).select(TRIPLE)
         self.attributes = complete.where(~of_link).select(TRIPLE)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Frees any copy that was made of the triples."""
+
     def _kind_conditions(self) -> list[Column]:
         return [is_type(), is_literal(), is_link()]
 
@@ -62,8 +69,13 @@ class InstanceGraph:
     @property
     def entities(self) -> DataFrame:
         """The ``uri`` of every subject and of every object of a link."""
+        return self.mentions.select("uri").distinct()
+
+    @property
+    def mentions(self) -> DataFrame:
+        """Each triple with its subject as ``uri``, and each link once more with its object."""
         mentioned = F.when(is_link(), F.array("s", "o")).otherwise(F.array("s"))
-        return self.triples.select(F.explode(mentioned).alias("uri")).distinct()
+        return self.triples.withColumn("uri", F.explode(mentioned))
 
     @computed_once
     def memberships(self) -> Measured:
@@ -80,6 +92,12 @@ class InstanceGraph:
         """The entities with very many attributes."""
         return HotKeys(self.attributes, ["s"])
 
+    def knowing(self, hubs: HotKeys, busy_subjects: HotKeys) -> Self:
+        """The same graph, spared the search for its hot entities."""
+        graph = copy(self)
+        graph.hubs, graph.busy_subjects = hubs, busy_subjects
+        return graph
+
     def with_ends(self, table: Table, how: str = "inner") -> DataFrame:
         """Each distinct link with the rows of ``table``, keyed by ``uri``, for both of its ends.
 
@@ -120,8 +138,5 @@ class StagedGraph(InstanceGraph):
     def _kind_conditions(self) -> list[Column]:
         return [F.col("kind") == kind for kind in ("type", "literal", "link")]
 
-    def __enter__(self) -> Self:
-        return self
-
     def __exit__(self, *_: object) -> None:
         self._copy.release()

@@ -8,17 +8,21 @@ Partitions travel as one short array per triple and become rows only at the very
 never multiplies a shuffle, and the copies need no second pass to be distinct.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import HotKeys, lookup
-from tripleshard.execution.scratch import Measured, Table, materialize
-from tripleshard.functions.terms import TRIPLE, is_type
+from tripleshard.execution.joins import CountedKeys, HotKeys, lookup
+from tripleshard.execution.scratch import Measured, Table, materialize, total_bytes
+from tripleshard.execution.settings import HOT_KEY_ROWS
+from tripleshard.functions.terms import TRIPLE, is_link, is_type
 from tripleshard.operators.instance_graph import ENTITY_KEY, InstanceGraph, by_entity
 
 # Where triples go that no partition takes, if they are kept.
 OVERFLOW_PARTITION = -1
 
+# What this gathers for an entity is bounded by the index, however many rows the entity has.
+_ALL_HOMES = "sort_array(array_distinct(flatten(collect_set(homes)))) AS homes"
+
 
 def class_homes(class_index: Measured) -> Measured:
     """(cls, homes): the index with one row per class."""
@@ -32,31 +36,70 @@ def lowest_partitions(class_index: DataFrame) -> DataFrame:
 
 def homes_of(memberships: DataFrame, class_index: Table) -> DataFrame:
     """(uri, homes) for each entity among the rows (uri, cls) that has an indexed class."""
-    return _keyed_homes(memberships, class_index).select("uri", "homes")
+    per_class = lookup(memberships, class_homes(materialize(class_index)), "cls")
+    return by_entity(per_class).agg(F.expr(_ALL_HOMES)).select("uri", "homes")
 
 
-def linked_homes(graph: InstanceGraph, class_index: Table) -> DataFrame:
+def linked_homes(graph: InstanceGraph, class_index: Table) -> Measured:
     """(uri, homes) for the entities that have both a home and a link."""
-    homes = _keyed_homes(graph.stated_classes, class_index)
-    return homes.join(graph.linked.hint("merge"), ENTITY_KEY, "semi").select("uri", "homes")
+    return Census(graph, materialize(class_index)).homes
 
 
-def _keyed_homes(memberships: DataFrame, class_index: Table) -> DataFrame:
-    """What is gathered for an entity is bounded by the index, however many rows the entity has."""
-    per_class = lookup(memberships, class_homes(materialize(class_index)), "cls")
-    return by_entity(per_class).agg(F.expr("sort_array(array_distinct(flatten(collect_set(homes)))) AS homes"))
+class Census:
+    """All that routing needs to know of a graph beforehand, from one pass over its triples.
+
+    ``homes`` has (uri, homes) for the entities with both a home and a link. ``hubs``, ``busy_subjects`` and
+    ``common_classes`` are the hot keys of its joins, by exact counts; the null class stands for literal triples.
+    """
+
+    def __init__(self, graph: InstanceGraph, class_index: Measured):
+        # Each distinct triple has a weight between 1 and 2 and a random sign. In a sum they cancel out, and
+        # only the copies of one triple pile up.
+        weight = F.hash(*TRIPLE) / 2.0**31
+        facts = graph.mentions.select(
+            "uri",
+            _stated_class(),
+            is_link().cast("bigint").alias("n_links"),
+            (~is_link()).cast("bigint").alias("n_attributes"),
+            (weight + F.signum(weight)).alias("pile"),
+        )
+        sums = [F.sum(name).alias(name) for name in ("n_links", "n_attributes", "pile")]
+        if not class_index.broadcastable:
+            facts = materialize(facts.groupBy("uri", "cls").agg(*sums)).df
+        entities = by_entity(lookup(facts, class_homes(class_index), "cls", "left")).agg(F.expr(_ALL_HOMES), *sums)
+        placed = "n_links > 0 AND size(homes) > 0"
+        hot = f"greatest(n_links, n_attributes) >= {HOT_KEY_ROWS.of(graph.spark)}"
+        counts = f"if({hot}, struct(n_links, n_attributes, pile), NULL) AS counts"
+        entities = entities.where(f"{placed} OR {hot}").selectExpr("uri", f"if({placed}, homes, NULL) AS homes", counts)
+        entities = materialize(entities, size=total_bytes(entities.drop("counts")))
+
+        def counted(table: DataFrame, key: str, n_rows: str) -> HotKeys:
+            copies_beyond_chance = "abs(pile) - 8 * sqrt(n_links + n_attributes) AS n_copies"
+            return CountedKeys(table.selectExpr(key, f"{n_rows} AS n_rows", copies_beyond_chance), [key])
+
+        homes = entities.df.where("homes IS NOT NULL").drop("counts")
+        self.homes = Measured(homes, entities.rows, entities.observed["size"], {})
+        self.hubs = counted(entities.df.select("uri", "counts.*"), "uri", "n_links")
+        self.busy_subjects = counted(entities.df.select("uri", "counts.*"), "uri", "n_attributes")
+        self.common_classes = counted(facts.groupBy("cls").agg(*sums), "cls", "n_attributes")
 
 
 class Router:
     """Routes the distinct triples of a graph. Its methods return (s, p, o, partitions).
 
-    ``homes`` replaces ``linked_homes`` when the graph is only a part of the data, such as new arrivals.
+    Routing all of them reads the graph three times: for its census, its links and its attributes. ``homes``
+    replaces the census when the graph is only a part of the data, such as new arrivals.
     """
 
     def __init__(self, graph: InstanceGraph, class_index: Table, homes: Table | None = None):
-        self.graph = graph
         self.class_index = materialize(class_index)
-        self.homes = materialize(linked_homes(graph, self.class_index) if homes is None else homes)
+        if homes is None:
+            census = Census(graph, self.class_index)
+            self.graph, self.homes = graph.knowing(census.hubs, census.busy_subjects), census.homes
+            self._common_classes = census.common_classes
+        else:
+            self.graph, self.homes = graph, materialize(homes)
+            self._common_classes = HotKeys(graph.attributes.select(_stated_class()))
 
     def link_ends(self) -> DataFrame:
         """(s, p, o, s_homes, o_homes) for each distinct link."""
@@ -82,12 +125,16 @@ class Router:
     def _by_subject(self, triples: DataFrame) -> DataFrame:
         homes = self.homes.select(s="uri", s_homes="homes")
         owned = lookup(triples, homes, "s", "left", hot=self.graph.busy_subjects, distinct=True)
-        per_class = class_homes(self.class_index).select(o="cls", class_homes="homes")
-        routed = lookup(owned, per_class, "o", "left", hot=HotKeys(triples.select("o")))
+        per_class = class_homes(self.class_index).select("cls", class_homes="homes")
+        routed = lookup(owned.select("*", _stated_class()), per_class, "cls", "left", hot=self._common_classes)
         partitions = F.when(is_type(), F.expr("nvl2(s_homes, class_homes, NULL)")).otherwise(F.col("s_homes"))
         return routed.select(*TRIPLE, F.coalesce(partitions, F.array()).alias("partitions"))
 
 
+def _stated_class() -> Column:
+    return F.when(is_type(), F.col("o")).alias("cls")
+
+
 def copies(routed: DataFrame, *, keep_unplaced: bool = False) -> DataFrame:
     """One row (partition_id, s, p, o) per routed triple and partition."""
     if not keep_unplaced:

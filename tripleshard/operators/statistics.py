@@ -1,12 +1,12 @@
 """Counts over the instance graph: per class, per kind of link and per predicate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import concurrently
-from tripleshard.execution.joins import lookup
+from tripleshard.execution.joins import HotKeys, lookup, sized
 from tripleshard.execution.scratch import materialize
-from tripleshard.functions.terms import TRIPLE, digest, is_too_long, predicate_key
+from tripleshard.functions.terms import TRIPLE, digest, is_literal, is_too_long, is_type, predicate_key
 from tripleshard.operators.instance_graph import InstanceGraph, by_entity
 from tripleshard.operators.schema_graph import both_ways, encoded_edges, numbered_vertices
 
@@ -60,17 +60,36 @@ def count_link_kinds(graph: InstanceGraph, for_edges: DataFrame | None = None) -
 
 
 def estimate_link_kinds(graph: InstanceGraph) -> DataFrame:
-    """``count_link_kinds`` with one shuffle less: ``n_objects`` comes from a HyperLogLog sketch."""
-    n_links = F.expr("sum(n_src * n_dst)")
-    n_objects = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("o"), _SKETCH_BITS))
-    # Spark sorts the rows of a sketch by their group, which is far quicker on 128 bits than on three terms.
-    kinds = _by_object_class(graph, _by_subject_class(graph)).groupBy(digest(*LINK_KIND))
-    estimates = kinds.agg(
-        F.first(F.struct(LINK_KIND)).alias("kind"),
-        n_links.alias("n_links"),
-        F.least(n_objects, n_links).alias("n_objects"),
+    """``count_link_kinds`` with ``n_objects`` from a HyperLogLog sketch, for a fraction of the shuffling.
+
+    Terms become hashes at the scan: of 128 bits for entities, and of 64 for the far fewer classes and predicates.
+    A link stays one row until it has the classes of both its ends, and their pairs go straight into the sketches.
+    """
+
+    def hashed(term: str) -> list[Column]:
+        return [half.alias(f"{term}_{name}") for half, name in zip(digest(term), ("low", "high"))]
+
+    # What is gathered for an entity is bounded by the number of classes, since repeats are counted first.
+    stated = graph.types.groupBy(*hashed("s"), F.xxhash64("o").alias("cls")).agg(F.count("*").alias("n"))
+    classes = stated.groupBy("s_low", "s_high").agg(F.expr("map_from_entries(collect_list((cls, n))) AS classes"))
+    names = graph.triples.where(~is_literal()).select(F.when(is_type(), F.col("o")).otherwise(F.col("p")).alias("name"))
+    classes, names = concurrently(
+        graph.spark, lambda: materialize(classes), lambda: materialize(names.distinct().withColumn("id", F.xxhash64("name")))
+    )
+
+    links = graph.links.select(*hashed("s"), F.xxhash64("p").alias("p_id"), *hashed("o"))
+    hubs = HotKeys(links.select("o_low", "o_high"))
+    links = lookup(links, classes.select("s_low", "s_high", sources="classes"), ["s_low", "s_high"], distinct=True)
+    links = lookup(links, classes.select(o_low="s_low", o_high="s_high", targets="classes"), ["o_low", "o_high"], hot=hubs)
+    pairs = links.selectExpr("*", "explode(sources) AS (src_class_id, n_src)")
+    pairs = pairs.selectExpr("*", "explode(targets) AS (dst_class_id, n_dst)")
+    n_links, n_objects = F.expr("sum(n_src * n_dst)"), F.hll_sketch_estimate(F.hll_sketch_agg("o_low", _SKETCH_BITS))
+    kinds = pairs.groupBy("src_class_id", "p_id", "dst_class_id").agg(
+        n_links.alias("n_links"), F.least(n_objects, n_links).alias("n_objects")
     )
-    return estimates.select("kind.*", "n_links", "n_objects")
+    for column in LINK_KIND:
+        kinds = kinds.join(sized(names.select(**{f"{column}_id": "id", column: "name"})), f"{column}_id")
+    return kinds.select(*LINK_KIND, "n_links", "n_objects")
 
 
 def schema_of(link_kinds: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from tripleshard.execution.scratch import materialize
 from tripleshard.operators.fragments import index_classes, single_homes
 from tripleshard.operators.importance import check_k
 from tripleshard.operators.instance_graph import InstanceGraph
-from tripleshard.operators.routing import Router
+from tripleshard.operators.routing import Router, homes_of
+from tripleshard.operators.schema_graph import EDGE
 from tripleshard.plans.design import Design, Mode
 from tripleshard.plans.profile import Profile
-from tripleshard.sources.dump import Dump
+from tripleshard.sources.dump import INSTANCE_FORMATS, Dump
 from tripleshard.sources.store import PartitionStore
 
 logger = logging.getLogger(__name__)
@@ -32,11 +34,13 @@ class PartitionJob:
     capacity, exclude: in balanced mode, the bound in class instances and the classes never assigned.
     centroid_contains: text that a class must contain to become a centroid.
     profile_path: where to keep the profile, so that runs with another mode or k can share it.
+    instance_format: ``parquet`` for a table (s, p, o) in place of RDF text.
+    fragments: a plan (partition_id, src, p, dst) in place of mode and k; the store is then ``<base>/<dataset>/given``.
     """
 
     spark: SparkSession
-    mode: Mode | str
-    k: int
+    mode: Mode | str | None
+    k: int | None
     dataset: str
     base: str
     instance_path: str
@@ -49,22 +53,40 @@ class PartitionJob:
     exclude: Collection[str] = ()
     centroid_contains: str = "http"
     profile_path: str | None = None
+    instance_format: str = "text"
+    fragments: DataFrame | None = None
+
+    @classmethod
+    def for_fragments(cls, fragments: DataFrame, dataset: str, base: str, instance_path: str, **options: Any) -> Self:
+        """The job for a plan of one's own, which needs no schema and no profile. Rows with a null are ignored."""
+        return cls(fragments.sparkSession, None, None, dataset, base, instance_path, fragments=fragments, **options)
 
     def __post_init__(self) -> None:
-        check_k(self.k)
-        missing = [name for name in ("mode", "dataset", "base", "instance_path") if not getattr(self, name)]
+        missing = [name for name in ("dataset", "base", "instance_path") if not getattr(self, name)]
         if missing:
             raise ValueError(f"missing arguments: {', '.join(missing)}")
-        if bool(self.schema_path) == self.derive_schema:
-            raise ValueError("give either schema_path or derive_schema")
         if "/" in self.dataset or self.dataset in (".", ".."):
             raise ValueError(f"dataset must be a plain folder name, not {self.dataset!r}")
+        if self.instance_format not in INSTANCE_FORMATS:
+            raise ValueError(f"instance_format must be one of {INSTANCE_FORMATS}, not {self.instance_format!r}")
+        if self.fragments is None:
+            self._check_design()
+        elif (self.mode, self.k, self.capacity) != (None, None, None) or self.exclude or self.single_home:
+            raise ValueError("given fragments take the place of mode, k, capacity, exclude and single_home")
+
+    def _check_design(self) -> None:
+        if not self.mode or self.k is None:
+            raise ValueError("missing arguments: mode and k, or else fragments")
+        check_k(self.k)
+        if bool(self.schema_path) == self.derive_schema:
+            raise ValueError("give either schema_path or derive_schema")
         if Mode(self.mode) is Mode.LOCALITY and (self.capacity is not None or self.exclude):
             raise ValueError("capacity and exclude apply to balanced mode only")
 
     @property
     def output(self) -> str:
-        return f"{self.base}/{self.dataset}/{self.mode}/{self.k}"
+        design = f"{self.mode}/{self.k}" if self.fragments is None else "given"
+        return f"{self.base}/{self.dataset}/{design}"
 
     def profile(self) -> Profile:
         """Run only the first half of the job, which leaves the profile stored."""
@@ -74,6 +96,11 @@ class PartitionJob:
     def run(self) -> PartitionStore:
         """Run the job, or finish one that was stopped."""
         store = PartitionStore(self.spark, self.output, lossless=self.lossless)
+        if self.fragments is not None:
+            fragments = materialize(self.fragments.select(F.col("partition_id").cast("bigint"), *EDGE).dropna().distinct()).df
+            with self._dump.graph() as graph:
+                store.write(Router(graph, index_classes(fragments)), fragments=fragments)
+            return store
         with self._profiled() as (graph, profile):
             design = Design(profile, self.k, centroid_contains=self.centroid_contains)
             fragments = materialize(design.fragments(self.mode, self.capacity, self.exclude)).df
@@ -83,10 +110,14 @@ class PartitionJob:
             store.write(Router(graph, class_index), centroids=design.centroids.df, fragments=fragments)
         return store
 
+    @property
+    def _dump(self) -> Dump:
+        return Dump(self.spark, self.instance_path, self.schema_path, self.instance_format)
+
     @contextmanager
     def _profiled(self) -> Iterator[tuple[InstanceGraph, Profile]]:
         """The parsed graph and its profile. A stored profile of the same files is loaded, and not computed again."""
-        dump = Dump(self.spark, self.instance_path, self.schema_path)
+        dump = self._dump
         path, needs_link_count = self.profile_path or f"{self.output}/profile", self.mode == Mode.BALANCED
         fingerprint = dump.fingerprint()
         with dump.graph() as graph:
@@ -101,12 +132,24 @@ class PartitionJob:
 
 
 def summarize_store(store: PartitionStore) -> DataFrame:
-    """Per centroid: the triples placed, the rows stored and their number of predicate folders."""
+    """Per centroid of a computed design: the triples placed, the rows stored and their number of predicate folders."""
+    return _with_sizes(store, [store.read_table("centroids")], "max(centroid) AS centroid").where("centroid IS NOT NULL")
+
+
+def take_inventory(store: PartitionStore) -> DataFrame:
+    """Per partition of the class index: its classes and their entities, and the sizes of ``summarize_store``."""
+    index = store.read_table("class_index")
+    residents = homes_of(store.read_table("node_index"), index).selectExpr("uri", "explode(homes) AS partition_id")
+    counts = _with_sizes(store, [index, residents], "count(cls) AS n_classes", "count(uri) AS n_entities")
+    return counts.where("n_classes > 0")
+
+
+def _with_sizes(store: PartitionStore, tables: list[DataFrame], *aggregates: str) -> DataFrame:
     stored = store.partitions.read().groupBy("partition_id", "p_key").agg(F.count("*").alias("n_stored"))
-    rows = union_all(store.read_table("centroids"), store.read_table("partition_sizes"), stored).groupBy("partition_id")
+    rows = union_all(*tables, store.read_table("partition_sizes"), stored).groupBy("partition_id")
     return rows.agg(
-        F.expr("max(centroid) AS centroid"),
+        *map(F.expr, aggregates),
         F.expr("coalesce(sum(n_triples), 0) AS n_placed"),
         F.expr("coalesce(sum(n_stored), 0) AS n_stored"),
         F.expr("count(p_key) AS n_keys"),
-    ).where("centroid IS NOT NULL")
+    )

@@ -33,13 +33,14 @@ def scan(store: PartitionStore, patterns: DataFrame) -> DataFrame:
 def match_stars(store: PartitionStore, patterns: DataFrame) -> DataFrame:
     """(pattern_id, s, n_matches): the class's entities that have all listed predicates.
 
-    ``n_matches`` is the size of the star join, found by multiplying counts instead of joining objects.
+    ``n_matches`` is the size of the star join, found by multiplying counts instead of joining objects. It is
+    null if it is too large for a bigint.
     """
     wanted, subjects, triples = _inside_one_partition(store, patterns)
     arms = triples.groupBy(*_SUBJECT, "p").agg(F.count("*").alias("n")).join(sized(subjects), _SUBJECT)
     stars = lookup(arms, wanted, ["cls", "p"]).groupBy(F.xxhash64("s"), "s", "pattern_id", "n_predicates")
     complete = stars.agg(F.collect_list("n").alias("arms")).where("size(arms) = n_predicates")
-    return complete.selectExpr("pattern_id", "s", "aggregate(arms, 1L, (product, n) -> product * n) AS n_matches")
+    return complete.selectExpr("pattern_id", "s", "aggregate(arms, 1L, (m, n) -> try_multiply(m, n)) AS n_matches")
 
 
 def follow_chains(store: PartitionStore, patterns: DataFrame) -> DataFrame:

@@ -8,13 +8,16 @@ from tripleshard.execution.scratch import scratch_path
 from tripleshard.operators.centrality import estimate_betweenness
 from tripleshard.operators.class_prediction import suggest_classes
 from tripleshard.operators.components import find_islands
+from tripleshard.operators.inheritance import completed_triples, with_superclasses
 from tripleshard.operators.nearest import nearest_homes, routes_to_landmarks
-from tripleshard.queries.inputs import instance_graph, plan_index
+from tripleshard.queries.inputs import instance_graph, plan_index, schema_graph, with_graph
 from tripleshard.sources.manifest import writing
 from tripleshard.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+SUBCLASS_PREDICATE = "<http://kb.example/meta#narrowerThan>"
+
 SAMPLED_SOURCES = 16
 
 
@@ -54,15 +57,40 @@ def sampled_entity_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_betweenness(instance_graph(spark, data_dir), SAMPLED_SOURCES)
 
 
-def predict_entity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_entity_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A suggested class for each untyped or held-out entity.
 
     Returns (uri, held_out, predicted_cls). The suggestions are stored; their held-out hit rate, beside that
     of always guessing the commonest class, goes into the folder's manifest and the log.
     """
     suggestions, grades = suggest_classes(instance_graph(spark, data_dir))
-    folder = scratch_path(spark, "suggested-classes")
+    folder = output or scratch_path(spark, "suggested-classes")
     with writing(spark, folder, **grades._asdict()):
         suggestions.write.parquet(f"{folder}/suggestions")
     logger.info("class suggestions in %s: %s", folder, grades)
     return suggestions
+
+
+def inherit_classes(
+    spark: SparkSession, data_dir: str, output: str | None = None, subclass_predicate: str = SUBCLASS_PREDICATE
+) -> DataFrame:
+    """Complete every entity's classes along the subclass edges, since counts, routing and reads infer nothing.
+
+    Returns (uri, cls, hops), where a stated class has 0 hops. The triples, with one more for each inherited class,
+    are stored as ``instance_triples.parquet``, to be partitioned in place of the original ones.
+    """
+    graph, folder = instance_graph(spark, data_dir), output or scratch_path(spark, "completed")
+    with_superclasses(graph, schema_graph(spark, data_dir), subclass_predicate).write.parquet(f"{folder}/classes")
+    classes = spark.read.schema("uri string, cls string, hops int").parquet(f"{folder}/classes")
+    completed_triples(graph, classes).write.parquet(f"{folder}/instance_triples.parquet")
+    return classes
+
+
+INHERITED_CLASSES_SQL = f"""{with_graph().replace("WITH", "WITH RECURSIVE", 1)},
+upwards AS (SELECT src, dst FROM edges WHERE p = '{SUBCLASS_PREDICATE}'),
+above AS (
+    SELECT o AS stated, o AS cls, 0 AS hops FROM types
+    UNION SELECT stated, dst, hops + 1 FROM above JOIN upwards ON cls = src WHERE hops < (SELECT count(*) FROM upwards))
+SELECT s AS uri, cls, min(hops) AS hops
+FROM types JOIN (SELECT stated AS o, cls, min(hops) AS hops FROM above GROUP BY ALL) USING (o) GROUP BY ALL
+"""

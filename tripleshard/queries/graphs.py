@@ -19,13 +19,13 @@ from tripleshard.sources.ntriples import validate_lines
 from tripleshard.sources.tables import read_table
 
 
-def ntriples_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ntriples_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines that lenient loading would drop or misread, as quarantined with their reason.
 
     Returns (file_name, line_no, reason, line). The reason is indented_comment, too_few_fields, misplaced_literal,
     open_literal or space_in_iri. The triples of all sound lines are stored beside them.
     """
-    folder = scratch_path(spark, "validated")
+    folder = output or scratch_path(spark, "validated")
     return validate_lines(read_table(spark, data_dir, "instance_lines"), f"{folder}/triples", f"{folder}/quarantine")
 
 
@@ -145,12 +145,12 @@ WHERE s IN (SELECT s FROM types) AND s IN (SELECT uri FROM linked)
 """
 
 
-def instance_graph_io(spark: SparkSession, data_dir: str) -> DataFrame:
+def instance_graph_io(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the instance graph as vertex and edge tables, and return the triples that they hold.
 
     Returns (s, p, o): each link once, and each type or literal triple as often as it was stated.
     """
-    graph, path = instance_graph(spark, data_dir), scratch_path(spark, "instance-graph")
+    graph, path = instance_graph(spark, data_dir), output or scratch_path(spark, "instance-graph")
     vertices = property_vertices(graph)
     INSTANCE_GRAPH.write(vertices.df, property_edges(graph, vertices), path)
     return flatten_property_graph(*INSTANCE_GRAPH.read(spark, path))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution.scratch import scratch_path
+from tripleshard.execution.settings import BUCKET_ROWS
 from tripleshard.functions.terms import PREDICATE_LIMIT, TRIPLE_SCHEMA
 from tripleshard.operators.routing import copies, find_unplaced, homes_of, index_nodes, partition_sizes
+from tripleshard.plans.partition_job import PartitionJob, take_inventory
 from tripleshard.queries.inputs import (
     PREDICATE_KEY_SQL,
     PROPOSED_PLAN,
@@ -16,10 +18,15 @@ from tripleshard.queries.inputs import (
     with_graph,
 )
 from tripleshard.sources.layout import Layout
-from tripleshard.sources.ntriples import write_ntriples
+from tripleshard.sources.ntriples import export_ntriples, parse_lines
 from tripleshard.sources.store import PartitionStore
+from tripleshard.sources.tables import read_table
 from tripleshard.sources.text_tables import read_class_index, write_class_index
 
+# For sizing the buckets of a store. A wrong guess costs time, never rows.
+_TRIPLES_PER_ENTITY = 10
+_LEAST_BUCKETS = 8
+
 
 def class_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every plan, the partitions of each class.
@@ -32,12 +39,12 @@ def class_index(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASS_INDEX_SQL = f"{with_graph()} FROM indexed"
 
 
-def class_index_io(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_index_io(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the current plan's class index as text, and return it as reloaded.
 
     Returns (cls, partition_ids), with the ids in ascending order.
     """
-    path = scratch_path(spark, "class-index")
+    path = output or scratch_path(spark, "class-index")
     write_class_index(plan_index(spark, data_dir), path)
     return read_class_index(spark, path)
 
@@ -86,13 +93,13 @@ def place_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 PLACED_TRIPLES_SQL = f"{with_graph()} SELECT partition_id, s, p, o FROM placed"
 
 
-def unplaced_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+def unplaced_triples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The triples that the current plan would lose, stored with the reason for each.
 
     Returns (s, p, o, reason). The reason is unlinked (the subject has no link), untyped (no end has a class) or
     unindexed (the plan lacks the classes that matter).
     """
-    path = scratch_path(spark, "unplaced")
+    path = output or scratch_path(spark, "unplaced")
     find_unplaced(instance_graph(spark, data_dir), plan_index(spark, data_dir)).write.parquet(path)
     return spark.read.schema(f"{TRIPLE_SCHEMA}, reason string").parquet(path)
 
@@ -108,12 +115,12 @@ FROM (FROM triples EXCEPT SELECT s, p, o FROM placed) lost LEFT JOIN links USING
 """
 
 
-def node_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the index from placed entities to their classes, and return it as reloaded.
 
     Returns (uri, cls) once for each type triple that the current plan places.
     """
-    store = PartitionStore(spark, scratch_path(spark, "store"))
+    store = PartitionStore(spark, output or scratch_path(spark, "store"))
     store.write_table("node_index", index_nodes(plan_router(spark, data_dir).types()))
     return store.read_table("node_index")
 
@@ -121,12 +128,12 @@ def node_index(spark: SparkSession, data_dir: str) -> DataFrame:
 NODE_INDEX_SQL = f"{with_graph()} SELECT DISTINCT s AS uri, o AS cls FROM placed WHERE kind = 'type'"
 
 
-def node_index_io(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_index_io(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the node and class indexes, reload both, and resolve every placed entity to its partitions.
 
     Returns (uri, partition_id) for each home of an entity.
     """
-    router, store = plan_router(spark, data_dir), PartitionStore(spark, scratch_path(spark, "store"))
+    router, store = plan_router(spark, data_dir), PartitionStore(spark, output or scratch_path(spark, "store"))
     store.write_table("node_index", index_nodes(router.types()))
     store.write_table("class_index", router.class_index.df)
     homes = homes_of(store.read_table("node_index"), store.read_table("class_index"))
@@ -136,12 +143,12 @@ def node_index_io(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTITY_PARTITIONS_SQL = f"{with_graph()} SELECT DISTINCT s AS uri, partition_id FROM placed WHERE kind = 'type'"
 
 
-def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the number of triples in each partition as text, and return it as reloaded.
 
     Returns (partition_id, n_triples). A triple counts in every partition that has a copy of it.
     """
-    store = PartitionStore(spark, scratch_path(spark, "store"))
+    store = PartitionStore(spark, output or scratch_path(spark, "store"))
     store.write_table("partition_sizes", partition_sizes(place_triples(spark, data_dir)))
     return store.read_table("partition_sizes")
 
@@ -149,12 +156,12 @@ def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 PARTITION_SIZES_SQL = f"{with_graph()} SELECT partition_id, count(*) AS n_triples FROM placed GROUP BY ALL"
 
 
-def write_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_partitions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the triples by the proposed plan, one folder per partition, and return them as read back.
 
     Returns (partition_id, s, p, o). This layout takes predicates of any length.
     """
-    layout = Layout(spark, scratch_path(spark, "partitions"), by_predicate=False)
+    layout = Layout(spark, output or scratch_path(spark, "partitions"), by_predicate=False)
     layout.write(copies(plan_router(spark, data_dir, PROPOSED_PLAN).triples()))
     return layout.read()
 
@@ -164,36 +171,66 @@ SELECT partition_id, s, p, o FROM copies WHERE plan_name = '{PROPOSED_PLAN}'
 """
 
 
-def export_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_partitions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each partition of the current plan as RDF text, to be loaded into a triple store of its own.
 
-    Returns (partition_id, line) as read back.
+    Returns (partition_id, s, p, o, reason): the triples of the text as read back, whose reason is null, and those
+    quarantined because a term is not valid N-Triples. Together they are the rows of ``place_triples``.
     """
-    path = scratch_path(spark, "export")
-    write_ntriples(place_triples(spark, data_dir), path, folders_by=["partition_id"])
+    path = output or scratch_path(spark, "export")
+    refused = export_ntriples(place_triples(spark, data_dir), path, folders_by=["partition_id"])
     # The id is taken from the path, since an export without any partition has no such column to discover.
     partition = F.regexp_extract("_metadata.file_path", r"partition_id=(-?\d+)/[^/]*$", 1).cast("bigint")
-    return spark.read.text(path, recursiveFileLookup=True).select(partition, "value").toDF("partition_id", "line")
-
-
-def current_store(spark: SparkSession, data_dir: str, *, by_predicate: bool = True) -> PartitionStore:
-    """A new store of the triples under the current plan."""
-    store = PartitionStore(spark, scratch_path(spark, "store"), by_predicate)
-    store.write(plan_router(spark, data_dir))
+    lines = spark.read.text(path, recursiveFileLookup=True).select(partition, "value").toDF("partition_id", "line")
+    return refused.unionByName(parse_lines(lines, "partition_id"), allowMissingColumns=True)
+
+
+def current_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, editable: bool = False
+) -> PartitionStore:
+    """A new store of the triples under the current plan: by predicate, or if ``editable`` in buckets by subject."""
+    router = plan_router(spark, data_dir)
+    buckets = router.homes.rows * _TRIPLES_PER_ENTITY // BUCKET_ROWS.of(spark) + _LEAST_BUCKETS if editable else 1
+    store = PartitionStore(spark, output or scratch_path(spark, "store"), not editable, buckets=buckets)
+    store.write(router)
     return store
 
 
-def write_predicate_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_predicate_partitions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the triples in folders by partition and predicate, and return them as read back.
 
     Returns (partition_id, p_key, s, p, o), where ``p_key`` names the predicate's folder. Predicates too long for
     such a name are left out.
     """
-    router, layout = plan_router(spark, data_dir), Layout(spark, scratch_path(spark, "partitions"))
-    layout.write(copies(router.triples()), router.graph.triples)
+    layout = Layout(spark, output or scratch_path(spark, "partitions"))
+    layout.write(place_triples(spark, data_dir))
     return layout.read()
 
 
 PREDICATE_LAYOUT_SQL = f"""{with_graph()}
 SELECT partition_id, {PREDICATE_KEY_SQL} AS p_key, s, p, o FROM placed WHERE length(p) < {PREDICATE_LIMIT}
 """
+
+
+def partition_given_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the whole job with the proposed plan in place of a computed design, and take stock of the store.
+
+    Returns (partition_id, n_classes, n_entities, n_placed, n_stored, n_keys) for each partition of the plan.
+    """
+    fragments = read_table(spark, data_dir, "fragment_plans").where(F.col("plan_name") == PROPOSED_PLAN)
+    base, triples = output or scratch_path(spark, "warehouse"), f"{data_dir}/instance_triples.parquet"
+    job = PartitionJob.for_fragments(fragments, "knowledge_base", base, triples, instance_format="parquet")
+    return take_inventory(job.run())
+
+
+PROPOSED_INVENTORY_SQL = f"""{with_graph()},
+proposed AS (SELECT * FROM copies WHERE plan_name = '{PROPOSED_PLAN}'),
+stock AS (
+    SELECT partition_id, count(DISTINCT s) FILTER (kind = 'type') AS n_entities, count(*) AS n_placed,
+        count(*) FILTER (length(p) < {PREDICATE_LIMIT}) AS n_stored,
+        count(DISTINCT {PREDICATE_KEY_SQL}) FILTER (length(p) < {PREDICATE_LIMIT}) AS n_keys
+    FROM proposed GROUP BY ALL)
+SELECT partition_id, n_classes, coalesce(COLUMNS('n_(entities|placed|stored|keys)'), 0)
+FROM (SELECT partition_id, count(*) AS n_classes FROM indexed WHERE plan_name = '{PROPOSED_PLAN}' GROUP BY ALL)
+LEFT JOIN stock USING (partition_id)
+"""

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripleshard.execution.scratch import materialize, scratch_path
 from tripleshard.functions.terms import PREDICATE_LIMIT, TRIPLE, none_null
-from tripleshard.operators import statistics
+from tripleshard.operators import shapes, statistics
 from tripleshard.operators.centrality import betweenness_per_graph, betweenness_scores
 from tripleshard.plans.profile import Profile, measure_classes
 from tripleshard.queries.inputs import PREDICATE_KEY_SQL, instance_graph, schema_graph, with_graph
 from tripleshard.sources.metrics import read_metrics, write_metrics
-from tripleshard.sources.ntriples import write_ntriples
+from tripleshard.sources.ntriples import write_schema
 from tripleshard.sources.tables import read_table
 
 
@@ -60,13 +60,13 @@ def approx_link_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.estimate_link_kinds(instance_graph(spark, data_dir))
 
 
-def derive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The schema that the links imply, also written as RDF text for use as a schema input.
 
     Returns (s, p, o) wherever a link with predicate p runs from an entity of class s to one of class o.
     """
     schema = materialize(statistics.schema_of(link_statistics(spark, data_dir))).df
-    write_ntriples(schema, scratch_path(spark, "derived-schema"))
+    write_schema(schema, output or scratch_path(spark, "derived-schema"))
     return schema
 
 
@@ -139,15 +139,51 @@ def class_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.df.where("importance IS NOT NULL").select("cls", "importance")
 
 
-def metrics_io(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_io(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the class metrics as text and the link statistics as Parquet, and return the metrics as reloaded.
 
     Returns (metric, cls, value) for the metrics count, frequency, betweenness and importance.
     """
     profile = Profile.compute(instance_graph(spark, data_dir), read_table(spark, data_dir, "schema_triples"))
-    path = scratch_path(spark, "metrics")
+    path = output or scratch_path(spark, "metrics")
     write_metrics(profile.class_metrics.df, profile.link_statistics.df, path)
     metrics, links = read_metrics(spark, path)
     if links.count() != profile.link_statistics.rows:
         raise OSError(f"the link statistics in {path} are incomplete")
     return metrics
+
+
+def characteristic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes that entities really have, typed or not: which predicates occur together, and how often.
+
+    Returns (example, predicates, n_subjects, n_triples) for each set of predicates that some subject has exactly.
+    The example is the smallest such subject, and ``n_triples`` has their distinct triples for each predicate.
+    """
+    return shapes.subject_shapes(instance_graph(spark, data_dir))
+
+
+CHARACTERISTIC_SETS_SQL = f"""{with_graph()},
+tallies AS (SELECT s, p, count(DISTINCT o) AS n FROM triples GROUP BY ALL),
+arms AS (
+    SELECT predicates, p, min(s) AS example, count(*) AS n_subjects, sum(n)::bigint AS n
+    FROM tallies JOIN (SELECT s, list(p ORDER BY p) AS predicates FROM tallies GROUP BY s) USING (s) GROUP BY ALL)
+SELECT example, predicates, n_subjects, list(n ORDER BY p) AS n_triples FROM arms GROUP BY ALL
+"""
+
+
+def predicate_join_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the join of every two predicates, which tells a reader the joins that shrink or explode.
+
+    Returns (kind, p_left, p_right, n_pairs, n_left, n_right). A star joins on the subject, and a chain the object
+    of a link to the next subject. The last two columns count the triples that find a partner. Types take no part.
+    """
+    return shapes.join_sizes(instance_graph(spark, data_dir))
+
+
+JOIN_SIZES_SQL = f"""{with_graph()},
+leaving AS (SELECT s AS uri, p, count(*) AS n FROM (FROM links UNION FROM literals) GROUP BY ALL),
+lefts AS (SELECT 'star' AS kind, * FROM leaving UNION ALL SELECT 'chain', o, p, count(*) FROM links GROUP BY ALL)
+SELECT kind, l.p AS p_left, r.p AS p_right,
+    sum(l.n * r.n)::bigint AS n_pairs, sum(l.n)::bigint AS n_left, sum(r.n)::bigint AS n_right
+FROM lefts l JOIN leaving r USING (uri) WHERE kind = 'chain' OR l.p <= r.p GROUP BY ALL
+"""

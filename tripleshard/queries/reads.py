@@ -39,7 +39,7 @@ def star_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities of a class that have all of several predicates, found inside one partition.
 
     Returns (pattern_id, s, n_matches) for the saved patterns of the shape ``star``. A match picks one object for
-    each predicate.
+    each predicate, and a count beyond the largest bigint is null.
     """
     return patterns.match_stars(current_store(spark, data_dir), _saved(spark, data_dir, "star"))
 
@@ -48,7 +48,7 @@ STAR_MATCHES_SQL = f"""{_WITH_STORE},
 arms AS (
     SELECT pattern_id, list_unique(predicates) AS n_wanted, s, p, count(*) AS n
     FROM subjects JOIN facts USING (s) WHERE shape = 'star' AND list_contains(predicates, p) GROUP BY ALL)
-SELECT pattern_id, s, product(n)::bigint AS n_matches
+SELECT pattern_id, s, try_cast(product(n) AS bigint) AS n_matches
 FROM arms GROUP BY pattern_id, n_wanted, s HAVING count(*) = n_wanted
 """
 

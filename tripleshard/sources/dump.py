@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import union_all
-from tripleshard.operators.instance_graph import StagedGraph
-from tripleshard.sources.ntriples import read_ntriples
+from tripleshard.operators.instance_graph import InstanceGraph, StagedGraph
+from tripleshard.sources.ntriples import read_ntriples, read_schema
+
+INSTANCE_FORMATS = ("text", "parquet")
 
 
 @dataclass(frozen=True)
 class Dump:
-    """Each path names a text file or a folder of them."""
+    """Each path names a text file or a folder of them. The instances may also be a ``parquet`` table (s, p, o)."""
 
     spark: SparkSession
     instance_path: str
     schema_path: str | None = None
+    instance_format: str = "text"
 
-    def graph(self) -> StagedGraph:
-        """The instances, parsed once."""
+    def graph(self) -> InstanceGraph:
+        """The instances, parsed once if they are text."""
+        if self.instance_format == "parquet":
+            return InstanceGraph(self.spark.read.parquet(self.instance_path))
         return StagedGraph(read_ntriples(self.spark, self.instance_path))
 
     def schema(self) -> DataFrame | None:
-        return read_ntriples(self.spark, self.schema_path) if self.schema_path else None
+        return read_schema(self.spark, self.schema_path) if self.schema_path else None
 
     def fingerprint(self) -> str:
         """A digest of the names, sizes and times of the files. No content is read."""

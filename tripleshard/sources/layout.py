@@ -2,29 +2,27 @@
 
 import secrets
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution import files
+from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import lookup, matching, sized, without
 from tripleshard.execution.scratch import Measured, Table, materialize
-from tripleshard.execution.tasks import cores
-from tripleshard.functions.terms import TRIPLE, TRIPLE_SCHEMA, folder_key, is_too_long
+from tripleshard.functions.terms import TRIPLE, TRIPLE_SCHEMA, bucket_of, folder_key, is_too_long
 
 PLACED = ["partition_id", *TRIPLE]
 PLACED_SCHEMA = f"partition_id bigint, {TRIPLE_SCHEMA}"
 
+_LEVEL_TYPES = {"partition_id": "bigint", "p_key": "string", "bucket": "int"}
+
 # The folder name that Spark gives an empty value.
 _EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
 
-# Beyond this many folders, listing the whole layout is cheaper than looking for each.
-_MOST_NAMED_FOLDERS = 4096
-
-# Up to so many triples, opening the files is most of the work of writing them.
-_FEW_TRIPLES = 1_000_000
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,48 +30,47 @@ class Layout:
 
     A layout by predicate leaves out predicates too long to name a folder, unless they are kept under
     a shortened key. Predicates that share a key share a folder, and are told apart by ``p``.
+
+    With several ``buckets``, each folder is split further by subject into ``bucket=B``, so that an edit
+    rewrites only a small part of it.
     """
 
     spark: SparkSession
     path: str
     by_predicate: bool = True
     keep_long_predicates: bool = False
+    buckets: int = 1
 
     @property
     def levels(self) -> list[str]:
-        return ["partition_id", "p_key"] if self.by_predicate else ["partition_id"]
+        return ["partition_id", *["p_key"] * self.by_predicate, *["bucket"] * (self.buckets > 1)]
 
     def takes(self) -> Column:
         """Whether the row's predicate is one that this layout stores."""
         return ~is_too_long(F.col("p")) if self.by_predicate and not self.keep_long_predicates else F.lit(True)
 
-    def write(self, placed: DataFrame, triples: DataFrame | None = None, **aggregates: Column) -> dict[str, Any]:
-        """Replace everything by the rows (partition_id, s, p, o), and return the aggregates over all of them.
+    def folders_of(self, triples: DataFrame) -> DataFrame:
+        """Where these triples would lie within any partition, in the form that ``read`` takes."""
+        return self._storable(triples).select(self.levels[1:])
 
-        A layout by predicate first scans for the predicates. Pass the ``triples`` that the rows are copies
-        of, so that the placement is not computed for that as well.
-        """
+    def write(self, placed: DataFrame, **aggregates: Column) -> dict[str, Any]:
+        """Replace everything by the rows (partition_id, s, p, o), and return the aggregates over all of them."""
         seen = Observation()
         aggregates = [column.alias(name) for name, column in {"n_rows": F.count("*"), **aggregates}.items()]
-        if self.by_predicate:
-            keys = _folder_keys(placed if triples is None else triples)
-            # Observed after the shuffle, in the stage where Spark counts a retried task once.
-            rows = self._gathered(placed, keys.observed["n_triples"]).observe(seen, *aggregates)
-            rows = self._storable(rows, keys)
-        else:
-            rows = placed.observe(seen, *aggregates)
-        self._overwrite(rows, "static")
+        if self.levels[1:]:
+            # Rebalancing brings each folder's rows together, but splits a dominant one over many tasks.
+            together = ["p" if level == "p_key" else level for level in self.levels]
+            placed = placed.withColumn("bucket", self._bucket()).hint("rebalance", *together)
+        # Observed after the shuffle, in the stage where Spark counts a retried task once.
+        self._overwrite(self._storable(placed.observe(seen, *aggregates)), "static")
         return seen.get
 
     def read(self, folders: DataFrame | None = None) -> DataFrame:
-        """The stored rows. ``folders`` names the values of partition_id, p_key or both that are needed.
+        """The stored rows. ``folders`` names the values of any of the ``levels`` that are needed.
 
-        Other folders are then neither listed nor read, as long as not too many are named.
+        However many are named, no other folder is then read, and each level above them is listed once.
         """
-        schema = f"{PLACED_SCHEMA}, p_key string" if self.by_predicate else PLACED_SCHEMA
-        paths = [self.path] if folders is None else self._paths(folders)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*self.levels, *TRIPLE).fillna("", self.levels)
+        return self._scan(folders).drop("bucket")
 
     def apply(self, moves: Table) -> None:
         """Carry out distinct moves (action, partition_id, s, p, o), where action is copy or remove.
@@ -82,8 +79,8 @@ class Layout:
         Doing it again changes nothing.
         """
         moves = materialize(moves)
-        if self.by_predicate:
-            moves = materialize(self._storable(moves.df, _folder_keys(moves.df)))
+        if self.levels[1:]:
+            moves = materialize(self._storable(moves.df).select("action", *self.levels, *TRIPLE))
         touched = moves.df.groupBy(self.levels).agg(F.expr("bool_or(action = 'remove') AS loses"))
         touched = materialize(touched, n_losing=F.count_if("loses"))
         if touched.observed["n_losing"]:
@@ -91,6 +88,12 @@ class Layout:
         if touched.observed["n_losing"] < touched.rows:
             self._extend(touched.where("NOT loses").select(*self.levels), moves)
 
+    def _scan(self, folders: DataFrame | None) -> DataFrame:
+        schema = ", ".join([TRIPLE_SCHEMA, *(f"{level} {_LEVEL_TYPES[level]}" for level in self.levels)])
+        paths = [self.path] if folders is None else self._paths(folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.levels, *TRIPLE).fillna("", self.levels)
+
     def _extend(self, folders: Measured, moves: Measured) -> None:
         """Append the copies that these folders do not have yet."""
         copies = moves.view(lookup(moves.df, folders, self.levels, "semi"))
@@ -101,29 +104,23 @@ class Layout:
 
     def _rewrite(self, folders: Measured, moves: Measured) -> None:
         """Write these folders anew. Each is swapped in when all are ready."""
-        kept = without(self.read(folders.df).join(sized(folders), self.levels, "semi"), moves.select(*PLACED))
+        kept = without(self._scan(folders.df).join(sized(folders), self.levels, "semi"), moves.select(*PLACED))
         copies = lookup(moves.df.where("action = 'copy'").drop("action"), folders, self.levels, "semi")
         written = Observation()
         rows = kept.unionByName(copies).observe(written, F.collect_set(self._folder_name()).alias("folders"))
         self._overwrite(rows, "dynamic")
         # Spark replaces only the folders that it has rows for.
-        filled = set(written.get["folders"])
-        for (folder,) in folders.df.select(self._folder_name()).toLocalIterator():
-            if folder not in filled:
-                moves.df.select(TRIPLE).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
-
-    def _storable(self, rows: DataFrame, keys: Measured) -> DataFrame:
-        """The rows that are stored, with their ``p_key``. Looking it up spares a regular expression per row."""
-        rows = rows.where(self.takes())
-        if keys.broadcastable:
-            return rows.join(sized(keys), "p", "left")
-        return rows.withColumn("p_key", folder_key(F.col("p")))
-
-    def _gathered(self, placed: DataFrame, n_triples: int) -> DataFrame:
-        """Bring each folder's rows together. Rebalancing splits a dominant folder over as many tasks as it needs."""
-        if n_triples <= _FEW_TRIPLES:
-            return placed.repartition(cores(self.spark), "partition_id", "p")
-        return placed.hint("rebalance", "partition_id", "p")
+        emptied = {name for (name,) in folders.df.select(self._folder_name()).collect()} - {*written.get["folders"]}
+        nothing = moves.df.select(TRIPLE).limit(0)
+        writers = (partial(nothing.write.parquet, f"{self.path}/{folder}", mode="overwrite") for folder in emptied)
+        concurrently(self.spark, *writers)
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        """The rows that are stored, with the columns that may name their folders."""
+        return rows.where(self.takes()).withColumns({"p_key": folder_key(F.col("p")), "bucket": self._bucket()})
+
+    def _bucket(self) -> Column:
+        return bucket_of("s", self.buckets) if self.buckets > 1 else F.lit(0)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         """A static overwrite replaces the whole layout, and a dynamic one the folders of the rows."""
@@ -133,23 +130,26 @@ class Layout:
         return rows.select(*self.levels, *TRIPLE).write.partitionBy(self.levels)
 
     def _folder_name(self) -> Column:
-        key = f" || '/p_key=' || if(p_key = '', '{_EMPTY_KEY}', p_key)" if self.by_predicate else ""
-        return F.expr(f"'partition_id=' || partition_id{key}")
+        names = (f"'{level}=' || coalesce(nullif(string({level}), ''), '{_EMPTY_KEY}')" for level in self.levels)
+        return F.concat_ws("/", *map(F.expr, names))
 
     def _paths(self, folders: DataFrame) -> list[str]:
-        named = folders.distinct().take(_MOST_NAMED_FOLDERS + 1)
-        if len(named) > _MOST_NAMED_FOLDERS:
+        """Descend as far as the deepest named level, into those children only that lead to a named folder."""
+        named = [level for level in self.levels if level in folders.columns]
+        if not named:
             return [self.path]
-        partitions = [name for name in files.children(self.spark, self.path) if name.startswith("partition_id=")]
-        paths = []
-        for row in named:
-            tops = [f"partition_id={row.partition_id}"] if "partition_id" in row else partitions
-            below = f"/p_key={row.p_key or _EMPTY_KEY}" if "p_key" in row and self.by_predicate else ""
-            paths += [f"{self.path}/{top}{below}" for top in tops]
-        return [path for path in sorted(set(paths)) if files.exists(self.spark, path)]
-
-
-def _folder_keys(triples: DataFrame) -> Measured:
-    """(p, p_key) for each predicate. ``n_triples`` is observed."""
-    keys = triples.groupBy("p").count().withColumn("p_key", folder_key(F.col("p")))
-    return materialize(keys, n_triples=F.expr("coalesce(sum(count), 0)")).select("p", "p_key")
+        wanted = set()
+        for row in folders.select(named).distinct().collect():
+            names = [f"{level}={_EMPTY_KEY if value == '' else value}" for level, value in zip(named, row)]
+            wanted.update(accumulate(zip(names)))
+
+        found = {self.path: ()}
+        for level in self.levels[: self.levels.index(named[-1]) + 1]:
+            listings = concurrently(self.spark, *(partial(files.children, self.spark, path) for path in found))
+            found = {
+                f"{path}/{child}": (*names, child) if level in named else names
+                for (path, names), children in zip(found.items(), listings)
+                for child in children
+                if ((*names, child) in wanted if level in named else child.startswith(f"{level}="))
+            }
+        return list(found)

@@ -1,6 +1,7 @@
 """Line-based RDF text: lenient loading, validation and writing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,19 +9,32 @@ from pyspark.sql import functions as F
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import sized
 from tripleshard.execution.scratch import spill
-from tripleshard.functions.lines import format_line, is_comment, line_fault, split_fields, trim, without_dot
+from tripleshard.functions.lines import (
+    decode_term,
+    encode_term,
+    format_line,
+    is_comment,
+    line_fault,
+    split_fields,
+    strict_fault,
+    strict_form,
+    trim,
+    without_dot,
+)
 from tripleshard.functions.terms import TRIPLE, normalize_term
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
+_ENCODED_MARK = "# In this file, <urn:x-encoded-term:...> stands for the term that it holds in URL encoding."
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The triples (s, p, o) in the column ``line`` of a table or stream, repeats kept.
+
+def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """The triples (s, p, o) in the column ``line`` of a table or stream, repeats kept, with any ``carried`` columns.
 
     Comments and lines with fewer than three fields are dropped, and missing dots and angle brackets
     are forgiven. Nothing is unescaped or checked; ``validate_lines`` finds what this would misread.
     """
-    return _triples(_with_fields(lines))
+    return _triples(_with_fields(lines), *carried)
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
@@ -28,16 +42,49 @@ def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(spark.read.text(path).selectExpr("value AS line"))
 
 
-def write_ntriples(triples: DataFrame, path: str, mode: str = "errorifexists", folders_by: Sequence[str] = ()) -> None:
-    """Write one line per triple, in one of Spark's save modes and in folders by any further columns."""
-    lines = triples.select(*folders_by, format_line(*map(F.col, TRIPLE)).alias("line"))
-    lines.write.save(path, "text", mode, partitionBy=list(folders_by))
+def read_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_ntriples``, but the terms are decoded in those files that ``write_schema`` has marked."""
+    lines = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path AS file")
+    marked = [row.file for row in lines.where(F.col("line") == _ENCODED_MARK).select("file").collect()]
+    if not marked:
+        return parse_lines(lines)
+    encoded = parse_lines(lines.where(F.col("file").isin(marked)))
+    decoded = encoded.select([decode_term(F.col(name)).alias(name) for name in TRIPLE])
+    return decoded.union(parse_lines(lines.where(~F.col("file").isin(marked))))
+
+
+def write_schema(triples: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write text from which ``read_schema`` gets exactly these triples, whatever their terms.
+
+    A term that parsing would split or alter is encoded, and a comment at the top of each file says so.
+    """
+    line = format_line(*(encode_term(F.col(name)) for name in TRIPLE))
+    opens_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
+    lines = triples.select(F.concat(F.when(opens_file, f"{_ENCODED_MARK}\n").otherwise(""), line))
+    lines.write.save(path, "text", mode, maxRecordsPerFile=0)
+
+
+def export_ntriples(triples: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
+    """Write valid N-Triples to a new folder, split by any further columns, and return what could not be written.
 
+    No term is altered to make it valid. Such rows go to the Parquet table ``_quarantine`` instead, each with
+    the ``reason`` invalid_subject, invalid_predicate or invalid_object.
+    """
+    terms, quarantine = [F.col(name) for name in TRIPLE], f"{path}/_quarantine/triples"
+    checked = spill(triples.select(*folders_by, *TRIPLE, strict_fault(*terms).alias("reason")))
+    lines = checked.df.where("reason IS NULL").select(*folders_by, format_line(*map(strict_form, terms)))
+    lines.write.partitionBy(*folders_by).text(path)
+    checked.df.where("reason IS NOT NULL").write.parquet(quarantine)
+    checked.release()
+    return triples.sparkSession.read.schema(checked.df.schema).parquet(quarantine)
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+
+@contextmanager
+def numbered_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """The lines of text files as (file_name, line_no, line), counted from 1 in each file.
 
-    A large file is read in several blocks at once; only the blocks' line counts are put in order.
+    A large file is read in several blocks at once; only the blocks' line counts are put in order. That takes a
+    copy of the lines, which leaving the ``with`` block frees.
     """
     block = ["file_name", "block"]
     lines = spill(
@@ -47,11 +94,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
-    ).df
-    blocks = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
+    )
+    blocks = lines.df.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select(*block, (lines_so_far - F.col("last")).alias("shift"))
-    return lines.join(sized(shifts), block).selectExpr("file_name", "position + shift AS line_no", "line")
+    try:
+        yield lines.df.join(sized(shifts), block).selectExpr("file_name", "position + shift AS line_no", "line")
+    finally:
+        lines.release()
 
 
 def validate_lines(lines: DataFrame, triples_path: str, quarantine_path: str, mode: str = "errorifexists") -> DataFrame:
@@ -80,9 +130,9 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: trim(F.get("fields", index)) for index, name in enumerate(TRIPLE)})
 
 
-def _triples(split: DataFrame) -> DataFrame:
+def _triples(split: DataFrame, *carried: str) -> DataFrame:
     terms = F.struct([normalize_term(F.col(name)).alias(name) for name in TRIPLE])
-    return _with_costly_column(split.where("size(fields) = 3"), "terms", terms).select("terms.*")
+    return _with_costly_column(split.where("size(fields) = 3"), "terms", terms).select("terms.*", *carried)
 
 
 def _with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

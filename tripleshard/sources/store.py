@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import lookup
-from tripleshard.execution.scratch import Measured, Table, materialize
+from tripleshard.execution.scratch import Measured, Table, materialize, spill
 from tripleshard.functions.terms import RDF_TYPE, TRIPLE, digest, folder_key, is_type
 from tripleshard.operators.routing import OVERFLOW_PARTITION, Router, copies, lowest_partitions, partition_sizes
 from tripleshard.sources.layout import PLACED_SCHEMA, Layout
@@ -40,23 +40,25 @@ class PartitionStore:
     """The folder ``path``, with ``partitions``, the tables that describe them, and a manifest.
 
     ``partition_sizes`` counts also the triples whose predicate is too long to store. A ``lossless``
-    store keeps predicates of any length, and unplaced triples in an overflow partition.
+    store keeps predicates of any length, and unplaced triples in an overflow partition. Give a store that
+    will be edited enough ``buckets`` to keep each folder small, since a removal rewrites its folder.
     """
 
     spark: SparkSession
     path: str
     by_predicate: bool = True
     lossless: bool = False
+    buckets: int = 1
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PartitionStore":
         """An existing store. One that was never written to the end is refused."""
         manifest = cls(spark, path)._manifest()
-        return cls(spark, path, manifest["by_predicate"], manifest["lossless"])
+        return cls(spark, path, manifest["by_predicate"], manifest["lossless"], manifest.get("buckets", 1))
 
     @property
     def partitions(self) -> Layout:
-        return Layout(self.spark, f"{self.path}/partitions", self.by_predicate, self.lossless)
+        return Layout(self.spark, f"{self.path}/partitions", self.by_predicate, self.lossless, self.buckets)
 
     @property
     def source_batches(self) -> int:
@@ -69,7 +71,7 @@ class PartitionStore:
         The triples are routed straight into their files, and the node index is read off the type triples there.
         """
         index = router.class_index.df
-        layout = {"by_predicate": self.by_predicate, "lossless": self.lossless}
+        layout = {"by_predicate": self.by_predicate, "lossless": self.lossless, "buckets": self.buckets}
         logger.info("writing %s for %d entities with a home", self.path, router.homes.rows)
         with writing(self.spark, self.path, **layout, source_batches=0, pending=[]):
             sizes, classes, *_ = concurrently(
@@ -134,15 +136,18 @@ class PartitionStore:
         return [partial(self.write_table, name, table) for name, table in tables.items()]
 
     def _write_partitions(self, router: Router) -> DataFrame:
-        """Write the placed triples and return their sizes, which takes a second pass only for very many partitions."""
-        placed = copies(router.triples(), keep_unplaced=self.lossless)
+        """Write the placed triples and return their sizes. For very many partitions the routes are stored first."""
         named = router.class_index.df.select("partition_id").distinct().take(_MOST_COUNTERS + 1)
         if len(named) > _MOST_COUNTERS:
-            self.partitions.write(placed, router.graph.triples)
-            return partition_sizes(placed)
+            routed = spill(router.triples())
+            placed = copies(routed.df, keep_unplaced=self.lossless)
+            self.partitions.write(placed)
+            sizes = materialize(partition_sizes(placed))
+            routed.release()
+            return sizes.df
         ids = sorted({OVERFLOW_PARTITION, *(row.partition_id for row in named)})
         counters = {str(partition): F.count_if(F.col("partition_id") == partition) for partition in ids}
-        counts = self.partitions.write(placed, router.graph.triples, **counters)
+        counts = self.partitions.write(copies(router.triples(), keep_unplaced=self.lossless), **counters)
         sizes = pa.table({"partition_id": ids, "n_triples": [counts[name] for name in counters]})
         return self.spark.createDataFrame(sizes).where("n_triples > 0").coalesce(1)
 
