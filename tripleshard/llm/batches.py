@@ -7,14 +7,18 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 # Texts are worked on in slices of about this size, whatever the size of the batch that Spark sends.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of some texts, laid end to end. Those of text ``i`` are ``codes[offsets[i]:offsets[i + 1]]``."""
@@ -26,17 +30,44 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, separators: bytes, *, fold_case: bool) -> Words:
     """Cut texts without nulls at ASCII ``separators``. ``fold_case`` turns A-Z into a-z."""
-    texts = texts.cast(pa.large_binary())
-    joined = b"".join(separators[:1] + text for text in as_list(texts)) + separators[:1]
+    joined, starts, sizes, offsets = _word_spans(texts, separators, fold_case)
+    buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(joined.translate(None, separators))]
+    words = pa.Array.from_buffers(pa.large_binary(), starts.size, buffers).dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy(), offsets)
+
+
+def hash_words(texts: pa.Array, separators: bytes, *, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that ``split_words`` would find, and the same offsets. No word is copied."""
+    joined, starts, sizes, offsets = _word_spans(texts, separators, fold_case)
+    eight_bytes_at = np.ndarray(len(joined) - 7, "V8", joined, strides=1)
+
+    def absorbed(state: np.ndarray, positions: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        state ^= eight_bytes_at[positions].view("<u8") & _LOW_BYTES.take(n_bytes, mode="clip")
+        for _ in range(2):
+            state *= _GOLDEN_RATIO
+            state ^= state >> 32
+        return state
+
+    hashes = absorbed(sizes.view(np.uint64) * _GOLDEN_RATIO, starts, sizes)
+    longer = np.flatnonzero(sizes > 8)
+    for done in (8, 16, 24):
+        hashes[longer] = absorbed(hashes[longer], starts[longer] + done, sizes[longer] - done)
+        longer = longer[sizes[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(joined[starts[word] : starts[word] + sizes[word]])
+    return hashes, offsets
+
+
+def _word_spans(texts: pa.Array, separators: bytes, fold_case: bool) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined and padded, the start and size of each word there, and the first word of each text."""
+    texts, gap = texts.cast(pa.large_binary()), separators[:1]
+    joined = gap.join([b"", *as_list(texts), 8 * gap])
     if fold_case:
         joined = joined.lower()
     in_word = np.frombuffer(joined.translate(bytes(byte not in separators for byte in range(256))), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(joined.translate(None, separators))]
-    words = pa.Array.from_buffers(pa.large_binary(), starts.size, buffers).dictionary_encode()
-    text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_starts))
+    starts, text_starts = edges[::2] + 1, offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    return joined, starts, edges[1::2] - edges[::2], np.searchsorted(starts, text_starts)
 
 
 def as_list(values: pa.Array) -> list:

@@ -73,27 +73,27 @@ def _token_rarity(texts: DataFrame, n_counters: int) -> np.ndarray:
     """The rarity code of each counter, from all tokens of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_counters, np.int64)
+        counts = np.zeros(n_counters, np.uint32)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 count_tokens(batch["text"][part], counts)
         starts = [start for start in range(0, n_counters, _COUNTERS_PER_ROW) if counts[start:][:_COUNTERS_PER_ROW].any()]
         if starts:
-            ranges = [counts[start:][:_COUNTERS_PER_ROW].astype(np.float32).tobytes() for start in starts]
+            ranges = [counts[start:][:_COUNTERS_PER_ROW].tobytes() for start in starts]
             yield pa.record_batch({"start": starts, "counts": ranges})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(np.float64)
         for batch in batches:
             for start, counts in zip(batch["start"].to_pylist(), batch["counts"]):
-                totals[start] += np.frombuffer(counts.as_buffer(), np.float32)
+                totals[start] += np.frombuffer(counts.as_buffer(), np.uint32)
         if totals:
             yield pa.record_batch({"start": list(totals), "codes": [rarity_codes(n).tobytes() for n in totals.values()]})
 
     partial = texts.select("text").mapInArrow(count, "start bigint, counts binary")
-    rarity = np.zeros(n_counters, np.uint16)
+    rarity = np.zeros(n_counters, np.uint8)
     for start, codes in partial.repartition("start").mapInArrow(add_up, "start bigint, codes binary").collect():
-        rarity[start : start + _COUNTERS_PER_ROW] = np.frombuffer(codes, np.uint16)
+        rarity[start : start + _COUNTERS_PER_ROW] = np.frombuffer(codes, np.uint8)
     return rarity
 
 

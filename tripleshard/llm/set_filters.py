@@ -10,33 +10,25 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-
-from tripleshard.llm.batches import (
-    WHITE_SPACE,
-    as_list,
-    bounded_slices,
-    expand_ranges,
-    offsets_of,
-    run_starts,
-    split_words,
-)
+
+from tripleshard.llm.batches import WHITE_SPACE, bounded_slices, expand_ranges, hash_words, offsets_of, run_starts
 
 SKETCH_SCHEMA = "line_no int, set_hash bigint, size int, low bigint, high bigint, skipped int, prefix array<int>"
 
-_RARITY_STEPS = 1024
+_RARITY_BITS = 8
+_RARITY_STEPS = 6
 _PAIRS_AT_ONCE = 1 << 17
 
 
 def rarity_codes(counts: np.ndarray) -> np.ndarray:
-    """Sixteen bits that ascend with a count, and tell all small counts apart."""
-    return np.ceil(np.log2(counts + 1.0) * _RARITY_STEPS).astype(np.uint16)
+    """A byte that ascends with a count, in several steps for each doubling."""
+    return np.minimum(np.ceil(np.log2(counts + 1.0) * _RARITY_STEPS), 2**_RARITY_BITS - 1).astype(np.uint8)
 
 
 def count_tokens(texts: pa.Array, counts: np.ndarray) -> None:
     """Add each token of the texts to the counter that its hash selects."""
-    words = split_words(texts, WHITE_SPACE, fold_case=True)
-    np.add.at(counts, _hashes(words.distinct) % counts.size, np.bincount(words.codes))
+    hashes, _ = hash_words(texts, WHITE_SPACE, fold_case=True)
+    np.add.at(counts, _counter_of(hashes, counts.size), counts.dtype.type(1))
 
 
 def sketch_lines(texts: pa.Array, rarity: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, pa.RecordBatch]:
@@ -47,22 +39,16 @@ def sketch_lines(texts: pa.Array, rarity: np.ndarray, threshold: Fraction) -> tu
     ``high`` are 128 bits of which each token flips one.
     """
     lines = pc.split_pattern(texts, "\n")
-    words = split_words(lines.flatten(), WHITE_SPACE, fold_case=True)
-    hashes = _hashes(words.distinct)
-    codes = rarity[hashes % rarity.size]
-    by_rarity = np.argsort(codes.astype(np.uint64) << 48 | hashes >> 16)
-    rank = np.empty_like(by_rarity)
-    rank[by_rarity] = np.arange(rank.size)
-
-    entries = np.sort(np.repeat(np.arange(words.offsets.size - 1) << 32, np.diff(words.offsets)) | rank[words.codes])
-    entries = entries[run_starts(entries)]
-    starts = np.flatnonzero(run_starts(entries >> 32))
-    line, size, ranks = entries[starts] >> 32, np.diff(starts, append=entries.size), entries.astype(np.int32)
-    tokens = hashes[by_rarity][ranks]
+    hashes, offsets = hash_words(lines.flatten(), WHITE_SPACE, fold_case=True)
+    codes, line = rarity[_counter_of(hashes, rarity.size)], np.repeat(np.arange(offsets.size - 1), np.diff(offsets))
+    order = _distinct_in_order(line, codes.astype(np.uint64) << 64 - _RARITY_BITS | hashes >> _RARITY_BITS)
+    tokens, line = hashes[order], line[order]
+    starts = np.flatnonzero(run_starts(line))
+    line, size = line[starts], np.diff(starts, append=tokens.size)
 
     flips = np.uint64(1) << (tokens & 63)
     high = np.bitwise_xor.reduceat(flips * (tokens >> 6 & 1), starts)
-    skipped = np.add.reduceat(ranks < np.count_nonzero(codes <= _RARITY_STEPS), starts, dtype=np.int32)
+    skipped = np.add.reduceat(codes[order] <= _RARITY_STEPS, starts, dtype=np.int32)
     prefix_size = np.maximum(size - _at_least(threshold, size) + 1 - skipped, 0)
     prefix_size[size < _at_least(threshold, size + 1)] = 0
     prefixes = (tokens[expand_ranges(starts + skipped, prefix_size)[1]] >> 32).astype(np.int32)
@@ -127,8 +113,24 @@ def earlier_candidates(postings: dict[str, np.ndarray], threshold: Fraction, wan
     return pa.record_batch({"line": line[probes[owner]], "earlier": line[other], "more": n_found[owner] >= wanted})
 
 
-def _hashes(tokens: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(tokens)), np.uint64, len(tokens))
+def _counter_of(hashes: np.ndarray, n_counters: int) -> np.ndarray:
+    return ((hashes & 0xFFFFFFFF) * np.uint64(n_counters) >> 32).view(np.int64)
+
+
+def _distinct_in_order(line: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """One token for each distinct key of each line, by line and then by key.
+
+    Sorting plain integers is many times as fast as sorting indirectly, so the line, the leading bits of the key
+    and the token's number are packed into one. Only if those bits did not settle the order is the other way taken.
+    """
+    number_bits, line_bits = keys.size.bit_length(), int(line.max(initial=1)).bit_length()
+    packed = (line.view(np.uint64) << 64 - line_bits | keys >> line_bits) >> number_bits << number_bits
+    order = np.sort(packed | np.arange(keys.size, dtype=np.uint64)).view(np.int64) & (1 << number_bits) - 1
+    ordered = keys[order]
+    if np.any((ordered[1:] < ordered[:-1]) & (line[1:] == line[:-1])):
+        order = np.lexsort((keys, line))
+        ordered = keys[order]
+    return order[run_starts(line, ordered)]
 
 
 def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
