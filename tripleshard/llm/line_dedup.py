@@ -14,7 +14,6 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,16 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import HotKeys, lookup, matching, sized, without
 from tripleshard.execution.scratch import Measured, materialize, spill
-from tripleshard.llm.batches import share, text_slices, whole_groups
+from tripleshard.llm.batches import as_list, share, text_slices, whole_groups
 from tripleshard.llm.documents import keyed_texts
-from tripleshard.llm.set_filters import SKETCH_SCHEMA, count_tokens, earlier_candidates, rarity_codes, sketch_lines
+from tripleshard.llm.set_filters import (
+    SKETCH_SCHEMA,
+    count_tokens,
+    earlier_candidates,
+    is_similar,
+    rarity_codes,
+    sketch_lines,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -184,19 +190,21 @@ def _verified(
     if not candidates.rows:
         return candidates.df.select("line")
     involved = matching(sets.df, candidates.df.selectExpr("explode(array(line, earlier)) AS line").distinct())
-    places = involved.groupBy("doc").agg(F.collect_list(F.struct("line", "line_no")).alias("places"))
+    places = materialize(involved.groupBy("doc").agg(F.collect_list(F.struct("line", "line_no")).alias("places")))
+    if not places.broadcastable:
+        texts = matching(texts, places.df.select("doc"), repeated_docs)
     lines = lookup(texts, places, "doc", hot=repeated_docs).selectExpr(
         r"""inline(transform(
             array(split(text, '\n', -1)),
-            lines -> transform(places, place -> struct(place.line AS line, lines[place.line_no] AS text))
+            lines -> transform(places, place -> struct(place.line AS line, binary(lines[place.line_no]) AS text))
         )[0])"""
     )
-    tokens = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(r"\S+"), 0)
-    tokens = materialize(lines.distinct().select("line", F.array_join(F.array_distinct(tokens), " ").alias("tokens")))
-
-    pairs, much_copied = candidates.df.join(sized(tokens), "line"), HotKeys(candidates.df.select("earlier"))
-    pairs = lookup(pairs, tokens.select(earlier="line", others="tokens"), "earlier", hot=much_copied)
-    pairs = pairs.selectExpr("line", "split(tokens, ' ') AS a", "split(others, ' ') AS b")
-    least = threshold / (1 + threshold)
-    similar = f"{least.denominator}L * size(array_intersect(a, b)) >= {least.numerator}L * (size(a) + size(b))"
-    return pairs.where(similar).select("line").distinct()
+    lines = materialize(lines.distinct())
+
+    @F.arrow_udf("boolean")
+    def similar(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array([is_similar(*pair, threshold) for pair in zip(as_list(own), as_list(other))], pa.bool_())
+
+    pairs, much_copied = candidates.df.join(sized(lines), "line"), HotKeys(candidates.df.select("earlier"))
+    pairs = lookup(pairs, lines.select(earlier="line", other="text"), "earlier", hot=much_copied)
+    return pairs.groupBy("line").agg(F.max(similar("text", "other")).alias("matches")).where("matches").select("line")

@@ -113,6 +113,13 @@ def earlier_candidates(postings: dict[str, np.ndarray], threshold: Fraction, wan
     return pa.record_batch({"line": line[probes[owner]], "earlier": line[other], "more": n_found[owner] >= wanted})
 
 
+def is_similar(line: bytes, other: bytes, threshold: Fraction) -> bool:
+    """Whether the Jaccard similarity of two lines' tokens, compared as they are, reaches the threshold."""
+    first, second = set(line.lower().split()), set(other.lower().split())
+    common = len(first & second)
+    return common * threshold.denominator >= (len(first) + len(second) - common) * threshold.numerator
+
+
 def _counter_of(hashes: np.ndarray, n_counters: int) -> np.ndarray:
     return ((hashes & 0xFFFFFFFF) * np.uint64(n_counters) >> 32).view(np.int64)
 
