@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup
+from tripleshard.execution.joins import HotKeys, lookup
 from tripleshard.execution.scratch import materialize
 from tripleshard.llm.batches import SLICE_BYTES, text_slices
 
@@ -31,6 +31,16 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(document_key(id_col, text_col), text_of(text_col).alias("text"))
 
 
+class RepeatedDocuments(HotKeys):
+    """The hot values of ``doc``. Telling documents apart takes their texts, which are read only if an id is hot."""
+
+    def __init__(self, rows: DataFrame):
+        super().__init__(rows.select("doc"))
+
+    def _heat(self, hot_rows: int) -> DataFrame:
+        return super()._heat(hot_rows).where(F.lit(HotKeys(self._rows.select("doc.id")).found))
+
+
 def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -59,8 +69,9 @@ def thin_out(docs: DataFrame, fates: DataFrame, id_col: str, text_col: str) -> D
     """
     fates = materialize(fates, any_stays=F.max("one_stays"))
     rows = docs.select(document_key(id_col, text_col), F.struct("*").alias("row"))
-    kept = lookup(rows, fates.select("doc"), "doc", "anti")
+    repeated = RepeatedDocuments(rows)
+    kept = lookup(rows, fates.select("doc"), "doc", "anti", hot=repeated)
     if fates.observed["any_stays"]:
-        repeats = lookup(rows, fates.where("one_stays").select("doc"), "doc", "semi")
+        repeats = lookup(rows, fates.where("one_stays").select("doc"), "doc", "semi", hot=repeated)
         kept = kept.union(repeats.groupBy("doc").agg(F.min_by("row", F.md5(F.col("row").cast("string")))))
     return kept.select("row.*")

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import HotKeys, lookup, matching, sized, without
-from tripleshard.execution.scratch import Measured, materialize, spill
+from tripleshard.execution.scratch import Measured, freeing_shuffles, materialize, spill
 from tripleshard.llm.batches import as_list, share, text_slices, whole_groups
-from tripleshard.llm.documents import keyed_texts
+from tripleshard.llm.documents import RepeatedDocuments, keyed_texts
 from tripleshard.llm.set_filters import (
     SKETCH_SCHEMA,
     count_tokens,
@@ -58,13 +58,15 @@ def remove_repeated_lines(
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(docs, id_col, text_col)
-    sets = _distinct_sets(texts, _token_rarity(texts, n_counters), least)
-    matched = _lines_with_earlier_match(texts, sets, least)
-    staying = without(sets.df, matched).groupBy("doc").agg(F.collect_list("line_no").alias("staying"))
-    staying = materialize(staying)
+    repeated_docs = RepeatedDocuments(texts)
+    with freeing_shuffles(docs.sparkSession):
+        sets = _distinct_sets(texts, _token_rarity(texts, n_counters), least)
+        matched = _lines_with_earlier_match(texts, repeated_docs, sets, least)
+        staying = materialize(without(sets.df, matched).groupBy("doc").agg(F.collect_list("line_no").alias("staying")))
     sets.release()
 
-    rows = lookup(texts, staying, "doc", "left").selectExpr("doc", "staying", r"split(text, '\n', -1) AS lines")
+    rows = lookup(texts, staying, "doc", "left", hot=repeated_docs)
+    rows = rows.selectExpr("doc", "staying", r"split(text, '\n', -1) AS lines")
     rows = rows.withColumn("numbers", F.expr("sequence(0, size(lines) - 1)"))
     removed = r"filter(array_except(numbers, coalesce(staying, array())), number -> lines[number] RLIKE '\\S')"
     return rows.withColumn("removed_lines", F.expr(removed)).select(
@@ -128,10 +130,12 @@ def _distinct_sets(texts: DataFrame, rarity: np.ndarray, threshold: Fraction) ->
     return sets
 
 
-def _lines_with_earlier_match(texts: DataFrame, sets: Measured, threshold: Fraction) -> DataFrame:
+def _lines_with_earlier_match(
+    texts: DataFrame, repeated_docs: HotKeys, sets: Measured, threshold: Fraction
+) -> DataFrame:
     postings = sets.df.selectExpr("line", "size", "low", "high", "skipped", "posexplode(prefix) AS (place, token)")
     postings = postings.selectExpr("token", "line", "size", "skipped + place AS position", "low", "high")
-    long_lists, repeated_docs = HotKeys(postings.select("token")), HotKeys(texts.select("doc"))
+    long_lists = HotKeys(postings.select("token"))
 
     # At first a long list is simply dealt into shares, and its lines stay open unless their own share settles them.
     members = _in_shares(postings, long_lists)
