@@ -67,6 +67,7 @@ def test_a_merge_of_tokens_not_yet_made_is_refused():
 
 
 PIECES = st.sampled_from([" ", "\n", "'s", "'", "<|endoftext|>", "<|", "́", " ", "J̌", "Σ", "aaaa", "</w>"])
+PIECES |= st.sampled_from(["It", "A", ".", "!?", "'S", "<|ENDOFTEXT|>"])
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)

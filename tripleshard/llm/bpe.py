@@ -8,6 +8,7 @@ length is encoded whole.
 import json
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,10 +64,9 @@ class BpeCodec(TextEncoder):
             return pc.binary_join(paths, " ")
         return pa.array(map(self._tokenizer.decoder.decode, paths.to_pylist()), pa.string())
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-
-        def encode(text: str) -> list[int]:
+        for text in texts:
             ids = []
             for stretch in filter(None, self._around_added.split(text)):
                 if stretch in self._added:
@@ -76,9 +76,7 @@ class BpeCodec(TextEncoder):
                 for word, _ in splitter.pre_tokenize_str(normalized):
                     spelling = word[:-1].translate(self._inner_symbols) + self._final_symbols.get(word[-1], "")
                     ids += self.automaton.path(spelling)
-            return ids
-
-        return [encode(text) for text in texts]
+            yield ids
 
 
 def encode_texts(docs: DataFrame, encoder: TextEncoder, *, text_col: str = "text", packed: bool = False) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import os
 from abc import ABC, abstractmethod
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tripleshard.llm.batches import WHITE_SPACE, as_list, split_words
+from tripleshard.llm.batches import WHITE_SPACE, as_list, offsets_of, split_words
 
 TOKEN_IDS = pa.list_(pa.int32())
 
@@ -18,6 +21,8 @@ ENCODER_SLICE_BYTES = 6 << 20
 
 _CACHE_BYTES = 56 << 20
 
+_STOPS = ".,;:!?"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -47,22 +52,27 @@ class TextEncoder(ABC):
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self._by_word = _drops_white_space(self._tokenizer)
+        self._by_plain_word = self._by_word and _ignores_sentence_marks(self._tokenizer)
         self._cache = pa.record_batch({"word": pa.array([], pa.binary()), "ids": pa.array([], TOKEN_IDS)})
 
     @abstractmethod
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some UTF-8 texts without nulls."""
         if not self._by_word:
             return self._encode_afresh(texts)
-        words = split_words(texts, WHITE_SPACE, fold_case=False)
+        words = split_words(_plain_words(texts) if self._by_plain_word else texts, WHITE_SPACE, fold_case=False)
         ids = self._recall(words.distinct.cast(pa.binary())).take(words.codes)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _encode_afresh(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(self._encode_each([text.decode(errors="replace") for text in as_list(texts)]), TOKEN_IDS)
+        ids, offsets = array("i"), array("i", [0])
+        for each in self._encode_each([text.decode(errors="replace") for text in as_list(texts)]):
+            ids.fromlist(each)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets), np.array(ids))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, which move to the front of the cache while its far end is dropped."""
@@ -81,14 +91,41 @@ class TextEncoder(ABC):
 class LibraryEncoder(TextEncoder):
     """Leaves the encoding to the tokenizers library, and so takes any of its models."""
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
         # Spark has given the other cores to other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [
-            encoding.ids
-            for start in range(0, len(texts), 256)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + 256], add_special_tokens=False)
-        ]
+        for start in range(0, len(texts), 64):
+            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + 64], add_special_tokens=False):
+                yield encoding.ids
+
+
+def _plain_words(texts: pa.Array) -> pa.Array:
+    """The texts with initial capitals lowered and stops parted from words, which about halves the distinct words.
+
+    A capital stays before any character beyond ASCII, since it might combine with that differently.
+    """
+    data = b"".join(as_list(texts.cast(pa.large_binary())))
+    values = np.frombuffer(data, np.uint8).copy()
+
+    def among(characters: str, found: bytes | np.ndarray) -> np.ndarray:
+        return np.frombuffer(bytes(found).translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+    capitals = np.flatnonzero(among(ascii_uppercase, data)[1:-1]) + 1
+    values[capitals[among(WHITE_SPACE.decode(), values[capitals - 1]) & (values[capitals + 1] < 128)]] |= 0x20
+    stops = np.flatnonzero(among(_STOPS, data)[1:]) + 1
+    stops = stops[among(ascii_letters, values[stops - 1])]
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    buffers = offsets + np.searchsorted(stops, offsets), np.insert(values, stops, ord(" "))
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
+
+
+def _ignores_sentence_marks(tokenizer: Tokenizer) -> bool:
+    """Whether ``_plain_words`` changes no word of the tokenizer's, and can neither make nor break an added token."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(content[0] in ascii_letters or set(content) & set(_STOPS) for content in added):
+        return False
+    sample = " ".join(f"{capital}b{stop}c {capital}{stop}{stop} {capital}'s" for capital in ascii_uppercase for stop in _STOPS)
+    return _words(tokenizer, sample) == _words(tokenizer, _plain_words(pa.array([sample]))[0].as_py().decode())
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
@@ -96,15 +133,15 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     added = (token.content.encode() for token in tokenizer.get_added_tokens_decoder().values())
     if tokenizer.pre_tokenizer is None or any(content.split() != [content] for content in added):
         return False
-
-    def words(text: str) -> list[str]:
-        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
-
     samples = ["Ab", "é", "1", "?!"]
     return all(
-        words(left + space + right) == words(left) + words(right)
+        _words(tokenizer, left + space + right) == _words(tokenizer, left) + _words(tokenizer, right)
         for space in WHITE_SPACE.decode()
         for left in samples
         for right in samples
     )
+
+
+def _words(tokenizer: Tokenizer, text: str) -> list[str]:
+    normalized = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
