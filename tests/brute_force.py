@@ -70,7 +70,8 @@ def strict_kind(term):
 
 def export_fault(*triple):
     allowed = {"subject": ("iri", "blank"), "predicate": ("iri",), "object": ("iri", "blank", "literal")}
-    return next((f"invalid_{place}" for term, place in zip(triple, allowed) if strict_kind(term) not in allowed[place]), None)
+    wrong = [place for term, place in zip(triple, allowed) if strict_kind(term) not in allowed[place]]
+    return f"invalid_{wrong[0]}" if wrong else None
 
 
 def fault(line):

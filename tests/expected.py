@@ -158,7 +158,8 @@ class Expected:
         about = grouped((triple[0], triple) for triple in triples)
         stars = [("star", left, right) for left in triples for right in about[left[0]] if left[1] <= right[1]]
         chains = [("chain", left, right) for left in triples if kind(left) == "link" for right in about[left[2]]]
-        for key, pairs in grouped(((how, left[1], right[1]), (left, right)) for how, left, right in stars + chains).items():
+        joins = grouped(((how, left[1], right[1]), (left, right)) for how, left, right in stars + chains)
+        for key, pairs in joins.items():
             yield *key, len(pairs), *(len(set(side)) for side in zip(*pairs))
 
     def write_predicate_partitions(self):

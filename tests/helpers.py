@@ -49,7 +49,7 @@ def configured(spark, settings):
 
 @contextmanager
 def work_done(spark):
-    """Counts ``rows_read`` from files, ``rows_shuffled`` and ``bytes_shuffled`` over all jobs of the block, from the event log."""
+    """Counts ``rows_read`` from files, ``rows_shuffled`` and ``bytes_shuffled`` over all jobs of the block."""
 
     def flushed_log():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -72,7 +72,7 @@ def leaving_no_scratch(spark):
     """Fails if the block leaves anything in the shared folder but checkpoints, which Spark clears itself."""
     before = set(files.children(spark, shared_folder(spark)))
     yield
-    assert not [name for name in set(files.children(spark, shared_folder(spark))) - before if not name.startswith("rdd-")]
+    assert all(name in before or name.startswith("rdd-") for name in files.children(spark, shared_folder(spark)))
 
 
 def plain(value):

@@ -101,7 +101,8 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, facts, distinct):
 def test_a_table_is_sized_with_its_salted_copies(spark, facts):
     large_where_hot = spark.range(50).selectExpr("id AS key", "repeat('x', if(id = 0, 10000, 1)) AS value")
     with configured(spark, SHUFFLED | {TASK_BYTES.key: 2000}):
-        assert "ShuffledHashJoin" in executed_plan(lookup(facts.where("key > 0"), large_where_hot, "key").select("fact"))
+        even = facts.where("key > 0")
+        assert "ShuffledHashJoin" in executed_plan(lookup(even, large_where_hot, "key").select("fact"))
         assert "SortMergeJoin" in executed_plan(lookup(facts, large_where_hot, "key").select("fact"))
 
 

@@ -70,8 +70,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 
 def test_a_written_schema_gives_back_any_term_in_any_position(spark, tmp_path):
-    terms = ["<a>", "<a b>", "<a", "a>", "", " ", "#x", "<a>.", '"x".', '"two\nlines"', "\ufeff<a>", "<a\\u0020b>", "<a+%>"]
-    terms += ["<urn:x-encoded-term:a>", "<é\u0085>\n", '"a b"@en']
+    terms = ["<a>", "<a b>", "<a", "a>", "", " ", "#x", "<a>.", '"x".', '"two\nlines"', "﻿<a>", "<a\\u0020b>"]
+    terms += ["<a+%>", "<urn:x-encoded-term:a>", "<é\u0085>\n", '"a b"@en']
     triples = [tuple(terms[(n + shift) % len(terms)] for shift in range(3)) for n in range(len(terms))]
     write_schema(table(spark, triples).repartition(3), str(tmp_path), "append")
     (tmp_path / "by_hand.nt").write_text("<urn:x-encoded-term:a+b> p <a> .\n")
@@ -92,7 +92,8 @@ def test_an_export_holds_valid_lines_and_quarantines_the_rest(spark, tmp_path):
         ("<x:a b>", "<x:p>", "<x:o>", "invalid_subject"),
         ('"s"', "<x:p>", "<x:o>", "invalid_subject"),
         ("<x:s>", "<_:p>", "<x:o>", "invalid_predicate"),
-        *(("<x:s>", "<x:p>", o, "invalid_object") for o in ("<x:o> ", "x:o>", "<o>", "", '"a\nb"', '"a"b"', '"\\x"', None)),
+        *(("<x:s>", "<x:p>", o, "invalid_object") for o in ("<x:o> ", "x:o>", "<o>", "", None)),
+        *(("<x:s>", "<x:p>", o, "invalid_object") for o in ('"a\nb"', '"a"b"', '"\\x"')),
     ]
     quarantine = export_ntriples(table(spark, valid + [row[:3] for row in refused]), f"{tmp_path}/text")
     assert_same_rows(quarantine, refused)

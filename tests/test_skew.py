@@ -85,7 +85,8 @@ def test_nested_tokens_give_the_same_counts_as_listing_the_walks(spark, monkeypa
 def test_a_star_beyond_the_largest_bigint_keeps_its_row(spark, tmp_path):
     triples = [typed("hub", "H"), *(link("hub", n, f"p{arm}") for arm in range(7) for n in range(600))]
     store = PartitionStore(spark, str(tmp_path))
-    store.write(Router(InstanceGraph(table(spark, triples)), table(spark, [(iri("H"), 0)], "cls string, partition_id long")))
+    index = table(spark, [(iri("H"), 0)], "cls string, partition_id long")
+    store.write(Router(InstanceGraph(table(spark, triples)), index))
     stars = [(n, iri("H"), [iri(f"p{arm}") for arm in range(n)]) for n in (6, 7)]
     found = match_stars(store, table(spark, stars, "pattern_id long, cls string, predicates array<string>"))
     assert_same_rows(found, [(6, iri("hub"), 600**6), (7, iri("hub"), None)])

@@ -125,7 +125,8 @@ def test_one_delete_rewrites_one_bucket_and_costs_less_than_a_rebuild(spark, tmp
         moves = refresh_store(store, source)
     assert_same_rows(moves, [("remove", 0, *link(50, 51))])
     assert len(earlier_files) > 16 and sum(not file.exists() for file in earlier_files) == 1
-    assert refresh["rows_read"] < 0.7 * rebuild["rows_read"] and refresh["rows_shuffled"] < rebuild["rows_shuffled"] / 50
+    assert refresh["rows_read"] < 0.7 * rebuild["rows_read"]
+    assert refresh["rows_shuffled"] < rebuild["rows_shuffled"] / 50
 
     refreshed_files = set(tmp_path.glob("store/partitions/**/*.parquet"))
     assert refresh_store(store, source).isEmpty()

@@ -1,5 +1,7 @@
 """Joins whose method follows from a measured size, and that stay even when one key dominates."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -47,7 +49,8 @@ class HotKeys:
         """Each row of a table once for every ``_salt`` of its key, measured anew but not stored."""
         every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
         copied = self.mark(table.df, columns).withColumn("_salt", every_salt).drop("_n_salts")
-        return Measured(copied, *copied.agg(F.count("*"), total_bytes(copied)).first(), table.observed)
+        n_rows, size = copied.agg(F.count("*"), total_bytes(copied)).first()
+        return replace(table.view(copied), rows=n_rows, bytes=size)
 
     @computed_once
     def _salts(self) -> Measured:

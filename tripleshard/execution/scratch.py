@@ -9,7 +9,7 @@ import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,6 +28,8 @@ class Measured:
     rows: int
     bytes: int
     observed: Mapping[str, Any]
+    _: KW_ONLY
+    may_broadcast: bool = True
 
     @property
     def spark(self) -> SparkSession:
@@ -35,7 +37,7 @@ class Measured:
 
     @property
     def broadcastable(self) -> bool:
-        return self.bytes <= BROADCAST_BYTES.of(self.spark)
+        return self.may_broadcast and self.bytes <= BROADCAST_BYTES.of(self.spark)
 
     @property
     def fits_one_task(self) -> bool:
@@ -43,7 +45,11 @@ class Measured:
 
     def view(self, df: DataFrame) -> "Measured":
         """A filter or projection of this table, for which its sizes remain upper bounds."""
-        return Measured(df, self.rows, self.bytes, self.observed)
+        return Measured(df, self.rows, self.bytes, self.observed, may_broadcast=self.may_broadcast)
+
+    def always_shuffled(self) -> "Measured":
+        """The same table, joined by a shuffle even while it is small, so that a trial run shows the real plan."""
+        return replace(self, may_broadcast=False)
 
     def where(self, condition: Column | str) -> "Measured":
         return self.view(self.df.where(condition))
@@ -92,6 +98,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path in the shared folder, with whatever the block writes there removed at its end."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        system, location = files.resolve(spark, path)
+        system.delete(location, True)
+
+
 def materialize(table: Table, **aggregates: Column) -> Measured:
     """Checkpoint and measure a table, unless that has been done already."""
     if isinstance(table, Measured) and not aggregates:

@@ -74,13 +74,16 @@ def estimate_link_kinds(graph: InstanceGraph) -> DataFrame:
     classes = stated.groupBy("s_low", "s_high").agg(F.expr("map_from_entries(collect_list((cls, n))) AS classes"))
     names = graph.triples.where(~is_literal()).select(F.when(is_type(), F.col("o")).otherwise(F.col("p")).alias("name"))
     classes, names = concurrently(
-        graph.spark, lambda: materialize(classes), lambda: materialize(names.distinct().withColumn("id", F.xxhash64("name")))
+        graph.spark,
+        lambda: materialize(classes),
+        lambda: materialize(names.distinct().withColumn("id", F.xxhash64("name"))),
     )
 
     links = graph.links.select(*hashed("s"), F.xxhash64("p").alias("p_id"), *hashed("o"))
     hubs = HotKeys(links.select("o_low", "o_high"))
     links = lookup(links, classes.select("s_low", "s_high", sources="classes"), ["s_low", "s_high"], distinct=True)
-    links = lookup(links, classes.select(o_low="s_low", o_high="s_high", targets="classes"), ["o_low", "o_high"], hot=hubs)
+    targets = classes.select(o_low="s_low", o_high="s_high", targets="classes")
+    links = lookup(links, targets, ["o_low", "o_high"], hot=hubs)
     pairs = links.selectExpr("*", "explode(sources) AS (src_class_id, n_src)")
     pairs = pairs.selectExpr("*", "explode(targets) AS (dst_class_id, n_dst)")
     n_links, n_objects = F.expr("sum(n_src * n_dst)"), F.hll_sketch_estimate(F.hll_sketch_agg("o_low", _SKETCH_BITS))

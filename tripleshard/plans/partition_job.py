@@ -97,7 +97,8 @@ class PartitionJob:
         """Run the job, or finish one that was stopped."""
         store = PartitionStore(self.spark, self.output, lossless=self.lossless)
         if self.fragments is not None:
-            fragments = materialize(self.fragments.select(F.col("partition_id").cast("bigint"), *EDGE).dropna().distinct()).df
+            edges = self.fragments.select(F.col("partition_id").cast("bigint"), *EDGE)
+            fragments = materialize(edges.dropna().distinct()).df
             with self._dump.graph() as graph:
                 store.write(Router(graph, index_classes(fragments)), fragments=fragments)
             return store
@@ -133,7 +134,8 @@ class PartitionJob:
 
 def summarize_store(store: PartitionStore) -> DataFrame:
     """Per centroid of a computed design: the triples placed, the rows stored and their number of predicate folders."""
-    return _with_sizes(store, [store.read_table("centroids")], "max(centroid) AS centroid").where("centroid IS NOT NULL")
+    sizes = _with_sizes(store, [store.read_table("centroids")], "max(centroid) AS centroid")
+    return sizes.where("centroid IS NOT NULL")
 
 
 def take_inventory(store: PartitionStore) -> DataFrame:
