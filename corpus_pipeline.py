@@ -6,7 +6,7 @@ all but the last return the rows that they keep, unchanged.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleshard.execution.scratch import scratch_path
+from tripleshard.execution.scratch import scratch_folder, scratch_path
 from tripleshard.llm.decontamination import Benchmark
 from tripleshard.llm.exact_dedup import drop_copies
 from tripleshard.llm.positional_index import PositionalIndex
@@ -31,8 +31,9 @@ def drop_simhash_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows of which less than a twentieth lies in 13-word windows of the benchmark. Empty texts stay."""
-    index = PositionalIndex.build(docs, scratch_path(spark, "index"))
-    return Benchmark(read_table(spark, sf_dir, "benchmark")).drop_contaminated(docs, index)
+    benchmark = Benchmark(read_table(spark, sf_dir, "benchmark"))
+    with scratch_folder(spark, "index") as path:
+        return benchmark.drop_contaminated(docs, PositionalIndex.build(docs, path))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
