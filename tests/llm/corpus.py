@@ -4,7 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from tests.helpers import arrow_table, table
+from tests.helpers import arrow_table, plain_rows, table
 
 DOCS = "doc_id bigint, text string"
 
@@ -68,7 +68,7 @@ def write_tables(folder, **tables):
 
 
 def read_rows(data_dir, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return plain_rows(pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)))
 
 
 def id_order(doc_id):

@@ -9,11 +9,12 @@ from tripleshard.llm.chat import format_chats, link_quotations
 from tripleshard.llm.reply_order import depth_first
 
 MESSAGES = SCHEMAS["conversations"]
+NESTED_QUOTE = " > Ann wrote:\n > > Does anyone know a good ferry?\n >\n > The early one is fine."
 THREAD = [
     (1, 10, "ann", "Does anyone know a good ferry? It should take bikes.\n\nThanks!"),
     (1, 20, "bo", "On Monday, Ann wrote:\r\n> does anyone  know\r\n> a good FERRY?\r\n\r\nThe early one is fine."),
     (1, 30, "cy", "None takes them.\n\n> It should take bikes."),
-    (1, 40, "ann", " > Ann wrote:\n > > Does anyone know a good ferry?\n >\n > The early one is fine.\nHow early?\n> ?\nAnd 2 > 1."),
+    (1, 40, "ann", f"{NESTED_QUOTE}\nHow early?\n> ?\nAnd 2 > 1."),
     (1, 50, "di", "> A message that was lost.\n>> None takes them.\nThat has changed."),
     (1, 60, "ed", "> What comes later.\nA new topic."),
     (1, 70, "flo", "What comes later."),
@@ -70,12 +71,14 @@ def test_odd_rows(spark):
 def test_a_long_conversation_goes_on_in_parts(spark):
     rows = [(1, turn, "ab"[turn % 2], f"> Turn {turn - 1}.\nTurn {turn}.") for turn in range(5)]
     chats = format_chats(link_quotations(table(spark, rows, MESSAGES)), template="%s: %s ", part_messages=3)
-    assert_same_rows(chats.select("part", "chat"), [(0, "a: Turn 0. b: Turn 1. a: Turn 2. "), (1, "b: Turn 3. a: Turn 4. ")])
+    expected = ["a: Turn 0. b: Turn 1. a: Turn 2. ", "b: Turn 3. a: Turn 4. "]
+    assert_same_rows(chats.select("part", "chat"), enumerate(expected))
 
 
 def test_the_order_of_deep_wide_and_random_trees(spark, either_join):
     rng = random.Random(1)
-    parents = [None, *range(299), *[0] * 400, None] + [rng.choice([None, *[rng.randrange(700, n)] * 9]) for n in range(701, 1000)]
+    parents = [None, *range(299), *[0] * 400, None]
+    parents += [rng.randrange(700, message) if rng.random() < 0.9 else None for message in range(701, 1000)]
     replies = defaultdict(list)
     for message, parent in enumerate(parents):
         replies[parent].append(message)

@@ -13,7 +13,8 @@ from tripleshard.llm.positional_index import PositionalIndex
 
 ITEM_SCHEMA = "item_id bigint, text string"
 ITEM = words(500, 30)
-ITEMS = [(10, " ".join(ITEM)), (9, " ".join(ITEM[5:20])), (9, "Very same"), (3, "zz " * 40), (4, None), (5, "?!"), (6, "中文")]
+ITEMS = [(10, " ".join(ITEM)), (9, " ".join(ITEM[5:20])), (9, "Very same"), (3, "zz " * 40)]
+ITEMS += [(4, None), (5, "?!"), (6, "中文")]
 ROWS = [
     (1, " ".join(ITEM[:12])),
     (2, " ".join(ITEM[12:])),
@@ -57,7 +58,8 @@ def test_overlap_of_odd_rows(spark, either_join, tmp_path):
 
 
 def test_overlap_of_the_sample(spark, sample_dir):
-    rows, items = read_rows(sample_dir, "documents", "doc_id", "text"), read_rows(sample_dir, "benchmark", "item_id", "text")
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    items = read_rows(sample_dir, "benchmark", "item_id", "text")
     expected = list(brute_force(rows, items))
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.benchmark_overlap(spark, sample_dir), expected)

@@ -39,7 +39,8 @@ def brute_force(rows):
 
 @pytest.mark.parametrize("hash_bytes", [16, 1], ids=["full_hash", "colliding_hash"])
 def test_groups_are_those_of_equal_bytes(spark, either_join, hash_bytes):
-    assert_same_rows(find_copies(docs_table(spark, ROWS), hash_bytes=hash_bytes), [row[:5] for row in brute_force(ROWS)])
+    found = find_copies(docs_table(spark, ROWS), hash_bytes=hash_bytes)
+    assert_same_rows(found, [row[:5] for row in brute_force(ROWS)])
 
 
 def test_one_row_of_each_group_stays_unchanged(spark, either_join):

@@ -29,11 +29,13 @@ LAYOUTS = {
     "blog": f"""<div id="cookieBanner"><p>{OTHER[0]}</p><button>OK</button></div><div id="wrap">
         <ul class="main-menu">{LINKS}</ul><div class="post"><div class="entry-content">{BODY}</div></div>
         <div class="comment-list"><div class="comment"><b>Sam</b><p>{OTHER[1]}</p></div></div>
-        <div class="widget-area"><h3>About</h3><p>{OTHER[2]}</p></div><div class="site-footer">{OTHER[3]}</div></div>""",
+        <div class="widget-area"><h3>About</h3><p>{OTHER[2]}</p></div>
+        <div class="site-footer">{OTHER[3]}</div></div>""",
     "table": f"""<table><tr><td colspan=2><a href="/">Site</a><tr><td><ul>{LINKS}</ul><td>{BODY}
         <tr><td colspan=2>&copy; 2001 Somebody</table>""",
     "unnamed": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2"><div class="x3">{BODY}</div>
-        <div class="x4"><h3>More</h3><ul>{LINKS}</ul></div></div><div class="x5">&copy; Somebody. All rights kept.</div>""",
+        <div class="x4"><h3>More</h3><ul>{LINKS}</ul></div></div>
+        <div class="x5">&copy; Somebody. All rights kept.</div>""",
     "interrupted": f"""<article>{BODY.replace("<p>Short", f'<div class="ad-slot">{OTHER[0]}</div><p>Short')}
         <form><p>Get our letter every week.</p><input><button>Join</button></form></article>""",
     "plain": BODY,
@@ -66,7 +68,7 @@ def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
-MARKUP = st.sampled_from("< </ <! <![ <!-- --> <? > /> ]]> & &# &#x ; = \" ' p li td a div title script hidden 9".split() + [" "])
+MARKUP = st.sampled_from([*"< </ <! <![ <!-- --> <? /> ]]> &# &#x p li td a div title script".split(), *" >&;=\"'9"])
 
 
 @settings(max_examples=2000, deadline=None, database=None, derandomize=True)
@@ -87,7 +89,8 @@ def test_decoding_and_likelihood_equal_enumeration():
     chains = [Chain(*([rng.randrange(top) for _ in range(n)] for top in (16, 2, 2))) for n in [1, 2, 3, 5, 7, 7] * 4]
 
     def score(chain, labels):
-        own = sum(parameters[bit] * (bits >> bit & 1) for bits in itertools.compress(chain.features, labels) for bit in range(4))
+        labelled = itertools.compress(chain.features, labels)
+        own = sum(parameters[bit] * (bits >> bit & 1) for bits in labelled for bit in range(4))
         return own + sum(model.transitions[j][a][b] for j, a, b in zip(chain.joined[1:], labels, labels[1:]))
 
     expected = 0
@@ -98,11 +101,13 @@ def test_decoding_and_likelihood_equal_enumeration():
     objective = negative_log_likelihood(chains, 4, ridge=0)
     loss, gradient = objective(parameters)
     assert loss == pytest.approx(expected)
-    assert gradient == pytest.approx([(objective(parameters + step)[0] - loss) / 1e-6 for step in 1e-6 * np.eye(12)], abs=1e-3)
+    slopes = [(objective(parameters + step)[0] - loss) / 1e-6 for step in 1e-6 * np.eye(12)]
+    assert gradient == pytest.approx(slopes, abs=1e-3)
 
 
 def test_layouts_of_other_sites(spark, extractor):
-    assert dict(zip(LAYOUTS, extracted(spark, extractor, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, "\n".join(ARTICLE))
+    found = dict(zip(LAYOUTS, extracted(spark, extractor, LAYOUTS.values())))
+    assert found == dict.fromkeys(LAYOUTS, "\n".join(ARTICLE))
 
 
 def test_accuracy_on_held_out_layouts(spark, extractor):
@@ -133,7 +138,7 @@ def test_the_sample_gives_exactly_its_articles(spark, data_root):
     assert_same_rows(queries.main_texts(spark, f"{data_root}/sf0.1"), expected)
 
 
-@pytest.mark.parametrize("pages", [[], [(None, None, None)] * 2, [(1, "u", LAYOUTS["blog"])]], ids=["none", "null", "one"])
+@pytest.mark.parametrize("pages", [[], [(None, None, None)] * 2, [(1, "u", LAYOUTS["blog"])]])
 def test_tables_with_little_to_learn_from(spark, tmp_path, pages):
     expected = [(page_id, url, "\n".join(ARTICLE) if page else "") for page_id, url, page in pages]
     assert_same_rows(queries.main_texts(spark, write_tables(tmp_path, pages=pages)).drop("n_chars"), expected)

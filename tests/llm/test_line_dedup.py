@@ -69,7 +69,7 @@ def test_a_match_behind_many_false_candidates_is_found(spark, monkeypatch):
 def test_a_large_group_of_near_copies_yields_one_candidate_each():
     size = 200_000
     zeros = np.zeros(size, np.int64)
-    postings = {"group": zeros, "size": zeros + 20, "position": zeros, "low": zeros, "high": zeros, "probes": zeros == 0}
+    postings = dict.fromkeys(["group", "position", "low", "high"], zeros) | {"size": zeros + 20, "probes": zeros == 0}
     found = earlier_candidates(postings | {"line": np.arange(size)[::-1]}, Fraction(4, 5), 1)
     assert sorted(found["line"].to_pylist()) == list(range(1, size))
 

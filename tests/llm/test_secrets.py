@@ -44,14 +44,16 @@ def random_tokens(alphabet, length, count):
 
 
 def p_values(spark, values):
-    rows = table(spark, zip(values), "value string").withColumn("alphabet", inferred_encoding(F.col("value"))["alphabet"])
+    alphabet = inferred_encoding(F.col("value"))["alphabet"]
+    rows = table(spark, zip(values), "value string").withColumn("alphabet", alphabet)
     rows = rows.select("value", F.explode(F.array(battery(F.col("value"), F.col("alphabet")))).alias("p"))
     return {row.value: row for row in rows.select("value", "p.*", combined(F.col("p")).alias("combined")).collect()}
 
 
 def reported(spark, values, **options):
     found = find_secrets(docs_table(spark, [(n, f"é {value}.") for n, value in enumerate(values)]), **options)
-    spans = plain_rows(found.select("doc_id", F.inline("secrets")).where("kind = 'random'").select("doc_id", "start", "end"))
+    found = found.select("doc_id", F.inline("secrets")).where("kind = 'random'")
+    spans = plain_rows(found.select("doc_id", "start", "end"))
     assert all((start, end) == (2, 2 + len(values[number])) for number, start, end in spans)
     return {values[number] for number, *_ in spans}
 
@@ -68,7 +70,9 @@ def test_known_shapes_in_sample_and_odd_rows(spark, sample_dir, tmp_path):
     assert not any(row[6] for row in found if not sum(row[1:4]))
 
 
-@pytest.mark.parametrize("encoding, length", [("hex", 24), ("base32", 32), ("base62", 20), ("base64", 44), ("base64url", 200)])
+@pytest.mark.parametrize(
+    "encoding, length", [("hex", 24), ("base32", 32), ("base62", 20), ("base64", 44), ("base64url", 200)]
+)
 def test_random_strings_are_seldom_rejected(spark, encoding, length):
     values = random_tokens(ALPHABETS[encoding], length, 1000)
     found = [row.combined for row in p_values(spark, values).values()]
@@ -104,11 +108,13 @@ def test_tokens_without_a_known_shape_are_found_and_words_are_not(spark):
 
 def test_dismissals_follow_benjamini_and_hochberg_within_each_length(spark):
     skewed = ALPHABETS["hex"] + "0123" * 3
-    strata = [random_tokens(skewed, 24, 150) + random_tokens(ALPHABETS["hex"], 25, 150), random_tokens(ALPHABETS["hex"], 70, 300)]
+    short = random_tokens(skewed, 24, 150) + random_tokens(ALPHABETS["hex"], 25, 150)
+    strata = [short, random_tokens(ALPHABETS["hex"], 70, 300)]
     strata = [[value for value in values if not value.isdigit()] for values in strata]
     expected = set()
     for values in strata:
-        rounded = {value: 2 ** (math.ceil(8 * math.log2(row.combined)) / 8) for value, row in p_values(spark, values).items()}
+        found = p_values(spark, values)
+        rounded = {value: 2 ** (math.ceil(8 * math.log2(row.combined)) / 8) for value, row in found.items()}
         ranked = enumerate(sorted(rounded.values()), 1)
         limit = max((p for rank, p in ranked if p <= 0.2 * rank / len(values)), default=0)
         expected |= {value for value in values if rounded[value] > limit}

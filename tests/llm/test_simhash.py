@@ -58,11 +58,16 @@ def test_bit_sliced_distances_equal_counted_ones(radius):
     starts, stops = rng.integers(0, 150, len(prints)), rng.integers(100, len(prints) + 1, len(prints))
     found = [pair for batch in close_pairs(np.array(prints, np.uint64), starts, stops, radius) for pair in zip(*batch)]
     assert found == [
-        (i, j) for i, own in enumerate(prints) for j in range(starts[i], stops[i]) if (own ^ prints[j]).bit_count() <= radius
+        (i, j)
+        for i, own in enumerate(prints)
+        for j in range(starts[i], stops[i])
+        if (own ^ prints[j]).bit_count() <= radius
     ]
 
 
-@pytest.mark.parametrize("n_prints, distance, n_tables", [(10**5, 3, 4), (10**10, 3, 10), (10**12, 3, 20), (10**9, 0, 1)])
+@pytest.mark.parametrize(
+    "n_prints, distance, n_tables", [(10**5, 3, 4), (10**10, 3, 10), (10**12, 3, 20), (10**9, 0, 1)]
+)
 def test_linked_fingerprints_share_a_table_at_every_size(n_prints, distance, n_tables):
     masks, rng = table_masks(n_prints, distance), random.Random(1)
     assert len(masks) == n_tables

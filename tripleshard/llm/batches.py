@@ -58,7 +58,9 @@ def hash_words(texts: pa.Array, separators: bytes, *, fold_case: bool) -> tuple[
     return hashes, offsets
 
 
-def _word_spans(texts: pa.Array, separators: bytes, fold_case: bool) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+def _word_spans(
+    texts: pa.Array, separators: bytes, fold_case: bool
+) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """The texts joined and padded, the start and size of each word there, and the first word of each text."""
     texts, gap = texts.cast(pa.large_binary()), separators[:1]
     joined = gap.join([b"", *as_list(texts), 8 * gap])

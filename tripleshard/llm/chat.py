@@ -46,7 +46,11 @@ def link_quotations(
         tidied(text_of(text_col)).alias("tidy"),
     )
     tidy = F.col("tidy")
-    parts = {"content": own_text(tidy), "passages": passages(tidy, F.col("scope")), "row": F.monotonically_increasing_id()}
+    parts = {
+        "content": own_text(tidy),
+        "passages": passages(tidy, F.col("scope")),
+        "row": F.monotonically_increasing_id(),
+    }
     parsed = spill(rows.withColumns(parts).drop("tidy"))
 
     distinct = parsed.df.groupBy("scope", "sent", "role", "text_hash").agg(
@@ -61,7 +65,9 @@ def link_quotations(
     places = forest.join(sized(depth_first(forest.select("message", "parent"))), "message")
     places = lookup(places, numbers.select(parent="id", reply_to="sent"), "parent", "left")
     return parsed.df.join(sized(places), "row").selectExpr(
-        "scope", "root AS conversation", "position", "depth", "sent", "reply_to", "quote_level", "role", "content", "n_copies"
+        "scope",
+        "root AS conversation",
+        *("position", "depth", "sent", "reply_to", "quote_level", "role", "content", "n_copies"),
     )
 
 

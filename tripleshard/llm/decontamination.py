@@ -54,7 +54,10 @@ class Benchmark:
     def drop_contaminated(
         self, docs: DataFrame, index: PositionalIndex, *, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
-        """The clean rows of the table that ``index`` was built from, with all their columns."""
+        """The clean rows of the table that ``index`` was built from, with all their columns.
+
+        The index has been read when this returns.
+        """
         fates = self._overlap(index).where("contaminated").selectExpr("doc", "false AS one_stays").distinct()
         return thin_out(docs, fates, id_col, text_col)
 

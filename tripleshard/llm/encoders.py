@@ -124,7 +124,7 @@ def _ignores_sentence_marks(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if any(content[0] in ascii_letters or set(content) & set(_STOPS) for content in added):
         return False
-    sample = " ".join(f"{capital}b{stop}c {capital}{stop}{stop} {capital}'s" for capital in ascii_uppercase for stop in _STOPS)
+    sample = " ".join(f"{big}b{stop}c {big}{stop}{stop} {big}'s" for big in ascii_uppercase for stop in _STOPS)
     return _words(tokenizer, sample) == _words(tokenizer, _plain_words(pa.array([sample]))[0].as_py().decode())
 
 

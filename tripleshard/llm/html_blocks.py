@@ -10,7 +10,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by the part that they play in a page.
-_UNSHOWN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split()

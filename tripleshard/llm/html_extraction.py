@@ -99,8 +99,9 @@ def _examples(html: bytes, n_layouts: int) -> Iterator[tuple[str, str]]:
     if main_text := marked_main_text(blocks):
         yield html.decode(errors="replace"), main_text
     if words := [word[:40] for block in blocks for word in block.text.split()]:
-        for number in range(n_layouts):
-            layout = RandomLayout(words, xxhash.xxh64_intdigest(html, number))
+        first_seed = xxhash.xxh64_intdigest(html)
+        for seed in range(first_seed, first_seed + n_layouts):
+            layout = RandomLayout(words, seed)
             yield layout.html, layout.main_text
 
 

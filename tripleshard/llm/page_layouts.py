@@ -7,7 +7,7 @@ construction: with semantic elements, with telling class names, or with neither.
 
 import random
 from html import escape
-from itertools import cycle, islice
+from itertools import count, islice
 
 from tripleshard.llm.html_blocks import BIT, HINT_WORDS, Block
 
@@ -38,7 +38,7 @@ class RandomLayout:
 
     def __init__(self, words: list[str], seed: int):
         self._random = random.Random(seed)
-        self._words = islice(cycle(words), self._random.randrange(len(words)), None)
+        self._words = (words[place % len(words)] for place in count(self._random.randrange(len(words))))
         self._style = self._random.choice(["semantic", "named", "named", "bare"])
         self._main_lines: list[str] = []
 

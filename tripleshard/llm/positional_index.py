@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import union_all
+from tripleshard.execution.numbering import with_unique_ids
 from tripleshard.execution.scratch import materialize
 from tripleshard.llm.batches import offsets_of, share, text_slices
 from tripleshard.llm.documents import keyed_texts, text_of
@@ -61,7 +62,8 @@ class PositionalIndex:
             return (_segment(batch[part]) for batch in batches for part in text_slices(batch["text"], segment_bytes))
 
         doc_type = texts.schema["doc"].dataType.simpleString()
-        schema = f"docs array<struct<doc: {doc_type}, n_words: bigint>>, terms array<binary>, positions array<array<int>>"
+        docs_type = f"array<struct<doc: {doc_type}, n_words: bigint>>"
+        schema = f"docs {docs_type}, terms array<binary>, positions array<array<int>>"
         texts.mapInArrow(segments, schema).write.options(**_PARQUET_OPTIONS).parquet(path)
         return cls.open(docs.sparkSession, path)
 
@@ -93,14 +95,14 @@ class PositionalIndex:
         """
         if slop < 0 or (window is not None and window < 1):
             raise ValueError("slop must not be negative, and a window needs at least one word")
-        queries = materialize(queries.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")))
-        types = [self.documents().schema["doc"].dataType, queries.df.schema["id"].dataType]
+        queries = with_unique_ids(queries.select(F.col(id_col).alias("query_id"), text_of(text_col).alias("text")))
+        types = [self.documents().schema["doc"].dataType, queries.df.schema["query_id"].dataType]
         schema = "doc {}, query_id {}, start bigint, end bigint".format(*(kind.simpleString() for kind in types))
 
         n_blocks, found = queries.bytes // block_bytes + 1, []
         for number in range(n_blocks):
-            rows = queries.df.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == number).toArrow()
-            block = QueryBlock(rows["id"].combine_chunks(), rows["text"].combine_chunks(), window, slop)
+            rows = queries.df.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == number).toArrow()
+            block = QueryBlock(rows["query_id"].combine_chunks(), rows["text"].combine_chunks(), window, slop)
             found.append(self._matches(share(queries.spark, block), schema))
         return union_all(*found)
 

@@ -80,7 +80,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that resemble an earlier one: (doc_id, text, n_lines, removed_lines, n_removed)."""
+    """Each document less its lines that resemble an earlier one: (doc_id, text, n_lines, removed_lines, n_removed)."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
 

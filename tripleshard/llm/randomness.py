@@ -30,7 +30,7 @@ def inferred_encoding(value: Column) -> Column:
     """The struct (name, alphabet) of the smallest alphabet that holds the string; null if none does."""
     return F.coalesce(
         *(
-            F.when(value.rlike(f"^[{alphabet}]++$"), F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet")))
+            F.when(value.rlike(f"^[{alphabet}]++$"), F.expr(f"struct('{name}' AS name, '{alphabet}' AS alphabet)"))
             for name, alphabet in ALPHABETS.items()
         )
     )
@@ -69,7 +69,7 @@ def _uniformity(value: Column, alphabet: Column) -> Column:
     the chi-squared law that has its exact variance and skewness for this length instead.
     """
     n, k = F.length(value).cast("double"), F.length(alphabet).cast("double")
-    counts = F.transform(F.split(alphabet, ""), lambda symbol: F.octet_length(value) - F.octet_length(F.replace(value, symbol)))
+    counts = F.transform(F.split(alphabet, ""), lambda symbol: n - F.octet_length(F.replace(value, symbol)))
     statistic = k / n * total(F.transform(counts, lambda count: F.pow(count, 2))) - n
     variance = 2 * (k - 1) * (n - 1) / n
     third_moment = 4 * (k - 1) * (n - 1) * (2 * n + k - 6) / (n * n)

@@ -29,7 +29,12 @@ class Shape(NamedTuple):
 
 
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Shape(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        least_length=8,
+    ),
     Shape("access", "AKIA[A-Z0-9]{12,}"),
     Shape("hex", "[0-9a-f]{32,}"),
 )

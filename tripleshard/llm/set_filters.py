@@ -107,7 +107,8 @@ def earlier_candidates(postings: dict[str, np.ndarray], threshold: Fraction, wan
             np.add.at(n_found, owner, 1)
             pairs.append(np.stack([owner[taken], other[taken]]))
         cursor[searching] += widths
-        searching, stretch = searching[(cursor[searching] < end[searching]) & (n_found[searching] < wanted)], 2 * stretch
+        searching = searching[(cursor[searching] < end[searching]) & (n_found[searching] < wanted)]
+        stretch *= 2
 
     owner, other = np.concatenate(pairs, axis=1)
     return pa.record_batch({"line": line[probes[owner]], "earlier": line[other], "more": n_found[owner] >= wanted})
