@@ -1,9 +1,13 @@
 """From raw documents to token ids: keep good text, drop copies, near copies and benchmark text, and tokenize.
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark`` tables, and
-all but the last return the rows that they keep, unchanged.
+all but the last return the rows that they keep, unchanged. To run them all::
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleshard.execution.scratch import scratch_folder, scratch_path
@@ -12,6 +16,7 @@ from tripleshard.llm.exact_dedup import drop_copies
 from tripleshard.llm.positional_index import PositionalIndex
 from tripleshard.llm.queries import quality_model, read_table, tokenized
 from tripleshard.llm.simhash import drop_near_copies
+from tripleshard.session import submitted_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the table of each stage")
+    options = parser.parse_args()
+    tokens = run(submitted_session(), options.data, options.output)
+    tokens.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
