@@ -85,10 +85,9 @@ def _token_rarity(texts: DataFrame, n_counters: int) -> np.ndarray:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 count_tokens(batch["text"][part], counts)
-        starts = [start for start in range(0, n_counters, _COUNTERS_PER_ROW) if counts[start:][:_COUNTERS_PER_ROW].any()]
-        if starts:
-            ranges = [counts[start:][:_COUNTERS_PER_ROW].tobytes() for start in starts]
-            yield pa.record_batch({"start": starts, "counts": ranges})
+        ranges = {start: counts[start : start + _COUNTERS_PER_ROW] for start in range(0, n_counters, _COUNTERS_PER_ROW)}
+        if used := {start: some.tobytes() for start, some in ranges.items() if some.any()}:
+            yield pa.record_batch({"start": list(used), "counts": list(used.values())})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(np.float64)
@@ -96,7 +95,8 @@ def _token_rarity(texts: DataFrame, n_counters: int) -> np.ndarray:
             for start, counts in zip(batch["start"].to_pylist(), batch["counts"]):
                 totals[start] += np.frombuffer(counts.as_buffer(), np.uint32)
         if totals:
-            yield pa.record_batch({"start": list(totals), "codes": [rarity_codes(n).tobytes() for n in totals.values()]})
+            codes = [rarity_codes(counts).tobytes() for counts in totals.values()]
+            yield pa.record_batch({"start": list(totals), "codes": codes})
 
     partial = texts.select("text").mapInArrow(count, "start bigint, counts binary")
     rarity = np.zeros(n_counters, np.uint8)
@@ -146,11 +146,12 @@ def _lines_with_earlier_match(
         candidates = materialize(_candidates(tiles, threshold, wanted))
         settled = materialize(_verified(texts, repeated_docs, sets, candidates, threshold))
         matched = matched.union(settled.df)
-        open_lines = materialize(without(open_lines.union(candidates.df.where("more").select("line")).distinct(), settled))
+        unexhausted = open_lines.union(candidates.df.where("more").select("line")).distinct()
+        open_lines = materialize(without(unexhausted, settled))
         logger.info("%d candidates settled %d lines, and %d are open", candidates.rows, settled.rows, open_lines.rows)
         if not open_lines.rows:
             return matched
-        tiles = _probes_against_lists(materialize(matching(postings, open_lines)).df, members, long_lists)
+        tiles = _probes_against_lists(materialize(matching(postings, open_lines)).df, members, long_lists, threshold)
         open_lines, wanted = open_lines.df.limit(0), wanted * _WIDENING
 
 
@@ -160,10 +161,20 @@ def _in_shares(postings: DataFrame, hot: HotKeys) -> DataFrame:
     return marked.withColumn("share", F.expr("pmod(hash(line), n_shares)"))
 
 
-def _probes_against_lists(probes: DataFrame, members: DataFrame, long_lists: HotKeys) -> DataFrame:
-    """Tiles in which each share of a token's probes meets each share of its list."""
-    many_probes = HotKeys(probes.select("token"))
-    members = matching(members, probes.select("token").distinct(), long_lists)
+def _probes_against_lists(probes: DataFrame, members: DataFrame, long_lists: HotKeys, threshold: Fraction) -> DataFrame:
+    """Tiles in which each share of a token's probes meets each share of its list.
+
+    The length and positional filters are applied first to the token's probes as a whole, so that little of a
+    list is shuffled again.
+    """
+    many_probes, least = HotKeys(probes.select("token")), float(threshold)
+    reach = probes.groupBy("token").agg(
+        F.max("line").alias("latest"), F.min("size").alias("smallest"), F.max("size").alias("largest")
+    )
+    fits = F.col("size").between(F.floor(F.col("smallest") * least), F.ceil(F.col("largest") / least))
+    has_enough_left = F.expr("size - position") >= F.floor(F.expr("size + smallest") * least / (1 + least))
+    members = lookup(members, reach, "token", hot=long_lists).where(F.expr("line < latest") & fits & has_enough_left)
+    members = members.drop("latest", "smallest", "largest")
 
     def copies(rows: DataFrame, opposite: HotKeys, tile: str, probing: bool) -> DataFrame:
         every_share = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
