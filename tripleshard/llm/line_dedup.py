@@ -65,7 +65,8 @@ def remove_repeated_lines(
         staying = materialize(without(sets.df, matched).groupBy("doc").agg(F.collect_list("line_no").alias("staying")))
     sets.release()
 
-    rows = lookup(texts, staying, "doc", "left", hot=repeated_docs)
+    # There is a row for nearly every document, so this table is not one to gather for a broadcast.
+    rows = lookup(texts, staying.always_shuffled(), "doc", "left", hot=repeated_docs)
     rows = rows.selectExpr("doc", "staying", r"split(text, '\n', -1) AS lines")
     rows = rows.withColumn("numbers", F.expr("sequence(0, size(lines) - 1)"))
     removed = r"filter(array_except(numbers, coalesce(staying, array())), number -> lines[number] RLIKE '\\S')"
