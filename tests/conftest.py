@@ -19,14 +19,16 @@ UNNEEDED_EVENTS = [
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    event_log = {
+    settings = {
+        # Python workers then cannot import the package, as on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": ",".join(UNNEEDED_EVENTS),
     }
-    session = local_session(4, "6g", event_log, scratch=str(tmp_path_factory.mktemp("scratch")))
+    session = local_session(4, "6g", settings, scratch=str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

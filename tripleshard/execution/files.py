@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,7 +25,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     system, location = resolve(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetched as one text, {folder/a,folder/b}, since a call for each entry takes far longer than the listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    folder = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass, replace
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -83,7 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
-    if named and not in_use.startswith(files.qualified(spark, named)):
+    if named and not in_use.startswith(_qualified(spark, named)):
         context.setCheckpointDir(named)
     elif not in_use:
         if not context.master.startswith("local"):
@@ -93,6 +94,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@lru_cache(maxsize=8)
+def _qualified(spark: SparkSession, folder: str) -> str:
+    return files.qualified(spark, folder)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -1,5 +1,6 @@
 """Spark sessions with settings that suit these jobs. The library works in any other session too."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,12 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# With less space for generated classes, each time that it has to grow brings on a full collection.
+_LOCAL_JAVA_OPTIONS = ["-XX:+UseParallelGC", "-XX:MetaspaceSize=512m"]
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    _LOCAL_JAVA_OPTIONS += ["-Djdk.lang.Process.launchMechanism=VFORK", "-XX:+UseTransparentHugePages"]
+
 # On one machine, files are cheap to open and list, and even small tables should use all cores.
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,7 +32,7 @@ _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # With one large heap, every small task would otherwise clear pages of 64 MiB.
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
 }
 
 
