@@ -7,17 +7,24 @@ from tests.llm.corpus import ODD_DOCS, docs_table, read_rows, write_tables
 
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tokenizer, tmp_path):
-    result = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    labels = read_rows(sample_dir, "labels", "doc_id", "quality")
+    items = read_rows(sample_dir, "benchmark", "item_id", "text")
+    # The sample has no two good texts within three bits, so some are made for the test.
+    longest = max((text for doc_id, text in rows if (doc_id, 1) in labels), key=len)
+    rows += [(10_000 + number, f"{longest} {number}") for number in range(5)]
+
+    folder = write_tables(tmp_path, documents=rows, labels=labels, benchmark=items)
+    result = corpus_pipeline.run(spark, folder, str(tmp_path))
     stages = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == spark.read.parquet(f"{sample_dir}/documents.parquet").dtypes for stage in stages)
     good, distinct, dissimilar, clean = (plain_rows(stage.select("doc_id", "text")) for stage in stages)
     assert len(good) > len(distinct) > len(dissimilar) > len(clean) > 0
 
-    labels = read_rows(sample_dir, "labels", "doc_id", "quality")
     assert sum((doc_id in dict(good)) == bool(label) for doc_id, label in labels) >= 0.97 * len(labels)
     assert_same_rows(distinct, [(row[0], row[5]) for row in test_exact_dedup.brute_force(good) if row[3]])
     assert_same_rows(dissimilar, [group[0][:2] for group in test_simhash.brute_force(distinct)])
-    overlaps = test_decontamination.brute_force(dissimilar, read_rows(sample_dir, "benchmark", "item_id", "text"))
+    overlaps = test_decontamination.brute_force(dissimilar, items)
     assert_same_rows(clean, [row for row, overlap in zip(dissimilar, overlaps) if not overlap[-1]])
     packed = [(doc_id, b"".join(n.to_bytes(4, "little") for n in tokenizer.encode(text).ids)) for doc_id, text in clean]
     assert_same_rows(result.select("doc_id", "token_ids"), packed)

@@ -37,6 +37,7 @@ def link_quotations(
 
     A null text is empty, a null role stays null, and the null scope is one like any other. Null order values
     come last, and ties are broken by role and text. Other columns are ignored; an empty table gives an empty one.
+    The result reads the parsed messages from the scratch folder.
     """
     rows = messages.select(
         F.col(scope_col).alias("scope"),
@@ -46,11 +47,7 @@ def link_quotations(
         tidied(text_of(text_col)).alias("tidy"),
     )
     tidy = F.col("tidy")
-    parts = {
-        "content": own_text(tidy),
-        "passages": passages(tidy, F.col("scope")),
-        "row": F.monotonically_increasing_id(),
-    }
+    parts = {"content": own_text(tidy), "passages": passages(tidy), "row": F.monotonically_increasing_id()}
     parsed = spill(rows.withColumns(parts).drop("tidy"))
 
     distinct = parsed.df.groupBy("scope", "sent", "role", "text_hash").agg(
@@ -59,7 +56,7 @@ def link_quotations(
     ordered = distinct.orderBy("scope", F.col("sent").asc_nulls_last(), "role", "text_hash")
     numbers = with_dense_ids(ordered.select("row", "sent", "n_copies"))
     sentences = parsed.df.join(sized(numbers.select("row", message="id")), "row")
-    links = _links(sentences.select("message", F.inline("passages")))
+    links = _links(sentences.select("message", F.xxhash64("scope").alias("scope"), F.inline("passages")))
 
     forest = numbers.df.selectExpr("id AS message", "row", "n_copies").join(sized(links), "message", "left")
     places = forest.join(sized(depth_first(forest.select("message", "parent"))), "message")
@@ -90,9 +87,9 @@ def format_chats(linked: DataFrame, *, template: str = CHAT_ML, part_messages: i
 
 
 def _links(sentences: DataFrame) -> Measured:
-    """(message, parent, quote_level) from rows (message, level, passage, length)."""
-    originals = spill(sentences.where("level = 0").groupBy("passage").agg(F.min("message").alias("parent")))
-    quoted = lookup(sentences.where("level > 0"), originals, "passage").where("parent < message")
+    """(message, parent, quote_level) from rows (message, scope, level, passage, length)."""
+    originals = spill(sentences.where("level = 0").groupBy("scope", "passage").agg(F.min("message").alias("parent")))
+    quoted = lookup(sentences.where("level > 0"), originals, ["scope", "passage"]).where("parent < message")
     votes = quoted.groupBy("message", "level", "parent").agg(F.sum("length").alias("length"))
     best = F.max(F.struct((-F.col("level")).alias("shallowness"), "length", "parent")).alias("best")
     links = votes.groupBy("message").agg(best).selectExpr("message", "best.parent", "-best.shallowness AS quote_level")

@@ -45,8 +45,9 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> CompressionClassifier:
-    return CompressionClassifier.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> CompressionClassifier:
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return CompressionClassifier.fit(read_table(spark, data_dir, "documents"), labels)
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
@@ -67,8 +68,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be labelled good: (doc_id, held_out, score, predicted)."""
-    docs = read_table(spark, data_dir, "documents")
-    score = quality_model(docs, data_dir).score("text")
+    docs, score = read_table(spark, data_dir, "documents"), quality_model(spark, data_dir).score("text")
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
 

@@ -22,10 +22,10 @@ def own_text(tidy: Column) -> Column:
     return F.btrim(F.regexp_replace(tidy, _QUOTED_LINES, ""), F.lit(" \t\n"))
 
 
-def passages(tidy: Column, scope: Column) -> Column:
+def passages(tidy: Column) -> Column:
     """Structs (level, passage, length) for the sentences of a message. Level 0 is the author's own.
 
-    ``passage`` is a hash of the scope and the sentence, without regard to case, spacing or line wrapping.
+    ``passage`` is a hash of the sentence, without regard to case, spacing or line wrapping.
     """
 
     def sentences(paragraph: Column) -> Column:
@@ -36,7 +36,7 @@ def passages(tidy: Column, scope: Column) -> Column:
                 F.split(words, "(?<=[.!?]) "),
                 lambda sentence: F.struct(
                     level.alias("level"),
-                    F.xxhash64(scope, sentence).alias("passage"),
+                    F.xxhash64(sentence).alias("passage"),
                     F.length(sentence).alias("length"),
                 ),
             ),

@@ -1,6 +1,6 @@
 """The depth-first order of a forest of replies, without ever bringing one tree into one task.
 
-A walk round a tree enters and leaves each message once, and each step of it has one step before it. That list
+A walk around a tree enters and leaves each message once, and each step of it has one step before it. That list
 is ranked by pointer doubling (R. Tarjan and U. Vishkin, 1985), in a number of joins that is logarithmic in the
 size of the largest tree. No step is pointed to twice, so none of those joins has a hot key.
 """
