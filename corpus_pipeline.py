@@ -1,7 +1,7 @@
 """From raw documents to token ids: keep good text, drop copies, near copies and benchmark text, and tokenize.
 
-Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark`` tables, and
-all but the last return the rows that they keep, unchanged. To run them all::
+Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the labelled ``documents`` and the
+``benchmark``, and all but the last return the rows that they keep, unchanged. To run them all::
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -20,8 +20,8 @@ from tripleshard.session import submitted_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the compression classifier finds at least as likely good as bad; all, if none is labelled."""
-    return quality_model(docs, sf_dir).keep_good(docs)
+    """The rows that the compression classifier finds at least as likely good as bad; all, without labels."""
+    return quality_model(spark, sf_dir).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
