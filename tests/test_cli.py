@@ -3,7 +3,7 @@
 import pytest
 
 from tests.brute_force import Graph, Split
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, table
 from tests.made_up_data import CHAIN, CHAIN_SCHEMA, as_lines, iri, link
 from tripleshard.cli import main
 from tripleshard.sources.ntriples import read_ntriples
@@ -40,6 +40,16 @@ def test_a_store_is_written_exported_and_audited(spark, run, tmp_path):
         run(audit)
 
 
+def test_partition_by_given_fragments(spark, run, tmp_path):
+    table(spark, CHAIN).write.parquet(f"{tmp_path}/triples")
+    plan = table(spark, [(7, *link("A", "A"))], "partition_id long, src string, p string, dst string")
+    plan.write.parquet(f"{tmp_path}/plan")
+    given = "partition --fragments ~/plan --dataset chain --base ~ --instances ~/triples --format parquet"
+    assert "|7|1|1|6|6|2|" in run(given)
+    with pytest.raises(SystemExit, match="take the place"):
+        run(f"{given} -k 2")
+
+
 def test_validate(spark, run, tmp_path):
     assert "|too_few_fields|1|" in run("validate --instances ~/instances.nt --output ~/checked")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/checked/triples"), CHAIN)
@@ -53,3 +63,7 @@ def test_query(spark, run, odd_dir, odd, tmp_path):
     assert "|cls|n_instances|" in run(f"query class_counts --data {odd_dir}")
     run(f"query class_counts --data {odd_dir} --output ~/counts")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), odd.class_counts())
+    run(f"query class_index_io --data {odd_dir} --keep ~/kept")
+    assert any(tmp_path.glob("kept/class_index/*.csv"))
+    with pytest.raises(SystemExit, match="nothing to keep"):
+        run(f"query class_counts --data {odd_dir} --keep ~/kept")

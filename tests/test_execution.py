@@ -1,6 +1,8 @@
 """Measured tables, size-checked joins under skew, and numbering."""
 
+import time
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,7 +13,7 @@ from tripleshard.execution import files
 from tripleshard.execution.concurrency import computed_once, concurrently
 from tripleshard.execution.joins import lookup, matching, without
 from tripleshard.execution.numbering import with_dense_ids, with_rank
-from tripleshard.execution.scratch import materialize, shared_folder, spill
+from tripleshard.execution.scratch import freeing_shuffles, materialize, scratch_folder, shared_folder, spill
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
 
 SHUFFLED = NO_BROADCAST | {
@@ -46,6 +48,49 @@ def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
     assert not files.exists(spark, spilled.path)
 
 
+def test_a_scratch_folder_goes_even_if_its_block_fails(spark):
+    with pytest.raises(InterruptedError), scratch_folder(spark, "work") as path:
+        files.write_text(spark, f"{path}/file", "")
+        raise InterruptedError
+    assert not files.exists(spark, path)
+
+
+def test_shuffle_files_can_be_freed_as_each_step_ends(spark):
+    local_folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in local_folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    with freeing_shuffles(spark):
+        stored = materialize(spark.range(100).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before and stored.df.count() == 100
+
+
+def test_a_listing_keeps_awkward_names(spark, tmp_path):
+    folder, names = tmp_path / "a, b", ["a,b", "c d", "p_key=é", "{x}"]
+    folder.mkdir()
+    assert files.children(spark, str(folder)) == files.children(spark, f"{folder}/missing") == []
+    for name in names:
+        (folder / name).mkdir()
+    assert files.children(spark, str(folder)) == names
+
+
+def test_a_small_heap_lowers_only_the_default_broadcast_limit(spark, monkeypatch):
+    monkeypatch.setattr("tripleshard.execution.settings._heap_bytes", lambda _: 640 << 20)
+    assert BROADCAST_BYTES.of(spark) == 10 << 20
+    with configured(spark, {BROADCAST_BYTES.key: 1 << 30}):
+        assert BROADCAST_BYTES.of(spark) == 1 << 30
+
+
+def test_an_always_shuffled_table_is_not_broadcast(spark, facts):
+    keys = materialize(spark.range(100)).always_shuffled().select(key="id")
+    assert "Broadcast" not in executed_plan(lookup(facts, keys, "key"))
+
+
 def test_the_folder_that_the_session_names_wins_over_one_in_use(spark, tmp_path, monkeypatch):
     shared_folder(spark)
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: str(tmp_path))

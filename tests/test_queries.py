@@ -79,6 +79,13 @@ def test_query_matches_brute_force_on_odd_rows(spark, odd_dir, odd, tmp_path, qu
         check_result(query.__name__, query(spark, odd_dir), odd)
 
 
+@pytest.mark.parametrize("query", [placement.class_index_io, placement.write_partitions])
+def test_a_query_that_replaces_its_output_leaves_the_rest_of_the_folder(spark, odd_dir, tmp_path, query):
+    (tmp_path / "notes.txt").write_text("kept")
+    query(spark, odd_dir, str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_a_long_search_frees_its_tables(spark, odd_dir, odd):
     with configured(spark, {BROADCAST_BYTES.key: 2000}), leaving_no_scratch(spark):
         check_result("landmark_paths", entities.landmark_paths(spark, odd_dir), odd)

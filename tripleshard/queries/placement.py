@@ -17,7 +17,6 @@ from tripleshard.queries.inputs import (
     plan_router,
     with_graph,
 )
-from tripleshard.sources.layout import Layout
 from tripleshard.sources.ntriples import export_ntriples, parse_lines
 from tripleshard.sources.store import PartitionStore
 from tripleshard.sources.tables import read_table
@@ -44,7 +43,7 @@ def class_index_io(spark: SparkSession, data_dir: str, output: str | None = None
 
     Returns (cls, partition_ids), with the ids in ascending order.
     """
-    path = output or scratch_path(spark, "class-index")
+    path = f"{output or scratch_path(spark, 'store')}/class_index"
     write_class_index(plan_index(spark, data_dir), path)
     return read_class_index(spark, path)
 
@@ -161,7 +160,7 @@ def write_partitions(spark: SparkSession, data_dir: str, output: str | None = No
 
     Returns (partition_id, s, p, o). This layout takes predicates of any length.
     """
-    layout = Layout(spark, output or scratch_path(spark, "partitions"), by_predicate=False)
+    layout = PartitionStore(spark, output or scratch_path(spark, "store"), by_predicate=False).partitions
     layout.write(copies(plan_router(spark, data_dir, PROPOSED_PLAN).triples()))
     return layout.read()
 
@@ -202,7 +201,7 @@ def write_predicate_partitions(spark: SparkSession, data_dir: str, output: str |
     Returns (partition_id, p_key, s, p, o), where ``p_key`` names the predicate's folder. Predicates too long for
     such a name are left out.
     """
-    layout = Layout(spark, output or scratch_path(spark, "partitions"))
+    layout = PartitionStore(spark, output or scratch_path(spark, "store")).partitions
     layout.write(place_triples(spark, data_dir))
     return layout.read()
 
