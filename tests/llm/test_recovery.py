@@ -25,11 +25,11 @@ def losing_all_shuffle_files_after_each_step(spark, monkeypatch):
         yield
 
 
-def test_exact_dedup(spark):
+def test_finding_copies(spark):
     rows = test_exact_dedup.ROWS
     assert_same_rows(find_copies(table(spark, rows, DOCS)), [row[:5] for row in test_exact_dedup.brute_force(rows)])
 
 
-def test_line_dedup(spark):
+def test_removing_lines(spark):
     rows = test_line_dedup.documents_of(test_line_dedup.mutated_lines(4, 60))
     assert_same_rows(remove_repeated_lines(table(spark, rows, DOCS)), test_line_dedup.brute_force(rows))
