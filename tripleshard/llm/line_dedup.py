@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import HotKeys, lookup, matching, sized, without
 from tripleshard.execution.scratch import Measured, freeing_shuffles, materialize, spill
+from tripleshard.execution.settings import HOT_KEY_ROWS, shuffle_partitions
 from tripleshard.llm.batches import as_list, share, text_slices, whole_groups
 from tripleshard.llm.documents import RepeatedDocuments, keyed_texts
 from tripleshard.llm.set_filters import (
@@ -138,10 +139,10 @@ def _lines_with_earlier_match(
     postings = postings.selectExpr("token", "line", "size", "skipped + place AS position", "low", "high")
     long_lists = HotKeys(postings.select("token"))
 
-    # At first a long list is simply dealt into shares, and its lines stay open unless their own share settles them.
-    members = _in_shares(postings, long_lists)
-    tiles = members.withColumns({"tile": F.col("share"), "probes": F.lit(True)})
-    open_lines = members.where("n_shares > 1" if long_lists.found else "false").select("line")
+    # At first a long list is simply dealt into tiles, and its lines stay open unless their own tile settles them.
+    marked = long_lists.mark(postings, ["token"])
+    tiles = marked.selectExpr("*", "pmod(hash(line), coalesce(_n_salts, 1)) AS tile", "true AS probes")
+    open_lines = marked.where("_n_salts IS NOT NULL" if long_lists.found else "false").select("line")
     matched, wanted = sets.df.select("line").limit(0), 1
     while True:
         candidates = materialize(_candidates(tiles, threshold, wanted))
@@ -152,39 +153,39 @@ def _lines_with_earlier_match(
         logger.info("%d candidates settled %d lines, and %d are open", candidates.rows, settled.rows, open_lines.rows)
         if not open_lines.rows:
             return matched
-        tiles = _probes_against_lists(materialize(matching(postings, open_lines)).df, members, long_lists, threshold)
+        probes = materialize(matching(postings, open_lines).select(postings.columns)).df
+        tiles = _in_tiles(probes, _within_reach(postings, long_lists, probes, threshold))
         open_lines, wanted = open_lines.df.limit(0), wanted * _WIDENING
 
 
-def _in_shares(postings: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add the ``n_shares`` into which a posting's list is dealt, and its own ``share``."""
-    marked = hot.mark(postings, ["token"]).withColumn("n_shares", F.expr("coalesce(_n_salts, 1)")).drop("_n_salts")
-    return marked.withColumn("share", F.expr("pmod(hash(line), n_shares)"))
-
-
-def _probes_against_lists(probes: DataFrame, members: DataFrame, long_lists: HotKeys, threshold: Fraction) -> DataFrame:
-    """Tiles in which each share of a token's probes meets each share of its list.
-
-    The length and positional filters are applied first to the token's probes as a whole, so that little of a
-    list is shuffled again.
-    """
-    many_probes, least = HotKeys(probes.select("token")), float(threshold)
+def _within_reach(postings: DataFrame, long_lists: HotKeys, probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that pass the length and positional filters for their token's probes as a whole."""
     reach = probes.groupBy("token").agg(
         F.max("line").alias("latest"), F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
+    least = float(threshold)
     fits = F.col("size").between(F.floor(F.col("smallest") * least), F.ceil(F.col("largest") / least))
     has_enough_left = F.expr("size - position") >= F.floor(F.expr("size + smallest") * least / (1 + least))
-    members = lookup(members, reach, "token", hot=long_lists).where(F.expr("line < latest") & fits & has_enough_left)
-    members = members.drop("latest", "smallest", "largest")
+    reached = lookup(postings, reach, "token", hot=long_lists)
+    return reached.where(F.expr("line < latest") & fits & has_enough_left).select(postings.columns)
+
 
-    def copies(rows: DataFrame, opposite: HotKeys, tile: str, probing: bool) -> DataFrame:
-        every_share = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-        rows = opposite.mark(rows, ["token"]).withColumn("other", every_share)
-        return rows.withColumns({"tile": F.expr(tile), "probes": F.lit(probing)})
+def _in_tiles(probes: DataFrame, members: DataFrame) -> DataFrame:
+    """Cut a token's probes and its list into shares, so that each pair of shares meets in one ``tile``.
 
-    return copies(members, many_probes, "xxhash64(share, other)", False).unionByName(
-        copies(_in_shares(probes, many_probes), long_lists, "xxhash64(other, share)", True)
+    A list is cut down to a task's even load, but no finer than its probes, which are copied to every share.
+    """
+    spark = probes.sparkSession
+    rows = materialize(probes.withColumn("probes", F.lit(True)).union(members.withColumn("probes", F.lit(False))))
+    most, even = HOT_KEY_ROWS.of(spark), rows.rows // shuffle_partitions(spark) + 1
+    shares = rows.df.groupBy("token").agg(
+        F.expr(f"ceil(count_if(probes) / {most}) AS across"),
+        F.expr(f"ceil(count_if(NOT probes) / least(greatest(count_if(probes), {even}), {most})) AS down"),
     )
+    cut = lookup(rows.df, shares.where("across * down > 1"), "token", "left").fillna(1, ["across", "down"])
+    own = "pmod(hash(line), if(probes, across, down))"
+    copies = cut.withColumn("other", F.expr("explode(sequence(0, if(probes, down, across) - 1))"))
+    return copies.withColumn("tile", F.expr(f"if(probes, other * across + {own}, {own} * across + other)"))
 
 
 def _candidates(tiles: DataFrame, threshold: Fraction, wanted: int) -> DataFrame:
