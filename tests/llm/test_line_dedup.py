@@ -58,11 +58,11 @@ def test_odd_rows_and_lines_near_the_threshold(spark, either_join):
 def test_a_match_behind_many_false_candidates_is_found(spark, monkeypatch):
     rng, common = random.Random(3), [f"c{number}" for number in range(1500)]
     rare = [f"r{number}" for number in range(250)]
-    near_misses = [rare + rng.sample(common, 750) for _ in range(12)]
-    rows = list(enumerate(" ".join(line) for line in [*near_misses, near_misses[-1] + ["extra"], common * 20]))
+    near_misses = [rare + rng.sample(common, 750) for _ in range(90)]
+    rows = list(enumerate(" ".join(line) for line in [*near_misses, near_misses[-1] + ["extra"], common * 100]))
     monkeypatch.setattr(line_dedup, "_WIDENING", 4)
     expected = brute_force(rows)
-    assert [row[0] for row in expected if row[3]] == [12]
+    assert [row[0] for row in expected if row[3]] == [90]
     assert_same_rows(remove_repeated_lines(table(spark, rows, DOCS)), expected)
 
 

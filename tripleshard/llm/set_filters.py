@@ -19,6 +19,11 @@ _RARITY_BITS = 8
 _RARITY_STEPS = 6
 _PAIRS_AT_ONCE = 1 << 17
 
+# Unrelated sets differ in about 64 bits of their bitmaps, which very long lines are allowed. A candidate that
+# differs in more than this many is seldom a match, and counts as only a fraction of one.
+_DOUBTFUL_BITS = 44
+_DOUBTFUL_WORTH = 1 / 16
+
 
 def rarity_codes(counts: np.ndarray) -> np.ndarray:
     """A byte that ascends with a count, in several steps for each doubling."""
@@ -88,7 +93,7 @@ def earlier_candidates(postings: dict[str, np.ndarray], threshold: Fraction, wan
     cursor = np.searchsorted(keys, lists + _at_least(threshold, size[probes]))
     end = np.searchsorted(keys, lists + np.minimum(largest, 2**31), "right")
 
-    n_found, pairs = np.zeros(probes.size, np.int64), [np.empty((2, 0), np.int64)]
+    n_found, pairs = np.zeros(probes.size), [np.empty((2, 0), np.int64)]
     searching, stretch = np.flatnonzero(cursor < end), 32
     while searching.size:
         widths = np.minimum(end[searching] - cursor[searching], stretch)
@@ -103,8 +108,10 @@ def earlier_candidates(postings: dict[str, np.ndarray], threshold: Fraction, wan
             differing = _bits_set(low[own] ^ low[other]) + _bits_set(high[own] ^ high[other])
             passed = np.flatnonzero((rest[other] >= overlap) & (differing <= total - 2 * overlap))
             owner, other = owner[passed], other[passed]
-            taken = n_found[owner] + np.arange(owner.size) - np.searchsorted(owner, owner) < wanted
-            np.add.at(n_found, owner, 1)
+            worth = np.where(differing[passed] > _DOUBTFUL_BITS, _DOUBTFUL_WORTH, 1)
+            worth_before = np.cumsum(worth) - worth
+            taken = n_found[owner] + worth_before - worth_before[np.searchsorted(owner, owner)] < wanted
+            np.add.at(n_found, owner, worth)
             pairs.append(np.stack([owner[taken], other[taken]]))
         cursor[searching] += widths
         searching = searching[(cursor[searching] < end[searching]) & (n_found[searching] < wanted)]
