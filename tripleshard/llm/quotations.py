@@ -10,6 +10,10 @@ _ATTRIBUTION = r"(?md)^(>*+)[ \t]*+(?:On .*wrote|\S++ wrote):[ \t]*+\n(?:\1[ \t]
 _QUOTED_LINES = r"(?md)^>.*+(?:\n[ \t]*+$)*+\n?"
 _PARAGRAPH = r"(?md)^(>*+)[ \t]*+\S.*+(?:\n\1(?!>)[ \t]*+\S.*+)*+"
 
+# Both begin with a plain character, which lets the search skip ahead. Single spaces are left as they are.
+_UNEVEN_GAP = r"(?U)\s(?<! (?=\S))\s*+(?:(?<=\n)>++\s*+)?+"
+_SENTENCE_GAP = " (?<=[.!?] )"
+
 
 def tidied(text: Column) -> Column:
     """The message with plain line feeds, markers without gaps, and no "On ... wrote:" before its quotes."""
@@ -29,11 +33,11 @@ def passages(tidy: Column) -> Column:
     """
 
     def sentences(paragraph: Column) -> Column:
-        words = F.trim(F.lower(F.regexp_replace(paragraph, r"(?U)^>++\s*+|\s++(?:(?<=\n)>++\s*+)?+", " ")))
+        words = F.trim(F.lower(F.regexp_replace(F.concat(F.lit("\n"), paragraph), _UNEVEN_GAP, " ")))
         return let(
             F.length(F.regexp_extract(paragraph, "^>*+", 0)),
             lambda level: F.transform(
-                F.split(words, "(?<=[.!?]) "),
+                F.split(words, _SENTENCE_GAP),
                 lambda sentence: F.struct(
                     level.alias("level"),
                     F.xxhash64(sentence).alias("passage"),
