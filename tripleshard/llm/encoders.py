@@ -17,9 +17,9 @@ from tripleshard.llm.batches import WHITE_SPACE, as_list, offsets_of, split_word
 TOKEN_IDS = pa.list_(pa.int32())
 
 # Encoders are given larger slices than usual, because each slice costs one pass over the cache.
-ENCODER_SLICE_BYTES = 6 << 20
+ENCODER_SLICE_BYTES = 3 << 20
 
-_CACHE_BYTES = 56 << 20
+_CACHE_BYTES = 40 << 20
 
 _STOPS = ".,;:!?"
 
@@ -85,6 +85,7 @@ class TextEncoder(ABC):
         cache = pa.concat_batches([pa.record_batch({"word": words, "ids": ids}), self._cache.filter(places.is_null())])
         sizes = pc.binary_length(cache["word"]).to_numpy() + 4 * cache["ids"].value_lengths().to_numpy() + 8
         self._cache = cache[: int(np.searchsorted(np.cumsum(sizes), _CACHE_BYTES))]
+        pa.default_memory_pool().release_unused()
         return ids
 
 
