@@ -21,7 +21,7 @@ BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{line}</p>" for line in ARTICLE[1
 LINKS = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in ("Home", "News", "About us", "Contact"))
 OTHER = [prose(10 + number, 25) for number in range(5)]
 
-# Layouts written by hand for the test, unlike any that the model is trained on.
+# Layouts written by hand for the test.
 LAYOUTS = {
     "semantic": f"""<header><h2>Site</h2><nav><ul>{LINKS}</ul></nav></header><main><article>{BODY}
         <section id="comments"><h3>2 comments</h3><article><p>{OTHER[0]}</p></article></section></article>
@@ -39,6 +39,17 @@ LAYOUTS = {
     "interrupted": f"""<article>{BODY.replace("<p>Short", f'<div class="ad-slot">{OTHER[0]}</div><p>Short')}
         <form><p>Get our letter every week.</p><input><button>Join</button></form></article>""",
     "plain": BODY,
+    "divs": f"""<div><div>{OTHER[0]}</div><button>OK</button></div><div><ul>{LINKS}</ul></div>
+        <div>{BODY.replace("p>", "div>")}</div><div><ul>{LINKS}</ul>&copy; Somebody</div>""",
+    "sections": f"""<nav>{LINKS}</nav><div>{BODY.replace("<p>", "<section><p>").replace("</p>", "</p></section>")}</div>
+        <div id="comments"><p>{OTHER[0]}</p></div><footer>{OTHER[1]}</footer>""",
+    "line_breaks": f"""<table><tr><td>{LINKS}</td><td><h1>{ARTICLE[0]}</h1>{"<br><br>".join(ARTICLE[1:])}</td></tr>
+        </table><center>&copy; Somebody</center>""",
+    "long_comments": f"""<article><header>{BODY.replace("</h1>", "</h1></header>")}
+        <ul class="related">{LINKS}</ul></article>
+        <section><h2>Comments</h2>{"".join(f"<div><b>Sam</b><p>{text * 4}</p></div>" for text in OTHER)}</section>""",
+    "unnamed_comments": f"""<div class="a">{LINKS}</div><div class="b">{BODY}</div><div class="c"><h3>Comments</h3>
+        {"".join(f"<div><span>Sam said:</span><p>{text}</p></div>" for text in OTHER[:3])}</div>""",
 }
 
 

@@ -62,10 +62,12 @@ FEATURES = [
     *(f"words {step}" for step in range(len(_WORD_STEPS) + 1)),
     *(f"links {step}" for step in range(len(_LINK_STEPS) + 1)),
     *("sentence", "copyright", "repeats title", "fullest container", "under fullest", "around fullest", "after h1"),
-    "in furniture",
+    *("in furniture", "outside named article"),
 ]
 BIT = {name: 1 << number for number, name in enumerate(FEATURES)}
 
+_NAMED_ARTICLE = BIT["in article"] | BIT["in main"] | BIT["in .content"]
+
 # One feature for all regions around the article, so that what is learned of common ones carries over to rare ones.
 _FURNITURE = sum(BIT[f"nearest {name}"] for name in _REGIONS if name not in ("article", "main", ".content"))
 
@@ -79,12 +81,22 @@ class Block(NamedTuple):
 
 @dataclass(slots=True)
 class _Container:
-    """An element that groups paragraphs. It spans the blocks from ``first`` to before ``end``."""
+    """An element that groups paragraphs. It spans the blocks from ``first`` to before ``end``.
+
+    A nameless division knows its ``parent``, since around a single block it is only a paragraph itself.
+    """
 
     first: int
+    parent: "_Container | None" = None
     end: float = float("inf")
     plain_chars: int = 0
 
+    def grouping(self) -> "_Container":
+        container = self
+        while container.parent and container.end - container.first == 1:
+            container = container.parent
+        return container
+
 
 class _Open(NamedTuple):
     tag: str
@@ -103,10 +115,14 @@ def leaf_blocks(html: str) -> list[Block]:
     if not reader.found:
         return []
 
-    fullest = max((container for *_, container in reader.found), key=lambda container: container.plain_chars)
+    containers = [container.grouping() for *_, container in reader.found]
+    for (*_, own), container in zip(reader.found, containers):
+        container.plain_chars += own.plain_chars * (own is not container)
+    fullest = max(containers, key=lambda container: container.plain_chars)
+    names_article = any(features & _NAMED_ARTICLE for _, features, _ in reader.found)
     title = " ".join("".join(reader.title).split())
     blocks, previous, seen = [], None, 0
-    for number, (text, features, container) in enumerate(reader.found):
+    for number, ((text, features, _), container) in enumerate(zip(reader.found, containers)):
         if container is fullest:
             features |= BIT["fullest container"]
         elif fullest.first <= number < fullest.end:
@@ -115,6 +131,8 @@ def leaf_blocks(html: str) -> list[Block]:
             features |= BIT["around fullest"]
         if 2 * len(text) >= len(title) and text in title:
             features |= BIT["repeats title"]
+        if names_article and not features & _NAMED_ARTICLE:
+            features |= BIT["outside named article"]
         if seen & BIT["in h1"]:
             features |= BIT["after h1"]
         blocks.append(Block(text, features, container is previous))
@@ -188,12 +206,13 @@ class _BlockReader(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
         _, ancestors, nearest_region, container, shown = self._open[-1]
+        hint = _hint(attributes) if attributes and tag in _BREAKS else ""
         if tag in _BREAKS:
-            for name in (tag, _hint(attributes)) if attributes else (tag,):
+            for name in (tag, hint):
                 ancestors |= BIT.get(f"in {name}", 0)
                 nearest_region = BIT.get(f"nearest {name}", nearest_region)
         if tag in _CONTAINERS:
-            container = _Container(len(self.found))
+            container = _Container(len(self.found), container if tag in ("div", "section") and not hint else None)
         hidden = tag in _UNSHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(_Open(tag, ancestors, nearest_region, container, shown and not hidden))

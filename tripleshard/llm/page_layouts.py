@@ -6,6 +6,7 @@ construction: with semantic elements, with telling class names, or with neither.
 """
 
 import random
+import re
 from html import escape
 from itertools import count, islice
 
@@ -18,6 +19,7 @@ _FURNITURE = sum(
     for name in "aside button dialog footer form nav .advert .comments .footer .menu .notice .sharing .sidebar".split()
 )
 
+_ONE_ELEMENT = re.compile(r"<(p|ul)>(?:(?!</\1>).)*</\1>")
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "footer": "footer", "header": "header", "comments": "section"}
 
 
@@ -40,18 +42,23 @@ class RandomLayout:
         self._random = random.Random(seed)
         self._words = (words[place % len(words)] for place in count(self._random.randrange(len(words))))
         self._style = self._random.choice(["semantic", "named", "named", "bare"])
+        self._paragraph_tag = self._random.choice(["p"] * 8 + ["div", "section"])
         self._main_lines: list[str] = []
 
         headline = self._phrase(2, 10)
         centre = self._content(headline) + self._some(0.3, self._sharing, self._advert, self._sidebar, self._comments)
         if self._chance(0.5):
             centre = f"<main>{centre}</main>" if self._style == "semantic" else self._box("content", centre)
+        # Some sites mark their article, but nothing around it.
+        if self._chance(0.2):
+            self._style = "bare"
         columns = [self._some(0.3, self._sidebar), centre, self._some(0.4, self._sidebar, self._comments)]
-        if self._style != "semantic" and self._chance(0.2):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
-        body = top + "".join(columns) + self._some(0.2, self._form) + self._some(0.85, self._footer)
-        body += self._some(0.2, self._notice)
+        bottom = self._some(0.2, self._form) + self._some(0.85, self._footer) + self._some(0.2, self._notice)
+        body = top + "".join(columns) + bottom
+        if self._style != "semantic" and self._chance(0.2):
+            bottom = bottom if self._chance(0.6) else f"&copy; {escape(self._phrase(1, 12))}"
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         wrapper = self._random.choice(["", "", "", "", "<div>", "<div>", "<form>", '<div class="page with-sidebar">'])
         title = self._random.choice([headline, f"{headline} | {self._phrase(1, 2)}", self._phrase(1, 4)])
         self.html = f"<html><head><title>{escape(title)}</title></head><body>{wrapper}{body}</body></html>"
@@ -67,7 +74,8 @@ class RandomLayout:
         body = parts[0]() + "".join(self._random.choice(parts)() for _ in range(self._size(1, 20) - 1))
         if self._chance(0.35):
             body = self._box("content", body)
-        ending = self._some(0.12 * (self._style != "bare"), self._sharing, self._footer, self._comments, self._menu)
+        endings = (self._sharing, self._sidebar, self._footer, self._comments, self._menu)
+        ending = self._some(0.12 * (self._style != "bare"), *endings)
         if self._style != "semantic":
             return self._box("content", heading + body + ending) if self._chance(0.9) else heading + body
         return "<{0}>{1}</{0}>".format(self._random.choice(["article", "article", "main"]), heading + body + ending)
@@ -84,7 +92,8 @@ class RandomLayout:
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _paragraph(self) -> str:
-        return self._main_block("div" if self._chance(0.04) else "p", self._prose())
+        paragraph = self._main_block("div" if self._paragraph_tag == "div" else "p", self._prose())
+        return f"<section>{paragraph}</section>" if self._paragraph_tag == "section" else paragraph
 
     def _subheading(self) -> str:
         section = self._main_block(self._random.choice(["h2", "h3", "h4"]), self._phrase(1, 8)) + self._paragraph()
@@ -161,7 +170,7 @@ class RandomLayout:
         tag = _SEMANTIC_TAGS.get(part, "div") if self._style == "semantic" else "div"
         named = self._style != "bare" and (tag in ("div", "section") or self._chance(0.3))
         name = self._random.choice(HINT_WORDS[part].split()) if named else "box"
-        if named and part in ("advert", "menu", "sharing") and inner.startswith(("<p>", "<ul>")) and self._chance(0.4):
+        if named and part != "content" and _ONE_ELEMENT.fullmatch(inner) and self._chance(0.4):
             return inner.replace(">", f' class="{name}">', 1)
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
