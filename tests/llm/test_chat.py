@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from tests.helpers import assert_same_rows, plain_rows, table
+from tests.helpers import NO_BROADCAST, assert_same_rows, configured, leaving_no_scratch, plain_rows, table, work_done
 from tests.llm.corpus import SCHEMAS, docs_table, prose
 from tripleshard.llm.chat import format_chats, link_quotations
 from tripleshard.llm.reply_order import depth_first
@@ -92,5 +92,17 @@ def test_the_order_of_deep_wide_and_random_trees(spark, either_join):
     assert_same_rows(depth_first(table(spark, enumerate(parents), "message bigint, parent bigint")).df, expected)
 
 
+def test_one_deep_tree_does_not_keep_the_small_ones_in_the_joins(spark):
+    pairs = [(message, message - 1 if message % 2 else None) for message in range(100, 20_100)]
+    chain = [(0, None), *((message, message - 1) for message in range(1, 100))]
+    shuffled = []
+    for depth in (5, 100):
+        forest = table(spark, chain[:depth] + pairs, "message bigint, parent bigint")
+        with configured(spark, NO_BROADCAST), leaving_no_scratch(spark), work_done(spark) as work:
+            assert depth_first(forest).rows == depth + len(pairs)
+        shuffled.append(work["rows_shuffled"])
+    assert shuffled[1] < 1.05 * shuffled[0]
+
+
 def test_an_empty_table(spark):
     assert format_chats(link_quotations(table(spark, [], MESSAGES))).collect() == []

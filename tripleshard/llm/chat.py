@@ -10,9 +10,9 @@ All of it is Spark's own functions. Links and order are worked out on hashes and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup, sized
+from tripleshard.execution.joins import HotKeys, lookup, sized
 from tripleshard.execution.numbering import with_dense_ids
-from tripleshard.execution.scratch import Measured, materialize, spill
+from tripleshard.execution.scratch import Measured, freeing_shuffles, materialize, spill
 from tripleshard.llm.documents import text_of
 from tripleshard.llm.quotations import own_text, passages, tidied
 from tripleshard.llm.reply_order import depth_first
@@ -46,21 +46,15 @@ def link_quotations(
         F.xxhash64(text_of(text_col)).alias("text_hash"),
         tidied(text_of(text_col)).alias("tidy"),
     )
-    tidy = F.col("tidy")
-    parts = {"content": own_text(tidy), "passages": passages(tidy), "row": F.monotonically_increasing_id()}
-    parsed = spill(rows.withColumns(parts).drop("tidy"))
-
-    distinct = parsed.df.groupBy("scope", "sent", "role", "text_hash").agg(
-        F.min("row").alias("row"), F.count("*").alias("n_copies")
+    rows = rows.withColumns({"content": own_text(F.col("tidy")), "passages": passages(F.col("tidy"))}).selectExpr(
+        *("scope", "sent", "role", "text_hash", "content"),
+        "filter(passages, it -> it.level = 0).passage AS written",
+        "filter(passages, it -> it.level > 0) AS quoted",
+        "monotonically_increasing_id() AS row",
     )
-    ordered = distinct.orderBy("scope", F.col("sent").asc_nulls_last(), "role", "text_hash")
-    numbers = with_dense_ids(ordered.select("row", "sent", "n_copies"))
-    sentences = parsed.df.join(sized(numbers.select("row", message="id")), "row")
-    links = _links(sentences.select("message", F.xxhash64("scope").alias("scope"), F.inline("passages")))
-
-    forest = numbers.df.selectExpr("id AS message", "row", "n_copies").join(sized(links), "message", "left")
-    places = forest.join(sized(depth_first(forest.select("message", "parent"))), "message")
-    places = lookup(places, numbers.select(parent="id", reply_to="sent"), "parent", "left")
+    with freeing_shuffles(messages.sparkSession):
+        parsed = spill(rows)
+        places = _places(parsed.df)
     return parsed.df.join(sized(places), "row").selectExpr(
         "scope",
         "root AS conversation",
@@ -86,10 +80,29 @@ def format_chats(linked: DataFrame, *, template: str = CHAT_ML, part_messages: i
     return parts.withColumn("chat", F.array_join(turns, ""))
 
 
-def _links(sentences: DataFrame) -> Measured:
-    """(message, parent, quote_level) from rows (message, scope, level, passage, length)."""
-    originals = spill(sentences.where("level = 0").groupBy("scope", "passage").agg(F.min("message").alias("parent")))
-    quoted = lookup(sentences.where("level > 0"), originals, ["scope", "passage"]).where("parent < message")
+def _places(parsed: DataFrame) -> Measured:
+    """Where in its conversation each distinct message stands, under the first ``row`` that has it."""
+    distinct = parsed.groupBy("scope", "sent", "role", "text_hash").agg(
+        F.min("row").alias("row"), F.count("*").alias("n_copies")
+    )
+    ordered = distinct.orderBy("scope", F.col("sent").asc_nulls_last(), "role", "text_hash")
+    numbers = with_dense_ids(ordered.select("row", "sent", "n_copies"))
+    links = _links(parsed.withColumn("scope", F.xxhash64("scope")), numbers.select("row", message="id"))
+
+    forest = numbers.df.selectExpr("id AS message", "row", "n_copies").join(sized(links), "message", "left")
+    places = forest.join(sized(depth_first(forest.select("message", "parent"))), "message")
+    parents = numbers.select(parent="id", reply_to="sent")
+    return materialize(lookup(places, parents, "parent", "left", hot=HotKeys(forest.select("parent"))))
+
+
+def _links(parsed: DataFrame, numbers: Measured) -> Measured:
+    """(message, parent, quote_level). Each side of the join reads and shuffles only its own kind of sentence."""
+    key, numbered = ["scope", "passage"], parsed.join(sized(numbers), "row")
+    written = numbered.selectExpr("message", "scope", "explode(written) AS passage")
+    originals = spill(written.groupBy(key).agg(F.min("message").alias("parent")))
+    much_quoted = HotKeys(parsed.select("scope", F.inline("quoted")).select(key))
+    quoted = numbered.select("message", "scope", F.inline("quoted"))
+    quoted = lookup(quoted, originals, key, hot=much_quoted).where("parent < message")
     votes = quoted.groupBy("message", "level", "parent").agg(F.sum("length").alias("length"))
     best = F.max(F.struct((-F.col("level")).alias("shallowness"), "length", "parent")).alias("best")
     links = votes.groupBy("message").agg(best).selectExpr("message", "best.parent", "-best.shallowness AS quote_level")

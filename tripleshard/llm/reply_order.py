@@ -2,13 +2,14 @@
 
 A walk around a tree enters and leaves each message once, and each step of it has one step before it. That list
 is ranked by pointer doubling (R. Tarjan and U. Vishkin, 1985), in a number of joins that is logarithmic in the
-size of the largest tree. No step is pointed to twice, so none of those joins has a hot key.
+size of the largest tree. No step is pointed to twice, so none of those joins has a hot key. A ranked step retires
+once nothing points to it, so each tree takes part only in as many joins as its own size calls for.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import sized
+from tripleshard.execution.joins import sized, union_all
 from tripleshard.execution.numbering import with_dense_ids
 from tripleshard.execution.scratch import Measured, materialize, spill
 
@@ -18,19 +19,35 @@ def depth_first(forest: DataFrame) -> Measured:
 
     Messages are numbers from 0, and replies to one message follow in that order. Roots have position and depth 0.
     """
-    unfinished = F.count("back")
-    steps = spill(_walk(forest), unfinished=unfinished)
-    while steps.observed["unfinished"]:
-        before = steps.select(back="step", further="back", entered="position", descended="depth", origin="root")
-        doubled = steps.df.where("back IS NOT NULL").join(sized(before), "back")
-        doubled = doubled.selectExpr("step", "further", "position + entered", "depth + descended", "origin")
-        shorter, steps = steps, spill(steps.df.where("back IS NULL").union(doubled), unfinished=unfinished)
-        shorter.release()
-    order = materialize(steps.df.where("step >= 0").selectExpr("step AS message", "root", "position", "depth"))
-    steps.release()
+    unranked = F.expr("count_if(step >= 0 AND back IS NOT NULL)")
+    passes = [spill(_walk(forest).withColumn("retired", F.lit(False)), unranked=unranked)]
+    while passes[-1].observed["unranked"]:
+        passes.append(spill(_doubled(passes[-1]), unranked=unranked))
+    ranked = union_all(*(steps.df.where("retired") for steps in passes[:-1]), passes[-1].df)
+    order = materialize(ranked.where("step >= 0").selectExpr("step AS message", "root", "position", "depth"))
+    for steps in passes:
+        steps.release()
     return order
 
 
+def _doubled(steps: Measured) -> DataFrame:
+    """Each step hands what it knows to the ``follower`` that points to it, and stays itself if it is ranked."""
+    followers = steps.where("back IS NOT NULL")
+    followers = followers.select(step="back", follower="step", entered="position", descended="depth")
+    return (
+        steps.df.where("NOT retired")
+        .join(sized(followers), "step", "left")
+        .selectExpr(
+            """stack(
+                2,
+                follower, back, position + entered, depth + descended, root, false,
+                if(back IS NULL, step, NULL), back, position, depth, root, follower IS NULL
+            ) AS (step, back, position, depth, root, retired)"""
+        )
+        .where("step >= 0 OR (step < 0 AND NOT retired)")
+    )
+
+
 def _walk(forest: DataFrame) -> DataFrame:
     """(step, back, position, depth, root), the last three being what is known since the step ``back``.
 
