@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.brute_force import by_predicate
-from tests.helpers import assert_same_rows, configured, table
+from tests.helpers import assert_same_rows, configured, table, work_done
 from tests.made_up_data import ODD_CLASSES, ODD_PREDICATES, iri
 from tripleshard.execution import files
 from tripleshard.execution.scratch import materialize
@@ -155,3 +155,15 @@ def test_a_growing_table_takes_each_key_once(spark, tmp_path):
     for _ in range(2):
         assert_same_rows(log.add(1, table(spark, [(1, "a"), (2, "a")], log.schema)), [(2, "a")])
     assert_same_rows(log.read(), [(1, "a"), (2, "a")])
+
+
+def test_a_growing_table_finds_repeats_in_folded_keys_and_skips_distant_ones(spark, tmp_path):
+    log = GrowingTable(spark, f"{tmp_path}/log", "shard int, key bigint", "shard", ["key"])
+    batches = [[(key % 2, key) for key in range(start, start + 100)] for start in range(0, 800, 100)] + [[]]
+    for batch, rows in enumerate(batches):
+        log.add(batch, table(spark, rows, log.schema))
+    with work_done(spark) as work:
+        log.add(9, table(spark, [(0, 800)], log.schema))
+    assert work["rows_read"] < 100
+    assert_same_rows(log.add(10, table(spark, [(1, 7), (0, 7), (0, 800)], log.schema)), [(0, 7)])
+    assert log.read().count() == 802

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import narrowed, sized
 from tripleshard.execution.scratch import Table, materialize
-from tripleshard.sources.batches import GrowingTable, MergedTable, summed_by
+from tripleshard.sources.batches import MergedTable, SeenKeys, summed_by
 from tripleshard.sources.tables import LOOKUP_SCHEMA
 from tripleshard.streaming.job import StreamJob
 
@@ -25,7 +25,7 @@ class LookupLoad(StreamJob):
     def __init__(self, homes: Table, path: str):
         self._homes = materialize(homes)
         super().__init__(self._homes.spark, path)
-        self._seen = GrowingTable(self.spark, f"{path}/seen", "day date, uri string", "day", ["uri"])
+        self._seen = SeenKeys(self.spark, f"{path}/seen", "day date, uri string")
         self._load = MergedTable(
             self.spark,
             f"{path}/load",
@@ -36,9 +36,11 @@ class LookupLoad(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         requests = rows.where("uri IS NOT NULL").selectExpr(_DAY, "uri").groupBy("day", "uri")
-        asked = materialize(requests.agg(F.count("*").alias("n_lookups"), F.expr("0L AS n_entities"))).df
-        first_seen = self._seen.add(batch, asked.select("day", "uri")).selectExpr("day", "uri", "0L", "1L")
-        touches = asked.union(first_seen).join(sized(narrowed(self._homes, asked.select("uri"))), "uri")
+        counts = requests.agg(F.count("*").alias("n_lookups"), F.expr("0L AS n_entities"))
+        asked = materialize(counts, days=F.expr("collect_set(string(day))"))
+        on_its_days = F.col("day").isin([F.lit(day).cast("date") for day in asked.observed["days"]])
+        first_seen = self._seen.first_seen(batch, asked, on_its_days).selectExpr("day", "uri", "0L", "1L")
+        touches = asked.df.union(first_seen).join(sized(narrowed(self._homes, asked.df.select("uri"))), "uri")
         touches = touches.selectExpr("day", "explode(homes) AS partition_id", "n_lookups", "n_entities")
         self._load.upsert(batch, self._load.fold(touches))
 
