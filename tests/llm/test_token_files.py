@@ -40,6 +40,15 @@ def test_odd_rows_come_back_in_order(spark, encoder, tokenizer, tmp_path, end_id
             assert tuple(tokens[offsets[number] : offsets[number + 1]]) == found[shard.doc_base + number][3]
 
 
+def test_the_repeats_of_one_row_are_spread_over_shards(spark, encoder, tmp_path):
+    docs = spark.range(4000, numPartitions=16).selectExpr("if(id % 10 = 0, id, 2001) AS doc_id", "'one' AS text")
+    with configured(spark, MANY_SHARDS):
+        dataset = TokenFiles.write(docs, str(tmp_path), encoder)
+    assert max(shard.n_docs for shard in dataset.manifest().collect()) < 1800
+    ids = sorted(doc_id for doc_id, _ in docs.collect())
+    assert_same_rows(dataset.read().select("start", "doc_id"), enumerate(ids))
+
+
 def test_checksums_of_the_sample(spark, tokenizer, sample_dir, tmp_path):
     expected, start = [], 0
     for doc_id, text in sorted(read_rows(sample_dir, "documents", "doc_id", "text")):

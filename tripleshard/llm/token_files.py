@@ -65,7 +65,9 @@ class TokenFiles:
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _write_shard(batches, folder, shared.value, width, end_id)
 
-        ordered = keyed_texts(docs, id_col, text_col).repartitionByRange("doc").sortWithinPartitions("doc")
+        # Ranges may end among the repeats of one document, so that those do not all fall to one task.
+        texts = keyed_texts(docs, id_col, text_col).withColumn("origin", F.spark_partition_id())
+        ordered = texts.repartitionByRange("doc", "origin").sortWithinPartitions("doc")
         ordered = ordered.select("doc.id", F.col("text").cast("binary"))
         id_type = ordered.schema["id"].dataType.simpleString()
         shards = ordered.mapInArrow(
