@@ -3,11 +3,13 @@
 import pytest
 
 from tests.helpers import NO_BROADCAST, assert_same_rows, configured, table
-from tests.llm import test_exact_dedup, test_line_dedup
-from tests.llm.corpus import DOCS
+from tests.llm import test_chat, test_exact_dedup, test_line_dedup
+from tests.llm.corpus import DOCS, prose
 from tripleshard.execution import scratch
+from tripleshard.llm.chat import link_quotations
 from tripleshard.llm.exact_dedup import find_copies
 from tripleshard.llm.line_dedup import remove_repeated_lines
+from tripleshard.llm.simhash import drop_near_copies
 
 
 @pytest.fixture(autouse=True)
@@ -33,3 +35,14 @@ def test_finding_copies(spark):
 def test_removing_lines(spark):
     rows = test_line_dedup.documents_of(test_line_dedup.mutated_lines(4, 60))
     assert_same_rows(remove_repeated_lines(table(spark, rows, DOCS)), test_line_dedup.brute_force(rows))
+
+
+def test_dropping_near_copies(spark):
+    originals = [(number, prose(number)) for number in range(10)]
+    copies = [(number + 10, text + " ") for number, text in originals]
+    assert_same_rows(drop_near_copies(table(spark, originals + copies, DOCS)), originals)
+
+
+def test_linking_quotations(spark):
+    linked = link_quotations(table(spark, test_chat.THREAD[:5], test_chat.MESSAGES))
+    assert_same_rows(linked.select("position", "sent"), enumerate([10, 20, 40, 30, 50]))
