@@ -188,6 +188,19 @@ def edited(triples, changes):
     return present
 
 
+def history(triples, changes):
+    """Compares the whole graph before and after each instant."""
+    present = set(complete(triples))
+    periods = defaultdict(list, {triple: [[None, None]] for triple in present})
+    for moment, made in sorted(grouped((change[5], change) for change in changes).items()):
+        before, present = present, edited(present, made)
+        for triple in before - present:
+            periods[triple][-1][1] = moment
+        for triple in present - before:
+            periods[triple].append([moment, None])
+    return [(*triple, n, *period) for triple, found in periods.items() for n, period in enumerate(found, start=1)]
+
+
 class Graph:
     def __init__(self, rows):
         self.triples = complete(rows)

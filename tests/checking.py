@@ -1,6 +1,7 @@
 """Checking a query's result against ``Expected``, also where it is not fixed to the last value."""
 
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 
 from tests.helpers import assert_same_rows, plain_rows
@@ -45,6 +46,19 @@ def _check_size_estimates(result, expected, _):
     _check_estimates(result, expected.exact_partition_sizes(), 0.05, 50)
 
 
+def check_quantiles(rows, degrees_by_key):
+    """Rows of a key, three exact figures and three quantiles, against the sorted degrees of each key."""
+    rows = plain_rows(rows)
+    exact = [(*key, len(degrees), sum(degrees), degrees[-1]) for key, degrees in degrees_by_key.items()]
+    assert_same_rows([row[:-3] for row in rows], exact)
+    for row in rows:
+        degrees = degrees_by_key[row[:-6]]
+        assert row[-3] <= row[-2] <= row[-1]
+        for share, estimate in zip((0.5, 0.9, 0.99), row[-3:]):
+            below, up_to = bisect_left(degrees, estimate), bisect_right(degrees, estimate)
+            assert below < up_to and below / len(degrees) <= share + 0.005 and up_to / len(degrees) >= share - 0.005
+
+
 def _check_suggestions(result, expected, _):
     graph, rows = expected.graph, plain_rows(result)
     typed = {s for s, _, _ in graph.types}
@@ -65,5 +79,6 @@ _OWN_RULES = {
     "instance_edges": _check_edges,
     "approx_link_statistics": _check_link_estimates,
     "approx_partition_sizes": _check_size_estimates,
+    "class_degree_quantiles": lambda result, expected, _: check_quantiles(result, expected.class_degrees()),
     "predict_entity_classes": _check_suggestions,
 }

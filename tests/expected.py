@@ -454,6 +454,37 @@ class Expected:
             for cls in states[0].importance
         ]
 
+    def triple_history(self):
+        return brute.history(self.table("instance_triples"), self.table("triple_changes"))
+
+    def route_lookups_as_of(self):
+        @cache
+        def graph_at(moment):
+            changes = [change for change in self.table("triple_changes") if change[5] <= moment]
+            return Graph(brute.edited(self.table("instance_triples"), changes))
+
+        for number, moment, uri in self.table("entity_lookups"):
+            then, first = (
+                sorted(graph.homes(self.index, uri)) if uri in graph.linked else []
+                for graph in (graph_at(moment), self.graph)
+            )
+            yield number, then, then != first
+
+    def partition_growth(self):
+        valid, before = list(filter(brute.is_valid, self.table("triple_changes"))), self.placed
+        for day in sorted({change[5].astimezone(UTC).date() for change in valid}):
+            changes = [change for change in valid if change[5].astimezone(UTC).date() <= day]
+            now = Graph(brute.edited(self.table("instance_triples"), changes)).place(self.index)
+            counts = [Counter(row[0] for row in rows) for rows in (now, now - before, before - now)]
+            yield from ((day, n, *(count[n] for count in counts)) for n in set().union(*self.index.values()))
+            before = now
+
+    def class_degrees(self):
+        """The sorted degrees of the entities of each class and direction."""
+        members = grouped((cls, uri) for uri, _, cls in set(self.graph.types))
+        degrees = {name: Counter(link[end] for link in self.graph.links) for name, end in (("out", 0), ("in", 2))}
+        return {(cls, name): sorted(degrees[name][uri] for uri in members[cls]) for cls in members for name in degrees}
+
     def stream_ntriples_ingest(self):
         return [(*triple, n) for triple, n in Counter(self.ntriples_scan()).items()]
 

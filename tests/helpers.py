@@ -115,4 +115,7 @@ def sql_rows(data_dir, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return pa.table(connection.sql(sql).arrow())
+        rows = pa.table(connection.sql(sql).arrow())
+    in_utc = pa.timestamp("us", "UTC")
+    fields = [field.with_type(in_utc) if pa.types.is_timestamp(field.type) else field for field in rows.schema]
+    return rows.cast(pa.schema(fields))

@@ -9,7 +9,7 @@ from tests.expected import Expected
 from tests.helpers import NO_BROADCAST, assert_same_rows, configured, leaving_no_scratch, sql_rows
 from tests.made_up_data import odd_tables, write_tables
 from tripleshard.execution.settings import BROADCAST_BYTES
-from tripleshard.queries import design, entities, graphs, placement, plan_reports, profiling, reads, upkeep
+from tripleshard.queries import design, entities, graphs, history, placement, plan_reports, profiling, reads, upkeep
 from tripleshard.queries.catalog import QUERIES
 
 SQL = {
@@ -52,6 +52,8 @@ SQL = {
     upkeep.apply_changes: upkeep.EDITED_TRIPLES_SQL,
     upkeep.refresh_partitions: upkeep.EDITED_PLACEMENT_SQL,
     upkeep.plan_migration: upkeep.MIGRATION_MOVES_SQL,
+    history.triple_history: history.PRESENCE_PERIODS_SQL,
+    history.route_lookups_as_of: history.HOMES_WHEN_ASKED_SQL,
 }
 
 

@@ -5,12 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleshard.queries import design, entities, graphs, placement, plan_reports, profiling, reads, upkeep
+from tripleshard.queries import design, entities, graphs, history, placement, plan_reports, profiling, reads, upkeep
 
 # A query is any public function of these modules that returns a DataFrame.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (graphs, profiling, design, placement, plan_reports, reads, upkeep, entities)
+    for module in (graphs, profiling, design, placement, plan_reports, reads, upkeep, history, entities)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
     if inspect.signature(function).return_annotation is DataFrame

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripleshard.execution.scratch import materialize, scratch_path
 from tripleshard.functions.terms import PREDICATE_LIMIT, TRIPLE, none_null
-from tripleshard.operators import shapes, statistics
+from tripleshard.operators import degrees, shapes, statistics
 from tripleshard.operators.centrality import betweenness_per_graph, betweenness_scores
 from tripleshard.plans.profile import Profile, measure_classes
 from tripleshard.queries.inputs import PREDICATE_KEY_SQL, instance_graph, schema_graph, with_graph
@@ -187,3 +187,14 @@ SELECT kind, l.p AS p_left, r.p AS p_right,
     sum(l.n * r.n)::bigint AS n_pairs, sum(l.n)::bigint AS n_left, sum(r.n)::bigint AS n_right
 FROM lefts l JOIN leaving r USING (uri) WHERE kind = 'chain' OR l.p <= r.p GROUP BY ALL
 """
+
+
+def class_degree_quantiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How links spread over each class's entities, which balanced mode does not see in a class's weight.
+
+    Returns (cls, direction, n_entities, n_links, max_degree, p50, p90, p99) for the directions out and in, from
+    sketches that are stored for further questions. Only the quantiles are estimates, within 0.5% in rank.
+    """
+    path = output or scratch_path(spark, "degrees")
+    degrees.sketch_degrees(instance_graph(spark, data_dir)).write.parquet(path)
+    return degrees.read_quantiles(spark.read.parquet(path))
