@@ -1,7 +1,8 @@
 """Array helpers that keep the work inside a task vectorised and its memory bounded."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -9,11 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Texts are worked on in slices of about this size, whatever the size of the batch that Spark sends.
 SLICE_BYTES = 1 << 20
 
+_RECORDS_AT_ONCE = 64
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -128,6 +133,19 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator
         yield columns(unfinished)
 
 
+def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each task's rows through a function as dicts. That suits rows which each hold much nested work."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = (batch.slice(at, _RECORDS_AT_ONCE) for batch in batches for at in range(0, len(batch), _RECORDS_AT_ONCE))
+        results = iter(function(record for batch in some for record in batch.to_pylist()))
+        while records := list(islice(results, _RECORDS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(records, arrow_schema)
+
+    return rows.mapInArrow(mapped, schema)
+
+
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast an object of bounded size with its code. A Python worker keeps it from one task to the next."""
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(model)))
