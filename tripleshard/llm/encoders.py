@@ -3,7 +3,7 @@
 import os
 from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from string import ascii_letters, ascii_uppercase
 
@@ -40,6 +40,44 @@ def pack(ids: pa.ListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
 
 
+def id_lists(encoded: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = array("i"), array("i", [0])
+    for each in encoded:
+        ids.fromlist(each)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(offsets), np.array(ids))
+
+
+def encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    # Spark has given the other cores to other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    for start in range(0, len(texts), 64):
+        for encoding in tokenizer.encode_batch_fast(texts[start : start + 64], add_special_tokens=False):
+            yield encoding.ids
+
+
+class WordCache:
+    """The ids of the words that were used last, up to a size in bytes."""
+
+    def __init__(self, size: int):
+        self._size = size
+        self._known = pa.record_batch({"word": pa.array([], pa.binary()), "ids": pa.array([], TOKEN_IDS)})
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words, which move to the front of the cache while its far end is dropped."""
+        places = pc.index_in(self._known["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), encode(words.take(new))])
+        ids = ids.take(np.argsort(np.concatenate([known, new])))
+
+        cache = pa.concat_batches([pa.record_batch({"word": words, "ids": ids}), self._known.filter(places.is_null())])
+        sizes = pc.binary_length(cache["word"]).to_numpy() + 4 * cache["ids"].value_lengths().to_numpy() + 8
+        self._known = cache[: int(np.searchsorted(np.cumsum(sizes), self._size))]
+        pa.default_memory_pool().release_unused()
+        return ids
+
+
 class TextEncoder(ABC):
     """Encodes by a file of the tokenizers library, without truncation, padding or added special tokens.
 
@@ -53,7 +91,7 @@ class TextEncoder(ABC):
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self._by_word = _drops_white_space(self._tokenizer)
         self._by_plain_word = self._by_word and _ignores_sentence_marks(self._tokenizer)
-        self._cache = pa.record_batch({"word": pa.array([], pa.binary()), "ids": pa.array([], TOKEN_IDS)})
+        self._cache = WordCache(_CACHE_BYTES)
 
     @abstractmethod
     def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
@@ -64,40 +102,18 @@ class TextEncoder(ABC):
         if not self._by_word:
             return self._encode_afresh(texts)
         words = split_words(_plain_words(texts) if self._by_plain_word else texts, WHITE_SPACE, fold_case=False)
-        ids = self._recall(words.distinct.cast(pa.binary())).take(words.codes)
+        ids = self._cache.recall(words.distinct.cast(pa.binary()), self._encode_afresh).take(words.codes)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _encode_afresh(self, texts: pa.Array) -> pa.ListArray:
-        ids, offsets = array("i"), array("i", [0])
-        for each in self._encode_each([text.decode(errors="replace") for text in as_list(texts)]):
-            ids.fromlist(each)
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(np.array(offsets), np.array(ids))
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, which move to the front of the cache while its far end is dropped."""
-        places = pc.index_in(self._cache["word"], words)
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(words)), known)
-        ids = pa.concat_arrays([self._cache["ids"].filter(places.is_valid()), self._encode_afresh(words.take(new))])
-        ids = ids.take(np.argsort(np.concatenate([known, new])))
-
-        cache = pa.concat_batches([pa.record_batch({"word": words, "ids": ids}), self._cache.filter(places.is_null())])
-        sizes = pc.binary_length(cache["word"]).to_numpy() + 4 * cache["ids"].value_lengths().to_numpy() + 8
-        self._cache = cache[: int(np.searchsorted(np.cumsum(sizes), _CACHE_BYTES))]
-        pa.default_memory_pool().release_unused()
-        return ids
+        return id_lists(self._encode_each([text.decode(errors="replace") for text in as_list(texts)]))
 
 
 class LibraryEncoder(TextEncoder):
     """Leaves the encoding to the tokenizers library, and so takes any of its models."""
 
     def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
-        # Spark has given the other cores to other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for start in range(0, len(texts), 64):
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + 64], add_special_tokens=False):
-                yield encoding.ids
+        return encode_each(self._tokenizer, texts)
 
 
 def _plain_words(texts: pa.Array) -> pa.Array:

@@ -1,8 +1,8 @@
 """Each operator applied to the whole of its table in a data folder, with the settings meant for production.
 
-The folder holds the Parquet tables documents (doc_id, text), labels (doc_id, quality), benchmark (item_id, text)
-and pages (page_id, url, html). Long outputs, such as token ids, are returned as digests, by which two runs or two
-implementations can be compared.
+The folder holds the Parquet tables documents (doc_id, text), labels (doc_id, quality), benchmark (item_id, text),
+pages (page_id, url, html), conversations (conv_id, turn, role, text) and embeddings (vec_id, embedding). Long outputs,
+such as token ids, are returned as digests, by which two runs or two implementations can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.scratch import scratch_path
 from tripleshard.llm.bpe import BpeCodec, round_trip
+from tripleshard.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
 from tripleshard.llm.chat import format_chats, link_quotations
 from tripleshard.llm.decontamination import Benchmark
 from tripleshard.llm.encoders import LibraryEncoder, tokenizer_file
@@ -20,9 +21,13 @@ from tripleshard.llm.positional_index import PositionalIndex
 from tripleshard.llm.quality import CompressionClassifier
 from tripleshard.llm.secrets import RANDOM, SHAPES, find_secrets
 from tripleshard.llm.simhash import find_near_copies
+from tripleshard.llm.token_alignment import TokenAlignment
 from tripleshard.llm.token_files import TokenFiles
+from tripleshard.llm.top_k import quantized, top_k_search
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 COPY_GROUPS_SQL = r"""
@@ -146,3 +151,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, output: str | None = N
         "sha2(array_join(array_sort(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others: (query_id, rank, vec_id, score).
+
+    Components are first rounded down to 1024ths, so that scores are exact integers.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantized("embedding", 1024))
+    return top_k_search(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::double)::bigint) AS weights FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+    scores AS (
+        SELECT q.vec_id AS query_id, c.vec_id,
+            coalesce(list_sum(list_transform(q.weights, lambda x, i: x * c.weights[i])), 0)::bigint AS score
+        FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id)
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::int AS rank, vec_id, score
+    FROM scores QUALIFY rank <= 10
+"""
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, and how usual their links are.
+
+    Returns (doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256). The alignment is kept in
+    ``output`` if that is given.
+    """
+    pair = ByteLevelTokenizer(tokenizer_file(BYTE_VOCABULARY)), PieceTokenizer(tokenizer_file(PIECE_VOCABULARY))
+    docs = read_table(spark, data_dir, "documents")
+    return TokenAlignment.build(docs, output or scratch_path(spark, "alignment"), *pair).report()
