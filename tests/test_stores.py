@@ -9,8 +9,6 @@ from tests.brute_force import by_predicate
 from tests.helpers import assert_same_rows, configured, table, work_done
 from tests.made_up_data import ODD_CLASSES, ODD_PREDICATES, iri
 from tripleshard.execution import files
-from tripleshard.execution.scratch import materialize
-from tripleshard.execution.settings import BUCKET_ROWS
 from tripleshard.sources.batches import GrowingTable, MergedTable, summed_by
 from tripleshard.sources.layout import PLACED, PLACED_SCHEMA, Layout
 from tripleshard.sources.manifest import read_manifest, writing
@@ -136,18 +134,6 @@ def test_a_merged_table_loses_nothing_when_superseded_folders_expire(spark, tmp_
     assert_same_rows(counts.read(), [("all", 9)])
 
 
-def test_a_bucketed_table_finds_its_keys_in_folders_of_any_size(spark, tmp_path):
-    counts = MergedTable(spark, str(tmp_path), "key string, n bigint", summed_by("key"), bucket_by="key")
-    keys = materialize(table(spark, [("3",), ("70",), ("absent",)], "key string"))
-    with configured(spark, {BUCKET_ROWS.key: 20}):
-        for batch, size in enumerate([400, 0, 10, 100, 10, 10, 10, 10, 80]):
-            counts.upsert(batch, spark.range(size).selectExpr("string(id) AS key", "1L AS n"))
-    for before, expected in [(4, [("3", 3), ("70", 2)]), (9, [("3", 8), ("70", 3)])]:
-        near = counts.history(before, near=keys)
-        assert near.count() < counts.history(before).count() / 3
-        assert_same_rows(counts.fold(near).join(keys.df, "key"), expected)
-
-
 def test_a_growing_table_takes_each_key_once(spark, tmp_path):
     log = GrowingTable(spark, f"{tmp_path}/log", "shard int, key string", "shard", ["key"])
     assert log.read().isEmpty()

@@ -1,5 +1,7 @@
 """Size limits that choose between execution strategies. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -39,7 +41,7 @@ TASK_BYTES = Setting("spark.tripleshard.taskBytes", 64 * MIB)
 # A join key with about this many rows, or more, is spread over many tasks.
 HOT_KEY_ROWS = Setting("spark.tripleshard.hotKeyRows", 100_000)
 
-# A table that is read or rewritten by entity is stored in buckets of about this many rows.
+# A store that is rewritten by entity is split into buckets of about this many rows.
 BUCKET_ROWS = Setting("spark.tripleshard.bucketRows", 2_000_000)
 
 
@@ -47,3 +49,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's own settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import narrowed, sized
 from tripleshard.execution.scratch import Table, materialize
+from tripleshard.functions.times import utc_date
 from tripleshard.sources.batches import MergedTable, SeenKeys, summed_by
 from tripleshard.sources.tables import LOOKUP_SCHEMA
 from tripleshard.streaming.job import StreamJob
 
-# The date in UTC, whatever the session's time zone.
-_DAY = "date_from_unix_date(int(floor(unix_seconds(asked_at) / 86400))) AS day"
-
 
 class LookupLoad(StreamJob):
     """Keeps (day, partition_id, n_lookups, n_entities) for requests, by the ``homes`` (uri, homes) asked for.
@@ -35,7 +33,7 @@ class LookupLoad(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        requests = rows.where("uri IS NOT NULL").selectExpr(_DAY, "uri").groupBy("day", "uri")
+        requests = rows.where("uri IS NOT NULL").groupBy(utc_date("asked_at").alias("day"), "uri")
         counts = requests.agg(F.count("*").alias("n_lookups"), F.expr("0L AS n_entities"))
         asked = materialize(counts, days=F.expr("collect_set(string(day))"))
         on_its_days = F.col("day").isin([F.lit(day).cast("date") for day in asked.observed["days"]])
