@@ -1,10 +1,25 @@
 """Every message here is made up for the tests."""
 
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from itertools import groupby
 
-from tests.helpers import NO_BROADCAST, assert_same_rows, configured, leaving_no_scratch, plain_rows, table, work_done
-from tests.llm.corpus import SCHEMAS, docs_table, prose
+import pytest
+
+from tests.brute_force import grouped
+from tests.helpers import (
+    NO_BROADCAST,
+    assert_same_rows,
+    configured,
+    executed_plan,
+    leaving_no_scratch,
+    plain_rows,
+    table,
+    work_done,
+)
+from tests.llm.corpus import SCHEMAS, docs_table, prose, read_rows
+from tripleshard.llm import queries
 from tripleshard.llm.chat import format_chats, link_quotations
 from tripleshard.llm.reply_order import depth_first
 
@@ -22,9 +37,94 @@ THREAD = [
 ]
 
 
+def parse(text):
+    """The lines that a message keeps, and the level and words of each sentence. Attributions are not looked for."""
+    kept, lines, in_code, after_quote = [], [], False, False
+    for line in text.split("\n"):
+        markers = "" if in_code else re.match("(?: *>)*", line)[0]
+        in_code ^= line.startswith("```")
+        after_quote = bool(markers) or after_quote and not line.strip()
+        kept += [line] * (not after_quote)
+        lines.append((markers.count(">"), [] if in_code or line == "```" else line[len(markers) :].lower().split()))
+    paragraphs = groupby(lines, lambda line: (line[0], bool(line[1])))
+    paragraphs = [(level, " ".join(word for _, words in own for word in words)) for (level, _), own in paragraphs]
+    sentences = [(level, each) for level, words in paragraphs for each in re.split("(?<=[.!?]) ", words) if each]
+    return "\n".join(kept).strip(" \t\n"), sentences
+
+
+def brute_force(rows, infer_links):
+    for scope, found in grouped((row[0], (*row[1:3], row[3] or "")) for row in rows).items():
+        copies = Counter(found)
+        thread = sorted(copies, key=lambda row: (row[0] is None, row[0], row[1] is not None, *row[1:]))
+        parsed, paths, links = [parse(text) for *_, text in thread], [], []
+        for number, (_, sentences) in enumerate(parsed):
+            votes = Counter()
+            for level, sentence in sentences:
+                writers = [earlier for earlier in range(number) if (0, sentence) in parsed[earlier][1]]
+                if level and writers:
+                    votes[level, writers[-1]] += len(sentence)
+            guess = (None, number - 1 if infer_links and number else None)
+            level, parent = max(votes, key=lambda vote: (-vote[0], votes[vote], vote[1]), default=guess)
+            paths.append([number] if parent is None else [*paths[parent], number])
+            link = "quoted" if level else "inferred"
+            links.append((None, None, None) if parent is None else (thread[parent][0], level, link))
+        for row, (content, _), path, (reply_to, level, link) in zip(thread, parsed, paths, links):
+            position = sorted(other for other in paths if other[0] == path[0]).index(path)
+            yield scope, path[0], position, len(path) - 1, row[0], reply_to, level, row[1], content, copies[row], link
+
+
+def random_thread(scope, n_messages):
+    rng = random.Random(scope or 0)
+    sentences = ["Yes.", "YES.", "No!", "Is that  so?", *(prose(number, 4) for number in range(n_messages))]
+    for turn in range(n_messages):
+        markers = rng.choices(["", "", "> ", ">", " > > ", ">>> "], k=rng.randrange(6))
+        lines = [marker + rng.choice(sentences) for marker in markers]
+        lines.insert(rng.randrange(6), rng.choice(["", "", "```\n>>> 1 + 1\n\n > 2\n```"]))
+        text = rng.choice(["\n".join(lines)] * 9 + [None])
+        sent, role = rng.choice([turn] * 9 + [0, None]), rng.choice(["a", "b", None])
+        yield from [(scope, sent, role, text)] * rng.choice([1, 1, 2])
+
+
+@pytest.mark.parametrize("infer_links, scope_messages", [(False, 1024), (True, 1024), (False, 10), (True, 10)])
+def test_random_threads_link_alike_in_one_task_and_in_many(spark, infer_links, scope_messages):
+    rows = [row for scope in range(1, 30) for row in random_thread(scope, scope)] + [*random_thread(None, 120)]
+    with configured(spark, NO_BROADCAST if infer_links else {}):
+        messages = docs_table(spark, rows, MESSAGES)
+        linked = link_quotations(messages, infer_links=infer_links, scope_messages=scope_messages)
+        assert_same_rows(linked, brute_force(rows, infer_links))
+
+
+def test_a_repeated_answer_code_and_an_empty_turn(spark):
+    code = "Try:\n```python\n>>> 1 + 1\n2\n```\nAnd\n~~~\nAnn wrote:\n > never closed"
+    texts = ["Is it on?", "Yes.", "Is it off?", "Yes.", "> > Is it off?\n> Yes.\nGood.", "", f"> Good.\n{code}", "Bye."]
+    texts += ["> ```python\n> >>> 1 + 1\n> 2\n> ```\nThat works."]
+    rows = [(1, turn, "ab"[turn % 2], text) for turn, text in enumerate(texts)]
+    linked = link_quotations(table(spark, rows, MESSAGES), infer_links=True).where("sent > 3")
+    assert_same_rows(
+        linked.select("conversation", "sent", "reply_to", "link", "content"),
+        [
+            (0, 4, 3, "quoted", "Good."),
+            (0, 5, 4, "inferred", ""),
+            (0, 6, 4, "quoted", code),
+            (0, 7, 6, "inferred", "Bye."),
+            (0, 8, 6, "quoted", "That works."),
+        ],
+    )
+
+
+def test_the_sample_takes_one_shuffle_and_no_python(spark, sample_dir):
+    rows = read_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    chats = queries.chats(spark, sample_dir)
+    plan = executed_plan(chats)
+    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
+    expected = [(*row[:6], row[10], *row[7:9]) for row in brute_force(rows, infer_links=True)]
+    assert_same_rows(chats.selectExpr("conv_id", "conversation", "inline(messages)"), expected)
+    assert chats.count() == len({row[0] for row in rows})
+
+
 def test_replies_follow_their_originals_without_quotes(spark, either_join):
     assert_same_rows(
-        link_quotations(docs_table(spark, THREAD, MESSAGES)).drop("n_copies"),
+        link_quotations(docs_table(spark, THREAD, MESSAGES)).drop("n_copies", "link"),
         [
             (1, 0, 0, 0, 10, None, None, "ann", THREAD[0][3]),
             (1, 0, 1, 1, 20, 10, 1, "bo", "The early one is fine."),
@@ -33,7 +133,7 @@ def test_replies_follow_their_originals_without_quotes(spark, either_join):
             (1, 0, 4, 2, 50, 30, 2, "di", "That has changed."),
             (1, 5, 0, 0, 60, None, None, "ed", "A new topic."),
             (1, 6, 0, 0, 70, None, None, "flo", "What comes later."),
-            (2, 7, 0, 0, 80, None, None, "gus", "Another list."),
+            (2, 0, 0, 0, 80, None, None, "gus", "Another list."),
         ],
     )
 

@@ -3,10 +3,11 @@
 import pytest
 
 from tests.helpers import NO_BROADCAST, assert_same_rows, configured, table
-from tests.llm import test_chat, test_exact_dedup, test_line_dedup
+from tests.llm import test_chat, test_conversation_repair, test_exact_dedup, test_line_dedup
 from tests.llm.corpus import DOCS, prose
 from tripleshard.execution import scratch
 from tripleshard.llm.chat import link_quotations
+from tripleshard.llm.conversation_repair import repair_conversations, repair_report
 from tripleshard.llm.exact_dedup import find_copies
 from tripleshard.llm.line_dedup import remove_repeated_lines
 from tripleshard.llm.simhash import drop_near_copies
@@ -44,5 +45,11 @@ def test_dropping_near_copies(spark):
 
 
 def test_linking_quotations(spark):
-    linked = link_quotations(table(spark, test_chat.THREAD[:5], test_chat.MESSAGES))
+    linked = link_quotations(table(spark, test_chat.THREAD[:5], test_chat.MESSAGES), scope_messages=2)
     assert_same_rows(linked.select("position", "sent"), enumerate([10, 20, 40, 30, 50]))
+
+
+def test_repairing_a_long_conversation(spark):
+    rows = list(test_conversation_repair.spoilt_conversation(1, 20))
+    repaired = repair_conversations(table(spark, rows, test_chat.MESSAGES), part_messages=8)
+    assert_same_rows(repair_report(repaired), test_conversation_repair.brute_force(rows))

@@ -1,24 +1,32 @@
 """Turning messages that quote each other, as on mailing lists and forums, into chat conversations.
 
-Each quoted sentence is hashed and joined to the first message of its scope that has it unquoted. A message
-replies to the earlier message that it quotes at the shallowest level; if there are several, to the one of which
-it quotes most, and then to the latest. A message that quotes nothing known starts a conversation.
+Each quoted sentence is hashed and joined to the latest earlier message of its scope that has it unquoted. Writers and
+quoters of a sentence are sorted into one sequence for that, so a common sentence never pairs them all. A message
+replies to the one that it quotes at the shallowest level; if there are several, to the one of which it quotes most,
+and then to the latest.
 
-All of it is Spark's own functions. Links and order are worked out on hashes and numbers, apart from the texts.
+All of it is Spark's own functions. Scopes of ordinary size are shuffled once, and every step stays in that partition.
+The same steps spread a large scope over many tasks, and its trees are ordered by pointer doubling.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import HotKeys, lookup, sized
+from tripleshard.execution.joins import sized
 from tripleshard.execution.numbering import with_dense_ids
-from tripleshard.execution.scratch import Measured, freeing_shuffles, materialize, spill
+from tripleshard.execution.scratch import freeing_shuffles, materialize
+from tripleshard.execution.windows import Ordering, Running, previous, running_total
 from tripleshard.llm.documents import text_of
 from tripleshard.llm.quotations import own_text, passages, tidied
 from tripleshard.llm.reply_order import depth_first
+from tripleshard.llm.threads import split_by_size
 
 CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
 
+_LINKED = "scope conversation position depth sent reply_to quote_level role content n_copies link".split()
+
 
 def link_quotations(
     messages: DataFrame,
@@ -27,39 +35,37 @@ def link_quotations(
     order_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
+    infer_links: bool = False,
+    scope_messages: int = 1024,
 ) -> DataFrame:
     """A row for each distinct message, with its place in a conversation and its text without quotes.
 
     Quotes are looked up within a scope, such as a thread or a whole list, in which ``order_col`` says what came
-    first. The columns are ``scope``, ``conversation`` (a number), ``position`` (depth-first, from 0), ``depth``,
-    ``sent`` and ``reply_to`` (the order values of the message and its parent), ``quote_level`` (at which it quotes
-    the parent), ``role``, ``content`` and ``n_copies`` (its rows in the input).
-
-    A null text is empty, a null role stays null, and the null scope is one like any other. Null order values
-    come last, and ties are broken by role and text. Other columns are ignored; an empty table gives an empty one.
-    The result reads the parsed messages from the scratch folder.
+    first. A message that quotes nothing known starts a conversation, or with ``infer_links`` replies to the one
+    before it, which suits scopes that are single threads. Fenced code is never taken for a quote.
+
+    The columns are ``scope``, ``conversation`` (the number of its first message in the scope), ``position``
+    (depth-first, from 0), ``depth``, ``sent`` and ``reply_to`` (the order values of the message and its parent),
+    ``quote_level`` (at which it quotes the parent), ``role``, ``content``, ``n_copies`` (its rows in the input) and
+    ``link`` (quoted, inferred, or null without a parent).
+
+    A null text is empty, a null role stays null, and the null scope is one like any other. Null order values come
+    last, and ties are broken by role and text. A very long text is parsed whole, and counts as several messages
+    towards ``scope_messages``, the size beyond which a scope is spread over tasks; that changes no result. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     rows = messages.select(
         F.col(scope_col).alias("scope"),
         F.col(order_col).alias("sent"),
         F.col(role_col).alias("role"),
-        F.xxhash64(text_of(text_col)).alias("text_hash"),
-        tidied(text_of(text_col)).alias("tidy"),
-    )
-    rows = rows.withColumns({"content": own_text(F.col("tidy")), "passages": passages(F.col("tidy"))}).selectExpr(
-        *("scope", "sent", "role", "text_hash", "content"),
-        "filter(passages, it -> it.level = 0).passage AS written",
-        "filter(passages, it -> it.level > 0) AS quoted",
-        "monotonically_increasing_id() AS row",
+        text_of(text_col).alias("text"),
     )
+    ordinary, large = split_by_size(rows, "scope", scope_messages)
+    linked = _order_by_paths(_links(ordinary.repartition("scope"), infer_links, Ordering.apply), scope_messages)
+    if large is None:
+        return linked
     with freeing_shuffles(messages.sparkSession):
-        parsed = spill(rows)
-        places = _places(parsed.df)
-    return parsed.df.join(sized(places), "row").selectExpr(
-        "scope",
-        "root AS conversation",
-        *("position", "depth", "sent", "reply_to", "quote_level", "role", "content", "n_copies"),
-    )
+        return linked.union(_order_by_joins(_links(large, infer_links, _apply_in_slices)))
 
 
 def format_chats(linked: DataFrame, *, template: str = CHAT_ML, part_messages: int = 64) -> DataFrame:
@@ -70,9 +76,9 @@ def format_chats(linked: DataFrame, *, template: str = CHAT_ML, part_messages: i
     """
     if part_messages < 1:
         raise ValueError("a part needs at least one message")
-    message = F.struct("position", "depth", "sent", "reply_to", "role", "content")
+    message = F.struct("position", "depth", "sent", "reply_to", "link", "role", "content")
     parts = linked.groupBy("scope", "conversation", F.expr(f"position DIV {part_messages} AS part")).agg(
-        F.array_sort(F.collect_list(message)).alias("messages")
+        F.sort_array(F.collect_list(message)).alias("messages")
     )
     turns = F.transform(
         "messages", lambda each: F.format_string(template, F.coalesce(each["role"], F.lit("unknown")), each["content"])
@@ -80,32 +86,63 @@ def format_chats(linked: DataFrame, *, template: str = CHAT_ML, part_messages: i
     return parts.withColumn("chat", F.array_join(turns, ""))
 
 
-def _places(parsed: DataFrame) -> Measured:
-    """Where in its conversation each distinct message stands, under the first ``row`` that has it."""
-    distinct = parsed.groupBy("scope", "sent", "role", "text_hash").agg(
-        F.min("row").alias("row"), F.count("*").alias("n_copies")
+def _apply_in_slices(ordering: Ordering, rows: DataFrame, **functions: Running) -> DataFrame:
+    stored = materialize(rows).df
+    return ordering.sliced_for(stored).apply(stored, **functions)
+
+
+def _links(rows: DataFrame, infer_links: bool, apply: Callable[..., DataFrame]) -> DataFrame:
+    """Each distinct message with its number in the scope and that of its ``parent``. Every key here has the scope."""
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies")).withColumn("undated", F.isnull("sent"))
+    in_time = Ordering(["scope"], ["undated", "sent", "role", "text"])
+    numbered = apply(in_time, distinct, nth=running_total("1"), before=previous("struct(sent)"))
+
+    # The message itself travels as one more entry among its sentences, so that it is parsed once and never joined.
+    tidy, own = F.col("tidy"), F.struct("sent", "before", "role", own_text(F.col("tidy")).alias("content"), "n_copies")
+    itself = F.expr("struct(-1 AS level, nth AS passage, 0 AS length)").withField("own", own)
+    sentences = F.transform(passages(tidy), lambda sentence: sentence.withField("own", F.lit(None)))
+    entries = numbered.withColumn("tidy", tidied(F.col("text"))).select(
+        "scope", F.expr("nth - 1 AS message"), "sent", F.inline(F.concat(F.array(itself), sentences))
+    )
+    by_passage = Ordering(["scope", "passage"], ["message", "writes"])
+    latest_writer = previous("if(writes, struct(message, sent), NULL)")
+    entries = apply(by_passage, entries.withColumn("writes", F.col("level") == 0), writer=latest_writer)
+
+    quotes = entries.where("level < 0 OR (level > 0 AND writer IS NOT NULL)")
+    carried = F.first("own", ignorenulls=True).alias("own")
+    votes = quotes.groupBy("scope", "message", "level", "writer").agg(F.sum("length").alias("length"), carried)
+    best = F.expr("max(if(level > 0, struct(-level AS shallowness, length, writer), NULL)) AS best")
+    fallback = f"if({infer_links} AND message > 0, struct(message - 1 AS message, own.before.sent AS sent), NULL)"
+    chosen = votes.groupBy("scope", "message").agg(best, carried).selectExpr("*", f"nvl(best.writer, {fallback}) AS up")
+    return chosen.selectExpr(
+        *("scope", "message", "up.message AS parent", "own.sent", "own.role", "own.content", "own.n_copies"),
+        "up.sent AS reply_to",
+        "-best.shallowness AS quote_level",
+        "CASE WHEN best IS NOT NULL THEN 'quoted' WHEN up IS NOT NULL THEN 'inferred' END AS link",
     )
-    ordered = distinct.orderBy("scope", F.col("sent").asc_nulls_last(), "role", "text_hash")
-    numbers = with_dense_ids(ordered.select("row", "sent", "n_copies"))
-    links = _links(parsed.withColumn("scope", F.xxhash64("scope")), numbers.select("row", message="id"))
-
-    forest = numbers.df.selectExpr("id AS message", "row", "n_copies").join(sized(links), "message", "left")
-    places = forest.join(sized(depth_first(forest.select("message", "parent"))), "message")
-    parents = numbers.select(parent="id", reply_to="sent")
-    return materialize(lookup(places, parents, "parent", "left", hot=HotKeys(forest.select("parent"))))
-
-
-def _links(parsed: DataFrame, numbers: Measured) -> Measured:
-    """(message, parent, quote_level). Each side of the join reads and shuffles only its own kind of sentence."""
-    key, numbered = ["scope", "passage"], parsed.join(sized(numbers), "row")
-    written = numbered.selectExpr("message", "scope", "explode(written) AS passage")
-    originals = spill(written.groupBy(key).agg(F.min("message").alias("parent")))
-    much_quoted = HotKeys(parsed.select("scope", F.inline("quoted")).select(key))
-    quoted = numbered.select("message", "scope", F.inline("quoted"))
-    quoted = lookup(quoted, originals, key, hot=much_quoted).where("parent < message")
-    votes = quoted.groupBy("message", "level", "parent").agg(F.sum("length").alias("length"))
-    best = F.max(F.struct((-F.col("level")).alias("shallowness"), "length", "parent")).alias("best")
-    links = votes.groupBy("message").agg(best).selectExpr("message", "best.parent", "-best.shallowness AS quote_level")
-    links = materialize(links)
-    originals.release()
-    return links
+
+
+def _order_by_paths(links: DataFrame, scope_messages: int) -> DataFrame:
+    """A message's path lists the numbers from its root down to it, so paths sort depth-first."""
+    digits = len(str(scope_messages))
+    paths = f"""aggregate(
+        messages.parent,
+        CAST(array() AS array<string>),
+        (paths, parent) -> array_append(paths, nvl(get(paths, int(parent)), '') || lpad(size(paths), {digits}, '0'))
+    )"""
+    scopes = links.groupBy("scope").agg(F.sort_array(F.collect_list(F.struct(links.columns[1:]))).alias("messages"))
+    rows = scopes.selectExpr("scope", f"inline(arrays_zip(messages, {paths})) AS (each, path)")
+    rows = rows.selectExpr(
+        *("scope", "each.*", "path"),
+        f"bigint(left(path, {digits})) AS conversation",
+        f"length(path) DIV {digits} - 1 AS depth",
+    )
+    position = F.row_number().over(Window.partitionBy("scope", "conversation").orderBy("path")).cast("bigint") - 1
+    return rows.withColumn("position", position).select(_LINKED)
+
+
+def _order_by_joins(links: DataFrame) -> DataFrame:
+    rows = with_dense_ids(links.orderBy("scope", "message")).df.withColumn("first_id", F.expr("id - message"))
+    order = depth_first(rows.selectExpr("id AS message", "first_id + parent AS parent"))
+    rows = rows.join(sized(order.select("root", "position", "depth", id="message")), "id")
+    return rows.withColumn("conversation", F.expr("root - first_id")).select(_LINKED)

@@ -104,15 +104,20 @@ def token_file_contents(spark: SparkSession, data_dir: str, output: str | None =
     return dataset.read(packed=True).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
-def chats(messages: DataFrame) -> DataFrame:
-    """The conversations in rows (conv_id, turn, role, text): (conv_id, conversation, part, messages, chat)."""
-    return format_chats(link_quotations(messages)).withColumnRenamed("scope", "conv_id")
+def chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in reply order and without quotes: (conv_id, conversation, part, messages, chat).
+
+    A message replies to the one that it quotes, or else to the one before it, and its ``link`` says which it was.
+    """
+    linked = link_quotations(read_table(spark, data_dir, "conversations"), infer_links=True)
+    return format_chats(linked).withColumnRenamed("scope", "conv_id")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets: (doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_random).
 
-    ``spans`` lists all of them as kind:start:end, and ``base_sha256`` digests those of the known shapes.
+    ``spans`` lists all of them as kind:start:end, and ``base_sha256`` digests those of the known shapes. The span of
+    an assignment is its value alone, without the name before it.
     """
 
     def count(kind: str) -> Column:

@@ -5,10 +5,20 @@ from pyspark.sql import functions as F
 
 from tripleshard.llm.expressions import let
 
-_MARKER = r"(?md)(?:^|\G)[ \t]*+>"
-_ATTRIBUTION = r"(?md)^(>*+)[ \t]*+(?:On .*wrote|\S++ wrote):[ \t]*+\n(?:\1[ \t]*+\n)?+(?=\1>)"
-_QUOTED_LINES = r"(?md)^>.*+(?:\n[ \t]*+$)*+\n?"
-_PARAGRAPH = r"(?md)^(>*+)[ \t]*+\S.*+(?:\n\1(?!>)[ \t]*+\S.*+)*+"
+# Code is fenced as in Markdown, and runs to the end of the message if the fence is never closed.
+_FENCE = r"(?:`{3,}+(?!.*`)|~{3,}+)"
+_CLOSING_FENCE = r"[ \t]*+\k<fence>[`~]*+[ \t]*+$"
+
+# The patterns that change a message begin with this, and so match the author's own code only to put it back.
+_CODE_OR = rf"(?md)(?<code>^[ \t]*+(?<fence>{_FENCE}).*+(?:\n(?!{_CLOSING_FENCE}).*+)*+(?:\n.*+)?+)|"
+
+_MARKER = _CODE_OR + r"(?:^|\G)[ \t]*+(?<marker>>)"
+_ATTRIBUTION = _CODE_OR + r"^(>*+)[ \t]*+(?:On .*wrote|\S++ wrote):[ \t]*+\n(?:\3[ \t]*+\n)?+(?=\3>)"
+_QUOTED_LINES = _CODE_OR + r"^>.*+(?:\n[ \t]*+$)*+\n?"
+
+_CODE_LINES = rf"(?<fence>{_FENCE}).*+(?:\n\1(?!{_CLOSING_FENCE}).*+)*+(?:\n\1.*+)?+"
+_PROSE_LINES = rf"\S.*+(?:\n\1(?!>)[ \t]*+(?!{_FENCE})\S.*+)*+"
+_PARAGRAPH = rf"(?md)^(>*+)[ \t]*+(?:{_CODE_LINES}|{_PROSE_LINES})"
 
 # Both begin with a plain character, which lets the search skip ahead. Single spaces are left as they are.
 _UNEVEN_GAP = r"(?U)\s(?<! (?=\S))\s*+(?:(?<=\n)>++\s*+)?+"
@@ -17,13 +27,15 @@ _SENTENCE_GAP = " (?<=[.!?] )"
 
 def tidied(text: Column) -> Column:
     """The message with plain line feeds, markers without gaps, and no "On ... wrote:" before its quotes."""
-    text = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _MARKER, ">")
-    return F.regexp_replace(text, _ATTRIBUTION, "")
+    plain = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    marked = F.regexp_replace(plain, _MARKER, "${code}${marker}")
+    return F.when(text.contains(">"), F.regexp_replace(marked, _ATTRIBUTION, "${code}")).otherwise(plain)
 
 
 def own_text(tidy: Column) -> Column:
     """What the author wrote: no quoted lines, nor the blank lines after them, nor white space at the ends."""
-    return F.btrim(F.regexp_replace(tidy, _QUOTED_LINES, ""), F.lit(" \t\n"))
+    unquoted = F.when(tidy.contains(">"), F.regexp_replace(tidy, _QUOTED_LINES, "${code}")).otherwise(tidy)
+    return F.btrim(unquoted, F.lit(" \t\n"))
 
 
 def passages(tidy: Column) -> Column:
