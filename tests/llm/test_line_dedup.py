@@ -1,14 +1,19 @@
 import random
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows, table
+from tests.helpers import assert_same_rows, configured, table
 from tests.llm.corpus import DOCS, ODD_DOCS, docs_table, id_order, read_rows
-from tripleshard.llm import line_dedup, queries
+from tripleshard.execution.settings import HOT_KEY_ROWS
+from tripleshard.llm import line_dedup, prefix_lists, queries, set_filters
+from tripleshard.llm.documents import keyed_texts
 from tripleshard.llm.line_dedup import remove_repeated_lines
-from tripleshard.llm.set_filters import earlier_candidates
+from tripleshard.llm.prefix_lists import CandidateSearch
+from tripleshard.llm.token_rarity import count_tokens
 
 
 def brute_force(rows, threshold="0.8"):
@@ -69,9 +74,52 @@ def test_a_match_behind_many_false_candidates_is_found(spark, monkeypatch):
 def test_a_large_group_of_near_copies_yields_one_candidate_each():
     size = 200_000
     zeros = np.zeros(size, np.int64)
-    postings = dict.fromkeys(["group", "position", "low", "high"], zeros) | {"size": zeros + 20, "probes": zeros == 0}
-    found = earlier_candidates(postings | {"line": np.arange(size)[::-1]}, Fraction(4, 5), 1)
-    assert sorted(found["line"].to_pylist()) == list(range(1, size))
+    postings = dict.fromkeys(["list", "missed", "low", "high"], zeros) | {"size": zeros + 20, "probes": zeros == 0}
+    postings |= {"line": np.arange(size)[::-1], "tail": [list(range(7))] * size}
+    search = CandidateSearch(pa.record_batch(postings), Fraction(4, 5), 1)
+    assert sorted(search.candidates()["line"].to_pylist()) == list(range(1, size)) and search.n_compared < 17 * size
+
+
+def test_pairs_compared_grow_with_the_lines_when_the_vocabulary_does_not(spark):
+    rng, vocabulary, least = random.Random(5), [f"w{number}" for number in range(1000)], Fraction(4, 5)
+    lines = [" ".join(rng.sample(vocabulary, rng.randint(8, 16))) for _ in range(100_000)]
+    compared = []
+    for n_lines in (25_000, 50_000, 100_000):
+        texts = keyed_texts(table(spark, enumerate(lines[:n_lines]), DOCS), "doc_id", "text")
+        postings = line_dedup._LineJoin(texts, count_tokens(texts, 1 << 20), least).postings()
+        (lists,) = postings.selectExpr("*", "true AS probes").toArrow().sort_by("list").combine_chunks().to_batches()
+        compared.append(CandidateSearch(lists, least, 1).n_compared)
+    assert all(more <= 2.5 * fewer for fewer, more in pairwise(compared)), compared
+
+
+@pytest.mark.parametrize("threshold, tile_rows", [("0.8", 100_000), ("0.5", 100_000), ("0.8", 15)])
+def test_splitting_lists_loses_no_match(spark, monkeypatch, threshold, tile_rows):
+    rng, vocabulary = random.Random(6), [f"w{number}" for number in range(90)]
+    lines = [rng.sample(vocabulary, rng.randint(1, 20)) for _ in range(1500)]
+    lines += [line[rng.randrange(3) :] + rng.sample(vocabulary, rng.randrange(3)) for line in lines[:900]]
+    rows = documents_of([" ".join(line) for line in lines])
+    monkeypatch.setattr(prefix_lists, "_FIRST_STRETCH", 1)
+    monkeypatch.setattr(line_dedup, "_MOST_MISSED_WITH_TAILS", 3)
+    monkeypatch.setattr(line_dedup, "_LEAST_TILE_ROWS", tile_rows)
+    with configured(spark, {HOT_KEY_ROWS.key: tile_rows}):
+        result = remove_repeated_lines(table(spark, rows, DOCS), threshold=float(threshold))
+        assert_same_rows(result, brute_force(rows, threshold))
+
+
+def test_sets_with_one_hash_are_told_apart_by_their_tokens(spark, monkeypatch):
+    def colliding(*arguments, sketch=set_filters.sketch_lines):
+        owners, sketches = sketch(*arguments)
+        return owners, sketches.set_column(1, "set_hash", pa.array(np.zeros(len(sketches), np.int64)))
+
+    monkeypatch.setattr(line_dedup, "sketch_lines", colliding)
+    rows = [(1, "a b\nc d\nB A a"), (2, "d c\ne")]
+    assert_same_rows(remove_repeated_lines(table(spark, rows, DOCS)), [(1, "a b\nc d", 3, [2]), (2, "e", 2, [0])])
+
+
+def test_counters_follow_the_vocabulary_up_to_their_limit(spark):
+    few, many = (spark.range(n_tokens).selectExpr("string(id) AS text") for n_tokens in (5000, 50_000))
+    sizes = [count_tokens(texts, limit).codes.size for texts, limit in [(few, 10**6), (many, 10**6), (many, 10**4)]]
+    assert sizes == [pytest.approx(size, rel=0.03) for size in (20_000, 200_000, 10_000)]
 
 
 def test_the_sample(spark, data_root):

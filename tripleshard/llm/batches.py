@@ -115,22 +115,24 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
-    """Recut numeric batches that are sorted by ``keys`` so that no group is torn, and number the groups."""
-
-    def columns(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        named = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.schema.names}
-        return named | {"group": np.cumsum(run_starts(*(named[key] for key in keys))) - 1}
-
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by numeric ``keys`` so that no group is torn."""
     unfinished = None
     for batch in batches:
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
         last_start = int(np.flatnonzero(run_starts(*(rows[key].to_numpy() for key in keys)))[-1])
         if last_start:
-            yield columns(rows[:last_start])
+            yield rows[:last_start]
         unfinished = rows[last_start:]
     if unfinished is not None:
-        yield columns(unfinished)
+        yield unfinished
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """The numeric columns of ``whole_runs``, with the groups numbered."""
+    for rows in whole_runs(batches, keys):
+        named = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.schema.names}
+        yield named | {"group": np.cumsum(run_starts(*(named[key] for key in keys))) - 1}
 
 
 def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:

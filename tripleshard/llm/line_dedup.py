@@ -1,9 +1,9 @@
 """Removing every line that is similar to an earlier one anywhere in a corpus, by an exact set-similarity join.
 
-1. Count all tokens, to order them by rarity. The counters are a hashed table of fixed size, so that it can be
-   broadcast; a shared counter only makes a token seem commoner, and any one order keeps the join exact.
-2. Reduce each line to a sketch. Equal token sets collapse to their first line before the shuffle.
-3. Shuffle the prefix tokens into lists, and apply the length, positional and bitmap filters within each.
+1. Count all tokens, to order them by rarity. Any one order keeps the join exact.
+2. Reduce each line to a sketch. Lines whose sketches agree are grouped by their tokens, and only the first goes on.
+3. Shuffle the prefix tokens into lists, and apply the length, positional and bitmap filters within each. A long list
+   is split by the next token that two lines must share, so the pairs compared grow about as the lines do.
 4. Verify the Jaccard similarity of the candidates on the tokens themselves.
 
 One verified match settles a line, so steps 3 and 4 first ask for one candidate per list, and are repeated with
@@ -11,33 +11,29 @@ ever more for the lines still open until their lists are exhausted.
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import HotKeys, lookup, matching, sized, without
 from tripleshard.execution.scratch import Measured, freeing_shuffles, materialize, spill
-from tripleshard.execution.settings import HOT_KEY_ROWS, shuffle_partitions
-from tripleshard.llm.batches import as_list, share, text_slices, whole_groups
-from tripleshard.llm.documents import RepeatedDocuments, keyed_texts
-from tripleshard.llm.set_filters import (
-    SKETCH_SCHEMA,
-    count_tokens,
-    earlier_candidates,
-    is_similar,
-    rarity_codes,
-    sketch_lines,
-)
+from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, MIB, shuffle_partitions
+from tripleshard.llm.batches import as_list, share, text_slices, whole_runs
+from tripleshard.llm.documents import RepeatedDocuments, keyed_texts, map_texts
+from tripleshard.llm.prefix_lists import CandidateSearch
+from tripleshard.llm.set_filters import MOST_SPLITS, SKETCH_SCHEMA, is_similar, sketch_lines, token_sets
+from tripleshard.llm.token_rarity import Rarity, count_tokens
 
 logger = logging.getLogger(__name__)
 
-_COUNTERS_PER_ROW = 1 << 13
 _WIDENING = 64
+_LEAST_TILE_ROWS = 100
+
+# The tails of a line grow with the square of its prefix, so lines that may miss more tokens than this go without.
+_MOST_MISSED_WITH_TAILS = 64
 
 
 def remove_repeated_lines(
@@ -46,182 +42,212 @@ def remove_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     threshold: float = 0.8,
-    n_counters: int = 1 << 22,
+    n_counters: int | None = None,
 ) -> DataFrame:
     """(id, text, n_lines, removed_lines) for every row: the text that is left, and the lines that went, from 0.
 
     Lines end at line feeds and are ordered by document id, null ids last, and then by number. A line's tokens
     are its distinct words, with A-Z lower-cased. It goes if the Jaccard similarity with any earlier line, kept
-    or not, reaches ``threshold``. Lines without words always stay, and a null text is one such line. Rows that
-    repeat a document get the same result. Other columns are ignored, and an empty table gives an empty one.
+    or not, reaches ``threshold``. Lines without words always stay, and a null text is one such line. Very long
+    texts and lines are compared whole. Rows that repeat a document get the same result. Other columns are ignored,
+    and an empty table gives an empty one.
+
+    Tokens get counters in proportion to their number, up to ``n_counters`` or else the broadcast limit. Too few cost
+    time, and change no result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
+    spark, least = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(docs, id_col, text_col)
-    repeated_docs = RepeatedDocuments(texts)
-    with freeing_shuffles(docs.sparkSession):
-        sets = _distinct_sets(texts, _token_rarity(texts, n_counters), least)
-        matched = _lines_with_earlier_match(texts, repeated_docs, sets, least)
-        staying = materialize(without(sets.df, matched).groupBy("doc").agg(F.collect_list("line_no").alias("staying")))
-    sets.release()
-
-    # There is a row for nearly every document, so this table is not one to gather for a broadcast.
-    rows = lookup(texts, staying.always_shuffled(), "doc", "left", hot=repeated_docs)
-    rows = rows.selectExpr("doc", "staying", r"split(text, '\n', -1) AS lines")
-    rows = rows.withColumn("numbers", F.expr("sequence(0, size(lines) - 1)"))
-    removed = r"filter(array_except(numbers, coalesce(staying, array())), number -> lines[number] RLIKE '\\S')"
-    return rows.withColumn("removed_lines", F.expr(removed)).select(
+    with freeing_shuffles(spark):
+        join = _LineJoin(texts, count_tokens(texts, n_counters or max(BROADCAST_BYTES.of(spark), MIB)), least)
+        removed = matching(join.lines.df, join.repeats.df.union(join.near_repeats()))
+        removed = materialize(removed.groupBy("doc").agg(F.expr("sort_array(collect_list(line_no)) AS removed")))
+    join.lines.release()
+
+    # There is a row for a large share of all documents, so this table is not one to gather for a broadcast.
+    rows = lookup(texts, removed.always_shuffled(), "doc", "left", hot=join.repeated_docs)
+    rows = rows.selectExpr("doc", "nvl(removed, array()) AS removed_lines", r"split(text, '\n', -1) AS lines")
+    staying = "array_except(sequence(0, size(lines) - 1), removed_lines)"
+    return rows.select(
         F.col("doc.id").alias(id_col),
-        F.expr(r"array_join(transform(array_except(numbers, removed_lines), n -> lines[n]), '\n')").alias(text_col),
+        F.expr(rf"array_join(transform({staying}, n -> lines[n]), '\n')").alias(text_col),
         F.size("lines").cast("bigint").alias("n_lines"),
         "removed_lines",
     )
 
 
-def _token_rarity(texts: DataFrame, n_counters: int) -> np.ndarray:
-    """The rarity code of each counter, from all tokens of all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_counters, np.uint32)
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                count_tokens(batch["text"][part], counts)
-        ranges = {start: counts[start : start + _COUNTERS_PER_ROW] for start in range(0, n_counters, _COUNTERS_PER_ROW)}
-        if used := {start: some.tobytes() for start, some in ranges.items() if some.any()}:
-            yield pa.record_batch({"start": list(used), "counts": list(used.values())})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(np.float64)
-        for batch in batches:
-            for start, counts in zip(batch["start"].to_pylist(), batch["counts"]):
-                totals[start] += np.frombuffer(counts.as_buffer(), np.uint32)
-        if totals:
-            codes = [rarity_codes(counts).tobytes() for counts in totals.values()]
-            yield pa.record_batch({"start": list(totals), "codes": codes})
-
-    partial = texts.select("text").mapInArrow(count, "start bigint, counts binary")
-    rarity = np.zeros(n_counters, np.uint8)
-    for start, codes in partial.repartition("start").mapInArrow(add_up, "start bigint, codes binary").collect():
-        rarity[start : start + _COUNTERS_PER_ROW] = np.frombuffer(codes, np.uint8)
-    return rarity
-
-
-def _distinct_sets(texts: DataFrame, rarity: np.ndarray, threshold: Fraction) -> Measured:
-    """The sketch of each distinct token set, where it first occurs, and a number ``line`` in that order.
-
-    Sets are taken to be equal if their whole sketches are, which include 192 bits of hashes.
-    """
-    shared = share(texts.sparkSession, rarity)
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                owners, sketches = sketch_lines(batch["text"][part], shared.value, threshold)
-                yield sketches.append_column("doc", batch["doc"][part].take(owners))
-
-    sketches = texts.mapInArrow(sketch, f"{SKETCH_SCHEMA}, doc {texts.schema['doc'].dataType.simpleString()}")
-    firsts = sketches.groupBy("set_hash", "size", "low", "high", "skipped", "prefix").agg(
-        F.min(F.struct("doc", "line_no")).alias("first")
-    )
-    ordered = firsts.select("first.*", "size", "low", "high", "skipped", "prefix").orderBy(
-        F.col("doc.id").asc_nulls_last(), "doc.text_hash", "line_no"
-    )
-    sets = spill(ordered.withColumn("line", F.monotonically_increasing_id()))
-    shared.unpersist()
-    return sets
-
-
-def _lines_with_earlier_match(
-    texts: DataFrame, repeated_docs: HotKeys, sets: Measured, threshold: Fraction
-) -> DataFrame:
-    postings = sets.df.selectExpr("line", "size", "low", "high", "skipped", "posexplode(prefix) AS (place, token)")
-    postings = postings.selectExpr("token", "line", "size", "skipped + place AS position", "low", "high")
-    long_lists = HotKeys(postings.select("token"))
-
-    # At first a long list is simply dealt into tiles, and its lines stay open unless their own tile settles them.
-    marked = long_lists.mark(postings, ["token"])
-    tiles = marked.selectExpr("*", "pmod(hash(line), coalesce(_n_salts, 1)) AS tile", "true AS probes")
-    open_lines = marked.where("_n_salts IS NOT NULL" if long_lists.found else "false").select("line")
-    matched, wanted = sets.df.select("line").limit(0), 1
-    while True:
-        candidates = materialize(_candidates(tiles, threshold, wanted))
-        settled = materialize(_verified(texts, repeated_docs, sets, candidates, threshold))
-        matched = matched.union(settled.df)
-        unexhausted = open_lines.union(candidates.df.where("more").select("line")).distinct()
-        open_lines = materialize(without(unexhausted, settled))
-        logger.info("%d candidates settled %d lines, and %d are open", candidates.rows, settled.rows, open_lines.rows)
-        if not open_lines.rows:
-            return matched
-        probes = materialize(matching(postings, open_lines).select(postings.columns)).df
-        tiles = _in_tiles(probes, _within_reach(postings, long_lists, probes, threshold))
-        open_lines, wanted = open_lines.df.limit(0), wanted * _WIDENING
-
-
-def _within_reach(postings: DataFrame, long_lists: HotKeys, probes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The postings that pass the length and positional filters for their token's probes as a whole."""
-    reach = probes.groupBy("token").agg(
-        F.max("line").alias("latest"), F.min("size").alias("smallest"), F.max("size").alias("largest")
-    )
-    least = float(threshold)
-    fits = F.col("size").between(F.floor(F.col("smallest") * least), F.ceil(F.col("largest") / least))
-    has_enough_left = F.expr("size - position") >= F.floor(F.expr("size + smallest") * least / (1 + least))
-    reached = lookup(postings, reach, "token", hot=long_lists)
-    return reached.where(F.expr("line < latest") & fits & has_enough_left).select(postings.columns)
-
-
-def _in_tiles(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """Cut a token's probes and its list into shares, so that each pair of shares meets in one ``tile``.
-
-    A list is cut down to a task's even load, but no finer than its probes, which are copied to every share.
-    """
-    spark = probes.sparkSession
-    rows = materialize(probes.withColumn("probes", F.lit(True)).union(members.withColumn("probes", F.lit(False))))
-    most, even = HOT_KEY_ROWS.of(spark), rows.rows // shuffle_partitions(spark) + 1
-    shares = rows.df.groupBy("token").agg(
-        F.expr(f"ceil(count_if(probes) / {most}) AS across"),
-        F.expr(f"ceil(count_if(NOT probes) / least(greatest(count_if(probes), {even}), {most})) AS down"),
-    )
-    cut = lookup(rows.df, shares.where("across * down > 1"), "token", "left").fillna(1, ["across", "down"])
-    own = "pmod(hash(line), if(probes, across, down))"
-    copies = cut.withColumn("other", F.expr("explode(sequence(0, if(probes, down, across) - 1))"))
-    return copies.withColumn("tile", F.expr(f"if(probes, other * across + {own}, {own} * across + other)"))
+class _LongLists(HotKeys):
+    """The lists that exceed one tile."""
+
+    def __init__(self, postings: DataFrame, tile_rows: int):
+        super().__init__(postings.select("list"))
+        self._tile_rows = tile_rows
+
+    def _heat(self, hot_rows: int) -> DataFrame:
+        return super()._heat(min(hot_rows, self._tile_rows))
+
+
+class _LineJoin:
+    """``lines`` has the sketch of each line and a number ``line`` in their order; ``repeats`` equal an earlier one."""
+
+    def __init__(self, texts: DataFrame, rarity: Rarity, threshold: Fraction):
+        spark = texts.sparkSession
+        self._texts, self._threshold, self.repeated_docs = texts, threshold, RepeatedDocuments(texts)
+        self.lines = self._sketched(rarity)
+        self.repeats = self._repeats()
+        half_a_task = self.lines.observed["n_postings"] // (2 * shuffle_partitions(spark))
+        self._tile_rows = min(HOT_KEY_ROWS.of(spark), max(half_a_task, _LEAST_TILE_ROWS))
+
+    def postings(self) -> DataFrame:
+        """(list, line, size, missed, low, high, tail) for each prefix token of each line that is no repeat.
+
+        The lists of rare tokens are short, and need no tails. Long lines have lists of their own without tails, which
+        the lines that are near enough in size join as well.
+        """
+        longest = _MOST_MISSED_WITH_TAILS // (1 - self._threshold or 1)
+        kinds = f"""CASE
+            WHEN skipped + place < n_rare OR size > {longest} THEN array(false)
+            WHEN size > {int(longest * self._threshold)} THEN array(false, true)
+            ELSE array(true) END"""
+        sets = without(self.lines.df.where("size(prefix) > 0"), self.repeats)
+        tokens = sets.selectExpr("*", f"posexplode(slice(prefix, 1, size(prefix) - {MOST_SPLITS})) AS (place, token)")
+        return tokens.withColumn("has_tail", F.explode(F.expr(kinds))).selectExpr(
+            *("2L * token + int(has_tail) AS list", "line", "size", "skipped + place AS missed", "low", "high"),
+            "if(has_tail, slice(prefix, place + 2, size(prefix)), NULL) AS tail",
+        )
+
+    def near_repeats(self) -> DataFrame:
+        """The other lines (line) that have an earlier match."""
+        postings = self.postings()
+        long_lists = _LongLists(postings, self._tile_rows)
+
+        # At first a long list is simply dealt into tiles, and its lines stay open unless their own tile settles them.
+        marked = long_lists.mark(postings, ["list"])
+        tiles = marked.selectExpr("*", "pmod(hash(line), coalesce(_n_salts, 1)) AS tile", "true AS probes")
+        open_lines = marked.where("_n_salts IS NOT NULL" if long_lists.found else "false").select("line")
+        matched, wanted = self.repeats.df.limit(0), 1
+        while True:
+            candidates = materialize(_candidates(tiles, self._threshold, wanted))
+            settled = materialize(self._verified(candidates))
+            matched = matched.union(settled.df)
+            unexhausted = open_lines.union(candidates.df.where("more").select("line")).distinct()
+            open_lines = materialize(without(unexhausted, settled))
+            logger.info("%d candidates settled %d lines; %d are open", candidates.rows, settled.rows, open_lines.rows)
+            if not open_lines.rows:
+                return matched
+            probes = materialize(matching(postings, open_lines).select(postings.columns)).df
+            members = self._within_reach(postings, long_lists, probes).withColumn("probes", F.lit(False))
+            tiles = self._in_tiles(self._shortened(probes.withColumn("probes", F.lit(True)).union(members)))
+            open_lines, wanted = open_lines.df.limit(0), wanted * _WIDENING
+
+    def _sketched(self, rarity: Rarity) -> Measured:
+        shared, threshold = share(self._texts.sparkSession, rarity), self._threshold
+
+        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch["text"]):
+                    owners, sketches = sketch_lines(batch["text"][part], shared.value, threshold)
+                    yield sketches.append_column("doc", batch["doc"][part].take(owners))
+
+        doc_type = self._texts.schema["doc"].dataType.simpleString()
+        sketches = self._texts.mapInArrow(sketch, f"{SKETCH_SCHEMA}, doc {doc_type}").distinct()
+        ordered = sketches.orderBy(F.col("doc.id").asc_nulls_last(), "doc.text_hash", "line_no")
+        n_postings = F.expr(f"nvl(sum(greatest(size(prefix) - {MOST_SPLITS}, 0)), 0)")
+        lines = spill(ordered.withColumn("line", F.monotonically_increasing_id()), n_postings=n_postings)
+        shared.unpersist()
+        return lines
+
+    def _repeats(self) -> Measured:
+        lines = self.lines.df.select("set_hash", "line", "doc", "line_no")
+        shared = lines.groupBy("set_hash").count().where("count > 1").select("set_hash")
+        suspects = materialize(lookup(lines, shared, "set_hash", "semi")).df
+        tokens = map_texts("text", token_sets, "binary").alias("tokens")
+        equal = self._read(suspects, many=True).select("line", tokens).groupBy("tokens")
+        return materialize(without(suspects.select("line"), equal.agg(F.min("line").alias("line")).select("line")))
+
+    def _read(self, lines: DataFrame, *, many: bool = False) -> DataFrame:
+        """(line, text) for some rows of ``lines``, once for each repeat of their document."""
+        places = materialize(lines.groupBy("doc").agg(F.collect_list(F.struct("line", "line_no")).alias("places")))
+        places, texts = places.always_shuffled() if many else places, self._texts
+        if not places.broadcastable:
+            texts = matching(texts, places.df.select("doc"), self.repeated_docs)
+        return lookup(texts, places, "doc", hot=self.repeated_docs).selectExpr(
+            r"""inline(transform(
+                array(split(text, '\n', -1)),
+                lines -> transform(places, place -> struct(place.line AS line, binary(lines[place.line_no]) AS text))
+            )[0])"""
+        )
+
+    def _verified(self, candidates: Measured) -> DataFrame:
+        """The lines that one of their candidates truly matches. Only the lines involved are read and split again."""
+        if not candidates.rows:
+            return candidates.df.select("line")
+        involved = candidates.df.selectExpr("explode(array(line, earlier)) AS line").distinct()
+        lines, threshold = materialize(self._read(matching(self.lines.df, involved)).distinct()), self._threshold
+
+        @F.arrow_udf("boolean")
+        def similar(own: pa.Array, other: pa.Array) -> pa.Array:
+            return pa.array([is_similar(*pair, threshold) for pair in zip(as_list(own), as_list(other))], pa.bool_())
+
+        pairs, much_copied = candidates.df.join(sized(lines), "line"), HotKeys(candidates.df.select("earlier"))
+        pairs = lookup(pairs, lines.select(earlier="line", other="text"), "earlier", hot=much_copied)
+        matches = pairs.groupBy("line").agg(F.max(similar("text", "other")).alias("matches"))
+        return matches.where("matches").select("line")
+
+    def _within_reach(self, postings: DataFrame, long_lists: HotKeys, probes: DataFrame) -> DataFrame:
+        """The postings that pass the length and positional filters for their list's probes as a whole."""
+        reach = probes.groupBy("list").agg(
+            F.max("line").alias("latest"), F.min("size").alias("smallest"), F.max("size").alias("largest")
+        )
+        least = float(self._threshold)
+        fits = F.col("size").between(F.floor(F.col("smallest") * least), F.ceil(F.col("largest") / least))
+        has_enough_left = F.expr("size - missed") >= F.floor(F.expr("size + smallest") * least / (1 + least))
+        reached = lookup(postings, reach, "list", hot=long_lists)
+        return reached.where(F.expr("line < latest") & fits & has_enough_left).select(postings.columns)
+
+    def _shortened(self, postings: DataFrame) -> DataFrame:
+        """Split the lists by their next token wherever that copies fewer rows than tiling, and saves most pairs."""
+        least, rows = self._threshold, materialize(postings).df
+        choices = f"int(size * {least.denominator - least.numerator}L DIV {least.denominator}) - missed + 1"
+        pairs = F.expr("double(count_if(probes)) * count_if(NOT probes) AS pairs")
+        for _ in range(MOST_SPLITS):
+            lists = rows.where("tail IS NOT NULL").groupBy("list").agg(pairs, F.expr(f"sum({choices}) AS cost"))
+            crowded = materialize(lists.where(f"pairs > cost * {self._tile_rows}"))
+            if not crowded.rows:
+                break
+            skips = f"posexplode(slice(tail, 1, {choices})) AS (skips, token)"
+            shorter = lookup(rows, crowded.select("list", before="pairs"), "list").selectExpr("*", skips).selectExpr(
+                *("list AS parent", "before", "xxhash64(list, token) AS list", "missed + skips AS missed"),
+                *("slice(tail, skips + 2, size(tail)) AS tail", "line", "size", "low", "high", "probes"),
+            )
+            after = shorter.groupBy("parent", "before", "list").agg(pairs).groupBy("parent", "before").sum("pairs")
+            helped = materialize(after.where(2 * F.col("sum(pairs)") < F.col("before")).select("parent"))
+            if not helped.rows:
+                break
+            unsplit = lookup(rows, helped.select(list="parent"), "list", "anti")
+            rows = materialize(unsplit.unionByName(lookup(shorter, helped, "parent", "semi").select(rows.columns))).df
+        return rows
+
+    def _in_tiles(self, rows: DataFrame) -> DataFrame:
+        """Cut a list's probes and its members into shares, so that each pair of shares meets in one ``tile``."""
+        shares = rows.groupBy("list").agg(
+            F.expr(f"ceil(count_if(probes) / {self._tile_rows}) AS across"),
+            F.expr(f"ceil(count_if(NOT probes) / {self._tile_rows}) AS down"),
+        )
+        cut = lookup(rows, shares.where("greatest(across, down) > 1"), "list", "left").fillna(1, ["across", "down"])
+        own, others = "pmod(hash(line), if(probes, across, down))", "sequence(0, if(probes, down, across) - 1)"
+        copies = cut.where("across * down > 0").withColumn("other", F.explode(F.expr(others)))
+        return copies.withColumn("tile", F.expr(f"if(probes, other * across + {own}, {own} * across + other)"))
 
 
 def _candidates(tiles: DataFrame, threshold: Fraction, wanted: int) -> DataFrame:
     """Distinct (line, earlier, more)."""
 
     def filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (earlier_candidates(rows, threshold, wanted) for rows in whole_groups(batches, ["list"]))
+        return (CandidateSearch(rows, threshold, wanted).candidates() for rows in whole_runs(batches, ["list"]))
 
-    lists = tiles.selectExpr("hash(token, tile) AS list", "line", "size", "position", "low", "high", "probes")
+    lists = tiles.selectExpr("xxhash64(list, tile) AS list", "line", "size", "missed", "low", "high", "probes", "tail")
     found = lists.repartition("list").sortWithinPartitions("list")
     found = found.mapInArrow(filter_lists, "line bigint, earlier bigint, more boolean")
     return found.groupBy("line", "earlier").agg(F.max("more").alias("more"))
-
-
-def _verified(
-    texts: DataFrame, repeated_docs: HotKeys, sets: Measured, candidates: Measured, threshold: Fraction
-) -> DataFrame:
-    """The lines that one of their candidates truly matches. Only the lines involved are read and split again."""
-    if not candidates.rows:
-        return candidates.df.select("line")
-    involved = matching(sets.df, candidates.df.selectExpr("explode(array(line, earlier)) AS line").distinct())
-    places = materialize(involved.groupBy("doc").agg(F.collect_list(F.struct("line", "line_no")).alias("places")))
-    if not places.broadcastable:
-        texts = matching(texts, places.df.select("doc"), repeated_docs)
-    lines = lookup(texts, places, "doc", hot=repeated_docs).selectExpr(
-        r"""inline(transform(
-            array(split(text, '\n', -1)),
-            lines -> transform(places, place -> struct(place.line AS line, binary(lines[place.line_no]) AS text))
-        )[0])"""
-    )
-    lines = materialize(lines.distinct())
-
-    @F.arrow_udf("boolean")
-    def similar(own: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array([is_similar(*pair, threshold) for pair in zip(as_list(own), as_list(other))], pa.bool_())
-
-    pairs, much_copied = candidates.df.join(sized(lines), "line"), HotKeys(candidates.df.select("earlier"))
-    pairs = lookup(pairs, lines.select(earlier="line", other="text"), "earlier", hot=much_copied)
-    return pairs.groupBy("line").agg(F.max(similar("text", "other")).alias("matches")).where("matches").select("line")

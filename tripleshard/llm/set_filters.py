@@ -11,52 +11,44 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripleshard.llm.batches import WHITE_SPACE, bounded_slices, expand_ranges, hash_words, offsets_of, run_starts
+from tripleshard.llm.batches import WHITE_SPACE, as_list, expand_ranges, hash_words, offsets_of, run_starts
+from tripleshard.llm.token_rarity import RARITY_BITS, Rarity, rarity_code
 
-SKETCH_SCHEMA = "line_no int, set_hash bigint, size int, low bigint, high bigint, skipped int, prefix array<int>"
+SKETCH_SCHEMA = (
+    "line_no int, set_hash bigint, size int, low bigint, high bigint, skipped int, n_rare int, prefix array<int>"
+)
 
-_RARITY_BITS = 8
-_RARITY_STEPS = 6
-_PAIRS_AT_ONCE = 1 << 17
+# The list of a token can be split by so many further ones.
+MOST_SPLITS = 3
 
-# Unrelated sets differ in about 64 bits of their bitmaps, which very long lines are allowed. A candidate that
-# differs in more than this many is seldom a match, and counts as only a fraction of one.
-_DOUBTFUL_BITS = 44
-_DOUBTFUL_WORTH = 1 / 16
+# A token is rare if it occurs no more often than this, which bounds the length of its list.
+_RARE_COUNT = 100
 
 
-def rarity_codes(counts: np.ndarray) -> np.ndarray:
-    """A byte that ascends with a count, in several steps for each doubling."""
-    return np.minimum(np.ceil(np.log2(counts + 1.0) * _RARITY_STEPS), 2**_RARITY_BITS - 1).astype(np.uint8)
-
-
-def count_tokens(texts: pa.Array, counts: np.ndarray) -> None:
-    """Add each token of the texts to the counter that its hash selects."""
-    hashes, _ = hash_words(texts, WHITE_SPACE, fold_case=True)
-    np.add.at(counts, _counter_of(hashes, counts.size), counts.dtype.type(1))
-
-
-def sketch_lines(texts: pa.Array, rarity: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, pa.RecordBatch]:
+def sketch_lines(texts: pa.Array, rarity: Rarity, threshold: Fraction) -> tuple[np.ndarray, pa.RecordBatch]:
     """What the filters need to know of each line that has tokens, and the number of its text.
 
-    ``prefix`` holds the rarest tokens, so many that a match must share one, less the ``skipped`` first ones
-    that occur only once in the corpus. It is empty if no other set could be similar enough. ``low`` and
-    ``high`` are 128 bits of which each token flips one.
+    ``prefix`` holds the rarest tokens, so many that a match must share one, and ``MOST_SPLITS`` more. Where a line
+    runs out, zeros fill in, which any two lines then share. It leaves out the ``skipped`` first tokens that occur only
+    once in the corpus, and is empty if no other set could be similar enough. ``low`` and ``high`` are 128 bits of
+    which each token flips one.
     """
     lines = pc.split_pattern(texts, "\n")
     hashes, offsets = hash_words(lines.flatten(), WHITE_SPACE, fold_case=True)
-    codes, line = rarity[_counter_of(hashes, rarity.size)], np.repeat(np.arange(offsets.size - 1), np.diff(offsets))
-    order = _distinct_in_order(line, codes.astype(np.uint64) << 64 - _RARITY_BITS | hashes >> _RARITY_BITS)
+    codes, line = rarity.of(hashes), np.repeat(np.arange(offsets.size - 1), np.diff(offsets))
+    order = _distinct_in_order(line, codes.astype(np.uint64) << 64 - RARITY_BITS | hashes >> RARITY_BITS)
     tokens, line = hashes[order], line[order]
     starts = np.flatnonzero(run_starts(line))
     line, size = line[starts], np.diff(starts, append=tokens.size)
 
     flips = np.uint64(1) << (tokens & 63)
     high = np.bitwise_xor.reduceat(flips * (tokens >> 6 & 1), starts)
-    skipped = np.add.reduceat(codes[order] <= _RARITY_STEPS, starts, dtype=np.int32)
-    prefix_size = np.maximum(size - _at_least(threshold, size) + 1 - skipped, 0)
-    prefix_size[size < _at_least(threshold, size + 1)] = 0
-    prefixes = (tokens[expand_ranges(starts + skipped, prefix_size)[1]] >> 32).astype(np.int32)
+    codes = codes[order]
+    skipped, n_rare = (np.add.reduceat(codes <= rarity_code(n), starts, dtype=np.int32) for n in (1, _RARE_COUNT))
+    n_postings = size - at_least(threshold, size) + 1 - skipped
+    prefix_size = np.where((n_postings > 0) & (size >= at_least(threshold, size + 1)), n_postings + MOST_SPLITS, 0)
+    owner, place = expand_ranges(skipped, prefix_size)
+    prefixes = (tokens.take(starts[owner] + place, mode="clip") >> 32).astype(np.int32) * (place < size[owner])
 
     first_lines = lines.offsets.to_numpy()
     text = np.searchsorted(first_lines, line, "right") - 1
@@ -68,57 +60,15 @@ def sketch_lines(texts: pa.Array, rarity: np.ndarray, threshold: Fraction) -> tu
             "low": (np.bitwise_xor.reduceat(flips, starts) ^ high).view(np.int64),
             "high": high.view(np.int64),
             "skipped": skipped,
+            "n_rare": n_rare,
             "prefix": pa.ListArray.from_arrays(offsets_of(prefix_size), prefixes),
         }
     )
 
 
-def earlier_candidates(postings: dict[str, np.ndarray], threshold: Fraction, wanted: int) -> pa.RecordBatch:
-    """(line, earlier, more): up to ``wanted`` earlier lines of its list that pass all filters, for each probe.
-
-    ``more`` says that the probe stopped there. Lists are read in stretches that double, so a line among many
-    near copies finds its candidates at once, and the pairs of such a group are never formed.
-    """
-    keys = postings["group"] << 32 | postings["size"]
-    order = np.lexsort((postings["line"], keys))
-    keys, line, low, high = keys[order], *(postings[name][order] for name in ("line", "low", "high"))
-    size = postings["size"][order].astype(np.int64)
-    rest = size - postings["position"][order]
-    overlap_share = threshold / (1 + threshold)
-
-    # Sizes are bounded below by the length filter, and above by the tokens that the probe has left.
-    probes = np.flatnonzero(postings["probes"][order])
-    lists = keys[probes] - size[probes]
-    largest = rest[probes] * overlap_share.denominator // overlap_share.numerator - size[probes]
-    cursor = np.searchsorted(keys, lists + _at_least(threshold, size[probes]))
-    end = np.searchsorted(keys, lists + np.minimum(largest, 2**31), "right")
-
-    n_found, pairs = np.zeros(probes.size), [np.empty((2, 0), np.int64)]
-    searching, stretch = np.flatnonzero(cursor < end), 32
-    while searching.size:
-        widths = np.minimum(end[searching] - cursor[searching], stretch)
-        for part in bounded_slices(widths, _PAIRS_AT_ONCE):
-            owner, other = expand_ranges(cursor[searching[part]], widths[part])
-            owner = searching[part][owner]
-            own = probes[owner]
-            earlier = np.flatnonzero(line[other] < line[own])
-            owner, own, other = owner[earlier], own[earlier], other[earlier]
-            total = size[own] + size[other]
-            overlap = _at_least(overlap_share, total)
-            differing = _bits_set(low[own] ^ low[other]) + _bits_set(high[own] ^ high[other])
-            passed = np.flatnonzero((rest[other] >= overlap) & (differing <= total - 2 * overlap))
-            owner, other = owner[passed], other[passed]
-            worth = np.where(differing[passed] > _DOUBTFUL_BITS, _DOUBTFUL_WORTH, 1)
-            worth_before = np.cumsum(worth) - worth
-            taken = n_found[owner] + worth_before - worth_before[np.searchsorted(owner, owner)] < wanted
-            np.add.at(n_found, owner, worth)
-            pairs.append(np.stack([owner[taken], other[taken]]))
-        cursor[searching] += widths
-        searching = searching[(cursor[searching] < end[searching]) & (n_found[searching] < wanted)]
-        stretch *= 2
-
-    owner, other = np.concatenate(pairs, axis=1)
-    return pa.record_batch({"line": line[probes[owner]], "earlier": line[other], "more": n_found[owner] >= wanted})
+def token_sets(lines: pa.Array) -> pa.Array:
+    """The distinct tokens of each line in order, so that equal sets are equal bytes."""
+    return pa.array([b" ".join(sorted(set(line.lower().split()))) for line in as_list(lines)], pa.binary())
 
 
 def is_similar(line: bytes, other: bytes, threshold: Fraction) -> bool:
@@ -128,8 +78,8 @@ def is_similar(line: bytes, other: bytes, threshold: Fraction) -> bool:
     return common * threshold.denominator >= (len(first) + len(second) - common) * threshold.numerator
 
 
-def _counter_of(hashes: np.ndarray, n_counters: int) -> np.ndarray:
-    return ((hashes & 0xFFFFFFFF) * np.uint64(n_counters) >> 32).view(np.int64)
+def at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
+    return (sizes * share.numerator + share.denominator - 1) // share.denominator
 
 
 def _distinct_in_order(line: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -146,11 +96,3 @@ def _distinct_in_order(line: np.ndarray, keys: np.ndarray) -> np.ndarray:
         order = np.lexsort((keys, line))
         ordered = keys[order]
     return order[run_starts(line, ordered)]
-
-
-def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
-    return (sizes * share.numerator + share.denominator - 1) // share.denominator
-
-
-def _bits_set(words: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(words.view(np.uint64))
