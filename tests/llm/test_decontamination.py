@@ -85,8 +85,9 @@ def test_the_index_holds_every_word_in_its_place(spark, tmp_path):
     assert_same_rows(restored, [(doc_id, words_of(text)) for doc_id, text in ROWS])
 
 
+@pytest.mark.parametrize("block_bytes", [400, 40_000], ids=["routed", "broadcast"])
 @pytest.mark.parametrize("slop", [0, 1, 3])
-def test_phrase_and_proximity_matches(spark, tmp_path, monkeypatch, slop):
+def test_phrase_and_proximity_matches(spark, tmp_path, monkeypatch, slop, block_bytes):
     rng = random.Random(slop)
     rows = [(number, " ".join(rng.choices("aaabbcd", k=rng.randrange(40)))) for number in range(30)]
     phrases = [(number, " ".join(rng.choices("aabcde", k=1 + number % 5))) for number in range(25)]
@@ -98,10 +99,36 @@ def test_phrase_and_proximity_matches(spark, tmp_path, monkeypatch, slop):
                     expected.append((doc_id, phrase_id, at, at + match.end()))
     monkeypatch.setattr(postings, "_CANDIDATES_AT_ONCE", 16)
     index = PositionalIndex.build(table(spark, rows, DOCS), str(tmp_path / "index"), segment_bytes=200)
-    found = index.search(table(spark, phrases, ITEM_SCHEMA), slop=slop, block_bytes=400)
+    found = index.search(table(spark, phrases, ITEM_SCHEMA), slop=slop, block_bytes=block_bytes)
     assert_same_rows(found.select("doc.id", "query_id", "start", "end"), expected)
 
 
+@pytest.mark.parametrize("slop", [0, 2])
+def test_a_large_benchmark_takes_one_pass_and_finds_the_same(spark, either_join, tmp_path, monkeypatch, slop):
+    rows = [*ROWS, (9, " ".join(ITEM[:4] + ["so"] + ITEM[4:8] + ["well"] + ITEM[8:13]))]
+    items = table(spark, [*ITEMS, ITEMS[0], *((number, prose(number, 20)) for number in range(50, 400))], ITEM_SCHEMA)
+    index = PositionalIndex.build(table(spark, rows, DOCS), str(tmp_path / "index"), segment_bytes=2000)
+    expected, n_read = plain_rows(index.search(items, window=13, slop=slop)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    gathered, to_arrow = [], type(items).toArrow
+    monkeypatch.setattr(type(items), "toArrow", lambda rows: gathered.extend(rows.columns) or to_arrow(rows))
+    watched = PositionalIndex(index.segments.mapInArrow(counted, index.segments.schema))
+    assert_same_rows(watched.search(items, window=13, slop=slop, block_bytes=300), expected)
+    assert n_read.value == index.segments.count() and "text" not in gathered
+    assert any(doc[1] == 9 for doc, *_ in expected) == bool(slop)
+
+
+@pytest.mark.parametrize("rows, items", [([], ITEMS), (ODD_DOCS[:3], ITEMS), (ROWS[:3], ITEMS[4:6])])
+def test_routing_without_words(spark, tmp_path, rows, items):
+    index = PositionalIndex.build(table(spark, rows, DOCS), str(tmp_path / "index"))
+    assert index.search(table(spark, items, ITEM_SCHEMA), block_bytes=1).collect() == []
+
+
 def test_slop_finds_an_item_with_inserted_words(spark, tmp_path):
     docs = table(spark, [(1, " ".join(ITEM[:7] + ["well"] + ITEM[7:14]))], DOCS)
     index, items = PositionalIndex.build(docs, str(tmp_path / "index")), table(spark, ITEMS[:1], ITEM_SCHEMA)

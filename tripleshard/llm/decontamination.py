@@ -5,7 +5,8 @@ it lies in an occurrence of any window, and a document is contaminated if a give
 
 Null texts have no words, so they neither hit nor are hit. Rows that repeat a document get the same result.
 Rows that share an item id count as one item, and an item without an id hits words but is not listed. An empty
-benchmark leaves every document clean, and an empty corpus gives an empty result.
+benchmark leaves every document clean, and an empty corpus gives an empty result. Very long texts and items are matched
+whole. Other columns of either table play no part, and those of the corpus pass through a filter unchanged.
 """
 
 from dataclasses import dataclass

@@ -6,8 +6,12 @@ The index is partitioned by document. It is a Parquet table with a row for each
     terms       array<binary>                 its distinct words, with A-Z lower-cased
     positions   array<array<int>>             the posting list of each term
 
-All lists that a match needs thus lie in one row. Neither building nor searching shuffles a posting, and the
-most frequent word is spread over all segments instead of forming one long list.
+All lists that a match needs thus lie in one row. Building shuffles no posting, and the most frequent word is
+spread over all segments instead of forming one long list.
+
+A search reads the index once, however many queries it has. A few are broadcast. Of many, only a sieve of bounded size
+is: the pass keeps the postings of the documents that get through it, and a join brings each such segment the queries
+that could match there.
 """
 
 from collections.abc import Iterator
@@ -15,19 +19,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripleshard.execution.joins import union_all
+from tripleshard.execution.joins import lookup, sized
 from tripleshard.execution.numbering import with_unique_ids
-from tripleshard.execution.scratch import materialize
-from tripleshard.llm.batches import offsets_of, share, text_slices
+from tripleshard.execution.scratch import Measured, materialize, scratch_folder
+from tripleshard.execution.windows import Ordering, running_total
+from tripleshard.llm.batches import Words, offsets_of, share, text_slices
 from tripleshard.llm.documents import keyed_texts, text_of
-from tripleshard.llm.postings import QueryBlock, index_words, posting_lists
+from tripleshard.llm.postings import QueryBlock, index_words, posting_lists, words_in_order
+from tripleshard.llm.query_routing import Sieve, build_sieve, query_runs, some_texts
 
 SEGMENT_BYTES = 4 << 20
-QUERY_BLOCK_BYTES = 4 << 20
+
+# Looking up the windows of so much text costs a segment less than reading it.
+QUERY_BLOCK_BYTES = 1 << 20
 
 # Rows are large, so row groups are closed early. The second format version stores the lists as differences.
 _PARQUET_OPTIONS = {
@@ -59,7 +67,8 @@ class PositionalIndex:
         texts = keyed_texts(docs, id_col, text_col)
 
         def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_segment(batch[part]) for batch in batches for part in text_slices(batch["text"], segment_bytes))
+            for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], segment_bytes)):
+                yield _segment(rows["doc"], index_words(rows["text"]))
 
         doc_type = texts.schema["doc"].dataType.simpleString()
         docs_type = f"array<struct<doc: {doc_type}, n_words: bigint>>"
@@ -91,7 +100,7 @@ class PositionalIndex:
         ``window``, any run of so many words of a query matches, and its matches that overlap are joined.
         A query without words matches nothing, and a repeated query or document matches each time.
 
-        Queries are measured and sent to the segments in blocks of about ``block_bytes``, one pass for each.
+        Queries are broadcast if they are measured to fit ``block_bytes``, and routed to the segments otherwise.
         """
         if slop < 0 or (window is not None and window < 1):
             raise ValueError("slop must not be negative, and a window needs at least one word")
@@ -99,34 +108,76 @@ class PositionalIndex:
         types = [self.documents().schema["doc"].dataType, queries.df.schema["query_id"].dataType]
         schema = "doc {}, query_id {}, start bigint, end bigint".format(*(kind.simpleString() for kind in types))
 
-        n_blocks, found = queries.bytes // block_bytes + 1, []
-        for number in range(n_blocks):
-            rows = queries.df.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == number).toArrow()
-            block = QueryBlock(rows["query_id"].combine_chunks(), rows["text"].combine_chunks(), window, slop)
-            found.append(self._matches(share(queries.spark, block), schema))
-        return union_all(*found)
+        if queries.bytes <= block_bytes:
+            return self._search_for_few(queries, window, slop, schema)
+        with scratch_folder(queries.spark, "suspects") as path:
+            return materialize(self._search_for_many(queries, window, slop, schema, block_bytes, path)).df
+
+    def _search_for_few(self, queries: Measured, window: int | None, slop: int, schema: str) -> DataFrame:
+        ids, texts = (column.combine_chunks() for column in queries.df.select("query_id", "text").toArrow().columns)
+        block = share(queries.spark, QueryBlock(ids, texts, window, slop))
 
-    def _matches(self, block: Broadcast, schema: str) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for segment in zip(batch["docs"], batch["terms"], batch["positions"]):
-                    yield from _search_segment(block.value, *(column.values for column in segment))
+            for segment in _each_row(batches):
+                yield from _search_segment(block.value, *segment)
 
         matches = materialize(self.segments.mapInArrow(search, schema)).df
         block.unpersist()
         return matches
 
+    def _search_for_many(
+        self, queries: Measured, window: int | None, slop: int, schema: str, block_bytes: int, path: str
+    ) -> DataFrame:
+        runs = query_runs(queries.df, window, slop)
+        suspects = self._suspects(build_sieve(runs), path)
+        routes = lookup(suspects.selectExpr("segment", "explode(runs) AS run"), runs, "run").select("segment", "id")
+        routed = materialize(lookup(materialize(routes.distinct()).df, queries, "id")).df
+        in_segment = Ordering(["segment"], ["id"]).sliced_for(routed)
+        loads = in_segment.apply(routed, load=running_total("octet_length(text) + 32"))
+        blocks = loads.groupBy("segment", F.expr(f"load DIV {block_bytes} AS block"))
+        blocks = blocks.agg(F.collect_list(F.struct("query_id", "text")).alias("queries"))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for *segment, asking in _each_row(batches):
+                yield from _search_segment(QueryBlock(*asking.flatten(), window, slop), *segment)
+
+        met = suspects.join(sized(blocks), "segment").select(*self.segments.columns, "queries")
+        return met.mapInArrow(search, schema)
 
-def _segment(rows: pa.RecordBatch) -> pa.RecordBatch:
-    words = index_words(rows["text"])
+    def _suspects(self, sieve: Sieve, path: str) -> DataFrame:
+        """Numbered segments of only the documents that get through a sieve, with the ``runs`` by which they do."""
+        spark = self.segments.sparkSession
+        shared = share(spark, sieve)
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for docs, terms, positions in _each_row(batches):
+                words = words_in_order(terms, positions, offsets_of(docs.field("n_words").to_numpy()))
+                kept, runs = shared.value.sift(words)
+                if kept.size:
+                    yield _segment(docs.field("doc").take(kept), some_texts(words, kept), runs=pa.array(runs))
+
+        schema = StructType([*self.segments.schema, *StructType.fromDDL("runs array<bigint>")])
+        suspects = self.segments.mapInArrow(sift, schema).withColumn("segment", F.monotonically_increasing_id())
+        suspects.write.options(**_PARQUET_OPTIONS).parquet(path)
+        shared.unpersist()
+        return spark.read.parquet(path)
+
+
+def _segment(docs: pa.StructArray, words: Words, **more: pa.Array) -> pa.RecordBatch:
     columns = {
-        "docs": pa.StructArray.from_arrays([rows["doc"], np.diff(words.offsets)], ["doc", "n_words"]),
+        "docs": pa.StructArray.from_arrays([docs, np.diff(words.offsets)], ["doc", "n_words"]),
         "terms": words.distinct.cast(pa.binary()),
         "positions": posting_lists(words),
+        **more,
     }
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()})
 
 
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The items of each row, whose columns are all arrays."""
+    return ([cell.values for cell in row] for batch in batches for row in zip(*batch.columns))
+
+
 def _search_segment(
     block: QueryBlock, docs: pa.StructArray, terms: pa.Array, positions: pa.ListArray
 ) -> Iterator[pa.RecordBatch]:

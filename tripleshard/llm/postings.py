@@ -29,6 +29,13 @@ def posting_lists(words: Words) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(words.codes)), (postings & _POSITION_MASK).astype(np.int32))
 
 
+def words_in_order(terms: pa.Array, positions: pa.ListArray, doc_offsets: np.ndarray) -> Words:
+    """The words that some posting lists were made from."""
+    codes = np.empty(doc_offsets[-1], np.int32)
+    codes[positions.flatten().to_numpy()] = np.repeat(np.arange(len(terms)), positions.value_lengths().to_numpy())
+    return Words(terms, codes, doc_offsets)
+
+
 class QueryBlock:
     """Some queries as distinct phrases: each whole query, or with ``window`` each run of so many of its words."""
 
