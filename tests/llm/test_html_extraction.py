@@ -9,11 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, plain_rows, table
+from tests.llm import other_sites
 from tests.llm.corpus import docs_table, prose, read_rows, words, write_tables
 from tripleshard.llm import queries
 from tripleshard.llm.crf import Chain, ChainCrf, negative_log_likelihood
 from tripleshard.llm.html_blocks import BIT, leaf_blocks
 from tripleshard.llm.html_extraction import MainTextExtractor, self_labelled
+from tripleshard.llm.html_names import HINT_WORDS
 from tripleshard.llm.page_layouts import RandomLayout
 
 ARTICLE = ["A made-up headline", prose(1, 50), prose(2, 80), "Short one.", prose(3, 40)]
@@ -52,6 +54,15 @@ LAYOUTS = {
         {"".join(f"<div><span>Sam said:</span><p>{text}</p></div>" for text in OTHER[:3])}</div>""",
 }
 
+HEAD, LATE = BODY[: BODY.index("<p>Short")], BODY[BODY.index("<p>Short") :]
+POSTINGS = "".join(f"<div><b>Sam</b><p>{text}</p></div>" for text in OTHER)
+LAYOUTS |= {
+    "flagged_article": f"""<nav>{LINKS}</nav><article class="post has-comments">{BODY}</article>
+        <div class="comments">{POSTINGS}</div>""",
+    "paper": f"""<nav>{LINKS}</nav><article>{HEAD}<section id="discussion">{LATE}</section></article>""",
+    "readers_discuss": f"""<article>{BODY}<section id="discussion">{POSTINGS}</section></article>""",
+}
+
 
 @pytest.fixture(scope="module")
 def extractor(spark, sample_dir):
@@ -71,9 +82,10 @@ def extracted(spark, extractor, pages):
         ('<div hidden>a<p>b</div><p style="display: none">c<p>d</span></div>', ["d"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul>1 < 2", ["a", "b", "c", "d", "1 < 2"]),
         ("<![endif]><![x y]><svg/>a&#" + "9" * 5000 + ";<p" + " <a" * 50_000, ["a\ufffd"]),
+        ("".join(f"&#{'0' * n}65;&#x{'0' * n}42;" for n in (0, 7, 99, 5000)) + "&#000000000;", ["ABABABAB\ufffd"]),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"]),
     ],
-    ids=["inline", "unshown", "hidden", "lists", "broken", "deep"],
+    ids=["inline", "unshown", "hidden", "lists", "broken", "padded", "deep"],
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
@@ -121,8 +133,33 @@ def test_layouts_of_other_sites(spark, extractor):
     assert found == dict.fromkeys(LAYOUTS, "\n".join(ARTICLE))
 
 
+def test_no_word_in_a_name_erases_the_article(spark, extractor):
+    layouts = [
+        f'<article class="post {{}}">{BODY}</article>',
+        f'<div id="{{}}">{BODY}</div>',
+        f'<article>{BODY.replace("</h1>", "</h1><div class={}>")}</div></article>',
+        f'<article>{HEAD}<section id="{{}}-in-practice">{LATE}</section></article>',
+        f'<div>{HEAD}<div class="with-{{}}">{LATE}</div></div>',
+    ]
+    around = f'<nav>{LINKS}</nav>{{}}<div id="comments">{POSTINGS}</div><footer>{OTHER[0]}</footer>'
+    cases = list(itertools.product(range(len(layouts)), " ".join(HINT_WORDS.values()).split()))
+    found = extracted(spark, extractor, [around.format(layouts[number].format(word)) for number, word in cases])
+    assert [case for case, text in zip(cases, found) if text != "\n".join(ARTICLE)] == []
+
+
+def test_accuracy_on_sites_that_the_features_were_not_made_for(spark, extractor):
+    found = [text.split("\n") for text in extracted(spark, extractor, other_sites.PAGES.values())]
+    assert all(set(other_sites.MAIN_LINES) <= set(lines) for lines in found)
+    assert sum(lines == other_sites.MAIN_LINES for lines in found) >= 0.85 * len(found)
+
+
+def test_training_pages_are_used_whole(spark):
+    page = f"<article><p>{'x' * 100_000}</p></article>"
+    assert_same_rows(self_labelled(table(spark, [(page,)], "html string"), layouts=0), [(page, "x" * 100_000)])
+
+
 def test_accuracy_on_held_out_layouts(spark, extractor):
-    layouts = [RandomLayout(words(seed, 3000), seed) for seed in range(300)]
+    layouts = [RandomLayout(words(seed, 3000), seed) for seed in range(10_000, 10_300)]
     found = extracted(spark, extractor, [layout.html for layout in layouts])
     pairs = [(set(text.split("\n")), set(layout.main_text.split("\n"))) for text, layout in zip(found, layouts)]
     assert sum(len(a & b) for a, b in pairs) >= 0.93 * sum(len(a | b) for a, b in pairs)

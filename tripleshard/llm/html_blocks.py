@@ -1,13 +1,20 @@
 """The leaf blocks of a web page, each described by its ancestors and its text.
 
 A block is the text between two block-level tags or line breaks. Its features are the bits of one integer.
+
+No name counts by itself. A region that is named as furniture is also described by how sure the name is, by whether
+it holds the article or lies within it, and by whether it has anything but prose; the model weighs those together.
 """
 
 import re
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import accumulate
+from typing import NamedTuple, Self
+
+from tripleshard.llm.html_names import CONTENT, HINT_WORDS, Hints, hints_of
 
 # HTML elements by the part that they play in a page.
 _UNSHOWN = frozenset(
@@ -33,27 +40,16 @@ _IMPLIED_ENDS = {
     "a": (("a",), ("table",)),
 }
 
-# Words by which sites name the parts of a page in class, id and role. An element takes the first that fits.
-HINT_WORDS = {
-    "comments": "comment comments discussion disqus feedback replies reply respond responses",
-    "advert": "ad ads adslot advert advertisement advertising promo sponsor sponsored",
-    "notice": "alert consent cookie cookies gdpr login modal newsletter notice overlay popup search signup subscribe",
-    "sharing": "share sharing social tags",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toolbar",
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "header": "banner head header logo masthead top topbar",
-    "content": "article content entry main post prose story text",
-}
-_HINT_OF_WORD = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _TAG_OPENING = re.compile("<[A-Za-z/!?]")
-_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+
+# Python refuses to read thousands of digits. Eight are beyond Unicode already, so more change nothing.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _WORD_STEPS = (2, 4, 8, 16, 32, 64)
 _LINK_STEPS = (0.001, 0.3, 0.8)
 _REGIONS = [*_LANDMARKS, *(f".{hint}" for hint in HINT_WORDS)]
+_TRUSTS, _PLACES, _KINDS = ("doubtful", "sure"), ("outside", "inside"), ("mixed", "prose")
 
 FEATURES = [
     "always",
@@ -62,14 +58,17 @@ FEATURES = [
     *(f"words {step}" for step in range(len(_WORD_STEPS) + 1)),
     *(f"links {step}" for step in range(len(_LINK_STEPS) + 1)),
     *("sentence", "copyright", "repeats title", "fullest container", "under fullest", "around fullest", "after h1"),
-    *("in furniture", "outside named article"),
+    *("in furniture", "outside named article", "in story", "like the lead", "under a wrapper", "in doubtful furniture"),
+    *(f"mentions .{hint}" for hint in HINT_WORDS if hint != CONTENT),
+    *(f"{trust} {place} {kind}" for trust in _TRUSTS for place in _PLACES for kind in _KINDS),
 ]
 BIT = {name: 1 << number for number, name in enumerate(FEATURES)}
 
-_NAMED_ARTICLE = BIT["in article"] | BIT["in main"] | BIT["in .content"]
-
-# One feature for all regions around the article, so that what is learned of common ones carries over to rare ones.
-_FURNITURE = sum(BIT[f"nearest {name}"] for name in _REGIONS if name not in ("article", "main", ".content"))
+_MARKED_ARTICLE = BIT["in article"] | BIT["in main"]
+_NAMED_ARTICLE = _MARKED_ARTICLE | BIT["in .content"]
+_HEADINGS = sum(BIT[f"in h{level}"] for level in range(1, 7))
+_NO_PROSE = BIT["links 2"] | BIT["links 3"] | BIT["copyright"] | sum(BIT[f"in {tag}"] for tag in _CONTROLS)
+_FEW_WORDS = BIT["words 0"] | BIT["words 1"] | BIT["words 2"]
 
 
 class Block(NamedTuple):
@@ -79,65 +78,170 @@ class Block(NamedTuple):
     """Whether it lies in the same container as the block before it."""
 
 
-@dataclass(slots=True)
-class _Container:
-    """An element that groups paragraphs. It spans the blocks from ``first`` to before ``end``.
-
-    A nameless division knows its ``parent``, since around a single block it is only a paragraph itself.
-    """
+@dataclass(slots=True, eq=False)
+class _Span:
+    """An element, which spans the blocks from ``first`` to before ``end``, and the nearest of its kind around it."""
 
     first: int
-    parent: "_Container | None" = None
+    outer: Self | None
+    tag: str = ""
     end: float = float("inf")
+
+    def holds(self, number: int | None) -> bool:
+        return number is not None and self.first <= number < self.end
+
+    def outwards(self) -> Iterator[Self]:
+        span = self
+        while span:
+            yield span
+            span = span.outer
+
+
+@dataclass(slots=True, eq=False)
+class _Container(_Span):
+    """An element that groups paragraphs. A ``nameless`` division around a single block is only a paragraph itself."""
+
+    nameless: bool = False
     plain_chars: int = 0
 
     def grouping(self) -> "_Container":
-        container = self
-        while container.parent and container.end - container.first == 1:
-            container = container.parent
-        return container
+        return next(span for span in self.outwards() if not span.nameless or span.end - span.first != 1)
+
+
+@dataclass(slots=True, eq=False)
+class _Region(_Span):
+    """A landmark or a named element. Its blocks get its ``own`` features, and all blocks below it the ``inherited``."""
+
+    hints: Hints = Hints()
+    own: int = 0
+    inherited: int = 0
+
+    @property
+    def names(self) -> set[str]:
+        return {self.tag} & {*_LANDMARKS} | {f".{hint}" for hint in self.hints.sure}
+
+    @property
+    def furniture(self) -> set[str]:
+        return self.names - {"article", "main", f".{CONTENT}"}
+
+
+class _Found(NamedTuple):
+    text: str
+    features: int
+    tag: str
+    container: _Container
+    region: _Region
 
 
 class _Open(NamedTuple):
     tag: str
+    block_tag: str
     ancestors: int
-    nearest_region: int
     container: _Container
+    region: _Region
     shown: bool
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", _without_cut_off_tag(html)))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", _without_cut_off_tag(html)))
     reader.close()
     reader.end_block()
-    if not reader.found:
-        return []
-
-    containers = [container.grouping() for *_, container in reader.found]
-    for (*_, own), container in zip(reader.found, containers):
-        container.plain_chars += own.plain_chars * (own is not container)
-    fullest = max(containers, key=lambda container: container.plain_chars)
-    names_article = any(features & _NAMED_ARTICLE for _, features, _ in reader.found)
-    title = " ".join("".join(reader.title).split())
-    blocks, previous, seen = [], None, 0
-    for number, ((text, features, _), container) in enumerate(zip(reader.found, containers)):
-        if container is fullest:
-            features |= BIT["fullest container"]
-        elif fullest.first <= number < fullest.end:
-            features |= BIT["under fullest"]
-        elif container.first <= fullest.first < container.end:
-            features |= BIT["around fullest"]
-        if 2 * len(text) >= len(title) and text in title:
-            features |= BIT["repeats title"]
-        if names_article and not features & _NAMED_ARTICLE:
-            features |= BIT["outside named article"]
-        if seen & BIT["in h1"]:
-            features |= BIT["after h1"]
-        blocks.append(Block(text, features, container is previous))
-        previous, seen = container, seen | features
-    return blocks
+    return _Page(reader).blocks() if reader.found else []
+
+
+class _Page:
+    """What can be said of blocks only once the whole page is known.
+
+    The *fullest* container has the most text outside links. The *lead* is the first prose after the headline, and the
+    *story* the article element or else the smallest container that holds both.
+    """
+
+    def __init__(self, reader: "_BlockReader"):
+        self._found, self._title = reader.found, " ".join("".join(reader.title).split())
+        self._containers = [block.container.grouping() for block in self._found]
+        for block, container in zip(self._found, self._containers):
+            container.plain_chars += block.container.plain_chars * (block.container is not container)
+        self._fullest = max(self._containers, key=lambda container: container.plain_chars)
+        self._heart = self._containers.index(self._fullest)
+        self._lead, self._story = self._find_story(reader.regions)
+        self._lead_tag = None if self._lead is None else self._found[self._lead].tag
+        named = self._found if self._lead is None else [self._found[self._lead]]
+        self._names_article = any(block.features & _NAMED_ARTICLE for block in named)
+        self._others_before = [0, *accumulate(not self._is_prose(block) for block in self._found)]
+        for region in reader.regions:
+            self._describe(region)
+
+    def blocks(self) -> list[Block]:
+        blocks, previous, seen, fullest = [], None, 0, self._fullest
+        for number, (block, container) in enumerate(zip(self._found, self._containers)):
+            features = block.features | block.region.own | block.region.inherited
+            if container is fullest:
+                features |= BIT["fullest container"]
+            elif fullest.holds(number):
+                features |= BIT["under fullest"]
+            elif container.holds(fullest.first):
+                features |= BIT["around fullest"]
+            if 2 * len(block.text) >= len(self._title) and block.text in self._title:
+                features |= BIT["repeats title"]
+            if self._names_article and not features & _NAMED_ARTICLE:
+                features |= BIT["outside named article"]
+            if self._story and self._story.holds(number):
+                features |= BIT["in story"] | BIT["like the lead"] * (block.tag == self._lead_tag)
+            if seen & BIT["in h1"]:
+                features |= BIT["after h1"]
+            blocks.append(Block(block.text, features, container is previous))
+            previous, seen = container, seen | features
+        return blocks
+
+    def _find_story(self, regions: list[_Region]) -> tuple[int | None, _Span | None]:
+        aside = set()
+        for region in regions:
+            if region.outer in aside or region.furniture and not region.holds(self._heart):
+                aside.add(region)
+        shown = [(number, block.features) for number, block in enumerate(self._found) if block.region not in aside]
+        prose = [
+            number
+            for number, features in [each for each in shown if each[1] & _MARKED_ARTICLE] or shown
+            if not features & (_NO_PROSE | _HEADINGS) and (features & BIT["sentence"] or not features & _FEW_WORDS)
+        ]
+        if not prose:
+            return None, None
+        body = next((number for number in prose if self._containers[number] is self._fullest), prose[0])
+        # Without a headline, a long text that is named as furniture leads only if no other prose comes before it.
+        start = prose[0] if any(region.furniture for region in self._found[body].region.outwards()) else body
+        headline = next((number for number in reversed(range(body)) if self._found[number].tag == "h1"), start)
+        lead = next(number for number in prose if number >= headline)
+        articles = (span for span in self._found[lead].container.outwards() if span.tag == "article")
+        return lead, next(articles, None) or next(s for s in self._containers[lead].outwards() if s.holds(headline))
+
+    def _is_prose(self, block: _Found) -> bool:
+        """Whether a block could be part of an article, unlike a link, a byline or a posting within the story."""
+        if block.region.tag == "article" and not block.region.holds(self._lead):
+            return False
+        is_paragraph = block.tag in _PARAGRAPHS or block.tag in ("td", "th")
+        like_the_lead = block.tag == self._lead_tag and not block.features & _FEW_WORDS
+        return (is_paragraph or like_the_lead) and not block.features & _NO_PROSE
+
+    def _describe(self, region: _Region) -> None:
+        """Its outer region has been described already."""
+        names, furniture, doubtful = region.names, region.furniture, region.hints.doubtful
+        region.own, region.inherited = region.outer.own, region.outer.inherited
+        if (furniture or doubtful) and region.holds(self._lead) and region.holds(self._heart):
+            names, furniture, doubtful = names - furniture, set(), set()
+            region.inherited |= BIT["under a wrapper"]
+        if names:
+            region.own = sum(BIT[f"nearest {name}"] for name in names)
+            region.inherited |= sum(BIT[f"in {name}"] for name in names)
+        if furniture or doubtful:
+            inside = bool(self._story and self._story.holds(region.first))
+            prose = self._others_before[region.first] == self._others_before[min(region.end, len(self._found))]
+            region.own |= BIT[f"{_TRUSTS[bool(furniture)]} {_PLACES[inside]} {_KINDS[prose]}"]
+            # One feature for all furniture, so that what is learned of common kinds carries over to rare ones.
+            if furniture or not (inside and prose):
+                region.own |= BIT["in furniture"] | sum(BIT[f"mentions .{hint}"] for hint in doubtful)
+                region.inherited |= BIT["in doubtful furniture"] * (not furniture)
 
 
 def _without_cut_off_tag(html: str) -> str:
@@ -151,9 +255,10 @@ class _BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.found: list[tuple[str, int, _Container]] = []
+        self.found: list[_Found] = []
+        self.regions: list[_Region] = []
         self.title: list[str] = []
-        self._open = [_Open("", BIT["always"], 0, _Container(0), True)]
+        self._open = [_Open("", "", BIT["always"], _Container(0, None), _Region(0, None), True)]
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -190,13 +295,11 @@ class _BlockReader(HTMLParser):
     def end_block(self):
         if self._pieces and (words := "".join(self._pieces).split()):
             text, inside = " ".join(words), self._open[-1]
-            features = inside.ancestors | inside.nearest_region
-            features |= BIT["in furniture"] * bool(inside.nearest_region & _FURNITURE)
-            features |= BIT["words 0"] << bisect_right(_WORD_STEPS, len(words))
+            features = inside.ancestors | BIT["words 0"] << bisect_right(_WORD_STEPS, len(words))
             features |= BIT["links 0"] << bisect_right(_LINK_STEPS, self._link_chars / len(text))
             features |= BIT["sentence"] * (text[-1] in ".!?。") | BIT["copyright"] * ("©" in text)
             inside.container.plain_chars += max(len(text) - self._link_chars, 0)
-            self.found.append((text, features, inside.container))
+            self.found.append(_Found(text, features, inside.block_tag, inside.container, inside.region))
         self._pieces, self._link_chars = [], 0
 
     def _depth(self, tag: str) -> int:
@@ -205,17 +308,19 @@ class _BlockReader(HTMLParser):
         return depths[-1] if depths else 0
 
     def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        _, ancestors, nearest_region, container, shown = self._open[-1]
-        hint = _hint(attributes) if attributes and tag in _BREAKS else ""
+        _, block_tag, ancestors, container, region, shown = self._open[-1]
         if tag in _BREAKS:
-            for name in (tag, hint):
-                ancestors |= BIT.get(f"in {name}", 0)
-                nearest_region = BIT.get(f"nearest {name}", nearest_region)
-        if tag in _CONTAINERS:
-            container = _Container(len(self.found), container if tag in ("div", "section") and not hint else None)
+            block_tag, hints = tag, hints_of(tag, attributes) if attributes else Hints()
+            ancestors |= BIT.get(f"in {tag}", 0) | BIT[f"in .{CONTENT}"] * (CONTENT in hints.sure)
+            if tag in _LANDMARKS or any(hints):
+                region = _Region(len(self.found), region, tag, hints=hints)
+                self.regions.append(region)
+            if tag in _CONTAINERS:
+                nameless = tag in ("div", "section") and not hints.sure
+                container = _Container(len(self.found), container, tag, nameless=nameless)
         hidden = tag in _UNSHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Open(tag, ancestors, nearest_region, container, shown and not hidden))
+        self._open.append(_Open(tag, block_tag, ancestors, container, region, shown and not hidden))
 
     def _close_from(self, depth: int) -> None:
         while 0 < depth < len(self._open):
@@ -225,9 +330,5 @@ class _BlockReader(HTMLParser):
             self._depths[closed.tag].pop()
             if closed.tag in _CONTAINERS:
                 closed.container.end = len(self.found)
-
-
-def _hint(attributes: dict[str, str | None]) -> str:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    hints = {_HINT_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names)}
-    return next((f".{hint}" for hint in HINT_WORDS if hint in hints), "")
+            if closed.region is not self._open[-1].region:
+                closed.region.end = len(self.found)

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from itertools import compress, pairwise
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from tripleshard.llm.batches import as_list
 from tripleshard.llm.crf import Chain, ChainCrf
 from tripleshard.llm.documents import map_texts, stable_sample, text_of
 from tripleshard.llm.html_blocks import FEATURES, Block, leaf_blocks
-from tripleshard.llm.page_layouts import RandomLayout, marked_main_text
+from tripleshard.llm.page_layouts import FILLER, RandomLayout, marked_main_text
 
 # For training, a long page is cut into chains of so many blocks.
 _CHAIN_BLOCKS = 128
@@ -31,19 +30,25 @@ def self_labelled(
 ) -> DataFrame:
     """Training pages (html, main_text) from at most ``sample_pages`` distinct unlabelled ones.
 
-    They are those whose semantic markup names their article, and about ``layouts`` pages that set the sampled
-    words in other layouts. Pages labelled by hand can be added to them, or used instead.
+    They are those whose semantic markup names their article, each whole, and ``layouts`` generated pages in other
+    layouts. Pages labelled by hand can be added to them, or used instead.
     """
-    sample = stable_sample(pages.select(text_of(html_col).cast("binary").alias("html")), F.col("html"), sample_pages)
-    sample = materialize(sample.distinct())
-    per_page = -(-layouts // max(sample.rows, 1))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if examples := [example for html in as_list(batch["html"]) for example in _examples(html, per_page)]:
+            texts = ((html, marked_main_text(_blocks(html))) for html in as_list(batch["html"]))
+            if examples := [(html.decode(errors="replace"), text) for html, text in texts if text]:
                 yield pa.record_batch(list(zip(*examples)), ["html", "main_text"])
 
-    return sample.df.repartition(cores(sample.spark)).mapInArrow(label, "html string, main_text string")
+    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [RandomLayout(FILLER, seed) for seed in batch["id"].to_pylist()]
+            yield pa.RecordBatch.from_pylist([{"html": page.html, "main_text": page.main_text} for page in made])
+
+    spark, schema = pages.sparkSession, "html string, main_text string"
+    sample = stable_sample(pages.select(text_of(html_col).cast("binary").alias("html")), F.col("html"), sample_pages)
+    marked = sample.distinct().repartition(cores(spark)).mapInArrow(label, schema)
+    return marked.union(spark.range(layouts).mapInArrow(generate, schema))
 
 
 @dataclass(frozen=True)
@@ -75,7 +80,7 @@ class MainTextExtractor:
         """The blocks that the model takes for the article, in page order and joined by line feeds.
 
         It depends on the page alone, which is read whole however long or malformed. It is empty for a null
-        page and for one without an article.
+        page and for one without an article. Being a column, it leaves repeats, other columns and empty tables alone.
         """
         model = self.model
 
@@ -94,17 +99,6 @@ def _blocks(html: bytes) -> list[Block]:
     return leaf_blocks(html.decode("utf-8-sig", errors="replace"))
 
 
-def _examples(html: bytes, n_layouts: int) -> Iterator[tuple[str, str]]:
-    blocks = _blocks(html)
-    if main_text := marked_main_text(blocks):
-        yield html.decode(errors="replace"), main_text
-    if words := [word[:40] for block in blocks for word in block.text.split()]:
-        first_seed = xxhash.xxh64_intdigest(html)
-        for seed in range(first_seed, first_seed + n_layouts):
-            layout = RandomLayout(words, seed)
-            yield layout.html, layout.main_text
-
-
 def _labelled_chains(html: bytes, main_text: bytes) -> Iterator[dict[str, list]]:
     blocks, lines = _blocks(html), [" ".join(line.split()) for line in main_text.decode(errors="replace").split("\n")]
     labels = _aligned([block.text for block in blocks], [line for line in lines if line])

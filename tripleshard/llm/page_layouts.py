@@ -1,8 +1,8 @@
 """Labelled pages for training an extractor, without labelling by hand.
 
 A page that marks its article with semantic elements labels itself. A model trained on those alone would learn
-nothing but that markup, so the words of each page are also set in other layouts, where the answer is known by
-construction: with semantic elements, with telling class names, or with neither.
+nothing but that markup, so filler text is also set in other layouts, where the answer is known by construction: with
+semantic elements, with telling class names, with misleading ones, or with none.
 """
 
 import random
@@ -10,15 +10,21 @@ import re
 from html import escape
 from itertools import count, islice
 
-from tripleshard.llm.html_blocks import BIT, HINT_WORDS, Block
+from tripleshard.llm.html_blocks import BIT, Block
+from tripleshard.llm.html_names import AMBIGUOUS_WORDS, CONTENT, HINT_WORDS
 
 _ARTICLE = BIT["in article"] | BIT["in main"]
 _HEADERS = BIT["in header"] | BIT["in .header"]
-_FURNITURE = sum(
+_FURNITURE = BIT["in doubtful furniture"] | sum(
     BIT[f"in {name}"]
     for name in "aside button dialog footer form nav .advert .comments .footer .menu .notice .sharing .sidebar".split()
 )
 
+# The features know only how long a text is, so any words will do.
+FILLER = [letter * size for letter in "abcdefg" for size in (3, 7, 2, 5, 9, 4, 6)]
+
+_FURNITURE_WORDS = [word for part, words in HINT_WORDS.items() if part != CONTENT for word in words.split()]
+
 _ONE_ELEMENT = re.compile(r"<(p|ul)>(?:(?!</\1>).)*</\1>")
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "footer": "footer", "header": "header", "comments": "section"}
 
@@ -44,6 +50,7 @@ class RandomLayout:
         self._style = self._random.choice(["semantic", "named", "named", "bare"])
         self._paragraph_tag = self._random.choice(["p"] * 8 + ["div", "section"])
         self._main_lines: list[str] = []
+        self._misleads = self._chance(0.4)
 
         headline = self._phrase(2, 10)
         centre = self._content(headline) + self._some(0.3, self._sharing, self._advert, self._sidebar, self._comments)
@@ -69,6 +76,9 @@ class RandomLayout:
         if self._style != "bare" and self._chance(0.2):
             heading = self._box("header", heading)
         parts = [self._paragraph] * 14 + [self._subheading, self._list, self._quotation, self._table, self._inset]
+        parts += [self._topic] * 4 * self._misleads
+        if self._chance(0.1):
+            parts = [self._topic]
         if self._chance(0.12):
             parts = [lambda: self._main_block("span", self._prose()) + "<br>"]
         body = parts[0]() + "".join(self._random.choice(parts)() for _ in range(self._size(1, 20) - 1))
@@ -78,7 +88,27 @@ class RandomLayout:
         ending = self._some(0.12 * (self._style != "bare"), *endings)
         if self._style != "semantic":
             return self._box("content", heading + body + ending) if self._chance(0.9) else heading + body
-        return "<{0}>{1}</{0}>".format(self._random.choice(["article", "article", "main"]), heading + body + ending)
+        tag = self._random.choice(["article", "article", "main"])
+        return f'<{tag} class="{self._misleading_name()}">{heading}{body}{ending}</{tag}>'
+
+    def _misleading_name(self) -> str:
+        if not self._misleads or self._chance(0.3):
+            return ""
+        form = self._random.choice(["{}", "has-{}", "tag-{}", "post {}-open"])
+        return form.format(self._random.choice(_FURNITURE_WORDS))
+
+    def _topic(self) -> str:
+        """A part of the article whose name sounds like furniture."""
+        word = self._random.choice([word for word in _FURNITURE_WORDS if word not in HINT_WORDS["comments"]])
+        ambiguous = self._random.choice(sorted(AMBIGUOUS_WORDS))
+        names = ["", f'id="{word}"', f'id="{ambiguous}"', f'class="{ambiguous}"', f'class="{word}-study"']
+        name, heading = self._random.choice(names), self._random.choice(["h2", "h3", None])
+        inner = self._main_block(heading, self._phrase(1, 4)) if heading else ""
+        if heading and self._chance(0.2):
+            return inner.replace(">", f" {name}>", 1) + self._paragraph()
+        inner += "".join(self._paragraph() for _ in range(self._size(1, 5)))
+        tag = "section" if name == names[1] else self._random.choice(["section", "div"])
+        return f"<{tag} {name}>{inner}</{tag}>"
 
     def _main_block(self, tag: str, text: str) -> str:
         self._main_lines.append(text)
@@ -170,6 +200,10 @@ class RandomLayout:
         tag = _SEMANTIC_TAGS.get(part, "div") if self._style == "semantic" else "div"
         named = self._style != "bare" and (tag in ("div", "section") or self._chance(0.3))
         name = self._random.choice(HINT_WORDS[part].split()) if named else "box"
+        if part == CONTENT:
+            name = f"{name} {self._misleading_name()}"
+        elif named and self._chance(0.15):
+            name = f"theme-{name}"
         if named and part != "content" and _ONE_ELEMENT.fullmatch(inner) and self._chance(0.4):
             return inner.replace(">", f' class="{name}">', 1)
         return f'<{tag} class="{name}">{inner}</{tag}>'
