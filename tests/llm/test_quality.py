@@ -1,11 +1,14 @@
+import math
 import zlib
 
 import pytest
+import zstandard
+from pyspark.errors import PythonException
 
 from tests.helpers import assert_same_rows, plain_rows, table
 from tests.llm.corpus import DOCS, ODD_DOCS, docs_table, junk, prose, read_rows, write_tables
 from tripleshard.llm import queries
-from tripleshard.llm.quality import CompressionClassifier
+from tripleshard.llm.quality import CompressionClassifier, train_dictionary
 
 LABELS = "doc_id bigint, quality int"
 TRAINING = [(number, prose(number, 120) if number % 4 else junk(number, 120)) for number in range(600)]
@@ -38,6 +41,41 @@ def test_odd_rows_get_probabilities(spark, model):
     assert len(set(scores)) == len(dict(scores)) and dict(scores)[None] == dict(scores)[""]
 
 
+def test_scores_follow_from_the_compressed_sizes(spark, model):
+    def size(text, dictionary):
+        options = {"write_dict_id": False, "write_content_size": False}
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        return sum(len(compressor.compress(text[start : start + 1024])) for start in range(0, len(text), 1024))
+
+    def score(text):
+        good, bad = size(text, model.dictionaries.good), size(text, model.dictionaries.bad)
+        prior, *weights = model.weights
+        terms = 100 * (bad - good), 4 * len(text), 10 * (len(text) - min(good, bad))
+        return 1 / (1 + math.exp(-prior - sum(w * term for w, term in zip(weights, terms)) / (len(text) + 64)))
+
+    rows = [*ODD_DOCS, *((number, f"{prose(number, 40 - number)} {junk(number, number)}") for number in range(1, 40))]
+    found = table(spark, rows, DOCS).select("text", model.score("text"))
+    assert_same_rows(found, [(text, score((text or "").encode())) for _, text in rows])
+
+
+def test_every_byte_of_every_text_reaches_the_trainer(monkeypatch):
+    given, train = [], zstandard.train_dictionary
+    monkeypatch.setattr(zstandard, "train_dictionary", lambda *args, **kw: given.extend(args[1]) or train(*args, **kw))
+    texts = [prose(number).encode() for number in range(5000)] + [prose(1, 100_000).encode()]
+    train_dictionary(texts, 4096)
+    assert sorted(b"".join(given)) == sorted(b"\n".join(texts))
+
+
+@pytest.mark.parametrize("text", [b"a", b"\0" * 7, prose(1).encode()])
+def test_the_least_text_gives_a_trained_dictionary(text):
+    assert zstandard.ZstdCompressionDict(train_dictionary([text], 64 << 10)).dict_id() > 0
+
+
+def test_a_failed_training_is_reported(spark):
+    with pytest.raises(PythonException, match="cannot train dict"):
+        CompressionClassifier.fit(table(spark, TRAINING, DOCS), table(spark, MARKS, LABELS), dictionary_bytes=10)
+
+
 def test_the_model_does_not_depend_on_row_order(spark):
     labels = table(spark, MARKS, LABELS)
     first, second = (

@@ -6,16 +6,15 @@ difference of the two sizes per byte of text is the evidence, and a logistic cur
 that the dictionaries have not seen, turns it into a probability.
 """
 
-from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.scratch import materialize, spill
 from tripleshard.llm.batches import as_list
 from tripleshard.llm.documents import map_texts, stable_sample, text_of
@@ -24,9 +23,6 @@ _LEVEL = 3
 _BLOCK_BYTES = 1024
 _PASSAGE_BYTES = 256
 
-# A dictionary is chosen from passages that add up to so many times its size.
-_SOURCE_FACTOR = 16
-
 # A text of this size counts half. The sizes of shorter ones are mostly noise, so their scores near the prior.
 _HALF_WEIGHT_BYTES = 64
 
@@ -53,7 +49,11 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Scores depend on the text alone, so repeated rows score alike. A null text scores as an empty one."""
+    """Scores depend on the whole text alone, however long, so repeated rows score alike and no other column matters.
+
+    A null text scores as an empty one, which gets the share of good texts that the model expects without evidence. An
+    empty table gives an empty one.
+    """
 
     dictionaries: Dictionaries
     weights: tuple[float, ...]
@@ -73,18 +73,14 @@ class CompressionClassifier:
         """Learn from at most ``sample_rows`` of the documents that ``labels`` marks 1 (good) or 0 (bad).
 
         Null ids, other labels and ids with conflicting labels are ignored. Half the texts, chosen by their
-        hash so that copies stay together, give the dictionaries, and the other half the calibration. The
-        application itself receives 16 times ``dictionary_bytes`` of text per class, and four numbers per row.
+        hash so that copies stay together, give the dictionaries, and the other half the calibration. All are
+        used whole, so ``sample_rows`` is the only bound: one task holds a class's share of those texts, and the
+        application itself receives only the dictionaries and four numbers per row. A failed training is an error.
         Without labels every score is 0.5; with labels of one class, scores lean to that class.
         """
         sample = spill(_labelled_texts(docs, labels, id_col, text_col, label_col, sample_rows))
         builds = F.xxhash64("text") % 2 == 0
-        good, bad = concurrently(
-            docs.sparkSession,
-            lambda: _build_dictionary(sample.df.where(builds & F.col("good")), dictionary_bytes),
-            lambda: _build_dictionary(sample.df.where(builds & ~F.col("good")), dictionary_bytes),
-        )
-        dictionaries = Dictionaries(good, bad)
+        dictionaries = _build_dictionaries(sample.df.where(builds), dictionary_bytes)
         weights = _calibrate(sample.df.where(~builds), dictionaries)
         sample.release()
         return cls(dictionaries, weights)
@@ -115,22 +111,27 @@ def _labelled_texts(
     return texts.join(chosen, "id").groupBy("id").agg(F.min("text").alias("text"), F.expr("min(label) = 1 AS good"))
 
 
-def _build_dictionary(texts: DataFrame, size: int) -> bytes:
-    """Draws evenly on all texts, whatever their length. Too little text to train on is used as it is."""
-    starts = F.expr(f"sequence(1, octet_length(text), {_PASSAGE_BYTES})")
-    shuffled = F.array_sort(F.transform(starts, lambda start: F.struct(F.hash("seed", start), start.alias("start"))))
-    passages = (
-        texts.where("text != ''")
-        .select(F.col("text").cast("binary"), F.octet_length("text").alias("seed"))
-        .select(F.posexplode(F.transform(shuffled, lambda at: F.substring("text", at["start"], _PASSAGE_BYTES))))
-        .orderBy("pos", F.xxhash64("col"))
-        .limit(_SOURCE_FACTOR * size // _PASSAGE_BYTES)
-    )
-    samples = [bytes(row["col"]) for row in passages.collect()]
-    if sum(map(len, samples)) > size:
-        with suppress(zstandard.ZstdError):
-            return zstandard.train_dictionary(size, samples, k=200, d=8, level=_LEVEL).as_bytes()
-    return b"".join(samples)[:size]
+def _build_dictionaries(labelled: DataFrame, size: int) -> Dictionaries:
+    """One task trains each. A class without text has an empty one."""
+
+    def train(rows: pa.Table) -> pa.Table:
+        return pa.table({"good": rows["good"][:1], "dictionary": [train_dictionary(rows["text"].to_pylist(), size)]})
+
+    texts = labelled.where("text != ''").select("good", F.col("text").cast("binary"))
+    trained = dict(texts.groupBy("good").applyInArrow(train, "good boolean, dictionary binary").collect())
+    return Dictionaries(*(bytes(trained.get(good, b"")) for good in (True, False)))
+
+
+def train_dictionary(texts: list[bytes], size: int) -> bytes:
+    """A dictionary from all passages of some texts, whatever their order.
+
+    The trainer needs more text than the dictionary holds, so the texts are taken as many times as that calls for.
+    """
+    text = b"\n".join(sorted(set(texts)))
+    text *= size // len(text) + 1
+    passages = (text[start : start + _PASSAGE_BYTES] for start in range(0, len(text), _PASSAGE_BYTES))
+    mixed = sorted(passages, key=xxhash.xxh3_64_intdigest)
+    return zstandard.train_dictionary(size, mixed, k=200, d=8, split_point=1.0, level=_LEVEL).as_bytes()
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
