@@ -49,6 +49,15 @@ def test_the_repeats_of_one_row_are_spread_over_shards(spark, encoder, tmp_path)
     assert_same_rows(dataset.read().select("start", "doc_id"), enumerate(ids))
 
 
+def test_shards_follow_the_size_of_the_corpus(spark, encoder, tmp_path):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('one ', 21) AS text")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        dataset = TokenFiles.write(docs, str(tmp_path), encoder, shard_bytes=10_000)
+    sizes = [shard.n_docs for shard in dataset.manifest().collect()]
+    assert max(sizes) == 100 and 30 <= len(sizes) <= 34
+    assert_same_rows(dataset.read().select("doc_id", "start"), [(number, 21 * number) for number in range(3000)])
+
+
 def test_checksums_of_the_sample(spark, tokenizer, sample_dir, tmp_path):
     expected, start = [], 0
     for doc_id, text in sorted(read_rows(sample_dir, "documents", "doc_id", "text")):

@@ -1,6 +1,6 @@
 """Token ids as flat binary files that a trainer can memory-map.
 
-A dataset is a folder. Each task writes one shard of it, for a range of document ids::
+A dataset is a folder. Each task writes a range of document ids, as shards of bounded size::
 
     shards/NAME.tokens    the ids of its documents end to end, as little-endian unsigned integers
     shards/NAME.offsets   where each document starts and the last one ends, as little-endian uint64
@@ -14,10 +14,12 @@ those that Spark accepted. A lost executor therefore leaves files that nobody re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +33,11 @@ from tripleshard.llm.encoders import ENCODER_SLICE_BYTES, TextEncoder, ids_type,
 _OFFSET = np.dtype("<u8")
 _TOKENS_PER_READ = 1 << 20
 
+SHARD_BYTES = 512 << 20
+
+# What a document adds to a shard besides its text: its id and its offset.
+_BYTES_PER_DOCUMENT = 16
+
 
 @dataclass(frozen=True)
 class TokenFiles:
@@ -49,9 +56,11 @@ class TokenFiles:
         end_id: int | None = None,
         id_col: str = "doc_id",
         text_col: str = "text",
+        shard_bytes: int = SHARD_BYTES,
     ) -> "TokenFiles":
         """Encode every row into a new dataset, in ascending order of id and with ``end_id`` after each text.
 
+        A shard holds about ``shard_bytes`` of text at most, so their number follows the size of the corpus.
         Ids take two bytes if the vocabulary allows, and four otherwise. A null text is empty, and a long one
         stays whole in one shard. Null ids come last, different texts of one id are ordered by their hash, and
         a repeated row is written each time. Other columns are ignored. An empty table gives no shards.
@@ -62,8 +71,9 @@ class TokenFiles:
         folder, shared = files.qualified(spark, f"{path}/shards"), share(spark, encoder)
         width = 2 if max(encoder.vocabulary_size - 1, end_id or 0) < 2**16 else 4
 
-        def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _write_shard(batches, folder, shared.value, width, end_id)
+        def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, pieces in groupby(_in_shards(batches, shard_bytes), itemgetter(0)):
+                yield _write_shard(shard, map(itemgetter(1), pieces), folder, shared.value, width, end_id)
 
         # Ranges may end among the repeats of one document, so that those do not all fall to one task.
         texts = keyed_texts(docs, id_col, text_col).withColumn("origin", F.spark_partition_id())
@@ -71,7 +81,7 @@ class TokenFiles:
         ordered = ordered.select("doc.id", F.col("text").cast("binary"))
         id_type = ordered.schema["id"].dataType.simpleString()
         shards = ordered.mapInArrow(
-            write_shard, f"shard bigint, name string, width bigint, n_docs bigint, n_tokens bigint, first_id {id_type}"
+            write_shards, f"shard bigint, name string, width bigint, n_docs bigint, n_tokens bigint, first_id {id_type}"
         )
         bases = {"doc_base": _sum_of_earlier_shards("n_docs"), "token_base": _sum_of_earlier_shards("n_tokens")}
         shards.withColumns(bases).write.parquet(f"{path}/manifest")
@@ -95,19 +105,25 @@ class TokenFiles:
 
 
 def _sum_of_earlier_shards(column: str) -> Column:
-    """The window spans one row per writing task, not per document."""
+    """The window spans one row per shard, not per document."""
     return F.sum(column).over(Window.orderBy("shard")) - F.col(column)
 
 
+def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut a task's rows where their sizes pass a multiple of the limit. Shard numbers ascend over all tasks."""
+    first_shard, written = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        offsets = written + offsets_of(pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_DOCUMENT)
+        numbers, starts, sizes = np.unique(offsets[:-1] // shard_bytes, return_index=True, return_counts=True)
+        yield from ((first_shard + int(number), batch.slice(*rows)) for number, *rows in zip(numbers, starts, sizes))
+        written = offsets[-1]
+
+
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, encoder: TextEncoder, width: int, end_id: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Stream rows (id, text), if there are any, into a shard's files, and give its row of the manifest."""
-    first = next(batches, None)
-    if first is None:
-        return
-    shard = TaskContext.get().partitionId()
-    name = f"{shard:06d}-{uuid.uuid4().hex}"
+    shard: int, batches: Iterator[pa.RecordBatch], folder: str, encoder: TextEncoder, width: int, end_id: int | None
+) -> pa.RecordBatch:
+    """Stream rows (id, text) into a shard's files, and give its row of the manifest."""
+    first, name = next(batches), f"{shard:016x}-{uuid.uuid4().hex}"
     system, location = _open_folder(folder)
     system.create_dir(location)
     n_docs = n_tokens = 0
@@ -130,7 +146,7 @@ def _write_shard(
                 offset_file.write((n_tokens + offsets_of(sizes)[1:]).astype(_OFFSET))
                 n_tokens += tokens.size
     row = {"shard": [shard], "name": [name], "width": [width], "n_docs": [n_docs], "n_tokens": [n_tokens]}
-    yield pa.record_batch(row | {"first_id": first["id"][:1]})
+    return pa.record_batch(row | {"first_id": first["id"][:1]})
 
 
 def _read_shard(folder: str, shard: dict, id_col: str, packed: bool) -> Iterator[pa.RecordBatch]:
