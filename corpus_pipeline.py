@@ -1,7 +1,8 @@
 """From raw documents to token ids: keep good text, drop copies, near copies and benchmark text, and tokenize.
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the labelled ``documents`` and the
-``benchmark``, and all but the last return the rows that they keep, unchanged. To run them all::
+``benchmark``, and all but the last return the rows that they keep, with all columns unchanged, whatever those are
+called. Every stage reads whole texts, however long, and gives an empty table for an empty one. To run them all::
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -20,7 +21,11 @@ from tripleshard.session import submitted_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the compression classifier finds at least as likely good as bad; all, without labels."""
+    """The rows that the compression classifier finds at least as likely good as bad; all, without labels.
+
+    Null and empty texts offer no evidence, so they all share the fate that the labels give such texts. Repeated rows
+    stay or go together.
+    """
     return quality_model(spark, sf_dir).keep_good(docs)
 
 
@@ -35,14 +40,20 @@ def drop_simhash_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows of which less than a twentieth lies in 13-word windows of the benchmark. Empty texts stay."""
+    """The rows of which less than a twentieth lies in 13-word windows of the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     benchmark = Benchmark(read_table(spark, sf_dir, "benchmark"))
     with scratch_folder(spark, "index") as path:
         return benchmark.drop_contaminated(docs, PositionalIndex.build(docs, path))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids) for every row. A null text has no tokens."""
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids) for every row, repeats too.
+
+    A null or empty text has no tokens, and other columns are left out.
+    """
     return tokenized(docs)
 
 
