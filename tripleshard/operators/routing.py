@@ -135,12 +135,15 @@ def _stated_class() -> Column:
     return F.when(is_type(), F.col("o")).alias("cls")
 
 
+def with_overflow(routed: DataFrame) -> DataFrame:
+    """The routed triples, with those that no partition takes sent to the overflow partition."""
+    return routed.withColumn("partitions", F.expr(f"if(size(partitions) > 0, partitions, array({OVERFLOW_PARTITION}))"))
+
+
 def copies(routed: DataFrame, *, keep_unplaced: bool = False) -> DataFrame:
     """One row (partition_id, s, p, o) per routed triple and partition."""
-    if not keep_unplaced:
-        return routed.selectExpr("explode(partitions) AS partition_id", *TRIPLE)
-    rows = routed.selectExpr("explode_outer(partitions) AS partition_id", *TRIPLE)
-    return rows.fillna(OVERFLOW_PARTITION, "partition_id")
+    routed = with_overflow(routed) if keep_unplaced else routed
+    return routed.selectExpr("explode(partitions) AS partition_id", *TRIPLE)
 
 
 def place(graph: InstanceGraph, class_index: Table, *, keep_unplaced: bool = False) -> DataFrame:

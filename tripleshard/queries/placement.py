@@ -202,7 +202,7 @@ def write_predicate_partitions(spark: SparkSession, data_dir: str, output: str |
     such a name are left out.
     """
     layout = PartitionStore(spark, output or scratch_path(spark, "store")).partitions
-    layout.write(place_triples(spark, data_dir))
+    layout.write(plan_router(spark, data_dir).triples())
     return layout.read()
 
 

@@ -54,15 +54,20 @@ class Layout:
         return self._storable(triples).select(self.levels[1:])
 
     def write(self, placed: DataFrame, **aggregates: Column) -> dict[str, Any]:
-        """Replace everything by the rows (partition_id, s, p, o), and return the aggregates over all of them."""
+        """Replace everything by the rows (partition_id, s, p, o), and return the aggregates over all of them.
+
+        A row may list its ``partitions`` instead. It is then keyed and shuffled once, and copied only as it is written.
+        """
         seen = Observation()
         aggregates = [column.alias(name) for name, column in {"n_rows": F.count("*"), **aggregates}.items()]
+        rows = self._with_levels(placed)
         if self.levels[1:]:
             # Rebalancing brings each folder's rows together, but splits a dominant one over many tasks.
-            together = ["p" if level == "p_key" else level for level in self.levels]
-            placed = placed.withColumn("bucket", self._bucket()).hint("rebalance", *together)
+            rows = rows.hint("rebalance", *(level for level in self.levels if level in rows.columns))
+        if "partitions" in rows.columns:
+            rows = rows.withColumn("partition_id", F.explode("partitions"))
         # Observed after the shuffle, in the stage where Spark counts a retried task once.
-        self._overwrite(self._storable(placed.observe(seen, *aggregates)), "static")
+        self._overwrite(rows.select(*self.levels, *TRIPLE).observe(seen, *aggregates).where(self.takes()), "static")
         return seen.get
 
     def read(self, folders: DataFrame | None = None) -> DataFrame:
@@ -117,7 +122,10 @@ class Layout:
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         """The rows that are stored, with the columns that may name their folders."""
-        return rows.where(self.takes()).withColumns({"p_key": folder_key(F.col("p")), "bucket": self._bucket()})
+        return self._with_levels(rows.where(self.takes()))
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"p_key": folder_key(F.col("p")), "bucket": self._bucket()})
 
     def _bucket(self) -> Column:
         return bucket_of("s", self.buckets) if self.buckets > 1 else F.lit(0)

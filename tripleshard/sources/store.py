@@ -14,7 +14,14 @@ from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import lookup
 from tripleshard.execution.scratch import Measured, Table, materialize, spill
 from tripleshard.functions.terms import RDF_TYPE, TRIPLE, digest, folder_key, is_type
-from tripleshard.operators.routing import OVERFLOW_PARTITION, Router, copies, lowest_partitions, partition_sizes
+from tripleshard.operators.routing import (
+    OVERFLOW_PARTITION,
+    Router,
+    copies,
+    lowest_partitions,
+    partition_sizes,
+    with_overflow,
+)
 from tripleshard.sources.layout import PLACED_SCHEMA, Layout
 from tripleshard.sources.manifest import read_manifest, write_manifest, writing
 from tripleshard.sources.text_tables import read_pairs, write_pairs
@@ -138,16 +145,16 @@ class PartitionStore:
     def _write_partitions(self, router: Router) -> DataFrame:
         """Write the placed triples and return their sizes. For very many partitions the routes are stored first."""
         named = router.class_index.df.select("partition_id").distinct().take(_MOST_COUNTERS + 1)
+        routed = with_overflow(router.triples()) if self.lossless else router.triples()
         if len(named) > _MOST_COUNTERS:
-            routed = spill(router.triples())
-            placed = copies(routed.df, keep_unplaced=self.lossless)
-            self.partitions.write(placed)
-            sizes = materialize(partition_sizes(placed))
-            routed.release()
+            stored = spill(routed)
+            self.partitions.write(stored.df)
+            sizes = materialize(partition_sizes(copies(stored.df)))
+            stored.release()
             return sizes.df
         ids = sorted({OVERFLOW_PARTITION, *(row.partition_id for row in named)})
         counters = {str(partition): F.count_if(F.col("partition_id") == partition) for partition in ids}
-        counts = self.partitions.write(copies(router.triples(), keep_unplaced=self.lossless), **counters)
+        counts = self.partitions.write(routed, **counters)
         sizes = pa.table({"partition_id": ids, "n_triples": [counts[name] for name in counters]})
         return self.spark.createDataFrame(sizes).where("n_triples > 0").coalesce(1)
 
