@@ -2,10 +2,10 @@
 
 import math
 import zlib
-from collections import Counter
-from datetime import UTC
+from collections import Counter, defaultdict
+from datetime import UTC, timedelta
 from functools import cache, cached_property
-from itertools import combinations, product
+from itertools import combinations, compress, product
 
 import pyarrow.parquet as pq
 
@@ -426,6 +426,14 @@ class Expected:
         for partition, found in grouped((partition, (-n, uri)) for (partition, uri), n in pulled.items()).items():
             yield from ((partition, rank, uri, -n) for rank, (n, uri) in enumerate(sorted(found)[:20], start=1))
 
+    def partition_contents(self):
+        sizes = defaultdict(list)
+        for (partition, s, p, o), split in product(self.placed, product([False, True], repeat=3)):
+            values = {"partition_id": [partition], "cls": set(self.graph.classes[s]) or [None], "p": [p]}
+            for cell in product(*(found if used else [None] for found, used in zip(values.values(), split))):
+                sizes[*cell, ",".join(compress(values, split))].append(len((s + p + o).encode()))
+        return [(*cell, len(found), sum(found)) for cell, found in sizes.items()]
+
     def apply_changes(self):
         return self.edited.triples
 
@@ -507,6 +515,15 @@ class Expected:
         )
         return [(*key, len(found), len(set(found))) for key, found in asked.items()]
 
+    def stream_lookup_sessions(self):
+        sessions = []
+        for uri, moment in sorted((uri, moment) for _, moment, uri in complete(self.table("entity_lookups"))):
+            if sessions and sessions[-1][0] == uri and moment - sessions[-1][3] < timedelta(minutes=30):
+                sessions[-1] = uri, sessions[-1][1] + 1, sessions[-1][2], moment
+            else:
+                sessions.append((uri, 1, moment, moment))
+        return sessions
+
     def vocabulary_betweenness(self):
         schemas = grouped((row[0], row[1:]) for row in complete(self.table("vocabulary_triples")))
         return [(number, *score) for number, edges in schemas.items() for score in brute.betweenness(edges).items()]

@@ -45,6 +45,7 @@ SQL = {
     plan_reports.partition_overlap: plan_reports.PARTITION_OVERLAP_SQL,
     plan_reports.two_hop_locality: plan_reports.WALK_LOCALITY_SQL,
     plan_reports.hub_entities: plan_reports.HUB_ENTITIES_SQL,
+    plan_reports.partition_contents: plan_reports.CONTENTS_CUBE_SQL,
     reads.read_pruned: reads.SCAN_MATCHES_SQL,
     reads.star_patterns: reads.STAR_MATCHES_SQL,
     reads.chain_patterns: reads.CHAIN_MATCHES_SQL,

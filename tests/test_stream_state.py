@@ -1,14 +1,16 @@
-"""The streams with keyed state: what a batch costs, how hubs are spread, and what survives a lost executor."""
+"""The streams with keyed state: what a batch costs, how hubs are spread, and what a watermark evicts."""
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 
 from tests import brute_force as brute
 from tests.helpers import arrow_table, assert_same_rows, table, work_done
-from tests.made_up_data import change, iri, link, typed
+from tests.made_up_data import START, change, iri, link, typed
 from tripleshard.streaming.class_metrics import LiveClassMetrics
+from tripleshard.streaming.lookup_sessions import LookupSessions
 from tripleshard.streaming.placement import StreamPlacement
 from tripleshard.streaming.state import fewer_repeats, fewer_versions, partial_sums
 
@@ -32,8 +34,7 @@ def feed(job, folder, rows):
     with work_done(job.spark) as work:
         query = job.watch(str(inbox))
         query.awaitTermination()
-    (progress,) = query.recentProgress
-    for operator in progress.stateOperators:
+    for operator in (operator for progress in query.recentProgress for operator in progress.stateOperators):
         for name in ("rocksdbGetCount", "rocksdbPutCount", "rocksdbTotalBytesReadThroughIterator"):
             work[name] += operator.customMetrics[name]
     return work
@@ -98,6 +99,21 @@ def test_the_links_of_a_hub_wait_on_all_tasks_until_its_class_comes(spark, tmp_p
     assert_same_rows(job.read(), [(1, *triple) for triple in [*links, typed("hub", "B")]])
 
 
+def test_old_windows_leave_the_state_and_a_late_request_still_joins_their_sessions(spark, tmp_path):
+    def at(minute):
+        return START + timedelta(minutes=minute)
+
+    job = LookupSessions(spark, f"{tmp_path}/job", delay=timedelta(hours=1))
+    feed(job, tmp_path, [(0, at(5), None), *((minute, at(minute), "<a>") for minute in (1, 2, 50, 80, 1000))])
+    later = [("<a>", 1, at(80), at(80)), ("<a>", 1, at(1000), at(1000))]
+    assert_same_rows(job.read(), [("<a>", 2, at(1), at(2)), ("<a>", 1, at(50), at(50)), *later])
+    assert spark.read.format("statestore").load(f"{job.path}/progress").count() == 1
+
+    feed(job, tmp_path, [(25, at(25), "<a>"), (995, at(995), "<a>")])
+    assert_same_rows(job.late.read(), [(25, at(25), "<a>")])
+    assert_same_rows(job.read(), [("<a>", 4, at(1), at(50)), later[0], ("<a>", 2, at(995), at(1000))])
+
+
 def test_hot_keys_shrink_before_they_are_shuffled(spark):
     rows = spark.range(30_000, numPartitions=2).selectExpr("if(id < 29999, 'hub', NULL) AS key", "id AS n")
     assert fewer_repeats(rows.select("key")).count() <= 5

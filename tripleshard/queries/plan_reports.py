@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleshard.operators.breakdown import size_cube
 from tripleshard.operators.plan_advice import hashing_quality, strongest_hubs, useful_replicas
 from tripleshard.operators.plan_comparison import PlanComparison
 from tripleshard.plans.comparison import design_variants
@@ -165,3 +166,29 @@ SELECT partition_id, (row_number() OVER (PARTITION BY partition_id ORDER BY n_pu
     uri, n_pulled
 FROM pulls QUALIFY rank <= {TOP_HUBS}
 """
+
+
+def partition_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What fills the partitions of the current plan, by class and predicate and with all subtotals.
+
+    Returns (partition_id, cls, p, split_by, n_triples, n_bytes), where ``split_by`` names the columns that the row is
+    split by. A copy counts under every class of its subject, but once in a subtotal over all classes.
+    """
+    return size_cube(plan_router(spark, data_dir))
+
+
+CONTENTS_CUBE_SQL = f"""{with_graph()},
+weighed AS (SELECT partition_id, s, p, strlen(s || p || o) AS size FROM placed),
+cells AS (
+    SELECT partition_id, NULL AS cls, p, grouping(partition_id) = 0 AS by_partition, false AS by_class,
+        grouping(p) = 0 AS by_predicate, count(*) AS n_triples, sum(size)::bigint AS n_bytes
+    FROM weighed GROUP BY CUBE (partition_id, p)
+    UNION ALL
+    SELECT partition_id, o, p, grouping(partition_id) = 0, true, grouping(p) = 0, count(*), sum(size)::bigint
+    FROM weighed LEFT JOIN classes USING (s) GROUP BY o, CUBE (partition_id, p))
+SELECT partition_id, cls, p,
+    concat_ws(',', if(by_partition, 'partition_id', NULL), if(by_class, 'cls', NULL), if(by_predicate, 'p', NULL))
+        AS split_by,
+    n_triples, n_bytes
+FROM cells WHERE n_triples > 0
+"""
