@@ -151,6 +151,8 @@ def _calibrate(labelled: DataFrame, dictionaries: Dictionaries) -> tuple[float,
     rows = sorted(labelled.select(evidence, "good").collect())
     features = np.array([row[0] for row in rows]).reshape(-1, 4)
     good = np.array([row[1] for row in rows], float)
+    # One class alone cannot tell what the evidence means, so only the prior is then learned.
+    features[:, 1:] *= np.unique(good).size > 1
     weights = np.zeros(4)
     for _ in range(50):
         fitted = _logistic(features @ weights)
