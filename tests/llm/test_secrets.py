@@ -58,6 +58,30 @@ def reported(spark, values, **options):
     return {values[number] for number, *_ in spans}
 
 
+def chi_squared_tail(statistic, freedom):
+    """By the series of the incomplete gamma function."""
+    shape, x = freedom / 2, max(statistic, 1e-12) / 2
+    return 1 - sum(math.exp((shape + n) * math.log(x) - x - math.lgamma(shape + n + 1)) for n in range(2000))
+
+
+def test_chi_squared_values_follow_their_law_and_a_simulation(spark):
+    rng, alphabet, length = random.Random(9), ALPHABETS["base62"], 40
+
+    def squares(value):
+        return sum(value.count(symbol) ** 2 for symbol in set(value))
+
+    by_chance = [squares(rng.choices(alphabet, k=length)) for _ in range(20_000)]
+    values = ["0Aa" + "".join(rng.choices(alphabet[cut:], k=length - 3)) for cut in [0, 0, 5, 20] * 15]
+    for value, found in p_values(spark, values).items():
+        observed = [len(re.findall(kind, value)) for kind in ("[0-9]", "[A-Z]", "[a-z]")]
+        expected = [length * share / 62 for share in (10, 26, 26)]
+        balance = sum((count - mean) ** 2 / mean for count, mean in zip(observed, expected))
+        assert found.class_balance == pytest.approx(chi_squared_tail(balance, 2), abs=0.02)
+        own = squares(value)
+        as_uneven = sum((other > own) + (other == own) / 2 for other in by_chance) / len(by_chance)
+        assert found.uniformity == pytest.approx(as_uneven, abs=0.02)
+
+
 def test_known_shapes_in_sample_and_odd_rows(spark, sample_dir, tmp_path):
     rows = read_rows(sample_dir, "documents", "doc_id", "text") + ROWS
     expected = []

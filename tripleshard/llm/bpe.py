@@ -101,7 +101,10 @@ def decode_ids(docs: DataFrame, codec: BpeCodec, *, ids_col: str = "token_ids")
 
 
 def round_trip(docs: DataFrame, codec: BpeCodec, *, text_col: str = "text", packed: bool = False) -> DataFrame:
-    """Add ``token_ids`` and ``decoded`` in one pass, to see a text as a model will."""
+    """Add ``token_ids`` and ``decoded`` in one pass, to see a text as a model will.
+
+    Every row is encoded whole and on its own. A null text is empty, and an empty table gives an empty one.
+    """
     shared = share(docs.sparkSession, codec)
 
     def both(texts: pa.Array) -> pa.Array:

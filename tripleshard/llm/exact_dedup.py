@@ -36,7 +36,8 @@ def find_copies(
     """(id, keep_id, group_size, kept, sha256) for every row. Other columns are ignored.
 
     Texts are copies if ``normalize`` makes them identical, and ``sha256`` is the digest of that form. Its
-    first ``hash_bytes`` are the hash to group by; fewer of them cost time, but never change the result.
+    first ``hash_bytes`` are the hash to group by; fewer of them cost time, but never change the result. Very long
+    texts are hashed and compared whole.
     """
     rows = _grouped_rows(keyed_texts(docs, id_col, text_col), normalize, hash_bytes)
     return rows.select(F.col("doc.id").alias(id_col), F.expr("keeper.id AS keep_id"), "group_size", "kept", "sha256")
