@@ -7,6 +7,7 @@ import pytest
 from tests.brute_force import Graph, Split, by_predicate
 from tests.helpers import assert_same_rows, table
 from tests.made_up_data import CHAIN, CHAIN_SCHEMA, as_lines, iri, link, typed
+from tripleshard.operators.routing import copies
 from tripleshard.plans.partition_job import PartitionJob, summarize_store, take_inventory
 from tripleshard.plans.profile import Profile, profile_dump
 from tripleshard.sources.dump import Dump
@@ -73,7 +74,7 @@ def test_a_stopped_run_is_finished_from_its_stored_profile(spark, job, monkeypat
     write = Layout.write
 
     def stop_midway(layout, placed, **counters):
-        write(layout, placed.selectExpr("partition_id + 1 AS partition_id", "s", "p", "o"))
+        write(layout, copies(placed).selectExpr("partition_id + 1 AS partition_id", "s", "p", "o"))
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
