@@ -75,7 +75,7 @@ def test_a_large_group_of_near_copies_yields_one_candidate_each():
     size = 200_000
     zeros = np.zeros(size, np.int64)
     postings = dict.fromkeys(["list", "missed", "low", "high"], zeros) | {"size": zeros + 20, "probes": zeros == 0}
-    postings |= {"line": np.arange(size)[::-1], "tail": [list(range(7))] * size}
+    postings |= {"line": np.arange(size)[::-1], "tail": [bytes(range(14))] * size}
     search = CandidateSearch(pa.record_batch(postings), Fraction(4, 5), 1)
     assert sorted(search.candidates()["line"].to_pylist()) == list(range(1, size)) and search.n_compared < 17 * size
 

@@ -82,6 +82,12 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two offsets."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), offsets.size - 1, buffers).cast(pa.binary())
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some runs starts when they are laid end to end, followed by their total."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import HotKeys, lookup, matching, sized, without
@@ -92,12 +92,9 @@ class _LineJoin:
     """``lines`` has the sketch of each line and a number ``line`` in their order; ``repeats`` equal an earlier one."""
 
     def __init__(self, texts: DataFrame, rarity: Rarity, threshold: Fraction):
-        spark = texts.sparkSession
         self._texts, self._threshold, self.repeated_docs = texts, threshold, RepeatedDocuments(texts)
         self.lines = self._sketched(rarity)
         self.repeats = self._repeats()
-        half_a_task = self.lines.observed["n_postings"] // (2 * shuffle_partitions(spark))
-        self._tile_rows = min(HOT_KEY_ROWS.of(spark), max(half_a_task, _LEAST_TILE_ROWS))
 
     def postings(self) -> DataFrame:
         """(list, line, size, missed, low, high, tail) for each prefix token of each line that is no repeat.
@@ -107,20 +104,21 @@ class _LineJoin:
         """
         longest = _MOST_MISSED_WITH_TAILS // (1 - self._threshold or 1)
         kinds = f"""CASE
-            WHEN skipped + place < n_rare OR size > {longest} THEN array(false)
+            WHEN tail_bytes >= length(tails) OR size > {longest} THEN array(false)
             WHEN size > {int(longest * self._threshold)} THEN array(false, true)
             ELSE array(true) END"""
         sets = without(self.lines.df.where("size(prefix) > 0"), self.repeats)
-        tokens = sets.selectExpr("*", f"posexplode(slice(prefix, 1, size(prefix) - {MOST_SPLITS})) AS (place, token)")
+        tokens = sets.selectExpr("*", "posexplode(prefix) AS (place, token)")
+        tokens = tokens.selectExpr("*", f"2 * (size(prefix) - place - 1 + {MOST_SPLITS}) AS tail_bytes")
         return tokens.withColumn("has_tail", F.explode(F.expr(kinds))).selectExpr(
             *("2L * token + int(has_tail) AS list", "line", "size", "skipped + place AS missed", "low", "high"),
-            "if(has_tail, slice(prefix, place + 2, size(prefix)), NULL) AS tail",
+            "if(has_tail, substring(tails, -tail_bytes), NULL) AS tail",
         )
 
     def near_repeats(self) -> DataFrame:
         """The other lines (line) that have an earlier match."""
         postings = self.postings()
-        long_lists = _LongLists(postings, self._tile_rows)
+        long_lists = _LongLists(postings, _tile_rows(self.lines.spark, self.lines.observed["n_postings"]))
 
         # At first a long list is simply dealt into tiles, and its lines stay open unless their own tile settles them.
         marked = long_lists.mark(postings, ["list"])
@@ -138,7 +136,9 @@ class _LineJoin:
                 return matched
             probes = materialize(matching(postings, open_lines).select(postings.columns)).df
             members = self._within_reach(postings, long_lists, probes).withColumn("probes", F.lit(False))
-            tiles = self._in_tiles(self._shortened(probes.withColumn("probes", F.lit(True)).union(members)))
+            lists = materialize(probes.withColumn("probes", F.lit(True)).union(members))
+            tile_rows = _tile_rows(lists.spark, lists.rows)
+            tiles = _in_tiles(self._shortened(lists.df, tile_rows), tile_rows)
             open_lines, wanted = open_lines.df.limit(0), wanted * _WIDENING
 
     def _sketched(self, rarity: Rarity) -> Measured:
@@ -153,7 +153,7 @@ class _LineJoin:
         doc_type = self._texts.schema["doc"].dataType.simpleString()
         sketches = self._texts.mapInArrow(sketch, f"{SKETCH_SCHEMA}, doc {doc_type}").distinct()
         ordered = sketches.orderBy(F.col("doc.id").asc_nulls_last(), "doc.text_hash", "line_no")
-        n_postings = F.expr(f"nvl(sum(greatest(size(prefix) - {MOST_SPLITS}, 0)), 0)")
+        n_postings = F.expr("nvl(sum(size(prefix)), 0)")
         lines = spill(ordered.withColumn("line", F.monotonically_increasing_id()), n_postings=n_postings)
         shared.unpersist()
         return lines
@@ -206,20 +206,21 @@ class _LineJoin:
         reached = lookup(postings, reach, "list", hot=long_lists)
         return reached.where(F.expr("line < latest") & fits & has_enough_left).select(postings.columns)
 
-    def _shortened(self, postings: DataFrame) -> DataFrame:
+    def _shortened(self, rows: DataFrame, tile_rows: int) -> DataFrame:
         """Split the lists by their next token wherever that copies fewer rows than tiling, and saves most pairs."""
-        least, rows = self._threshold, materialize(postings).df
+        least = self._threshold
         choices = f"int(size * {least.denominator - least.numerator}L DIV {least.denominator}) - missed + 1"
         pairs = F.expr("double(count_if(probes)) * count_if(NOT probes) AS pairs")
         for _ in range(MOST_SPLITS):
             lists = rows.where("tail IS NOT NULL").groupBy("list").agg(pairs, F.expr(f"sum({choices}) AS cost"))
-            crowded = materialize(lists.where(f"pairs > cost * {self._tile_rows}"))
+            crowded = materialize(lists.where(f"pairs > cost * {tile_rows}"))
             if not crowded.rows:
                 break
-            skips = f"posexplode(slice(tail, 1, {choices})) AS (skips, token)"
+            skips = f"explode(sequence(0, {choices} - 1)) AS skips"
             shorter = lookup(rows, crowded.select("list", before="pairs"), "list").selectExpr("*", skips).selectExpr(
-                *("list AS parent", "before", "xxhash64(list, token) AS list", "missed + skips AS missed"),
-                *("slice(tail, skips + 2, size(tail)) AS tail", "line", "size", "low", "high", "probes"),
+                *("list AS parent", "before", "line", "size", "missed + skips AS missed", "low", "high", "probes"),
+                "xxhash64(list, substring(tail, 2 * skips + 1, 2)) AS list",
+                "substring(tail, 2 * skips + 3) AS tail",
             )
             after = shorter.groupBy("parent", "before", "list").agg(pairs).groupBy("parent", "before").sum("pairs")
             helped = materialize(after.where(2 * F.col("sum(pairs)") < F.col("before")).select("parent"))
@@ -229,16 +230,22 @@ class _LineJoin:
             rows = materialize(unsplit.unionByName(lookup(shorter, helped, "parent", "semi").select(rows.columns))).df
         return rows
 
-    def _in_tiles(self, rows: DataFrame) -> DataFrame:
-        """Cut a list's probes and its members into shares, so that each pair of shares meets in one ``tile``."""
-        shares = rows.groupBy("list").agg(
-            F.expr(f"ceil(count_if(probes) / {self._tile_rows}) AS across"),
-            F.expr(f"ceil(count_if(NOT probes) / {self._tile_rows}) AS down"),
-        )
-        cut = lookup(rows, shares.where("greatest(across, down) > 1"), "list", "left").fillna(1, ["across", "down"])
-        own, others = "pmod(hash(line), if(probes, across, down))", "sequence(0, if(probes, down, across) - 1)"
-        copies = cut.where("across * down > 0").withColumn("other", F.explode(F.expr(others)))
-        return copies.withColumn("tile", F.expr(f"if(probes, other * across + {own}, {own} * across + other)"))
+
+def _tile_rows(spark: SparkSession, n_postings: int) -> int:
+    """The most probes, and the most members, of one tile: half of a task's even load, and never a hot key's."""
+    return min(HOT_KEY_ROWS.of(spark), max(n_postings // (2 * shuffle_partitions(spark)), _LEAST_TILE_ROWS))
+
+
+def _in_tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
+    """Cut a list's probes and its members into shares, so that each pair of shares meets in one ``tile``."""
+    shares = rows.groupBy("list").agg(
+        F.expr(f"ceil(count_if(probes) / {tile_rows}) AS across"),
+        F.expr(f"ceil(count_if(NOT probes) / {tile_rows}) AS down"),
+    )
+    cut = lookup(rows, shares.where("greatest(across, down) > 1"), "list", "left").fillna(1, ["across", "down"])
+    own, others = "pmod(hash(line), if(probes, across, down))", "sequence(0, if(probes, down, across) - 1)"
+    copies = cut.where("across * down > 0").withColumn("other", F.explode(F.expr(others)))
+    return copies.withColumn("tile", F.expr(f"if(probes, other * across + {own}, {own} * across + other)"))
 
 
 def _candidates(tiles: DataFrame, threshold: Fraction, wanted: int) -> DataFrame:

@@ -9,9 +9,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tripleshard.llm.batches import bounded_slices, expand_ranges, offsets_of, run_starts
-from tripleshard.llm.set_filters import at_least
+from tripleshard.llm.batches import as_list, bounded_slices, expand_ranges, offsets_of, run_starts
+from tripleshard.llm.set_filters import TAIL_TOKEN, at_least
 
 _PAIRS_AT_ONCE = 1 << 17
 _POSTINGS_AT_ONCE = 1 << 18
@@ -37,8 +38,9 @@ class CandidateSearch:
         lists, self.line, self.size, missed, self._low, self._high = (
             postings[name].to_numpy().astype(np.int64) for name in ("list", "line", "size", "missed", "low", "high")
         )
-        self._tails = postings["tail"].flatten().to_numpy().view(np.uint32)
-        self._tail_offsets = offsets_of(postings["tail"].value_lengths().fill_null(0).to_numpy())
+        tails = postings["tail"].fill_null(b"")
+        self._tails = np.frombuffer(b"".join(as_list(tails)), TAIL_TOKEN)
+        self._tail_offsets = offsets_of(pc.binary_length(tails).to_numpy() // TAIL_TOKEN.itemsize)
         self._n_found, self._pairs = np.zeros(lists.size), [np.empty((2, 0), np.int64)]
         probes, numbers = postings["probes"].to_numpy(zero_copy_only=False), np.cumsum(run_starts(lists)) - 1
         self._search(_Lists(self, numbers, np.arange(lists.size), missed, self._tail_offsets[:-1], probes))

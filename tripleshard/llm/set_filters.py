@@ -11,27 +11,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripleshard.llm.batches import WHITE_SPACE, as_list, expand_ranges, hash_words, offsets_of, run_starts
+from tripleshard.llm.batches import (
+    WHITE_SPACE,
+    as_list,
+    byte_strings,
+    expand_ranges,
+    hash_words,
+    offsets_of,
+    run_starts,
+)
 from tripleshard.llm.token_rarity import RARITY_BITS, Rarity, rarity_code
 
 SKETCH_SCHEMA = (
-    "line_no int, set_hash bigint, size int, low bigint, high bigint, skipped int, n_rare int, prefix array<int>"
+    "line_no int, set_hash bigint, size int, low bigint, high bigint, skipped int, prefix array<int>, tails binary"
 )
 
 # The list of a token can be split by so many further ones.
 MOST_SPLITS = 3
 
+# What is kept of a token's hash for that. Tokens that agree in it merely stay in one list.
+TAIL_TOKEN = np.dtype("<u2")
+
 # A token is rare if it occurs no more often than this, which bounds the length of its list.
-_RARE_COUNT = 100
+_RARE_COUNT = 200
 
 
 def sketch_lines(texts: pa.Array, rarity: Rarity, threshold: Fraction) -> tuple[np.ndarray, pa.RecordBatch]:
     """What the filters need to know of each line that has tokens, and the number of its text.
 
-    ``prefix`` holds the rarest tokens, so many that a match must share one, and ``MOST_SPLITS`` more. Where a line
-    runs out, zeros fill in, which any two lines then share. It leaves out the ``skipped`` first tokens that occur only
-    once in the corpus, and is empty if no other set could be similar enough. ``low`` and ``high`` are 128 bits of
-    which each token flips one.
+    ``prefix`` holds the rarest tokens, so many that a match must share one, less the ``skipped`` first ones
+    that occur only once in the corpus. It is empty if no other set could be similar enough. ``low`` and
+    ``high`` are 128 bits of which each token flips one.
+
+    ``tails`` has two bytes for each token from the prefix's first that is not rare, to ``MOST_SPLITS`` beyond its end.
+    Where a line runs out, zeros fill in, which any two lines then share.
     """
     lines = pc.split_pattern(texts, "\n")
     hashes, offsets = hash_words(lines.flatten(), WHITE_SPACE, fold_case=True)
@@ -45,10 +58,12 @@ def sketch_lines(texts: pa.Array, rarity: Rarity, threshold: Fraction) -> tuple[
     high = np.bitwise_xor.reduceat(flips * (tokens >> 6 & 1), starts)
     codes = codes[order]
     skipped, n_rare = (np.add.reduceat(codes <= rarity_code(n), starts, dtype=np.int32) for n in (1, _RARE_COUNT))
-    n_postings = size - at_least(threshold, size) + 1 - skipped
-    prefix_size = np.where((n_postings > 0) & (size >= at_least(threshold, size + 1)), n_postings + MOST_SPLITS, 0)
-    owner, place = expand_ranges(skipped, prefix_size)
-    prefixes = (tokens.take(starts[owner] + place, mode="clip") >> 32).astype(np.int32) * (place < size[owner])
+    prefix_end = (size - at_least(threshold, size) + 1) * (size >= at_least(threshold, size + 1))
+    prefix_size = np.maximum(prefix_end - skipped, 0)
+    prefixes = (tokens[expand_ranges(starts + skipped, prefix_size)[1]] >> 32).astype(np.int32)
+    tails_size = (prefix_end + MOST_SPLITS - n_rare) * (n_rare < prefix_end)
+    owner, place = expand_ranges(n_rare, tails_size)
+    tails = (tokens.take(starts[owner] + place, mode="clip") >> 16).astype(TAIL_TOKEN) * (place < size[owner])
 
     first_lines = lines.offsets.to_numpy()
     text = np.searchsorted(first_lines, line, "right") - 1
@@ -60,8 +75,8 @@ def sketch_lines(texts: pa.Array, rarity: Rarity, threshold: Fraction) -> tuple[
             "low": (np.bitwise_xor.reduceat(flips, starts) ^ high).view(np.int64),
             "high": high.view(np.int64),
             "skipped": skipped,
-            "n_rare": n_rare,
             "prefix": pa.ListArray.from_arrays(offsets_of(prefix_size), prefixes),
+            "tails": byte_strings(tails, offsets_of(tails_size)),
         }
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import CountedKeys, lookup, sized
 from tripleshard.execution.scratch import Measured, materialize
-from tripleshard.llm.batches import as_list, offsets_of, share, text_slices
+from tripleshard.llm.batches import as_list, byte_strings, offsets_of, share, text_slices
 from tripleshard.llm.byte_tokenizers import ByteTokenizer, cut_words
 from tripleshard.llm.diagonal_runs import A_ENDS, B_ENDS, BOTH_END, align, linked_tokens
 from tripleshard.llm.documents import text_of
@@ -178,19 +178,13 @@ def _aligned(rows: pa.RecordBatch, a: ByteTokenizer, b: ByteTokenizer) -> pa.Rec
         {
             "doc_id": rows["doc_id"],
             "width": np.full(len(rows), width),
-            "a_ids": _strings(a_ids.astype(f"<u{width}"), a_offsets),
-            "b_ids": _strings(b_ids.astype(f"<u{width}"), b_offsets),
-            "moves": _strings(moves, first_links[a_offsets]),
+            "a_ids": byte_strings(a_ids.astype(f"<u{width}"), a_offsets),
+            "b_ids": byte_strings(b_ids.astype(f"<u{width}"), b_offsets),
+            "moves": byte_strings(moves, first_links[a_offsets]),
         }
     )
 
 
-def _strings(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes of the values between each two offsets."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), offsets.size - 1, buffers).cast(pa.binary())
-
-
 class _Documents:
     """Some rows of the table, with their ids and moves laid end to end."""
 
