@@ -23,6 +23,9 @@ _LEVEL = 3
 _BLOCK_BYTES = 1024
 _PASSAGE_BYTES = 256
 
+# The trainer picks several passages at a time. From much text, single ones would be too far from typical.
+_SEGMENT_BYTES = 1000
+
 # A text of this size counts half. The sizes of shorter ones are mostly noise, so their scores near the prior.
 _HALF_WEIGHT_BYTES = 64
 
@@ -131,7 +134,7 @@ def train_dictionary(texts: list[bytes], size: int) -> bytes:
     text *= size // len(text) + 1
     passages = (text[start : start + _PASSAGE_BYTES] for start in range(0, len(text), _PASSAGE_BYTES))
     mixed = sorted(passages, key=xxhash.xxh3_64_intdigest)
-    return zstandard.train_dictionary(size, mixed, k=200, d=8, split_point=1.0, level=_LEVEL).as_bytes()
+    return zstandard.train_dictionary(size, mixed, k=_SEGMENT_BYTES, d=8, split_point=1.0, level=_LEVEL).as_bytes()
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
