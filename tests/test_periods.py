@@ -47,8 +47,8 @@ def as_periods(held):
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by_key", "one_group"])
 def test_totals_and_neighbours_cross_the_cuts(spark, either_join, keys):
-    rng = random.Random(1)
-    rows = [(some_key(rng), at, rng.randrange(9) if at is None or at % 200 < 60 else None) for at in [None, *range(600)]]
+    rng, times = random.Random(1), [None, *range(600)]
+    rows = [(some_key(rng), at, rng.randrange(9) if at is None or at % 200 < 60 else None) for at in times]
     expected = []
     for group in grouped((row[: len(keys)], row) for row in rows).values():
         values = [value for *_, value in group]

@@ -72,7 +72,8 @@ def as_of_join(
     """
     values = [name for name in versions.columns if name not in (*keys, since)]
     # Rows of one key and time are told apart by where they come from, so that a cut can fall among them.
-    asking = rows.select(*keys, F.col(at).alias("_at"), F.spark_partition_id().alias("_tie"), F.struct("*").alias("_row"))
+    origin = F.spark_partition_id().alias("_tie")
+    asking = rows.select(*keys, F.col(at).alias("_at"), origin, F.struct("*").alias("_row"))
     giving = versions.dropna(subset=list(keys)).select(
         *keys,
         F.col(since).alias("_at"),
@@ -129,7 +130,8 @@ def _in_bins(periods: DataFrame, bins: DataFrame, keys: list[str]) -> DataFrame:
     """Each period once for every ``_bin`` that it reaches into, with whether it ``_starts_here``."""
     first, last = (bins.withColumnRenamed("_bin", name) for name in ("_first", "_last"))
     periods = materialize(as_of_join(periods.where(is_not_empty()), first, keys, at="valid_from", since="_since")).df
-    closed = as_of_join(periods.where("valid_to IS NOT NULL"), last, keys, at="valid_to", since="_since", inclusive=False)
+    closed = periods.where("valid_to IS NOT NULL")
+    closed = as_of_join(closed, last, keys, at="valid_to", since="_since", inclusive=False)
     final = last.groupBy(keys).agg(F.max("_last").alias("_last"))
     periods = closed.unionByName(lookup(periods.where("valid_to IS NULL"), final, keys, "left"))
     periods = periods.fillna(0, ["_first", "_last"]).withColumn("_bin", F.expr("explode(sequence(_first, _last))"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import computed_once, concurrently
-from tripleshard.execution.joins import HotKeys, lookup, matching, sized, union_all, without
+from tripleshard.execution.joins import HotKeys, lookup, matching, union_all, without
 from tripleshard.execution.scratch import Measured, Table, materialize
 from tripleshard.execution.windows import Ordering, running_total
 from tripleshard.functions.terms import TRIPLE, is_link, is_literal, is_type
@@ -41,7 +41,7 @@ class PlacementHistory:
         return union_all(later, first_homes.df.withColumn("stale", F.lit(False)))
 
     def route(self, requests: DataFrame, *, at: str = "asked_at") -> DataFrame:
-        """Each request for an entity ``uri`` with its ``homes`` at that time, and whether those of the outset differ."""
+        """Each request for an entity ``uri`` with its ``homes`` at that time, and whether the first are ``stale``."""
         routed = as_of_join(requests, self.homes_over_time(), ["uri"], at=at, since="since")
         return routed.withColumn("homes", F.coalesce("homes", F.array())).fillna(False, "stale")
 
