@@ -44,6 +44,7 @@ def assert_store_holds(store, triples, index):
     assert_same_rows(store.read_table("partition_sizes"), Counter(row[0] for row in placed).items())
     kept = [row for row in placed if row[2] != LONG or store.lossless or not store.by_predicate]
     assert_same_rows(store.partitions.read().select(PLACED), kept)
+    assert_same_rows(store.unstored_sizes(), Counter(row[0] for row in placed - set(kept)).items())
 
 
 @pytest.fixture
@@ -134,6 +135,26 @@ def test_one_delete_rewrites_one_bucket_and_costs_less_than_a_rebuild(spark, tmp
     assert_store_holds(store, edited(triples, feed), INDEX)
 
 
+def test_an_overlong_predicate_is_counted_without_reading_the_partitions(spark, tmp_path, monkeypatch):
+    source = TripleTable.create(table(spark, TRIPLES), f"{tmp_path}/source")
+    store = PartitionStore(spark, f"{tmp_path}/store")
+    store.write(Router(InstanceGraph(source.base()), index_table(spark, INDEX)))
+    feed = [change(1, "delete", (iri("a1"), LONG, '"x"'), 0), change(2, "add", (iri("b1"), LONG, '"y"'), 0)]
+    source.merge(table(spark, feed, CHANGE_SCHEMA))
+
+    # The files are corrupted for the length of the refresh, so that any read of them fails.
+    contents = {file: file.read_bytes() for file in tmp_path.glob("store/partitions/**/*.parquet")}
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    assert contents and refresh_store(store, source).isEmpty()
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_store_holds(store, edited(TRIPLES, feed), INDEX)
+
+    monkeypatch.setattr("tripleshard.execution.files.exists", Mock(return_value=False))
+    assert_same_rows(store.unstored_sizes(), store.read_table("unstored_sizes"))
+
+
 @pytest.mark.parametrize(("owner", "step"), [(PartitionStore, "update"), (Layout, "apply")])
 def test_a_stopped_refresh_is_finished_by_the_next(spark, store, source, monkeypatch, owner, step):
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):

@@ -155,6 +155,12 @@ def partition_sizes(placed: DataFrame) -> DataFrame:
     return placed.groupBy("partition_id").agg(F.count("*").alias("n_triples"))
 
 
+def sizes_less(sizes: DataFrame, taken: DataFrame) -> DataFrame:
+    """The sizes less the amounts (partition_id, n_triples), for the partitions that have anything left."""
+    signed = sizes.union(taken.selectExpr("partition_id", "-n_triples"))
+    return signed.groupBy("partition_id").agg(F.sum("n_triples").alias("n_triples")).where("n_triples > 0")
+
+
 def index_nodes(routed: DataFrame) -> DataFrame:
     """(uri, cls) for each routed type triple that has a partition."""
     return routed.where(is_type() & (F.size("partitions") > 0)).selectExpr("s AS uri", "o AS cls")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripleshard.execution import files
 from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.joins import lookup
 from tripleshard.execution.scratch import Measured, Table, materialize, spill
@@ -20,6 +21,7 @@ from tripleshard.operators.routing import (
     copies,
     lowest_partitions,
     partition_sizes,
+    sizes_less,
     with_overflow,
 )
 from tripleshard.sources.layout import PLACED_SCHEMA, Layout
@@ -28,17 +30,18 @@ from tripleshard.sources.text_tables import read_pairs, write_pairs
 
 logger = logging.getLogger(__name__)
 
-# The tables that can stand beside the partitions. The sizes are text, and all others Parquet.
+# The tables that can stand beside the partitions. ``partition_sizes`` is text, and all others are Parquet.
 _TABLES = {
     "class_index": "cls string, partition_id bigint",
     "node_index": "uri string, cls string",
     "partition_sizes": "partition_id bigint, n_triples bigint",
+    "unstored_sizes": "partition_id bigint, n_triples bigint",
     "centroids": "partition_id bigint, centroid string, importance double",
     "fragments": "partition_id bigint, src string, p string, dst string",
     "moves": f"action string, {PLACED_SCHEMA}",
 }
 
-# Up to so many partitions are counted while they are written, each by an aggregate of its own.
+# Up to so many partitions are counted while they are written, each by aggregates of its own.
 _MOST_COUNTERS = 256
 
 
@@ -46,9 +49,9 @@ _MOST_COUNTERS = 256
 class PartitionStore:
     """The folder ``path``, with ``partitions``, the tables that describe them, and a manifest.
 
-    ``partition_sizes`` counts also the triples whose predicate is too long to store. A ``lossless``
-    store keeps predicates of any length, and unplaced triples in an overflow partition. Give a store that
-    will be edited enough ``buckets`` to keep each folder small, since a removal rewrites its folder.
+    ``partition_sizes`` counts also the triples whose predicate is too long to store, and ``unstored_sizes`` only
+    those. A ``lossless`` store keeps predicates of any length, and unplaced triples in an overflow partition. Give a
+    store that will be edited enough ``buckets`` to keep each folder small, since a removal rewrites its folder.
     """
 
     spark: SparkSession
@@ -88,7 +91,7 @@ class PartitionStore:
                 *self._writers({"class_index": index, **tables}),
             )
             nodes = self.members(classes).selectExpr("s AS uri", "cls")
-            concurrently(self.spark, *self._writers({"partition_sizes": sizes, "node_index": nodes}))
+            concurrently(self.spark, *self._writers({**sizes, "node_index": nodes}))
             if self.lossless:
                 self._check_holds(router.graph.triples)
 
@@ -98,6 +101,12 @@ class PartitionStore:
         types = self.partitions.read(folders).where(is_type()).selectExpr("partition_id", "o AS cls", "s")
         return lookup(types, classes, ["partition_id", "cls"], "semi")
 
+    def unstored_sizes(self) -> DataFrame:
+        """The share of each partition's size that the layout leaves out. A store without that table is counted."""
+        if files.exists(self.spark, f"{self.path}/unstored_sizes"):
+            return self.read_table("unstored_sizes")
+        return sizes_less(self.read_table("partition_sizes"), partition_sizes(self.partitions.read()))
+
     def update(self, moves: Measured, tables: dict[str, DataFrame], **properties: Any) -> None:
         """Apply moves to the partitions and replace some of the tables.
 
@@ -142,21 +151,31 @@ class PartitionStore:
     def _writers(self, tables: dict[str, DataFrame]) -> list[partial]:
         return [partial(self.write_table, name, table) for name, table in tables.items()]
 
-    def _write_partitions(self, router: Router) -> DataFrame:
-        """Write the placed triples and return their sizes. For very many partitions the routes are stored first."""
+    def _write_partitions(self, router: Router) -> dict[str, DataFrame]:
+        """Write the placed triples and return both tables of sizes. For very many partitions the routes are stored."""
         named = router.class_index.df.select("partition_id").distinct().take(_MOST_COUNTERS + 1)
         routed = with_overflow(router.triples()) if self.lossless else router.triples()
+        counted = {"partition_sizes": F.lit(True), "unstored_sizes": ~self.partitions.takes()}
         if len(named) > _MOST_COUNTERS:
             stored = spill(routed)
             self.partitions.write(stored.df)
-            sizes = materialize(partition_sizes(copies(stored.df)))
+            placed = copies(stored.df)
+            sizes = {name: materialize(partition_sizes(placed.where(kept))).df for name, kept in counted.items()}
             stored.release()
-            return sizes.df
+            return sizes
         ids = sorted({OVERFLOW_PARTITION, *(row.partition_id for row in named)})
-        counters = {str(partition): F.count_if(F.col("partition_id") == partition) for partition in ids}
+        counters = {
+            f"{name}_{partition}": F.count_if((F.col("partition_id") == partition) & kept)
+            for name, kept in counted.items()
+            for partition in ids
+        }
         counts = self.partitions.write(routed, **counters)
-        sizes = pa.table({"partition_id": ids, "n_triples": [counts[name] for name in counters]})
-        return self.spark.createDataFrame(sizes).where("n_triples > 0").coalesce(1)
+
+        def table(name: str) -> DataFrame:
+            sizes = pa.table({"partition_id": ids, "n_triples": [counts[f"{name}_{partition}"] for partition in ids]})
+            return self.spark.createDataFrame(sizes).where("n_triples > 0").coalesce(1)
+
+        return {name: table(name) for name in counted}
 
     def _check_holds(self, triples: DataFrame) -> None:
         """Fail unless the files hold exactly these triples. Only 128-bit digests are shuffled."""
