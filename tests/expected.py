@@ -129,6 +129,9 @@ class Expected:
     def export_partitions(self):
         return [(*row, brute.export_fault(*row[1:])) for row in self.placed]
 
+    def turtle_io(self):
+        return [(*row, brute.export_fault(*row)) for row in complete(self.table("instance_triples"))]
+
     def partition_given_plan(self):
         index = self.plans.get("proposed", {})
         placed = self.graph.place(index)

@@ -55,6 +55,16 @@ def test_validate(spark, run, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/checked/triples"), CHAIN)
 
 
+def test_turtle_is_validated_and_refused_while_it_has_a_fault(spark, run, tmp_path):
+    assert "|stray_text|1|" in run("validate --instances ~/instances.nt --format turtle --output ~/checked")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/checked/triples"), CHAIN)
+    profile = "profile --instances ~/instances.nt --schema ~/schema.nt --format turtle --output ~/out"
+    with pytest.raises(ValueError, match=f"stray_text at .*instances.nt:{len(CHAIN) + 1}"):
+        run(profile)
+    (tmp_path / "instances.nt").write_text(as_lines(CHAIN))
+    assert f"|{iri('B')}|5|5|0.5|1.75|" in run(profile)
+
+
 def test_profile(run):
     assert f"|{iri('B')}|5|5|0.5|1.75|" in run("profile --instances ~/instances.nt --schema ~/schema.nt --output ~/out")
 

@@ -19,6 +19,7 @@ from tripleshard.session import submitted_session
 from tripleshard.sources.dump import INSTANCE_FORMATS, Dump
 from tripleshard.sources.ntriples import export_ntriples, numbered_lines, validate_lines
 from tripleshard.sources.store import PartitionStore
+from tripleshard.sources.turtle import validate_turtle
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,15 +30,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command(submitted_session(), **options)
 
 
-def validate(spark: SparkSession, instance_path: str, output: str) -> None:
-    """Store the triples of sound lines, and quarantine the lines that loading would drop or misread."""
+def validate(spark: SparkSession, instance_path: str, instance_format: str, output: str) -> None:
+    """Store the triples of sound lines or statements, and quarantine what loading would drop, misread or refuse."""
+    check = validate_turtle if instance_format == "turtle" else validate_lines
     with numbered_lines(spark, instance_path) as lines:
-        validate_lines(lines, f"{output}/triples", f"{output}/quarantine").groupBy("reason").count().show()
+        check(lines, f"{output}/triples", f"{output}/quarantine").groupBy("reason").count().show()
 
 
-def profile(spark: SparkSession, instance_path: str, schema_path: str | None, output: str) -> None:
+def profile(spark: SparkSession, instance_path: str, output: str, **options: Any) -> None:
     """Store class metrics and link statistics, and show the most important classes."""
-    metrics = profile_dump(Dump(spark, instance_path, schema_path), output)
+    metrics = profile_dump(Dump(spark, instance_path, **options), output)
     metrics.orderBy("importance", ascending=False).show(truncate=False)
 
 
@@ -94,11 +96,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add = options_of(validate)
     add("--instances", **instances)
+    add("--format", **instance_format | {"choices": ("text", "turtle")})
     add("--output", required=True, help="new folder for the triples and the quarantine")
 
     add = options_of(profile)
     add("--instances", **instances)
     add("--schema", **schema)
+    add("--format", **instance_format)
     add("--output", required=True, help="folder for the profile")
 
     add = options_of(partition)

@@ -34,7 +34,7 @@ class PartitionJob:
     capacity, exclude: in balanced mode, the bound in class instances and the classes never assigned.
     centroid_contains: text that a class must contain to become a centroid.
     profile_path: where to keep the profile, so that runs with another mode or k can share it.
-    instance_format: ``parquet`` for a table (s, p, o) in place of RDF text.
+    instance_format: ``parquet`` for a table (s, p, o) in place of RDF text, or ``turtle`` for Turtle files.
     fragments: a plan (partition_id, src, p, dst) in place of mode and k; the store is then ``<base>/<dataset>/given``.
     """
 

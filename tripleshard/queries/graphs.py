@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleshard.execution.scratch import scratch_path
+from tripleshard.execution.scratch import scratch_path, spill
 from tripleshard.functions.terms import RDF_TYPE
 from tripleshard.operators.instance_graph import label_kinds, normalize_triples
 from tripleshard.operators.property_graph import (
@@ -17,6 +17,7 @@ from tripleshard.queries.inputs import instance_graph, schema_graph, with_graph
 from tripleshard.sources.graph_tables import INSTANCE_GRAPH
 from tripleshard.sources.ntriples import validate_lines
 from tripleshard.sources.tables import read_table
+from tripleshard.sources.turtle import common_prefixes, export_turtle, read_turtle
 
 
 def ntriples_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -157,3 +158,15 @@ def instance_graph_io(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 SAVED_GRAPH_TRIPLES_SQL = f"{with_graph()} FROM links UNION ALL FROM types UNION ALL FROM literals"
+
+
+def turtle_io(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the graph as Turtle files, with prefixes and grouped by subject, and load them again.
+
+    Returns (s, p, o, reason): the triples as read back, whose reason is null, and those quarantined because a term
+    is not valid RDF. Together they are the graph's triples, repeats included.
+    """
+    triples, path = instance_graph(spark, data_dir).triples, output or scratch_path(spark, "turtle")
+    refused = export_turtle(triples, path, common_prefixes(triples))
+    with read_turtle(spark, path) as loaded:
+        return refused.unionByName(spill(loaded).df, allowMissingColumns=True)

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleshard.execution.joins import union_all
+from tripleshard.execution.scratch import materialize
 from tripleshard.operators.instance_graph import InstanceGraph, StagedGraph
 from tripleshard.sources.ntriples import read_ntriples, read_schema
+from tripleshard.sources.turtle import read_turtle
 
-INSTANCE_FORMATS = ("text", "parquet")
+INSTANCE_FORMATS = ("text", "parquet", "turtle")
 
 
 @dataclass(frozen=True)
 class Dump:
-    """Each path names a text file or a folder of them. The instances may also be a ``parquet`` table (s, p, o)."""
+    """Each path names a text file or a folder of them. The instances may also be a ``parquet`` table (s, p, o).
+
+    With the format ``turtle``, both the instances and the schema are read as Turtle, and must be free of faults.
+    """
 
     spark: SparkSession
     instance_path: str
@@ -25,9 +30,15 @@ class Dump:
         """The instances, parsed once if they are text."""
         if self.instance_format == "parquet":
             return InstanceGraph(self.spark.read.parquet(self.instance_path))
+        if self.instance_format == "turtle":
+            with read_turtle(self.spark, self.instance_path) as triples:
+                return StagedGraph(triples)
         return StagedGraph(read_ntriples(self.spark, self.instance_path))
 
     def schema(self) -> DataFrame | None:
+        if self.schema_path and self.instance_format == "turtle":
+            with read_turtle(self.spark, self.schema_path) as triples:
+                return materialize(triples).df
         return read_schema(self.spark, self.schema_path) if self.schema_path else None
 
     def fingerprint(self) -> str:
