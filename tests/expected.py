@@ -490,6 +490,30 @@ class Expected:
             yield from ((day, n, *(count[n] for count in counts)) for n in set().union(*self.index.values()))
             before = now
 
+    def schema_history(self):
+        """Derives the whole schema anew at every moment of the feed."""
+        feed, edits, before = self.table("triple_changes"), [], set(self.graph.link_kinds)
+        for moment in sorted({change[5] for change in feed}):
+            changes = [change for change in feed if change[5] <= moment]
+            now = set(Graph(brute.edited(self.table("instance_triples"), changes)).link_kinds)
+            edits += [(0, "add" if edge in now else "delete", *edge, moment, moment) for edge in now ^ before]
+            before = now
+        declared = set(self.table("schema_triples"))
+        return [(*row, row[:3] in declared) for row in brute.history(list(self.graph.link_kinds), edits)]
+
+    def peak_lookup_load(self):
+        asked = grouped(
+            (partition, moment)
+            for _, moment, uri in self.table("entity_lookups")
+            if uri in self.graph.linked
+            for partition in self.graph.homes(self.index, uri)
+        )
+        for partition, moments in asked.items():
+            load = {end: sum(end - timedelta(hours=1) < moment <= end for moment in moments) for end in set(moments)}
+            for day, ends in grouped((end.astimezone(UTC).date(), end) for end in load).items():
+                peak = max(sorted(ends), key=load.get)
+                yield day, partition, peak, load[peak]
+
     def class_degrees(self):
         """The sorted degrees of the entities of each class and direction."""
         members = grouped((cls, uri) for uri, _, cls in set(self.graph.types))

@@ -10,12 +10,19 @@ from tests.checking import check_result
 from tests.expected import Expected
 from tests.helpers import NO_BROADCAST, assert_same_rows, configured, table, work_done
 from tests.made_up_data import START, change, iri, link, odd_tables, typed, write_tables
+from tripleshard.operators.schema_evolution import schema_periods
 from tripleshard.queries import history
 from tripleshard.sources.history import TripleHistory
 from tripleshard.sources.tables import CHANGE_SCHEMA
 
 DAY = 24 * 60
-QUERIES = [history.triple_history, history.route_lookups_as_of, history.partition_growth]
+QUERIES = [
+    history.triple_history,
+    history.route_lookups_as_of,
+    history.partition_growth,
+    history.schema_history,
+    history.peak_lookup_load,
+]
 
 
 def minutes(n):
@@ -59,6 +66,19 @@ def test_growth_on_the_sample(spark, data_root):
     check_result("partition_growth", history.partition_growth(spark, folder), Expected(folder))
 
 
+def test_a_schema_edge_needs_its_link_and_both_classes_at_once(spark):
+    predicate, flickers = link(0, "hub")[1], [(10 * n, 10 * n + 5) for n in range(60)]
+    rows = [(*triple, None, None) for n in range(200) for triple in (typed(n, "A"), link(n, "hub"))]
+    rows += [(*typed("hub", "B"), *period) for period in flickers]
+    # These three overlap in pairs with the link, but the two classes only touch.
+    rows += [(*link("x", "y"), None, None), (*typed("x", "C"), None, 5), (*typed("y", "D"), 5, None)]
+    # One link takes over just when the other ends.
+    rows += [(*typed(n, "E"), None, None) for n in "uv"] + [(*link("u", "v"), 1, 4), (*link("v", "u"), 4, None)]
+    expected = [(iri("A"), predicate, iri("B"), n, *period) for n, period in enumerate(flickers, start=1)]
+    periods = table(spark, rows, "s string, p string, o string, valid_from int, valid_to int")
+    assert_same_rows(schema_periods(periods), [*expected, (iri("E"), predicate, iri("E"), 1, 1, None)])
+
+
 def test_past_graphs_and_their_differences(spark, tmp_path):
     rng, triples = random.Random(8), [link(n, n + 1) for n in range(2000)]
     edits = [*triples[:10], *(link("new", n) for n in range(10))]

@@ -55,6 +55,8 @@ SQL = {
     upkeep.plan_migration: upkeep.MIGRATION_MOVES_SQL,
     history.triple_history: history.PRESENCE_PERIODS_SQL,
     history.route_lookups_as_of: history.HOMES_WHEN_ASKED_SQL,
+    history.schema_history: history.SCHEMA_PERIODS_SQL,
+    history.peak_lookup_load: history.BUSIEST_HOURS_SQL,
 }
 
 

@@ -1,17 +1,24 @@
-"""What the graph and its partitions were at any time of the change feed."""
+"""What the graph, its schema and its partitions were at any time, and when the partitions were busiest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import concurrently
+from tripleshard.execution.joins import lookup
 from tripleshard.execution.scratch import materialize, scratch_path
-from tripleshard.functions.terms import RDF_TYPE
+from tripleshard.functions.terms import RDF_TYPE, TRIPLE
 from tripleshard.functions.times import utc_date
 from tripleshard.operators.changes import is_valid_change
+from tripleshard.operators.frames import peaks, trailing_totals
+from tripleshard.operators.routing import linked_homes
+from tripleshard.operators.schema_evolution import schema_periods
 from tripleshard.plans.time_travel import PlacementHistory
-from tripleshard.queries.inputs import COMPLETE_SQL, CURRENT_PLAN, plan_index, with_graph
+from tripleshard.queries.inputs import COMPLETE_SQL, CURRENT_PLAN, instance_graph, plan_index, schema_graph, with_graph
 from tripleshard.sources.history import TripleHistory
 from tripleshard.sources.tables import read_table
 
+_MICROS_PER_HOUR = 3_600_000_000
+
 
 def _history(spark: SparkSession, data_dir: str, output: str | None = None) -> TripleHistory:
     triples, changes = (read_table(spark, data_dir, name) for name in ("instance_triples", "triple_changes"))
@@ -98,3 +105,61 @@ def partition_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     changes = read_table(spark, data_dir, "triple_changes").where(is_valid_change())
     return _placement_history(spark, data_dir).growth(changes.select(utc_date("changed_at").alias("day")))
+
+
+def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the data supported each edge between two classes, to see the graph drift away from its declared schema.
+
+    Returns (s, p, o, version, valid_from, valid_to, declared) for each longest period in which some link with the
+    predicate p led from an entity of class s to one of class o, all three facts holding at once. Periods read as in
+    ``triple_history``, and ``declared`` says whether the schema has the edge.
+    """
+    edges = schema_periods(_history(spark, data_dir).periods())
+    declared = schema_graph(spark, data_dir).selectExpr("src AS s", "p", "dst AS o", "true AS declared")
+    return lookup(edges, declared, TRIPLE, "left").fillna(False, "declared")
+
+
+SCHEMA_PERIODS_SQL = f"""WITH periods AS (
+    SELECT s, p, o, coalesce(valid_from, '-infinity') AS since, coalesce(valid_to, 'infinity') AS till
+    FROM ({PRESENCE_PERIODS_SQL})),
+support AS (
+    SELECT src.o AS s, link.p, dst.o,
+        greatest(link.since, src.since, dst.since) AS since, least(link.till, src.till, dst.till) AS till
+    FROM periods link JOIN periods src ON src.s = link.s JOIN periods dst ON dst.s = link.o
+    WHERE src.p = '{RDF_TYPE}' AND dst.p = '{RDF_TYPE}' AND link.p <> '{RDF_TYPE}' AND NOT contains(link.o, '"')),
+steps AS (SELECT s, p, o, unnest([since, till]) AS moment, unnest([1, -1]) AS step FROM support WHERE since < till),
+points AS (
+    SELECT DISTINCT s, p, o, moment, sum(step) OVER (PARTITION BY s, p, o ORDER BY moment) > 0 AS present FROM steps),
+flips AS (SELECT * FROM points QUALIFY present <> lag(present, 1, false) OVER (PARTITION BY s, p, o ORDER BY moment))
+SELECT s, p, o, (sum(present::int) OVER in_time)::int AS version, nullif(moment, '-infinity') AS valid_from,
+    nullif(lead(moment) OVER in_time, 'infinity') AS valid_to, listed IS NOT NULL AS declared
+FROM flips LEFT JOIN (SELECT DISTINCT s, p, o, true AS listed FROM schema_triples) USING (s, p, o)
+WINDOW in_time AS (PARTITION BY s, p, o ORDER BY moment) QUALIFY present
+"""
+
+
+def peak_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's busiest sixty minutes of every day, since a server is sized for its peak and not its total.
+
+    Returns (day, partition_id, peak_at, n_lookups): the first request of that UTC day with the most requests in the
+    hour up to and including it. That hour may start on the day before. A request counts in every home that its entity
+    has under the current plan before any edit, provided that the entity has a link.
+    """
+    homes = linked_homes(instance_graph(spark, data_dir), plan_index(spark, data_dir))
+    requests = lookup(read_table(spark, data_dir, "entity_lookups").select("uri", "asked_at"), homes, "uri")
+    routed = requests.selectExpr("explode(homes) AS partition_id", "asked_at")
+    hourly = trailing_totals(routed, ["partition_id"], at="unix_micros(asked_at)", span=_MICROS_PER_HOUR)
+    hourly = hourly.withColumn("at", F.timestamp_micros("at")).withColumn("day", utc_date("at"))
+    return peaks(hourly, ["day", "partition_id"]).withColumnsRenamed({"at": "peak_at", "total": "n_lookups"})
+
+
+BUSIEST_HOURS_SQL = f"""{with_graph()},
+routed AS (
+    SELECT partition_id, epoch_us(asked_at) AS micros
+    FROM entity_lookups JOIN homes USING (uri) SEMI JOIN linked USING (uri) WHERE plan_name = '{CURRENT_PLAN}'),
+hourly AS (
+    SELECT partition_id, make_timestamp(micros) AS peak_at, count(*) OVER last_hour AS n_lookups FROM routed
+    WINDOW last_hour AS (PARTITION BY partition_id ORDER BY micros RANGE {_MICROS_PER_HOUR - 1} PRECEDING))
+SELECT peak_at::date AS day, * FROM hourly
+QUALIFY row_number() OVER (PARTITION BY day, partition_id ORDER BY n_lookups DESC, peak_at) = 1
+"""
