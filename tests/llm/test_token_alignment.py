@@ -113,6 +113,18 @@ def test_groups_and_link_counts_of_a_reopened_table(spark, pair, tmp_path, monke
     assert_same_rows(alignment.link_counts(), [(*link, n, n == most[link[1]]) for link, n in counts.items()])
 
 
+def test_links_name_the_tokens_and_group_of_every_byte(spark, pair, tmp_path):
+    def expected(text):
+        ids = aligned(text or "")[:2]
+        places = sorted(set(zip(*(owners(side.token_sizes[own]) for side, own in zip(pair, ids)))))
+        groups = accumulate((i != k and j != m for (i, j), (k, m) in pairwise(places)), initial=0)
+        return *ids, [i for i, _ in places], [j for _, j in places], list(groups)[: len(places)]
+
+    rows = [*ODD_DOCS, (1, "A piece▁mark is lost"), (2, "日本語 is 1234567 😀"), (3, prose(3)), (4, "")]
+    links = TokenAlignment.build(docs_table(spark, rows).coalesce(1), f"{tmp_path}/table", *pair).links()
+    assert_same_rows(links, [(doc_id, *expected(text)) for doc_id, text in rows])
+
+
 def test_the_sample(spark, data_root):
     folder = f"{data_root}/sf0.001"
     expected = brute_force(read_rows(folder, "documents", "doc_id", "text"))

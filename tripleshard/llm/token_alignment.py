@@ -37,6 +37,7 @@ _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parq
 
 _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 _SCORES = ["n_best", "count_sum"]
+_ARRAYS = ["a_ids", "b_ids", "a_positions", "b_positions", "link_groups"]
 
 # What follows an id in the written form of the groups: another id, the other side, another group, or the end.
 _MARKS = [",", "|", ";", ""]
@@ -92,6 +93,19 @@ class TokenAlignment:
 
         return self.table.mapInArrow(write_out, f"{self._id_schema}, groups string")
 
+    def links(self) -> DataFrame:
+        """(doc_id, a_ids, b_ids, a_positions, b_positions, link_groups): the alignment as arrays, for a trainer.
+
+        The last three have an element for each link, in the order of the text: the places of its two tokens in the
+        document's ids, and the number of its group, all from 0. Without tokens, every array is empty.
+        """
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for docs in _slices(batches):
+                yield pa.record_batch([docs.rows["doc_id"], *docs.arrays()], ["doc_id", *_ARRAYS])
+
+        return self.table.mapInArrow(unpack, ", ".join([self._id_schema, *(f"{name} array<int>" for name in _ARRAYS)]))
+
     def link_counts(self) -> DataFrame:
         """(a_id, b_id, n_links, is_best) for each linked pair. It is best if no pair of its B id has more links."""
 
@@ -206,6 +220,15 @@ class _Documents:
     def totals(self, per_link: np.ndarray) -> np.ndarray:
         return np.diff(offsets_of(per_link)[self.link_offsets])
 
+    def arrays(self) -> list[pa.ListArray]:
+        """The ids of either side, and for each link how many A tokens, B tokens and groups have ended before it."""
+        lists = [(self._a_offsets, self._a_ids), (self._b_offsets, self._b_ids)]
+        firsts = np.repeat(self.link_offsets[:-1], np.diff(self.link_offsets))
+        for ending in (A_ENDS, B_ENDS, BOTH_END):
+            ended = offsets_of(self._moves & ending == ending)
+            lists.append((self.link_offsets, ended[:-1] - ended[firsts]))
+        return [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for offsets, values in lists]
+
     def summary(self) -> dict:
         digests = [hashlib.sha256(text).hexdigest() if text else "" for text in as_list(self.written())]
         sizes = np.diff(self._a_offsets), np.diff(self._b_offsets), self.totals(self._moves == BOTH_END)
