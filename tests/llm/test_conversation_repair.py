@@ -11,7 +11,7 @@ from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, plain_rows, table
 from tests.llm.corpus import SCHEMAS, docs_table, prose, read_rows
 from tripleshard.llm import edit_lattice, queries
-from tripleshard.llm.conversation_repair import repair_conversations, repair_report
+from tripleshard.llm.conversation_repair import repair_conversations, repair_report, repaired_messages
 from tripleshard.llm.edit_lattice import CLOSING, FAULTS, cheapest_path, message_column
 
 MESSAGES = SCHEMAS["conversations"]
@@ -104,6 +104,20 @@ def test_odd_rows_are_repaired_alike_whole_and_in_parts(spark, either_join, part
     assert_same_rows(repair_report(repaired), brute_force(rows))
 
 
+@pytest.mark.parametrize("part_messages", [1024, 8], ids=["whole", "in_parts"])
+def test_repaired_messages_are_numbered_across_parts(spark, part_messages):
+    rows = [row for conv_id in (None, 1, 2) for row in spoilt_conversation(conv_id, 40)]
+    rows += [(3, 7, "user", "Alone?"), (4, 0, "user", None)]
+    repaired = repair_conversations(docs_table(spark, rows, MESSAGES), part_messages=part_messages)
+    found = grouped((row[0], row[1:]) for row in plain_rows(repaired_messages(repaired)))
+    assert sorted(found[3]) == [(0, "user", "Alone?", "K", 7), (1, "assistant", "", "I", None)]
+    for conv_id, *_, audit, digest in brute_force(rows):
+        messages = sorted(found[conv_id])
+        assert [(turn, edit) for turn, _, _, edit, _ in messages] == list(enumerate(audit.replace("D", "")))
+        lines = "\n".join(f"{role}:{text}" for _, role, text, *_ in messages)
+        assert hashlib.sha256(lines.encode()).hexdigest() == digest
+
+
 def test_no_row_holds_much_of_a_huge_conversation(spark):
     turns = spark.range(20_001).selectExpr("7 AS conv_id", "id AS turn", "'Turn ' || id || '.' AS text")
     turns = turns.selectExpr("*", "if(turn % 2 = 0, 'user', 'assistant') AS role")
@@ -117,4 +131,5 @@ def test_the_sample(spark, sample_dir):
 
 
 def test_an_empty_table(spark):
-    assert repair_report(repair_conversations(table(spark, [], MESSAGES))).collect() == []
+    repaired = repair_conversations(table(spark, [], MESSAGES))
+    assert repair_report(repaired).collect() == [] and repaired_messages(repaired).collect() == []

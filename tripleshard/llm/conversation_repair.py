@@ -100,6 +100,23 @@ def repair_conversations(
     return repaired.union(_repaired(parts.join(sized(states), ["conv", "part"]), whole=False))
 
 
+def repaired_messages(repaired: DataFrame) -> DataFrame:
+    """(conv_id, turn, role, text, edit, source_turn): repaired conversations as a table of messages again.
+
+    Turns count from 0 without gaps, across all parts, and ``source_turn`` is the one that a message had before. A
+    conversation that keeps no message has no row. Only the sizes of a long one's parts meet, never its texts.
+    """
+    rows = repaired.select(F.struct("conv_id").alias("conv"), "part", "whole", "messages")
+    whole, parts = rows.where("whole").withColumn("first_turn", F.lit(0).cast("bigint")), rows.where("NOT whole")
+    sizes = materialize(parts.selectExpr("conv", "part", "size(messages) AS n")).df
+    sizes = Ordering(["conv"], ["part"]).sliced_for(sizes).apply(sizes, so_far=running_total("n"))
+    parts = parts.join(sized(sizes.selectExpr("conv", "part", "so_far - n AS first_turn")), ["conv", "part"])
+    each = whole.unionByName(parts).selectExpr("conv.conv_id", "first_turn", "posexplode(messages) AS (nth, said)")
+    return each.selectExpr(
+        "conv_id", "first_turn + nth AS turn", "said.role", "said.text", "said.edit", "said.turn AS source_turn"
+    )
+
+
 def repair_report(repaired: DataFrame) -> DataFrame:
     """One row for each repaired conversation: conv_id, the ``COUNTS``, audit and repaired_sha256.
 
