@@ -1,5 +1,7 @@
+import hashlib
 import math
 import zlib
+from collections import Counter
 
 import pytest
 import zstandard
@@ -7,7 +9,7 @@ from pyspark.errors import PythonException
 
 from tests.helpers import assert_same_rows, plain_rows, table
 from tests.llm.corpus import DOCS, ODD_DOCS, docs_table, junk, prose, read_rows, write_tables
-from tripleshard.llm import queries
+from tripleshard.llm import quality, queries
 from tripleshard.llm.quality import CompressionClassifier, train_dictionary
 
 LABELS = "doc_id bigint, quality int"
@@ -66,6 +68,22 @@ def test_every_byte_of_every_text_reaches_the_trainer(monkeypatch):
     assert sorted(b"".join(given)) == sorted(b"\n".join(texts))
 
 
+def test_all_of_a_class_is_trained_on_but_no_task_holds_much_of_it(spark, tmp_path, monkeypatch):
+    def record(texts, _size):
+        name = hashlib.sha256(b"".join(texts)).hexdigest()
+        (tmp_path / name).write_bytes(b"".join(texts))
+        return f"\0{name}".encode()
+
+    monkeypatch.setattr(quality, "train_dictionary", record)
+    texts = [prose(number) for number in range(300)] + [prose(300, 30_000)]
+    labelled = table(spark, [(text, True) for text in texts], "text string, good boolean")
+    dictionaries = quality._build_dictionaries(labelled, 4096)
+    merged = (tmp_path / dictionaries.good[1:].decode()).read_text().split("\0")[1:]
+    shards = [(tmp_path / name).read_bytes() for name in merged]
+    assert Counter(b"".join(shards)) == Counter("".join(texts).encode())
+    assert max(map(len, shards)) < len(texts[-1]) / 2 and dictionaries.bad == b""
+
+
 @pytest.mark.parametrize("text", [b"a", b"\0" * 7, prose(1).encode()])
 def test_the_least_text_gives_a_trained_dictionary(text):
     assert zstandard.ZstdCompressionDict(train_dictionary([text], 64 << 10)).dict_id() > 0

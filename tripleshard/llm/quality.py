@@ -6,6 +6,7 @@ difference of the two sizes per byte of text is the evidence, and a logistic cur
 that the dictionaries have not seen, turns it into a probability.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleshard.execution.concurrency import concurrently
 from tripleshard.execution.scratch import materialize, spill
 from tripleshard.llm.batches import as_list
 from tripleshard.llm.documents import map_texts, stable_sample, text_of
@@ -26,6 +28,9 @@ _PASSAGE_BYTES = 256
 # The trainer picks several passages at a time. From much text, single ones would be too far from typical.
 _SEGMENT_BYTES = 1000
 
+# One training reads about so many times the size of its dictionary.
+_DICTIONARIES_PER_SHARD = 4
+
 # A text of this size counts half. The sizes of shorter ones are mostly noise, so their scores near the prior.
 _HALF_WEIGHT_BYTES = 64
 
@@ -77,7 +82,7 @@ class CompressionClassifier:
 
         Null ids, other labels and ids with conflicting labels are ignored. Half the texts, chosen by their
         hash so that copies stay together, give the dictionaries, and the other half the calibration. All are
-        used whole, so ``sample_rows`` is the only bound: one task holds a class's share of those texts, and the
+        used whole, so ``sample_rows`` is the only bound: tasks train on shards of a fixed size, and the
         application itself receives only the dictionaries and four numbers per row. A failed training is an error.
         Without labels every score is 0.5; with labels of one class, scores lean to that class.
         """
@@ -115,14 +120,32 @@ def _labelled_texts(
 
 
 def _build_dictionaries(labelled: DataFrame, size: int) -> Dictionaries:
-    """One task trains each. A class without text has an empty one."""
+    """Long texts are cut into pieces of a dictionary's size, so that they are spread over tasks as well."""
+    texts = labelled.where("text != ''").select("good", F.col("text").cast("binary"))
+    cut = f"transform(sequence(1, length(text), {size}), start -> substring(text, start, {size}))"
+    good, bad = (texts.where(side).selectExpr(f"explode({cut}) AS text").distinct() for side in ("good", "NOT good"))
+    return Dictionaries(*concurrently(texts.sparkSession, lambda: _distil(good, size), lambda: _distil(bad, size)))
 
-    def train(rows: pa.Table) -> pa.Table:
-        return pa.table({"good": rows["good"][:1], "dictionary": [train_dictionary(rows["text"].to_pylist(), size)]})
 
-    texts = labelled.where("text != ''").select("good", F.col("text").cast("binary"))
-    trained = dict(texts.groupBy("good").applyInArrow(train, "good boolean, dictionary binary").collect())
-    return Dictionaries(*(bytes(trained.get(good, b"")) for good in (True, False)))
+def _distil(pieces: DataFrame, size: int) -> bytes:
+    """One dictionary from any amount of text, or an empty one from none.
+
+    The trainer works in one process. So each shard of the text gives a dictionary, and those are the text of the next
+    level, until one is left.
+    """
+
+    def train(shard: pa.Table) -> pa.Table:
+        return pa.table({"text": [train_dictionary(shard["text"].to_pylist(), size)]})
+
+    n_bytes = F.sum(F.length("text"))
+    level = materialize(pieces, n_bytes=n_bytes)
+    while level.rows:
+        n_shards = math.ceil(level.observed["n_bytes"] / (_DICTIONARIES_PER_SHARD * size))
+        shards = level.df.withColumn("shard", F.pmod(F.hash("text"), F.lit(n_shards))).groupBy("shard")
+        level = materialize(shards.applyInArrow(train, "text binary"), n_bytes=n_bytes)
+        if level.rows == 1:
+            return bytes(level.df.first().text)
+    return b""
 
 
 def train_dictionary(texts: list[bytes], size: int) -> bytes:
