@@ -30,7 +30,7 @@ ROWS = [
 
 def base_spans(text):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -94,6 +94,12 @@ def test_known_shapes_in_sample_and_odd_rows(spark, sample_dir, tmp_path):
     assert not any(row[6] for row in found if not sum(row[1:4]))
 
 
+def test_an_assignment_spans_its_name_and_only_its_value_must_be_long(spark, tmp_path):
+    rows = [(1, f"\U0001f600 Token = '{'a' * 32}' password=1234567")]
+    found, spans = queries.secret_spans(spark, write_tables(tmp_path, documents=rows)), "assign:2:43,hex:11:43"
+    assert_same_rows(found, [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)])
+
+
 @pytest.mark.parametrize(
     "encoding, length", [("hex", 24), ("base32", 32), ("base62", 20), ("base64", 44), ("base64url", 200)]
 )

@@ -117,7 +117,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets: (doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_random).
 
     ``spans`` lists all of them as kind:start:end, and ``base_sha256`` digests those of the known shapes. The span of
-    an assignment is its value alone, without the name before it.
+    an assignment is the whole match, from its name to the end of its value.
     """
 
     def count(kind: str) -> Column:

@@ -20,7 +20,7 @@ from tripleshard.llm.randomness import battery, combined, inferred_encoding
 
 
 class Shape(NamedTuple):
-    """A pattern whose ``group`` is a secret if it has ``least_length`` characters or more."""
+    """A pattern whose whole match is reported if its ``group`` has ``least_length`` characters or more."""
 
     kind: str
     pattern: str
