@@ -99,6 +99,15 @@ def test_the_links_of_a_hub_wait_on_all_tasks_until_its_class_comes(spark, tmp_p
     assert_same_rows(job.read(), [(1, *triple) for triple in [*links, typed("hub", "B")]])
 
 
+def test_a_home_is_stored_once_however_many_triples_an_ordinary_entity_has(spark, tmp_path):
+    job = placement(spark, tmp_path)
+    triples = [typed(n, "A") for n in range(50)] + [link(n, other) for n in range(50) for other in range(20)]
+    feed(job, tmp_path, triples)
+    homes = spark.read.format("statestore").options(operatorId=1, joinSide="right").load(f"{job.path}/progress")
+    assert homes.count() == 50
+    assert_same_rows(job.read(), brute.Graph(triples).place(INDEX))
+
+
 def test_old_windows_leave_the_state_and_a_late_request_still_joins_their_sessions(spark, tmp_path):
     def at(minute):
         return START + timedelta(minutes=minute)
