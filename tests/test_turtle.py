@@ -8,7 +8,7 @@ from urllib.parse import urljoin
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_BROADCAST, assert_same_rows, configured, leaving_no_scratch, plain_rows, table
+from tests.helpers import NO_BROADCAST, assert_same_rows, configured, leaving_no_scratch, plain_rows, table, work_done
 from tripleshard.execution.scans import entry_states
 from tripleshard.functions.terms import RDF_TYPE
 from tripleshard.functions.turtle import RDF, XSD, resolve
@@ -162,6 +162,34 @@ def test_a_faulty_statement_is_reported_and_spares_the_others(spark):
     assert_same_rows(faults, expected)
 
 
+def test_statements_with_a_triple_on_each_line_are_shuffled_once_by_line(spark):
+    text = "@prefix : <http://e/> .\n" + "".join(f':s{n} a :C ;\n :p "{n}" ,\n :o{n} .\n' for n in range(1000))
+    with work_done(spark) as work:
+        triples, faults = parsed(spark, dump=text)
+    assert len(set(triples)) == 3000 and ("<http://e/s7>", "<http://e/p>", "<http://e/o7>") in triples and not faults
+    assert work["rows_shuffled"] < 3300
+
+
+def test_plain_statements_mean_what_the_full_grammar_makes_of_them(spark, monkeypatch):
+    chance, lines = random.Random(3), ["@prefix : <http://e/> ."]
+    names = [":a", ":b", "<http://e/c>", "<relative>", "late:d"]
+    objects = [*names, *LITERALS, "_:x", '"x"@en', '"x" @en', '"1"^^late:t', r'"\q"', "[ :p :o ]", "a", "?", ""]
+    for n in range(400):
+        lead = f"{chance.choice([*names, '_:x', '1'])} {chance.choice([*names, 'a'])}"
+        for end in [*chance.choices(";,", k=chance.randrange(4)), chance.choice([*"." * 12, ";", ""])]:
+            lines.append(f"{lead} {chance.choice(objects)} {end} # note")
+            lead = chance.choice([*names, "a", "_:x"]) if end == ";" else ""
+        if n % 150 == 149:
+            lines.append(f". @prefix late: <http://late/{n}/> . @base <http://base/{n}/> .")
+    results = []
+    for block_lines in (64, 1):
+        monkeypatch.setattr("tripleshard.sources.turtle_lines._BLOCK_LINES", block_lines)
+        results.append(parsed(spark, mixed="\n".join(lines)))
+    for by_lines, by_tokens in zip(*results):
+        assert len(by_tokens) > 100
+        assert_same_rows(by_lines, by_tokens)
+
+
 def test_no_lines_give_nothing(spark):
     assert parsed(spark) == ([], [])
 

@@ -125,10 +125,12 @@ def as_term(token: Column, kind: Column, iri: Column) -> Column:
         .otherwise("integer")
     )
     suffix = F.coalesce(F.concat(F.lit("^^"), iri), _literal_part(token, 2))
+    is_final = token.rlike(rf'\A"[^"\\\n]*+"(?:{_LANGUAGE})?\z')
     return (
         F.when(kind == "iri", iri)
         .when(kind == "a", RDF_TYPE)
         .when(kind == "blank", F.concat(F.lit("<"), token, F.lit(">")))
+        .when(is_final, token)
         .when((kind == "literal") & _is_string(token), F.concat(_double_quoted(_literal_part(token, 1)), suffix))
         .when(kind == "literal", F.concat(F.lit('"'), token, F.lit(f'"^^<{XSD}'), datatype, F.lit(">")))
     )

@@ -63,11 +63,12 @@ def parse_turtle(lines: DataFrame) -> Iterator[Parsed]:
     """
     lines = lines.selectExpr("file_name", "bigint(line_no) AS line_no", "coalesce(line, '') AS line")
     with Stages() as stages:
-        tokens = _with_roles(_by_level(tokenize(lines, stages)), stages)
+        tokens, plain = tokenize(lines, stages)
+        tokens = _with_roles(_by_level(tokens), stages)
         found = tokens.select(*STATEMENT, *PLACE, "token", _fault().alias("reason"), _stated().alias("stated"))
         fault = f"nvl2(reason, struct({', '.join(PLACE)}, reason, token), NULL) AS fault"
         found = found.selectExpr(*STATEMENT, fault, "inline_outer(stated)").where("fault IS NOT NULL OR p IS NOT NULL")
-        found = spill(found)
+        found = spill(found if plain is None else found.unionByName(plain))
     try:
         faults = materialize(found.df.where("fault IS NOT NULL").groupBy(STATEMENT).agg(F.min("fault").alias("fault")))
         sound = lookup(found.df, faults.select(*STATEMENT), STATEMENT, "anti") if faults.rows else found.df

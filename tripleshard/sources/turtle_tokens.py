@@ -5,6 +5,7 @@ statements, and the declarations. Each is carried by a scan, a sliced window or
 """
 
 from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tripleshard.execution.scans import entry_states
 from tripleshard.execution.scratch import Measured, materialize, spill
 from tripleshard.execution.windows import Ordering, Running, following, previous, running_total
 from tripleshard.functions import turtle
+from tripleshard.functions.terms import TRIPLE
+from tripleshard.sources.turtle_lines import split_lines
 
 STATEMENT = ["file_name", "statement"]
 PLACE = ["line_no", "position"]
@@ -39,17 +42,41 @@ class Stages(ExitStack):
         return ordering.apply(rows if ordering.cuts is None else self.stored(rows).df, **functions)
 
 
-def tokenize(lines: DataFrame, stages: Stages) -> DataFrame:
+class Tokenized(NamedTuple):
+    tokens: DataFrame
     """(file_name, statement, line_no, position, token, kind, depth, next, iri, fault) for the tokens of statements.
 
     ``depth`` counts the brackets open after the token, and ``next`` has the kind and place of the token after it.
     Of a directive, only the tokens with a ``fault`` are left.
     """
-    tokens = _numbered_tokens(_with_whole_strings(lines, stages), stages)
+    plain: DataFrame | None
+    """(file_name, statement, fault, s, p, o) for any statements that need no parsing, and so have no ``tokens``."""
+
+
+def tokenize(lines: DataFrame, stages: Stages) -> Tokenized:
+    split = stages.stored(split_lines(_with_whole_strings(lines, stages)), n_plain=F.count("opened"))
+    tokens = _numbered_tokens(split.df, stages)
     tokens = stages.stored(_with_directives(tokens, stages)).df
     declarations = _declarations(tokens.where("declares IS NOT NULL AND fault IS NULL"), stages)
     tokens = _expanded(tokens.where("NOT in_directive OR fault IS NOT NULL"), declarations, stages)
-    return tokens.select(*_TOKEN, "iri", "fault")
+    plain = _plain_triples(split.df, declarations, stages) if split.observed["n_plain"] else None
+    return Tokenized(tokens.select(*_TOKEN, "iri", "fault"), plain)
+
+
+def _plain_triples(split: DataFrame, declarations: DataFrame, stages: Stages) -> DataFrame:
+    """Turn the tokens of plain statements into terms. These are numbered below zero, apart from all others."""
+    rows = split.where("opened IS NOT NULL")
+    rows = rows.selectExpr("file_name", "-1 - opened AS statement", "line_no", *TRIPLE)
+    kept = [*rows.columns, "first_fault"]
+    fault = F.expr(f"nvl2(fault, struct({', '.join(PLACE)}, fault AS reason, token), NULL)")
+    for position, name in enumerate(TRIPLE):
+        token = {"token": F.col(name), "kind": turtle.token_kind(F.col(name)), "position": F.lit(position)}
+        tokens = rows.withColumns(token).withColumn("fault", F.lit(None).cast("string"))
+        tokens = _expanded(tokens, declarations, stages)
+        term = turtle.as_term(F.col("token"), F.col("kind"), F.col("iri"))
+        first_fault = F.coalesce("first_fault", fault) if position else fault
+        rows = tokens.withColumns({name: term, "first_fault": first_fault}).select(kept)
+    return rows.selectExpr(*STATEMENT, "first_fault AS fault", *TRIPLE)
 
 
 def _with_whole_strings(lines: DataFrame, stages: Stages) -> DataFrame:
@@ -77,7 +104,7 @@ def _with_whole_strings(lines: DataFrame, stages: Stages) -> DataFrame:
 
 def _numbered_tokens(lines: DataFrame, stages: Stages) -> DataFrame:
     """A token's statement is the number of dots before it in its file."""
-    tokens = lines.select("file_name", "line_no", F.posexplode(turtle.split_tokens(F.col("line"))))
+    tokens = lines.select("file_name", "line_no", F.posexplode("tokens"))
     tokens = stages.stored(tokens.toDF("file_name", *PLACE, "token")).df
     counted = Ordering(["file_name"], PLACE).sliced_for(tokens).apply(tokens, dots=running_total("int(token = '.')"))
     return stages.stored(counted.selectExpr(*tokens.columns, "dots - int(token = '.') AS statement")).df
