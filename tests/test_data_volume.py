@@ -1,8 +1,9 @@
 """What the steps that see every triple hold, shuffle and write. All terms are made up for the tests."""
 
-from tests.helpers import assert_same_rows, configured, work_done
+from tests.helpers import assert_same_rows, configured, executed_plan, work_done
 from tripleshard.execution.joins import matching, without
 from tripleshard.execution.settings import BROADCAST_BYTES
+from tripleshard.plans import audit
 
 # Too little to broadcast 2,000 keys or their hashes, but enough for a Bloom filter of them.
 TIGHT = {BROADCAST_BYTES.key: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -16,3 +17,19 @@ def test_keys_too_many_for_a_broadcast_still_spare_the_table_a_shuffle(spark):
             found = split(rows, keys).toArrow()
         assert_same_rows(found, rows.where(kept))
         assert work["rows_shuffled"] < 10_000
+
+
+def many_triples(spark):
+    """40,000 distinct links, with each subject's ten far apart."""
+    return spark.range(40_000).selectExpr("'<s' || id % 4000 || '>' AS s", "'<p>' AS p", "'<o' || id || '>' AS o")
+
+
+def before_first_shuffle(rows):
+    return executed_plan(rows).rpartition("Exchange")[2]
+
+
+def test_an_audit_holds_no_digests_before_it_shuffles_them(spark):
+    triples = many_triples(spark)
+    compared = audit._compare_rows(triples, triples.where("s != '<s0>'"), triples.columns, [])
+    assert "Aggregate" not in before_first_shuffle(compared)
+    assert_same_rows(compared, [(40_000, 39_990, 10, 0)])

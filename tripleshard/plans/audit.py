@@ -41,7 +41,8 @@ def _compare_rows(expected: DataFrame, found: DataFrame, terms: list[str], group
     """Compare two tables as bags of rows. Only 128-bit digests of their terms are shuffled."""
     sides = {"expected": expected, "found": found}
     counts = (rows.select(*groups, *digest(*terms), F.lit(1).alias(side)) for side, rows in sides.items())
-    return _compare_counts(union_all(*counts), ["low", "high"], groups)
+    # Equal rows come from different tasks, so counting before the shuffle would only hold and spill them all.
+    return _compare_counts(union_all(*counts).repartition("low"), ["low", "high"], groups)
 
 
 def _compare_counts(counts: DataFrame, keys: list[str], groups: list[str]) -> DataFrame:
