@@ -87,6 +87,16 @@ def test_metrics_are_right_after_every_batch_of_a_shuffled_feed(spark, tmp_path)
         assert_same_rows(job.read(), metrics_of(brute.edited([], arrived)))
 
 
+def test_entities_are_tallied_in_buckets_and_not_one_by_one(spark, tmp_path):
+    job, changes = LiveClassMetrics(spark, f"{tmp_path}/job"), [change(1, "delete", link(0, 1), 0)]
+    job.seed(table(spark, chain(5000)))
+    feed(job, tmp_path, changes)
+    operators = spark.read.format("state-metadata").load(f"{job.path}/progress")
+    tallying = operators.where("operatorName = 'applyInPandasWithState'").first().operatorId
+    assert spark.read.format("statestore").option("operatorId", tallying).load(f"{job.path}/progress").count() <= 1024
+    assert_same_rows(job.read(), [(iri("A"), 5000, 4999)])
+
+
 def test_the_links_of_a_hub_wait_on_all_tasks_until_its_class_comes(spark, tmp_path):
     job, links = placement(spark, tmp_path), [link(n, "hub") for n in range(20_000)]
     feed(job, tmp_path, links)
