@@ -1,8 +1,12 @@
 """What the steps that see every triple hold, shuffle and write. All terms are made up for the tests."""
 
-from tests.helpers import assert_same_rows, configured, executed_plan, work_done
+from pyspark.sql import functions as F
+
+from tests.helpers import assert_same_rows, configured, executed_plan, plain_rows, work_done
+from tripleshard.execution import joins
 from tripleshard.execution.joins import matching, without
-from tripleshard.execution.settings import BROADCAST_BYTES
+from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, MIB, TASK_BYTES
+from tripleshard.operators.changes import presence_periods
 from tripleshard.plans import audit
 
 # Too little to broadcast 2,000 keys or their hashes, but enough for a Bloom filter of them.
@@ -33,3 +37,22 @@ def test_an_audit_holds_no_digests_before_it_shuffles_them(spark):
     compared = audit._compare_rows(triples, triples.where("s != '<s0>'"), triples.columns, [])
     assert "Aggregate" not in before_first_shuffle(compared)
     assert_same_rows(compared, [(40_000, 39_990, 10, 0)])
+
+
+def deletes_of(triples):
+    return triples.selectExpr("*", "'delete' AS op", "timestamp_seconds(0) AS changed_at", "xxhash64(o) AS change_id")
+
+
+def test_a_history_shuffles_the_starting_triples_once(spark):
+    triples = many_triples(spark)
+    with configured(spark, TIGHT), work_done(spark) as work:
+        periods = presence_periods(triples, deletes_of(triples.where("o RLIKE '[05]0>'"))).toArrow()
+    assert (len(periods), periods["valid_to"].null_count) == (40_000, 40_000 - 799)
+    assert work["rows_shuffled"] < 55_000
+
+
+def test_a_hot_subject_is_spread_and_its_copies_still_meet(spark):
+    rows = spark.range(60_000).selectExpr("'<hub>' AS s", "lpad(least(id, 30000), 100) AS o")
+    with configured(spark, {HOT_KEY_ROWS.key: 1000, TASK_BYTES.key: MIB}):
+        tasks = plain_rows(joins.distinct_by(rows, "s").groupBy(F.spark_partition_id()).count())
+    assert sum(n for _, n in tasks) == 30_001 and max(n for _, n in tasks) < 12_000
