@@ -1,5 +1,8 @@
 """What the steps that see every triple hold, shuffle and write. All terms are made up for the tests."""
 
+from itertools import groupby
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, configured, executed_plan, plain_rows, work_done
@@ -8,6 +11,7 @@ from tripleshard.execution.joins import matching, without
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, MIB, TASK_BYTES
 from tripleshard.operators.changes import presence_periods
 from tripleshard.plans import audit
+from tripleshard.sources.layout import Layout
 
 # Too little to broadcast 2,000 keys or their hashes, but enough for a Bloom filter of them.
 TIGHT = {BROADCAST_BYTES.key: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -56,3 +60,17 @@ def test_a_hot_subject_is_spread_and_its_copies_still_meet(spark):
     with configured(spark, {HOT_KEY_ROWS.key: 1000, TASK_BYTES.key: MIB}):
         tasks = plain_rows(joins.distinct_by(rows, "s").groupBy(F.spark_partition_id()).count())
     assert sum(n for _, n in tasks) == 30_001 and max(n for _, n in tasks) < 12_000
+
+
+def runs_of_subjects(folder):
+    """How many stretches of one subject the Parquet files of a folder hold."""
+    subjects = (pq.ParquetFile(file).read()["s"].to_pylist() for file in folder.rglob("*.parquet"))
+    return sum(1 for in_file in subjects for _ in groupby(in_file))
+
+
+def test_a_store_is_compact_and_keeps_a_subjects_rows_together(spark, tmp_path):
+    layout = Layout(spark, str(tmp_path), by_predicate=False, buckets=2)
+    layout.write(many_triples(spark).withColumn("partition_id", F.lit(0)))
+    assert runs_of_subjects(tmp_path) == 4000 and layout.read().count() == 40_000
+    for file in tmp_path.rglob("*.parquet"):
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
