@@ -1,15 +1,20 @@
 """What the steps that see every triple hold, shuffle and write. All terms are made up for the tests."""
 
 from itertools import groupby
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, configured, executed_plan, plain_rows, work_done
+from tests.helpers import assert_same_rows, configured, executed_plan, plain_rows, table, work_done
+from tests.made_up_data import iri, link, typed
 from tripleshard.execution import joins
 from tripleshard.execution.joins import matching, without
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, MIB, TASK_BYTES
+from tripleshard.operators import routing
 from tripleshard.operators.changes import presence_periods
+from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.plans import audit
 from tripleshard.sources.layout import Layout
 
@@ -74,3 +79,15 @@ def test_a_store_is_compact_and_keeps_a_subjects_rows_together(spark, tmp_path):
     assert runs_of_subjects(tmp_path) == 4000 and layout.read().count() == 40_000
     for file in tmp_path.rglob("*.parquet"):
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize(("n_partitions", "by_lists"), [(130, False), (600, True)])
+def test_homes_are_gathered_without_sorting_the_triples(spark, monkeypatch, n_partitions, by_lists):
+    ids = [1000 * n - 5 for n in range(n_partitions)]
+    index = [*((iri("A"), n) for n in ids[::2]), *((iri("B"), n) for n in ids[1::2]), (iri("C"), None)]
+    triples = [typed("x", "A"), typed("x", "B"), typed("y", "B"), typed("z", "C"), link("x", "y"), link("z", "w")]
+    monkeypatch.setattr(routing, "materialize", Mock(wraps=routing.materialize))
+    graph = InstanceGraph(table(spark, triples))
+    homes = routing.linked_homes(graph, table(spark, index, "cls string, partition_id bigint"))
+    assert_same_rows(homes.df, [(iri("x"), ids), (iri("y"), ids[1::2])])
+    assert ("collect_set" in executed_plan(routing.materialize.call_args.args[0])) == by_lists

@@ -23,6 +23,9 @@ OVERFLOW_PARTITION = -1
 # What this gathers for an entity is bounded by the index, however many rows the entity has.
 _ALL_HOMES = "sort_array(array_distinct(flatten(collect_set(homes)))) AS homes"
 
+# Up to so many partitions, an entity's homes are gathered as bits.
+_MOST_HOME_BITS = 512
+
 
 def class_homes(class_index: Measured) -> Measured:
     """(cls, homes): the index with one row per class."""
@@ -66,7 +69,7 @@ class Census:
         sums = [F.sum(name).alias(name) for name in ("n_links", "n_attributes", "pile")]
         if not class_index.broadcastable:
             facts = materialize(facts.groupBy("uri", "cls").agg(*sums)).df
-        entities = by_entity(lookup(facts, class_homes(class_index), "cls", "left")).agg(F.expr(_ALL_HOMES), *sums)
+        entities = _gathered(facts, class_index, sums)
         placed = "n_links > 0 AND size(homes) > 0"
         hot = f"greatest(n_links, n_attributes) >= {HOT_KEY_ROWS.of(graph.spark)}"
         counts = f"if({hot}, struct(n_links, n_attributes, pile), NULL) AS counts"
@@ -131,6 +134,26 @@ class Router:
         return routed.select(*TRIPLE, F.coalesce(partitions, F.array()).alias("partitions"))
 
 
+def _gathered(facts: DataFrame, class_index: Measured, aggregates: list[Column]) -> DataFrame:
+    """(uri, homes) with further aggregates, for every entity among the rows (uri, cls).
+
+    Bits can be combined in a hash table. To gather lists, Spark has to sort all the rows of each task.
+    """
+    named = class_index.df.select("partition_id").dropna().distinct()
+    ids = sorted(row.partition_id for row in named.take(_MOST_HOME_BITS + 1))
+    if not 0 < len(ids) <= _MOST_HOME_BITS:
+        return by_entity(lookup(facts, class_homes(class_index), "cls", "left")).agg(F.expr(_ALL_HOMES), *aggregates)
+
+    listed = F.array(*(F.lit(partition).cast(named.schema[0].dataType) for partition in ids))
+    words = [f"homes_{word}" for word in range((len(ids) + 63) // 64)]
+    numbered = class_index.df.withColumn("n", (F.array_position(listed, F.col("partition_id")) - 1).cast("int"))
+    bits = (F.expr(f"bit_or(if(n DIV 64 = {word}, shiftleft(1L, n), 0L)) AS {name}") for word, name in enumerate(words))
+    facts = lookup(facts, class_index.view(numbered.groupBy("cls").agg(*bits)), "cls", "left")
+    entities = facts.groupBy("uri").agg(F.array(*map(F.bit_or, words)).alias("words"), *aggregates)
+    homes = F.filter(listed, lambda _, n: F.getbit(F.get("words", F.shiftright(n, 6)), n % 64) == 1)
+    return entities.withColumn("homes", homes).drop("words")
+
+
 def _stated_class() -> Column:
     return F.when(is_type(), F.col("o")).alias("cls")
 
