@@ -16,6 +16,7 @@ from tripleshard.operators import routing
 from tripleshard.operators.changes import presence_periods
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.plans import audit
+from tripleshard.sources.history import TripleHistory
 from tripleshard.sources.layout import Layout
 
 # Too little to broadcast 2,000 keys or their hashes, but enough for a Bloom filter of them.
@@ -91,3 +92,9 @@ def test_homes_are_gathered_without_sorting_the_triples(spark, monkeypatch, n_pa
     homes = routing.linked_homes(graph, table(spark, index, "cls string, partition_id bigint"))
     assert_same_rows(homes.df, [(iri("x"), ids), (iri("y"), ids[1::2])])
     assert ("collect_set" in executed_plan(routing.materialize.call_args.args[0])) == by_lists
+
+
+def test_a_history_keeps_a_subjects_rows_together(spark, tmp_path):
+    triples = many_triples(spark)
+    history = TripleHistory.write(triples, deletes_of(triples.where("o = '<o7>'")), str(tmp_path))
+    assert runs_of_subjects(tmp_path) == 4001 and history.periods().count() == 40_000

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleshard.functions.terms import TRIPLE, TRIPLE_SCHEMA
+from tripleshard.functions.terms import TERM_CODEC, TRIPLE, TRIPLE_SCHEMA
 from tripleshard.operators.changes import presence_periods
 from tripleshard.operators.periods import holds_at
 from tripleshard.sources.manifest import read_manifest, writing
@@ -19,7 +19,7 @@ class TripleHistory:
     """A folder with one row for each triple and unbroken period of its presence.
 
     Most triples are never edited. They lie apart from the periods that start or end, so that a question about
-    what changed reads only the latter.
+    what changed reads only the latter. The rows of a subject lie side by side, and so combine before any shuffle.
     """
 
     spark: SparkSession
@@ -30,9 +30,10 @@ class TripleHistory:
         """Replace any history at ``path`` by that of some starting triples under a feed of changes."""
         periods = presence_periods(triples, changes)
         span = F.expr("if(coalesce(valid_from, valid_to) IS NULL, 'always', 'limited')")
+        by_subject = periods.withColumn("span", span).sortWithinPartitions("span", F.hash("s"))
         with writing(triples.sparkSession, path):
-            writer = periods.withColumn("span", span).write.option("partitionOverwriteMode", "static")
-            writer.parquet(f"{path}/periods", mode="overwrite", partitionBy="span")
+            writer = by_subject.write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{path}/periods", mode="overwrite", partitionBy="span", compression=TERM_CODEC)
         return cls(triples.sparkSession, path)
 
     def periods(self) -> DataFrame:
