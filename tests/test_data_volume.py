@@ -18,6 +18,7 @@ from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.plans import audit
 from tripleshard.sources.history import TripleHistory
 from tripleshard.sources.layout import Layout
+from tripleshard.sources.triple_table import TripleTable
 
 # Too little to broadcast 2,000 keys or their hashes, but enough for a Bloom filter of them.
 TIGHT = {BROADCAST_BYTES.key: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -98,3 +99,11 @@ def test_a_history_keeps_a_subjects_rows_together(spark, tmp_path):
     triples = many_triples(spark)
     history = TripleHistory.write(triples, deletes_of(triples.where("o = '<o7>'")), str(tmp_path))
     assert runs_of_subjects(tmp_path) == 4001 and history.periods().count() == 40_000
+
+
+def test_a_new_triple_table_gives_no_task_more_than_its_share(spark, tmp_path):
+    triples = many_triples(spark).withColumn("o", F.lpad("o", 250, "x"))
+    with configured(spark, {TASK_BYTES.key: MIB}):
+        TripleTable.create(triples.union(triples.where("s = '<s0>'")), str(tmp_path))
+    shares = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(shares) == 40_000 and 250 * max(shares) < MIB

@@ -1,10 +1,11 @@
 """A stored set of triples that takes a feed of adds and deletes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import without
+from tripleshard.execution.joins import distinct_by, without
 from tripleshard.execution.scratch import Measured, materialize
-from tripleshard.functions.terms import TRIPLE, TRIPLE_SCHEMA, none_null
+from tripleshard.functions.terms import TERM_CODEC, TRIPLE, TRIPLE_SCHEMA, none_null
 from tripleshard.operators.changes import DECISION_SCHEMA, deciding_changes, is_valid_change, latest
 from tripleshard.sources.batches import MergedTable, without_repeats
 from tripleshard.sources.tables import CHANGE_SCHEMA
@@ -23,11 +24,13 @@ class TripleTable:
 
     @classmethod
     def create(cls, triples: DataFrame, path: str) -> "TripleTable":
-        """Start a table with the distinct triples that have no null."""
+        """Start a table with the distinct triples that have no null, those of one subject side by side."""
         table = cls(triples.sparkSession, path)
         if table.decisions.n_batches:
             raise FileExistsError(f"{path} already holds an edited table")
-        triples.where(none_null(*TRIPLE)).select(TRIPLE).distinct().write.parquet(f"{path}/base", mode="overwrite")
+        distinct = distinct_by(triples.where(none_null(*TRIPLE)).select(TRIPLE), "s")
+        by_subject = distinct.sortWithinPartitions(F.hash("s"))
+        by_subject.write.parquet(f"{path}/base", mode="overwrite", compression=TERM_CODEC)
         return table
 
     def base(self) -> DataFrame:
