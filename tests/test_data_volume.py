@@ -107,3 +107,8 @@ def test_a_new_triple_table_gives_no_task_more_than_its_share(spark, tmp_path):
         TripleTable.create(triples.union(triples.where("s = '<s0>'")), str(tmp_path))
     shares = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert sum(shares) == 40_000 and 250 * max(shares) < MIB
+
+
+def test_a_triple_table_keeps_a_subjects_rows_together(spark, tmp_path):
+    TripleTable.create(many_triples(spark), str(tmp_path))
+    assert runs_of_subjects(tmp_path) == 4000
