@@ -15,6 +15,7 @@ from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, MIB, T
 from tripleshard.operators import routing
 from tripleshard.operators.changes import presence_periods
 from tripleshard.operators.instance_graph import InstanceGraph
+from tripleshard.operators.plan_advice import hashing_quality
 from tripleshard.plans import audit
 from tripleshard.sources.history import TripleHistory
 from tripleshard.sources.layout import Layout
@@ -112,3 +113,10 @@ def test_a_new_triple_table_gives_no_task_more_than_its_share(spark, tmp_path):
 def test_a_triple_table_keeps_a_subjects_rows_together(spark, tmp_path):
     TripleTable.create(many_triples(spark), str(tmp_path))
     assert runs_of_subjects(tmp_path) == 4000
+
+
+def test_the_hashing_baseline_holds_no_triples_before_it_shuffles_them(spark):
+    triples = many_triples(spark)
+    quality = hashing_quality(InstanceGraph(triples.union(triples)), [1])
+    assert "Aggregate" not in before_first_shuffle(quality)
+    assert_same_rows(quality, [(1, 40_000, 1.0, 40_000, 0)])

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import lookup, sized, union_all
+from tripleshard.execution.joins import distinct_by, lookup, sized, union_all
 from tripleshard.execution.scratch import materialize
 from tripleshard.functions.terms import is_link
 from tripleshard.operators.importance import check_k
@@ -61,7 +61,7 @@ def hashing_quality(graph: InstanceGraph, ks: Collection[int]) -> DataFrame:
     for k in ks:
         check_k(k)
     subject, other = (F.crc32(F.col(end).cast("binary")) for end in ("s", "o"))
-    hashed = graph.triples.distinct().select(subject.alias("own"), F.when(is_link(), other).alias("far"))
+    hashed = distinct_by(graph.triples, "s").select(subject.alias("own"), F.when(is_link(), other).alias("far"))
     partitions = hashed.withColumn("k", F.explode(F.lit(sorted(set(ks))))).groupBy("k", F.expr("own % k"))
     sizes = partitions.agg(
         F.expr("count(*) AS size"), F.expr("count(far) AS n_links"), F.expr("count_if(own % k != far % k) AS n_cut")
