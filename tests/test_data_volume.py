@@ -16,9 +16,10 @@ from tripleshard.operators import routing
 from tripleshard.operators.changes import presence_periods
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.plan_advice import hashing_quality
-from tripleshard.plans import audit
+from tripleshard.plans import audit, patterns
 from tripleshard.sources.history import TripleHistory
 from tripleshard.sources.layout import Layout
+from tripleshard.sources.store import PartitionStore
 from tripleshard.sources.triple_table import TripleTable
 
 # Too little to broadcast 2,000 keys or their hashes, but enough for a Bloom filter of them.
@@ -120,3 +121,18 @@ def test_the_hashing_baseline_holds_no_triples_before_it_shuffles_them(spark):
     quality = hashing_quality(InstanceGraph(triples.union(triples)), [1])
     assert "Aggregate" not in before_first_shuffle(quality)
     assert_same_rows(quality, [(1, 40_000, 1.0, 40_000, 0)])
+
+
+def test_chains_hold_no_stored_copies_before_they_shuffle_them(spark, tmp_path, monkeypatch):
+    store, plans = PartitionStore(spark, str(tmp_path)), []
+    index = table(spark, [(iri("A"), 0), (iri("A"), 1)], "cls string, partition_id bigint")
+    store.write(routing.Router(InstanceGraph(table(spark, [typed("a", "A"), link("a", "b", "p")])), index))
+
+    def spill_with_plan(rows, spill=patterns.spill):
+        plans.append(before_first_shuffle(rows))
+        return spill(rows)
+
+    monkeypatch.setattr(patterns, "spill", spill_with_plan)
+    chains = table(spark, [(1, iri("A"), [iri("p")])], "pattern_id bigint, cls string, predicates array<string>")
+    assert_same_rows(patterns.follow_chains(store, chains), [(1, iri("a"), 1, 1)])
+    assert plans and not any("Aggregate" in plan for plan in plans)

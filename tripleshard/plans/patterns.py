@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleshard.execution.concurrency import concurrently
-from tripleshard.execution.joins import HotKeys, lookup, sized
+from tripleshard.execution.joins import HotKeys, distinct_by, lookup, sized
 from tripleshard.execution.scratch import Measured, materialize, spill
 from tripleshard.functions.terms import RDF_TYPE, TRIPLE, folder_key, is_type
 from tripleshard.operators.routing import lowest_partitions
@@ -54,7 +54,7 @@ def follow_chains(store: PartitionStore, patterns: DataFrame) -> DataFrame:
 
     def stored_once() -> Measured:
         stored = store.partitions.read(steps.df.select(folder_key(F.col("p")).alias("p_key")))
-        return spill(stored.where(~is_type()).select(TRIPLE).distinct())
+        return spill(distinct_by(stored.where(~is_type()).select(TRIPLE), "s"))
 
     subjects, copy = concurrently(store.spark, lambda: _subjects(store, anchored), stored_once)
     triples = copy.df
