@@ -11,11 +11,13 @@ from tests.helpers import assert_same_rows, configured, executed_plan, plain_row
 from tests.made_up_data import iri, link, typed
 from tripleshard.execution import joins
 from tripleshard.execution.joins import matching, without
+from tripleshard.execution.scratch import materialize
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, MIB, TASK_BYTES
 from tripleshard.operators import routing
 from tripleshard.operators.changes import presence_periods
 from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.plan_advice import hashing_quality
+from tripleshard.operators.traversal import Arcs
 from tripleshard.plans import audit, patterns
 from tripleshard.sources.history import TripleHistory
 from tripleshard.sources.layout import Layout
@@ -136,3 +138,14 @@ def test_chains_hold_no_stored_copies_before_they_shuffle_them(spark, tmp_path,
     chains = table(spark, [(1, iri("A"), [iri("p")])], "pattern_id bigint, cls string, predicates array<string>")
     assert_same_rows(patterns.follow_chains(store, chains), [(1, iri("a"), 1, 1)])
     assert plans and not any("Aggregate" in plan for plan in plans)
+
+
+def test_a_step_shuffles_only_the_arcs_that_it_can_take(spark):
+    with configured(spark, TIGHT):
+        arcs = Arcs(spark.range(40_000).selectExpr("id AS src", "id + 1 AS dst"))
+        frontier = materialize(spark.range(2000).toDF("vertex"))
+        with work_done(spark) as work:
+            taken = arcs.leaving(frontier).toArrow()
+        assert_same_rows(taken, [(n, n + 1) for n in range(2000)])
+        assert work["rows_shuffled"] < 10_000
+        assert_same_rows(arcs.leaving(frontier, materialize(spark.range(5, 7).toDF("vertex"))), [(4, 5), (5, 6)])

@@ -108,7 +108,8 @@ def _pass_shares_back(arcs: Arcs, levels: list[Measured], lanes: list[str]) -> I
     *upper, deepest = levels
     below = deepest.view(deepest.df.selectExpr(*_CELL, *(f"1 / {lane} AS {lane}" for lane in lanes)))
     for level in reversed(upper):
-        offered = arcs.leaving(below.select(*_CELL, *lanes)).groupBy(F.expr("dst AS vertex"), "bundle").agg(*gathered)
+        upwards = arcs.leaving(below.select(*_CELL, *lanes), towards=level)
+        offered = upwards.groupBy(F.expr("dst AS vertex"), "bundle").agg(*gathered)
         scored = level.df.join(offered.hint("merge"), _CELL, "left")
         below = materialize(scored.selectExpr(*_CELL, *offers, f"{share} AS share"))
         yield below.df.select("vertex", "share")

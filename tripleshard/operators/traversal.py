@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleshard.execution.joins import HotKeys, lookup, union_all
+from tripleshard.execution.joins import HotKeys, lookup, sifted, union_all
 from tripleshard.execution.scratch import Measured, materialize
 from tripleshard.execution.settings import shuffle_partitions
 
@@ -30,10 +30,17 @@ class Arcs:
         pairs = simple_edges(edges.where("src != dst"))
         return cls(pairs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)"))
 
-    def leaving(self, frontier: Measured) -> DataFrame:
-        """Each row of the frontier joined to every arc that leaves its ``vertex``, which becomes ``src``."""
-        starts = frontier.view(frontier.df.withColumnRenamed("vertex", "src"))
-        return lookup(self.table.df, starts, "src", hot=self._hubs)
+    def leaving(self, frontier: Measured, towards: Measured | None = None) -> DataFrame:
+        """Each row of the frontier joined to every arc that leaves its ``vertex``, which becomes ``src``.
+
+        With ``towards``, arcs that lead to no ``vertex`` of that table may be left out.
+        """
+        arcs, starts = self.table.df, frontier.view(frontier.df.withColumnRenamed("vertex", "src"))
+        if towards is not None:
+            arcs = sifted(arcs, towards.select(dst="vertex"))
+        if not starts.broadcastable:
+            arcs = sifted(arcs, starts.select("src"))
+        return lookup(arcs, starts, "src", hot=self._hubs)
 
 
 def simple_edges(edges: DataFrame, *keys: str) -> DataFrame:
