@@ -1,5 +1,6 @@
 """What the steps that see every triple hold, shuffle and write. All terms are made up for the tests."""
 
+import gzip
 from itertools import groupby
 from unittest.mock import Mock
 
@@ -19,6 +20,7 @@ from tripleshard.operators.instance_graph import InstanceGraph
 from tripleshard.operators.plan_advice import hashing_quality
 from tripleshard.operators.traversal import Arcs
 from tripleshard.plans import audit, patterns
+from tripleshard.queries import placement
 from tripleshard.sources.history import TripleHistory
 from tripleshard.sources.layout import Layout
 from tripleshard.sources.store import PartitionStore
@@ -149,3 +151,11 @@ def test_a_step_shuffles_only_the_arcs_that_it_can_take(spark):
         assert_same_rows(taken, [(n, n + 1) for n in range(2000)])
         assert work["rows_shuffled"] < 10_000
         assert_same_rows(arcs.leaving(frontier, materialize(spark.range(5, 7).toDF("vertex"))), [(4, 5), (5, 6)])
+
+
+def test_partitions_are_exported_as_compressed_files_of_bounded_length(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripleshard.sources.ntriples._LINES_PER_GZIP_FILE", 50, raising=False)
+    exported = placement.export_partitions(spark, odd_dir, f"{tmp_path}/export").where("reason IS NULL")
+    texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("export/partition_id=*/part-*")]
+    lengths = [text.count(b"\n") for text in texts]
+    assert sum(lengths) == exported.count() > 0 and max(lengths) <= 50

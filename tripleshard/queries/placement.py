@@ -171,13 +171,13 @@ SELECT partition_id, s, p, o FROM copies WHERE plan_name = '{PROPOSED_PLAN}'
 
 
 def export_partitions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each partition of the current plan as RDF text, to be loaded into a triple store of its own.
+    """Write each partition of the current plan as gzipped RDF text, to be loaded into a triple store of its own.
 
     Returns (partition_id, s, p, o, reason): the triples of the text as read back, whose reason is null, and those
     quarantined because a term is not valid N-Triples. Together they are the rows of ``place_triples``.
     """
     path = output or scratch_path(spark, "export")
-    refused = export_ntriples(place_triples(spark, data_dir), path, folders_by=["partition_id"])
+    refused = export_ntriples(place_triples(spark, data_dir), path, folders_by=["partition_id"], gzip=True)
     # The id is taken from the path, since an export without any partition has no such column to discover.
     partition = F.regexp_extract("_metadata.file_path", r"partition_id=(-?\d+)/[^/]*$", 1).cast("bigint")
     lines = spark.read.text(path, recursiveFileLookup=True).select(partition, "value").toDF("partition_id", "line")

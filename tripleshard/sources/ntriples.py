@@ -23,6 +23,8 @@ from tripleshard.functions.lines import (
 )
 from tripleshard.functions.terms import TRIPLE, normalize_term
 
+_LINES_PER_GZIP_FILE = 1_000_000
+
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
 _ENCODED_MARK = "# In this file, <urn:x-encoded-term:...> stands for the term that it holds in URL encoding."
@@ -64,16 +66,19 @@ def write_schema(triples: DataFrame, path: str, mode: str = "errorifexists") ->
     lines.write.save(path, "text", mode, maxRecordsPerFile=0)
 
 
-def export_ntriples(triples: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
+def export_ntriples(triples: DataFrame, path: str, folders_by: Sequence[str] = (), *, gzip: bool = False) -> DataFrame:
     """Write valid N-Triples to a new folder, split by any further columns, and return what could not be written.
 
     No term is altered to make it valid. Such rows go to the Parquet table ``_quarantine`` instead, each with
     the ``reason`` invalid_subject, invalid_predicate or invalid_object.
+
+    With ``gzip`` the files are compressed. No reader can split such a file, so a new one is begun now and then.
     """
     terms, quarantine = [F.col(name) for name in TRIPLE], f"{path}/_quarantine/triples"
     checked = spill(triples.select(*folders_by, *TRIPLE, strict_fault(*terms).alias("reason")))
     lines = checked.df.where("reason IS NULL").select(*folders_by, format_line(*map(strict_form, terms)))
-    lines.write.partitionBy(*folders_by).text(path)
+    options = {"compression": "gzip", "maxRecordsPerFile": _LINES_PER_GZIP_FILE} if gzip else {}
+    lines.write.options(**options).partitionBy(*folders_by).text(path)
     checked.df.where("reason IS NOT NULL").write.parquet(quarantine)
     checked.release()
     return triples.sparkSession.read.schema(checked.df.schema).parquet(quarantine)
