@@ -159,3 +159,10 @@ def test_partitions_are_exported_as_compressed_files_of_bounded_length(spark, od
     texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("export/partition_id=*/part-*")]
     lengths = [text.count(b"\n") for text in texts]
     assert sum(lengths) == exported.count() > 0 and max(lengths) <= 50
+
+
+def test_the_names_of_folders_are_not_shuffled_with_the_triples(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Layout, "_overwrite", lambda _, rows, scope: plans.append(before_first_shuffle(rows)))
+    plans, triples = [], many_triples(spark).withColumn("p", F.substring("o", 1, 3))
+    Layout(spark, str(tmp_path)).write(triples.withColumn("partition_id", F.lit(0)))
+    assert plans and "p_key" not in plans[0]

@@ -62,8 +62,11 @@ class Layout:
         aggregates = [column.alias(name) for name, column in {"n_rows": F.count("*"), **aggregates}.items()]
         rows = self._with_levels(placed)
         if self.levels[1:]:
-            # Rebalancing brings each folder's rows together, but splits a dominant one over many tasks.
-            rows = rows.hint("rebalance", *(level for level in self.levels if level in rows.columns))
+            # Rebalancing brings each folder's rows together, but splits a dominant one over many tasks. The long names
+            # of the folders are not shuffled along, since the predicates tell them.
+            known = [level for level in self.levels if level in rows.columns]
+            rows = rows.hint("rebalance", *("p" if level == "p_key" else level for level in known))
+            rows = rows.withColumn("p_key", folder_key(F.col("p")))
         if "partitions" in rows.columns:
             rows = rows.withColumn("partition_id", F.explode("partitions"))
         # Observed after the shuffle, in the stage where Spark counts a retried task once.
