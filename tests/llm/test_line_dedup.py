@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows, configured, table
+from tests.helpers import assert_same_rows, configured, table, work_done
 from tests.llm.corpus import DOCS, ODD_DOCS, docs_table, id_order, read_rows
 from tripleshard.execution.settings import HOT_KEY_ROWS
 from tripleshard.llm import line_dedup, prefix_lists, queries, set_filters
@@ -106,6 +106,24 @@ def test_splitting_lists_loses_no_match(spark, monkeypatch, threshold, tile_rows
         assert_same_rows(result, brute_force(rows, threshold))
 
 
+def test_rows_shuffled_follow_the_lines_and_not_their_prefix_tokens(spark):
+    rng, vocabulary = random.Random(7), [f"w{number}" for number in range(30_000)]
+    lines = [rng.sample(vocabulary, 100) for _ in range(4000)]
+    rows = list(enumerate(" ".join(line) for line in [*lines, lines[0][1:]]))
+    with work_done(spark) as work:
+        removed = remove_repeated_lines(table(spark, rows, DOCS)).where("text = ''").select("doc_id").toArrow()
+    assert_same_rows(removed, [(len(lines),)])
+    # Each line has 21 prefix tokens, and is short enough for its bitmap to rule out false candidates.
+    assert work["rows_shuffled"] < 5 * len(rows)
+
+
+@pytest.mark.parametrize("first, last", [(-7, 2**32 - 8), (-7, 2**32 - 7), (-(2**63), 2**63 - 1)])
+def test_lines_are_ordered_by_id_however_far_apart_the_ids_are(spark, first, last):
+    rows = [(last, "a b\nc d\ne"), (0, "c d\nb a"), (first, "f\na b")]
+    expected = [(last, "e", 3, [0, 1]), (0, "c d", 2, [1]), (first, "f\na b", 2, [])]
+    assert_same_rows(remove_repeated_lines(table(spark, rows, DOCS)), expected)
+
+
 def test_sets_with_one_hash_are_told_apart_by_their_tokens(spark, monkeypatch):
     def colliding(*arguments, sketch=set_filters.sketch_lines):
         owners, sketches = sketch(*arguments)

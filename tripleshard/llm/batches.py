@@ -88,6 +88,14 @@ def byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), offsets.size - 1, buffers).cast(pa.binary())
 
 
+def values_of(strings: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the offsets that ``byte_strings`` was given. The values are not copied."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data[offsets[0] : offsets[-1]], kind), (offsets - offsets[0]) // kind.itemsize
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some runs starts when they are laid end to end, followed by their total."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -17,14 +17,16 @@ from fractions import Fraction
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tripleshard.execution.joins import HotKeys, lookup, matching, sized, without
+from tripleshard.execution.joins import CountedKeys, HotKeys, lookup, matching, sized, without
 from tripleshard.execution.scratch import Measured, freeing_shuffles, materialize, spill
 from tripleshard.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS, MIB, shuffle_partitions
 from tripleshard.llm.batches import as_list, share, text_slices, whole_runs
 from tripleshard.llm.documents import RepeatedDocuments, keyed_texts, map_texts
 from tripleshard.llm.prefix_lists import CandidateSearch
-from tripleshard.llm.set_filters import MOST_SPLITS, SKETCH_SCHEMA, is_similar, sketch_lines, token_sets
+from tripleshard.llm.prefix_postings import PACK_SCHEMA, POSTING_SCHEMA, Buckets, packed, postings_of, unpacked
+from tripleshard.llm.set_filters import MOST_SPLITS, PREFIX_TOKEN, SKETCH_SCHEMA, is_similar, sketch_lines, token_sets
 from tripleshard.llm.token_rarity import Rarity, count_tokens
 
 logger = logging.getLogger(__name__)
@@ -32,6 +34,17 @@ logger = logging.getLogger(__name__)
 _WIDENING = 64
 _LEAST_TILE_ROWS = 100
 
+# A list that is just too long for a tile is expected so often in the sample, and is cut into so many tiles.
+_SAMPLE_HITS = 100
+_LEAST_TILES = 8
+
+# A task searches one bucket of lists at a time, and gets several so that the loads are even.
+_BUCKET_POSTINGS = 1 << 17
+_LEAST_BUCKETS_PER_TASK = 4
+
+# A line's number within its document takes so many bits of its number in the corpus.
+_LINE_NO_BITS = 31
+
 # The tails of a line grow with the square of its prefix, so lines that may miss more tokens than this go without.
 _MOST_MISSED_WITH_TAILS = 64
 
@@ -77,12 +90,19 @@ def remove_repeated_lines(
     )
 
 
-class _LongLists(HotKeys):
-    """The lists that exceed one tile."""
+class _LongLists(CountedKeys):
+    """The lists that exceed one tile, told from the postings of a ``fraction`` of the lines."""
 
-    def __init__(self, postings: DataFrame, tile_rows: int):
-        super().__init__(postings.select("list"))
-        self._tile_rows = tile_rows
+    def __init__(self, sampled: DataFrame, fraction: float, tile_rows: int):
+        lengths = sampled.groupBy("list").agg((F.count("*") / fraction).alias("n_rows"), F.lit(1).alias("n_copies"))
+        self.lists, self._tile_rows = materialize(lengths.where(f"n_rows >= {tile_rows}")), tile_rows
+        super().__init__(self.lists.df, ["list"])
+
+    def buckets(self, count: int) -> Buckets:
+        """So many buckets for all lists. They need two numbers for each long one, which has a tile of postings."""
+        n_tiles = f"least(bigint({_LEAST_TILES} * n_rows / {self._tile_rows}), {count}) AS n_tiles"
+        long = self.lists.df.selectExpr("list", n_tiles).toArrow()
+        return Buckets(count, long["list"].to_numpy(), long["n_tiles"].to_numpy())
 
     def _heat(self, hot_rows: int) -> DataFrame:
         return super()._heat(min(hot_rows, self._tile_rows))
@@ -95,38 +115,37 @@ class _LineJoin:
         self._texts, self._threshold, self.repeated_docs = texts, threshold, RepeatedDocuments(texts)
         self.lines = self._sketched(rarity)
         self.repeats = self._repeats()
+        sets = self.lines.df.where("length(prefix) > 0").drop("doc", "line_no", "set_hash")
+        self._sets, self._longest = without(sets, self.repeats), _MOST_MISSED_WITH_TAILS // (1 - threshold or 1)
 
-    def postings(self) -> DataFrame:
-        """(list, line, size, missed, low, high, tail) for each prefix token of each line that is no repeat.
+    def postings(self, sets: DataFrame | None = None, reach: Measured | None = None) -> DataFrame:
+        """(list, line, size, missed, low, high, tail) for each prefix token of a few lines, or of all but repeats.
 
-        The lists of rare tokens are short, and need no tails. Long lines have lists of their own without tails, which
-        the lines that are near enough in size join as well.
+        If a ``reach`` is small enough to broadcast, most postings beyond it are never made.
         """
-        longest = _MOST_MISSED_WITH_TAILS // (1 - self._threshold or 1)
-        kinds = f"""CASE
-            WHEN tail_bytes >= length(tails) OR size > {longest} THEN array(false)
-            WHEN size > {int(longest * self._threshold)} THEN array(false, true)
-            ELSE array(true) END"""
-        sets = without(self.lines.df.where("size(prefix) > 0"), self.repeats)
-        tokens = sets.selectExpr("*", "posexplode(prefix) AS (place, token)")
-        tokens = tokens.selectExpr("*", f"2 * (size(prefix) - place - 1 + {MOST_SPLITS}) AS tail_bytes")
-        return tokens.withColumn("has_tail", F.explode(F.expr(kinds))).selectExpr(
-            *("2L * token + int(has_tail) AS list", "line", "size", "skipped + place AS missed", "low", "high"),
-            "if(has_tail, substring(tails, -tail_bytes), NULL) AS tail",
-        )
+        threshold, longest, limits = self._threshold, self._longest, None
+        if reach is not None and reach.broadcastable:
+            widest = map(F.expr, ["max(latest) AS latest", "min(smallest) AS smallest", "max(largest) AS largest"])
+            limits = reach.df.groupBy(F.expr("int(list >> 1) AS token")).agg(*widest).toArrow().combine_chunks()
+        # Once stored, a few lines take only a few tasks.
+        sets = self._sets if sets is None else materialize(sets).df
+        return sets.mapInArrow(lambda batches: postings_of(batches, threshold, longest, limits), POSTING_SCHEMA)
 
     def near_repeats(self) -> DataFrame:
         """The other lines (line) that have an earlier match."""
-        postings = self.postings()
-        long_lists = _LongLists(postings, _tile_rows(self.lines.spark, self.lines.observed["n_postings"]))
+        tile_rows = _tile_rows(self.lines.spark, self.lines.observed["n_postings"])
+        fraction = min(1.0, _SAMPLE_HITS / tile_rows)
+        long_lists = _LongLists(self.postings(self._sets.sample(fraction=fraction, seed=1)), fraction, tile_rows)
 
         # At first a long list is simply dealt into tiles, and its lines stay open unless their own tile settles them.
-        marked = long_lists.mark(postings, ["list"])
-        tiles = marked.selectExpr("*", "pmod(hash(line), coalesce(_n_salts, 1)) AS tile", "true AS probes")
-        open_lines = marked.where("_n_salts IS NOT NULL" if long_lists.found else "false").select("line")
-        matched, wanted = self.repeats.df.limit(0), 1
+        packs, tiled = self._all_packs(long_lists), long_lists.lists.select("list")
+        matched = open_lines = self.repeats.df.limit(0)
+        if tiled.rows:
+            whole = tiled.select("list", f"{2**63 - 1} AS latest", "0 AS smallest", f"{2**31 - 1} AS largest")
+            open_lines = matching(self.postings(reach=whole), tiled, long_lists).select("line")
+        lists, wanted = None, 1
         while True:
-            candidates = materialize(_candidates(tiles, self._threshold, wanted))
+            candidates = materialize(_candidates(packs, self._threshold, wanted))
             settled = materialize(self._verified(candidates))
             matched = matched.union(settled.df)
             unexhausted = open_lines.union(candidates.df.where("more").select("line")).distinct()
@@ -134,13 +153,29 @@ class _LineJoin:
             logger.info("%d candidates settled %d lines; %d are open", candidates.rows, settled.rows, open_lines.rows)
             if not open_lines.rows:
                 return matched
-            probes = materialize(matching(postings, open_lines).select(postings.columns)).df
-            members = self._within_reach(postings, long_lists, probes).withColumn("probes", F.lit(False))
+            if lists is None:
+                probes, members = materialize(self.postings(matching(self._sets, open_lines))).df, None
+            else:
+                # No line opens again, so each pass needs only postings that the one before it had.
+                probes = materialize(matching(probes, open_lines).select(probes.columns)).df
+                members = lists.df.where("NOT probes").drop("probes")
+            members = self._within_reach(members, long_lists, probes).withColumn("probes", F.lit(False))
             lists = materialize(probes.withColumn("probes", F.lit(True)).union(members))
             tile_rows = _tile_rows(lists.spark, lists.rows)
-            tiles = _in_tiles(self._shortened(lists.df, tile_rows), tile_rows)
+            packs = _in_packs(_in_tiles(self._shortened(lists.df, tile_rows), tile_rows))
             open_lines, wanted = open_lines.df.limit(0), wanted * _WIDENING
 
+    def _all_packs(self, long_lists: _LongLists) -> DataFrame:
+        """All postings as probes, packed where they are made, so that they never become rows."""
+        threshold, longest = self._threshold, self._longest
+        buckets = long_lists.buckets(_n_buckets(self.lines.spark, self.lines.observed["n_postings"]))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for postings in postings_of(batches, threshold, longest):
+                yield packed(postings.append_column("probes", pa.repeat(True, len(postings))), buckets.of(postings))
+
+        return self._sets.mapInArrow(pack, PACK_SCHEMA)
+
     def _sketched(self, rarity: Rarity) -> Measured:
         shared, threshold = share(self._texts.sparkSession, rarity), self._threshold
 
@@ -151,19 +186,31 @@ class _LineJoin:
                     yield sketches.append_column("doc", batch["doc"][part].take(owners))
 
         doc_type = self._texts.schema["doc"].dataType.simpleString()
-        sketches = self._texts.mapInArrow(sketch, f"{SKETCH_SCHEMA}, doc {doc_type}").distinct()
-        ordered = sketches.orderBy(F.col("doc.id").asc_nulls_last(), "doc.text_hash", "line_no")
-        n_postings = F.expr("nvl(sum(size(prefix)), 0)")
-        lines = spill(ordered.withColumn("line", F.monotonically_increasing_id()), n_postings=n_postings)
+        sketches = self._texts.mapInArrow(sketch, f"{SKETCH_SCHEMA}, doc {doc_type}")
+        n_postings = F.expr(f"nvl(sum(length(prefix)), 0) DIV {PREFIX_TOKEN.itemsize}")
+        lines = spill(self._numbered(sketches), n_postings=n_postings)
         shared.unpersist()
         return lines
 
+    def _numbered(self, sketches: DataFrame) -> DataFrame:
+        """Each sketch once, with its ``line``. Distinct whole ids that are close enough together spare the sorting."""
+        ids = self._texts.select("doc.id")
+        if isinstance(ids.schema["id"].dataType, IntegralType):
+            distinct, first, last = ids.selectExpr("count(DISTINCT id) = count(*)", "min(id)", "max(id)").first()
+            if distinct and first is not None and last - first < 1 << 63 - _LINE_NO_BITS:
+                start = F.shiftleft(F.col("doc.id").cast("bigint") - first, _LINE_NO_BITS)
+                return sketches.withColumn("line", start + F.col("line_no"))
+        ordered = sketches.distinct().orderBy(F.col("doc.id").asc_nulls_last(), "doc.text_hash", "line_no")
+        return ordered.withColumn("line", F.monotonically_increasing_id())
+
     def _repeats(self) -> Measured:
         lines = self.lines.df.select("set_hash", "line", "doc", "line_no")
         shared = lines.groupBy("set_hash").count().where("count > 1").select("set_hash")
         suspects = materialize(lookup(lines, shared, "set_hash", "semi")).df
         tokens = map_texts("text", token_sets, "binary").alias("tokens")
-        equal = self._read(suspects, many=True).select("line", tokens).groupBy("tokens")
+        # Most suspects are verbatim copies, of which only the first needs to be split.
+        spellings = self._read(suspects, many=True).groupBy("text").agg(F.min("line").alias("line"))
+        equal = spellings.select("line", tokens).groupBy("tokens")
         return materialize(without(suspects.select("line"), equal.agg(F.min("line").alias("line")).select("line")))
 
     def _read(self, lines: DataFrame, *, many: bool = False) -> DataFrame:
@@ -195,12 +242,13 @@ class _LineJoin:
         matches = pairs.groupBy("line").agg(F.max(similar("text", "other")).alias("matches"))
         return matches.where("matches").select("line")
 
-    def _within_reach(self, postings: DataFrame, long_lists: HotKeys, probes: DataFrame) -> DataFrame:
-        """The postings that pass the length and positional filters for their list's probes as a whole."""
+    def _within_reach(self, postings: DataFrame | None, long_lists: HotKeys, probes: DataFrame) -> DataFrame:
+        """Of some postings, or all, those that pass the length and positional filters for their list's probes."""
         reach = probes.groupBy("list").agg(
             F.max("line").alias("latest"), F.min("size").alias("smallest"), F.max("size").alias("largest")
         )
-        least = float(self._threshold)
+        reach, least = materialize(reach), float(self._threshold)
+        postings = self.postings(reach=reach) if postings is None else postings
         fits = F.col("size").between(F.floor(F.col("smallest") * least), F.ceil(F.col("largest") / least))
         has_enough_left = F.expr("size - missed") >= F.floor(F.expr("size + smallest") * least / (1 + least))
         reached = lookup(postings, reach, "list", hot=long_lists)
@@ -236,6 +284,10 @@ def _tile_rows(spark: SparkSession, n_postings: int) -> int:
     return min(HOT_KEY_ROWS.of(spark), max(n_postings // (2 * shuffle_partitions(spark)), _LEAST_TILE_ROWS))
 
 
+def _n_buckets(spark: SparkSession, n_postings: int) -> int:
+    return max(n_postings // _BUCKET_POSTINGS, _LEAST_BUCKETS_PER_TASK * shuffle_partitions(spark))
+
+
 def _in_tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
     """Cut a list's probes and its members into shares, so that each pair of shares meets in one ``tile``."""
     shares = rows.groupBy("list").agg(
@@ -248,13 +300,24 @@ def _in_tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
     return copies.withColumn("tile", F.expr(f"if(probes, other * across + {own}, {own} * across + other)"))
 
 
-def _candidates(tiles: DataFrame, threshold: Fraction, wanted: int) -> DataFrame:
+def _in_packs(tiles: DataFrame) -> DataFrame:
+    """The postings packed by bucket, with each tile as a list of its own."""
+    n_postings = tiles.count()
+    count = _n_buckets(tiles.sparkSession, n_postings)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (packed(postings, postings["list"].to_numpy() % count) for postings in batches)
+
+    lists = tiles.selectExpr("xxhash64(list, tile) AS list", "line", "size", "missed", "low", "high", "probes", "tail")
+    return lists.coalesce(n_postings // _BUCKET_POSTINGS + 1).mapInArrow(pack, PACK_SCHEMA)
+
+
+def _candidates(packs: DataFrame, threshold: Fraction, wanted: int) -> DataFrame:
     """Distinct (line, earlier, more)."""
 
     def filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (CandidateSearch(rows, threshold, wanted).candidates() for rows in whole_runs(batches, ["list"]))
+        return (CandidateSearch(postings, threshold, wanted).candidates() for postings in unpacked(batches))
 
-    lists = tiles.selectExpr("xxhash64(list, tile) AS list", "line", "size", "missed", "low", "high", "probes", "tail")
-    found = lists.repartition("list").sortWithinPartitions("list")
+    found = packs.repartition("bucket").sortWithinPartitions("bucket")
     found = found.mapInArrow(filter_lists, "line bigint, earlier bigint, more boolean")
     return found.groupBy("line", "earlier").agg(F.max("more").alias("more"))

@@ -9,9 +9,8 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tripleshard.llm.batches import as_list, bounded_slices, expand_ranges, offsets_of, run_starts
+from tripleshard.llm.batches import bounded_slices, expand_ranges, offsets_of, run_starts, values_of
 from tripleshard.llm.set_filters import TAIL_TOKEN, at_least
 
 _PAIRS_AT_ONCE = 1 << 17
@@ -38,9 +37,8 @@ class CandidateSearch:
         lists, self.line, self.size, missed, self._low, self._high = (
             postings[name].to_numpy().astype(np.int64) for name in ("list", "line", "size", "missed", "low", "high")
         )
-        tails = postings["tail"].fill_null(b"")
-        self._tails = np.frombuffer(b"".join(as_list(tails)), TAIL_TOKEN)
-        self._tail_offsets = offsets_of(pc.binary_length(tails).to_numpy() // TAIL_TOKEN.itemsize)
+        self.rank = _ranks(self.size << 32 | _ranks(self.line))
+        self._tails, self._tail_offsets = values_of(postings["tail"].fill_null(b""), TAIL_TOKEN)
         self._n_found, self._pairs = np.zeros(lists.size), [np.empty((2, 0), np.int64)]
         probes, numbers = postings["probes"].to_numpy(zero_copy_only=False), np.cumsum(run_starts(lists)) - 1
         self._search(_Lists(self, numbers, np.arange(lists.size), missed, self._tail_offsets[:-1], probes))
@@ -126,8 +124,8 @@ class _Lists:
     ):
         size, overlap_share = search.size[posting], search.threshold / (1 + search.threshold)
         largest = np.minimum((size - missed) * overlap_share.denominator // overlap_share.numerator - size, 2**31)
-        keys = (2 * number + (largest < size)) << 32 | size
-        order = np.lexsort((search.line[posting], keys))
+        half = (2 * number + (largest < size)) << 32
+        keys, order = half | size, np.argsort(half | search.rank[posting])
         self.number, self.posting = number[order], posting[order]
         self.missed, self.onward = missed[order], onward[order]
 
@@ -149,5 +147,12 @@ class _Lists:
         return np.bincount(self.number[self.owner], self.end - self.cursor, self.number[-1] + 1)
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """The place of each value in their order. It is short enough to share one sort key with another number."""
+    ranks = np.empty(values.size, np.int64)
+    ranks[np.argsort(values)] = np.arange(values.size)
+    return ranks
+
+
 def _bits_set(words: np.ndarray) -> np.ndarray:
     return np.bitwise_count(words.view(np.uint64))

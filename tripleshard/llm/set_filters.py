@@ -23,9 +23,12 @@ from tripleshard.llm.batches import (
 from tripleshard.llm.token_rarity import RARITY_BITS, Rarity, rarity_code
 
 SKETCH_SCHEMA = (
-    "line_no int, set_hash bigint, size int, low bigint, high bigint, skipped int, prefix array<int>, tails binary"
+    "line_no int, set_hash bigint, size int, low bigint, high bigint, skipped int, prefix binary, tails binary"
 )
 
+# What is kept of a token's hash in a prefix.
+PREFIX_TOKEN = np.dtype("<i4")
+
 # The list of a token can be split by so many further ones.
 MOST_SPLITS = 3
 
@@ -60,7 +63,7 @@ def sketch_lines(texts: pa.Array, rarity: Rarity, threshold: Fraction) -> tuple[
     skipped, n_rare = (np.add.reduceat(codes <= rarity_code(n), starts, dtype=np.int32) for n in (1, _RARE_COUNT))
     prefix_end = (size - at_least(threshold, size) + 1) * (size >= at_least(threshold, size + 1))
     prefix_size = np.maximum(prefix_end - skipped, 0)
-    prefixes = (tokens[expand_ranges(starts + skipped, prefix_size)[1]] >> 32).astype(np.int32)
+    prefixes = (tokens[expand_ranges(starts + skipped, prefix_size)[1]] >> 32).astype(PREFIX_TOKEN)
     tails_size = (prefix_end + MOST_SPLITS - n_rare) * (n_rare < prefix_end)
     owner, place = expand_ranges(n_rare, tails_size)
     tails = (tokens.take(starts[owner] + place, mode="clip") >> 16).astype(TAIL_TOKEN) * (place < size[owner])
@@ -75,7 +78,7 @@ def sketch_lines(texts: pa.Array, rarity: Rarity, threshold: Fraction) -> tuple[
             "low": (np.bitwise_xor.reduceat(flips, starts) ^ high).view(np.int64),
             "high": high.view(np.int64),
             "skipped": skipped,
-            "prefix": pa.ListArray.from_arrays(offsets_of(prefix_size), prefixes),
+            "prefix": byte_strings(prefixes, offsets_of(prefix_size)),
             "tails": byte_strings(tails, offsets_of(tails_size)),
         }
     )
